@@ -1,0 +1,89 @@
+"""The last, sequential step of scheduling. It runs inside tasks, on shortlists of bounded size.
+
+This module imports nothing else from the package and travels with the task, so executors need only numpy
+and pandas.
+"""
+
+import math
+import sys
+from collections import Counter
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def take_in_order(candidates: pd.DataFrame, budget: float = math.inf, goal: float = math.inf) -> pd.DataFrame:
+    """Accept candidates one by one while their facility, their date and the budget have room, up to the goal."""
+    at_facility, on_date, taken = Counter(), Counter(), []
+    for position, event in enumerate(candidates.itertuples()):
+        cost = event.target_value * event.cpa
+        has_room = (
+            at_facility[event.facility_code] < event.facility_limit
+            and on_date[event.calendar_date] < event.daily_limit
+        )
+        if has_room and cost <= budget and goal > 0:
+            at_facility[event.facility_code] += 1
+            on_date[event.calendar_date] += 1
+            budget -= cost
+            goal -= event.target_value
+            taken.append(position)
+    return candidates.iloc[taken]
+
+
+def highest_targets_first(candidates: pd.DataFrame) -> pd.DataFrame:
+    """One office's greedy schedule."""
+    order = ["target_value", "cpa", "calendar_date", "facility_code"]
+    return take_in_order(candidates.sort_values(order, ascending=[False, True, True, True]))
+
+
+def _add_best_event(gain: np.ndarray, booked: np.ndarray, has_room: np.ndarray, is_open: np.ndarray) -> bool:
+    """Book one more event along the most gainful chain of moves (Bellman-Ford), if any chain gains.
+
+    A chain starts at a facility with room, which takes a date. Another facility may give that date up and
+    take a different one, and so on, until the date taken is still open.
+    """
+    taking, leaving = np.where(booked, -np.inf, gain), np.where(booked, -gain, -np.inf)
+    at_facility, date_left = np.where(has_room, 0.0, -np.inf), np.full(len(has_room), -1)
+    at_date, taker = np.full(len(is_open), -np.inf), np.full(len(is_open), -1)
+    while (better := (options := at_facility[:, None] + taking).max(axis=0) > at_date).any():
+        at_date[better], taker[better] = options.max(axis=0)[better], options.argmax(axis=0)[better]
+        better = (options := at_date + leaving).max(axis=1) > at_facility
+        at_facility[better], date_left[better] = options.max(axis=1)[better], options.argmax(axis=1)[better]
+    ends = np.where(is_open, at_date, -np.inf)
+    if ends.max() <= 0:
+        return False
+    day = ends.argmax()
+    while day >= 0:
+        facility = taker[day]
+        booked[facility, day] = True
+        if (day := date_left[facility]) >= 0:
+            booked[facility, day] = False
+    return True
+
+
+def best_assignment(candidates: pd.DataFrame) -> np.ndarray:
+    """Mark the candidates with the greatest total ``gain`` within the facility and daily limits. Exact."""
+    rows, facilities = pd.factorize(candidates["facility_code"], sort=True)
+    columns, dates = pd.factorize(candidates["calendar_date"], sort=True)
+    gain = np.full((len(facilities), len(dates)), -np.inf)
+    gain[rows, columns] = candidates["gain"]
+    facility_limits = np.zeros(len(facilities))
+    facility_limits[rows] = candidates["facility_limit"]
+    daily_limit = candidates["daily_limit"].iloc[0]
+    booked = np.zeros(gain.shape, dtype=bool)
+    while _add_best_event(gain, booked, booked.sum(axis=1) < facility_limits, booked.sum(axis=0) < daily_limit):
+        pass
+    return booked[rows, columns]
+
+
+def best_within_budget(candidates: pd.DataFrame) -> pd.DataFrame:
+    """The best assignment, cheapest contracts first up to budget and goal, then whatever else still fits."""
+    ranked = candidates.assign(assigned=best_assignment(candidates)).sort_values(
+        ["assigned", "cpa", "target_value", "calendar_date", "facility_code"],
+        ascending=[False, True, False, True, True],
+    )
+    share = ranked.iloc[0]
+    return take_in_order(ranked, share["team_budget"], share["team_goal"]).drop(columns="assigned")
