@@ -5,10 +5,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from boothplan.models import actuals, benchmarks, costs, seasonal, slots, targets, traffic
-from boothplan.models.staging import read_staged
+from boothplan.models.staging import read_staged, stage
 from boothplan.scratch import materialize
 from boothplan.sources.store import Store
 
+_TRAFFIC_MODELS = ("sensors", "traffic_statistics", "traffic_ranks", "deciles", "index_books")
+
 
 def _staged(table: str) -> cached_property:
     return cached_property(lambda chain: read_staged(chain.source, table))
@@ -38,8 +40,21 @@ class ModelChain:
         if unknown := [name for name in given if not hasattr(ModelChain, name)]:
             raise TypeError(f"No such model: {', '.join(unknown)}")
         self.source = Store(spark, source)
+        self._given = given
         vars(self).update(given)
 
+    def _varied(self, **changed: DataFrame) -> "ModelChain":
+        kept = {name: model for name, model in vars(self).items() if name in _TRAFFIC_MODELS}
+        return ModelChain(self.source.spark, self.source.root, **(self._given | kept | changed))
+
+    def with_periods(self, periods: DataFrame) -> "ModelChain":
+        """The chain for other benchmark periods. What is known about traffic by now is not computed again."""
+        return self._varied(periods=periods)
+
+    def with_results(self, results: DataFrame) -> "ModelChain":
+        """The chain for other raw result rows. What is known about traffic by now is not computed again."""
+        return self._varied(actuals=stage("facility_actuals", results))
+
     @cached_property
     def sensors(self) -> traffic.SensorCounts:
         return traffic.SensorCounts.of(self.traffic_daily, self.calendar)

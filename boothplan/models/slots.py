@@ -27,15 +27,16 @@ ADJUSTED_COLUMNS = {name: f"{name}_seasonal" for name in (*TARGET_COLUMNS, "p50"
 # Readers take one period and month at a time. Within these folders, rows are ordered by office.
 PARTITION_COLUMNS = ("benchmark_period_key", "plan_month")
 
-SLOT_COLUMNS = (
-    *("normal_period_search_key", "special_period_search_key"),
-    *PERIOD_COLUMNS,
-    *FACILITY_COLUMNS,
-    *("decile_rank", "avg_actual", *PEER_COLUMNS),
-    *DAY_COLUMNS,
-    *("cpa", "has_target_cpa", *TARGET_COLUMNS, "z_score"),
-    *("standard_target_seasonal", "challenge_target_seasonal"),
-)
+SLOT_SCHEMA = """normal_period_search_key string, special_period_search_key string,
+    benchmark_period_key string, benchmark_period_name string, period_start_date date, period_end_date date,
+    facility_code bigint, facility_name string, po_level string, regional_office string, branch_office string,
+    decile_rank int, avg_actual bigint,
+    p25 bigint, p50 bigint, p60 bigint, p70 bigint, p75 bigint, p90 bigint, max_performance bigint,
+    calendar_date date, month_no bigint, week_number_monthly bigint, date_flag string,
+    cpa double, has_target_cpa boolean, standard_target bigint, challenge_target bigint,
+    z_score double, standard_target_seasonal bigint, challenge_target_seasonal bigint"""
+STORED_SLOT_SCHEMA = f"{SLOT_SCHEMA}, plan_month string"
+SLOT_COLUMNS = tuple(field.split()[0] for field in SLOT_SCHEMA.split(","))
 
 # The older layout has the exclusion flag and the adjusted median instead of the figures behind the targets.
 EXCLUSION_SLOT_COLUMNS = (

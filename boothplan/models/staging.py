@@ -34,6 +34,11 @@ def read_staged(source: Store, table: str) -> DataFrame:
     return stage(table, source.read(table))
 
 
+def raw_modified_ms(source: Store, table: str) -> int:
+    """When the table that :func:`read_staged` reads last changed."""
+    return max(source.modified_ms(table), VersionedTable(source, table).modified_ms())
+
+
 def publish_staging(source: Store, target: Store | None = None) -> dict[str, DataFrame]:
     """Publish each staged table as the view ``stg_<table>``.
 

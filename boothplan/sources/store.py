@@ -6,9 +6,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boothplan.functions import quoted
+from boothplan.operators.small import frame_of
 from boothplan.scratch import new_folder
 from boothplan.sources import files
 from boothplan.sources.schemas import RAW_SCHEMAS
@@ -55,6 +57,10 @@ class Store:
         schema = schema or RAW_SCHEMAS.get(name)
         return self.spark.read.schema(schema).parquet(self.path(name)) if schema else self.read_as_stored(name)
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """Read a table that may not have received any rows yet."""
+        return self.read(name, schema) if files.exists(self.spark, self.path(name)) else frame_of(self.spark, [], schema)
+
     def read_as_stored(self, name: str) -> DataFrame:
         """Read a table with all the columns that its files have, declared or not."""
         return self.spark.read.parquet(self.path(name))
@@ -85,14 +91,14 @@ class Store:
         stored = files.entries(self.spark, self.path(name)) if values else []
         if not any(entry.name.startswith(f"{first}=") for entry in stored):
             return
-        schema = self.read_as_stored(name).drop(first).schema.add(first, "string")
+        no_rows = frame_of(self.spark, [], self.read_as_stored(name).drop(first).schema)
+        reader = self.spark.read.schema(no_rows.withColumn(first, F.lit("")).schema)
         view = f"boothplan_{uuid.uuid4().hex}"
-        reader = self.spark.read.schema(schema).option("partitionOverwriteMode", "static")
-        reader.parquet(self.path(name)).createTempView(view)
+        reader.option("partitionOverwriteMode", "static").parquet(self.path(name)).createTempView(view)
+        partition = ", ".join([f"{first} = :value", *others])
         try:
             for value in values:
-                partition = ", ".join([f"{first} = :value", *others])
-                nothing = f"SELECT * EXCEPT ({first}) FROM {view} WHERE false"
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({partition}) {nothing}", {"value": value})
+                statement = f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT * FROM {{no_rows}}"
+                self.spark.sql(statement, {"value": value}, no_rows=no_rows)
         finally:
             self.spark.catalog.dropTempView(view)

@@ -9,7 +9,7 @@ from boothplan.errors import InvalidInputError, MissingInputError
 from boothplan.functions import quoted
 from boothplan.functions.dates import parse_date
 from boothplan.functions.text import UNICODE_WHITE_SPACE
-from boothplan.operators.reshape import day_column_names
+from boothplan.operators.reshape import DayColumns, day_column_names
 from boothplan.operators.small import collect_small, frame_of
 from boothplan.sources.loading import LoadedTable, apply_spec, load_raw_table
 from boothplan.sources.specs import PARSERS, DatasetSpec
@@ -87,3 +87,18 @@ def read_text_sheet(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFr
 def load_text_sheet(path: str, spec: DatasetSpec, target: Store) -> LoadedTable:
     """Replace the spec's raw table by the sheet at ``path``."""
     return load_raw_table(target, spec.table, read_text_sheet(target.spark, path, spec))
+
+
+def summarize_day_cells(wide: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Beside each loaded traffic row's fields: how many days it fills, their sum, and the first and last."""
+    days = DayColumns.of(wide, "bigint")
+    rows = wide.select(*(field.name for field in spec.fields), days.cells().alias("counts"))
+    filled = F.array_compact(F.transform("counts", lambda count, position: F.when(count.isNotNull(), position)))
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda so_far, count: so_far + F.zeroifnull(count))
+    return rows.withColumn("filled", filled).select(
+        *(field.name for field in spec.fields),
+        F.size("filled").alias("filled_days"),
+        F.when(F.size("filled") > 0, total).alias("traffic_sum"),
+        days.date_at(F.array_min("filled")).alias("first_date"),
+        days.date_at(F.array_max("filled")).alias("last_date"),
+    )
