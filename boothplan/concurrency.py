@@ -25,3 +25,8 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [submit(pool, spark, job, item) for item in items]
     return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """:func:`map_concurrently` for jobs that differ."""
+    return map_concurrently(spark, lambda job: job(), jobs)

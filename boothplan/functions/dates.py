@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from boothplan.functions import ColumnOrName
 from boothplan.functions.numbers import quotient
-from boothplan.functions.text import full_match, join_with, trim_unicode
+from boothplan.functions.text import join_with, trim_unicode
 
 # 2026-04-01, 2026/4/1 and 2026年4月1日. The calendar has no year 0.
-DATE_PATTERN = "(?!0000)[0-9]{4}[-/年][0-9]{1,2}[-/月][0-9]{1,2}日?"
+DATE_PATTERN = "(?!0000)([0-9]{4})[-/年]([0-9]{1,2})[-/月]([0-9]{1,2})日?"
 
 # Sheet names that are loaded as a month: 202605, 2026.05（修正版）, 2026年05月.
 MONTH_SHEET_PATTERN = r"\A([0-9]{4})[^0-9]?([0-9]{2})"
@@ -19,8 +19,9 @@ LOOSE_MONTH_PATTERN = r"\A([0-9]{4})[^0-9]*([0-9]{1,2})"
 
 def parse_date(text: ColumnOrName) -> Column:
     """The day that a text names in one of the known spellings. Other text and impossible days give null."""
-    trimmed = trim_unicode(text)
-    return F.translate(F.when(full_match(trimmed, DATE_PATTERN), trimmed), "/年月日", "---").try_cast("date")
+    padded_date = rf"\A\p{{IsWhite_Space}}*{DATE_PATTERN}\p{{IsWhite_Space}}*\z"
+    as_iso = F.when(F.regexp_like(text, F.lit(padded_date)), F.regexp_replace(text, padded_date, "$1-$2-$3"))
+    return as_iso.try_cast("date")
 
 
 def year_month(day: ColumnOrName) -> Column:

@@ -7,6 +7,7 @@ from boothplan.functions.dates import year_month
 from boothplan.functions.numbers import scale_by_index
 from boothplan.models.seasonal import index_candidates, index_chain, with_index_book
 from boothplan.models.targets import TARGET_COLUMNS
+from boothplan.operators.joins import partitioned
 from boothplan.operators.small import broadcast_if_small
 
 
@@ -16,7 +17,7 @@ def attainment(daily_results: DataFrame, flag_targets: DataFrame, books: DataFra
     Events take place on a small share of all slots, so targets are worked out for the days with a result
     instead of being looked up in the whole fact.
     """
-    days = calendar.select("calendar_date", "month_no", "week_number_monthly", year_month("calendar_date").alias("result_month"))
+    days = broadcast_if_small(calendar).select("calendar_date", "month_no", "week_number_monthly", year_month("calendar_date").alias("result_month"))
     of_period = F.struct("benchmark_period_key", "regional_office", *TARGET_COLUMNS)
     targets = (
         flag_targets.where(F.isnotnull("standard_target"))
@@ -27,8 +28,8 @@ def attainment(daily_results: DataFrame, flag_targets: DataFrame, books: DataFra
     )
     pairs = (
         with_index_book(daily_results.where(F.isnotnull("actual")), books)
-        .join(targets.hint("merge"), "facility_code")
-        .join(broadcast_if_small(days), "calendar_date")
+        .join(partitioned(targets), "facility_code")
+        .join(days, "calendar_date")
         .withColumn("indices", index_candidates())
         .withColumn("z_score", F.coalesce(*index_chain("indices").values()))
         .select("result_month", "actual", "z_score", F.expr("inline(targets[date_flag])"))

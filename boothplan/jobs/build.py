@@ -61,6 +61,10 @@ def _benchmarks(averages: DataFrame, periods: DataFrame) -> DataFrame:
     return benchmarks.describe_benchmarks(benchmarks.peer_benchmarks(averages), periods)
 
 
+def _snapshot(peer_benchmarks: DataFrame, *standing_inputs: DataFrame) -> DataFrame:
+    return targets.planning_snapshot(targets.standings(*standing_inputs), peer_benchmarks)
+
+
 def _fact(snapshot: DataFrame, weeks: DataFrame, cpa: DataFrame, calendar: DataFrame) -> DataFrame:
     flag_targets = slots.with_annual_targets(costs.with_cpa(snapshot, cpa), slots.AnnualHolidays())
     blocks = slots.month_blocks(flag_targets, seasonal.index_books(weeks), calendar)
@@ -117,14 +121,14 @@ MODELS = (
     Model(
         "planning_snapshot",
         "intermediate",
-        targets.planning_snapshot,
+        _snapshot,
         (
+            "decile_benchmark",
             "facility_master",
             "benchmark_periods",
             "date_master",
             "decile_mapping",
             "facility_period_average",
-            "decile_benchmark",
         ),
         "standard_target",
     ),

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from boothplan.concurrency import run_concurrently
 from boothplan.models.benchmarks import AVERAGE_KEYS
 from boothplan.models.chain import ModelChain
 from boothplan.models.targets import TARGET_COLUMNS
@@ -32,7 +33,13 @@ def run_monthly_cycle(source: Store, target: Store) -> DataFrame:
     """
     chain = ModelChain(source.spark, source.root)
     results, snapshots = StoredResults(target), VersionedTable(target, SNAPSHOT_TABLE)
-    results.create_if_missing(source.read("facility_actuals"))
-    old = snapshots.write(chain.snapshot) if snapshots.version() is None else snapshots.read()
-    results.merge(source.read("result_sheets"))
+
+    def load() -> None:
+        results.create_if_missing(source.read("facility_actuals"))
+        results.merge(source.read("result_sheets"))
+
+    def old_snapshot() -> DataFrame:
+        return snapshots.write(chain.keep("deciles").snapshot) if snapshots.version() is None else snapshots.read()
+
+    _, old = run_concurrently(source.spark, load, old_snapshot)
     return changed_targets(old, snapshots.write(chain.with_results(results.read()).snapshot))

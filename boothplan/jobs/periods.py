@@ -3,14 +3,15 @@
 import logging
 from collections import Counter
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boothplan.errors import InvalidInputError
 from boothplan.functions.dates import months_touched, period_key, period_name
 from boothplan.models.staging import PERIODS
-from boothplan.operators.small import collect_small
+from boothplan.operators.small import collect_small, frame_of
 from boothplan.sources.schemas import PERIOD_COLUMNS
 from boothplan.sources.store import Store
 from boothplan.sources.versions import VersionedTable
@@ -20,6 +21,13 @@ log = logging.getLogger(__name__)
 KEY = "benchmark_period_key"
 TABLE_COLUMNS = (*PERIOD_COLUMNS, "period_month_count")
 
+# First and last day of the standard periods: the autumn quarter, autumn and winter, and the fiscal year.
+DEFAULT_SPANS = (
+    (date(2025, 10, 1), date(2025, 12, 31)),
+    (date(2025, 10, 1), date(2026, 2, 28)),
+    (date(2025, 4, 1), date(2026, 3, 31)),
+)
+
 REQUEST_SCHEMA = "request_no int, start_date date, end_date date"
 EDIT_SCHEMA = f"edit_no int, {KEY} string, is_deletion boolean, start_date date, end_date date"
 
@@ -46,6 +54,12 @@ def _date_fault() -> Column:
     return F.when(is_incomplete, "a date is missing").when(is_reversed, "the start is after the end")
 
 
+def default_periods(spark: SparkSession) -> DataFrame:
+    """The periods that a new installation starts with."""
+    spans = frame_of(spark, DEFAULT_SPANS, "start_date date, end_date date")
+    return spans.select(_period_from_dates().alias("period")).select("period.*")
+
+
 def judge_requests(periods: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with the ``period`` it asks for and its ``refusal``, null if it can be added.
 

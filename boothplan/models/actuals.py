@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boothplan.operators.joins import join_lookup, partitioned
 from boothplan.operators.small import broadcast_if_small
 from boothplan.sources.schemas import FACILITY_COLUMNS, RESULT_COLUMNS
 
@@ -22,13 +23,9 @@ CALENDAR_COLUMNS = (
 def canonical_actuals(actuals: DataFrame, mappings: DataFrame) -> DataFrame:
     """Drop repeated rows, then map each name once. A row appears once per mapping row that matches it."""
     renames = mappings.selectExpr("original_name AS facility_name", "mapped_name")
-    return (
-        actuals.select(*RESULT_COLUMNS)
-        .distinct()
-        .join(renames, "facility_name", "left")
-        .withColumn("facility_name", F.coalesce("mapped_name", "facility_name"))
-        .select(*RESULT_COLUMNS)
-    )
+    distinct = actuals.select(*RESULT_COLUMNS).distinct()
+    mapped = join_lookup(distinct, renames, "facility_name", "left", spread_by=RESULT_COLUMNS)
+    return mapped.withColumn("facility_name", F.coalesce("mapped_name", "facility_name")).select(*RESULT_COLUMNS)
 
 
 def spellings(facilities: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -49,14 +46,15 @@ def daily_results(actuals: DataFrame, known_spellings: DataFrame, calendar: Data
     Floors that repeat a day's result collapse, and different results on one day stay apart. Results that
     reach no facility are dropped; a date outside the calendar becomes null.
     """
-    days = calendar.selectExpr("calendar_date AS event_date", "calendar_date", "date_flag")
+    days = broadcast_if_small(calendar)
     # However many rows a name has, this leaves it no more than its dates and values for the join.
     reported = actuals.selectExpr("facility_name", "event_date", "actual_value AS actual").distinct()
     return (
-        reported.join(known_spellings, "facility_name")
-        .join(broadcast_if_small(days), "event_date", "left")
-        .select(*RESULT_KEYS, "date_flag")
+        reported.join(partitioned(known_spellings), "facility_name")
+        .join(days.selectExpr("calendar_date AS event_date", "calendar_date"), "event_date", "left")
+        .select(*RESULT_KEYS)
         .distinct()
+        .join(days.select("calendar_date", "date_flag"), "calendar_date", "left")
     )
 
 
@@ -64,7 +62,7 @@ def describe_results(results: DataFrame, facilities: DataFrame, calendar: DataFr
     """Add the master's and the calendar's attributes to :func:`daily_results`."""
     return (
         results.select(*RESULT_KEYS)
-        .join(facilities, "facility_code")
-        .join(broadcast_if_small(calendar.select(*CALENDAR_COLUMNS)), "calendar_date", "left")
+        .join(facilities, "facility_code", "left")
+        .join(broadcast_if_small(calendar).select(*CALENDAR_COLUMNS), "calendar_date", "left")
         .select(*FACILITY_COLUMNS, *CALENDAR_COLUMNS, "actual")
     )

@@ -49,21 +49,25 @@ def period_tallies(results: DataFrame, periods: DataFrame) -> DataFrame:
     return _tally_in_periods(_as_tallies(results), periods)
 
 
+def mean_actual() -> Column:
+    """A tally's mean result, rounded half away from zero; null if none of its days has a value."""
+    return divide_half_away("total_actual", F.nullif("valued_days", F.lit(0)))
+
+
 def period_averages(tallies: DataFrame, deciles: DataFrame) -> DataFrame:
     """Add the rounded ``avg_actual`` and the traffic ``decile_rank``, null if the facility has none."""
-    ranks = deciles.select("facility_code", "date_flag", "decile_rank")
-    average = divide_half_away("total_actual", F.nullif("valued_days", F.lit(0)))
-    return tallies.join(ranks, ["facility_code", "date_flag"], "left").withColumn("avg_actual", average)
+    ranks = partitioned(deciles.select("facility_code", "date_flag", "decile_rank"))
+    return tallies.join(ranks, ["facility_code", "date_flag"], "left").withColumn("avg_actual", mean_actual())
 
 
 def _with_period_columns(rows: DataFrame, periods: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(periods.select(*PERIOD_COLUMNS)), "benchmark_period_key")
+    return rows.join(broadcast_if_small(periods).select(*PERIOD_COLUMNS), "benchmark_period_key")
 
 
 def describe_averages(averages: DataFrame, periods: DataFrame, facilities: DataFrame) -> DataFrame:
     """Add the period's and the facility's attributes, which are kept out of the aggregation."""
     figures = ("date_flag", "decile_rank", "actual_days", "total_actual", "avg_actual")
-    described = _with_period_columns(averages.join(facilities, "facility_code"), periods)
+    described = _with_period_columns(averages.join(facilities, "facility_code", "left"), periods)
     return described.select(*PERIOD_COLUMNS, *FACILITY_COLUMNS, *figures)
 
 

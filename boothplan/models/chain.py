@@ -3,7 +3,10 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from boothplan.concurrency import map_concurrently
+from boothplan.date_flags import FLAG_PREFIXES
 from boothplan.models import actuals, benchmarks, costs, seasonal, slots, targets, traffic
 from boothplan.models.staging import read_staged, stage
 from boothplan.scratch import materialize
@@ -24,6 +27,8 @@ class ModelChain:
     """
 
     annual_holidays = slots.AnnualHolidays()
+    # If set, only this month of the year gets seasonal indices, which spares reading the other day columns.
+    index_month: int | None = None
 
     actuals = _staged("facility_actuals")
     facilities = _staged("facility_master")
@@ -43,6 +48,13 @@ class ModelChain:
         self._given = given
         vars(self).update(given)
 
+    def keep(self, *names: str) -> "ModelChain":
+        """Materialize the named models now, since they are about to be read several times."""
+        frames = {name: getattr(self, name) for name in names}
+        stored = map_concurrently(self.source.spark, lambda name: materialize(frames[name], name), names)
+        vars(self).update(zip(names, stored, strict=True))
+        return self
+
     def _varied(self, **changed: DataFrame) -> "ModelChain":
         kept = {name: model for name, model in vars(self).items() if name in _TRAFFIC_MODELS}
         return ModelChain(self.source.spark, self.source.root, **(self._given | kept | changed))
@@ -73,7 +85,8 @@ class ModelChain:
 
     @cached_property
     def seasonal_index(self) -> DataFrame:
-        return seasonal.daily_index(self.sensors, self.traffic_statistics)
+        sensors = traffic.SensorCounts.of(self.traffic_daily, self.calendar, self.index_month)
+        return seasonal.daily_index(sensors, self.traffic_statistics)
 
     @cached_property
     def week_totals(self) -> DataFrame:
@@ -97,21 +110,19 @@ class ModelChain:
 
     @cached_property
     def deciles(self) -> DataFrame:
-        return materialize(self.traffic_ranks.select("facility_code", "date_flag", "decile_rank"), "deciles")
+        known_flags = self.traffic_ranks.where(F.col("date_flag").isin(*FLAG_PREFIXES))
+        return known_flags.select("facility_code", "date_flag", "decile_rank")
 
     @cached_property
     def period_averages(self) -> DataFrame:
-        return materialize(benchmarks.period_averages(self.period_tallies, self.deciles), "averages")
-
-    @cached_property
-    def peer_benchmarks(self) -> DataFrame:
-        return benchmarks.peer_benchmarks(self.period_averages)
+        return benchmarks.period_averages(self.period_tallies, self.deciles)
 
     @cached_property
     def snapshot(self) -> DataFrame:
-        return targets.planning_snapshot(
-            self.facilities, self.periods, self.calendar, self.deciles, self.period_averages, self.peer_benchmarks
-        )
+        averages = self.period_tallies.withColumn("avg_actual", benchmarks.mean_actual())
+        standings = targets.standings(self.facilities, self.periods, self.calendar, self.deciles, averages)
+        stored = materialize(standings, "standings")
+        return targets.planning_snapshot(stored, benchmarks.peer_benchmarks(stored))
 
     @cached_property
     def costs(self) -> DataFrame:

@@ -98,27 +98,25 @@ def facility_exclusions(spark: SparkSession, source: str) -> DataFrame:
 def facility_period_average(spark: SparkSession, source: str) -> DataFrame:
     """Each facility's mean daily result per benchmark period and date flag, with its traffic decile."""
     chain = ModelChain(spark, source)
-    averages = benchmarks.period_averages(chain.period_tallies, chain.traffic_ranks)
-    return benchmarks.describe_averages(averages, chain.periods, chain.facilities)
+    return benchmarks.describe_averages(chain.period_averages, chain.periods, chain.facilities)
 
 
 def decile_benchmark(spark: SparkSession, source: str) -> DataFrame:
     """Exact percentiles of the facility averages per period, date flag and traffic decile."""
     chain = ModelChain(spark, source)
-    averages = benchmarks.period_averages(chain.period_tallies, chain.traffic_ranks)
-    return benchmarks.describe_benchmarks(benchmarks.peer_benchmarks(averages), chain.periods)
+    return benchmarks.describe_benchmarks(benchmarks.peer_benchmarks(chain.period_averages), chain.periods)
 
 
 def peer_percentiles(spark: SparkSession, source: str) -> DataFrame:
     """Each facility's average result beside the percentiles of its peer group."""
-    return benchmarks.beside_peers(ModelChain(spark, source).period_averages)
+    return benchmarks.beside_peers(ModelChain(spark, source).keep("period_averages").period_averages)
 
 
 def rolling_period_benchmarks(spark: SparkSession, source: str) -> DataFrame:
     """The benchmarks for every run of 3, 6 or 12 months, as a help in choosing a benchmark period."""
     chain = ModelChain(spark, source)
     periods = benchmarks.rolling_periods(chain.calendar)
-    return benchmarks.rolling_benchmarks(chain.daily_results, chain.traffic_ranks, periods)
+    return benchmarks.rolling_benchmarks(chain.daily_results, chain.deciles, periods)
 
 
 def planning_snapshot(spark: SparkSession, source: str) -> DataFrame:

@@ -7,7 +7,7 @@ from boothplan.date_flags import BRIDGE_HOLIDAY, REGULAR_WEEKEND, THREE_DAY_HOLI
 from boothplan.functions.dates import week_of_month
 from boothplan.functions.numbers import mean_of_tenths, to_tenths
 from boothplan.models.traffic import SensorCounts
-from boothplan.operators.joins import repeat_for_each
+from boothplan.operators.joins import partitioned, repeat_for_each
 from boothplan.operators.small import broadcast_if_small
 from boothplan.session import shuffle_partitions
 
@@ -17,7 +17,9 @@ NEUTRAL_INDEX = 1.0
 
 # Where a month has no index for a date's own flag, these flags lend theirs, in this order.
 FALLBACK_FLAGS = {"three_day_holiday": THREE_DAY_HOLIDAY, "regular_weekend": REGULAR_WEEKEND}
+MONTH_SOURCES = ("month", *FALLBACK_FLAGS)
 
+MAX_WEEKS_IN_MONTH = 6
 WEEK_KEYS = ("facility_code", "month_no", "week_number_monthly", "date_flag")
 MONTH_KEYS = ("facility_code", "month_no", "date_flag")
 
@@ -92,58 +94,58 @@ def month_index(weeks: DataFrame) -> DataFrame:
     return by_month.agg(_mean_of_weeks().alias("avg_z_score"))
 
 
-def _page_key(flag: Column) -> Column:
-    return F.concat_ws("/", "month_no", flag)
-
-
 def index_books(weeks: DataFrame) -> DataFrame:
     """One ``index_book`` per code: a map from month and flag to the month's index and those of its weeks.
 
     A book has at most twelve pages per flag. One join on the code then serves all four steps of the lookup,
     before the rows are multiplied by dates.
     """
-    by_week = F.map_from_entries(F.collect_list(F.struct("week_number_monthly", "avg_z_score")))
-    pages = F.collect_list(F.struct(_page_key(F.col("date_flag")), "page"))
+    by_week = (
+        F.expr(f"max(avg_z_score) FILTER (WHERE week_number_monthly = {week + 1})")
+        for week in range(MAX_WEEKS_IN_MONTH)
+    )
     return (
         weeks.where("facility_code IS NOT NULL AND date_flag IS NOT NULL")
         .repartition(shuffle_partitions(weeks.sparkSession), "facility_code")
         .groupBy(*MONTH_KEYS)
-        .agg(F.struct(by_week.alias("weeks"), _mean_of_weeks().alias("month")).alias("page"))
+        .agg(F.struct(F.array(*by_week).alias("weeks"), _mean_of_weeks().alias("month")).alias("page"))
         .groupBy("facility_code")
-        .agg(F.map_from_entries(pages).alias("index_book"))
+        .agg(F.expr("map_from_entries(collect_list(struct(struct(month_no, date_flag), page))) AS index_book"))
     )
 
 
 def with_index_book(rows: DataFrame, books: DataFrame) -> DataFrame:
     """Give each facility's rows its book, spread over all tasks since they are about to be multiplied."""
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), "facility_code")
-    return spread.join(books.hint("merge"), "facility_code", "left")
+    return spread.join(partitioned(books), "facility_code", "left")
 
 
 def index_candidates() -> Column:
     """From ``index_book``, ``month_no`` and ``date_flag``: the indices that a day of this kind may get."""
-    book = F.col("index_book")
-    own = book[_page_key(F.col("date_flag"))]
-    borrowed = (book[_page_key(F.lit(flag))]["month"].alias(name) for name, flag in FALLBACK_FLAGS.items())
-    return F.struct(own["weeks"].alias("weeks"), own["month"].alias("month"), *borrowed)
+    own = "index_book[struct(month_no, date_flag)]"
+    borrowed = (
+        f"if({own} IS NULL, index_book[struct(month_no, '{flag}' AS date_flag)].month, NULL) AS {name}"
+        for name, flag in FALLBACK_FLAGS.items()
+    )
+    return F.expr(f"struct({own}.weeks AS weeks, {own}.month AS month, {', '.join(borrowed)})")
 
 
 def index_chain(candidates: str) -> dict[str, Column]:
     """The four steps of the lookup by name, given ``week_number_monthly``. The first that exists counts."""
-    by_month = {name: F.col(f"{candidates}.{name}") for name in ("month", *FALLBACK_FLAGS)}
-    return {"week": F.expr(f"{candidates}.weeks[week_number_monthly]"), **by_month}
+    by_month = {name: F.col(f"{candidates}.{name}") for name in MONTH_SOURCES}
+    return {"week": F.expr(f"get({candidates}.weeks, try_cast(week_number_monthly - 1 AS INT))"), **by_month}
 
 
 def index_lookup(facilities: DataFrame, calendar: DataFrame, books: DataFrame) -> DataFrame:
     """The index of every facility on every date, and in ``index_source`` the step that supplied it."""
     chain = index_chain("indices")
     source = F.coalesce(*(F.when(index.isNotNull(), name) for name, index in chain.items()), F.lit("none"))
-    days = calendar.select("month_no", "date_flag", "calendar_date", "week_number_monthly")
-    kinds = days.select("month_no", "date_flag").distinct()
+    days = broadcast_if_small(calendar).select("month_no", "date_flag", "calendar_date", "week_number_monthly")
+    kinds = calendar.select("month_no", "date_flag").distinct()
     return (
         repeat_for_each(with_index_book(facilities.select("facility_code"), books), kinds)
         .withColumn("indices", index_candidates())
-        .join(broadcast_if_small(days), ["month_no", "date_flag"])
+        .join(days, ["month_no", "date_flag"])
         .select(
             "facility_code",
             "calendar_date",

@@ -5,9 +5,10 @@ the facility is joined at the grain of the snapshot. Those rows become month blo
 facility, flag and month, and each block becomes its days.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from boothplan.date_flags import GOLDEN_WEEK, OBON
@@ -75,15 +76,18 @@ def with_annual_targets(snapshot: DataFrame, annual: AnnualHolidays) -> DataFram
 
 
 def _plan_days(calendar: DataFrame) -> DataFrame:
-    return calendar.select(year_month("calendar_date").alias("plan_month"), *DAY_COLUMNS)
+    return broadcast_if_small(calendar).select(year_month("calendar_date").alias("plan_month"), *DAY_COLUMNS)
 
 
 def month_blocks(flag_rows: DataFrame, books: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Repeat rows of a facility and flag for each ``plan_month`` that has the flag, with its ``indices``."""
-    months = _plan_days(calendar).select("date_flag", "plan_month", "month_no").distinct()
+    """Repeat rows of a facility and flag for each ``plan_month`` that has the flag.
+
+    A block knows its ``day_count`` and the seasonal ``indices`` that its days may get.
+    """
+    months = _plan_days(calendar).groupBy("date_flag", "plan_month", "month_no").agg(F.count("*").alias("day_count"))
     return (
         with_index_book(flag_rows, books)
-        .join(broadcast_if_small(months), "date_flag")
+        .join(months, "date_flag")
         .withColumn("indices", index_candidates())
         .drop("index_book")
     )
@@ -91,7 +95,7 @@ def month_blocks(flag_rows: DataFrame, books: DataFrame, calendar: DataFrame) ->
 
 def block_days(blocks: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each month block for its dates, with the date's seasonal index as ``z_score``."""
-    days = blocks.join(broadcast_if_small(_plan_days(calendar)), ["plan_month", "month_no", "date_flag"])
+    days = blocks.join(_plan_days(calendar), ["plan_month", "month_no", "date_flag"])
     return days.withColumn("z_score", F.coalesce(*index_chain("indices").values())).drop("indices")
 
 
@@ -108,12 +112,24 @@ def slots(blocks: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def _writing_task(tasks: int) -> Column:
+    """Deal the folders' files out to the tasks in turn, so that a year of one period keeps all of them busy.
+
+    Hashing so few folders would load some tasks twice as much as others.
+    """
+    files_per_folder = math.ceil(tasks / 12)
+    month = "int(left(plan_month, 4)) * 12 + month_no"
+    file_no = f"({month}) * {files_per_folder} + pmod(hash(facility_code), {files_per_folder})"
+    return F.expr(f"int(pmod(hash(benchmark_period_key) + {file_no}, {tasks}))")
+
+
 def slots_for_storage(blocks: DataFrame, calendar: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The slots in one layout plus ``plan_month``, arranged for a write by :data:`PARTITION_COLUMNS`.
 
     The blocks are moved and sorted, not the nine times as many slots, which inherit their order.
     """
-    arranged = blocks.hint("rebalance", *PARTITION_COLUMNS).sortWithinPartitions(
+    tasks = shuffle_partitions(blocks.sparkSession)
+    arranged = blocks.repartitionById(tasks, _writing_task(tasks)).sortWithinPartitions(
         *PARTITION_COLUMNS, "regional_office", "facility_code"
     )
     # The optimizer drops a sort that feeds a join directly. The writer would then sort all slots instead.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.models.benchmarks import BENCHMARK_COLUMNS, PEER_KEYS
-from boothplan.operators.joins import repeat_for_each
+from boothplan.operators.joins import partitioned, repeat_for_each
 from boothplan.operators.small import broadcast_if_small
 from boothplan.sources.schemas import FACILITY_COLUMNS, PERIOD_COLUMNS
 
@@ -35,38 +35,41 @@ def challenge_target() -> Column:
 
 def _per_facility(rows: DataFrame, key: Column, value: str, name: str) -> DataFrame:
     entries = F.map_from_entries(F.collect_list(F.struct(key, value)))
-    return rows.groupBy("facility_code").agg(entries.alias(name)).hint("merge")
+    return partitioned(rows.groupBy("facility_code").agg(entries.alias(name)))
 
 
-def planning_snapshot(
-    facilities: DataFrame,
-    periods: DataFrame,
-    calendar: DataFrame,
-    deciles: DataFrame,
-    averages: DataFrame,
-    benchmarks: DataFrame,
+def standings(
+    facilities: DataFrame, periods: DataFrame, calendar: DataFrame, deciles: DataFrame, averages: DataFrame
 ) -> DataFrame:
-    """Both targets for every facility, period and date flag, with the figures that they rest on.
+    """``decile_rank`` and ``avg_actual`` for every facility, period and date flag.
 
-    Without a decile a facility has no peers, and gets no figures for that flag at all.
+    Without a decile a facility has no peers, and its average is not used either.
 
     A facility's deciles and averages are packed into maps of at most periods times flags entries, and
     joined before the grid is laid out. The grid itself is never shuffled.
     """
     period_and_flag = F.struct("benchmark_period_key", "date_flag")
-    standings = (
+    packed = (
         facilities.select(*FACILITY_COLUMNS)
         .join(_per_facility(deciles, F.col("date_flag"), "decile_rank", "deciles"), "facility_code", "left")
         .join(_per_facility(averages, period_and_flag, "avg_actual", "averages"), "facility_code", "left")
     )
-    by_flag = repeat_for_each(standings, calendar.select("date_flag").distinct())
-    grid = repeat_for_each(by_flag, periods.select(*PERIOD_COLUMNS))
-    own_average = F.when(F.isnotnull("decile_rank"), F.col("averages")[period_and_flag])
+    by_flag = repeat_for_each(packed, calendar.select("date_flag").distinct())
+    decile = F.expr("deciles[date_flag]")
+    return repeat_for_each(by_flag, periods.select(*PERIOD_COLUMNS)).select(
+        *PERIOD_COLUMNS,
+        *FACILITY_COLUMNS,
+        "date_flag",
+        decile.alias("decile_rank"),
+        F.when(decile.isNotNull(), F.col("averages")[period_and_flag]).alias("avg_actual"),
+    )
+
+
+def planning_snapshot(facility_standings: DataFrame, benchmarks: DataFrame) -> DataFrame:
+    """Add to :func:`standings` the benchmarks of the peer group, and both targets."""
+    of_peers = broadcast_if_small(benchmarks.select(*PEER_KEYS, *BENCHMARK_COLUMNS))
     return (
-        grid.withColumn("decile_rank", F.expr("deciles[date_flag]"))
-        .withColumn("avg_actual", own_average)
-        .join(broadcast_if_small(benchmarks.select(*PEER_KEYS, *BENCHMARK_COLUMNS)), list(PEER_KEYS), "left")
-        .select(*PERIOD_COLUMNS, *FACILITY_COLUMNS, "date_flag", "decile_rank", "avg_actual", *BENCHMARK_COLUMNS)
-        .withColumn("standard_target", standard_target())
+        facility_standings.join(of_peers, list(PEER_KEYS), "left")
+        .select(*facility_standings.columns, *BENCHMARK_COLUMNS, standard_target().alias("standard_target"))
         .withColumn("challenge_target", challenge_target())
     )

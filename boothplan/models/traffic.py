@@ -1,13 +1,13 @@
 """Foot traffic: from daily sensor counts and yearly totals to each facility's decile per date flag."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothplan.date_flags import flag_columns
 from boothplan.functions.numbers import WIDE_INTEGER, divide_half_away, divide_or_zero, quotient_digits
-from boothplan.operators.joins import join_groups
+from boothplan.operators.joins import join_salted, partitioned
 from boothplan.operators.ranking import with_rank
 from boothplan.operators.reshape import DayColumns, pivot_labels, unpivot_labels
 from boothplan.operators.small import broadcast_if_small
@@ -29,11 +29,13 @@ class SensorCounts:
     date_flags: DataFrame
 
     @classmethod
-    def of(cls, traffic_daily: DataFrame, calendar: DataFrame) -> "SensorCounts":
+    def of(cls, traffic_daily: DataFrame, calendar: DataFrame, month_no: int | None = None) -> "SensorCounts":
+        """Pack all day columns, or read only those of one month of the year."""
         days = DayColumns.of(traffic_daily, "bigint")
+        if month_no:
+            days = replace(days, dates={name: day for name, day in days.dates.items() if day.month == month_no})
         rows = traffic_daily.select("facility_code", "facility_name", days.cells().alias("counts"))
-        date_flags = calendar.selectExpr("calendar_date AS traffic_date", "date_flag")
-        return cls(rows, days, broadcast_if_small(date_flags))
+        return cls(rows, days, broadcast_if_small(calendar).selectExpr("calendar_date AS traffic_date", "date_flag"))
 
     def cells(self, per_code: DataFrame | None = None, how: str = "left") -> DataFrame:
         """One row per non-null cell, with ``traffic_date``, ``date_flag``, ``sensor_count`` and ``per_code``.
@@ -42,8 +44,7 @@ class SensorCounts:
         """
         rows = self.rows
         if per_code is not None:
-            # The optimizer takes an array for a single value, and would think these rows fit a broadcast.
-            rows = join_groups(rows, per_code.hint("merge"), ["facility_code"], how)
+            rows = join_salted(rows, per_code, "facility_code", how, spread_by=["facility_name", "counts"])
         cells = self.days.explode(rows, "counts", "traffic_date", "sensor_count")
         return cells.join(self.date_flags, "traffic_date", "left")
 
@@ -82,8 +83,7 @@ def daily_estimates(sensors: SensorCounts, traffic_totals: DataFrame) -> DataFra
     per_code = (
         sums.groupBy("facility_code")
         .agg(F.sum("count").alias("code_sum"))
-        .hint("merge")
-        .join(_yearly_totals(traffic_totals), "facility_code")
+        .join(partitioned(_yearly_totals(traffic_totals)), "facility_code")
         .selectExpr("facility_code", "code_sum", "double(total_sum) / total_count AS yearly_total")
     )
     daily_ratio = divide_or_zero("sensor_count", "code_sum")
@@ -107,7 +107,7 @@ def flag_averages(statistics: DataFrame, traffic_totals: DataFrame) -> DataFrame
     return (
         statistics.withColumn("code_sum", code_sum.cast(WIDE_INTEGER))
         .where(F.isnotnull("date_flag"))
-        .join(_yearly_totals(traffic_totals), "facility_code")
+        .join(partitioned(_yearly_totals(traffic_totals)), "facility_code")
         .selectExpr(
             "facility_code",
             "date_flag",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.operators.joins import join_groups
+from boothplan.operators.joins import join_groups, partitioned
 
 # A gap pattern is a position and the text that surrounds it. Position 0 stands for the text itself.
 _PATTERN = ["gap", "rest"]
@@ -57,7 +57,7 @@ def within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
     matches = """CASE relation WHEN 'equal' THEN entries * (1 - length(text))
                                WHEN 'longer' THEN run_starts ELSE entries END"""
     return (
-        join_groups(_probes(texts.select("text").distinct()), patterns.hint("merge"), _PATTERN, "inner")
+        join_groups(_probes(texts.select("text").distinct()), partitioned(patterns), _PATTERN, "inner")
         .groupBy("text")
         .agg(
             F.expr(f"sum({matches}) AS match_count"),

@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from boothplan.functions import quoted
-from boothplan.operators.small import broadcast_if_small
+from boothplan.operators.small import broadcast_if_small, small_copy
 from boothplan.session import shuffle_partitions
 
 MAX_INLINED_MEMBERS = 1_000
+SALTS = 8
+
+
+def partitioned(lookup: DataFrame) -> DataFrame:
+    """Mark the smaller side of a join in which both sides grow with the data: hash it partition by partition.
+
+    This rules out a broadcast of either side. Spark would choose one from estimates, which are far too low
+    for well-compressed files and for unpivoted rows.
+    """
+    return lookup.hint("shuffle_hash")
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,6 +34,24 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(aliases), F.expr(same_group), how).drop(*aliases.values())
 
 
+def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+    """An inner or left join that deals each key's rows out to several tasks, by a hash of ``spread_by``.
+
+    The lookup is repeated once per salt, so it should be much the smaller side. Adaptive execution splits
+    further whatever is still too large.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(partitioned(repeated), [key, "_salt"], how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Join by a hot key without moving ``rows`` if the lookup is measured to be small, else salted."""
+    if small_copy(lookup) is None:
+        return join_salted(rows, lookup, key, how, spread_by)
+    return rows.join(broadcast_if_small(lookup), key, how)
+
+
 def repeat_for_each(rows: DataFrame, axis: DataFrame, max_inlined: int = MAX_INLINED_MEMBERS) -> DataFrame:
     """Lay out a grid: repeat every row for each member of a short list, such as the periods or date flags.
 

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boothplan.operators.joins import join_groups
+from boothplan.operators.joins import join_groups, partitioned
 from boothplan.session import shuffle_partitions
 
-# The values in one band lie within 0.07 % of each other.
-_BANDS_PER_DOUBLING = 1024
+# The values in one band lie within 0.3 % of each other.
+_BANDS_PER_DOUBLING = 256
 # Added to the binary logarithm, so that it is positive for the smallest double.
 _LOGARITHM_OFFSET = 1075
 
@@ -59,7 +59,7 @@ def value_positions(
     )
     placed = tallies.withColumn("_before_in_band", F.sum("rows_equal").over(earlier_in_band))
     rows_before = F.zeroifnull("_before_band") + F.zeroifnull("_before_in_band")
-    return join_groups(placed, bands, [*groups, "_band"]).select(
+    return join_groups(placed, partitioned(bands), [*groups, "_band"]).select(
         *groups, *order, rows_before.alias("rows_before"), "rows_equal", "group_rows"
     )
 
@@ -82,7 +82,7 @@ def with_rank(
     if size_name:
         added.append(F.col("group_rows").alias(size_name))
     ranks = value_positions(rows, groups, order, descending).select(*groups, *order, *added)
-    return join_groups(rows, ranks, [*groups, *order])
+    return join_groups(rows, partitioned(ranks), [*groups, *order])
 
 
 def best_per_group(

@@ -1,6 +1,7 @@
 """Tables that are expected to be small, such as calendars and reports. Their size is always checked."""
 
 from collections.abc import Iterable, Sequence
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -13,6 +14,9 @@ from boothplan.errors import InvalidInputError
 MAX_SMALL_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 
+# The outcome for each DataFrame that has been measured: its copy, or None if it is too large.
+_measured: WeakKeyDictionary[DataFrame, DataFrame | None] = WeakKeyDictionary()
+
 
 def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few literal rows. Going through Arrow spares it a job in a Python worker."""
@@ -30,12 +34,19 @@ def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -
     return rows
 
 
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_SMALL_ROWS) -> DataFrame:
+def small_copy(frame: DataFrame) -> DataFrame | None:
+    """The rows of ``frame`` held in memory, or None if they exceed the limits. A frame is measured only once."""
+    if frame not in _measured:
+        head = frame.limit(MAX_SMALL_ROWS + 1).toArrow()
+        fits = head.num_rows <= MAX_SMALL_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
+        _measured[frame] = frame.sparkSession.createDataFrame(head, frame.schema) if fits else None
+    return _measured[frame]
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Prepare a join side: broadcast if its measured size allows it, else left to a shuffle join.
 
     The rows that were measured are the ones broadcast, so a small side is computed only once.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    copy = small_copy(frame)
+    return frame if copy is None else F.broadcast(copy)

@@ -11,6 +11,22 @@ from boothplan.plans.settings import PlanSettings
 from boothplan.scratch import materialize
 from boothplan.sources.master_sheets import read_master
 from boothplan.sources.specs import FACILITY_LIMITS
+from boothplan.sources.store import Store
+
+
+def facility_limits_of(source: Store) -> DataFrame:
+    """The loaded facility limits if the source has them, else those of its uploaded sheets."""
+    if source.is_complete(FACILITY_LIMITS.table):
+        return source.read(FACILITY_LIMITS.table)
+    return read_master(source.read("master_sheets"), FACILITY_LIMITS)
+
+
+def slots_to_plan(chain: ModelChain, settings: PlanSettings) -> DataFrame:
+    """The plannable slots of the chosen period and offices. No other period is computed, but the annual one."""
+    key = F.col("benchmark_period_key")
+    period_key = settings.period_key or chain.periods.agg(F.max(key)).first()[0]
+    needed = chain.periods.where(key.isin(period_key, chain.annual_holidays.period_key))
+    return inputs.plannable_slots(chain.with_periods(needed).slots, period_key, settings.office)
 
 
 class MonthPlan:
@@ -23,33 +39,17 @@ class MonthPlan:
     def __init__(
         self, spark: SparkSession, source: str, settings: PlanSettings, stored_slots: DataFrame | None = None
     ):
-        periods = ModelChain(spark, source).periods
-        key = F.col("benchmark_period_key")
-        self.settings = settings
-        self.period_key = settings.period_key or periods.agg(F.max(key)).first()[0]
-        needed = periods.where(key.isin(self.period_key, ModelChain.annual_holidays.period_key))
         given = {} if stored_slots is None else {"slots": stored_slots}
-        self.chain = ModelChain(spark, source, periods=needed, **given)
+        self.chain = ModelChain(spark, source, index_month=settings.month.month, **given)
+        self.settings = settings
 
     @cached_property
     def facility_limits(self) -> DataFrame:
-        """The loaded limits if the source has them, else those of the uploaded sheets."""
-        source = self.chain.source
-        if source.is_complete(FACILITY_LIMITS.table):
-            return source.read(FACILITY_LIMITS.table)
-        return read_master(source.read("master_sheets"), FACILITY_LIMITS)
-
-    @cached_property
-    def slots_of_all_months(self) -> DataFrame:
-        return inputs.plannable_slots(self.chain.slots, self.period_key, self.settings.office)
-
-    @cached_property
-    def profile_of_all_months(self) -> DataFrame:
-        return inputs.facility_profile(self.slots_of_all_months, self.facility_limits)
+        return facility_limits_of(self.chain.source)
 
     @cached_property
     def slots(self) -> DataFrame:
-        return inputs.in_month(self.slots_of_all_months, self.settings.month)
+        return inputs.in_month(slots_to_plan(self.chain, self.settings), self.settings.month)
 
     def materialized(self) -> "MonthPlan":
         """Compute the month's slots once. Call this first if several tables will be read."""

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boothplan.models.chain import ModelChain
 from boothplan.plans import inputs
 from boothplan.plans.export import export_workbooks
-from boothplan.plans.month_plan import MonthPlan
+from boothplan.plans.month_plan import MonthPlan, facility_limits_of, slots_to_plan
 from boothplan.plans.outcome import outcome_summary, usual_staff
 from boothplan.plans.priority import facility_priority
 from boothplan.plans.schedule import greedy_schedule, optimal_schedule
@@ -20,7 +21,8 @@ def plan_daily_targets(spark: SparkSession, source: str, settings: PlanSettings
 
 def plan_facility_profile(spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each facility's cost, schedule limits and mean target per date flag, for every month of the calendar."""
-    return MonthPlan(spark, source, settings).profile_of_all_months
+    chain = ModelChain(spark, source)
+    return inputs.facility_profile(slots_to_plan(chain, settings), facility_limits_of(chain.source))
 
 
 def plan_facility_priority(spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.functions.numbers import scale_by_index
+from boothplan.models.seasonal import MONTH_SOURCES
 from boothplan.models.slots import ADJUSTED_COLUMNS, block_days, month_blocks
 from boothplan.operators.compare import column_differences
 from boothplan.operators.reshape import union_all
@@ -52,19 +53,23 @@ def conflicting_results(daily_results: DataFrame) -> DataFrame:
     )
 
 
-def target_coverage(slots: DataFrame) -> DataFrame:
-    """Count the slots per period and office by ``status``: ``ok``, or the first input that is missing."""
+def target_coverage(blocks: DataFrame) -> DataFrame:
+    """Count the slots per period and office by ``status``: ``ok``, or the first input that is missing.
+
+    A week has an index only if its month has one, so all days of a month block share their status.
+    """
+    has_index = F.coalesce(*(f"indices.{source}" for source in MONTH_SOURCES)).isNotNull()
     status = (
-        F.when(F.isnotnull("standard_target_seasonal"), "ok")
+        F.when(F.isnotnull("standard_target") & has_index, "ok")
         .when(F.isnull("decile_rank"), "no_decile")
         .when(F.isnull("standard_target"), "no_benchmark")
         .otherwise("no_index")
     )
     group = ("benchmark_period_key", "regional_office", "status")
     return (
-        slots.withColumn("status", status)
-        .groupBy(*group, "facility_code", "has_target_cpa")
-        .agg(F.count("*").alias("slots"))
+        blocks.withColumn("status", status)
+        .groupBy(*group, "facility_code", F.isnotnull("cpa").alias("has_target_cpa"))
+        .agg(F.sum("day_count").alias("slots"))
         .groupBy(*group)
         .agg(
             F.sum("slots").alias("slot_rows"),

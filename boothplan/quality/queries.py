@@ -124,7 +124,7 @@ def conflicting_daily_results(spark: SparkSession, source: str) -> DataFrame:
 
 def missing_target_reasons(spark: SparkSession, source: str) -> DataFrame:
     """Per period and office, how many slots have a seasonal target, and why the others have none."""
-    return audits.target_coverage(ModelChain(spark, source).slots)
+    return audits.target_coverage(ModelChain(spark, source).month_blocks)
 
 
 def name_trim_differences(spark: SparkSession, source: str) -> DataFrame:

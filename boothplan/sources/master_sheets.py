@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boothplan.errors import MissingInputError
 from boothplan.functions.text import trim_unicode
+from boothplan.operators.joins import join_salted
 from boothplan.sources.loading import LoadedTable, apply_spec, load_raw_table
 from boothplan.sources.specs import DatasetSpec
 from boothplan.sources.store import Store
@@ -27,10 +28,11 @@ def data_rows(sheets: DataFrame, spec: DatasetSpec) -> DataFrame:
 def apply_layouts(rows: DataFrame, layouts: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Name and type the cells of each data row whose sheet has a layout.
 
-    The header reaches its rows by a join rather than a window, so that a very long sheet can be split.
+    The header reaches its rows by a salted join rather than a window, so that a very long sheet is split.
     """
     cells = (f"get(cells, int(positions[{n}]) - 1) AS {field.name}" for n, field in enumerate(spec.fields))
-    texts = rows.join(layouts, "sheet_id").selectExpr("sheet_id", "row_no", "uploaded_at", *cells)
+    placed = join_salted(rows, layouts, "sheet_id", "inner", spread_by=["row_no"])
+    texts = placed.selectExpr("sheet_id", "row_no", "uploaded_at", *cells)
     return apply_spec(texts, spec)
 
 

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from boothplan.concurrency import map_concurrently
@@ -12,15 +12,16 @@ from boothplan.functions.dates import parse_date
 from boothplan.operators.joins import join_groups
 from boothplan.operators.reshape import DayColumns, day_column_names, union_all
 from boothplan.operators.small import broadcast_if_small, collect_small, frame_of
+from boothplan.scratch import materialize
 from boothplan.sources.loading import LoadedTable, apply_spec, load_raw_table, replace_and_count
-from boothplan.sources.result_sheets import cleanse_cells, day_cells, month_sheet_rows
+from boothplan.sources.result_sheets import UPLOAD_KEYS, cleanse_cells, latest_per, month_sheet_rows
 from boothplan.sources.schemas import BOOTH_COLUMNS, DAY_CELL_COLUMNS, RESULT_COLUMNS
 from boothplan.sources.specs import MONTH_RESULTS
 from boothplan.sources.store import Store
 from boothplan.sources.text_sheets import load_text_sheet
 
 COMBINED_TABLE = "facility_actuals"
-_LAYOUT_KEYS = ("sheet_name", "uploaded_at", "day_headers")
+_LAYOUT_KEYS = (*UPLOAD_KEYS, "day_headers")
 
 
 def month_of(table: str) -> str:
@@ -30,19 +31,31 @@ def month_of(table: str) -> str:
 
 def _current_layouts(sheets: DataFrame) -> DataFrame:
     """The distinct header rows of each month's latest upload, with the ``day_names`` that they give."""
-    is_latest = F.col("uploaded_at") == F.max("uploaded_at").over(Window.partitionBy("month_key"))
     return (
-        month_sheet_rows(sheets.select(*_LAYOUT_KEYS).distinct())
-        .withColumn("is_latest", is_latest)
-        .where("is_latest")
+        latest_per(month_sheet_rows(sheets.select(*_LAYOUT_KEYS).distinct()), "month_key")
         .withColumn("dates", F.transform(F.slice("day_headers", 1, len(DAY_CELL_COLUMNS)), parse_date))
         .select(*_LAYOUT_KEYS, "month_key", day_column_names(F.col("dates")).alias("day_names"))
     )
 
 
+def _wide_rows(sheets: DataFrame, layouts: DataFrame, day_names: list[str]) -> DataFrame:
+    """The typed rows that have one of the layouts, with each day cell in the column of its name."""
+    positions = F.transform(
+        F.lit(day_names).cast("array<string>"), lambda name: F.array_position("day_names", name).cast("int")
+    )
+    cells = F.transform("positions", lambda position: F.when(position > 0, F.elt(position, *DAY_CELL_COLUMNS)))
+    placed = join_groups(sheets, layouts.select(*_LAYOUT_KEYS, positions.alias("positions")), _LAYOUT_KEYS, "inner")
+    texts = placed.withColumnsRenamed({"start_text": "start_date", "end_text": "end_date"})
+    return (
+        apply_spec(texts, MONTH_RESULTS)
+        .select("row_id", *(field.name for field in MONTH_RESULTS.fields), cells.alias("cells"))
+        .selectExpr("* EXCEPT (cells)", *(f"get(cells, {n}) AS {quoted(name)}" for n, name in enumerate(day_names)))
+    )
+
+
 def load_month_tables(sheets: DataFrame, target: Store) -> list[LoadedTable]:
     """Replace each uploaded month's table by its latest upload. Day cells stay as typed."""
-    layouts = _current_layouts(sheets)
+    layouts = materialize(_current_layouts(sheets), "sheet-layouts")
     per_month = (
         layouts.select("month_key", "sheet_name", F.explode_outer("day_names").alias("day_name"))
         .groupBy("month_key")
@@ -51,18 +64,11 @@ def load_month_tables(sheets: DataFrame, target: Store) -> list[LoadedTable]:
     months = sorted(collect_small(per_month, "uploaded months"))
     if not months:
         raise MissingInputError("No uploaded sheet is named after a month, such as 202605 or 2026.05.")
-    current_rows = join_groups(sheets, broadcast_if_small(layouts), _LAYOUT_KEYS, "inner")
-    texts = current_rows.withColumnsRenamed({"start_text": "start_date", "end_text": "end_date"})
-    typed = apply_spec(texts, MONTH_RESULTS).withColumn("cells", day_cells())
-    fixed = ["row_id", *(field.name for field in MONTH_RESULTS.fields)]
+    joinable = broadcast_if_small(layouts)
 
     def load(month: Row) -> LoadedTable:
-        days = (
-            f"get(cells, int(array_position(day_names, '{name}')) - 1) AS {quoted(name)}"
-            for name in sorted(month.day_names)
-        )
         # Unlike the derived month key, the sheet names reach the scan and skip the other months' files.
-        rows = typed.where(F.col("sheet_name").isin(month.sheet_names)).selectExpr(*fixed, *days)
+        rows = _wide_rows(sheets.where(F.col("sheet_name").isin(month.sheet_names)), joinable, sorted(month.day_names))
         return load_raw_table(target, MONTH_RESULTS.table + month.month_key, rows)
 
     return map_concurrently(target.spark, load, months)

@@ -2,19 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothplan.functions.cells import cell_value, is_accepted, is_typed_accepted, typed_cell_value
 from boothplan.functions.dates import is_month_sheet, month_key, parse_date
 from boothplan.functions.text import is_blank
-from boothplan.operators.small import broadcast_if_small
+from boothplan.operators.small import broadcast_if_small, small_copy
 from boothplan.sources.schemas import DAY_CELL_COLUMNS, RESULT_COLUMNS
 
-
-def day_cells() -> Column:
-    """The day cells of a sheet row as one array, in the order of its ``day_headers``."""
-    return F.expr(f"array({', '.join(DAY_CELL_COLUMNS)})")
+UPLOAD_KEYS = ("sheet_name", "uploaded_at")
 
 
 def month_sheet_rows(sheets: DataFrame) -> DataFrame:
@@ -22,25 +19,43 @@ def month_sheet_rows(sheets: DataFrame) -> DataFrame:
     return sheets.where(is_month_sheet("sheet_name")).withColumn("month_key", month_key("sheet_name"))
 
 
-def latest_uploads(rows: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the rows of the latest upload. Only the upload times are shuffled, not the rows."""
-    latest = rows.groupBy(key).agg(F.max("uploaded_at").alias("uploaded_at"))
-    return rows.join(broadcast_if_small(latest), [key, "uploaded_at"], "left_semi")
+def latest_per(uploads: DataFrame, key: str) -> DataFrame:
+    """Of a list of uploads, those that are the latest for their ``key``."""
+    latest = F.max("uploaded_at").over(Window.partitionBy(key))
+    return uploads.withColumn("latest", latest).where("uploaded_at = latest").drop("latest")
+
+
+def rows_of_uploads(sheets: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The sheet rows of the listed uploads, with the list's other columns.
+
+    A short list also goes into the scan, which then skips the files of all other sheets.
+    """
+    if (copy := small_copy(uploads)) is not None:
+        sheets = sheets.where(F.col("sheet_name").isin({upload.sheet_name for upload in copy.collect()}))
+    return sheets.join(broadcast_if_small(uploads), list(UPLOAD_KEYS))
 
 
 def current_month_rows(sheets: DataFrame) -> DataFrame:
-    """The rows of each month's latest upload."""
-    return latest_uploads(month_sheet_rows(sheets), "month_key")
+    """The rows of each month's latest upload, with their ``month_key``."""
+    uploads = month_sheet_rows(sheets.select(*UPLOAD_KEYS).distinct())
+    return rows_of_uploads(sheets, latest_per(uploads, "month_key"))
 
 
 def filled_cells(rows: DataFrame) -> DataFrame:
     """One row per non-null day ``cell``, with its ``day_position`` and the ``event_date`` in its header."""
-    return (
-        rows.withColumns({"start_date": parse_date("start_text"), "end_date": parse_date("end_text")})
-        .select("*", F.posexplode(day_cells()).alias("day_position", "cell"))
-        .where(F.isnotnull("cell"))
-        .withColumn("event_date", parse_date(F.get("day_headers", "day_position")))
+    cells = F.expr(f"array({', '.join(DAY_CELL_COLUMNS)})")
+    numbered = F.transform(cells, lambda cell, n: F.when(cell.isNotNull(), F.struct(n.alias("n"), cell.alias("text"))))
+    dated = F.transform(
+        F.array_compact(numbered),
+        lambda cell: F.struct(
+            cell.n.alias("day_position"),
+            cell.text.alias("cell"),
+            parse_date(F.get("day_headers", cell.n)).alias("event_date"),
+        ),
     )
+    # Nine cells in ten are empty. Dropping them inside the row spares handling its other columns for each.
+    packed = rows.withColumns({"start_date": parse_date("start_text"), "end_date": parse_date("end_text"), "filled": dated})
+    return packed.select("*", F.inline_outer("filled")).where(F.isnotnull("cell"))
 
 
 def cleanse_cells(cells: DataFrame) -> DataFrame:
@@ -57,7 +72,8 @@ def long_results(month_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def typed_results(sheets: DataFrame) -> DataFrame:
     """Result rows from the latest upload of every sheet, by the rule that distrusts digits typed as text."""
-    rows = latest_uploads(sheets, "sheet_name").where(F.col("facility_name") != "")
+    uploads = latest_per(sheets.select(*UPLOAD_KEYS).distinct(), "sheet_name")
+    rows = rows_of_uploads(sheets, uploads).where(F.col("facility_name") != "")
     stored_as_number = F.array_contains("number_days", F.col("day_position") + 1)
     return (
         filled_cells(rows)

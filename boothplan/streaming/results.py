@@ -1,5 +1,7 @@
 """Distinct daily results, and the targets that follow from them, kept current as result rows arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,14 +66,17 @@ class TargetStream:
         self._tallies = VersionedTable(self._results.target, TALLIES_TABLE)
         self._targets = VersionedTable(target, TARGETS_TABLE)
 
+    @cached_property
+    def _deciles(self) -> DataFrame:
+        return self._results.chain.keep("deciles").deciles
+
     def run(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
         rows = self.source.stream("facility_actuals", settings.files_per_batch)
         return run_stream(rows.writeStream.foreachBatch(self.apply), self.target, TARGETS_TABLE, settings)
 
     def _targets_from(self, tallies: DataFrame) -> DataFrame:
-        deciles = self._results.chain.deciles
-        snapshot = ModelChain(self.source.spark, self.source.root, period_tallies=tallies, deciles=deciles).snapshot
+        snapshot = ModelChain(self.source.spark, self.source.root, period_tallies=tallies, deciles=self._deciles).snapshot
         return snapshot.select(*AVERAGE_KEYS, "decile_rank", "avg_actual", "p50", *TARGET_COLUMNS)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
