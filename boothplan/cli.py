@@ -5,10 +5,10 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boothplan.catalog import all_queries
 from boothplan.errors import BoothplanError
 from boothplan.jobs.build import MODELS, build_models, control_totals
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
@@ -36,7 +36,6 @@ from boothplan.streaming.runner import StreamSettings
 
 log = logging.getLogger(__name__)
 
-QUERY_PACKAGES = ("sources", "models", "jobs", "plans", "quality", "insights", "streaming")
 STREAMS = {
     "chain": IncrementalChain,
     "month-uploads": MonthUploadStream,
@@ -49,16 +48,6 @@ SHOWN_ROWS = 60
 Arguments = argparse.Namespace
 
 
-def _queries() -> dict[str, Callable[..., DataFrame]]:
-    modules = (import_module(f"boothplan.{package}.queries") for package in QUERY_PACKAGES)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=False)
 
@@ -150,7 +139,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run any query by its name. Show its first rows, or store all of them in a target."""
-    function = _queries()[args.name]
+    function = all_queries()[args.name]
     takes_settings = "settings" in inspect.signature(function).parameters
     result = function(spark, args.source, **({"settings": _plan_settings(args)} if takes_settings else {}))
     if args.target:
@@ -219,7 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--files-per-batch", type=int)
 
     options = command(query, "source")
-    options.add_argument("name", choices=_queries(), metavar="name", help="one of: %(choices)s")
+    options.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     options.add_argument("--target", metavar="FOLDER")
     _add_plan_options(options)
     return parser

@@ -17,7 +17,9 @@ def attainment(daily_results: DataFrame, flag_targets: DataFrame, books: DataFra
     Events take place on a small share of all slots, so targets are worked out for the days with a result
     instead of being looked up in the whole fact.
     """
-    days = broadcast_if_small(calendar).select("calendar_date", "month_no", "week_number_monthly", year_month("calendar_date").alias("result_month"))
+    days = broadcast_if_small(calendar).select(
+        "calendar_date", "month_no", "week_number_monthly", year_month("calendar_date").alias("result_month")
+    )
     of_period = F.struct("benchmark_period_key", "regional_office", *TARGET_COLUMNS)
     targets = (
         flag_targets.where(F.isnotnull("standard_target"))

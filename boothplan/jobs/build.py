@@ -66,7 +66,8 @@ def _snapshot(peer_benchmarks: DataFrame, *standing_inputs: DataFrame) -> DataFr
 
 
 def _fact(snapshot: DataFrame, weeks: DataFrame, cpa: DataFrame, calendar: DataFrame) -> DataFrame:
-    flag_targets = slots.with_annual_targets(costs.with_cpa(snapshot, cpa), slots.AnnualHolidays())
+    annual = slots.AnnualHolidays.of(snapshot.sparkSession)
+    flag_targets = slots.with_annual_targets(costs.with_cpa(snapshot, cpa), annual)
     blocks = slots.month_blocks(flag_targets, seasonal.index_books(weeks), calendar)
     return slots.slots_for_storage(blocks, calendar, slots.SLOT_COLUMNS)
 
@@ -147,7 +148,9 @@ class _InputFailed(Exception):
     """A model was not attempted, because one that it reads could not be built."""
 
 
-def build_models(source: Store, target: Store, models: Sequence[Model] = MODELS, resume: bool = False) -> dict[str, DataFrame]:
+def build_models(
+    source: Store, target: Store, models: Sequence[Model] = MODELS, resume: bool = False
+) -> dict[str, DataFrame]:
     """Store each model as ``<target>/<layer>/<name>.parquet``, and return the stored tables by name.
 
     A model starts as soon as its inputs are stored. If one fails, those that depend on it are skipped, all
@@ -180,8 +183,9 @@ def build_models(source: Store, target: Store, models: Sequence[Model] = MODELS,
         for model in models:
             builds[model.name] = submit(pool, source.spark, build, model)
     if errors := {name: error for name, outcome in builds.items() if (error := outcome.exception())}:
-        report = "".join(f"\n  {name}: {str(error).partition(chr(10))[0]}" for name, error in errors.items())
-        raise BuildError(f"{len(errors)} of {len(models)} models were not built:{report}") from next(iter(errors.values()))
+        report = [f"{len(errors)} of {len(models)} models were not built:"]
+        report += [f"  {name}: {error}".splitlines()[0] for name, error in errors.items()]
+        raise BuildError("\n".join(report)) from next(iter(errors.values()))
     return {name: outcome.result() for name, outcome in builds.items()}
 
 

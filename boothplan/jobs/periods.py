@@ -60,7 +60,7 @@ def default_periods(spark: SparkSession) -> DataFrame:
     return spans.select(_period_from_dates().alias("period")).select("period.*")
 
 
-def judge_requests(periods: DataFrame, requests: DataFrame) -> DataFrame:
+def check_requests(periods: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request with the ``period`` it asks for and its ``refusal``, null if it can be added.
 
     Requests count in order, so of several sound ones for the same months only the first is added.
@@ -68,14 +68,15 @@ def judge_requests(periods: DataFrame, requests: DataFrame) -> DataFrame:
     asked = requests.select("request_no", _period_from_dates().alias("period"), _date_fault().alias("fault"))
     first_sound = F.min(F.when(F.isnull("fault"), F.col("request_no"))).over(Window.partitionBy(KEY))
     is_taken = F.isnotnull("is_stored") | (F.col("request_no") > first_sound)
+    refusal = F.coalesce("fault", F.when(is_taken, "the period exists already"))
     return (
         asked.withColumn(KEY, F.col(f"period.{KEY}"))
         .join(periods.select(KEY, F.lit(True).alias("is_stored")), KEY, "left")
-        .select("request_no", "period", F.coalesce("fault", F.when(is_taken, "the period exists already")).alias("refusal"))
+        .select("request_no", "period", refusal.alias("refusal"))
     )
 
 
-def judge_edits(periods: DataFrame, edits: DataFrame) -> DataFrame:
+def check_edits(periods: DataFrame, edits: DataFrame) -> DataFrame:
     """Each stored or edited key with its ``action``, its ``error`` and the ``period`` that would result.
 
     A deletion wins over other edits of its key and needs no dates. Otherwise the last edit counts.
@@ -128,19 +129,19 @@ class PeriodTable:
     def add(self, requests: DataFrame) -> dict[int, str]:
         """Add the sound requests (see :data:`REQUEST_SCHEMA`), and return why each of the others was refused."""
         periods = self.read()
-        judged = judge_requests(periods, requests)
-        verdicts = dict(sorted(collect_small(judged.select("request_no", "refusal"), "period requests")))
+        checked = check_requests(periods, requests)
+        verdicts = dict(sorted(collect_small(checked.select("request_no", "refusal"), "period requests")))
         refusals = {number: refusal for number, refusal in verdicts.items() if refusal}
         for number, refusal in refusals.items():
             log.warning("Refused request %d: %s", number, refusal)
         if len(refusals) < len(verdicts):
-            self._table.write(periods.unionByName(judged.where(F.isnull("refusal")).select("period.*")))
+            self._table.write(periods.unionByName(checked.where(F.isnull("refusal")).select("period.*")))
         return refusals
 
     def edit(self, edits: DataFrame) -> EditOutcome:
         """Apply a batch of edits (see :data:`EDIT_SCHEMA`), all or nothing. New dates give a period a new key."""
-        judged = judge_edits(self.read(), edits)
-        verdicts = collect_small(judged.selectExpr(KEY, "action", "error", f"period.{KEY} AS new_key"), "periods")
+        checked = check_edits(self.read(), edits)
+        verdicts = collect_small(checked.selectExpr(KEY, "action", "error", f"period.{KEY} AS new_key"), "periods")
         holders = Counter(row.new_key for row in verdicts if row.new_key is not None)
         errors = [f"{row[KEY]}: {row.error}" for row in verdicts if row.error]
         errors += [f"{key}: {count} periods would have this key" for key, count in holders.items() if count > 1]
@@ -149,6 +150,6 @@ class PeriodTable:
             return EditOutcome(errors=tuple(sorted(errors)))
         actions = Counter(row.action for row in verdicts)
         if actions["update"] or actions["delete"]:
-            self._table.write(judged.where(F.isnotnull("period")).select("period.*"))
+            self._table.write(checked.where(F.isnotnull("period")).select("period.*"))
         log.info("Updated %d and deleted %d periods", actions["update"], actions["delete"])
         return EditOutcome(updated=actions["update"], deleted=actions["delete"])

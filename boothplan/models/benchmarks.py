@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boothplan.functions.dates import period_key
 from boothplan.functions.numbers import divide_half_away
-from boothplan.operators.joins import join_date_ranges, join_groups
+from boothplan.operators.joins import join_date_ranges, join_groups, partitioned
 from boothplan.operators.percentiles import whole_number_percentiles
 from boothplan.operators.small import broadcast_if_small
 from boothplan.sources.schemas import FACILITY_COLUMNS, PERIOD_COLUMNS

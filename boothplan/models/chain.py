@@ -26,7 +26,6 @@ class ModelChain:
     instead, such as ``periods`` to try other periods or ``traffic_ranks`` to reuse those of another chain.
     """
 
-    annual_holidays = slots.AnnualHolidays()
     # If set, only this month of the year gets seasonal indices, which spares reading the other day columns.
     index_month: int | None = None
 
@@ -67,6 +66,10 @@ class ModelChain:
         """The chain for other raw result rows. What is known about traffic by now is not computed again."""
         return self._varied(actuals=stage("facility_actuals", results))
 
+    @cached_property
+    def annual_holidays(self) -> slots.AnnualHolidays:
+        return slots.AnnualHolidays.of(self.source.spark)
+
     @cached_property
     def sensors(self) -> traffic.SensorCounts:
         return traffic.SensorCounts.of(self.traffic_daily, self.calendar)

@@ -8,7 +8,7 @@ facility, flag and month, and each block becomes its days.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boothplan.date_flags import GOLDEN_WEEK, OBON
@@ -21,6 +21,8 @@ from boothplan.operators.small import broadcast_if_small
 from boothplan.session import shuffle_partitions
 from boothplan.sources.schemas import FACILITY_COLUMNS, PERIOD_COLUMNS
 
+ANNUAL_PERIOD_SETTING = "spark.boothplan.annualPeriodKey"
+
 PEER_COLUMNS = ("p25", "p50", "p60", "p70", "p75", "p90", "max_performance")
 DAY_COLUMNS = ("calendar_date", "month_no", "week_number_monthly", "date_flag")
 ADJUSTED_COLUMNS = {name: f"{name}_seasonal" for name in (*TARGET_COLUMNS, "p50")}
@@ -57,6 +59,11 @@ class AnnualHolidays:
     period_key: str = "2025_04_2026_03"
     flags: tuple[str, ...] = (GOLDEN_WEEK, OBON)
 
+    @classmethod
+    def of(cls, spark: SparkSession) -> "AnnualHolidays":
+        """The default rule, with the period that the session names in :data:`ANNUAL_PERIOD_SETTING`, if any."""
+        return cls(spark.conf.get(ANNUAL_PERIOD_SETTING, cls.period_key))
+
 
 def with_annual_targets(snapshot: DataFrame, annual: AnnualHolidays) -> DataFrame:
     """Give the annual holidays the benchmarks and targets of the annual period, null if it is missing.
@@ -66,7 +73,7 @@ def with_annual_targets(snapshot: DataFrame, annual: AnnualHolidays) -> DataFram
     borrowed = (*PEER_COLUMNS, *TARGET_COLUMNS)
     own = F.struct(*borrowed)
     in_annual_period = F.when(F.col("benchmark_period_key") == annual.period_key, own)
-    annual_figures = F.first(in_annual_period, True).over(Window.partitionBy("facility_code", "date_flag"))
+    annual_figures = F.first(in_annual_period, ignorenulls=True).over(Window.partitionBy("facility_code", "date_flag"))
     return (
         snapshot.repartition(shuffle_partitions(snapshot.sparkSession), "facility_code")
         .withColumn("figures", F.when(F.col("date_flag").isin(*annual.flags), annual_figures).otherwise(own))
@@ -133,5 +140,5 @@ def slots_for_storage(blocks: DataFrame, calendar: DataFrame, columns: tuple[str
         *PARTITION_COLUMNS, "regional_office", "facility_code"
     )
     # The optimizer drops a sort that feeds a join directly. The writer would then sort all slots instead.
-    kept_in_order = arranged.observe(Observation(), F.count("*").alias("blocks"))
+    kept_in_order = arranged.observe("month_blocks", F.count("*"))
     return slots(kept_in_order, calendar).select(*columns, "plan_month")

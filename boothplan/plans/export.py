@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.concurrency import map_concurrently
@@ -71,6 +71,11 @@ def workbook_tables(plan: MonthPlan) -> dict[str, DataFrame]:
     }
 
 
+def _file_label(month: str) -> Column:
+    titles = F.map_from_arrays(F.lit(list(WORKBOOK_TITLES)), F.lit(list(WORKBOOK_TITLES.values())))
+    return F.concat_ws("_", "regional_office", titles[F.col("workbook")], F.lit(month))
+
+
 def export_workbooks(plan: MonthPlan, target: Store) -> DataFrame:
     """Write each office's input and output workbook, and list their tables with the rows read back.
 
@@ -95,11 +100,10 @@ def export_workbooks(plan: MonthPlan, target: Store) -> DataFrame:
 
     map_concurrently(target.spark, write, tables)
     shared_columns = ", ".join(f"{name} string" for name in ("regional_office", *WORKBOOK_FOLDERS))
-    title = F.map_from_arrays(F.lit(list(WORKBOOK_TITLES)), F.lit(list(WORKBOOK_TITLES.values())))[F.col("workbook")]
     return (
         target.read(WORKBOOKS_TABLE, shared_columns)
         .where(F.col("export_month") == month)
         .groupBy("regional_office", "workbook", "table_name")
-        .agg(F.concat_ws("_", "regional_office", title, F.lit(month)).alias("file_label"), F.count("*").alias("row_count"))
+        .agg(_file_label(month).alias("file_label"), F.count("*").alias("row_count"))
         .join(tables["facilities"].select("regional_office").distinct(), "regional_office", "left_semi")
     )

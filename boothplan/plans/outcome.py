@@ -30,7 +30,13 @@ def outcome_summary(schedule: DataFrame, staff: DataFrame) -> DataFrame:
     per ``office``, like the margins of the plan grid.
     """
     office, facility, day = map(F.col, ("regional_office", "facility_code", "calendar_date"))
-    levels = {"event": [office, facility, day], "facility": [office, facility], "date": [office, day], "office": [office]}
+    # In the order of their grouping ids.
+    levels = {
+        "event": [office, facility, day],
+        "facility": [office, facility],
+        "date": [office, day],
+        "office": [office],
+    }
     return (
         schedule.join(staff, "facility_code", "left")
         .groupingSets(list(levels.values()), office, facility, day)

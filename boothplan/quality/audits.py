@@ -24,13 +24,14 @@ LOOKUPS = {
 
 def repeated_keys(read_raw: Callable[[str], DataFrame]) -> DataFrame:
     """The keys that stand on several rows of a lookup table, and how many different values they have."""
+    names = ("table_name", "key_text", "value")
     entries = union_all(
-        read_raw(table).selectExpr(f"'{table}' AS table_name", f"string({key}) AS key_text", f"string({value}) AS value")
+        read_raw(table).selectExpr(f"'{table}'", f"string({key})", f"string({value})").toDF(*names)
         for table, (key, value) in LOOKUPS.items()
     )
     return (
         entries.where(F.isnotnull("key_text"))
-        .groupBy("table_name", "key_text", "value")
+        .groupBy(*names)
         .count()
         .groupBy("table_name", "key_text")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_values"))
@@ -101,9 +102,11 @@ def period_differences(
     """
     figures = F.struct(*ADJUSTED_COLUMNS)
     sides = {"left": left_key, "right": right_key}
-    pairs = flag_targets.groupBy("facility_code", "date_flag").agg(
-        *(F.first(F.when(F.col("benchmark_period_key") == key, figures), True).alias(side) for side, key in sides.items())
+    of_side = (
+        F.first(F.when(F.col("benchmark_period_key") == key, figures), ignorenulls=True).alias(side)
+        for side, key in sides.items()
     )
+    pairs = flag_targets.groupBy("facility_code", "date_flag").agg(*of_side)
     adjusted = {
         side: F.struct(
             f"{side}.*",

@@ -128,4 +128,5 @@ def rounding_modes(week_totals: DataFrame) -> DataFrame:
         (divide_half_away(divide_half_away(tenths * 10, days), ten) / 10).alias("nested"),
         round_binary_exact("mean_index", 1).alias("binary_exact"),
     )
-    return rounded.selectExpr("*", "half_away = half_even AND half_away = nested AND half_away = binary_exact AS all_agree")
+    all_agree = F.expr("half_away = half_even AND half_away = nested AND half_away = binary_exact")
+    return rounded.withColumn("all_agree", all_agree)

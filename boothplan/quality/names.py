@@ -56,8 +56,8 @@ def suggest_mappings(names: DataFrame, facilities: DataFrame) -> DataFrame:
     text = fold_name("facility_name").alias("text")
     folded = materialize(names.select("facility_name", text), "folded-names")
     matches = within_one_edit(folded, facilities.select(text, F.col("facility_code").alias("entry_id")))
-    named = matches.join(facilities.selectExpr("facility_code AS entry_id", "facility_name AS suggested_name"), "entry_id")
-    return join_groups(folded, named, ["text"]).selectExpr(
+    master_names = facilities.selectExpr("facility_code AS entry_id", "facility_name AS suggested_name")
+    return join_groups(folded, matches.join(master_names, "entry_id"), ["text"]).selectExpr(
         "facility_name",
         "entry_id AS suggested_code",
         "suggested_name",
@@ -71,10 +71,9 @@ def resolve_chains(mappings: DataFrame) -> DataFrame:
     links = mappings.selectExpr("original_name AS node", "nullif(mapped_name, original_name) AS successor")
     successors = links.groupBy("node").agg(F.min("successor").alias("successor"))
     final = successors.where("successor IS NULL").selectExpr("node", "node AS chain_end", "0L AS hops")
-    return (
-        chain_ends(successors.where("successor IS NOT NULL"))
-        .unionByName(final)
-        .selectExpr("node AS original_name", "chain_end AS final_name", "int(hops) AS hop_count", "hops IS NULL AS in_cycle")
+    ends = chain_ends(successors.where("successor IS NOT NULL")).unionByName(final)
+    return ends.selectExpr(
+        "node AS original_name", "chain_end AS final_name", "int(hops) AS hop_count", "hops IS NULL AS in_cycle"
     )
 
 

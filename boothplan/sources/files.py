@@ -30,10 +30,10 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def entries(spark: SparkSession, path: str) -> list[Entry]:
-    """What lies directly in a folder, or the file itself. Empty if the path does not exist."""
-    file_system, location = _locate(spark, path)
-    statuses = file_system.listStatus(location) if file_system.exists(location) else []
+def matching(spark: SparkSession, pattern: str) -> list[Entry]:
+    """The files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    statuses = file_system.globStatus(location) or []
     return [Entry(status.getPath().getName(), status.getModificationTime()) for status in statuses]
 
 

@@ -1,5 +1,7 @@
 """Masters that arrive as cell grids, spread over many sheets that each have their own column order."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from boothplan.sources.loading import LoadedTable, apply_spec, load_raw_table
 from boothplan.sources.specs import DatasetSpec
 from boothplan.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 def sheet_layouts(sheets: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Per ``sheet_id``, the ``positions`` (from 1; 0 if missing) at which its header has the spec's fields."""
@@ -42,7 +46,13 @@ def read_master(sheets: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 
 def load_master(sheets: DataFrame, spec: DatasetSpec, target: Store) -> LoadedTable:
-    """Replace a master's raw table. Without any sheet for it, fail and leave the old table alone."""
+    """Replace a master's raw table. Without any sheet for it an older table stays, and a required load fails."""
     if sheets.where(F.col("sheet_name") == spec.sheet_name).isEmpty():
-        raise MissingInputError(f"No sheet named '{spec.sheet_name}' was uploaded.")
+        message = f"No sheet named '{spec.sheet_name}' was uploaded."
+        if spec.required:
+            raise MissingInputError(message)
+        log.warning(message)
+        if target.is_complete(spec.table):
+            kept = target.read_as_stored(spec.table)
+            return LoadedTable(spec.table, kept, kept.count())
     return load_raw_table(target, spec.table, read_master(sheets, spec))

@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from boothplan.concurrency import map_concurrently
@@ -93,7 +93,7 @@ def combine_month_tables(store: Store) -> LoadedTable:
 
     The month tables are only read, so they stay loaded if this fails.
     """
-    tables = store.names(MONTH_RESULTS.table + "[0-9]{6}")
+    tables = store.names(MONTH_RESULTS.table + "[0-9]" * 6)
     if not tables:
         raise MissingInputError(f"{store.root} holds no table named {MONTH_RESULTS.table}YYYYMM.")
     if unfinished := [table for table in tables if not store.is_complete(table)]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothplan.functions.cells import cell_value, is_accepted, is_typed_accepted, typed_cell_value
@@ -43,18 +43,17 @@ def current_month_rows(sheets: DataFrame) -> DataFrame:
 
 def filled_cells(rows: DataFrame) -> DataFrame:
     """One row per non-null day ``cell``, with its ``day_position`` and the ``event_date`` in its header."""
+
+    def dated(cell: Column, position: Column) -> Column:
+        event_date = parse_date(F.get("day_headers", position))
+        fields = F.struct(position.alias("day_position"), cell.alias("cell"), event_date.alias("event_date"))
+        return F.when(cell.isNotNull(), fields)
+
     cells = F.expr(f"array({', '.join(DAY_CELL_COLUMNS)})")
-    numbered = F.transform(cells, lambda cell, n: F.when(cell.isNotNull(), F.struct(n.alias("n"), cell.alias("text"))))
-    dated = F.transform(
-        F.array_compact(numbered),
-        lambda cell: F.struct(
-            cell.n.alias("day_position"),
-            cell.text.alias("cell"),
-            parse_date(F.get("day_headers", cell.n)).alias("event_date"),
-        ),
-    )
     # Nine cells in ten are empty. Dropping them inside the row spares handling its other columns for each.
-    packed = rows.withColumns({"start_date": parse_date("start_text"), "end_date": parse_date("end_text"), "filled": dated})
+    filled = F.array_compact(F.transform(cells, dated))
+    spans = {"start_date": parse_date("start_text"), "end_date": parse_date("end_text")}
+    packed = rows.withColumns({**spans, "filled": filled})
     return packed.select("*", F.inline_outer("filled")).where(F.isnotnull("cell"))
 
 

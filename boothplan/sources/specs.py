@@ -43,6 +43,7 @@ class DatasetSpec:
         key: Rows are dropped if their cell for this field is blank.
         day_kind: For a wide sheet, the kind of the cells whose header is a date.
         sheet: Name of the sheet, if that differs from the table's.
+        required: Whether a load fails if no such sheet was uploaded.
     """
 
     table: str
@@ -51,6 +52,7 @@ class DatasetSpec:
     key: str | None = None
     day_kind: str | None = None
     sheet: str | None = None
+    required: bool = False
 
     @property
     def sheet_name(self) -> str:
@@ -89,6 +91,7 @@ FACILITY_MASTER = DatasetSpec(
     ),
     header_row=2,
     key="facility_code",
+    required=True,
 )
 
 # The size figures arrive as columns of the facility master sheets, where they stay text such as 33,922㎡.

@@ -1,6 +1,5 @@
 """A folder of Parquet tables. One job's target folder can serve as the next job's source."""
 
-import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -39,9 +38,8 @@ class Store:
         return f"{self.root}/{name}{_SUFFIX}"
 
     def names(self, pattern: str) -> list[str]:
-        """The tables whose whole name matches a regular expression, in order."""
-        found = (entry.name for entry in files.entries(self.spark, self.root))
-        return sorted(name.removesuffix(_SUFFIX) for name in found if re.fullmatch(pattern + _SUFFIX, name))
+        """The tables whose name matches a glob pattern, in order."""
+        return sorted(entry.name.removesuffix(_SUFFIX) for entry in files.matching(self.spark, self.path(pattern)))
 
     def is_complete(self, name: str) -> bool:
         """Whether the table exists and its last full write ran to the end."""
@@ -50,7 +48,8 @@ class Store:
 
     def modified_ms(self, name: str) -> int:
         """When the table last changed, or 0 if it does not exist."""
-        return max((entry.modified_ms for entry in files.entries(self.spark, self.path(name))), default=0)
+        entries = files.matching(self.spark, self.path(name)) + files.matching(self.spark, f"{self.path(name)}/*")
+        return max((entry.modified_ms for entry in entries), default=0)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table by the given or declared schema, else as it is stored."""
@@ -59,7 +58,9 @@ class Store:
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """Read a table that may not have received any rows yet."""
-        return self.read(name, schema) if files.exists(self.spark, self.path(name)) else frame_of(self.spark, [], schema)
+        if not files.exists(self.spark, self.path(name)):
+            return frame_of(self.spark, [], schema)
+        return self.read(name, schema)
 
     def read_as_stored(self, name: str) -> DataFrame:
         """Read a table with all the columns that its files have, declared or not."""
@@ -88,8 +89,7 @@ class Store:
         """Replace by no rows the partitions that have one of ``values`` in the first partition column."""
         first, *others = partition_by
         values = list(values)
-        stored = files.entries(self.spark, self.path(name)) if values else []
-        if not any(entry.name.startswith(f"{first}=") for entry in stored):
+        if not values or not files.matching(self.spark, f"{self.path(name)}/{first}=*"):
             return
         no_rows = frame_of(self.spark, [], self.read_as_stored(name).drop(first).schema)
         reader = self.spark.read.schema(no_rows.withColumn(first, F.lit("")).schema)

@@ -52,6 +52,6 @@ class StoredResults:
         results = _with_partition(long_results(current_month_rows(sheets)))
         observed = results.observe(written, F.collect_set(PARTITION).alias("months"))
         self.store.replace_partitions(TABLE, observed, [PARTITION])
-        self.store.empty_partitions(TABLE, [PARTITION], set(months) - set(written.get["months"]))
+        self.store.empty_partitions(TABLE, [PARTITION], set(months) - set(written.get.get("months", ())))
         log.info("Replaced the months %s in %s", ", ".join(months), self.store.path(TABLE))
         return months

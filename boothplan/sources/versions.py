@@ -32,9 +32,8 @@ class VersionedTable:
         return f"copy_{version % _COPIES}"
 
     def _markers(self) -> dict[int, files.Entry]:
-        paths = map(self._copies.path, self._copies.names(r"copy_\d+"))
-        found = (entry for path in paths for entry in files.entries(self.store.spark, path))
-        return {int(entry.name.removeprefix(_MARKER)): entry for entry in found if entry.name.startswith(_MARKER)}
+        found = files.matching(self.store.spark, f"{self._copies.path('copy_*')}/{_MARKER}*")
+        return {int(marker.name.removeprefix(_MARKER)): marker for marker in found}
 
     def version(self) -> int | None:
         """The newest complete version, or None if there is none yet."""

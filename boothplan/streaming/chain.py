@@ -47,7 +47,7 @@ class IncrementalChain:
         """When each table last took in new rows, from its stream's commit log; None if it never did."""
 
         def last_commit(table: str) -> datetime | None:
-            commits = files.entries(self.target.spark, f"{progress_path(self.target, table)}/commits")
+            commits = files.matching(self.target.spark, f"{progress_path(self.target, table)}/commits/[0-9]*")
             return max((datetime.fromtimestamp(entry.modified_ms / 1000, UTC) for entry in commits), default=None)
 
         return {table: last_commit(table) for table in (BASE_TABLE, MART_TABLE)}

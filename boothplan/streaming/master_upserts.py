@@ -15,13 +15,14 @@ from boothplan.streaming.runner import CATCH_UP, StreamSettings, run_stream
 
 TABLE = "facilities"
 _ATTRIBUTES = FACILITY_COLUMNS[1:]
+_RECENCY = ("uploaded_at", "sheet_id", "row_no")
 
 
 def upsert(facilities: DataFrame, uploads: DataFrame) -> DataFrame:
     """Per code, the newest uploaded row, else the stored one. ``was_stored`` remembers the codes of the start."""
-    arrivals = uploads.where(F.isnotnull("facility_code")).select(*FACILITY_COLUMNS, "uploaded_at", "sheet_id", "row_no")
+    arrivals = uploads.where(F.isnotnull("facility_code")).select(*FACILITY_COLUMNS, *_RECENCY)
     # Stored rows have no upload time, and null sorts first.
-    newest = F.max(F.struct("uploaded_at", "sheet_id", "row_no", *_ATTRIBUTES))
+    newest = F.max(F.struct(*_RECENCY, *_ATTRIBUTES))
     return (
         facilities.unionByName(arrivals, allowMissingColumns=True)
         .groupBy("facility_code")
@@ -43,7 +44,8 @@ class MasterUpsertStream:
         return run_stream(sheets.writeStream.foreachBatch(self.apply), self.target, TABLE, settings)
 
     def _starting_table(self) -> DataFrame:
-        return self.source.read("facility_master").selectExpr(*FACILITY_COLUMNS, "true AS was_stored", "NULL AS sheet_id")
+        master = self.source.read("facility_master")
+        return master.selectExpr(*FACILITY_COLUMNS, "true AS was_stored", "NULL AS sheet_id")
 
     def apply(self, sheets: DataFrame, batch_id: int) -> None:
         """Derive this batch's version of each table from the one before, so a repeat does the same again."""

@@ -30,13 +30,13 @@ class MonthUploadStream:
         return run_stream(sheets.writeStream.foreachBatch(self.apply), self.target, TABLE, settings)
 
     def apply(self, sheets: DataFrame, batch_id: int) -> None:
-        """Take in one batch. It is judged by the upload times known before it, so a repeat does the same again."""
+        """Take in one batch. It is held against the upload times known before it, so a repeat does the same."""
         upload_times = VersionedTable(self.target, "month_upload_times")
         rows = month_sheet_rows(sheets)
         seen = rows.selectExpr("month_key", "uploaded_at", "NULL AS known_upload")
         if batch_id > 0:
-            known = upload_times.read(batch_id - 1).selectExpr("month_key", "uploaded_at", "uploaded_at AS known_upload")
-            seen = seen.unionByName(known)
+            known = upload_times.read(batch_id - 1)
+            seen = seen.unionByName(known.selectExpr("month_key", "uploaded_at", "uploaded_at AS known_upload"))
         per_month = seen.groupBy("month_key").agg(
             F.max("uploaded_at").alias("uploaded_at"), F.expr("max(uploaded_at) > max(known_upload) AS is_replaced")
         )

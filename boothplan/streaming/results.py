@@ -76,8 +76,8 @@ class TargetStream:
         return run_stream(rows.writeStream.foreachBatch(self.apply), self.target, TARGETS_TABLE, settings)
 
     def _targets_from(self, tallies: DataFrame) -> DataFrame:
-        snapshot = ModelChain(self.source.spark, self.source.root, period_tallies=tallies, deciles=self._deciles).snapshot
-        return snapshot.select(*AVERAGE_KEYS, "decile_rank", "avg_actual", "p50", *TARGET_COLUMNS)
+        chain = ModelChain(self.source.spark, self.source.root, period_tallies=tallies, deciles=self._deciles)
+        return chain.snapshot.select(*AVERAGE_KEYS, "decile_rank", "avg_actual", "p50", *TARGET_COLUMNS)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Derive this batch's tallies from those of the batch before, so a repeat does the same again."""

@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB statements and with expected rows."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from boothplan.sql_statements import SqlStatements
+
 
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
@@ -45,3 +49,32 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
             pairs = zip(actual.to_pylist(), expected.to_pylist(), strict=True)
             found, wanted = next((one, other) for one, other in pairs if one[name] != other[name])
             raise AssertionError(f"{name} differs: found {found}, expected {wanted}")
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def edit_distance(one: str, other: str) -> int:
+    """The fewest insertions, deletions and replacements of code points that turn one text into the other."""
+    costs = list(range(len(other) + 1))
+    for letter in one:
+        before, costs = costs, [costs[0] + 1]
+        for position, other_letter in enumerate(other):
+            costs.append(min(before[position] + (letter != other_letter), before[position + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+def sql_rows(folder: str, name: str) -> list[dict]:
+    """The rows of a raw table or of one of the package's SQL statements."""
+    statements = SqlStatements()
+    with database_over(folder) as database:
+        return pa.table(database.sql(statements.standalone(name) if name in statements else f"FROM {name}")).to_pylist()
