@@ -47,10 +47,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table that is read as a stream."""
+    """Add one more file to a table that is read as a stream. It stays hidden until it is complete."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"delivery-{len(list(table.iterdir())):03d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / ".arriving")
+    (table / ".arriving").rename(table / f"delivery-{len(list(table.iterdir())):03d}.parquet")
 
 
 def sheet_row(row_id: int, sheet_name: str, upload_day: int, cells: dict[str, str], **fields) -> dict:
