@@ -34,7 +34,8 @@ def test_unicode_trim_removes_outer_white_space_only(evaluate):
 
 def test_white_space_list_is_that_of_unicode():
     separators = "\x1c\x1d\x1e\x1f"
-    assert list(text.UNICODE_WHITE_SPACE) == [c for c in map(chr, range(0x10000)) if c.isspace() and c not in separators]
+    spaces = filter(str.isspace, map(chr, range(0x10000)))
+    assert list(text.UNICODE_WHITE_SPACE) == [space for space in spaces if space not in separators]
 
 
 def test_error_texts_must_match_exactly(evaluate):
@@ -105,7 +106,8 @@ def test_ordinal_equals_the_bit_pattern(evaluate):
     powers = [2.0**exponent for exponent in range(-1074, 1024, 7)] + [2.0**-1022, 2.0**1023]
     values = {near for power in powers for near in (math.nextafter(power, 0), power, math.nextafter(power, math.inf))}
     values |= {math.nextafter(math.inf, 0), 0.3}
-    expected = {sign * value: sign * struct.unpack("q", struct.pack("d", value))[0] for value in values for sign in (1, -1)}
+    bits = {value: struct.unpack("q", struct.pack("d", value))[0] for value in values}
+    expected = {sign * value: sign * bits[value] for value in values for sign in (1, -1)}
     assert evaluate(floats.ordinal("a"), expected, "a double") == expected
 
 

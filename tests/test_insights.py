@@ -27,7 +27,8 @@ def folder(request) -> str:
 def test_result_percentiles_are_within_half_a_percent_in_rank(spark, folder):
     flags = {day["calendar_date"]: day["date_flag"] for day in sql_rows(folder, "date_master")}
     groups = defaultdict(list)
-    for result, period in itertools.product(sql_rows(folder, "facility_actuals"), sql_rows(folder, "benchmark_periods")):
+    results, periods = sql_rows(folder, "facility_actuals"), sql_rows(folder, "benchmark_periods")
+    for result, period in itertools.product(results, periods):
         day, value = result["event_date"], result["actual_value"]
         if value is not None and day in flags and period["period_start_date"] <= day <= period["period_end_date"]:
             groups[period["benchmark_period_key"], flags[day]].append(value)
@@ -111,4 +112,5 @@ def test_clusters_are_settled_and_beat_quartiles(spark, folder):
 
 def test_clusters_do_not_depend_on_partitioning(spark, awkward):
     statistics = ModelChain(spark, awkward).traffic_statistics
-    assert rows_of(pattern_clusters(statistics)) == rows_of(pattern_clusters(statistics.repartition(7, "facility_code")))
+    reshuffled = statistics.repartition(7, "facility_code")
+    assert rows_of(pattern_clusters(statistics)) == rows_of(pattern_clusters(reshuffled))

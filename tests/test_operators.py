@@ -170,9 +170,8 @@ def test_one_edit_matches_equal_comparing_all_pairs(spark):
     for word in [*words, "xyz"]:
         near = [(edits, number) for number, entry in entries if (edits := edit_distance(word, entry)) <= 1]
         expected += [(word, len(near), *min(near))] if near else []
-    matches = within_one_edit(
-        frame_of(spark, zip([*words, *words, "xyz"]), "text string"), frame_of(spark, entries, "entry_id int, text string")
-    )
+    texts = frame_of(spark, zip([*words, *words, "xyz"]), "text string")
+    matches = within_one_edit(texts, frame_of(spark, entries, "entry_id int, text string"))
     assert_rows(matches, expected)
 
 
@@ -196,7 +195,8 @@ def test_fingerprints_tell_multisets_apart(spark):
         "first thrice": [("a", None)] * 3 + [("b", "c")],
         "second thrice": [("a", None)] + [("b", "c")] * 3,
     }
-    frame = frame_of(spark, [(name, *row) for name in tables for row in tables[name]], "name string, x string, y string")
+    rows = [(name, *row) for name, table in tables.items() for row in table]
+    frame = frame_of(spark, rows, "name string, x string, y string")
     prints = {row.name: row.fingerprint for row in compare.fingerprints(frame, ["x", "y"], ["name"]).collect()}
     assert prints["base"] == prints["same"]
     assert len(set(prints.values())) == len(tables) - 1

@@ -35,7 +35,8 @@ def test_reconciliation_compares_shared_columns_by_value(spark, caplog):
 
 def test_one_table_or_check_can_be_chosen(spark, awkward):
     assert_rows(queries.reconcile_masters(spark, awkward, only="target_cpa").select("table_name"), [("target_cpa",)])
-    assert_rows(queries.mean_divergence_checks(spark, awkward, only="actual_mean").select("check_name"), [("actual_mean",)])
+    one_check = queries.mean_divergence_checks(spark, awkward, only="actual_mean")
+    assert_rows(one_check.select("check_name"), [("actual_mean",)])
     with pytest.raises(InvalidInputError):
         queries.reconcile_masters(spark, awkward, only="mart")
 

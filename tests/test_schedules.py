@@ -57,7 +57,8 @@ def all_outcomes(events: list[Event]) -> list[tuple[int, int]]:
 
 
 def candidates_by_hand(folder: str) -> list[Event]:
-    daily_limits = {row["regional_office"]: row["daily_event_limit"] for row in sql_rows(folder, "topmost_office_limits")}
+    offices = sql_rows(folder, "topmost_office_limits")
+    daily_limits = {row["regional_office"]: row["daily_event_limit"] for row in offices}
     limits = {}
     for row in sql_rows(folder, "upload_facility_limits"):
         text = row["monthly_event_limit"] or ""

@@ -38,7 +38,8 @@ def test_batches_in_any_order_with_a_crash_before_a_commit(
             if batch_id == 1:
                 raise RuntimeError("stopped")
 
-    source = Store(spark, write_tables(tmp_path, **{name: rows for name, rows in awkward_rows.items() if name != table}))
+    standing_tables = {name: rows for name, rows in awkward_rows.items() if name != table}
+    source = Store(spark, write_tables(tmp_path, **standing_tables))
     rows = random.Random(0).sample(awkward_rows[table], len(awkward_rows[table]))
     deliver(tmp_path, table, rows[:12])
     deliver(tmp_path, table, rows[12::2])
