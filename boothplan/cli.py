@@ -5,25 +5,27 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boothplan.catalog import all_queries
 from boothplan.errors import BoothplanError
-from boothplan.jobs.build import MODELS, build_models, control_totals
+from boothplan.jobs.build import MODELS, build_models, control_totals, read_model
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
 from boothplan.jobs.periods import EDIT_SCHEMA, REQUEST_SCHEMA, PeriodTable, default_periods, numbered
 from boothplan.jobs.stored_fact import StoredFact
 from boothplan.models.chain import ModelChain
 from boothplan.models.staging import PERIODS
 from boothplan.operators.small import frame_of
-from boothplan.plans.export import export_workbooks
+from boothplan.plans.export import OFFICE_SHEET_WIDTH, export_workbooks, split_by_office
 from boothplan.plans.month_plan import MonthPlan
 from boothplan.plans.settings import DEFAULT_SETTINGS, PlanMonth, PlanSettings
 from boothplan.quality.queries import reconcile_masters, source_tests
 from boothplan.quality.reconcile import TablePair, choose_pairs, reconcile_tables
 from boothplan.session import build_session
 from boothplan.sources.month_tables import combine_month_tables, load_month_file
+from boothplan.sources.queries import combine_monthly_actuals
 from boothplan.sources.refresh import MASTER_LOADS, OPTIONAL_MASTER_LOADS, refresh_sources
 from boothplan.sources.specs import DATASETS
 from boothplan.sources.store import Store
@@ -73,6 +75,11 @@ def load_month(spark: SparkSession, args: Arguments) -> None:
     combine_month_tables(Store(spark, args.target))
 
 
+def load_results(spark: SparkSession, args: Arguments) -> None:
+    """Replace the months of all uploaded result sheets, and rebuild the long results table."""
+    combine_monthly_actuals(spark, args.source, args.target)
+
+
 def build(spark: SparkSession, args: Arguments) -> None:
     """Build and store all models, up to the fact table."""
     _show(control_totals(build_models(Store(spark, args.source), Store(spark, args.target), resume=args.resume)))
@@ -106,6 +113,12 @@ def export(spark: SparkSession, args: Arguments) -> None:
     _show(export_workbooks(plan, Store(spark, args.target)))
 
 
+def split(spark: SparkSession, args: Arguments) -> None:
+    """Split a planning sheet into one folder per office that the office limits list."""
+    source = Store(spark, args.source)
+    split_by_office(source.read(args.table), source.read("office_limits"), Store(spark, args.target), args.columns)
+
+
 def test(spark: SparkSession, args: Arguments) -> bool:
     """Run the declared tests on the source tables."""
     failed = source_tests(spark, args.source).where("NOT passed")
@@ -116,15 +129,11 @@ def test(spark: SparkSession, args: Arguments) -> bool:
 def reconcile(spark: SparkSession, args: Arguments) -> bool:
     """Reconcile the source's masters with their uploaded editions, or the models of two builds."""
     if args.other_build:
-        layers = {model.name: model.layer for model in MODELS}
-        pairs = choose_pairs([TablePair(*model) for model in layers.items()], args.only)
-
-        def reader(root: str) -> Callable[[str], DataFrame]:
-            return lambda table: Store(spark, root).folder(layers[table]).read_as_stored(table)
-
-        report = reconcile_tables(spark, pairs, reader(args.source), reader(args.other_build))
+        pairs = choose_pairs([TablePair(model.name, model.layer) for model in MODELS], args.only)
+        left, right = (partial(read_model, Store(spark, root)) for root in (args.source, args.other_build))
+        report = reconcile_tables(spark, pairs, left, right, args.preview)
     else:
-        report = reconcile_masters(spark, args.source, args.only)
+        report = reconcile_masters(spark, args.source, args.only, args.preview)
     _show(report)
     return not report.where("NOT is_equal").isEmpty()
 
@@ -179,6 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("sheet_name", help="such as 2026.05")
     options.add_argument("path")
 
+    command(load_results, "source", "target")
+
     options = command(build, "source", "target")
     options.add_argument("--resume", action="store_true", help="keep the tables that are up to date")
 
@@ -195,11 +206,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--fact", metavar="FOLDER", help="read the fact table in this folder")
     _add_plan_options(options)
 
+    options = command(split, "source", "target")
+    options.add_argument("table", help="a table of the source with a column regional_office")
+    options.add_argument("--columns", type=int, default=OFFICE_SHEET_WIDTH, help="how many to keep, from the left")
+
     command(test, "source")
 
     options = command(reconcile, "source")
     options.add_argument("--other-build", metavar="FOLDER", help="compare the build in --source with this one")
     options.add_argument("--only", metavar="TABLE_OR_LAYER")
+    options.add_argument("--preview", action="store_true", help="log five differing rows per table and side")
 
     options = command(stream, "source", "target")
     options.add_argument("name", choices=STREAMS)

@@ -78,12 +78,16 @@ def quotient_digits(dividend: ColumnOrName, divisor: ColumnOrName) -> tuple[Colu
     """The whole part of a fraction and two groups of 18 decimals, by long division.
 
     Two different fractions with divisors below 10^18 lie more than 10^-36 apart, so these three numbers
-    order fractions exactly and are equal only for equal fractions, which doubles cannot promise.
+    order fractions exactly and are equal only for equal fractions, which doubles cannot promise. Where a
+    divisor is too large for the long division, the decimals are those of a double.
     """
     shift = F.lit(10**18)
-    first = _remainder(as_column(dividend).cast(WIDE_INTEGER), divisor) * shift
-    second = _remainder(first, divisor) * shift
-    return quotient(dividend, divisor), quotient(first, divisor), quotient(second, divisor)
+    remainder = _remainder(as_column(dividend).cast(WIDE_INTEGER), divisor)
+    first = F.try_multiply(remainder, shift)
+    second = F.try_multiply(_remainder(first, divisor), shift)
+    approximate = (remainder.cast("double") / as_column(divisor) * shift).cast("bigint")
+    decimals = F.coalesce(quotient(first, divisor), approximate)
+    return quotient(dividend, divisor), decimals, F.coalesce(quotient(second, divisor), F.lit(0))
 
 
 def to_tenths(index: ColumnOrName) -> Column:

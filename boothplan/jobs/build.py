@@ -65,9 +65,11 @@ def _snapshot(peer_benchmarks: DataFrame, *standing_inputs: DataFrame) -> DataFr
     return targets.planning_snapshot(targets.standings(*standing_inputs), peer_benchmarks)
 
 
-def _fact(snapshot: DataFrame, weeks: DataFrame, cpa: DataFrame, calendar: DataFrame) -> DataFrame:
+def _fact(
+    snapshot: DataFrame, weeks: DataFrame, cpa: DataFrame, facilities: DataFrame, calendar: DataFrame
+) -> DataFrame:
     annual = slots.AnnualHolidays.of(snapshot.sparkSession)
-    flag_targets = slots.with_annual_targets(costs.with_cpa(snapshot, cpa), annual)
+    flag_targets = slots.flag_targets(snapshot, costs.facility_costs(facilities, cpa), annual)
     blocks = slots.month_blocks(flag_targets, seasonal.index_books(weeks), calendar)
     return slots.slots_for_storage(blocks, calendar, slots.SLOT_COLUMNS)
 
@@ -137,7 +139,7 @@ MODELS = (
         "performance_slots",
         "mart",
         _fact,
-        ("planning_snapshot", "week_seasonal_index", "cpa_by_facility", "date_master"),
+        ("planning_snapshot", "week_seasonal_index", "cpa_by_facility", "facility_master", "date_master"),
         "standard_target_seasonal",
         slots.PARTITION_COLUMNS,
     ),
@@ -189,6 +191,12 @@ def build_models(
     return {name: outcome.result() for name, outcome in builds.items()}
 
 
+def read_model(target: Store, name: str) -> DataFrame:
+    """A model as an earlier build has stored it."""
+    (model,) = (model for model in MODELS if model.name == name)
+    return target.folder(model.layer).read_as_stored(name)
+
+
 def control_totals(stored: dict[str, DataFrame], models: Sequence[Model] = MODELS) -> DataFrame:
     """Each stored model's row count and the sum of its control expression."""
     return union_all(

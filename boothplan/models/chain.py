@@ -1,5 +1,6 @@
 """The models wired to each other, for computing any of them straight from the raw tables."""
 
+from collections.abc import Container
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ from boothplan.models.staging import read_staged, stage
 from boothplan.scratch import materialize
 from boothplan.sources.store import Store
 
-_TRAFFIC_MODELS = ("sensors", "traffic_statistics", "traffic_ranks", "deciles", "index_books")
+# What depends neither on the results nor on the periods.
+_TRAFFIC_MODELS = ("calendar", "traffic_daily", "sensors", "traffic_statistics", "deciles", "index_books")
 
 
 def _staged(table: str) -> cached_property:
@@ -23,11 +25,11 @@ class ModelChain:
     """Each attribute is a model that is worked out on first use, from the attributes it needs.
 
     Costly models that several others read are materialized once. Any attribute can be given as a keyword
-    instead, such as ``periods`` to try other periods or ``traffic_ranks`` to reuse those of another chain.
+    instead, such as ``periods`` to try other periods or ``deciles`` to use ready-made ones.
     """
 
-    # If set, only this month of the year gets seasonal indices, which spares reading the other day columns.
-    index_month: int | None = None
+    # The months of the year that get seasonal indices. A plan for one month need not read the others' counts.
+    index_months: Container[int] = traffic.ALL_MONTHS
 
     actuals = _staged("facility_actuals")
     facilities = _staged("facility_master")
@@ -88,7 +90,7 @@ class ModelChain:
 
     @cached_property
     def seasonal_index(self) -> DataFrame:
-        sensors = traffic.SensorCounts.of(self.traffic_daily, self.calendar, self.index_month)
+        sensors = traffic.SensorCounts.of(self.traffic_daily, self.calendar, self.index_months)
         return seasonal.daily_index(sensors, self.traffic_statistics)
 
     @cached_property
@@ -131,13 +133,17 @@ class ModelChain:
     def costs(self) -> DataFrame:
         return costs.cpa_by_facility(self.target_cpa)
 
+    @cached_property
+    def facility_costs(self) -> DataFrame:
+        return costs.facility_costs(self.facilities, self.costs)
+
     @cached_property
     def exclusions(self) -> DataFrame:
-        return costs.exclusions(self.facilities, self.costs, self.excluded_facilities)
+        return costs.exclusions(self.facility_costs, self.excluded_facilities)
 
     @cached_property
     def flag_targets(self) -> DataFrame:
-        return slots.with_annual_targets(costs.with_cpa(self.snapshot, self.costs), self.annual_holidays)
+        return slots.flag_targets(self.snapshot, self.facility_costs, self.annual_holidays)
 
     @cached_property
     def month_blocks(self) -> DataFrame:

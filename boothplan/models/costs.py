@@ -15,17 +15,17 @@ def cpa_by_facility(target_cpa: DataFrame) -> DataFrame:
     return target_cpa.groupBy("facility_name").agg(F.avg("cpa").alias("cpa"))
 
 
-def with_cpa(facilities: DataFrame, costs: DataFrame) -> DataFrame:
-    """Add the ``cpa`` of :func:`cpa_by_facility` by name, null if there is none."""
-    return join_groups(facilities, costs, ["facility_name"])
+def facility_costs(facilities: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each facility's code and name, with the ``cpa`` that :func:`cpa_by_facility` gives that name, if any."""
+    return join_groups(facilities.select("facility_code", "facility_name"), costs, ["facility_name"])
 
 
-def exclusions(facilities: DataFrame, costs: DataFrame, listed: DataFrame, max_cpa: int = MAX_CPA) -> DataFrame:
+def exclusions(costed: DataFrame, listed: DataFrame, max_cpa: int = MAX_CPA) -> DataFrame:
     """Flag the facilities that are listed or too costly. Neither listed nor costed is null: not yet known."""
     listed_names = listed.select(trim_unicode("facility_name").alias("bare_name")).distinct()
-    costed = with_cpa(facilities, costs).withColumn("bare_name", trim_unicode("facility_name"))
+    named = costed.withColumn("bare_name", trim_unicode("facility_name"))
     is_listed = F.isnotnull("listing")
-    return join_groups(costed, listed_names.withColumn("listing", F.lit(True)), ["bare_name"]).select(
+    return join_groups(named, listed_names.withColumn("listing", F.lit(True)), ["bare_name"]).select(
         "facility_code",
         "facility_name",
         "cpa",

@@ -135,7 +135,7 @@ def performance_slots(spark: SparkSession, source: str, target: str | None = Non
 def performance_slots_with_exclusions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the older layout of the fact table. Excluded facilities are flagged and keep their targets."""
     chain = ModelChain(spark, source)
-    flagged = chain.flag_targets.join(chain.exclusions.select("facility_code", "is_excluded"), "facility_code")
+    flagged = slots.flag_targets(chain.snapshot, chain.exclusions, chain.annual_holidays)
     blocks = slots.month_blocks(flagged, chain.index_books, chain.calendar)
     fact = slots.slots_for_storage(blocks, chain.calendar, slots.EXCLUSION_SLOT_COLUMNS)
     store = Store.for_output(spark, target, "fact")

@@ -1,6 +1,6 @@
 """The fact table: one slot per facility, date and benchmark period, with seasonally adjusted targets.
 
-It is by far the largest table, so it grows in two steps that shuffle nothing. Everything that depends on
+It is by far the largest table, so it is laid out in two steps that need no shuffle. Everything that depends on
 the facility is joined at the grain of the snapshot. Those rows become month blocks, one per period,
 facility, flag and month, and each block becomes its days.
 """
@@ -17,6 +17,7 @@ from boothplan.functions.numbers import scale_by_index
 from boothplan.functions.text import join_with
 from boothplan.models.seasonal import index_candidates, index_chain, with_index_book
 from boothplan.models.targets import TARGET_COLUMNS
+from boothplan.operators.joins import partitioned
 from boothplan.operators.small import broadcast_if_small
 from boothplan.session import shuffle_partitions
 from boothplan.sources.schemas import FACILITY_COLUMNS, PERIOD_COLUMNS
@@ -65,10 +66,11 @@ class AnnualHolidays:
         return cls(spark.conf.get(ANNUAL_PERIOD_SETTING, cls.period_key))
 
 
-def with_annual_targets(snapshot: DataFrame, annual: AnnualHolidays) -> DataFrame:
-    """Give the annual holidays the benchmarks and targets of the annual period, null if it is missing.
+def flag_targets(snapshot: DataFrame, facility_costs: DataFrame, annual: AnnualHolidays) -> DataFrame:
+    """The snapshot as the fact uses it, with the columns of ``facility_costs``.
 
-    Decile and average stay those of the row's own period.
+    The annual holidays get the benchmarks and targets of the annual period, null if it is missing. Their decile
+    and average stay those of the row's own period.
     """
     borrowed = (*PEER_COLUMNS, *TARGET_COLUMNS)
     own = F.struct(*borrowed)
@@ -79,6 +81,7 @@ def with_annual_targets(snapshot: DataFrame, annual: AnnualHolidays) -> DataFram
         .withColumn("figures", F.when(F.col("date_flag").isin(*annual.flags), annual_figures).otherwise(own))
         .drop(*borrowed)
         .selectExpr("* EXCEPT (figures)", "figures.*")
+        .join(partitioned(facility_costs.drop("facility_name")), "facility_code", "left")
     )
 
 

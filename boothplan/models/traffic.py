@@ -1,19 +1,19 @@
 """Foot traffic: from daily sensor counts and yearly totals to each facility's decile per date flag."""
 
+from collections.abc import Container
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boothplan.date_flags import flag_columns
 from boothplan.functions.numbers import WIDE_INTEGER, divide_half_away, divide_or_zero, quotient_digits
 from boothplan.operators.joins import join_salted, partitioned
 from boothplan.operators.ranking import with_rank
 from boothplan.operators.reshape import DayColumns, pivot_labels, unpivot_labels
 from boothplan.operators.small import broadcast_if_small
+from boothplan.sources.schemas import AVERAGE_COLUMNS, DECILE_COLUMNS
 
-AVERAGE_COLUMNS = flag_columns("{}_foot_traffic_avg")
-DECILE_COLUMNS = flag_columns("{}_decile_rank")
+ALL_MONTHS = range(1, 13)
 _EXACT_AVERAGE = ("average_whole", "average_decimals", "average_more_decimals")
 
 
@@ -29,11 +29,10 @@ class SensorCounts:
     date_flags: DataFrame
 
     @classmethod
-    def of(cls, traffic_daily: DataFrame, calendar: DataFrame, month_no: int | None = None) -> "SensorCounts":
-        """Pack all day columns, or read only those of one month of the year."""
+    def of(cls, traffic_daily: DataFrame, calendar: DataFrame, months: Container[int] = ALL_MONTHS) -> "SensorCounts":
+        """Pack the day columns of the given months of the year. No other day column is read."""
         days = DayColumns.of(traffic_daily, "bigint")
-        if month_no:
-            days = replace(days, dates={name: day for name, day in days.dates.items() if day.month == month_no})
+        days = replace(days, dates={name: day for name, day in days.dates.items() if day.month in months})
         rows = traffic_daily.select("facility_code", "facility_name", days.cells().alias("counts"))
         return cls(rows, days, broadcast_if_small(calendar).selectExpr("calendar_date AS traffic_date", "date_flag"))
 
@@ -136,7 +135,7 @@ def decile_table(ranks: DataFrame, traffic_daily: DataFrame) -> DataFrame:
         rounded, ["facility_code"], "date_flag", {"rounded_avg": AVERAGE_COLUMNS, "decile_rank": DECILE_COLUMNS}
     )
     names = traffic_daily.groupBy("facility_code").agg(F.min("facility_name").alias("facility_name"))
-    return wide.join(names, "facility_code").select(
+    return wide.join(partitioned(names), "facility_code").select(
         "facility_code", "facility_name", *AVERAGE_COLUMNS.values(), *DECILE_COLUMNS.values()
     )
 

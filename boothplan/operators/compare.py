@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
 from boothplan.functions import quoted
 from boothplan.functions.numbers import WIDE_INTEGER
@@ -14,19 +13,17 @@ from boothplan.functions.text import without_error_text
 COMPARED_DECIMALS = 9
 
 
-def comparable(column: Column, data_type: DataType) -> Column:
-    """A value without the differences that do not count: error texts and NaN are null, floats rounded."""
-    if isinstance(data_type, StringType):
-        return without_error_text(column)
-    if isinstance(data_type, DoubleType | FloatType):
-        return F.round(F.nanvl(column.cast("double"), F.lit(None)), COMPARED_DECIMALS)
-    return column
+def _rounded(value: Column) -> Column:
+    return F.round(F.nanvl(value.cast("double"), F.lit(None)), COMPARED_DECIMALS)
+
+
+_NORMALIZERS = {"string": without_error_text, "float": _rounded, "double": _rounded}
 
 
 def normalize(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make the given columns :func:`comparable`."""
-    schema = frame.schema
-    return frame.withColumns({name: comparable(F.col(quoted(name)), schema[name].dataType) for name in columns})
+    """Rid columns of the differences that do not count: error texts and NaN become null, floats are rounded."""
+    types = {name: kind for name, kind in frame.dtypes if name in columns and kind in _NORMALIZERS}
+    return frame.withColumns({name: _NORMALIZERS[kind](F.col(quoted(name))) for name, kind in types.items()})
 
 
 def tally_sides(rows: DataFrame, columns: Sequence[str], is_left: Column, is_right: Column) -> DataFrame:
@@ -87,10 +84,8 @@ def fingerprints(frame: DataFrame, columns: Sequence[str], groups: Sequence[str]
     Rows are hashed twice and the hashes added without overflow, so order and partitioning do not matter and
     copies do not cancel out. Spark's hash skips nulls, hence each value is hashed with whether it is null.
     """
-    schema = frame.schema
-    values = [comparable(F.col(quoted(name)), schema[name].dataType) for name in columns]
-    row = frame.select(*groups, *(value.alias(f"_value_{n}") for n, value in enumerate(values)))
-    parts = ", ".join(f"_value_{n} IS NULL, _value_{n}" for n in range(len(values)))
+    row = normalize(frame, columns)
+    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
     sums = [F.sum(F.expr(f"xxhash64({seed}, {parts})").cast(WIDE_INTEGER)) for seed in (1, 2)]
     return row.groupBy(*groups).agg(
         F.count("*").alias("row_count"), F.md5(F.concat_ws("/", F.count("*"), *sums)).alias("fingerprint")

@@ -50,7 +50,7 @@ def split_by_office(sheet: DataFrame, offices: DataFrame, target: Store, width:
     kept = sheet.join(known, "regional_office", "left_semi").select(
         *map(quoted, sheet.columns[:width]), folder_label("regional_office").alias("office")
     )
-    return target.replace(OFFICE_SHEETS_TABLE, kept.hint("rebalance", "office"), ["office"]).drop("office")
+    return target.replace(OFFICE_SHEETS_TABLE, kept, ["office"]).drop("office")
 
 
 def workbook_tables(plan: MonthPlan) -> dict[str, DataFrame]:

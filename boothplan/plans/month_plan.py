@@ -5,7 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boothplan.functions.dates import year_month
 from boothplan.models.chain import ModelChain
+from boothplan.operators.small import collect_small
 from boothplan.plans import inputs, schedule
 from boothplan.plans.settings import PlanSettings
 from boothplan.scratch import materialize
@@ -40,8 +42,10 @@ class MonthPlan:
         self, spark: SparkSession, source: str, settings: PlanSettings, stored_slots: DataFrame | None = None
     ):
         given = {} if stored_slots is None else {"slots": stored_slots}
-        self.chain = ModelChain(spark, source, index_month=settings.month.month, **given)
         self.settings = settings
+        self.chain = ModelChain(spark, source, **given)
+        self._days = self.chain.calendar.where(year_month("calendar_date") == str(settings.month))
+        self.chain.index_months = {day.month_no for day in collect_small(self._days, "days in the plan month")}
 
     @cached_property
     def facility_limits(self) -> DataFrame:
@@ -78,6 +82,4 @@ class MonthPlan:
 
     @cached_property
     def candidates_on_operating_days(self) -> DataFrame:
-        dates = self.settings.month.dates
-        days = self.chain.calendar.where(F.col("calendar_date").between(dates[0], dates[-1]))
-        return schedule.on_operating_days(self.candidates, self.facility_limits, self.chain.office_limits, days)
+        return schedule.on_operating_days(self.candidates, self.facility_limits, self.chain.office_limits, self._days)

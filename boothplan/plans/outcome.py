@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.functions.numbers import divide_half_away, divide_half_even, parse_quantity
+from boothplan.operators.joins import partitioned
 
 # The crew for a facility whose past events never stated one.
 DEFAULT_STAFF = 3
@@ -19,8 +20,9 @@ def usual_staff(actuals: DataFrame, spellings: DataFrame) -> DataFrame:
         .withColumn("crew", F.ceil(parse_quantity("staff_count_raw")))
         .where(F.col("crew").between(1, MAX_PLAUSIBLE_STAFF))
     )
+    by_facility = crews.join(partitioned(spellings), "facility_name").groupBy("facility_code")
     mean_crew = divide_half_away(F.expr("sum(crew * days)"), F.sum("days"))
-    return crews.join(spellings, "facility_name").groupBy("facility_code").agg(mean_crew.alias("staff"))
+    return by_facility.agg(mean_crew.alias("staff"))
 
 
 def outcome_summary(schedule: DataFrame, staff: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boothplan.functions.text import full_match
 from boothplan.functions.weekdays import is_open_on, open_day_letters
-from boothplan.operators.joins import repeat_for_each
+from boothplan.operators.joins import partitioned, repeat_for_each
 from boothplan.operators.ranking import best_per_group, with_rank
 from boothplan.operators.small import broadcast_if_small
 from boothplan.plans import picking
@@ -115,9 +115,10 @@ def on_operating_days(
 ) -> DataFrame:
     """The events on days on which both the office and the facility operate."""
     days = month_days.select("calendar_date", "is_holiday")
-    for key, limits in (("regional_office", limits_per_office(office_limits)), ("facility_code", facility_limits)):
-        events = events.join(_closed_days(limits, key, days), [key, "calendar_date"], "left_anti")
-    return events
+    closed_offices = broadcast_if_small(_closed_days(limits_per_office(office_limits), "regional_office", days))
+    closed_facilities = partitioned(_closed_days(facility_limits, "facility_code", days))
+    at_open_offices = events.join(closed_offices, ["regional_office", "calendar_date"], "left_anti")
+    return at_open_offices.join(closed_facilities, ["facility_code", "calendar_date"], "left_anti")
 
 
 def _trials(events: DataFrame, constraints: DataFrame, max_team_daily_limit: int) -> DataFrame:

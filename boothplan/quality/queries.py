@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from boothplan.models import seasonal, traffic
 from boothplan.models.chain import ModelChain
 from boothplan.models.staging import NAME_RULES
-from boothplan.operators.compare import preview_surplus, surplus_rows
+from boothplan.operators.compare import fingerprints, preview_surplus, surplus_rows
 from boothplan.operators.reshape import union_all
 from boothplan.quality import audits, divergence, names, reconcile, sheet_audit
 from boothplan.quality.declared_tests import run_tests
 from boothplan.scratch import materialize
 from boothplan.sources.master_sheets import read_master
+from boothplan.sources.schemas import LOAD_TIME, RAW_SCHEMAS
 from boothplan.sources.specs import DATASETS, FACILITY_MASTER
 from boothplan.sources.store import Store
 
@@ -26,13 +27,13 @@ def source_tests(spark: SparkSession, source: str) -> DataFrame:
     return run_tests(spark, lambda table: derived[table] if table in derived else chain.source.read(table))
 
 
-def reconcile_masters(spark: SparkSession, source: str, only: str | None = None) -> DataFrame:
+def reconcile_masters(spark: SparkSession, source: str, only: str | None = None, preview: bool = False) -> DataFrame:
     """Reconcile the stored masters with their uploaded editions; ``only`` chooses one table or layer."""
     tables = Store(spark, source)
     sheets = tables.read("master_sheets")
     pairs = reconcile.choose_pairs(reconcile.MASTER_PAIRS, only)
     return reconcile.reconcile_tables(
-        spark, pairs, tables.read_as_stored, lambda table: read_master(sheets, DATASETS[table])
+        spark, pairs, tables.read_as_stored, lambda table: read_master(sheets, DATASETS[table]), preview
     )
 
 
@@ -48,6 +49,17 @@ def reconcile_difference_rows(spark: SparkSession, source: str, preview: bool =
     return preview_surplus(differences) if preview else differences
 
 
+def raw_table_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """One fingerprint per raw table, load time aside, to tell whether a reload or a copy has changed anything."""
+    tables = Store(spark, source)
+
+    def fingerprint(name: str) -> DataFrame:
+        rows = tables.read(name).drop(LOAD_TIME)
+        return fingerprints(rows, rows.columns).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map(fingerprint, (*RAW_SCHEMAS, "traffic_daily")))
+
+
 def keyed_master_compare(spark: SparkSession, source: str) -> DataFrame:
     """Which facilities the uploaded master adds, drops or changes."""
     tables = Store(spark, source)

@@ -1,5 +1,7 @@
 """The declared schemas of the raw tables. ``traffic_daily`` has none, since its day columns vary."""
 
+from boothplan.date_flags import flag_columns
+
 LOAD_TIME = "latest_updated_at"
 
 DAY_CELL_COLUMNS = tuple(f"day_{day:02d}" for day in range(1, 32))
@@ -19,6 +21,10 @@ RESULT_COLUMNS = ("source_sheet_name", *BOOTH_COLUMNS, "start_date", "end_date",
 FACILITY_COLUMNS = ("facility_code", "facility_name", "po_level", "regional_office", "branch_office")
 PERIOD_COLUMNS = ("benchmark_period_key", "benchmark_period_name", "period_start_date", "period_end_date")
 
+# The columns of the wide traffic decile table, by date flag.
+AVERAGE_COLUMNS = flag_columns("{}_foot_traffic_avg")
+DECILE_COLUMNS = flag_columns("{}_decile_rank")
+
 
 def _texts(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from boothplan.functions.dates import parse_date
 from boothplan.functions.numbers import parse_boolean, parse_double, parse_quantity, parse_whole_number
+from boothplan.sources.schemas import AVERAGE_COLUMNS, DECILE_COLUMNS
 
 # How cell text becomes a value of each kind. Text that does not fit gives null.
 PARSERS = {
     "string": lambda text: text,
     "bigint": parse_whole_number,
+    "int": lambda text: parse_whole_number(text).try_cast("int"),
     "double": parse_double,
     "quantity": parse_quantity,
     "boolean": parse_boolean,
@@ -185,6 +187,32 @@ EXCLUDED_FACILITIES = DatasetSpec(
     "excluded_facilities", (Field("facility_name", title="施設名"),), key="facility_name"
 )
 
+# The two tables that are usually derived from the sensor counts can also be uploaded ready-made.
+SEASONAL_INDEX = DatasetSpec(
+    "seasonal_index",
+    (
+        Field("traffic_date", "date"),
+        Field("facility_code", "bigint"),
+        Field("facility_name"),
+        Field("z_score", "double"),
+        Field("month_no", "bigint"),
+        Field("week_number_monthly", "bigint"),
+        Field("date_flag"),
+    ),
+    key="traffic_date",
+)
+
+TRAFFIC_DECILE_TABLE = DatasetSpec(
+    "traffic_decile_table",
+    (
+        Field("facility_code", "bigint"),
+        Field("facility_name"),
+        *(Field(name, "bigint") for name in AVERAGE_COLUMNS.values()),
+        *(Field(name, "int") for name in DECILE_COLUMNS.values()),
+    ),
+    key="facility_code",
+)
+
 # One table per month, named by this prefix and the month. Day cells stay text until they are combined.
 MONTH_RESULTS = DatasetSpec(
     "facility_actuals_",
@@ -222,5 +250,7 @@ DATASETS = {
         DATE_MASTER,
         DATE_FLAGS,
         EXCLUDED_FACILITIES,
+        SEASONAL_INDEX,
+        TRAFFIC_DECILE_TABLE,
     )
 }

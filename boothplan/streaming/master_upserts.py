@@ -41,7 +41,8 @@ class MasterUpsertStream:
     def run(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
         sheets = self.source.stream("master_sheets", settings.files_per_batch)
-        return run_stream(sheets.writeStream.foreachBatch(self.apply), self.target, TABLE, settings)
+        of_master = sheets.where(F.col("sheet_name") == FACILITY_MASTER.sheet_name)
+        return run_stream(of_master.writeStream.foreachBatch(self.apply), self.target, TABLE, settings)
 
     def _starting_table(self) -> DataFrame:
         master = self.source.read("facility_master")

@@ -21,6 +21,12 @@ TALLIES_TABLE = "period_tallies"
 TARGETS_TABLE = "planning_targets"
 
 
+def _arriving_results(source: Store, settings: StreamSettings) -> DataFrame:
+    """Columns are chosen on the stream, since a batch can no longer prune its scan."""
+    rows = source.stream("facility_actuals", settings.files_per_batch)
+    return rows.select("facility_name", "event_date", "actual_value")
+
+
 class DailyResultStream:
     """Appends the results that no earlier batch has brought.
 
@@ -34,7 +40,7 @@ class DailyResultStream:
 
     def run(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
-        rows = self.source.stream("facility_actuals", settings.files_per_batch)
+        rows = _arriving_results(self.source, settings)
         return run_stream(rows.writeStream.foreachBatch(self.apply), self.target, RESULTS_TABLE, settings)
 
     def _batches(self) -> DataFrame:
@@ -72,7 +78,7 @@ class TargetStream:
 
     def run(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
-        rows = self.source.stream("facility_actuals", settings.files_per_batch)
+        rows = _arriving_results(self.source, settings)
         return run_stream(rows.writeStream.foreachBatch(self.apply), self.target, TARGETS_TABLE, settings)
 
     def _targets_from(self, tallies: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ class StreamSettings:
 
     Attributes:
         keep_running: Wait for more input, rather than stop once all present input is processed.
-        lag_seconds: While running, how long new input may wait before it is picked up.
+        lag_seconds: While running, how far the tables may fall behind their input.
         files_per_batch: The most input files in one batch; by default all that are waiting.
     """
 
@@ -36,7 +36,8 @@ def run_stream(writer: DataStreamWriter, target: Store, name: str, settings: Str
     """Start or resume a stream. Unless it is to keep running, return once it has caught up."""
     writer = writer.option("checkpointLocation", progress_path(target, name))
     if settings.keep_running:
-        return writer.trigger(processingTime=f"{round(settings.lag_seconds * 1000)} milliseconds").start()
+        # Input waits for half the lag at most, which leaves the other half for its batch.
+        return writer.trigger(processingTime=f"{settings.lag_seconds / 2:.3f} seconds").start()
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query

@@ -33,8 +33,11 @@ def test_a_loaded_table_can_be_queried(tmp_path, target):
     assert_rows(target.read("cpa_by_facility"), [("北･館", 1500.0)])
 
 
-def test_refresh_and_stream_write_their_tables(awkward, target):
+def test_commands_write_their_tables(awkward, target):
     folders = ["--source", awkward, "--target", target.root]
     assert main(["refresh", *folders, "--update-masters", "--optional-masters"]) == 0
+    assert main(["load-results", *folders]) == 0
+    assert main(["split", "facility_master", *folders]) == 0
     assert main(["stream", "chain", *folders]) == 0
-    assert {"facility_statistics", "results", "results_mart"} < set(target.names("*"))
+    written = {"facility_statistics", "results", "facility_actuals", "office_sheets", "results_mart"}
+    assert written < set(target.names("*"))

@@ -97,6 +97,12 @@ def test_quotient_digits_order_fractions_that_doubles_confuse(evaluate):
     assert digits[-2, 6] == digits[1, -3]
 
 
+def test_quotient_digits_survive_the_huge_sums_of_a_hot_key(evaluate):
+    fraction = (Decimal(13 * 10**35), Decimal(4 * 10**35))
+    digits = evaluate(F.array(*numbers.quotient_digits("a", "b")), [fraction], "a decimal(38,0), b decimal(38,0)")
+    assert digits[fraction] == [3, 25 * 10**16, 0]
+
+
 def test_scaling_by_an_index_has_no_binary_error(evaluate):
     expected = {(45, 0.7): 32, (5, 1.1): 6, (-5, 0.9): -5, (None, 1.0): None, (3, None): None}
     assert evaluate(numbers.scale_by_index("a", "b"), expected, "a bigint, b double") == expected

@@ -10,6 +10,8 @@ from boothplan.models import costs, queries, seasonal, slots, targets, traffic
 from boothplan.models.chain import ModelChain
 from boothplan.operators import small
 from boothplan.operators.small import frame_of
+from boothplan.sources import specs
+from boothplan.sources.text_sheets import CSV_DIALECT, read_text_sheet
 from boothplan.sql_statements import SqlStatements
 from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 
@@ -79,7 +81,7 @@ def test_exclusion_has_three_values(spark):
     facilities = frame_of(spark, enumerate("abcd"), "facility_code int, facility_name string")
     cpa = frame_of(spark, [("b", 100_001.0), ("c", 100_000.0)], "facility_name string, cpa double")
     listed = frame_of(spark, [("a\t",), ("a",)], "facility_name string")
-    flags = costs.exclusions(facilities, cpa, listed).select("facility_name", "is_excluded")
+    flags = costs.exclusions(costs.facility_costs(facilities, cpa), listed).select("facility_name", "is_excluded")
     assert_rows(flags, [("a", True), ("b", True), ("c", False), ("d", None)])
 
 
@@ -101,6 +103,23 @@ def test_staging_publishes_seven_tables(spark, awkward, awkward_rows, target):
         assert "latest_updated_at" not in spark.table(name).columns
 
 
+def test_traffic_tables_can_be_uploaded_ready_made(spark, awkward, tmp_path):
+    def round_trip(query, spec):
+        path = str(tmp_path / spec.table)
+        query(spark, awkward).write.options(**CSV_DIALECT).csv(path, header=True, quoteAll=True)
+        return read_text_sheet(spark, path, spec)
+
+    chain = ModelChain(
+        spark,
+        awkward,
+        traffic_daily=None,
+        seasonal_index=round_trip(queries.seasonal_index, specs.SEASONAL_INDEX),
+        deciles=traffic.decile_mapping(round_trip(queries.traffic_decile_table, specs.TRAFFIC_DECILE_TABLE)),
+    )
+    statement = SqlStatements().standalone("performance_slots")
+    assert_matches_sql(chain.slots.select(*slots.SLOT_COLUMNS), awkward, statement)
+
+
 def test_unknown_models_cannot_be_given(spark, awkward):
     with pytest.raises(TypeError, match="period_table"):
         ModelChain(spark, awkward, period_table=None)
@@ -109,7 +128,7 @@ def test_unknown_models_cannot_be_given(spark, awkward):
 def test_fact_is_the_same_when_nothing_can_be_broadcast(spark, awkward, monkeypatch):
     monkeypatch.setattr(small, "MAX_SMALL_ROWS", 0)
     session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "13")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     statement = SqlStatements().standalone("performance_slots")
@@ -125,6 +144,6 @@ def test_slots_are_neither_shuffled_nor_sorted(spark, awkward):
 
 
 def test_scans_read_only_what_is_needed(spark, sample):
-    chain = ModelChain(spark, sample, index_month=5)
+    chain = ModelChain(spark, sample, index_months=[5])
     assert "struct<facility_name:string,event_date:date,actual_value:bigint>" in plan_of(chain.daily_results)
     assert set(re.findall(r"d_\d{4}_(\d\d)", plan_of(chain.index_books))) == {"05"}

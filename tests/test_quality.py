@@ -1,6 +1,7 @@
 """The options and verdicts of the quality reports, and the name suggestions that SQL cannot state."""
 
 import unicodedata
+from datetime import datetime
 
 import pytest
 
@@ -10,6 +11,7 @@ from boothplan.quality import queries
 from boothplan.quality.declared_tests import TableTests, run_tests
 from boothplan.quality.reconcile import TablePair, reconcile_tables
 from tests.comparison import assert_rows, edit_distance, rows_of, sql_rows
+from tests.tables import write_tables
 
 
 def test_failing_tests_do_not_stop_the_others(spark, caplog):
@@ -41,6 +43,23 @@ def test_one_table_or_check_can_be_chosen(spark, awkward):
         queries.reconcile_masters(spark, awkward, only="mart")
 
 
+def test_raw_fingerprints_notice_one_changed_cell_but_not_a_reload(spark, awkward, awkward_rows, tmp_path):
+    reloaded = {
+        name: [{**row, "latest_updated_at": datetime(2027, 1, 1)} for row in reversed(rows)]
+        for name, rows in awkward_rows.items()
+    }
+    reloaded["traffic_daily"][0]["d_2025_03_28"] = 12345
+    folders = (awkward, write_tables(tmp_path, **reloaded))
+    before, after = (rows_of(queries.raw_table_fingerprints(spark, folder)) for folder in folders)
+    assert {name: count for name, count, _ in before} == {name: len(rows) for name, rows in awkward_rows.items()}
+    assert [name for name, *_ in after - before] == ["traffic_daily"]
+
+
+def test_differing_master_rows_can_be_previewed(spark, sample, caplog):
+    queries.reconcile_masters(spark, sample, only="traffic_totals", preview=True)
+    assert caplog.text.count("'side': 'left'") == caplog.text.count("'side': 'right'") == 5
+
+
 def test_preview_shows_five_rows_per_side(spark, sample):
     preview = queries.reconcile_difference_rows(spark, sample, preview=True)
     assert rows_of(preview, "side") == {("left",): 5, ("right",): 5}
