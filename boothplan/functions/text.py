@@ -48,7 +48,8 @@ def join_with(separator: str, *parts: ColumnOrName) -> Column:
     return F.concat(parts[0], *(piece for part in parts[1:] for piece in (glue, part)))
 
 
-def folder_label(text: ColumnOrName) -> Column:
+def folder_label(text: ColumnOrName, ascii_only: bool = False) -> Column:
     """A folder name for any text, even empty or very long: its first letters and digits, then its hash."""
-    readable = F.substring(F.regexp_replace(text, r"[^\p{L}\p{N}]", ""), 1, 30)
+    unwanted = r"\P{Alnum}" if ascii_only else r"[^\p{L}\p{N}]"
+    readable = F.substring(F.regexp_replace(text, unwanted, ""), 1, 30)
     return F.concat(readable, F.lit("-"), F.substring(F.md5(text), 1, 16))

@@ -14,6 +14,7 @@ from boothplan.plans.inputs import in_office
 from boothplan.plans.month_plan import MonthPlan
 from boothplan.plans.priority import facility_priority
 from boothplan.scratch import materialize
+from boothplan.sources.files import allows_only_ascii
 from boothplan.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,6 +31,10 @@ OFFICE_SHEET_WIDTH = 7
 _NAMES_IN_WARNING = 20
 
 
+def _office_folder(target: Store) -> Column:
+    return folder_label("regional_office", allows_only_ascii(target.spark, target.root)).alias("office")
+
+
 def _warn_of_skipped(offices: DataFrame, reason: str) -> None:
     distinct = offices.select("regional_office").distinct()
     names = [row[0] for row in distinct.orderBy("regional_office").take(_NAMES_IN_WARNING)]
@@ -48,7 +53,7 @@ def split_by_office(sheet: DataFrame, offices: DataFrame, target: Store, width:
     known = broadcast_if_small(offices.where(is_named).select("regional_office").distinct())
     _warn_of_skipped(sheet.where(is_named).join(known, "regional_office", "left_anti"), "are not listed")
     kept = sheet.join(known, "regional_office", "left_semi").select(
-        *map(quoted, sheet.columns[:width]), folder_label("regional_office").alias("office")
+        *map(quoted, sheet.columns[:width]), _office_folder(target)
     )
     return target.replace(OFFICE_SHEETS_TABLE, kept, ["office"]).drop("office")
 
@@ -90,7 +95,7 @@ def export_workbooks(plan: MonthPlan, target: Store) -> DataFrame:
         filed = tables[name].select(
             "*",
             F.lit(month).alias("export_month"),
-            folder_label("regional_office").alias("office"),
+            _office_folder(target),
             F.explode(F.lit(workbooks)).alias("workbook"),
             F.lit(name).alias("table_name"),
         )

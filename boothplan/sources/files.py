@@ -37,6 +37,12 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     return [Entry(status.getPath().getName(), status.getModificationTime()) for status in statuses]
 
 
+def allows_only_ascii(spark: SparkSession, path: str) -> bool:
+    """Whether names below ``path`` must be ASCII, as on local disks when the JVM runs without a UTF-8 locale."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file" and spark._jvm.System.getProperty("sun.jnu.encoding") != "UTF-8"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

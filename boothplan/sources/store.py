@@ -74,16 +74,19 @@ class Store:
         # The file source takes a plain path for a folder. As a pattern, it may also be a single file.
         return reader.parquet(f"{self.root}/{{{name}{_SUFFIX}}}")
 
+    def _overwrite(self, name: str, frame: DataFrame, partition_by: Sequence[str], mode: str) -> None:
+        writer = frame.write.option("partitionOverwriteMode", mode)
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table in full and return it as read back."""
-        frame.write.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        self._overwrite(name, frame, partition_by, "static")
         stored = self.read(name, frame.schema)
         return stored.select(*map(quoted, frame.columns)) if partition_by else stored
 
     def replace_partitions(self, name: str, frame: DataFrame, partition_by: Sequence[str]) -> None:
         """Replace the partitions for which ``frame`` has rows. They are swapped in once all are written."""
-        writer = frame.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        self._overwrite(name, frame, partition_by, "dynamic")
 
     def empty_partitions(self, name: str, partition_by: Sequence[str], values: Iterable[str]) -> None:
         """Replace by no rows the partitions that have one of ``values`` in the first partition column."""

@@ -48,9 +48,11 @@ def test_joined_text_is_null_with_any_null_part(evaluate):
     assert evaluate(text.join_with("_", "a", "b"), expected, "a string, b bigint") == expected
 
 
-def test_folder_labels_are_safe_and_distinct(evaluate):
-    labels = evaluate(text.folder_label("a"), ["", " ", "..", "../x", "x", "X", "央都", "長" * 500]).values()
+@pytest.mark.parametrize("ascii_only", [False, True])
+def test_folder_labels_are_safe_and_distinct(evaluate, ascii_only):
+    labels = evaluate(text.folder_label("a", ascii_only), ["", " ", "..", "../x", "x", "X", "央都", "長" * 500]).values()
     assert len({label.lower() for label in labels}) == 8
+    assert "".join(labels).isascii() == ascii_only
     assert all(len(label.encode()) < 200 and not set(label) & set("/. ") for label in labels)
 
 

@@ -9,6 +9,7 @@ from boothplan.concurrency import map_concurrently
 from boothplan.errors import MissingInputError
 from boothplan.operators.small import frame_of
 from boothplan.scratch import materialize, shared_folder
+from boothplan.sources.store import Store
 from boothplan.sources.versions import VersionedTable
 from tests.comparison import assert_rows, data_files
 
@@ -43,6 +44,14 @@ def test_partitions_are_replaced_and_emptied_one_by_one(spark, target):
     assert untouched < data_files(target.path("t"))
 
 
+def test_a_table_is_replaced_in_full_whatever_the_session_prefers(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    store = Store(session, str(tmp_path))
+    for row in [(1, "old"), (2, "new")]:
+        assert_rows(store.replace("t", frame_of(session, [row], "value int, month string"), ["month"]), [row])
+
+
 def test_a_failed_write_leaves_the_earlier_version(spark, target):
     table = VersionedTable(target, "counter")
     table.write(spark.range(1))
