@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 
 from boothplan.concurrency import run_concurrently
+from boothplan.errors import InvalidInputError
 from boothplan.models.benchmarks import AVERAGE_KEYS
 from boothplan.models.chain import ModelChain
 from boothplan.models.targets import TARGET_COLUMNS
 from boothplan.operators.compare import pair_by_key
+from boothplan.sources import files
 from boothplan.sources.store import Store
 from boothplan.sources.stored_results import StoredResults
 from boothplan.sources.versions import VersionedTable
@@ -28,14 +30,17 @@ def changed_targets(old: DataFrame, new: DataFrame) -> DataFrame:
 def run_monthly_cycle(source: Store, target: Store) -> DataFrame:
     """Merge the source's result sheets into the target's results, replace its snapshot, and list the changes.
 
-    The first run starts both tables from the source's results. The merge is complete before the rebuild
-    begins, so a failed rebuild leaves the new results and the old snapshot, and can simply be run again.
+    The first run starts both tables from the source's results; ``target`` must be another folder. The merge is
+    complete before the rebuild begins, so a failed rebuild leaves the new results and the old snapshot, and can
+    simply be run again.
     """
+    if files.is_same(source.spark, source.root, target.root):
+        raise InvalidInputError("The monthly cycle needs a target folder other than its source.")
     chain = ModelChain(source.spark, source.root)
     results, snapshots = StoredResults(target), VersionedTable(target, SNAPSHOT_TABLE)
 
     def load() -> None:
-        results.create_if_missing(source.read("facility_actuals"))
+        results.create_if_missing(source)
         results.merge(source.read("result_sheets"))
 
     def old_snapshot() -> DataFrame:

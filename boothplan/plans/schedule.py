@@ -79,15 +79,18 @@ def _settle_by_proposals(events: DataFrame) -> DataFrame:
     """
     own_place = F.row_number().over(Window.partitionBy("facility_code").orderBy("precedence"))
     remaining = events.selectExpr("*", "-target_value AS shortfall", f"{_PRECEDENCE} AS precedence")
-    order = ["shortfall", "precedence"]
+    order, office_day = ["shortfall", "precedence"], ["regional_office", "calendar_date"]
     while True:
         remaining = materialize(remaining.withColumn("own_place", own_place), "candidates")
         proposed = remaining.where("own_place <= facility_limit")
-        placed = with_rank(proposed, ["regional_office", "calendar_date"], order, "place")
-        refused = materialize(placed.where("place > daily_limit"), "refusals")
-        if refused.isEmpty():
+        placed = with_rank(proposed, office_day, order, "place")
+        refused = placed.where("place > daily_limit").groupBy(*office_day)
+        cutoffs = materialize(refused.agg(F.min("precedence").alias("cutoff")), "cutoffs")
+        if cutoffs.isEmpty():
             return with_rank(proposed, ["regional_office"], order, "pick_no").select(*EVENT_COLUMNS, "pick_no")
-        remaining = remaining.join(refused, ["facility_code", "calendar_date"], "left_anti")
+        # A full date only ever trades up, so it would refuse every event behind its first refusal as well.
+        beside_cutoff = remaining.join(broadcast_if_small(cutoffs), office_day, "left")
+        remaining = beside_cutoff.where("cutoff IS NULL OR precedence < cutoff").drop("cutoff")
 
 
 def greedy_schedule(events: DataFrame, max_task_daily_limit: int = MAX_TASK_DAILY_LIMIT) -> DataFrame:

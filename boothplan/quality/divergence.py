@@ -1,6 +1,6 @@
 """Why two engines disagree on the same figures: last bits, intermediate precision and rounding rules."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from boothplan.functions.floats import is_finite, round_binary_exact, ulp_distan
 from boothplan.functions.numbers import divide_half_away, divide_half_even
 from boothplan.models.chain import ModelChain
 from boothplan.models.seasonal import MONTH_KEYS, WEEK_KEYS
+from boothplan.operators.compare import pair_by_key
 from boothplan.operators.percentiles import describe_values
 from boothplan.operators.reshape import DayColumns
 from boothplan.operators.small import frame_of
@@ -44,6 +45,14 @@ def sensor_mean_pairs(traffic_daily: DataFrame) -> DataFrame:
     return rows.withColumn("right", mean).drop("counts").withColumn("ulp_distance", ulp_distance("left", "right"))
 
 
+def keyed_value_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Pair one figure of two engines' results by key, for the reports below. Both values must be finite."""
+    sides = {side: F.col(side)[value].cast("double") for side in ("left", "right")}
+    pairs = pair_by_key(left.select(*keys, value), right.select(*keys, value), keys).withColumns(sides)
+    finite = pairs.where(is_finite("left") & is_finite("right"))
+    return finite.select(*keys, *sides, ulp_distance("left", "right").alias("ulp_distance"))
+
+
 def divergence_summary(pairs: DataFrame) -> DataFrame:
     """Count, mean, extremes and median of each of the :data:`MEASURES`."""
     stacked = ", ".join(f"'{name}', {value}" for name, value in MEASURES.items())
@@ -60,8 +69,8 @@ def step_histogram(pairs: DataFrame, distances: int = 8) -> DataFrame:
 
 
 def worst_pairs(pairs: DataFrame, count: int = 3) -> DataFrame:
-    """The sensor rows whose two averages lie the most doubles apart, numbered by ``place``."""
-    order = [F.desc("ulp_distance"), F.asc_nulls_last("facility_code"), "facility_name", "left", "right"]
+    """The pairs that lie the most doubles apart, numbered by ``place``. Ties go by the columns from the left."""
+    order = [F.desc("ulp_distance"), *map(F.asc_nulls_last, pairs.columns)]
     worst = pairs.where("ulp_distance > 0").orderBy(*order).limit(count)
     return worst.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
@@ -76,26 +85,24 @@ def _both_means(rows: DataFrame, total: str, count: str, decimals: int) -> DataF
 
 
 def _daily_index(chain: ModelChain, decimals: int) -> DataFrame:
-    indices = chain.seasonal_index.groupBy("z_score").agg(F.count("*").alias("pairs"))
-    return indices.withColumns({"left": F.col("z_score"), "right": F.round("z_score", decimals)})
+    return chain.seasonal_index.withColumns({"left": F.col("z_score"), "right": F.round("z_score", decimals)})
 
 
 def _week_mean(chain: ModelChain, decimals: int) -> DataFrame:
-    return _both_means(chain.week_totals, "tenths", "day_count * 10", decimals).withColumn("pairs", F.lit(1))
+    return _both_means(chain.week_totals, "tenths", "day_count * 10", decimals)
 
 
 def _month_mean(chain: ModelChain, decimals: int) -> DataFrame:
     left, right = (F.avg(F.col(side).cast("decimal(24,18)")) for side in ("left", "right"))
     months = _week_mean(chain, decimals).groupBy(*MONTH_KEYS)
-    return months.agg(left.alias("left"), F.round(right, decimals).alias("right"), F.lit(1).alias("pairs"))
+    return months.agg(left.alias("left"), F.round(right, decimals).alias("right"))
 
 
 def _actual_mean(chain: ModelChain, decimals: int) -> DataFrame:
-    valued = chain.period_tallies.where("valued_days > 0")
-    return _both_means(valued, "total_actual", "valued_days", decimals).withColumn("pairs", F.lit(1))
+    return _both_means(chain.period_tallies.where("valued_days > 0"), "total_actual", "valued_days", decimals)
 
 
-# The stages of the model chain at which means are taken. Each gives ``left``, ``right`` and their ``pairs``.
+# The stages of the model chain. Each gives its keys, the exact value as ``left`` and the fixed-point one as ``right``.
 MEAN_CHECKS: dict[str, Callable[[ModelChain, int], DataFrame]] = {
     "daily_index": _daily_index,
     "week_mean": _week_mean,
@@ -106,13 +113,13 @@ MEAN_CHECKS: dict[str, Callable[[ModelChain, int], DataFrame]] = {
 
 def mean_check(chain: ModelChain, name: str, decimals: int = FIXED_POINT_DECIMALS) -> DataFrame:
     """At one stage, compare exact means with those of an engine that rounds each mean to ``decimals``."""
-    distances = MEAN_CHECKS[name](chain, decimals).selectExpr("pairs", "abs(`left` - `right`) AS distance")
-    differing = f"FILTER (WHERE distance > {TOLERANCE})"
+    distances = MEAN_CHECKS[name](chain, decimals).selectExpr("abs(`left` - `right`) AS distance")
+    differing = F.expr(f"if(distance > {TOLERANCE}, double(distance), NULL)")
     return distances.agg(
         F.lit(name).alias("check_name"),
-        F.expr("coalesce(sum(pairs), 0) AS compared_rows"),
-        F.expr(f"coalesce(sum(pairs) {differing}, 0) AS differing_rows"),
-        F.expr(f"coalesce(max(double(distance)) {differing}, 0) AS max_abs_diff"),
+        F.count("*").alias("compared_rows"),
+        F.count(differing).alias("differing_rows"),
+        F.coalesce(F.max(differing), F.lit(0.0)).alias("max_abs_diff"),
     )
 
 

@@ -30,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths name the same place, however each is spelled."""
+    one, another = (system.makeQualified(place) for system, place in (_locate(spark, path), _locate(spark, other)))
+    return one.equals(another)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     """The files and folders that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -29,9 +29,8 @@ def apply_spec(texts: DataFrame, spec: DatasetSpec) -> DataFrame:
     return keyed.withColumns(spec.typed_columns())
 
 
-def replace_and_count(store: Store, name: str, rows: DataFrame) -> LoadedTable:
-    """Replace a table in full, and log how many rows can be read back."""
-    stored = store.replace(name, rows)
+def count_back(store: Store, name: str, stored: DataFrame) -> LoadedTable:
+    """Count and log the rows of a table that has just been written and read back."""
     loaded = LoadedTable(name, stored, stored.count())
     log.info("Loaded %d rows into %s", loaded.row_count, store.path(name))
     return loaded
@@ -39,4 +38,4 @@ def replace_and_count(store: Store, name: str, rows: DataFrame) -> LoadedTable:
 
 def load_raw_table(store: Store, name: str, rows: DataFrame) -> LoadedTable:
     """Replace a raw table in full, with the time of the load in every row."""
-    return replace_and_count(store, name, rows.withColumn(LOAD_TIME, F.localtimestamp()))
+    return count_back(store, name, store.replace(name, rows.withColumn(LOAD_TIME, F.localtimestamp())))

@@ -13,14 +13,14 @@ from boothplan.operators.joins import join_groups
 from boothplan.operators.reshape import DayColumns, day_column_names, union_all
 from boothplan.operators.small import broadcast_if_small, collect_small, frame_of
 from boothplan.scratch import materialize
-from boothplan.sources.loading import LoadedTable, apply_spec, load_raw_table, replace_and_count
+from boothplan.sources import stored_results
+from boothplan.sources.loading import LoadedTable, apply_spec, count_back, load_raw_table
 from boothplan.sources.result_sheets import UPLOAD_KEYS, cleanse_cells, latest_per, month_sheet_rows
 from boothplan.sources.schemas import BOOTH_COLUMNS, DAY_CELL_COLUMNS, RESULT_COLUMNS
 from boothplan.sources.specs import MONTH_RESULTS
 from boothplan.sources.store import Store
 from boothplan.sources.text_sheets import load_text_sheet
 
-COMBINED_TABLE = "facility_actuals"
 _LAYOUT_KEYS = (*UPLOAD_KEYS, "day_headers")
 
 
@@ -99,4 +99,5 @@ def combine_month_tables(store: Store) -> LoadedTable:
     if unfinished := [table for table in tables if not store.is_complete(table)]:
         raise InvalidInputError(f"The load of {', '.join(unfinished)} did not finish. Load it again.")
     cells = union_all(_long_rows(store.read(table), month_of(table)) for table in tables)
-    return replace_and_count(store, COMBINED_TABLE, cleanse_cells(cells).select(*RESULT_COLUMNS))
+    combined = stored_results.StoredResults(store).replace(cleanse_cells(cells).select(*RESULT_COLUMNS))
+    return count_back(store, stored_results.TABLE, combined)

@@ -53,7 +53,7 @@ def merge_month_uploads(spark: SparkSession, source: str, target: str | None = N
     """Merge the uploaded months into the stored results, leaving the other months as they are."""
     tables = Store(spark, source)
     results = StoredResults(Store.for_output(spark, target, "results"))
-    results.create_if_missing(tables.read("facility_actuals"))
+    results.create_if_missing(tables)
     results.merge(tables.read("result_sheets"))
     return results.read()
 

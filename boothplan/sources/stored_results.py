@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from boothplan.errors import InvalidInputError
 from boothplan.functions.text import full_match
 from boothplan.operators.small import collect_small
+from boothplan.sources import files
 from boothplan.sources.result_sheets import current_month_rows, long_results, month_sheet_rows
 from boothplan.sources.schemas import RESULT_COLUMNS
 from boothplan.sources.store import Store
@@ -30,10 +32,14 @@ class StoredResults:
 
     store: Store
 
-    def create_if_missing(self, results: DataFrame) -> None:
-        """Start the table from ``results``, unless an earlier run has finished doing so."""
-        if not self.store.is_complete(TABLE):
-            self.store.replace(TABLE, _with_partition(results), [PARTITION])
+    def replace(self, results: DataFrame) -> DataFrame:
+        """Replace the table in full and return it as read back."""
+        return self.store.replace(TABLE, _with_partition(results), [PARTITION]).drop(PARTITION)
+
+    def create_if_missing(self, source: Store) -> None:
+        """Start the table as a copy of the source's, unless it is that table or an earlier copy was finished."""
+        if not (self.store.is_complete(TABLE) or files.is_same(source.spark, source.root, self.store.root)):
+            self.replace(source.read(TABLE))
 
     def read(self) -> DataFrame:
         """All result rows."""
@@ -44,6 +50,9 @@ class StoredResults:
 
         Merging the same sheets again changes nothing, which is also how a stopped run is completed.
         """
+        spark, path = self.store.spark, self.store.path(TABLE)
+        if files.is_file(spark, path) or files.matching(spark, f"{path}/*.parquet"):
+            raise InvalidInputError(f"{path} is not partitioned by month. Merge into another target folder.")
         uploaded = month_sheet_rows(sheets.select("sheet_name").distinct())
         months = sorted({sheet.month_key for sheet in collect_small(uploaded, "month sheets")})
         if not months:
@@ -53,5 +62,5 @@ class StoredResults:
         observed = results.observe(written, F.collect_set(PARTITION).alias("months"))
         self.store.replace_partitions(TABLE, observed, [PARTITION])
         self.store.empty_partitions(TABLE, [PARTITION], set(months) - set(written.get.get("months", ())))
-        log.info("Replaced the months %s in %s", ", ".join(months), self.store.path(TABLE))
+        log.info("Replaced the months %s in %s", ", ".join(months), path)
         return months

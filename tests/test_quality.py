@@ -2,12 +2,13 @@
 
 import unicodedata
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from boothplan.errors import InvalidInputError
 from boothplan.operators.small import frame_of
-from boothplan.quality import queries
+from boothplan.quality import divergence, queries
 from boothplan.quality.declared_tests import TableTests, run_tests
 from boothplan.quality.reconcile import TablePair, reconcile_tables
 from tests.comparison import assert_rows, edit_distance, rows_of, sql_rows
@@ -35,6 +36,14 @@ def test_reconciliation_compares_shared_columns_by_value(spark, caplog):
     assert "the right side lacks dropped" in caplog.text
 
 
+def test_two_engines_are_compared_by_key_down_to_the_last_bit(spark):
+    left = frame_of(spark, [(1, 0.1 + 0.2), (2, 1.0), (3, None), (4, 4.0)], "code int, mean double")
+    right = frame_of(spark, [(code, Decimal(code * 7 - 4) / 10) for code in (1, 2, 3)], "code long, mean decimal(9,1)")
+    pairs = divergence.keyed_value_pairs(left, right, ["code"], "mean")
+    assert_rows(pairs.select("code", "ulp_distance"), [(1, 1), (2, 0)])
+    assert_rows(divergence.worst_pairs(pairs), [(1, 1, 0.1 + 0.2, 0.3, 1)])
+
+
 def test_one_table_or_check_can_be_chosen(spark, awkward):
     assert_rows(queries.reconcile_masters(spark, awkward, only="target_cpa").select("table_name"), [("target_cpa",)])
     one_check = queries.mean_divergence_checks(spark, awkward, only="actual_mean")

@@ -11,7 +11,7 @@ from boothplan.sources.refresh import refresh_sources
 from boothplan.sources.store import Store
 from boothplan.sources.text_sheets import load_text_sheet, read_text_sheet, summarize_day_cells
 from tests.comparison import assert_rows, data_files, rows_of
-from tests.tables import sheet_row, write_tables
+from tests.tables import deliver, sheet_row, write_tables
 
 
 def test_a_later_upload_replaces_only_its_month(spark, tmp_path, target):
@@ -57,6 +57,18 @@ def test_an_upload_without_results_still_clears_its_month(spark, tmp_path):
     assert_rows(queries.merge_month_uploads(spark, source).select("source_sheet_name"), [("202603",)])
 
 
+def test_merging_in_place_needs_a_table_that_is_partitioned_by_month(spark, tmp_path):
+    deliver(tmp_path, "facility_actuals", [{"source_sheet_name": "202603", "facility_name": "北モール"}])
+    folder = write_tables(tmp_path, result_sheets=[sheet_row(1, "2026.04", 1, {"2026/4/1": "4"})])
+    with pytest.raises(InvalidInputError, match="not partitioned"):
+        queries.merge_month_uploads(spark, folder, folder + "/")
+    assert Store(spark, folder).read("facility_actuals").count() == 1
+
+    queries.combine_monthly_actuals(spark, folder, folder)
+    write_tables(tmp_path, result_sheets=[sheet_row(1, "2026.05", 1, {"2026/5/1": "5"})])
+    assert_rows(queries.merge_month_uploads(spark, folder, folder).select("actual_value"), [(4,), (5,)])
+
+
 def test_refresh_leaves_the_masters_alone_unless_asked(spark, awkward, target):
     source = Store(spark, awkward)
     reports = refresh_sources(source, target, True, [specs.FACILITY_STATISTICS])
