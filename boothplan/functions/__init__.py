@@ -1,5 +1,8 @@
 """Column expressions: the scalar rules for text, numbers, dates and sheet cells."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant_array(values: Iterable[str | None], element_type: str) -> Column:
+    """A long array constant. As one JSON text, it costs the planner one node instead of one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"

@@ -44,7 +44,7 @@ def run_monthly_cycle(source: Store, target: Store) -> DataFrame:
         results.merge(source.read("result_sheets"))
 
     def old_snapshot() -> DataFrame:
-        return snapshots.write(chain.keep("deciles").snapshot) if snapshots.version() is None else snapshots.read()
+        return snapshots.write(chain.snapshot) if snapshots.version() is None else snapshots.read()
 
     _, old = run_concurrently(source.spark, load, old_snapshot)
     return changed_targets(old, snapshots.write(chain.with_results(results.read()).snapshot))

@@ -2,6 +2,7 @@
 
 from collections.abc import Container
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,21 @@ from boothplan.scratch import materialize
 from boothplan.sources.store import Store
 
 # What depends neither on the results nor on the periods.
-_TRAFFIC_MODELS = ("calendar", "traffic_daily", "sensors", "traffic_statistics", "deciles", "index_books")
+_TRAFFIC_MODELS = ("deciles", "index_books")
 
 
-def _staged(table: str) -> cached_property:
-    return cached_property(lambda chain: read_staged(chain.source, table))
+class _Model(cached_property):
+    """A cached property that is computed once, even if several threads ask for it at the same time."""
+
+    def __get__(self, chain: "ModelChain | None", owner: type | None = None):
+        if chain is None:
+            return self
+        with chain.locks.setdefault(self.attrname, Lock()):
+            return super().__get__(chain, owner)
+
+
+def _staged(table: str) -> _Model:
+    return _Model(lambda chain: read_staged(chain.source, table))
 
 
 class ModelChain:
@@ -46,109 +57,115 @@ class ModelChain:
         if unknown := [name for name in given if not hasattr(ModelChain, name)]:
             raise TypeError(f"No such model: {', '.join(unknown)}")
         self.source = Store(spark, source)
+        self.locks: dict[str, Lock] = {}
         self._given = given
+        self._kept: dict[str, DataFrame] = {}
         vars(self).update(given)
 
     def keep(self, *names: str) -> "ModelChain":
-        """Materialize the named models now, since they are about to be read several times."""
-        frames = {name: getattr(self, name) for name in names}
-        stored = map_concurrently(self.source.spark, lambda name: materialize(frames[name], name), names)
-        vars(self).update(zip(names, stored, strict=True))
+        """Materialize the named models side by side, unless they were given or have been kept before."""
+
+        def store(name: str) -> None:
+            self._kept[name] = vars(self)[name] = materialize(getattr(self, name), name)
+
+        map_concurrently(self.source.spark, store, [name for name in names if name not in self._given | self._kept])
         return self
 
     def _varied(self, **changed: DataFrame) -> "ModelChain":
-        kept = {name: model for name, model in vars(self).items() if name in _TRAFFIC_MODELS}
-        return ModelChain(self.source.spark, self.source.root, **(self._given | kept | changed))
+        reusable = {name: model for name, model in self._kept.items() if name in _TRAFFIC_MODELS}
+        return ModelChain(self.source.spark, self.source.root, **(self._given | reusable | changed))
 
     def with_periods(self, periods: DataFrame) -> "ModelChain":
-        """The chain for other benchmark periods. What is known about traffic by now is not computed again."""
+        """The chain for other benchmark periods. Traffic models that were kept are not computed again."""
         return self._varied(periods=periods)
 
     def with_results(self, results: DataFrame) -> "ModelChain":
-        """The chain for other raw result rows. What is known about traffic by now is not computed again."""
+        """The chain for other raw result rows. Traffic models that were kept are not computed again."""
         return self._varied(actuals=stage("facility_actuals", results))
 
-    @cached_property
+    @_Model
     def annual_holidays(self) -> slots.AnnualHolidays:
         return slots.AnnualHolidays.of(self.source.spark)
 
-    @cached_property
+    @_Model
     def sensors(self) -> traffic.SensorCounts:
         return traffic.SensorCounts.of(self.traffic_daily, self.calendar)
 
-    @cached_property
+    @_Model
     def traffic_statistics(self) -> DataFrame:
         return materialize(traffic.flag_statistics(self.sensors), "traffic-statistics")
 
-    @cached_property
+    @_Model
     def traffic_averages(self) -> DataFrame:
         return traffic.flag_averages(self.traffic_statistics, self.traffic_totals)
 
-    @cached_property
+    @_Model
     def traffic_ranks(self) -> DataFrame:
         return traffic.rank_by_flag(self.traffic_averages)
 
-    @cached_property
+    @_Model
     def seasonal_index(self) -> DataFrame:
         sensors = traffic.SensorCounts.of(self.traffic_daily, self.calendar, self.index_months)
         return seasonal.daily_index(sensors, self.traffic_statistics)
 
-    @cached_property
+    @_Model
     def week_totals(self) -> DataFrame:
         return seasonal.week_totals(self.seasonal_index)
 
-    @cached_property
+    @_Model
     def index_books(self) -> DataFrame:
         return seasonal.index_books(seasonal.week_means(self.week_totals))
 
-    @cached_property
+    @_Model
     def spellings(self) -> DataFrame:
         return actuals.spellings(self.facilities, self.name_mappings)
 
-    @cached_property
+    @_Model
     def daily_results(self) -> DataFrame:
         return actuals.daily_results(self.actuals, self.spellings, self.calendar)
 
-    @cached_property
+    @_Model
     def period_tallies(self) -> DataFrame:
         return benchmarks.period_tallies(self.daily_results, self.periods)
 
-    @cached_property
+    @_Model
     def deciles(self) -> DataFrame:
         known_flags = self.traffic_ranks.where(F.col("date_flag").isin(*FLAG_PREFIXES))
         return known_flags.select("facility_code", "date_flag", "decile_rank")
 
-    @cached_property
+    @_Model
     def period_averages(self) -> DataFrame:
         return benchmarks.period_averages(self.period_tallies, self.deciles)
 
-    @cached_property
+    @_Model
     def snapshot(self) -> DataFrame:
-        averages = self.period_tallies.withColumn("avg_actual", benchmarks.mean_actual())
-        standings = targets.standings(self.facilities, self.periods, self.calendar, self.deciles, averages)
-        stored = materialize(standings, "standings")
-        return targets.planning_snapshot(stored, benchmarks.peer_benchmarks(stored))
+        self.keep("deciles", "period_tallies")
+        own_averages = self.period_tallies.withColumn("avg_actual", benchmarks.mean_actual())
+        standings = targets.standings(self.facilities, self.periods, self.calendar, self.deciles, own_averages)
+        return targets.planning_snapshot(standings, benchmarks.peer_benchmarks(self.period_averages))
 
-    @cached_property
+    @_Model
     def costs(self) -> DataFrame:
         return costs.cpa_by_facility(self.target_cpa)
 
-    @cached_property
+    @_Model
     def facility_costs(self) -> DataFrame:
         return costs.facility_costs(self.facilities, self.costs)
 
-    @cached_property
+    @_Model
     def exclusions(self) -> DataFrame:
         return costs.exclusions(self.facility_costs, self.excluded_facilities)
 
-    @cached_property
+    @_Model
     def flag_targets(self) -> DataFrame:
+        # Whoever needs these rows is about to need the seasonal indices too.
+        self.keep("deciles", "period_tallies", "index_books")
         return slots.flag_targets(self.snapshot, self.facility_costs, self.annual_holidays)
 
-    @cached_property
+    @_Model
     def month_blocks(self) -> DataFrame:
         return slots.month_blocks(self.flag_targets, self.index_books, self.calendar)
 
-    @cached_property
+    @_Model
     def slots(self) -> DataFrame:
         return slots.slots(self.month_blocks, self.calendar)

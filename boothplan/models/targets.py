@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boothplan.models.benchmarks import BENCHMARK_COLUMNS, PEER_KEYS
 from boothplan.operators.joins import partitioned, repeat_for_each
 from boothplan.operators.small import broadcast_if_small
+from boothplan.session import shuffle_partitions
 from boothplan.sources.schemas import FACILITY_COLUMNS, PERIOD_COLUMNS
 
 STANDARD_RUNGS = ("p50", "p60", "p70", "p75", "p90")
@@ -51,6 +52,7 @@ def standings(
     period_and_flag = F.struct("benchmark_period_key", "date_flag")
     packed = (
         facilities.select(*FACILITY_COLUMNS)
+        .repartition(shuffle_partitions(facilities.sparkSession), "facility_code")
         .join(_per_facility(deciles, F.col("date_flag"), "decile_rank", "deciles"), "facility_code", "left")
         .join(_per_facility(averages, period_and_flag, "avg_actual", "averages"), "facility_code", "left")
     )

@@ -6,11 +6,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boothplan.functions import constant_array
 from boothplan.functions.numbers import WIDE_INTEGER, divide_half_away, divide_or_zero, quotient_digits
 from boothplan.operators.joins import join_salted, partitioned
 from boothplan.operators.ranking import with_rank
 from boothplan.operators.reshape import DayColumns, pivot_labels, unpivot_labels
-from boothplan.operators.small import broadcast_if_small
+from boothplan.operators.small import collect_small
 from boothplan.sources.schemas import AVERAGE_COLUMNS, DECILE_COLUMNS
 
 ALL_MONTHS = range(1, 13)
@@ -26,7 +27,7 @@ class SensorCounts:
 
     rows: DataFrame
     days: DayColumns
-    date_flags: DataFrame
+    day_flags: tuple[str | None, ...]
 
     @classmethod
     def of(cls, traffic_daily: DataFrame, calendar: DataFrame, months: Container[int] = ALL_MONTHS) -> "SensorCounts":
@@ -34,7 +35,9 @@ class SensorCounts:
         days = DayColumns.of(traffic_daily, "bigint")
         days = replace(days, dates={name: day for name, day in days.dates.items() if day.month in months})
         rows = traffic_daily.select("facility_code", "facility_name", days.cells().alias("counts"))
-        return cls(rows, days, broadcast_if_small(calendar).selectExpr("calendar_date AS traffic_date", "date_flag"))
+        counted = calendar.where(F.array_contains(days.date_array(), F.col("calendar_date")))
+        flags = dict(collect_small(counted.select("calendar_date", "date_flag"), "days with sensor counts"))
+        return cls(rows, days, tuple(map(flags.get, days.dates.values())))
 
     def cells(self, per_code: DataFrame | None = None, how: str = "left") -> DataFrame:
         """One row per non-null cell, with ``traffic_date``, ``date_flag``, ``sensor_count`` and ``per_code``.
@@ -44,8 +47,8 @@ class SensorCounts:
         rows = self.rows
         if per_code is not None:
             rows = join_salted(rows, per_code, "facility_code", how, spread_by=["facility_name", "counts"])
-        cells = self.days.explode(rows, "counts", "traffic_date", "sensor_count")
-        return cells.join(self.date_flags, "traffic_date", "left")
+        flags = constant_array(self.day_flags, "string")
+        return self.days.explode(rows, "counts", "traffic_date", "sensor_count", date_flag=flags)
 
 
 def flag_statistics(sensors: SensorCounts) -> DataFrame:

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.functions import quoted
+from boothplan.functions import constant_array, quoted
 
 # 2026-04-01 or d_2026_04_01. Where a sheet has a date twice, the second column is 2026-04-01#2.
 REPEAT_MARK = "#"
@@ -56,17 +56,25 @@ class DayColumns:
         """All day cells of a row as one array."""
         return F.expr(f"CAST(array({', '.join(map(quoted, self.dates))}) AS ARRAY<{self.cell_type}>)")
 
+    def date_array(self) -> Column:
+        """The dates of :meth:`cells`, as a constant."""
+        return constant_array(map(str, self.dates.values()), "date")
+
     def date_at(self, position: Column) -> Column:
         """The date of a zero-based position in :meth:`cells`."""
-        literals = ", ".join(f"DATE '{day}'" for day in self.dates.values())
-        return F.get(F.expr(f"CAST(array({literals}) AS ARRAY<DATE>)"), position)
+        return F.get(self.date_array(), position)
+
+    def explode(self, packed: DataFrame, cells: str, date_name: str, value_name: str, **per_day: Column) -> DataFrame:
+        """Replace the array column ``cells`` by one row per non-null cell.
 
-    def explode(self, packed: DataFrame, cells: str, date_name: str, value_name: str) -> DataFrame:
-        """Replace the array column ``cells`` by one row per non-null cell."""
+        Each keyword gives an array with one entry per day, and adds a column with the entry of the cell's day.
+        """
+        position = F.col("_position")
+        of_day = {name: F.get(entries, position) for name, entries in per_day.items()}
         return (
             packed.select("*", F.posexplode_outer(cells).alias("_position", value_name))
             .where(F.isnotnull(value_name))
-            .withColumn(date_name, self.date_at(F.col("_position")))
+            .withColumns({date_name: self.date_at(position), **of_day})
             .drop(cells, "_position")
         )
 

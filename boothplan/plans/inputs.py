@@ -47,16 +47,18 @@ def daily_targets(slots: DataFrame) -> DataFrame:
 
 def facility_profile(slots: DataFrame, facility_limits: DataFrame) -> DataFrame:
     """Per month and facility: cost, limits and mean target per flag. Conflicting limits give a row each."""
-    facility_month = ("plan_month", *FACILITY_COLUMNS, "cpa")
     target = "standard_target_seasonal"
-    means = slots.groupBy(*facility_month, "date_flag").agg(
+    # As one struct the facility's attributes are hashed in one go, instead of text by text for every slot.
+    packed = slots.withColumn("facility", F.struct(*FACILITY_COLUMNS, "cpa"))
+    facility_month = ("plan_month", "facility_code", "facility")
+    means = packed.groupBy(*facility_month, "date_flag").agg(
         divide_half_away(F.sum(target), F.nullif(F.count(target), F.lit(0))).alias("mean_target")
     )
     limits = facility_limits.select("facility_code", *LIMIT_COLUMNS).distinct()
     return (
         pivot_labels(means, facility_month, "date_flag", {"mean_target": MEAN_TARGET_COLUMNS})
         .join(limits, "facility_code", "left")
-        .select(*PROFILE_COLUMNS, *MEAN_TARGET_COLUMNS.values())
+        .select("plan_month", "facility.*", *LIMIT_COLUMNS, *MEAN_TARGET_COLUMNS.values())
     )
 
 

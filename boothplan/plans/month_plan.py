@@ -41,11 +41,12 @@ class MonthPlan:
     def __init__(
         self, spark: SparkSession, source: str, settings: PlanSettings, stored_slots: DataFrame | None = None
     ):
-        given = {} if stored_slots is None else {"slots": stored_slots}
         self.settings = settings
-        self.chain = ModelChain(spark, source, **given)
-        self._days = self.chain.calendar.where(year_month("calendar_date") == str(settings.month))
-        self.chain.index_months = {day.month_no for day in collect_small(self._days, "days in the plan month")}
+        calendar = Store(spark, source).read("date_master")
+        self._days = calendar.where(year_month("calendar_date") == str(settings.month))
+        index_months = {day.month_no for day in collect_small(self._days, "days in the plan month")}
+        given = {} if stored_slots is None else {"slots": stored_slots}
+        self.chain = ModelChain(spark, source, index_months=index_months, **given)
 
     @cached_property
     def facility_limits(self) -> DataFrame:

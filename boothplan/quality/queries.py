@@ -20,11 +20,13 @@ from boothplan.sources.store import Store
 def source_tests(spark: SparkSession, source: str) -> DataFrame:
     """Run the declared not-null and unique tests on the raw tables and the two derived from traffic."""
     chain = ModelChain(spark, source)
-    derived = {
-        "seasonal_index": chain.seasonal_index,
-        "traffic_decile_table": materialize(traffic.decile_table(chain.traffic_ranks, chain.traffic_daily), "deciles"),
-    }
-    return run_tests(spark, lambda table: derived[table] if table in derived else chain.source.read(table))
+
+    def read(table: str) -> DataFrame:
+        if table == "traffic_decile_table":
+            return materialize(traffic.decile_table(chain.traffic_ranks, chain.traffic_daily), "deciles")
+        return chain.seasonal_index if table == "seasonal_index" else chain.source.read(table)
+
+    return run_tests(spark, read)
 
 
 def reconcile_masters(spark: SparkSession, source: str, only: str | None = None, preview: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boothplan.concurrency import map_concurrently
 from boothplan.errors import InvalidInputError, MissingInputError
-from boothplan.functions import quoted
+from boothplan.functions import constant_array, quoted
 from boothplan.functions.dates import parse_date
 from boothplan.operators.joins import join_groups
 from boothplan.operators.reshape import DayColumns, day_column_names, union_all
@@ -41,7 +41,7 @@ def _current_layouts(sheets: DataFrame) -> DataFrame:
 def _wide_rows(sheets: DataFrame, layouts: DataFrame, day_names: list[str]) -> DataFrame:
     """The typed rows that have one of the layouts, with each day cell in the column of its name."""
     positions = F.transform(
-        F.lit(day_names).cast("array<string>"), lambda name: F.array_position("day_names", name).cast("int")
+        constant_array(day_names, "string"), lambda name: F.array_position("day_names", name).cast("int")
     )
     cells = F.transform("positions", lambda position: F.when(position > 0, F.elt(position, *DAY_CELL_COLUMNS)))
     placed = join_groups(sheets, layouts.select(*_LAYOUT_KEYS, positions.alias("positions")), _LAYOUT_KEYS, "inner")

@@ -1,11 +1,10 @@
 """Distinct daily results, and the targets that follow from them, kept current as result rows arrive."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boothplan.concurrency import run_concurrently
 from boothplan.models.actuals import RESULT_KEYS
 from boothplan.models.benchmarks import AVERAGE_KEYS, add_tallies, period_tallies
 from boothplan.models.chain import ModelChain
@@ -36,7 +35,7 @@ class DailyResultStream:
 
     def __init__(self, source: Store, target: Store):
         self.source, self.target = source, target
-        self.chain = ModelChain(source.spark, source.root)
+        self._chain = ModelChain(source.spark, source.root)
 
     def run(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
@@ -48,13 +47,13 @@ class DailyResultStream:
 
     def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's new results as a partition of their own, which a repeat replaces, and return them."""
-        results = self.chain.with_results(rows).daily_results
+        results = self._chain.with_results(rows).daily_results
         if batch_id > 0:
             first, last = rows.agg(F.min("event_date").cast("string"), F.max("event_date").cast("string")).first()
             same_days = F.col("calendar_date").between(first, last) | F.isnull("calendar_date")
             earlier = self._batches().where((F.col("batch_id") < batch_id) & same_days)
             results = join_groups(results, earlier.select(*RESULT_KEYS), RESULT_KEYS, "left_anti")
-        named = results.join(self.chain.facilities.select("facility_code", "facility_name"), "facility_code")
+        named = results.join(self._chain.facilities.select("facility_code", "facility_name"), "facility_code")
         self.target.replace_partitions(RESULTS_TABLE, named.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
         return self._batches().where(F.col("batch_id") == batch_id)
 
@@ -69,25 +68,26 @@ class TargetStream:
     def __init__(self, source: Store, target: Store):
         self.source, self.target = source, target
         self._results = DailyResultStream(source, target.folder(f"{TARGETS_TABLE}.state"))
+        self._chain = ModelChain(source.spark, source.root)
         self._tallies = VersionedTable(self._results.target, TALLIES_TABLE)
         self._targets = VersionedTable(target, TARGETS_TABLE)
 
-    @cached_property
-    def _deciles(self) -> DataFrame:
-        return self._results.chain.keep("deciles").deciles
-
     def run(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
         rows = _arriving_results(self.source, settings)
         return run_stream(rows.writeStream.foreachBatch(self.apply), self.target, TARGETS_TABLE, settings)
 
     def _targets_from(self, tallies: DataFrame) -> DataFrame:
-        chain = ModelChain(self.source.spark, self.source.root, period_tallies=tallies, deciles=self._deciles)
+        deciles = self._chain.keep("deciles").deciles
+        chain = ModelChain(self.source.spark, self.source.root, period_tallies=tallies, deciles=deciles)
         return chain.snapshot.select(*AVERAGE_KEYS, "decile_rank", "avg_actual", "p50", *TARGET_COLUMNS)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Derive this batch's tallies from those of the batch before, so a repeat does the same again."""
-        tallies = period_tallies(self._results.apply(rows, batch_id), self._results.chain.periods)
+        new_results, _ = run_concurrently(
+            self.source.spark, lambda: self._results.apply(rows, batch_id), lambda: self._chain.keep("deciles")
+        )
+        tallies = period_tallies(new_results, self._chain.periods)
         if batch_id > 0:
             tallies = add_tallies(tallies.unionByName(self._tallies.read(batch_id - 1)))
         self._targets.write(self._targets_from(self._tallies.write(tallies, batch_id)), batch_id)
@@ -95,5 +95,5 @@ class TargetStream:
     def read(self) -> DataFrame:
         """The targets for all results so far. Before the first batch, every facility has rows without targets."""
         if self._targets.version() is None:
-            return self._targets_from(period_tallies(self._results.read(), self._results.chain.periods))
+            return self._targets_from(period_tallies(self._results.read(), self._chain.periods))
         return self._targets.read()

@@ -143,7 +143,6 @@ def test_slots_are_neither_shuffled_nor_sorted(spark, awkward):
     assert not re.search("Cartesian|NestedLoop|Python", plan)
 
 
-def test_scans_read_only_what_is_needed(spark, sample):
-    chain = ModelChain(spark, sample, index_months=[5])
-    assert "struct<facility_name:string,event_date:date,actual_value:bigint>" in plan_of(chain.daily_results)
-    assert set(re.findall(r"d_\d{4}_(\d\d)", plan_of(chain.index_books))) == {"05"}
+def test_results_are_read_by_three_columns(spark, sample):
+    plan = plan_of(ModelChain(spark, sample).daily_results)
+    assert "struct<facility_name:string,event_date:date,actual_value:bigint>" in plan

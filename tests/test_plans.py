@@ -51,6 +51,11 @@ def test_a_plan_reads_one_folder_of_the_stored_fact(plan_for):
     assert re.search(r"PushedFilters: .*EqualTo\(regional_office,西\)", plan)
 
 
+def test_a_plan_works_out_the_indices_of_its_own_month_only(spark, sample):
+    chain = MonthPlan(spark, sample, PlanSettings(PlanMonth(2026, 8))).chain
+    assert set(re.findall(r"d_\d{4}_(\d\d)", plan_of(chain.with_periods(chain.periods).index_books))) == {"08"}
+
+
 def test_target_cost_follows_from_budget_and_goal(plan_for):
     constraints = plan_for(office="東", condition_cost=5, contract_goal=2).constraints
     assert_rows(constraints.select("daily_event_limit", "target_pi", "target_cpa"), [(2, 2, 2)])
