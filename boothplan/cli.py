@@ -7,10 +7,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from boothplan.catalog import all_queries
-from boothplan.errors import BoothplanError
+from boothplan.errors import BoothplanError, InvalidInputError
 from boothplan.jobs.build import MODELS, build_models, control_totals, read_model
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
 from boothplan.jobs.periods import EDIT_SCHEMA, REQUEST_SCHEMA, PeriodTable, default_periods, numbered
@@ -54,6 +55,13 @@ def _show(frame: DataFrame) -> None:
     frame.show(SHOWN_ROWS, truncate=False)
 
 
+def _day(text: str) -> date:
+    try:
+        return date.fromisoformat(text)
+    except ValueError as error:
+        raise InvalidInputError(f"'{text}' is not a date such as 2026-01-31.") from error
+
+
 def _plan_settings(args: Arguments) -> PlanSettings:
     return PlanSettings(args.month, args.period, args.office, args.budget, args.goal)
 
@@ -93,13 +101,14 @@ def cycle(spark: SparkSession, args: Arguments) -> None:
 
 def periods(spark: SparkSession, args: Arguments) -> bool:
     """List the benchmark periods of the source, after any deletions, changes and additions."""
+    edits = [(key, True, None, None) for key in args.delete]
+    edits += [(key, False, _day(start), _day(end)) for key, start, end in args.set]
+    requests = [(number, _day(start), _day(end)) for number, (start, end) in enumerate(args.add, 1)]
     source = Store(spark, args.source)
     table = PeriodTable(source)
-    table.create_if_missing(source.read(PERIODS) if source.is_complete(PERIODS) else default_periods(spark))
-    edits = [(key, True, None, None) for key in args.delete]
-    edits += [(key, False, *map(date.fromisoformat, dates)) for key, *dates in args.set]
+    table.create_if_missing(source.read(PERIODS) if source.exists(PERIODS) else default_periods(spark))
     errors = table.edit(frame_of(spark, ((n, *edit) for n, edit in enumerate(edits, 1)), EDIT_SCHEMA)).errors
-    refusals = table.add(frame_of(spark, ((n, *dates) for n, dates in enumerate(args.add, 1)), REQUEST_SCHEMA))
+    refusals = table.add(frame_of(spark, requests, REQUEST_SCHEMA))
     if args.fact:
         StoredFact(Store(spark, args.fact)).follow_periods(ModelChain(spark, args.source))
     _show(numbered(table.read()))
@@ -197,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(periods, "source")
     repeatable = {"action": "append", "default": []}
-    options.add_argument("--add", nargs=2, type=date.fromisoformat, metavar=("START", "END"), **repeatable)
+    options.add_argument("--add", nargs=2, metavar=("START", "END"), **repeatable)
     options.add_argument("--set", nargs=3, metavar=("KEY", "START", "END"), **repeatable)
     options.add_argument("--delete", metavar="KEY", **repeatable)
     options.add_argument("--fact", metavar="FOLDER", help="bring the fact table in this folder up to date")
@@ -237,7 +246,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("boothplan").setLevel(logging.INFO)
     try:
         found_fault = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except BoothplanError as error:
+    except (BoothplanError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 1 if found_fault else 0

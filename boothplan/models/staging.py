@@ -1,10 +1,13 @@
 """The staging layer: raw tables with cleaned facility names and without the load time."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.functions.text import narrow_middle_dots
-from boothplan.sources.schemas import LOAD_TIME
+from boothplan.sources.master_sheets import first_row_per_code
+from boothplan.sources.schemas import FACILITY_COLUMNS, LOAD_TIME
 from boothplan.sources.store import Store
 from boothplan.sources.versions import VersionedTable
 
@@ -27,11 +30,30 @@ def stage(table: str, raw: DataFrame) -> DataFrame:
     return staged.withColumn("facility_name", clean("facility_name")) if clean else staged
 
 
+def _read_facilities(source: Store) -> DataFrame:
+    """A master that was loaded from sheets may repeat a code or lack it. The first row of each code counts."""
+    master = source.read_as_stored("facility_master")
+    unique = first_row_per_code(master, FACILITY_COLUMNS[1:]) if "sheet_id" in master.columns else master
+    return unique.select(*FACILITY_COLUMNS)
+
+
+def _read_periods(source: Store) -> DataFrame:
+    """Once the periods of a store have been edited, the edited table is the one in force."""
+    edited = VersionedTable(source, PERIODS)
+    return source.read(PERIODS) if edited.version() is None else edited.read()
+
+
+_READERS: dict[str, Callable[[Store], DataFrame]] = {
+    "facility_master": _read_facilities,
+    PERIODS: _read_periods,
+    "name_mappings": lambda source: source.read("name_mappings").where(F.isnotnull("mapped_name")),
+    "target_cpa": lambda source: source.read("target_cpa").where(F.isnotnull("facility_name")),
+}
+
+
 def read_staged(source: Store, table: str) -> DataFrame:
-    """A staged table. Once the periods of a store have been edited, the edited table is the one in force."""
-    if table == PERIODS and (edited := VersionedTable(source, PERIODS)).version() is not None:
-        return edited.read()
-    return stage(table, source.read(table))
+    """A staged table as the models read it, without the rows of an upload that they could not use."""
+    return stage(table, _READERS[table](source) if table in _READERS else source.read(table))
 
 
 def raw_modified_ms(source: Store, table: str) -> int:

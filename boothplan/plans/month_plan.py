@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boothplan.errors import InvalidInputError
 from boothplan.functions.dates import year_month
 from boothplan.models.chain import ModelChain
 from boothplan.operators.small import collect_small
@@ -26,6 +27,8 @@ def facility_limits_of(source: Store) -> DataFrame:
 def slots_to_plan(chain: ModelChain, settings: PlanSettings) -> DataFrame:
     """The plannable slots of the chosen period and offices. No other period is computed, but the annual one."""
     key = F.col("benchmark_period_key")
+    if settings.period_key and chain.periods.where(key == settings.period_key).isEmpty():
+        raise InvalidInputError(f"There is no benchmark period '{settings.period_key}'.")
     period_key = settings.period_key or chain.periods.agg(F.max(key)).first()[0]
     needed = chain.periods.where(key.isin(period_key, chain.annual_holidays.period_key))
     return inputs.plannable_slots(chain.with_periods(needed).slots, period_key, settings.office)

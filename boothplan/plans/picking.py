@@ -14,6 +14,9 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Whole numbers up to this add up exactly along any chain of moves. Rounding errors could make a circle look gainful.
+_MAX_GAIN = 2**46
+
 
 def take_in_order(candidates: pd.DataFrame, budget: float = math.inf, goal: float = math.inf) -> pd.DataFrame:
     """Accept candidates one by one while their facility, their date and the budget have room, up to the goal."""
@@ -69,7 +72,7 @@ def best_assignment(candidates: pd.DataFrame) -> np.ndarray:
     rows, facilities = pd.factorize(candidates["facility_code"], sort=True)
     columns, dates = pd.factorize(candidates["calendar_date"], sort=True)
     gain = np.full((len(facilities), len(dates)), -np.inf)
-    gain[rows, columns] = candidates["gain"]
+    gain[rows, columns] = np.rint(candidates["gain"] / max(1, candidates["gain"].abs().max() / _MAX_GAIN))
     facility_limits = np.zeros(len(facilities))
     facility_limits[rows] = candidates["facility_limit"]
     daily_limit = candidates["daily_limit"].iloc[0]

@@ -28,7 +28,8 @@ MAX_TASK_DAILY_LIMIT = 250
 # For the exact assignment, an office that runs more events a day is split into teams of this size.
 MAX_TEAM_DAILY_LIMIT = 40
 # What a contract is taken to be worth in each trial, as a multiple of the office's mean cost per contract.
-WORTH_FACTORS = (0.25, 0.4, 0.55, 0.7, 0.85, 1.0, 1.25, 1.6, 2.5, 10_000.0)
+# The last trial cares for nothing but the number of contracts.
+WORTH_FACTORS = (0.25, 0.4, 0.55, 0.7, 0.85, 1.0, 1.25, 1.6, 2.5, 1e6)
 
 # Smaller is better: highest target, then lowest cost, earliest date, smallest code.
 _PRECEDENCE = "struct(-target_value AS shortfall, cpa, calendar_date, facility_code)"

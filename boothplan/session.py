@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -31,11 +33,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session with the recommended settings, overridden by ``settings``.
 
     Master, memory, ``spark.sql.shuffle.partitions`` and ``spark.checkpoint.dir`` are left to the cluster.
+    A local session gets one shuffle partition per core unless it says otherwise.
     """
     merged = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("boothplan").config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName("boothplan").config(map=merged).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains(SHUFFLE_PARTITIONS):
+        spark.conf.set(SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -1,6 +1,7 @@
 """Masters that arrive as cell grids, spread over many sheets that each have their own column order."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,17 @@ def read_master(sheets: DataFrame, spec: DatasetSpec) -> DataFrame:
     return apply_layouts(data_rows(sheets, spec), sheet_layouts(sheets, spec), spec).drop("uploaded_at")
 
 
+def first_row_per_code(master: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each non-null ``facility_code`` of :func:`read_master`: its ``row_count`` and its first row's columns."""
+    first = F.min_by(F.struct(*columns), F.struct("sheet_id", "row_no"))
+    return (
+        master.where(F.isnotnull("facility_code"))
+        .groupBy("facility_code")
+        .agg(F.count("*").alias("row_count"), first.alias("first"))
+        .select("facility_code", "row_count", "first.*")
+    )
+
+
 def load_master(sheets: DataFrame, spec: DatasetSpec, target: Store) -> LoadedTable:
     """Replace a master's raw table. Without any sheet for it an older table stays, and a required load fails."""
     if sheets.where(F.col("sheet_name") == spec.sheet_name).isEmpty():

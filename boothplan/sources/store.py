@@ -41,6 +41,10 @@ class Store:
         """The tables whose name matches a glob pattern, in order."""
         return sorted(entry.name.removesuffix(_SUFFIX) for entry in files.matching(self.spark, self.path(pattern)))
 
+    def exists(self, name: str) -> bool:
+        """Whether there is such a table, whoever wrote it."""
+        return files.exists(self.spark, self.path(name))
+
     def is_complete(self, name: str) -> bool:
         """Whether the table exists and its last full write ran to the end."""
         path = self.path(name)
@@ -58,9 +62,7 @@ class Store:
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """Read a table that may not have received any rows yet."""
-        if not files.exists(self.spark, self.path(name)):
-            return frame_of(self.spark, [], schema)
-        return self.read(name, schema)
+        return self.read(name, schema) if self.exists(name) else frame_of(self.spark, [], schema)
 
     def read_as_stored(self, name: str) -> DataFrame:
         """Read a table with all the columns that its files have, declared or not."""

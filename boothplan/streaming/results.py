@@ -63,7 +63,10 @@ class DailyResultStream:
 
 
 class TargetStream:
-    """Adds each batch's new results to running tallies, and derives the targets from those tallies alone."""
+    """Adds each batch's new results to running tallies, and derives the targets from those tallies alone.
+
+    The tallies hold for the masters and periods as they are. After a change to those, start on a new target.
+    """
 
     def __init__(self, source: Store, target: Store):
         self.source, self.target = source, target

@@ -20,9 +20,25 @@ def test_build_change_periods_and_export(spark, awkward, tmp_path):
     assert len(rows_of(Store(spark, plans).read("plan_workbooks"), "workbook", "table_name")) == 9
 
 
+def test_models_can_be_built_from_freshly_loaded_sheets(spark, sample, tmp_path):
+    raw = Store(spark, str(tmp_path / "raw"))
+    for table in ("date_master", "benchmark_periods", "traffic_daily"):
+        raw.replace(table, Store(spark, sample).read(table))
+    assert main(["refresh", "--source", sample, "--target", raw.root, "--update-masters"]) == 0
+    assert main(["load-results", "--source", sample, "--target", raw.root]) == 0
+    assert main(["build", "--source", raw.root, "--target", str(tmp_path)]) == 0
+    codes = rows_of(raw.read("facility_master").where("facility_code IS NOT NULL"), "facility_code")
+    assert max(codes.values()) > 1
+    snapshot = Store(spark, str(tmp_path / "intermediate")).read("planning_snapshot")
+    assert rows_of(snapshot, "facility_code") == dict.fromkeys(codes, 27)
+
+
 def test_faults_give_exit_code_one(spark, awkward, tmp_path):
     assert main(["test", "--source", awkward]) == 1
     assert main(["periods", "--source", str(tmp_path), "--delete", "no_such_period"]) == 1
+    assert main(["periods", "--source", str(tmp_path), "--add", "2026-13-01", "soon"]) == 1
+    assert main(["query", "plan_daily_targets", "--source", awkward, "--period", "no_such_period"]) == 1
+    assert main(["query", "daily_actuals", "--source", str(tmp_path / "nowhere")]) == 1
     assert main(["load-month", "メモ", "unread.csv", "--target", str(tmp_path)]) == 1
 
 

@@ -128,6 +128,12 @@ def test_a_reachable_goal_is_reached_cheaply(spark):
     assert cost == contracts * min(event.cpa for event in events)
 
 
+def test_a_freak_target_does_not_upset_the_assignment(spark):
+    events = random_events("freak", 30, 10, 3)
+    events[0] = events[0]._replace(target=10**9 + 7)
+    assert events[0] in optimize(spark, {"freak": events}, UNLIMITED, UNLIMITED)["freak"]
+
+
 def test_teams_keep_the_limits_of_their_office_and_lose_little(spark):
     office = {"large": random_events("large", 200, 8, 11)}
     whole, in_teams = (optimize(spark, office, UNLIMITED, 40_000, max_team_daily_limit=size) for size in (11, 4))
