@@ -21,6 +21,11 @@ def _with_gaps(texts: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(patterns: DataFrame) -> DataFrame:
+    """With 128 bits in place of its rest, a pattern takes the same room however long the text is."""
+    return patterns.withColumn("rest", F.unhex(F.md5("rest")))
+
+
 def _probes(texts: DataFrame) -> DataFrame:
     """The patterns under which the neighbours of each text are filed, and how they relate to it."""
     cuts = _with_gaps(texts).selectExpr(
@@ -31,7 +36,7 @@ def _probes(texts: DataFrame) -> DataFrame:
             if(starts_run, 'shorter', NULL), 0, rest
         ) AS (relation, gap, rest)""",
     )
-    return cuts.where("relation IS NOT NULL")
+    return _hashed(cuts.where("relation IS NOT NULL"))
 
 
 def within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -45,7 +50,7 @@ def within_one_edit(texts: DataFrame, entries: DataFrame) -> DataFrame:
     entries resemble each other, and the work is linear in the number of texts.
     """
     patterns = (
-        _with_gaps(entries)
+        _hashed(_with_gaps(entries))
         .groupBy(*_PATTERN)
         .agg(
             F.count("*").alias("entries"),

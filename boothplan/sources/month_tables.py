@@ -15,7 +15,7 @@ from boothplan.operators.small import broadcast_if_small, collect_small, frame_o
 from boothplan.scratch import materialize
 from boothplan.sources import stored_results
 from boothplan.sources.loading import LoadedTable, apply_spec, count_back, load_raw_table
-from boothplan.sources.result_sheets import UPLOAD_KEYS, cleanse_cells, latest_per, month_sheet_rows
+from boothplan.sources.result_sheets import UPLOAD_KEYS, cleanse_cells, current_uploads, month_sheet_rows
 from boothplan.sources.schemas import BOOTH_COLUMNS, DAY_CELL_COLUMNS, RESULT_COLUMNS
 from boothplan.sources.specs import MONTH_RESULTS
 from boothplan.sources.store import Store
@@ -32,7 +32,7 @@ def month_of(table: str) -> str:
 def _current_layouts(sheets: DataFrame) -> DataFrame:
     """The distinct header rows of each month's latest upload, with the ``day_names`` that they give."""
     return (
-        latest_per(month_sheet_rows(sheets.select(*_LAYOUT_KEYS).distinct()), "month_key")
+        current_uploads(sheets, "day_headers")
         .withColumn("dates", F.transform(F.slice("day_headers", 1, len(DAY_CELL_COLUMNS)), parse_date))
         .select(*_LAYOUT_KEYS, "month_key", day_column_names(F.col("dates")).alias("day_names"))
     )

@@ -19,10 +19,16 @@ def month_sheet_rows(sheets: DataFrame) -> DataFrame:
     return sheets.where(is_month_sheet("sheet_name")).withColumn("month_key", month_key("sheet_name"))
 
 
-def latest_per(uploads: DataFrame, key: str) -> DataFrame:
-    """Of a list of uploads, those that are the latest for their ``key``."""
-    latest = F.max("uploaded_at").over(Window.partitionBy(key))
-    return uploads.withColumn("latest", latest).where("uploaded_at = latest").drop("latest")
+def latest_uploads(sheets: DataFrame, *details: str) -> DataFrame:
+    """The latest ``uploaded_at`` of each ``sheet_name``, and of each of its values in the ``details`` columns."""
+    return sheets.groupBy("sheet_name", *details).agg(F.max("uploaded_at").alias("uploaded_at"))
+
+
+def current_uploads(sheets: DataFrame, *details: str) -> DataFrame:
+    """Those of :func:`latest_uploads` that are the latest of a month, with its ``month_key``."""
+    latest = F.max("uploaded_at").over(Window.partitionBy("month_key"))
+    of_months = month_sheet_rows(latest_uploads(sheets, *details))
+    return of_months.withColumn("latest", latest).where("uploaded_at = latest").drop("latest")
 
 
 def rows_of_uploads(sheets: DataFrame, uploads: DataFrame) -> DataFrame:
@@ -37,8 +43,7 @@ def rows_of_uploads(sheets: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def current_month_rows(sheets: DataFrame) -> DataFrame:
     """The rows of each month's latest upload, with their ``month_key``."""
-    uploads = month_sheet_rows(sheets.select(*UPLOAD_KEYS).distinct())
-    return rows_of_uploads(sheets, latest_per(uploads, "month_key"))
+    return rows_of_uploads(sheets, current_uploads(sheets))
 
 
 def filled_cells(rows: DataFrame) -> DataFrame:
@@ -71,8 +76,7 @@ def long_results(month_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def typed_results(sheets: DataFrame) -> DataFrame:
     """Result rows from the latest upload of every sheet, by the rule that distrusts digits typed as text."""
-    uploads = latest_per(sheets.select(*UPLOAD_KEYS).distinct(), "sheet_name")
-    rows = rows_of_uploads(sheets, uploads).where(F.col("facility_name") != "")
+    rows = rows_of_uploads(sheets, latest_uploads(sheets)).where(F.col("facility_name") != "")
     stored_as_number = F.array_contains("number_days", F.col("day_position") + 1)
     return (
         filled_cells(rows)

@@ -175,6 +175,12 @@ def test_one_edit_matches_equal_comparing_all_pairs(spark):
     assert_rows(matches, expected)
 
 
+def test_one_edit_is_found_at_the_far_end_of_a_long_text(spark):
+    stem = "長い名前" * 500
+    entries = frame_of(spark, [(1, stem + "xy"), (2, stem + "x")], "entry_id int, text string")
+    assert_rows(within_one_edit(frame_of(spark, [(stem,)], "text string"), entries), [(stem, 1, 1, 2)])
+
+
 def test_multisets_count_repeats_and_ignore_error_texts(spark):
     schema = "name string, value double"
     left = frame_of(spark, [("a", 1.0), ("a", 1.0), ("#N/A", 0.1 + 0.2), ("", float("nan"))], schema)
