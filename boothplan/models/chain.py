@@ -85,60 +85,74 @@ class ModelChain:
 
     @_Model
     def annual_holidays(self) -> slots.AnnualHolidays:
+        """Which date flags take their targets from which period."""
         return slots.AnnualHolidays.of(self.source.spark)
 
     @_Model
     def sensors(self) -> traffic.SensorCounts:
+        """The daily sensor counts."""
         return traffic.SensorCounts.of(self.traffic_daily, self.calendar)
 
     @_Model
     def traffic_statistics(self) -> DataFrame:
+        """Sums and spreads of the counts per code and flag. Deciles and seasonal indices both start here."""
         return materialize(traffic.flag_statistics(self.sensors), "traffic-statistics")
 
     @_Model
     def traffic_averages(self) -> DataFrame:
+        """Visitors per day, by code and flag."""
         return traffic.flag_averages(self.traffic_statistics, self.traffic_totals)
 
     @_Model
     def traffic_ranks(self) -> DataFrame:
+        """Rank and decile by those averages."""
         return traffic.rank_by_flag(self.traffic_averages)
 
     @_Model
     def seasonal_index(self) -> DataFrame:
+        """The index of every sensor cell."""
         sensors = traffic.SensorCounts.of(self.traffic_daily, self.calendar, self.index_months)
         return seasonal.daily_index(sensors, self.traffic_statistics)
 
     @_Model
     def week_totals(self) -> DataFrame:
+        """Those indices summed per code, month, week and flag."""
         return seasonal.week_totals(self.seasonal_index)
 
     @_Model
     def index_books(self) -> DataFrame:
+        """All week and month indices of a code in one row."""
         return seasonal.index_books(seasonal.week_means(self.week_totals))
 
     @_Model
     def spellings(self) -> DataFrame:
+        """Which names in the results reach which facilities."""
         return actuals.spellings(self.facilities, self.name_mappings)
 
     @_Model
     def daily_results(self) -> DataFrame:
+        """The distinct results per facility and day."""
         return actuals.daily_results(self.actuals, self.spellings, self.calendar)
 
     @_Model
     def period_tallies(self) -> DataFrame:
+        """Days and contracts per period, facility and flag."""
         return benchmarks.period_tallies(self.daily_results, self.periods)
 
     @_Model
     def deciles(self) -> DataFrame:
+        """The decile of each code, for the nine known flags."""
         known_flags = self.traffic_ranks.where(F.col("date_flag").isin(*FLAG_PREFIXES))
         return known_flags.select("facility_code", "date_flag", "decile_rank")
 
     @_Model
     def period_averages(self) -> DataFrame:
+        """The tallies with their mean and their decile."""
         return benchmarks.period_averages(self.period_tallies, self.deciles)
 
     @_Model
     def snapshot(self) -> DataFrame:
+        """Benchmarks and both targets for every facility, period and flag."""
         self.keep("deciles", "period_tallies")
         own_averages = self.period_tallies.withColumn("avg_actual", benchmarks.mean_actual())
         standings = targets.standings(self.facilities, self.periods, self.calendar, self.deciles, own_averages)
@@ -146,26 +160,32 @@ class ModelChain:
 
     @_Model
     def costs(self) -> DataFrame:
+        """The mean cost per contract, by name."""
         return costs.cpa_by_facility(self.target_cpa)
 
     @_Model
     def facility_costs(self) -> DataFrame:
+        """Those costs by facility. Every column of this table goes into the slots."""
         return costs.facility_costs(self.facilities, self.costs)
 
     @_Model
     def exclusions(self) -> DataFrame:
+        """The facilities' costs, and whether each facility is left out of plans."""
         return costs.exclusions(self.facility_costs, self.excluded_facilities)
 
     @_Model
     def flag_targets(self) -> DataFrame:
+        """The snapshot with costs, and with the annual holidays' targets in place."""
         # Whoever needs these rows is about to need the seasonal indices too.
         self.keep("deciles", "period_tallies", "index_books")
         return slots.flag_targets(self.snapshot, self.facility_costs, self.annual_holidays)
 
     @_Model
     def month_blocks(self) -> DataFrame:
+        """Those rows for each month of the calendar, with their seasonal indices."""
         return slots.month_blocks(self.flag_targets, self.index_books, self.calendar)
 
     @_Model
     def slots(self) -> DataFrame:
+        """The fact: one row per facility, date and period."""
         return slots.slots(self.month_blocks, self.calendar)

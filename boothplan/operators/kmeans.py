@@ -34,8 +34,8 @@ class KMeans:
         return F.expr(f"transform(array({constant}), centre -> sqrt({squares}))")
 
     def _assign(self, points: DataFrame, centres: Centres, name: str) -> DataFrame:
-        measured = points.withColumn("distances", self._distances(centres))
-        return measured.withColumn(name, F.expr("int(array_position(distances, array_min(distances))) - 1"))
+        nearest = F.expr("int(array_position(distances, array_min(distances))) - 1")
+        return points.withColumn("distances", self._distances(centres)).withColumn(name, nearest).drop("distances")
 
     def _mean(self) -> Column:
         means = (f"double(sum(CAST(point[{axis}] AS DECIMAL(38, 20)))) / count(*)" for axis in range(self.dimensions))
@@ -47,25 +47,31 @@ class KMeans:
         farthest = points.agg(F.max(remoteness)).first()[0]
         return farthest.point if farthest.distance > _NO_DISTANCE else None
 
+    def _step(self, points: DataFrame, earlier: Centres, centres: Centres) -> tuple[Centres, bool]:
+        """The means of the non-empty clusters around ``centres``, and whether few points moved since ``earlier``."""
+        assigned = self._assign(self._assign(points, earlier, "earlier_no"), centres, "cluster_no")
+        counts = (F.count("*").alias("size"), F.expr("count_if(cluster_no != earlier_no) AS moved"))
+        clusters = sorted(assigned.groupBy("cluster_no").agg(self._mean(), *counts).take(self.k))
+        moved, size = sum(cluster.moved for cluster in clusters), sum(cluster.size for cluster in clusters)
+        return [cluster.mean for cluster in clusters], moved <= self.moved_share * size
+
     def fit(self, points: DataFrame, starting_groups: DataFrame) -> DataFrame:
         """Add ``cluster_no`` and the ``distance`` to that cluster's mean.
 
         ``starting_groups`` holds each ``point`` with one of at most ``k`` values of ``cluster_no``. The squared
         distances never add up to more than they do for these groups.
         """
-        centres = [row.mean for row in sorted(starting_groups.groupBy("cluster_no").agg(self._mean()).take(self.k))]
-        if not centres:
+        starts = sorted(starting_groups.groupBy("cluster_no").agg(self._mean()).take(self.k))
+        if not starts:
             return points.selectExpr("*", "0 AS cluster_no", "0D AS distance")
-        earlier: Centres | None = None
+        # Whenever there are earlier centres, the current ones are the means of their clusters.
+        earlier, centres = [], [start.mean for start in starts]
         for _ in range(MAX_PASSES):
-            assigned = self._assign(self._assign(points, earlier or centres, "earlier_no"), centres, "cluster_no")
-            sizes = (F.count("*").alias("size"), F.expr("count_if(cluster_no != earlier_no) AS moved"))
-            clusters = sorted(assigned.groupBy("cluster_no").agg(self._mean(), *sizes).take(self.k))
-            is_settled = sum(row.moved for row in clusters) <= self.moved_share * sum(row.size for row in clusters)
-            if earlier and len(earlier) == len(centres) and is_settled:
+            means, is_settled = self._step(points, earlier or centres, centres)
+            if is_settled and len(earlier) == len(centres):
                 distance = F.get(self._distances(centres), "cluster_no")
-                return self._assign(points, earlier, "cluster_no").withColumn("distance", distance).drop("distances")
-            earlier, centres = centres, [row.mean for row in clusters]
+                return self._assign(points, earlier, "cluster_no").withColumn("distance", distance)
+            earlier, centres = centres, means
             if len(centres) < self.k and (outlier := self._outlier(points, centres)):
-                earlier, centres = None, [*centres, outlier]
+                earlier, centres = [], [*centres, outlier]
         raise RuntimeError(f"k-means did not settle within {MAX_PASSES} passes.")

@@ -53,10 +53,12 @@ class MonthPlan:
 
     @cached_property
     def facility_limits(self) -> DataFrame:
+        """How often and on which weekdays each facility allows events."""
         return facility_limits_of(self.chain.source)
 
     @cached_property
     def slots(self) -> DataFrame:
+        """The month's part of the fact."""
         return inputs.in_month(slots_to_plan(self.chain, self.settings), self.settings.month)
 
     def materialized(self) -> "MonthPlan":
@@ -66,24 +68,30 @@ class MonthPlan:
 
     @cached_property
     def daily_targets(self) -> DataFrame:
+        """The target of each facility and date."""
         return inputs.daily_targets(self.slots)
 
     @cached_property
     def profile(self) -> DataFrame:
+        """Each facility's cost, limits and mean targets."""
         return inputs.facility_profile(self.slots, self.facility_limits)
 
     @cached_property
     def constraints(self) -> DataFrame:
+        """Each office's limits, goal and budget."""
         return inputs.office_constraints(self.profile, self.daily_targets, self.chain.office_limits, self.settings)
 
     @cached_property
     def dates(self) -> DataFrame:
+        """The month's dates with their labels."""
         return inputs.month_dates(self.chain.calendar, self.settings.month)
 
     @cached_property
     def candidates(self) -> DataFrame:
+        """The events that could be scheduled."""
         return schedule.candidates(self.daily_targets, self.facility_limits, self.chain.office_limits)
 
     @cached_property
     def candidates_on_operating_days(self) -> DataFrame:
+        """Those of the candidates that the weekday patterns allow."""
         return schedule.on_operating_days(self.candidates, self.facility_limits, self.chain.office_limits, self._days)

@@ -31,6 +31,7 @@ class Field:
 
     @property
     def header(self) -> str:
+        """The text above the field's cells."""
         return self.title or self.name
 
 
@@ -58,6 +59,7 @@ class DatasetSpec:
 
     @property
     def sheet_name(self) -> str:
+        """The name under which the dataset's sheets are uploaded."""
         return self.sheet or self.table
 
     def typed_columns(self) -> dict[str, Column]:

@@ -72,10 +72,8 @@ def read_text_sheet(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFr
     counts, and a field without a header is null. Each file is read by one task, so split large sheets.
     """
     headers, rows = _text_rows(spark, path, spec.header_row)
-    fields = [
-        f"{f'cells[{headers.index(field.header)}]' if field.header in headers else 'string(NULL)'} AS {field.name}"
-        for field in spec.fields
-    ]
+    positions = {field.name: headers.index(field.header) for field in spec.fields if field.header in headers}
+    fields = (f"get(cells, {positions.get(field.name, -1)}) AS {field.name}" for field in spec.fields)
     typed = apply_spec(rows.selectExpr(*fields, "cells"), spec)
     if spec.day_kind is None:
         return typed.drop("cells")
