@@ -102,4 +102,6 @@ def mean_of_tenths(total: ColumnOrName, count: ColumnOrName) -> Column:
 
 def scale_by_index(value: ColumnOrName, index: ColumnOrName) -> Column:
     """A whole number times a one-decimal index, exactly, rounded half away from zero."""
-    return divide_half_away(as_column(value) * to_tenths(index), F.lit(10))
+    ten, tenths = F.lit(10), to_tenths(index)
+    # Tens and ones are scaled apart, so that nothing overflows unless the result does.
+    return quotient(value, ten) * tenths + divide_half_away(_remainder(value, ten) * tenths, ten)

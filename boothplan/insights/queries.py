@@ -12,7 +12,7 @@ from boothplan.models.traffic import flag_statistics
 
 def target_attainment(spark: SparkSession, source: str) -> DataFrame:
     """How often past results reached the standard and the challenge target, per period, office and month."""
-    chain = ModelChain(spark, source)
+    chain = ModelChain(spark, source).keep("daily_results", "deciles", "index_books")
     return attainment(chain.daily_results, chain.flag_targets, chain.index_books, chain.calendar)
 
 

@@ -106,7 +106,8 @@ def test_quotient_digits_survive_the_huge_sums_of_a_hot_key(evaluate):
 
 
 def test_scaling_by_an_index_has_no_binary_error(evaluate):
-    expected = {(45, 0.7): 32, (5, 1.1): 6, (-5, 0.9): -5, (None, 1.0): None, (3, None): None}
+    expected = {(45, 0.7): 32, (5, 1.1): 6, (-15, 0.9): -14, (None, 1.0): None, (3, None): None}
+    expected[10**18 + 5, 1.5] = 15 * 10**17 + 8
     assert evaluate(numbers.scale_by_index("a", "b"), expected, "a bigint, b double") == expected
 
 
