@@ -72,7 +72,11 @@ def forecast(daily_results: DataFrame, peers: DataFrame, first_test_day: date =
         .join(flag_levels, "date_flag", "left")
         .fillna(overall.asDict())
         .select(
-            *("facility_code", "calendar_date", "actual", "date_flag", "baseline"),
+            "facility_code",
+            "calendar_date",
+            "actual",
+            "date_flag",
+            "baseline",
             F.greatest(F.expm1(log_prediction), F.lit(0.0)).alias("predicted"),
         )
     )

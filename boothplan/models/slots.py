@@ -47,7 +47,9 @@ EXCLUSION_SLOT_COLUMNS = (
     *PERIOD_COLUMNS,
     *FACILITY_COLUMNS,
     *DAY_COLUMNS,
-    *("cpa", "has_target_cpa", "is_excluded"),
+    "cpa",
+    "has_target_cpa",
+    "is_excluded",
     *ADJUSTED_COLUMNS,
     *ADJUSTED_COLUMNS.values(),
 )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.operators.joins import join_groups
@@ -10,11 +10,10 @@ from boothplan.scratch import materialize
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: Column) -> DataFrame:
-    """Apply ``step`` until the aggregate ``unfinished`` no longer holds. It is measured while writing."""
+    """Apply ``step`` until the aggregate ``unfinished`` no longer holds. Each pass is written, to cut the lineage."""
     while True:
-        progress = Observation()
-        state = materialize(step(state).observe(progress, unfinished.alias("unfinished")), "links")
-        if not progress.get.get("unfinished"):
+        state = materialize(step(state), "links")
+        if not state.agg(unfinished).first()[0]:
             return state
 
 

@@ -138,7 +138,11 @@ def _trials(events: DataFrame, constraints: DataFrame, max_team_daily_limit: int
         .withColumn("worth", F.explode(F.lit(list(WORTH_FACTORS))))
         .selectExpr(
             *EVENT_COLUMNS,
-            *("facility_limit", "contract_goal", "budget", "team", "worth"),
+            "facility_limit",
+            "contract_goal",
+            "budget",
+            "team",
+            "worth",
             "(daily_limit + team) div teams AS daily_limit",
             "(budget + team) div teams AS team_budget",
             "(contract_goal + team) div teams AS team_goal",
@@ -177,6 +181,10 @@ def optimal_schedule(
     )
     return scored.join(winners, trial).selectExpr(
         *EVENT_COLUMNS,
-        *("expected_cost", "office_contracts", "contract_goal", "office_cost", "budget"),
+        "expected_cost",
+        "office_contracts",
+        "contract_goal",
+        "office_cost",
+        "budget",
         "office_contracts >= contract_goal AS goal_reached",
     )

@@ -76,12 +76,13 @@ def worst_pairs(pairs: DataFrame, count: int = 3) -> DataFrame:
 
 
 def _mean(total: str, count: str) -> Column:
-    """A quotient of whole numbers to 18 decimals, which is exact for every purpose here."""
-    return F.expr(f"CAST({total} AS DECIMAL(20, 0)) / CAST({count} AS DECIMAL(20, 0))")
+    """A quotient of whole numbers to 19 decimals, which is exact for every purpose here."""
+    return F.expr(f"CAST({total} AS DECIMAL(19, 0)) / CAST({count} AS DECIMAL(20, 0))")
 
 
 def _both_means(rows: DataFrame, total: str, count: str, decimals: int) -> DataFrame:
-    return rows.withColumn("left", _mean(total, count)).withColumn("right", F.round("left", decimals))
+    rounded = F.col("left").cast(f"decimal({19 + decimals},{decimals})")
+    return rows.withColumn("left", _mean(total, count)).withColumn("right", rounded)
 
 
 def _daily_index(chain: ModelChain, decimals: int) -> DataFrame:

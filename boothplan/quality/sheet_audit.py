@@ -30,8 +30,13 @@ def catalog(sheets: DataFrame) -> DataFrame:
     is_current = F.col("is_month_sheet") & (F.col("uploaded_at") == latest)
     return uploads.select(
         *upload,
-        *("row_count", "month_key", "is_month_sheet", is_current.alias("is_current")),
-        *("date_columns", "first_date", "last_date"),
+        "row_count",
+        "month_key",
+        "is_month_sheet",
+        is_current.alias("is_current"),
+        "date_columns",
+        "first_date",
+        "last_date",
     )
 
 

@@ -67,31 +67,49 @@ class DatasetSpec:
         return {field.name: PARSERS[field.kind](F.col(field.name)) for field in self.fields if field.kind != "string"}
 
 
-def _texts(*names: str) -> tuple[Field, ...]:
-    return tuple(map(Field, names))
-
-
-def _marks(*subjects: str) -> tuple[Field, ...]:
-    """The facility master notes each nearby store twice: as a mark for people and as a truth value."""
-    return tuple(
-        field for subject in subjects for field in (Field(f"{subject}_flag"), Field(f"{subject}_bool", "boolean"))
-    )
-
-
+# The 39 columns of the facility master sheet, from left to right.
 FACILITY_MASTER = DatasetSpec(
     "facility_master",
     (
         Field("facility_code", "bigint"),
-        *_texts("check_mark", "retail_data_sheet_name", "search_keyword_competitor_map"),
-        *_texts("facility_name", "po_level", "facility_category", "regional_office", "branch_office"),
-        *_texts("facility_address_raw", "inshop_store_name"),
-        *_texts("satellite", "satellite_parent_store", "satellite_code"),
-        *_texts("retail_store_1", "retail_store_2", "retail_store_3"),
-        *_texts("retail_internal_code_1", "retail_internal_code_2", "retail_internal_code_3"),
+        Field("check_mark"),
+        Field("retail_data_sheet_name"),
+        Field("search_keyword_competitor_map"),
+        Field("facility_name"),
+        Field("po_level"),
+        Field("facility_category"),
+        Field("regional_office"),
+        Field("branch_office"),
+        Field("facility_address_raw"),
+        Field("inshop_store_name"),
+        Field("satellite"),
+        Field("satellite_parent_store"),
+        Field("satellite_code"),
+        Field("retail_store_1"),
+        Field("retail_store_2"),
+        Field("retail_store_3"),
+        Field("retail_internal_code_1"),
+        Field("retail_internal_code_2"),
+        Field("retail_internal_code_3"),
         Field("has_ds_or_satellite"),
         Field("has_ds_or_satellite_bool", "boolean"),
-        *_marks("ds", "st", "retail", "rival_a", "rival_b", "rival_c"),
-        *_texts("facility_group", "notes", "facility_category_2", "business_floor_area", "tenant_count"),
+        Field("ds_flag"),
+        Field("ds_bool", "boolean"),
+        Field("st_flag"),
+        Field("st_bool", "boolean"),
+        Field("retail_flag"),
+        Field("retail_bool", "boolean"),
+        Field("rival_a_flag"),
+        Field("rival_a_bool", "boolean"),
+        Field("rival_b_flag"),
+        Field("rival_b_bool", "boolean"),
+        Field("rival_c_flag"),
+        Field("rival_c_bool", "boolean"),
+        Field("facility_group"),
+        Field("notes"),
+        Field("facility_category_2"),
+        Field("business_floor_area"),
+        Field("tenant_count"),
     ),
     header_row=2,
     key="facility_code",
@@ -103,7 +121,9 @@ FACILITY_STATISTICS = DatasetSpec(
     "facility_statistics",
     (
         Field("facility_code", "bigint"),
-        *_texts("facility_name", "facility_category", "facility_group"),
+        Field("facility_name"),
+        Field("facility_category"),
+        Field("facility_group"),
         Field("size_class", title="facility_category_2"),
         Field("floor_area_sqm", "quantity", "business_floor_area"),
         Field("tenant_count", "bigint"),
@@ -114,7 +134,7 @@ FACILITY_STATISTICS = DatasetSpec(
 )
 
 NAME_MAPPINGS = DatasetSpec(
-    "name_mappings", _texts("original_name", "mapped_name"), header_row=2, key="original_name"
+    "name_mappings", (Field("original_name"), Field("mapped_name")), header_row=2, key="original_name"
 )
 
 TRAFFIC_TOTALS = DatasetSpec(
@@ -165,13 +185,20 @@ DATE_MASTER = DatasetSpec(
     (
         Field("calendar_date", "date"),
         Field("year_month"),
-        *(Field(name, "bigint") for name in ("year_no", "month_no", "day_no")),
-        *(Field(name, "bigint") for name in ("week_number_yearly", "week_number_monthly")),
-        *_texts("weekday_name", "weekday_name_and_week_number_monthly", "weekday_holiday_weekend"),
+        Field("year_no", "bigint"),
+        Field("month_no", "bigint"),
+        Field("day_no", "bigint"),
+        Field("week_number_yearly", "bigint"),
+        Field("week_number_monthly", "bigint"),
+        Field("weekday_name"),
+        Field("weekday_name_and_week_number_monthly"),
+        Field("weekday_holiday_weekend"),
         Field("is_offday", "boolean"),
         Field("holiday_name"),
         Field("is_holiday", "boolean"),
-        *_texts("weekday_holiday_with_holiday", "date_type", "date_flag"),
+        Field("weekday_holiday_with_holiday"),
+        Field("date_type"),
+        Field("date_flag"),
     ),
     header_row=2,
     key="calendar_date",

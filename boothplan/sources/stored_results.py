@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.errors import InvalidInputError
@@ -57,10 +57,12 @@ class StoredResults:
         months = sorted({sheet.month_key for sheet in collect_small(uploaded, "month sheets")})
         if not months:
             return []
-        written = Observation()
-        results = _with_partition(long_results(current_month_rows(sheets)))
-        observed = results.observe(written, F.collect_set(PARTITION).alias("months"))
-        self.store.replace_partitions(TABLE, observed, [PARTITION])
-        self.store.empty_partitions(TABLE, [PARTITION], set(months) - set(written.get.get("months", ())))
+        # A mark goes with its folder. Where one is left after the write, the upload had no rows for the month.
+        stored = (month for month in months if files.exists(spark, f"{path}/{PARTITION}={month}"))
+        marks = {month: f"{path}/{PARTITION}={month}/_superseded" for month in stored}
+        for mark in marks.values():
+            files.touch(spark, mark)
+        self.store.replace_partitions(TABLE, _with_partition(long_results(current_month_rows(sheets))), [PARTITION])
+        self.store.empty_partitions(TABLE, [PARTITION], (month for month in marks if files.exists(spark, marks[month])))
         log.info("Replaced the months %s in %s", ", ".join(months), path)
         return months

@@ -84,7 +84,7 @@ NAMES = [f"Mall･{letter}" for letter in "abcdefghijklmnopqrstuvwx"] + [
 OFFICES = ["東", "東", "東", "西", "西", "a/b=c%", "..", " 東", "", "0", "#N/A", None]
 NUMBER_TEXTS = [
     *("1", "2", "3", " 4\u3000", "1,234", "1，5", "2.5", "-2.5", "+7", "2.49996", "007", "5\n", "1e3", ".5", "5."),
-    *("１２", "1" * 19, "未定", "#REF!", "", " ", "\u200b", None),
+    *("１２", "1" * 19, "未定", "#REF!", "", "\u00a0", "\u200b", None),
 ]
 CELL_TEXTS = [*NUMBER_TEXTS, "＠", "@", " 中止 ", "確認中\u3000", "なし", "\tなし", "不明"]
 SHEET_NAMES = ["2026.02", "202602 再", "2026年03月", "2026\n04", "2026.5", " 2026.06", "2026--07", "0001x99", "メモ", ""]
