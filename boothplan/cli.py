@@ -28,9 +28,9 @@ from boothplan.session import build_session
 from boothplan.sources.month_tables import combine_month_tables, load_month_file
 from boothplan.sources.queries import combine_monthly_actuals
 from boothplan.sources.refresh import MASTER_LOADS, OPTIONAL_MASTER_LOADS, refresh_sources
-from boothplan.sources.specs import DATASETS
+from boothplan.sources.specs import DATASETS, TRAFFIC_DAILY
 from boothplan.sources.store import Store
-from boothplan.sources.text_sheets import load_text_sheet
+from boothplan.sources.text_sheets import load_text_sheet, summarize_day_cells
 from boothplan.streaming.chain import IncrementalChain
 from boothplan.streaming.master_upserts import MasterUpsertStream
 from boothplan.streaming.month_uploads import MonthUploadStream
@@ -73,8 +73,11 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
 
 
 def load_csv(spark: SparkSession, args: Arguments) -> None:
-    """Replace a raw table by a sheet that was saved as CSV."""
-    load_text_sheet(args.path, DATASETS[args.dataset], Store(spark, args.target))
+    """Replace a raw table by a sheet that was saved as CSV. For sensor counts, show which days arrived."""
+    spec = DATASETS[args.dataset]
+    loaded = load_text_sheet(args.path, spec, Store(spark, args.target))
+    if spec is TRAFFIC_DAILY:
+        _show(summarize_day_cells(loaded.rows, spec))
 
 
 def load_month(spark: SparkSession, args: Arguments) -> None:

@@ -30,19 +30,27 @@ TOLERANCE = "0.000000001"
 FIXED_POINT_DECIMALS = 6
 
 
-def sensor_mean_pairs(traffic_daily: DataFrame) -> DataFrame:
-    """Per sensor row, the average that the sheet shows (``left``) and the one recomputed (``right``).
+def _nearest_double(total: Column, count: Column) -> Column:
+    """The double nearest to a quotient of whole numbers. A total that no double holds is divided in decimals."""
+    in_decimals = (total.cast("decimal(19,0)") / count.cast("bigint")).cast("double")
+    return F.when(F.abs(total) > 2**53, in_decimals).otherwise(F.try_divide(total, count))
+
 
-    The sum is a whole number, so a single division gives the double nearest to the exact mean.
-    """
+def sensor_mean_pairs(traffic_daily: DataFrame) -> DataFrame:
+    """Per sensor row, the average that the sheet shows (``left``) and the one recomputed exactly (``right``)."""
     counts = F.array_compact(DayColumns.of(traffic_daily, "bigint").cells())
     rows = traffic_daily.where(is_finite("annual_avg")).select(
         "facility_code", "facility_name", F.col("annual_avg").alias("left"), counts.alias("counts")
     )
-    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda partial, count: partial + count)
+    mean = F.aggregate(
+        "counts",
+        F.lit(0).cast("bigint"),
+        lambda total, count: total + count,
+        lambda total: _nearest_double(total, F.size("counts")),
+    )
     # As a generator of zero or one rows, the mean is computed once. A filter on it would repeat the work.
-    mean = F.explode(F.array_compact(F.array(F.try_divide(total, F.size("counts")))))
-    return rows.withColumn("right", mean).drop("counts").withColumn("ulp_distance", ulp_distance("left", "right"))
+    pairs = rows.withColumn("right", F.explode(F.array_compact(F.array(mean)))).drop("counts")
+    return pairs.withColumn("ulp_distance", ulp_distance("left", "right"))
 
 
 def keyed_value_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -54,7 +62,7 @@ def keyed_value_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], va
 
 
 def divergence_summary(pairs: DataFrame) -> DataFrame:
-    """Count, mean, extremes and median of each of the :data:`MEASURES`."""
+    """Count, mean, extremes and median of each of the :data:`MEASURES`. ``pairs`` is read twice."""
     stacked = ", ".join(f"'{name}', {value}" for name, value in MEASURES.items())
     values = pairs.selectExpr(f"stack({len(MEASURES)}, {stacked}) AS (measure, value)")
     names = frame_of(pairs.sparkSession, zip(MEASURES), "measure string")

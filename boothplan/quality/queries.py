@@ -82,7 +82,7 @@ def _sensor_mean_pairs(spark: SparkSession, source: str) -> DataFrame:
 
 def float_divergence_summary(spark: SparkSession, source: str) -> DataFrame:
     """How far the yearly averages in the traffic sheet lie from recomputed ones, down to the last bit."""
-    return divergence.divergence_summary(_sensor_mean_pairs(spark, source))
+    return divergence.divergence_summary(materialize(_sensor_mean_pairs(spark, source), "mean-pairs"))
 
 
 def float_step_histogram(spark: SparkSession, source: str) -> DataFrame:

@@ -49,6 +49,12 @@ def test_a_loaded_table_can_be_queried(tmp_path, target):
     assert_rows(target.read("cpa_by_facility"), [("北･館", 1500.0)])
 
 
+def test_loading_sensor_counts_shows_their_days(tmp_path, target, capsys):
+    (tmp_path / "sensors.csv").write_text("施設コード,施設名,2025/4/1,2025/4/2\n1,北館,,7\n", encoding="utf-8")
+    assert main(["load-csv", "traffic_daily", str(tmp_path / "sensors.csv"), "--target", target.root]) == 0
+    assert "2025-04-02|2025-04-02" in capsys.readouterr().out
+
+
 def test_commands_write_their_tables(awkward, target):
     folders = ["--source", awkward, "--target", target.root]
     assert main(["refresh", *folders, "--update-masters", "--optional-masters"]) == 0

@@ -44,6 +44,15 @@ def test_two_engines_are_compared_by_key_down_to_the_last_bit(spark):
     assert_rows(divergence.worst_pairs(pairs), [(1, 1, 0.1 + 0.2, 0.3, 1)])
 
 
+def test_recomputed_mean_is_the_nearest_double_even_for_huge_counts(spark):
+    counts = [(2**55 + step, 1, 0) for step in range(40)] + [(1, 1, 0)]
+    schema = """facility_code int, facility_name string, annual_avg double,
+        d_2025_04_01 long, d_2025_04_02 long, d_2025_04_03 long"""
+    traffic = frame_of(spark, [(code, "", 0.0, *row) for code, row in enumerate(counts)], schema)
+    recomputed = divergence.sensor_mean_pairs(traffic).select("facility_code", "right")
+    assert_rows(recomputed, [(code, sum(row) / 3) for code, row in enumerate(counts)])
+
+
 def test_one_table_or_check_can_be_chosen(spark, awkward):
     assert_rows(queries.reconcile_masters(spark, awkward, only="target_cpa").select("table_name"), [("target_cpa",)])
     one_check = queries.mean_divergence_checks(spark, awkward, only="actual_mean")
