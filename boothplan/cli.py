@@ -25,8 +25,8 @@ from boothplan.plans.settings import DEFAULT_SETTINGS, PlanMonth, PlanSettings
 from boothplan.quality.queries import reconcile_masters, source_tests
 from boothplan.quality.reconcile import TablePair, choose_pairs, reconcile_tables
 from boothplan.session import build_session
-from boothplan.sources.month_tables import combine_month_tables, load_month_file
-from boothplan.sources.queries import combine_monthly_actuals
+from boothplan.sources.month_tables import combine_month_tables, load_month_file, load_month_tables
+from boothplan.sources.queries import merge_month_uploads
 from boothplan.sources.refresh import MASTER_LOADS, OPTIONAL_MASTER_LOADS, refresh_sources
 from boothplan.sources.specs import DATASETS, TRAFFIC_DAILY
 from boothplan.sources.store import Store
@@ -83,12 +83,16 @@ def load_csv(spark: SparkSession, args: Arguments) -> None:
 def load_month(spark: SparkSession, args: Arguments) -> None:
     """Replace one month by a result sheet that was saved as CSV, and rebuild the long results table."""
     load_month_file(args.path, args.sheet_name, Store(spark, args.target))
-    combine_month_tables(Store(spark, args.target))
+    combine_month_tables(Store(spark, args.target), args.drop_other_months)
 
 
 def load_results(spark: SparkSession, args: Arguments) -> None:
-    """Replace the months of all uploaded result sheets, and rebuild the long results table."""
-    combine_monthly_actuals(spark, args.source, args.target)
+    """Replace the months of all uploaded result sheets, and rebuild the long results table or merge into it."""
+    if args.merge:
+        merge_month_uploads(spark, args.source, args.target)
+    else:
+        load_month_tables(Store(spark, args.source).read("result_sheets"), Store(spark, args.target))
+        combine_month_tables(Store(spark, args.target), args.drop_other_months)
 
 
 def build(spark: SparkSession, args: Arguments) -> None:
@@ -196,11 +200,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("dataset", choices=DATASETS)
     options.add_argument("path")
 
+    dropping = {"action": "store_true", "help": "drop stored results that have no month table"}
     options = command(load_month, "target")
     options.add_argument("sheet_name", help="such as 2026.05")
     options.add_argument("path")
+    options.add_argument("--drop-other-months", **dropping)
 
-    command(load_results, "source", "target")
+    options = command(load_results, "source", "target").add_mutually_exclusive_group()
+    options.add_argument("--merge", action="store_true", help="keep the stored results of all other months")
+    options.add_argument("--drop-other-months", **dropping)
 
     options = command(build, "source", "target")
     options.add_argument("--resume", action="store_true", help="keep the tables that are up to date")

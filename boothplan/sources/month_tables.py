@@ -88,16 +88,30 @@ def _long_rows(wide: DataFrame, month: str) -> DataFrame:
     return cells.withColumn("source_sheet_name", F.lit(month))
 
 
-def combine_month_tables(store: Store) -> LoadedTable:
+def _refuse_to_lose_results(store: Store, months: list[str]) -> None:
+    if not store.exists(stored_results.TABLE):
+        return
+    sheets = store.read(stored_results.TABLE).select("source_sheet_name")
+    if orphan := sheets.where(~F.col("source_sheet_name").isin(months)).first():
+        raise InvalidInputError(
+            f"{store.path(stored_results.TABLE)} holds results of '{orphan[0]}', which has no month table. "
+            "Merge the uploads into it instead, or allow other months to be dropped."
+        )
+
+
+def combine_month_tables(store: Store, drop_other_months: bool = False) -> LoadedTable:
     """Replace the long results table by the cleansed cells of all month tables in ``store``.
 
-    The month tables are only read, so they stay loaded if this fails.
+    The month tables are only read, so they stay loaded if this fails. It does fail if stored results have no month
+    table and would be lost, unless ``drop_other_months`` allows that.
     """
     tables = store.names(MONTH_RESULTS.table + "[0-9]" * 6)
     if not tables:
         raise MissingInputError(f"{store.root} holds no table named {MONTH_RESULTS.table}YYYYMM.")
     if unfinished := [table for table in tables if not store.is_complete(table)]:
         raise InvalidInputError(f"The load of {', '.join(unfinished)} did not finish. Load it again.")
+    if not drop_other_months:
+        _refuse_to_lose_results(store, [month_of(table) for table in tables])
     cells = union_all(_long_rows(store.read(table), month_of(table)) for table in tables)
     combined = stored_results.StoredResults(store).replace(cleanse_cells(cells).select(*RESULT_COLUMNS))
     return count_back(store, stored_results.TABLE, combined)

@@ -59,6 +59,7 @@ def test_commands_write_their_tables(awkward, target):
     folders = ["--source", awkward, "--target", target.root]
     assert main(["refresh", *folders, "--update-masters", "--optional-masters"]) == 0
     assert main(["load-results", *folders]) == 0
+    assert main(["load-results", *folders, "--merge"]) == 0
     assert main(["split", "facility_master", *folders]) == 0
     assert main(["stream", "chain", *folders]) == 0
     written = {"facility_statistics", "results", "facility_actuals", "office_sheets", "results_mart"}

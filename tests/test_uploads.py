@@ -64,9 +64,16 @@ def test_merging_in_place_needs_a_table_that_is_partitioned_by_month(spark, tmp_
         queries.merge_month_uploads(spark, folder, folder + "/")
     assert Store(spark, folder).read("facility_actuals").count() == 1
 
+
+def test_combining_does_not_silently_drop_months_that_were_merged(spark, tmp_path):
+    folder = write_tables(tmp_path, result_sheets=[sheet_row(1, "2026.04", 1, {"2026/4/1": "4"})])
     queries.combine_monthly_actuals(spark, folder, folder)
     write_tables(tmp_path, result_sheets=[sheet_row(1, "2026.05", 1, {"2026/5/1": "5"})])
-    assert_rows(queries.merge_month_uploads(spark, folder, folder).select("actual_value"), [(4,), (5,)])
+    merged = queries.merge_month_uploads(spark, folder, folder)
+    with pytest.raises(InvalidInputError, match="'202605', which has no month table"):
+        combine_month_tables(Store(spark, folder))
+    assert_rows(merged.select("actual_value"), [(4,), (5,)])
+    assert combine_month_tables(Store(spark, folder), drop_other_months=True).row_count == 1
 
 
 def test_refresh_leaves_the_masters_alone_unless_asked(spark, awkward, target):
