@@ -1,7 +1,7 @@
 """Column expressions: the scalar rules for text, numbers, dates and sheet cells."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,12 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def constant_array(values: Iterable[str | None], element_type: str) -> Column:
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row, however often ``use`` refers to it inside array functions."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def constant_array(values: Iterable[str | int | None], element_type: str) -> Column:
     """A long array constant. As one JSON text, it costs the planner one node instead of one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

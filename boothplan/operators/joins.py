@@ -1,17 +1,20 @@
 """Joins for hot keys, grids and date ranges. All of them are equi-joins or need no join at all."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from boothplan.functions import quoted
-from boothplan.operators.small import broadcast_if_small, small_copy
+from boothplan.functions import constant_array, quoted
+from boothplan.operators.small import MAX_SMALL_ROWS, broadcast_if_small, small_copy
+from boothplan.scratch import materialize
 from boothplan.session import shuffle_partitions
 
 MAX_INLINED_MEMBERS = 1_000
-SALTS = 8
+MIN_SALTS = 8
+_SLOTS_PER_TASK = 16
 
 
 def partitioned(lookup: DataFrame) -> DataFrame:
@@ -23,6 +26,12 @@ def partitioned(lookup: DataFrame) -> DataFrame:
     return lookup.hint("shuffle_hash")
 
 
+def stored_lookup(lookup: DataFrame, purpose: str) -> DataFrame:
+    """Compute a join side of fixed-width rows once. It is broadcast if it counts few rows, else partitioned."""
+    stored = materialize(lookup, purpose)
+    return F.broadcast(stored) if stored.count() <= MAX_SMALL_ROWS else partitioned(stored)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give every row the figures of its group; null is a key like any other.
 
@@ -34,14 +43,40 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(aliases), F.expr(same_group), how).drop(*aliases.values())
 
 
+def salt_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread every key. The root balances a hot key's share against the lookup's copies."""
+    return max(MIN_SALTS, math.isqrt(shuffle_partitions(spark)))
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
     """An inner or left join that deals each key's rows out to several tasks, by a hash of ``spread_by``.
 
     The lookup is repeated once per salt, so it should be much the smaller side. Adaptive execution splits
     further whatever is still too large.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return _join_with_salts(rows, lookup, key, how, spread_by, F.lit(salt_count(rows.sparkSession)))
+
+
+def join_balanced(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str]) -> DataFrame:
+    """Like :func:`join_salted`, but each key gets as many salts as it has tasks' worth of rows.
+
+    Ordinary keys are not repeated, so the lookup may be as large as ``rows``. The sizes come from a histogram
+    of hashed keys, for which ``rows`` is read once more: materialize it first if it is costly.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    slots = tasks * _SLOTS_PER_TASK
+    slot = F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+    sizes = dict(rows.groupBy(slot).count().collect())
+    fair_share = max(1, sum(sizes.values()) / tasks)
+    salts = constant_array((math.ceil(sizes.get(number, 1) / fair_share) for number in range(slots)), "int")
+    return _join_with_salts(rows, lookup, key, how, spread_by, F.get(salts, slot))
+
+
+def _join_with_salts(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str], salts: Column
+) -> DataFrame:
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(partitioned(repeated), [key, "_salt"], how).drop("_salt")
 
 

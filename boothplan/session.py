@@ -1,6 +1,8 @@
 """The Spark session that the jobs are tuned for."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +48,10 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where it lies here, if it was not installed or shipped."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
