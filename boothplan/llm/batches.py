@@ -23,6 +23,11 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def look_up(table: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """``table[data]`` for a table of 256 one-byte values, without first widening every byte to an index."""
+    return np.frombuffer(bytearray(data).translate(table.tobytes()), table.dtype)
+
+
 DIGITS = b"0123456789"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -106,7 +111,7 @@ class TextBytes:
 
     def alphanumeric(self) -> np.ndarray:
         """Which bytes belong to letters and digits: all beyond ASCII do, but for the main blocks of punctuation."""
-        mask = _IS_ALPHANUMERIC.take(self.data)
+        mask = look_up(_IS_ALPHANUMERIC, self.data)
         latin_signs = np.flatnonzero(self.data == 0xC2)
         wide = np.flatnonzero(self.data >> 1 == 0xE2 >> 1)
         general_and_cjk_signs = wide[self.data[wide + 1] == 0x80]

@@ -10,11 +10,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boothplan.llm.batches import TextBytes, ranges, runs
+from boothplan.llm.batches import TextBytes, bounds_of, ranges, runs
 
 BUCKETS = 1 << 18
 K1 = 1.2
 B = 0.75
+_COMMON_SHARE = 1 / 16
 _TERM_BITS = 40
 _TERM_MASK = (1 << _TERM_BITS) - 1
 
@@ -56,34 +57,33 @@ class CorpusStatistics:
 
 
 class ShardIndex:
-    """An inverted index of one shard, queried with whole documents of that shard."""
+    """An inverted index of one shard, queried with whole documents of that shard.
+
+    A common term's postings are kept as one weight per row, which is faster to add up than a long list.
+    """
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
         terms = Terms(texts)
         rows, hashes, counts = terms.frequencies()
         damping = K1 * (1 - B + B * terms.lengths / statistics.mean_length)
         weights = statistics.inverse_frequency[hashes % BUCKETS] * counts * (K1 + 1) / (counts + damping[rows])
-        weighty = weights > 0
-        rows, hashes, weights = rows[weighty], hashes[weighty], weights[weighty]
-
-        by_term = np.argsort(hashes)
-        opens_list = np.diff(hashes[by_term], prepend=-1) != 0
+        codes = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.int64)
+        is_common = np.bincount(codes) > len(texts) * _COMMON_SHARE
+        common, rare = np.flatnonzero(is_common[codes]), np.flatnonzero(~is_common[codes])
+
+        common_codes = (np.cumsum(is_common) - 1)[codes[common]]
+        self._common_postings = np.zeros((is_common.sum(), len(texts)), np.float32)
+        self._common_postings[common_codes, rows[common]] = weights[common]
+        by_term = np.sort(codes[rare] << 32 | rare) & (1 << 32) - 1
         self._posted_rows, self._posted_weights = rows[by_term], weights[by_term]
-        self._list_bounds = np.append(np.flatnonzero(opens_list), len(rows))
-        self._lists = np.empty(len(rows), np.int64)
-        self._lists[by_term] = np.cumsum(opens_list) - 1
-        self._row_bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+        self._list_bounds = bounds_of(np.bincount(codes[rare]))
+        later_rows = np.arange(1, len(texts))
+        self._common_terms = np.split(common_codes, np.searchsorted(rows[common], later_rows))
+        self._rare_terms = np.split(codes[rare], np.searchsorted(rows[rare], later_rows))
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every row for the query made of all distinct terms of row ``seed``."""
-        lists = self._lists[self._row_bounds[seed] : self._row_bounds[seed + 1]]
-        starts = self._list_bounds[lists]
-        postings = ranges(starts, self._list_bounds[lists + 1] - starts)
-        found = np.bincount(self._posted_rows[postings], self._posted_weights[postings], len(self._row_bounds) - 1)
-        return found.astype(np.float64, copy=False)
-
-    def forget(self, used: np.ndarray) -> None:
-        """Drop the postings of used rows, so that later queries skip them. They can still be seeds."""
-        kept = ~used[self._posted_rows]
-        self._list_bounds = np.concatenate([[0], np.cumsum(kept)])[self._list_bounds]
-        self._posted_rows, self._posted_weights = self._posted_rows[kept], self._posted_weights[kept]
+        by_common = self._common_postings[self._common_terms[seed]].sum(axis=0)
+        starts = self._list_bounds[self._rare_terms[seed]]
+        postings = ranges(starts, self._list_bounds[self._rare_terms[seed] + 1] - starts)
+        return by_common + np.bincount(self._posted_rows[postings], self._posted_weights[postings], len(by_common))

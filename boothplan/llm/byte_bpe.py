@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from boothplan.llm.batches import TextBytes, ranges, slices_of
+from boothplan.llm.batches import TextBytes, bounds_of, ranges, slices_of
 
 # How byte-level BPE splits a text before merging.
 _PRE_TOKEN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
@@ -49,11 +49,32 @@ def _word_bounds(text: TextBytes) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _encode_by_words(texts: pa.Array, engine: tiktoken.Encoding) -> list[np.ndarray]:
+    """Encode the distinct words in one call, with a separator after each, and gather their ids for the texts."""
+    text = TextBytes(texts, terminator=b"")
+    word_bounds = _word_bounds(text)
+    words = slices_of(text.data, word_bounds, pa.string()).dictionary_encode()
+    separated = TextBytes(words.dictionary, _SEPARATOR.encode()).data.tobytes().decode()
+    listed = engine.encode_to_numpy(separated, allowed_special="all")
+    starts = np.append(0, np.flatnonzero(listed == engine.max_token_value) + 1)
+    used = words.indices.to_numpy()
+    sizes = np.diff(starts)[used] - 1
+    ids, cuts = listed[ranges(starts[used], sizes)], bounds_of(sizes)[np.searchsorted(word_bounds, text.bounds)]
+    return [ids[start:end] for start, end in zip(cuts[:-1], cuts[1:])]
+
+
 class BatchEncoder:
     """Encodes batches of texts by a ``tokenizers`` JSON definition. Engines are built where they are first used."""
 
     def __init__(self, definition: str):
+        parsed, byte_of = json.loads(definition), _byte_of_symbol()
+        added = [token["content"] for token in parsed["added_tokens"]]
+        vocabulary = parsed["model"]["vocab"] if _is_plain_byte_level(parsed) else {}
         self._definition = definition
+        self._unusual = "|".join([_UNUSUAL, *(rf"\Q{token}\E" for token in added)])
+        self._ranks = {
+            token.translate(byte_of).encode("latin-1"): rank for token, rank in vocabulary.items() if token not in added
+        }
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -63,37 +84,19 @@ class BatchEncoder:
         return tokenizer
 
     @cached_property
-    def _shortcut(self) -> tuple[tiktoken.Encoding | None, str]:
-        """The fast engine, and a pattern for the texts that it must leave to the general one."""
-        definition = json.loads(self._definition)
-        if not _is_plain_byte_level(definition):
-            return None, ""
-        vocabulary, byte_of = definition["model"]["vocab"], _byte_of_symbol()
-        added = {token["content"] for token in definition["added_tokens"]}
-        ranks = {token.translate(byte_of).encode("latin-1"): vocabulary[token] for token in vocabulary.keys() - added}
-        separator = {_SEPARATOR: max(vocabulary.values()) + 1}
-        engine = tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=separator)
-        return engine, "|".join([_UNUSUAL, *(rf"\Q{token}\E" for token in added)])
+    def _shortcut(self) -> tiktoken.Encoding:
+        separator = {_SEPARATOR: max(self._ranks.values()) + 1}
+        return tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=self._ranks, special_tokens=separator)
+
+    def _encode_one(self, text: pa.Scalar) -> np.ndarray:
+        return np.array(self._general.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text as unsigned 32-bit numbers, without any added at its start or end."""
-        engine, unusual_pattern = self._shortcut
-        unusual = pc.match_substring_regex(texts, unusual_pattern)
-        ids = self._encode_by_words(pc.if_else(unusual, "", texts), engine) if engine else [None] * len(texts)
+        if not self._ranks:
+            return list(map(self._encode_one, texts))
+        unusual = pc.match_substring_regex(texts, self._unusual)
+        ids = _encode_by_words(pc.if_else(unusual, "", texts), self._shortcut)
         for row in pc.indices_nonzero(unusual).to_pylist():
-            ids[row] = np.array(self._general.encode(texts[row].as_py(), add_special_tokens=False).ids, np.uint32)
+            ids[row] = self._encode_one(texts[row])
         return ids
-
-    @staticmethod
-    def _encode_by_words(texts: pa.Array, engine: tiktoken.Encoding) -> list[np.ndarray]:
-        text = TextBytes(texts, terminator=b"")
-        bounds = _word_bounds(text)
-        words = slices_of(text.data, bounds, pa.string()).dictionary_encode()
-        listed = TextBytes(words.dictionary, _SEPARATOR.encode()).data.tobytes().decode()
-        listed_ids = engine.encode_to_numpy(listed, allowed_special="all")
-        ends = np.flatnonzero(listed_ids == engine.max_token_value)
-        sizes = np.diff(ends, prepend=-1) - 1
-        used = words.indices.to_numpy()
-        ids = listed_ids[ranges((ends - sizes)[used], sizes[used])]
-        cuts = np.concatenate([[0], np.cumsum(sizes[used])])[np.searchsorted(bounds, text.bounds)]
-        return [ids[start:end] for start, end in zip(cuts[:-1], cuts[1:])]

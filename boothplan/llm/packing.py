@@ -29,7 +29,6 @@ _TALLIES = ("with_term", "documents", "terms", "bytes")
 # What a document weighs besides its text, which bounds the rows of a shard of very short ones.
 _ROW_BYTES = 256
 _SEQUENCE_BITS = 32
-_QUERIES_BETWEEN_PURGES = 256
 
 
 def _tally_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,17 +72,13 @@ def _place(docs: DataFrame, bucket_bytes: np.ndarray) -> Column:
 
 def fill_windows(index: ShardIndex, lengths: np.ndarray, window: int) -> list[int]:
     """The rows of a shard in the order in which they fill windows. Equal scores go to the earlier row."""
-    order, used = [], np.zeros(len(lengths), bool)
-    room = queries = 0
+    order, used, room = [], np.zeros(len(lengths), bool), 0
     while len(order) < len(lengths):
         if room == 0:
             order.append(int(used.argmin()))
             used[order[-1]] = True
             room -= lengths[order[-1]]
         else:
-            queries += 1
-            if queries % _QUERIES_BETWEEN_PURGES == 0:
-                index.forget(used)
             scores = np.where(used, -1, index.scores(order[-1]))
             while room > 0 and len(order) < len(lengths):
                 best = int(scores.argmax())
