@@ -70,7 +70,8 @@ def _decisions(grams: DataFrame) -> DataFrame:
 
 def _weigh_levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
     """The nodes of each depth from the root on. ``own`` is the share of its weight that a node's estimate has."""
-    leaves = decisions.groupBy("node").agg(F.expr("sum(count * (1 - bit)) AS zeros"), F.expr("sum(count * bit) AS ones"))
+    counts = F.expr("sum(count * (1 - bit)) AS zeros"), F.expr("sum(count * bit) AS ones")
+    leaves = decisions.groupBy("node").agg(*counts)
     levels = [leaves.withColumns({"weighted": _log_estimate(), "own": F.lit(1.0)})]
     for level in reversed(range(depth)):
         nodes = levels[0].groupBy(_ancestor(level).alias("node")).agg(

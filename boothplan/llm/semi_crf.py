@@ -88,7 +88,8 @@ class SemiCrf:
         log_total = after_end[0, 0]
         around = begun[firsts, :, segments.lines] + after_end[firsts + segments.sizes, :, segments.lines]
         pairs = ended[:longest, :, None] + transitions + after_start[:longest, None] - log_total
-        return np.exp(around + scores - log_total[segments.lines, None]), np.exp(np.maximum(pairs, -50)).sum(axis=(0, 3))
+        chances = np.exp(around + scores - log_total[segments.lines, None])
+        return chances, np.exp(np.maximum(pairs, -50)).sum(axis=(0, 3))
 
     @classmethod
     def fit(cls, examples: Sequence[Example], epochs: int = 3, rate: float = 1.0) -> "SemiCrf":
