@@ -1,5 +1,7 @@
 """The few questions that jobs ask of the file system, put to whichever one Spark uses for the path."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -53,3 +55,12 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+@contextmanager
+def marked_until_done(spark: SparkSession, path: str) -> Iterator[None]:
+    """Write a marker file and take it away after the block. If the block fails or the job dies, it stays."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+    yield
+    file_system.delete(location, False)

@@ -45,10 +45,13 @@ class Store:
         """Whether there is such a table, whoever wrote it."""
         return files.exists(self.spark, self.path(name))
 
+    def marker(self, name: str, activity: str) -> str:
+        """Where the file lies that says an activity on a table has begun and not ended."""
+        return f"{self.root}/_{name}.{activity}"
+
     def is_complete(self, name: str) -> bool:
-        """Whether the table exists and its last full write ran to the end."""
-        path = self.path(name)
-        return files.is_file(self.spark, path) or files.exists(self.spark, f"{path}/_SUCCESS")
+        """Whether the table exists, and no full write of ours was left unfinished. Other tools' tables count."""
+        return self.exists(name) and not files.exists(self.spark, self.marker(name, "replacing"))
 
     def modified_ms(self, name: str) -> int:
         """When the table last changed, or 0 if it does not exist."""
@@ -64,6 +67,13 @@ class Store:
         """Read a table that may not have received any rows yet."""
         return self.read(name, schema) if self.exists(name) else frame_of(self.spark, [], schema)
 
+    def read_partitions(self, name: str, schema: str, column: str, values: Iterable[str]) -> DataFrame:
+        """Read the folders of some plain values of the first partition column, without listing any others."""
+        folders = (f"{self.path(name)}/{column}={value}" for value in values)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*present) if present else frame_of(self.spark, [], schema)
+
     def read_as_stored(self, name: str) -> DataFrame:
         """Read a table with all the columns that its files have, declared or not."""
         return self.spark.read.parquet(self.path(name))
@@ -82,7 +92,8 @@ class Store:
 
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a table in full and return it as read back."""
-        self._overwrite(name, frame, partition_by, "static")
+        with files.marked_until_done(self.spark, self.marker(name, "replacing")):
+            self._overwrite(name, frame, partition_by, "static")
         stored = self.read(name, frame.schema)
         return stored.select(*map(quoted, frame.columns)) if partition_by else stored
 
@@ -90,20 +101,23 @@ class Store:
         """Replace the partitions for which ``frame`` has rows. They are swapped in once all are written."""
         self._overwrite(name, frame, partition_by, "dynamic")
 
-    def empty_partitions(self, name: str, partition_by: Sequence[str], values: Iterable[str]) -> None:
-        """Replace by no rows the partitions that have one of ``values`` in the first partition column."""
-        first, *others = partition_by
+    def empty_partitions(self, name: str, partition_by: Sequence[str], values: Iterable[str], *within: str) -> None:
+        """Replace by no rows the partitions that have one of ``values`` in the first partition column.
+
+        ``within`` fixes the values of leading partition columns, and ``values`` then apply to the next one.
+        """
+        fixed, others = partition_by[: len(within) + 1], partition_by[len(within) + 1 :]
         values = list(values)
-        if not values or not files.matching(self.spark, f"{self.path(name)}/{first}=*"):
+        if not values or not files.matching(self.spark, f"{self.path(name)}/{fixed[0]}=*"):
             return
-        no_rows = frame_of(self.spark, [], self.read_as_stored(name).drop(first).schema)
-        reader = self.spark.read.schema(no_rows.withColumn(first, F.lit("")).schema)
+        no_rows = frame_of(self.spark, [], self.read_as_stored(name).drop(*fixed).schema)
+        reader = self.spark.read.schema(no_rows.withColumns(dict.fromkeys(fixed, F.lit(""))).schema)
         view = f"boothplan_{uuid.uuid4().hex}"
         reader.option("partitionOverwriteMode", "static").parquet(self.path(name)).createTempView(view)
-        partition = ", ".join([f"{first} = :value", *others])
+        partition = ", ".join([*(f"{column} = :{column}" for column in fixed), *others])
         try:
             for value in values:
                 statement = f"INSERT OVERWRITE {view} PARTITION ({partition}) SELECT * FROM {{no_rows}}"
-                self.spark.sql(statement, {"value": value}, no_rows=no_rows)
+                self.spark.sql(statement, dict(zip(fixed, (*within, value), strict=True)), no_rows=no_rows)
         finally:
             self.spark.catalog.dropTempView(view)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from boothplan.errors import InvalidInputError
 from boothplan.functions.text import full_match
-from boothplan.operators.small import collect_small
 from boothplan.sources import files
 from boothplan.sources.result_sheets import current_month_rows, long_results, month_sheet_rows
 from boothplan.sources.schemas import RESULT_COLUMNS
@@ -37,9 +36,12 @@ class StoredResults:
         return self.store.replace(TABLE, _with_partition(results), [PARTITION]).drop(PARTITION)
 
     def create_if_missing(self, source: Store) -> None:
-        """Start the table as a copy of the source's, unless it is that table or an earlier copy was finished."""
-        if not (self.store.is_complete(TABLE) or files.is_same(source.spark, source.root, self.store.root)):
-            self.replace(source.read(TABLE))
+        """Start the table as a copy of the source's. Of existing tables, only a copy that was cut short is replaced."""
+        copying = self.store.marker(TABLE, "copying")
+        if not self.store.exists(TABLE) or files.exists(source.spark, copying):
+            results = source.read(TABLE)
+            with files.marked_until_done(source.spark, copying):
+                self.replace(results)
 
     def read(self) -> DataFrame:
         """All result rows."""
@@ -53,8 +55,9 @@ class StoredResults:
         spark, path = self.store.spark, self.store.path(TABLE)
         if files.is_file(spark, path) or files.matching(spark, f"{path}/*.parquet"):
             raise InvalidInputError(f"{path} is not partitioned by month. Merge into another target folder.")
-        uploaded = month_sheet_rows(sheets.select("sheet_name").distinct())
-        months = sorted({sheet.month_key for sheet in collect_small(uploaded, "month sheets")})
+        # A month key has six digits, which bounds this list however many sheets there are.
+        uploaded = month_sheet_rows(sheets.select("sheet_name").distinct()).select("month_key").distinct()
+        months = sorted(month.month_key for month in uploaded.collect())
         if not months:
             return []
         # A mark goes with its folder. Where one is left after the write, the upload had no rows for the month.
