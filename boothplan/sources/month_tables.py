@@ -2,12 +2,12 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from boothplan.concurrency import map_concurrently
 from boothplan.errors import InvalidInputError, MissingInputError
-from boothplan.functions import constant_array, quoted
+from boothplan.functions import quoted
 from boothplan.functions.dates import parse_date
 from boothplan.operators.joins import join_groups
 from boothplan.operators.reshape import DayColumns, day_column_names, union_all
@@ -38,37 +38,34 @@ def _current_layouts(sheets: DataFrame) -> DataFrame:
     )
 
 
-def _wide_rows(sheets: DataFrame, layouts: DataFrame, day_names: list[str]) -> DataFrame:
-    """The typed rows that have one of the layouts, with each day cell in the column of its name."""
-    positions = F.transform(
-        constant_array(day_names, "string"), lambda name: F.array_position("day_names", name).cast("int")
-    )
+def _current_rows(sheets: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The typed rows that have one of the layouts. Their ``cells`` follow the ``month_days`` of their month."""
+    positions = F.transform("month_days", lambda name: F.array_position("day_names", name).cast("int"))
+    placements = broadcast_if_small(layouts.select(*_LAYOUT_KEYS, "month_key", positions.alias("positions")))
     cells = F.transform("positions", lambda position: F.when(position > 0, F.elt(position, *DAY_CELL_COLUMNS)))
-    placed = join_groups(sheets, layouts.select(*_LAYOUT_KEYS, positions.alias("positions")), _LAYOUT_KEYS, "inner")
+    placed = join_groups(sheets, placements, _LAYOUT_KEYS, "inner")
     texts = placed.withColumnsRenamed({"start_text": "start_date", "end_text": "end_date"})
-    return (
-        apply_spec(texts, MONTH_RESULTS)
-        .select("row_id", *(field.name for field in MONTH_RESULTS.fields), cells.alias("cells"))
-        .selectExpr("* EXCEPT (cells)", *(f"get(cells, {n}) AS {quoted(name)}" for n, name in enumerate(day_names)))
-    )
+    fields = (field.name for field in MONTH_RESULTS.fields)
+    return apply_spec(texts, MONTH_RESULTS).select("month_key", "row_id", *fields, cells.alias("cells"))
 
 
 def load_month_tables(sheets: DataFrame, target: Store) -> list[LoadedTable]:
-    """Replace each uploaded month's table by its latest upload. Day cells stay as typed."""
-    layouts = materialize(_current_layouts(sheets), "sheet-layouts")
-    per_month = (
-        layouts.select("month_key", "sheet_name", F.explode_outer("day_names").alias("day_name"))
-        .groupBy("month_key")
-        .agg(F.collect_set("sheet_name").alias("sheet_names"), F.collect_set("day_name").alias("day_names"))
-    )
-    months = sorted(collect_small(per_month, "uploaded months"))
+    """Replace each uploaded month's table by its latest upload. Day cells stay as typed.
+
+    The sheets are typed once and filed by month, and each month's table is cut from its own folder.
+    """
+    all_names = F.flatten(F.collect_set("day_names").over(Window.partitionBy("month_key")))
+    month_days = F.array_sort(F.array_compact(F.array_distinct(all_names)))
+    layouts = materialize(_current_layouts(sheets).withColumn("month_days", month_days), "sheet-layouts")
+    months = sorted(collect_small(layouts.select("month_key", "month_days").distinct(), "uploaded months"))
     if not months:
         raise MissingInputError("No uploaded sheet is named after a month, such as 202605 or 2026.05.")
-    joinable = broadcast_if_small(layouts)
+    scratch = Store.for_output(target.spark, None, "current-rows")
+    filed = scratch.replace("by_month", _current_rows(sheets, layouts), ["month_key"])
 
     def load(month: Row) -> LoadedTable:
-        # Unlike the derived month key, the sheet names reach the scan and skip the other months' files.
-        rows = _wide_rows(sheets.where(F.col("sheet_name").isin(month.sheet_names)), joinable, sorted(month.day_names))
+        days = (f"cells[{n}] AS {quoted(name)}" for n, name in enumerate(month.month_days))
+        rows = filed.where(F.col("month_key") == month.month_key).selectExpr("* EXCEPT (month_key, cells)", *days)
         return load_raw_table(target, MONTH_RESULTS.table + month.month_key, rows)
 
     return map_concurrently(target.spark, load, months)

@@ -2,7 +2,7 @@
 
 import csv
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from boothplan.errors import InvalidInputError, MissingInputError
@@ -10,7 +10,7 @@ from boothplan.functions import quoted
 from boothplan.functions.dates import parse_date
 from boothplan.functions.text import UNICODE_WHITE_SPACE
 from boothplan.operators.reshape import DayColumns, day_column_names
-from boothplan.operators.small import collect_small, frame_of
+from boothplan.operators.small import broadcast_if_small, frame_of
 from boothplan.sources.loading import LoadedTable, apply_spec, load_raw_table
 from boothplan.sources.specs import PARSERS, DatasetSpec
 from boothplan.sources.store import Store
@@ -24,36 +24,48 @@ CSV_DIALECT = {
 }
 
 
-def _top_lines(spark: SparkSession, path: str, count: int) -> list[tuple[int, list[str]]]:
-    """The distinct contents of the first ``count`` lines of the files, as line number and cells."""
-    lines = (
-        spark.read.text(path)
-        .where("_metadata.file_block_start = 0")
-        .selectExpr("_metadata.file_path AS file", "monotonically_increasing_id() AS position", "value")
-        .withColumn("line_no", F.row_number().over(Window.partitionBy("file").orderBy("position")))
-        .where(F.col("line_no") <= count)
+def _in_file_order(rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Rows as they come from their files, with ``file`` and ``position``, and the window that walks each file."""
+    placed = rows.selectExpr("*", "_metadata.file_path AS file", "monotonically_increasing_id() AS position")
+    return placed, Window.partitionBy("file").orderBy("position")
+
+
+def _file_heads(spark: SparkSession, path: str, header_row: int) -> DataFrame:
+    """Per ``file``: the text of its ``header`` record, and the number of ``head_rows`` that are not empty up to there.
+
+    A line starts a record if the quotes before it are balanced.
+    """
+    lines, in_order = _in_file_order(spark.read.text(path).where("_metadata.file_block_start = 0"))
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    in_header = F.when(F.col("record") == header_row, F.struct("position", "value"))
+    return (
+        lines.withColumn("opens", (F.sum(quotes).over(in_order) - quotes) % 2 == 0)
+        .withColumn("record", F.count_if("opens").over(in_order))
+        .where(F.col("record") <= header_row)
+        .groupBy("file")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(in_header))["value"], "\n").alias("header"),
+            F.expr("count_if(opens AND value != '') AS head_rows"),
+        )
     )
-    found = collect_small(lines.select("line_no", "value").distinct(), "different title and header lines", 1_000)
-    return [(line.line_no, next(csv.reader([line.value]))) for line in found]
 
 
 def _text_rows(spark: SparkSession, path: str, header_row: int) -> tuple[list[str], DataFrame]:
     """The stripped headers, and the rows below them with their cells in one array ``cells``."""
-    top_lines = _top_lines(spark, path, header_row)
-    headers = {tuple(cells) for line_no, cells in top_lines if line_no == header_row and cells}
-    if not headers:
+    heads = broadcast_if_small(_file_heads(spark, path, header_row))
+    spellings = heads.where("header != ''").select("header").distinct().toLocalIterator()
+    headers = (next(csv.reader([spelling.header])) for spelling in spellings)
+    if (header := next(headers, None)) is None:
         raise MissingInputError(f"{path} has no header in line {header_row}.")
-    if len(headers) > 1:
+    if any(other != header for other in headers):
         raise InvalidInputError(f"The files in {path} have different headers in line {header_row}.")
-    header = headers.pop()
     names = [f"cell_{position}" for position in range(len(header))]
     reader = spark.read.options(**CSV_DIALECT).schema(", ".join(f"{name} string" for name in names))
-    rows = reader.csv(path, header=True).selectExpr(f"array({', '.join(names)}) AS cells")
+    rows = reader.csv(path, header=header_row == 1)
     if header_row > 1:
-        # The reader skips one line per file. The other title and header lines are known by their content.
-        padded = ((cells + [""] * len(header))[: len(header)] for line_no, cells in top_lines if line_no > 1)
-        rows = rows.where(~F.array_join("cells", "\0", "").isin(["\0".join(cells) for cells in padded]))
-    return [title.strip(UNICODE_WHITE_SPACE) for title in header], rows
+        rows, in_order = _in_file_order(rows)
+        rows = rows.withColumn("row_no", F.row_number().over(in_order)).join(heads, "file").where("row_no > head_rows")
+    return [title.strip(UNICODE_WHITE_SPACE) for title in header], rows.select(F.array(*names).alias("cells"))
 
 
 def _day_positions(spark: SparkSession, headers: list[str]) -> dict[str, int]:

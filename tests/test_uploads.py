@@ -1,6 +1,7 @@
 """What loads write, keep and refuse. Their rows are compared with SQL elsewhere."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -51,6 +52,41 @@ def test_merging_twice_changes_nothing_and_spares_other_months(spark, awkward, t
     assert october and october <= data_files(target.root)
 
 
+def month_source(folder, month: int) -> str:
+    stored = [{"source_sheet_name": "202603", "facility_name": "北モール"}]
+    sheets = [sheet_row(1, f"2026.{month:02d}", 1, {f"2026/{month}/1": "5"})]
+    return write_tables(folder / str(month), facility_actuals=stored, result_sheets=sheets)
+
+
+def test_a_merge_keeps_the_months_that_another_tool_has_written(spark, tmp_path, target):
+    january = [{"source_sheet_name": "202401", "facility_name": "北モール"}]
+    write_tables(Path(target.path("facility_actuals"), "month_key=202401"), facility_actuals=january)
+    merged = queries.merge_month_uploads(spark, month_source(tmp_path, 4), target.root)
+    assert_rows(merged.select("source_sheet_name"), [("202401",), ("202604",)])
+
+
+def test_loads_do_not_depend_on_success_markers(spark, tmp_path, target):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    for month in (4, 5):
+        merged = queries.merge_month_uploads(session, month_source(tmp_path, month), target.root)
+        combined = queries.combine_monthly_actuals(session, month_source(tmp_path, month), f"{target.root}/wide")
+    assert not list(Path(target.root).rglob("_SUCCESS"))
+    assert_rows(merged.select("source_sheet_name"), [("202603",), ("202604",), ("202605",)])
+    assert_rows(combined.select("source_sheet_name"), [("202604",), ("202605",)])
+
+
+def test_a_copy_that_was_cut_short_is_made_again(spark, tmp_path, target):
+    source = month_source(tmp_path, 4)
+    # Deliberately corrupted for the test.
+    Path(source, "facility_actuals.parquet").write_text("no Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        queries.merge_month_uploads(spark, source, target.root)
+    assert not target.is_complete("facility_actuals")
+    merged = queries.merge_month_uploads(spark, month_source(tmp_path, 4), target.root)
+    assert_rows(merged.select("source_sheet_name"), [("202603",), ("202604",)])
+
+
 def test_an_upload_without_results_still_clears_its_month(spark, tmp_path):
     stored = [{"source_sheet_name": month, "facility_name": "北モール"} for month in ("202603", "202604")]
     source = write_tables(tmp_path, facility_actuals=stored, result_sheets=[sheet_row(1, "2026.04", 1, {})])
@@ -102,6 +138,21 @@ def test_wide_text_sheet(spark, tmp_path, target):
     )
 
 
+def test_a_header_cell_may_span_lines(spark, tmp_path):
+    text = '施設コード,施設名,"年間\n""平均""値",2025/4/1,2025/4/2\n1,"北\n館",0,5,6\n'
+    (tmp_path / "sensors.csv").write_text(text, encoding="utf-8")
+    loaded = read_text_sheet(spark, str(tmp_path), specs.TRAFFIC_DAILY)
+    assert_rows(loaded.select("facility_name", "2025-04-01", "2025-04-02"), [("北\n館", 5, 6)])
+
+
+@pytest.mark.parametrize("title", ["a,b", '"two\nlines",', ""])
+def test_title_rows_are_skipped_by_position_and_not_by_content(spark, tmp_path, title):
+    header = "original_name,mapped_name"
+    (tmp_path / "names.csv").write_text(f"{title}\n{header}\na,b\n{header}\n", encoding="utf-8")
+    loaded = read_text_sheet(spark, str(tmp_path), specs.NAME_MAPPINGS)
+    assert_rows(loaded, [("a", "b"), ("original_name", "mapped_name")])
+
+
 def test_text_files_must_share_a_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("施設名,CPA\n", encoding="utf-8")
     with pytest.raises(MissingInputError, match="line 2"):
