@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from boothplan.date_flags import FLAG_PREFIXES, WEEKDAY
 from boothplan.operators.kmeans import KMeans
-from boothplan.operators.ranking import with_rank
+from boothplan.operators.ranking import with_row_number
 from boothplan.operators.reshape import pivot_labels
 from boothplan.scratch import materialize
 
@@ -34,6 +34,6 @@ def traffic_profiles(statistics: DataFrame) -> DataFrame:
 def pattern_clusters(statistics: DataFrame, cluster_count: int = CLUSTER_COUNT) -> DataFrame:
     """Cluster the traffic profiles, starting from equally large groups cut by the weekday share."""
     profiles = materialize(traffic_profiles(statistics), "traffic-profiles")
-    ranked = with_rank(profiles, [], ["weekday_share", "facility_code"], "place", size_name="places")
+    ranked = with_row_number(profiles, [], ["weekday_share", "facility_code"], "place", size_name="places")
     start = ranked.withColumn("cluster_no", F.expr(f"(place - 1) * {cluster_count} div places"))
     return KMeans(cluster_count, len(FLAG_PREFIXES)).fit(profiles, start).drop("point")

@@ -1,7 +1,6 @@
 """The editable table of benchmark periods. It has one row per pair of months at most."""
 
 import logging
-from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from boothplan.errors import InvalidInputError
 from boothplan.functions.dates import months_touched, period_key, period_name
 from boothplan.models.staging import PERIODS
+from boothplan.operators.ranking import with_row_number
 from boothplan.operators.small import collect_small, frame_of
 from boothplan.sources.schemas import PERIOD_COLUMNS
 from boothplan.sources.store import Store
@@ -100,12 +100,18 @@ def check_edits(periods: DataFrame, edits: DataFrame) -> DataFrame:
 
 def numbered(periods: DataFrame) -> DataFrame:
     """Number the periods as they are listed, by date, and as they are offered for a plan, greatest key first."""
-    by_date = Window.orderBy("period_start_date", "period_end_date", KEY)
-    return periods.select(
-        *TABLE_COLUMNS,
-        F.row_number().over(by_date).alias("list_position"),
-        F.row_number().over(Window.orderBy(F.desc(KEY))).alias("choice_position"),
-    ).orderBy("list_position")
+    orders = {"list_position": ["period_start_date", "period_end_date", KEY], "choice_position": [F.desc(KEY)]}
+    for name, order in orders.items():
+        periods = with_row_number(periods, [], order, name)
+    return periods.select(*TABLE_COLUMNS, *(F.col(name).cast("int") for name in orders)).orderBy("list_position")
+
+
+def edit_errors(checked: DataFrame) -> DataFrame:
+    """Each ``error`` of :func:`check_edits` as a sentence, and one for each key that several periods would have."""
+    holders = checked.where(F.isnotnull("period")).groupBy(f"period.{KEY}").count().where("count > 1")
+    shared_keys = holders.select(KEY, F.concat("count", F.lit(" periods would have this key")).alias("error"))
+    errors = checked.where(F.isnotnull("error")).select(KEY, "error").unionByName(shared_keys)
+    return errors.select(F.concat_ws(": ", KEY, "error").alias("error"))
 
 
 class PeriodTable:
@@ -141,15 +147,11 @@ class PeriodTable:
     def edit(self, edits: DataFrame) -> EditOutcome:
         """Apply a batch of edits (see :data:`EDIT_SCHEMA`), all or nothing. New dates give a period a new key."""
         checked = check_edits(self.read(), edits)
-        verdicts = collect_small(checked.selectExpr(KEY, "action", "error", f"period.{KEY} AS new_key"), "periods")
-        holders = Counter(row.new_key for row in verdicts if row.new_key is not None)
-        errors = [f"{row[KEY]}: {row.error}" for row in verdicts if row.error]
-        errors += [f"{key}: {count} periods would have this key" for key, count in holders.items() if count > 1]
-        if errors:
-            log.warning("Changed no period: %s", "; ".join(sorted(errors)))
-            return EditOutcome(errors=tuple(sorted(errors)))
-        actions = Counter(row.action for row in verdicts)
-        if actions["update"] or actions["delete"]:
+        if errors := sorted(row.error for row in collect_small(edit_errors(checked), "errors in the edits")):
+            log.warning("Changed no period: %s", "; ".join(errors))
+            return EditOutcome(errors=tuple(errors))
+        updated, deleted = checked.selectExpr("count_if(action = 'update')", "count_if(action = 'delete')").first()
+        if updated or deleted:
             self._table.write(checked.where(F.isnotnull("period")).select("period.*"))
-        log.info("Updated %d and deleted %d periods", actions["update"], actions["delete"])
-        return EditOutcome(updated=actions["update"], deleted=actions["delete"])
+        log.info("Updated %d and deleted %d periods", updated, deleted)
+        return EditOutcome(updated=updated, deleted=deleted)

@@ -1,4 +1,4 @@
-"""Exact ranks and top lists within groups that are too large for one task.
+"""Exact ranks and row numbers within groups that are too large for one task.
 
 A window sorts each group in a single task, and there are only nine date flags and a dozen offices.
 Here equal values are first counted, the counts are cut into narrow value bands that are sorted side by
@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boothplan.functions import quoted
 from boothplan.operators.joins import join_groups, partitioned
-from boothplan.session import shuffle_partitions
+from boothplan.scratch import materialize
 
 # The values in one band lie within 0.3 % of each other.
 _BANDS_PER_DOUBLING = 256
@@ -85,26 +86,41 @@ def with_rank(
     return join_groups(rows, partitioned(ranks), [*groups, *order])
 
 
-def best_per_group(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column],
-    *,
-    weight: Column,
-    allowance: Column,
-    spread_by: str,
+def with_row_number(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, size_name: str | None = None
 ) -> DataFrame:
-    """Keep the rows whose predecessors in the group weigh less than ``allowance`` together.
+    """Number each group's rows from 1 by an ``order`` without ties. ``size_name`` adds the group's size.
 
-    With a weight of 1 this is a top-k whose k may differ by group. ``order`` must leave no ties. Each group
-    is first cut into slices by ``spread_by``, and only the best of each slice meet in one task.
+    The rows are sorted into ranges of even size, so equal leading values are spread like any others. The ranges come
+    from a sample, and are therefore stored before anything is counted. ``rows`` is read twice.
     """
+    arranged = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    places = {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    stored = materialize(arranged.withColumns(places), "sorted-rows")
+    in_group = Window.partitionBy(*groups)
+    earlier_rows = F.sum("_rows").over(in_group.orderBy("_range")) - F.col("_rows")
+    ranges = (
+        stored.groupBy(*groups, "_range")
+        .agg(F.count("*").alias("_rows"), F.min("_position").alias("_first"))
+        .withColumn("_shift", earlier_rows + 1 - F.col("_first"))
+        .withColumn("_size", F.sum("_rows").over(in_group))
+    )
+    added = [F.expr("_position + _shift").alias(name), *([F.col("_size").alias(size_name)] if size_name else [])]
+    return join_groups(stored, partitioned(ranges), [*groups, "_range"]).select(*map(quoted, rows.columns), *added)
 
-    def keep_best(frame: DataFrame, *partition: str) -> DataFrame:
-        earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        ahead = frame.withColumn("_ahead", F.sum(weight).over(earlier))
-        return ahead.where(F.zeroifnull("_ahead") < allowance).drop("_ahead")
 
-    slices = F.lit(shuffle_partitions(rows.sparkSession))
-    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), slices))
-    return keep_best(keep_best(sliced, *groups, "_slice").drop("_slice"), *groups)
+def nth_smallest(rows: DataFrame, groups: Sequence[str], value: str, n: Column) -> DataFrame:
+    """The ``n``-th smallest of each group's distinct whole numbers from 0 on. Smaller groups get no row.
+
+    The numbers are first packed into bitmaps, so a group shrinks up to 64-fold before one task sees it.
+    """
+    bitmaps = rows.groupBy(*groups, n.alias("_n"), F.shiftright(value, 6).alias("_block")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({value} % 64))) AS _bits")
+    )
+    up_to_here = F.sum(F.bit_count("_bits")).over(Window.partitionBy(*groups).orderBy("_block"))
+    members = F.expr("filter(sequence(0, 63), bit -> bit_get(_bits, bit) = 1)")
+    return (
+        bitmaps.withColumn("_wanted", F.col("_n") - up_to_here + F.bit_count("_bits"))
+        .where(F.col("_wanted").between(1, F.bit_count("_bits")))
+        .select(*groups, (F.col("_block") * 64 + F.element_at(members, F.col("_wanted").cast("int"))).alias(value))
+    )

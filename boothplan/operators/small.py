@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from boothplan.errors import InvalidInputError
+from boothplan.scratch import materialize
 
 MAX_SMALL_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
@@ -50,3 +51,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """
     copy = small_copy(frame)
     return frame if copy is None else F.broadcast(copy)
+
+
+def kept_lookup(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`broadcast_if_small`, but the lineage is cut either way, as the state of a loop needs."""
+    copy = small_copy(frame)
+    return materialize(frame, purpose) if copy is None else F.broadcast(copy)

@@ -16,7 +16,7 @@ from boothplan.operators.fuzzy import within_one_edit
 from boothplan.operators.graphs import chain_ends, connected_components
 from boothplan.operators.kmeans import KMeans
 from boothplan.operators.percentiles import describe_values, whole_number_percentiles
-from boothplan.operators.ranking import best_per_group, with_rank
+from boothplan.operators.ranking import nth_smallest, with_rank, with_row_number
 from boothplan.operators.reshape import DayColumns, pivot_labels, unpivot_labels
 from boothplan.operators.small import frame_of
 from tests.comparison import assert_rows, edit_distance, plan_of, rows_of
@@ -104,16 +104,27 @@ def test_rank_counts_the_better_rows(skewed, skewed_rows, descending):
     assert_rows(ranked, [(*row, *standing(*row[1:])) for row in skewed_rows])
 
 
-def test_best_per_group_keeps_exactly_the_weighted_prefix(skewed, skewed_rows):
-    expected, used = [], Counter()
-    for number, team, value in reversed(skewed_rows):
-        if used[team] < (20 if team == "a" else 5):
-            expected.append((number, team, value))
-        used[team] += number % 3 + 1
-    allowance = F.when(F.col("team") == "a", 20).otherwise(5)
-    weight = F.col("id") % 3 + 1
-    best = best_per_group(skewed, ["team"], [F.desc("id")], weight=weight, allowance=allowance, spread_by="id")
-    assert_rows(best, expected)
+def test_row_numbers_follow_the_order_within_each_group(skewed, skewed_rows):
+    sizes, seen, expected = Counter(team for _, team, _ in skewed_rows), Counter(), []
+    for row in sorted(skewed_rows, key=lambda row: (row[0] % 2, -row[0])):
+        seen[row[1]] += 1
+        expected.append((*row, seen[row[1]], sizes[row[1]]))
+    numbered = with_row_number(skewed, ["team"], [F.col("id") % 2, F.desc("id")], "place", "size")
+    assert_rows(numbered.select(*skewed.columns, "place", "size"), expected)
+
+
+@pytest.mark.parametrize("n", [1, 22, 64, 65, 10**15])
+def test_nth_smallest_of_each_group_that_has_one(skewed, skewed_rows, n):
+    ids = {team: sorted(row[0] for row in skewed_rows if row[1] == team) for _, team, _ in skewed_rows}
+    expected = [(team, numbers[n - 1]) for team, numbers in ids.items() if len(numbers) >= n]
+    assert_rows(nth_smallest(skewed, ["team"], "id", F.lit(n)), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_balanced_join_equals_a_plain_join(spark, skewed, how):
+    lookup = frame_of(spark, [("a", 1), ("a", 1), ("c", 2), (None, 3)], "team string, mark int")
+    balanced = joins.join_balanced(skewed, lookup, "team", how, ["id"])
+    assert rows_of(balanced) == rows_of(skewed.join(lookup, "team", how))
 
 
 def test_percentiles_interpolate_exactly(spark, skewed_rows):
