@@ -74,20 +74,29 @@ def divide_half_even(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.when(is_tie & (whole % 2 == 0), whole).otherwise(divide_half_away(dividend, divisor))
 
 
-def quotient_digits(dividend: ColumnOrName, divisor: ColumnOrName) -> tuple[Column, Column, Column]:
-    """The whole part of a fraction and two groups of 18 decimals, by long division.
+def quotient_digits(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """The whole part of a fraction and four groups of 18 decimals, as an array, by long division.
 
-    Two different fractions with divisors below 10^18 lie more than 10^-36 apart, so these three numbers
-    order fractions exactly and are equal only for equal fractions, which doubles cannot promise. Where a
-    divisor is too large for the long division, the decimals are those of a double.
+    Two different fractions with divisors below 10^36 lie more than 10^-72 apart, so these arrays order fractions
+    exactly and are equal only for equal fractions, which doubles cannot promise. A group is one step of the
+    division, or 18 steps of one digit where that would overflow.
     """
-    shift = F.lit(10**18)
-    remainder = _remainder(as_column(dividend).cast(WIDE_INTEGER), divisor)
-    first = F.try_multiply(remainder, shift)
-    second = F.try_multiply(_remainder(first, divisor), shift)
-    approximate = (remainder.cast("double") / as_column(divisor) * shift).cast("bigint")
-    decimals = F.coalesce(quotient(first, divisor), approximate)
-    return quotient(dividend, divisor), decimals, F.coalesce(quotient(second, divisor), F.lit(0))
+    strides = F.when(F.abs(divisor) < 1e19, F.array(F.lit(10**18))).otherwise(F.array_repeat(F.lit(10), 18))
+
+    def state(digits: Column, shifted: Column) -> Column:
+        return F.struct(digits.alias("digits"), _remainder(shifted, divisor).cast(WIDE_INTEGER).alias("rest"))
+
+    def step(so_far: Column, stride: Column) -> Column:
+        return state(so_far.digits * stride + quotient(so_far.rest * stride, divisor), so_far.rest * stride)
+
+    def add_group(so_far: Column, _: Column) -> Column:
+        def appended(group: Column) -> Column:
+            return group.withField("digits", F.array_append(so_far.digits, group.digits))
+
+        return F.aggregate(strides, so_far.withField("digits", F.lit(0).cast("bigint")), step, appended)
+
+    whole = state(F.array(quotient(dividend, divisor)), as_column(dividend))
+    return F.aggregate(F.array_repeat(F.lit(0), 4), whole, add_group).digits
 
 
 def to_tenths(index: ColumnOrName) -> Column:

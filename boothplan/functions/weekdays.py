@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from boothplan.functions import ColumnOrName, as_column
-from boothplan.functions.text import UNICODE_WHITE_SPACE, full_match
+from boothplan.functions.text import UNICODE_WHITE_SPACE, full_match, trim_unicode
 
 # One letter per day from Monday to Sunday, one for public holidays and one for working days.
 WEEK = "月火水木金土日"
@@ -21,20 +21,32 @@ def _spell_out(day_range: Column) -> Column:
     return F.substring(F.lit(WEEK * 2), first, F.pmod(last - first, F.lit(7)) + 1)
 
 
-def open_day_letters(pattern: ColumnOrName) -> Column:
-    """The letters of the days that a pattern allows. A missing or unknown pattern allows every day."""
-    text = F.regexp_replace(pattern, _FILLER, "")
+def _letters(text: Column, is_known: Column) -> Column:
     ranges = F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_RANGE), 0), _spell_out), "")
-    is_known = full_match(text, f"(?:{_RANGE}|[{WEEK}{HOLIDAY}{WORKING_DAY}])++")
     return F.when(is_known, F.concat(F.regexp_replace(text, _RANGE, ""), ranges)).otherwise(WEEK)
 
 
-def is_open_on(letters: ColumnOrName, day: ColumnOrName, is_holiday: ColumnOrName) -> Column:
-    """Whether the result of :func:`open_day_letters` allows a date."""
-    letters, is_holiday = as_column(letters), as_column(is_holiday)
-    weekday = F.weekday(day)
+def open_day_letters(pattern: ColumnOrName) -> Column:
+    """The letters of the days that a pattern allows, in any common spelling. Other text allows every day."""
+    text = F.regexp_replace(pattern, _FILLER, "")
+    return _letters(text, full_match(text, f"(?:{_RANGE}|[{WEEK}{HOLIDAY}{WORKING_DAY}])++"))
+
+
+def strict_day_letters(pattern: ColumnOrName) -> Column:
+    """Like :func:`open_day_letters`, for just the spellings that the planning form offers."""
+    text = trim_unicode(pattern)
+    is_known = full_match(text, f"(?:[{WEEK}]～[{WEEK}]|[{WEEK}{HOLIDAY}])++")
+    return F.when(text == "平日のみ", WORKING_DAY).otherwise(_letters(text, is_known))
+
+
+def is_open_on(
+    letters: ColumnOrName, day: ColumnOrName, is_holiday: ColumnOrName, is_offday: ColumnOrName | None = None
+) -> Column:
+    """Whether a pattern's letters allow a date. Unless ``is_offday`` says otherwise, weekends and holidays are off."""
+    letters, is_holiday, weekday = as_column(letters), as_column(is_holiday), F.weekday(day)
+    is_offday = (weekday >= 5) | is_holiday if is_offday is None else as_column(is_offday)
     return (
         letters.contains(F.substring(F.lit(WEEK), weekday + 1, 1))
         | (letters.contains(HOLIDAY) & is_holiday)
-        | (letters.contains(WORKING_DAY) & (weekday < 5) & ~is_holiday)
+        | (letters.contains(WORKING_DAY) & ~is_offday)
     )

@@ -20,11 +20,15 @@ CALENDAR_COLUMNS = (
 )
 
 
+def _renames(mappings: DataFrame) -> DataFrame:
+    """A mapping without a mapped name maps its spelling to itself."""
+    return mappings.selectExpr("original_name AS facility_name", "coalesce(mapped_name, original_name) AS mapped_name")
+
+
 def canonical_actuals(actuals: DataFrame, mappings: DataFrame) -> DataFrame:
     """Drop repeated rows, then map each name once. A row appears once per mapping row that matches it."""
-    renames = mappings.selectExpr("original_name AS facility_name", "mapped_name")
     distinct = actuals.select(*RESULT_COLUMNS).distinct()
-    mapped = join_lookup(distinct, renames, "facility_name", "left", spread_by=RESULT_COLUMNS)
+    mapped = join_lookup(distinct, _renames(mappings), "facility_name", "left", spread_by=RESULT_COLUMNS)
     return mapped.withColumn("facility_name", F.coalesce("mapped_name", "facility_name")).select(*RESULT_COLUMNS)
 
 
@@ -35,9 +39,9 @@ def spellings(facilities: DataFrame, mappings: DataFrame) -> DataFrame:
     this on the lookup tables leaves the much larger results with one join, and no copies to remove after it.
     """
     codes = facilities.select("facility_name", "facility_code")
-    renames = mappings.selectExpr("original_name AS facility_name", "mapped_name").distinct()
-    mapped = renames.join(codes.withColumnRenamed("facility_name", "mapped_name"), "mapped_name")
-    return mapped.drop("mapped_name").unionByName(codes.join(renames, "facility_name", "left_anti"))
+    renames = _renames(mappings).distinct()
+    mapped = renames.join(partitioned(codes.withColumnRenamed("facility_name", "mapped_name")), "mapped_name")
+    return mapped.drop("mapped_name").unionByName(codes.join(partitioned(renames), "facility_name", "left_anti"))
 
 
 def daily_results(actuals: DataFrame, known_spellings: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -62,7 +66,7 @@ def describe_results(results: DataFrame, facilities: DataFrame, calendar: DataFr
     """Add the master's and the calendar's attributes to :func:`daily_results`."""
     return (
         results.select(*RESULT_KEYS)
-        .join(facilities, "facility_code", "left")
+        .join(partitioned(facilities), "facility_code", "left")
         .join(broadcast_if_small(calendar).select(*CALENDAR_COLUMNS), "calendar_date", "left")
         .select(*FACILITY_COLUMNS, *CALENDAR_COLUMNS, "actual")
     )

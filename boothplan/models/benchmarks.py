@@ -67,7 +67,7 @@ def _with_period_columns(rows: DataFrame, periods: DataFrame) -> DataFrame:
 def describe_averages(averages: DataFrame, periods: DataFrame, facilities: DataFrame) -> DataFrame:
     """Add the period's and the facility's attributes, which are kept out of the aggregation."""
     figures = ("date_flag", "decile_rank", "actual_days", "total_actual", "avg_actual")
-    described = _with_period_columns(averages.join(facilities, "facility_code", "left"), periods)
+    described = _with_period_columns(averages.join(partitioned(facilities), "facility_code", "left"), periods)
     return described.select(*PERIOD_COLUMNS, *FACILITY_COLUMNS, *figures)
 
 

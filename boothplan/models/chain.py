@@ -50,6 +50,7 @@ class ModelChain:
     traffic_daily = _staged("traffic_daily")
     traffic_totals = _staged("traffic_totals")
     calendar = _staged("date_master")
+    date_flags = _staged("date_flags")
     periods = _staged("benchmark_periods")
     office_limits = _staged("office_limits")
 
@@ -91,7 +92,7 @@ class ModelChain:
     @_Model
     def sensors(self) -> traffic.SensorCounts:
         """The daily sensor counts."""
-        return traffic.SensorCounts.of(self.traffic_daily, self.calendar)
+        return traffic.SensorCounts.of(self.traffic_daily, self.date_flags)
 
     @_Model
     def traffic_statistics(self) -> DataFrame:
@@ -111,7 +112,7 @@ class ModelChain:
     @_Model
     def seasonal_index(self) -> DataFrame:
         """The index of every sensor cell."""
-        sensors = traffic.SensorCounts.of(self.traffic_daily, self.calendar, self.index_months)
+        sensors = traffic.SensorCounts.of(self.traffic_daily, self.date_flags, self.index_months)
         return seasonal.daily_index(sensors, self.traffic_statistics)
 
     @_Model

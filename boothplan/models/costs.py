@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.functions.text import trim_unicode
-from boothplan.operators.joins import join_groups
+from boothplan.operators.joins import join_groups, partitioned
 
 # A facility whose contracts cost more than this many yen is excluded.
 MAX_CPA = 100_000
@@ -17,7 +17,8 @@ def cpa_by_facility(target_cpa: DataFrame) -> DataFrame:
 
 def facility_costs(facilities: DataFrame, costs: DataFrame) -> DataFrame:
     """Each facility's code and name, with the ``cpa`` that :func:`cpa_by_facility` gives that name, if any."""
-    return join_groups(facilities.select("facility_code", "facility_name"), costs, ["facility_name"])
+    named = partitioned(costs.where(F.isnotnull("facility_name")))
+    return join_groups(facilities.select("facility_code", "facility_name"), named, ["facility_name"])
 
 
 def exclusions(costed: DataFrame, listed: DataFrame, max_cpa: int = MAX_CPA) -> DataFrame:

@@ -23,7 +23,7 @@ def staging_layer(spark: SparkSession, source: str, target: str | None = None) -
 def traffic_flag_stats(spark: SparkSession, source: str) -> DataFrame:
     """The mean and spread of the sensor counts per facility and date flag."""
     statistics = traffic.flag_statistics(ModelChain(spark, source).sensors)
-    return statistics.where(F.isnotnull("date_flag")).drop("cell_sum")
+    return statistics.where(F.isnotnull("date_flag")).drop("cell_sum", "cell_spread")
 
 
 def daily_traffic_estimate(spark: SparkSession, source: str) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.date_flags import BRIDGE_HOLIDAY, REGULAR_WEEKEND, THREE_DAY_HOLIDAY, WEEKDAY
+from boothplan.functions import ColumnOrName, as_column
 from boothplan.functions.dates import week_of_month
-from boothplan.functions.numbers import mean_of_tenths, to_tenths
+from boothplan.functions.numbers import WIDE_INTEGER, mean_of_tenths, to_tenths
 from boothplan.models.traffic import SensorCounts
 from boothplan.operators.joins import partitioned, repeat_for_each
 from boothplan.operators.small import broadcast_if_small
@@ -23,8 +24,26 @@ MAX_WEEKS_IN_MONTH = 6
 WEEK_KEYS = ("facility_code", "month_no", "week_number_monthly", "date_flag")
 MONTH_KEYS = ("facility_code", "month_no", "date_flag")
 
-# An index can lie exactly between two tenths. It must round up whatever the last bits of the deviation are.
-_TIE_MARGIN = 1e-11
+# Doubles are far more precise than this. A cell so near to the line between two tenths is placed exactly.
+_NEAR_A_LINE = 1e-9
+
+
+def _tenths(count: Column, group: Column) -> Column:
+    """The index in tenths, which is 10 + 2z rounded half up, for the deviation score z of a count in its group.
+
+    The lines between tenths lie where 4z is an odd number k. With n cells that sum to s, a count x is on or above
+    such a line if 16 (n - 1) (nx - s) |nx - s| is at least k |k| n times the group's spread, in whole numbers.
+    """
+    cells = group.cell_count
+    excess = count * cells - group.cell_sum
+    quarters = excess / cells / group.std_count * 4
+    steps = F.floor(quarters / 2)
+    line = 2 * steps + 1
+    exactly_above = excess.cast(WIDE_INTEGER) * F.abs(excess) * (16 * (cells - 1)) >= (
+        group.cell_spread * cells * (line * F.abs(line))
+    )
+    is_above = F.when(F.abs(quarters - line) < _NEAR_A_LINE * F.abs(line), exactly_above).otherwise(quarters > line)
+    return 10 + steps + is_above.cast("int")
 
 
 def daily_index(sensors: SensorCounts, statistics: DataFrame) -> DataFrame:
@@ -32,18 +51,17 @@ def daily_index(sensors: SensorCounts, statistics: DataFrame) -> DataFrame:
 
     Cells without a usable spread, and cells whose index would not be positive, get the neutral index.
     """
-    spread_of_flag = F.struct("date_flag", F.struct("mean_count", "std_count"))
+    spread_of_flag = F.struct("date_flag", F.struct("cell_count", "cell_sum", "cell_spread", "std_count"))
     spreads = (
         statistics.where("facility_code IS NOT NULL AND std_count > 0")
         .where(F.col("date_flag").isin(*SEASONAL_FLAGS))
         .groupBy("facility_code")
         .agg(F.map_from_entries(F.collect_list(spread_of_flag)).alias("spreads"))
     )
-    score = F.expr("(sensor_count - spreads[date_flag].mean_count) / spreads[date_flag].std_count * 10 + 50")
-    tenths = F.floor(score / 5 + (0.5 + _TIE_MARGIN))
     return (
         sensors.cells(spreads)
-        .withColumn("tenths", tenths)
+        .withColumn("group", F.expr("spreads[date_flag]"))
+        .withColumn("tenths", _tenths(F.col("sensor_count"), F.col("group")))
         .select(
             "traffic_date",
             "facility_code",
@@ -68,7 +86,7 @@ def pool_unknown_codes(totals: DataFrame, facilities: DataFrame) -> DataFrame:
     known = facilities.selectExpr("facility_code AS sensor_code", "facility_code", "facility_name")
     return (
         totals.withColumnRenamed("facility_code", "sensor_code")
-        .join(known, "sensor_code", "left")
+        .join(partitioned(known), "sensor_code", "left")
         .groupBy("facility_code", "facility_name", *WEEK_KEYS[1:])
         .agg(F.sum("tenths").alias("tenths"), F.sum("day_count").alias("day_count"))
     )
@@ -130,10 +148,10 @@ def index_candidates() -> Column:
     return F.expr(f"struct({own}.weeks AS weeks, {own}.month AS month, {', '.join(borrowed)})")
 
 
-def index_chain(candidates: str) -> dict[str, Column]:
-    """The four steps of the lookup by name, given ``week_number_monthly``. The first that exists counts."""
+def index_chain(candidates: str, week: ColumnOrName = "week_number_monthly") -> dict[str, Column]:
+    """The four steps of the lookup by name, for a week of the month. The first that exists counts."""
     by_month = {name: F.col(f"{candidates}.{name}") for name in MONTH_SOURCES}
-    return {"week": F.expr(f"get({candidates}.weeks, try_cast(week_number_monthly - 1 AS INT))"), **by_month}
+    return {"week": F.get(f"{candidates}.weeks", (as_column(week) - 1).try_cast("int")), **by_month}
 
 
 def index_lookup(facilities: DataFrame, calendar: DataFrame, books: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boothplan.date_flags import GOLDEN_WEEK, OBON
 from boothplan.functions.dates import year_month
-from boothplan.functions.numbers import scale_by_index
+from boothplan.functions.numbers import divide_half_away, scale_by_index
 from boothplan.functions.text import join_with
 from boothplan.models.seasonal import index_candidates, index_chain, with_index_book
 from boothplan.models.targets import TARGET_COLUMNS
@@ -94,9 +94,15 @@ def _plan_days(calendar: DataFrame) -> DataFrame:
 def month_blocks(flag_rows: DataFrame, books: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat rows of a facility and flag for each ``plan_month`` that has the flag.
 
-    A block knows its ``day_count`` and the seasonal ``indices`` that its days may get.
+    A block knows its ``day_count``, the days in each of its ``weeks``, and the seasonal ``indices`` that they may get.
     """
-    months = _plan_days(calendar).groupBy("date_flag", "plan_month", "month_no").agg(F.count("*").alias("day_count"))
+    weeks = "transform(array_distinct(numbers), n -> struct(n AS number, size(filter(numbers, m -> m <=> n)) AS days))"
+    months = (
+        _plan_days(calendar)
+        .groupBy("date_flag", "plan_month", "month_no")
+        .agg(F.collect_list(F.struct("week_number_monthly"))["week_number_monthly"].alias("numbers"))
+        .selectExpr("* EXCEPT (numbers)", "bigint(size(numbers)) AS day_count", f"{weeks} AS weeks")
+    )
     return (
         with_index_book(flag_rows, books)
         .join(months, "date_flag")
@@ -111,6 +117,24 @@ def block_days(blocks: DataFrame, calendar: DataFrame) -> DataFrame:
     return days.withColumn("z_score", F.coalesce(*index_chain("indices").values())).drop("indices")
 
 
+def with_mean_target(blocks: DataFrame) -> DataFrame:
+    """Add the rounded mean of each block's seasonal standard targets, from its weeks instead of from its days."""
+
+    def of_week(week: Column) -> Column:
+        target = scale_by_index("standard_target", F.coalesce(*index_chain("indices", week.number).values()))
+        return F.struct((target * week.days).alias("total"), week.days.alias("days"))
+
+    def add(so_far: Column, week: Column) -> Column:
+        sums = F.struct((so_far.total + week.total).alias("total"), (so_far.days + week.days).alias("days"))
+        return F.when(week.total.isNull(), so_far).otherwise(sums)
+
+    def mean(sums: Column) -> Column:
+        return F.when(sums.days > 0, divide_half_away(sums.total, sums.days))
+
+    nothing = F.expr("struct(0L AS total, 0L AS days)")
+    return blocks.withColumn("mean_target", F.aggregate(F.transform("weeks", of_week), nothing, add, mean))
+
+
 def slots(blocks: DataFrame, calendar: DataFrame) -> DataFrame:
     """The slots of the given month blocks, with the columns of both layouts."""
     special_key = join_with("_", "benchmark_period_name", "facility_name", "date_flag")

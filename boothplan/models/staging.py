@@ -21,6 +21,7 @@ NAME_RULES = {
 PUBLISHED_TABLES = (*NAME_RULES, "name_mappings", "date_master", "office_limits")
 VIEW_PREFIX = "stg_"
 PERIODS = "benchmark_periods"
+DATE_FLAGS = "date_flags"
 
 
 def stage(table: str, raw: DataFrame) -> DataFrame:
@@ -43,21 +44,27 @@ def _read_periods(source: Store) -> DataFrame:
     return source.read(PERIODS) if edited.version() is None else edited.read()
 
 
+def _read_date_flags(source: Store) -> DataFrame:
+    """The traffic models use the separate flag list, which reaches beyond the calendar, where one was loaded."""
+    return source.read(DATE_FLAGS if source.exists(DATE_FLAGS) else "date_master").select("calendar_date", "date_flag")
+
+
 _READERS: dict[str, Callable[[Store], DataFrame]] = {
     "facility_master": _read_facilities,
     PERIODS: _read_periods,
-    "name_mappings": lambda source: source.read("name_mappings").where(F.isnotnull("mapped_name")),
-    "target_cpa": lambda source: source.read("target_cpa").where(F.isnotnull("facility_name")),
+    DATE_FLAGS: _read_date_flags,
 }
 
 
 def read_staged(source: Store, table: str) -> DataFrame:
-    """A staged table as the models read it, without the rows of an upload that they could not use."""
+    """A staged table as the models read it."""
     return stage(table, _READERS[table](source) if table in _READERS else source.read(table))
 
 
 def raw_modified_ms(source: Store, table: str) -> int:
     """When the table that :func:`read_staged` reads last changed."""
+    if table == DATE_FLAGS and not source.exists(DATE_FLAGS):
+        table = "date_master"
     return max(source.modified_ms(table), VersionedTable(source, table).modified_ms())
 
 

@@ -1,21 +1,28 @@
 """Foot traffic: from daily sensor counts and yearly totals to each facility's decile per date flag."""
 
-from collections.abc import Container
+from collections.abc import Container, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothplan.functions import constant_array
-from boothplan.functions.numbers import WIDE_INTEGER, divide_half_away, divide_or_zero, quotient_digits
+from boothplan.functions.numbers import (
+    WIDE_INTEGER,
+    divide_half_away,
+    divide_or_zero,
+    quotient,
+    quotient_digits,
+    to_tenths,
+)
 from boothplan.operators.joins import join_salted, partitioned
 from boothplan.operators.ranking import with_rank
 from boothplan.operators.reshape import DayColumns, pivot_labels, unpivot_labels
-from boothplan.operators.small import collect_small
+from boothplan.operators.small import broadcast_if_small, collect_small
 from boothplan.sources.schemas import AVERAGE_COLUMNS, DECILE_COLUMNS
 
 ALL_MONTHS = range(1, 13)
-_EXACT_AVERAGE = ("average_whole", "average_decimals", "average_more_decimals")
+_EXACT_AVERAGE = ("average_whole", "average_digits")
 
 
 @dataclass(frozen=True)
@@ -52,17 +59,24 @@ class SensorCounts:
 
 
 def flag_statistics(sensors: SensorCounts) -> DataFrame:
-    """Count, sum, mean and sample deviation of the cells per code and flag. Null codes and flags are groups."""
-    all_equal = (F.min("sensor_count") == F.max("sensor_count")) & (F.count("*") > 1)
+    """Count, sum, mean and sample deviation of the cells per code and flag. Null codes and flags are groups.
+
+    ``cell_spread`` is the count times the sum of squares, less the squared sum. It is an exact whole number, so the
+    deviation does not depend on the order of the cells. Sums beyond 38 digits fail instead of losing precision.
+    """
     return (
         sensors.cells()
         .groupBy("facility_code", "date_flag")
         .agg(
             F.count("*").alias("cell_count"),
             F.sum("sensor_count").alias("cell_sum"),
-            (F.sum("sensor_count") / F.count("*")).alias("mean_count"),
-            # Merging partial results can leave a trace of spread where there is none.
-            F.when(all_equal, 0.0).otherwise(F.stddev_samp("sensor_count")).alias("std_count"),
+            F.sum(F.col("sensor_count").cast("decimal(19,0)") * F.col("sensor_count")).alias("squares"),
+        )
+        .withColumn("cell_spread", F.expr(f"squares * cell_count - CAST(cell_sum AS {WIDE_INTEGER}) * cell_sum"))
+        .selectExpr(
+            "* EXCEPT (squares)",
+            "cell_sum / cell_count AS mean_count",
+            "sqrt(try_divide(double(cell_spread) / cell_count, cell_count - 1)) AS std_count",
         )
     )
 
@@ -122,7 +136,7 @@ def flag_averages(statistics: DataFrame, traffic_totals: DataFrame) -> DataFrame
 
 def rank_by_flag(averages: DataFrame) -> DataFrame:
     """Rank the codes per flag by their exact average, busiest first, and cut the ranking into deciles."""
-    digits = quotient_digits("numerator", "denominator")
+    digits = quotient("numerator", "denominator"), quotient_digits("numerator", "denominator")
     exact = averages.withColumns(dict(zip(_EXACT_AVERAGE, digits, strict=True)))
     ranked = with_rank(
         exact, ["date_flag"], _EXACT_AVERAGE, "traffic_rank", descending=True, size_name="facility_count"
@@ -143,6 +157,26 @@ def decile_table(ranks: DataFrame, traffic_daily: DataFrame) -> DataFrame:
     )
 
 
+def flag_overview(index: DataFrame, wide_deciles: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per code and flag of a seasonal index: its cells, those outside the calendar, their sum, average and decile."""
+    in_calendar = broadcast_if_small(calendar).selectExpr("calendar_date AS traffic_date", "true AS in_calendar")
+    cells = index.join(in_calendar, "traffic_date", "left").groupBy("facility_code", "date_flag")
+    totals = cells.agg(
+        F.count("*").alias("day_cells"),
+        F.count_if(F.isnull("in_calendar")).alias("cells_outside_calendar"),
+        F.sum(to_tenths("z_score")).alias("index_tenths"),
+    )
+
+    def of_flag(columns: Mapping[str, str]) -> Column:
+        return F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))[F.col("date_flag")]
+
+    return totals.join(partitioned(wide_deciles), "facility_code", "left").select(
+        *totals.columns,
+        of_flag(AVERAGE_COLUMNS).alias("foot_traffic_avg"),
+        of_flag(DECILE_COLUMNS).alias("decile_rank"),
+    )
+
+
 def decile_mapping(wide_deciles: DataFrame) -> DataFrame:
     """The deciles of :func:`decile_table` as one row per code and flag."""
     keep = ["facility_code", "facility_name"]

@@ -94,15 +94,23 @@ def test_rounded_quotients_are_exact(evaluate):
 def test_quotient_digits_order_fractions_that_doubles_confuse(evaluate):
     big = 10**17
     ascending = [(-3, 2), (1, -3), (0, 5), (big - 2, big - 1), (big - 1, big), (1, 1), (big + 1, big)]
-    digits = evaluate(F.array(*numbers.quotient_digits("a", "b")), [*ascending, (-2, 6)], "a bigint, b bigint")
+    digits = evaluate(numbers.quotient_digits("a", "b"), [*ascending, (-2, 6)], "a bigint, b bigint")
     assert all(digits[low] < digits[high] for low, high in zip(ascending, ascending[1:], strict=False))
     assert digits[-2, 6] == digits[1, -3]
 
 
 def test_quotient_digits_survive_the_huge_sums_of_a_hot_key(evaluate):
     fraction = (Decimal(13 * 10**35), Decimal(4 * 10**35))
-    digits = evaluate(F.array(*numbers.quotient_digits("a", "b")), [fraction], "a decimal(38,0), b decimal(38,0)")
-    assert digits[fraction] == [3, 25 * 10**16, 0]
+    digits = evaluate(numbers.quotient_digits("a", "b"), [fraction], "a decimal(38,0), b decimal(38,0)")
+    assert digits[fraction] == [3, 25 * 10**16, 0, 0, 0]
+
+
+def test_quotient_digits_stay_exact_for_divisors_of_any_size(evaluate):
+    divisors = [10**power - step for power in (18, 21, 35) for step in (0, 1)]
+    fractions = [(Decimal(divisor - 1), Decimal(divisor)) for divisor in divisors]
+    digits = evaluate(numbers.quotient_digits("a", "b"), fractions, "a decimal(38,0), b decimal(38,0)")
+    for a, b in fractions:
+        assert digits[a, b] == [int(a) * 10 ** (18 * group) // int(b) % 10**18 for group in range(5)]
 
 
 def test_scaling_by_an_index_has_no_binary_error(evaluate):

@@ -1,5 +1,6 @@
 """Worked examples of the target rules, and the shape of the plans that apply them."""
 
+import itertools
 import re
 from datetime import date
 
@@ -60,6 +61,21 @@ def test_daily_index(spark, flag, counts, expected):
     assert [row.z_score for row in sorted(index.collect())] == expected
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_an_index_on_the_line_between_two_tenths_rounds_up_at_any_size(spark, partitions):
+    days = [date(2025, 6, day + 1) for day in range(16)]
+    cases = itertools.product((10**power for power in (3, 4, 5, 6, 7, 15)), range(16), (1, -1))
+    rows = [
+        (code, str(step), *(base + step * (day == odd_day) for day in range(16)))
+        for code, (base, odd_day, step) in enumerate(cases)
+    ]
+    schema = ", ".join(["facility_code long", "facility_name string", *(f"`{day}` long" for day in days)])
+    calendar = frame_of(spark, [(day, "平日") for day in days], "calendar_date date, date_flag string")
+    sensors = traffic.SensorCounts.of(frame_of(spark, rows, schema).repartition(partitions), calendar)
+    found = rows_of(seasonal.daily_index(sensors, traffic.flag_statistics(sensors)), "facility_name", "z_score")
+    assert found == {("1", 1.8): 96, ("1", 1.0): 96 * 15, ("-1", 0.3): 96, ("-1", 1.1): 96 * 15}
+
+
 def test_index_falls_back_step_by_step(spark):
     weeks = frame_of(
         spark,
