@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boothplan.operators.joins import partitioned
 from boothplan.sources.master_sheets import apply_layouts, data_rows, sheet_layouts
 from boothplan.sources.schemas import FACILITY_COLUMNS
 from boothplan.sources.specs import FACILITY_MASTER
@@ -14,26 +15,38 @@ from boothplan.sources.versions import VersionedTable
 from boothplan.streaming.runner import CATCH_UP, StreamSettings, run_stream
 
 TABLE = "facilities"
+CHANGES_TABLE = "facility_changes"
+LAYOUTS_TABLE = "facility_sheet_layouts"
+WAITING_TABLE = "facility_rows_waiting"
 _ATTRIBUTES = FACILITY_COLUMNS[1:]
 _RECENCY = ("uploaded_at", "sheet_id", "row_no")
+_CHANGES_SCHEMA = f"""facility_code bigint, {", ".join(f"{name} string" for name in _ATTRIBUTES)},
+    uploaded_at timestamp_ntz, sheet_id bigint, row_no bigint, batch_id bigint"""
+_LAYOUTS_SCHEMA = "sheet_id bigint, positions array<bigint>, batch_id bigint"
 
 
-def upsert(facilities: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Per code, the newest uploaded row, else the stored one. ``was_stored`` remembers the codes of the start."""
-    arrivals = uploads.where(F.isnotnull("facility_code")).select(*FACILITY_COLUMNS, *_RECENCY)
+def upsert(facilities: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per code, the newest uploaded row, else the stored one. A change that is applied twice changes nothing.
+
+    ``was_stored`` remembers the codes of the start, and ``batch_id`` is the last batch that named the code.
+    """
     # Stored rows have no upload time, and null sorts first.
     newest = F.max(F.struct(*_RECENCY, *_ATTRIBUTES))
     return (
-        facilities.unionByName(arrivals, allowMissingColumns=True)
+        facilities.unionByName(changes, allowMissingColumns=True)
         .groupBy("facility_code")
-        .agg(newest.alias("newest"), F.bool_or("was_stored").alias("was_stored"))
-        .select("facility_code", "newest.*", "was_stored")
+        .agg(newest.alias("newest"), F.bool_or("was_stored").alias("was_stored"), F.max("batch_id").alias("batch_id"))
+        .select("facility_code", "newest.*", "was_stored", "batch_id")
     )
 
 
 @dataclass(frozen=True)
 class MasterUpsertStream:
-    """Starts from the source's facility master. A row that precedes its sheet's header waits for it in a table."""
+    """Starts from the source's facility master. A row that precedes its sheet's header waits for it in a table.
+
+    A batch only appends its changes. They are folded into the table once they have as many rows as it has, so that
+    all rewriting together stays in proportion to the rows that arrived.
+    """
 
     source: Store
     target: Store
@@ -44,29 +57,35 @@ class MasterUpsertStream:
         of_master = sheets.where(F.col("sheet_name") == FACILITY_MASTER.sheet_name)
         return run_stream(of_master.writeStream.foreachBatch(self.apply), self.target, TABLE, settings)
 
-    def _starting_table(self) -> DataFrame:
-        master = self.source.read("facility_master")
-        return master.selectExpr(*FACILITY_COLUMNS, "true AS was_stored", "NULL AS sheet_id")
+    def _append(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        self.target.replace_partitions(name, rows.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
 
-    def apply(self, sheets: DataFrame, batch_id: int) -> None:
-        """Derive this batch's version of each table from the one before, so a repeat does the same again."""
-        facilities, headers, waiting = (
-            VersionedTable(self.target, name) for name in (TABLE, "facility_sheet_layouts", "facility_rows_waiting")
-        )
-        layouts, rows = sheet_layouts(sheets, FACILITY_MASTER), data_rows(sheets, FACILITY_MASTER)
-        if batch_id == 0:
-            before = self._starting_table()
+    def _folded_and_pending(self) -> tuple[DataFrame, DataFrame]:
+        table = VersionedTable(self.target, TABLE)
+        if table.version() is None:
+            master = self.source.read("facility_master")
+            folded = master.selectExpr(*FACILITY_COLUMNS, "true AS was_stored", "-1L AS batch_id")
         else:
-            before = facilities.read(batch_id - 1)
-            layouts = layouts.unionByName(headers.read(batch_id - 1))
+            folded = table.read()
+        last_folded = folded.selectExpr("coalesce(max(batch_id), -1)").first()[0]
+        return folded, self.target.read_or_empty(CHANGES_TABLE, _CHANGES_SCHEMA).where(F.col("batch_id") > last_folded)
+
+    def apply(self, sheets: DataFrame, batch_id: int) -> None:
+        """Write this batch's part of each table from what earlier batches left, so a repeat does the same again."""
+        table, waiting = VersionedTable(self.target, TABLE), VersionedTable(self.target, WAITING_TABLE)
+        self._append(LAYOUTS_TABLE, sheet_layouts(sheets, FACILITY_MASTER), batch_id)
+        layouts = self.target.read_or_empty(LAYOUTS_TABLE, _LAYOUTS_SCHEMA).drop("batch_id")
+        rows = data_rows(sheets, FACILITY_MASTER)
+        if batch_id > 0:
             rows = rows.unionByName(waiting.read(batch_id - 1))
-        layouts = headers.write(layouts, batch_id)
-        waiting.write(rows.join(layouts, "sheet_id", "left_anti"), batch_id)
-        facilities.write(upsert(before, apply_layouts(rows, layouts, FACILITY_MASTER)), batch_id)
+        waiting.write(rows.join(partitioned(layouts), "sheet_id", "left_anti"), batch_id)
+        changes = apply_layouts(rows, layouts, FACILITY_MASTER).where(F.isnotnull("facility_code"))
+        self._append(CHANGES_TABLE, changes.select(*FACILITY_COLUMNS, *_RECENCY), batch_id)
+        folded, pending = self._folded_and_pending()
+        if table.version() is None or pending.count() >= folded.count():
+            table.write(upsert(folded, pending))
 
     def read(self) -> DataFrame:
         """The facilities, each with its ``origin``: ``stored``, ``updated`` or ``inserted``."""
-        table = VersionedTable(self.target, TABLE)
-        facilities = self._starting_table() if table.version() is None else table.read()
         origin = F.when(F.isnull("sheet_id"), "stored").when(F.col("was_stored"), "updated").otherwise("inserted")
-        return facilities.select(*FACILITY_COLUMNS, origin.alias("origin"))
+        return upsert(*self._folded_and_pending()).select(*FACILITY_COLUMNS, origin.alias("origin"))

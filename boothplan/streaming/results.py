@@ -1,21 +1,27 @@
 """Distinct daily results, and the targets that follow from them, kept current as result rows arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boothplan.concurrency import run_concurrently
+from boothplan.functions.dates import year_month
 from boothplan.models.actuals import RESULT_KEYS
 from boothplan.models.benchmarks import AVERAGE_KEYS, add_tallies, period_tallies
 from boothplan.models.chain import ModelChain
 from boothplan.models.targets import TARGET_COLUMNS
-from boothplan.operators.joins import join_groups
+from boothplan.operators.joins import join_groups, partitioned
+from boothplan.operators.small import collect_small
+from boothplan.scratch import materialize
 from boothplan.sources.store import Store
 from boothplan.sources.versions import VersionedTable
 from boothplan.streaming.runner import CATCH_UP, StreamSettings, run_stream
 
 RESULTS_TABLE = "daily_results"
 RESULTS_SCHEMA = "facility_code bigint, facility_name string, calendar_date date, date_flag string, actual bigint"
+RESULT_PARTITIONS = ("event_month", "batch_id")
 TALLIES_TABLE = "period_tallies"
 TARGETS_TABLE = "planning_targets"
 
@@ -30,7 +36,8 @@ class DailyResultStream:
     """Appends the results that no earlier batch has brought.
 
     What has been seen is looked up in the table itself. A repeat may come at any time, so in the state store
-    it would be a second copy of the whole table that never expires.
+    it would be a second copy of the whole table that never expires. The table is filed by month, and a batch
+    reads only the months in which it has results.
     """
 
     def __init__(self, source: Store, target: Store):
@@ -42,24 +49,27 @@ class DailyResultStream:
         rows = _arriving_results(self.source, settings)
         return run_stream(rows.writeStream.foreachBatch(self.apply), self.target, RESULTS_TABLE, settings)
 
-    def _batches(self) -> DataFrame:
-        return self.target.read_or_empty(RESULTS_TABLE, f"{RESULTS_SCHEMA}, batch_id bigint")
+    def _stored(self, months: Sequence[str] | None = None) -> DataFrame:
+        """The table with its partition columns. Given ``months``, no other month's folder is even listed."""
+        schema = f"{RESULTS_SCHEMA}, event_month string, batch_id bigint"
+        if months is None:
+            return self.target.read_or_empty(RESULTS_TABLE, schema)
+        return self.target.read_partitions(RESULTS_TABLE, schema, "event_month", months)
 
     def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's new results as a partition of their own, which a repeat replaces, and return them."""
-        results = self._chain.with_results(rows).daily_results
-        if batch_id > 0:
-            first, last = rows.agg(F.min("event_date").cast("string"), F.max("event_date").cast("string")).first()
-            same_days = F.col("calendar_date").between(first, last) | F.isnull("calendar_date")
-            earlier = self._batches().where((F.col("batch_id") < batch_id) & same_days)
-            results = join_groups(results, earlier.select(*RESULT_KEYS), RESULT_KEYS, "left_anti")
-        named = results.join(self._chain.facilities.select("facility_code", "facility_name"), "facility_code")
-        self.target.replace_partitions(RESULTS_TABLE, named.withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-        return self._batches().where(F.col("batch_id") == batch_id)
+        """Store a batch's new results in partitions of their own, which a repeat replaces, and return them."""
+        month = F.coalesce(year_month("calendar_date"), F.lit("undated"))
+        results = materialize(self._chain.with_results(rows).daily_results.withColumn("event_month", month), "batch")
+        months = [row[0] for row in collect_small(results.select("event_month").distinct(), "calendar months")]
+        earlier = self._stored(months).where(F.col("batch_id") < batch_id).select(*RESULT_KEYS)
+        names = partitioned(self._chain.facilities.select("facility_code", "facility_name"))
+        new = join_groups(results, partitioned(earlier), RESULT_KEYS, "left_anti").join(names, "facility_code")
+        self.target.replace_partitions(RESULTS_TABLE, new.withColumn("batch_id", F.lit(batch_id)), RESULT_PARTITIONS)
+        return self._stored(months).where(F.col("batch_id") == batch_id)
 
     def read(self) -> DataFrame:
         """The distinct daily results so far."""
-        return self._batches().drop("batch_id")
+        return self._stored().drop(*RESULT_PARTITIONS)
 
 
 class TargetStream:

@@ -2,7 +2,7 @@
 
 import random
 import time
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,6 +17,7 @@ from boothplan.streaming.runner import StreamSettings
 from tests.comparison import assert_matches_sql, assert_rows, data_files
 from tests.tables import deliver, sheet_row, write_tables
 
+LOOKUPS = ("facility_master", "name_mappings", "date_master")
 FILE_BY_FILE = StreamSettings(files_per_batch=1)
 
 
@@ -51,6 +52,43 @@ def test_batches_in_any_order_with_a_crash_before_a_commit(
     assert_matches_sql(restarted.read(), awkward, SqlStatements().standalone(statement))
 
 
+def test_a_late_result_touches_only_its_own_month(spark, awkward_rows, tmp_path, target):
+    source = Store(spark, write_tables(tmp_path, **{name: awkward_rows[name] for name in LOOKUPS}))
+    stream, table = DailyResultStream(source, target), target.path("daily_results")
+
+    def arrive(*months: int) -> None:
+        rows = [{"facility_name": "Mall･w", "event_date": date(2025, month, 3), "actual_value": 1} for month in months]
+        deliver(tmp_path, "facility_actuals", rows)
+        stream.run()
+
+    arrive(4, 5, 6)
+    between = {path: path.read_bytes() for month in (5, 6) for path in data_files(f"{table}/event_month=2025-0{month}")}
+    for path in between:
+        # Deliberately corrupted, so that reading these months would fail.
+        path.write_text("no Parquet")
+    arrive(4, 9)
+    for path, content in between.items():
+        assert path.read_text() == "no Parquet"
+        path.write_bytes(content)
+    assert len(between) == 2
+    assert_rows(stream.read().selectExpr("month(calendar_date)"), [(4,), (5,), (6,), (9,)])
+
+
+def test_the_master_is_rewritten_only_when_the_changes_are_as_large(spark, tmp_path, target):
+    master = [{"facility_code": code, "facility_name": "stored"} for code in range(3)]
+    stream = MasterUpsertStream(Store(spark, write_tables(tmp_path, facility_master=master)), target)
+    sheet = {"sheet_id": 1, "sheet_name": "facility_master", "uploaded_at": datetime(2026, 7, 1)}
+    rewritten, files = [], set()
+    rows = [["facility_code", "facility_name"], ["0", "a"], ["0", "b"], ["7", "c"], ["1", "d"]]
+    for row_no, cells in enumerate(rows, 2):
+        deliver(tmp_path, "master_sheets", [{**sheet, "row_no": row_no, "cells": cells}])
+        stream.run()
+        rewritten.append(files != (files := data_files(f"{target.root}/facilities.versions")))
+    assert rewritten == [True, False, False, True, False]
+    expected = [(0, "b", "updated"), (1, "d", "updated"), (2, "stored", "stored"), (7, "c", "inserted")]
+    assert_rows(stream.read().select("facility_code", "facility_name", "origin"), expected)
+
+
 def test_newer_uploads_replace_their_month_and_older_ones_are_ignored(spark, tmp_path, target):
     stream = MonthUploadStream(Store(spark, str(tmp_path)), target)
 
