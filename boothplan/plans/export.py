@@ -27,31 +27,30 @@ WORKBOOK_FOLDERS = ("export_month", "office", "workbook", "table_name")
 
 OFFICE_SHEETS_TABLE = "office_sheets"
 OFFICE_SHEET_WIDTH = 7
-
-_NAMES_IN_WARNING = 20
+SKIPPED_TABLE = "skipped_offices"
 
 
 def _office_folder(target: Store) -> Column:
     return folder_label("regional_office", allows_only_ascii(target.spark, target.root)).alias("office")
 
 
-def _warn_of_skipped(offices: DataFrame, reason: str) -> None:
-    distinct = offices.select("regional_office").distinct()
-    names = [row[0] for row in distinct.orderBy("regional_office").take(_NAMES_IN_WARNING)]
-    if names:
-        count = distinct.count() if len(names) == _NAMES_IN_WARNING else len(names)
-        log.warning("Skipped %d offices that %s: %s", count, reason, names)
+def _report_skipped(offices: DataFrame, reason: str, target: Store, table: str) -> None:
+    """Store all skipped offices as a table, and warn if there are any."""
+    skipped = target.replace(table, offices.select("regional_office").distinct())
+    if count := skipped.count():
+        log.warning("Skipped %d offices that %s. They are listed in %s", count, reason, target.path(table))
 
 
 def split_by_office(sheet: DataFrame, offices: DataFrame, target: Store, width: int = OFFICE_SHEET_WIDTH) -> DataFrame:
     """Write the first ``width`` columns of a planning sheet to one folder per known office, and read them back.
 
     Rows with a blank ``regional_office`` are skipped. So are those of an office that ``offices`` does not
-    list, with a warning.
+    list, which is entered in the table ``skipped_offices``.
     """
     is_named = F.col("regional_office") != ""
     known = broadcast_if_small(offices.where(is_named).select("regional_office").distinct())
-    _warn_of_skipped(sheet.where(is_named).join(known, "regional_office", "left_anti"), "are not listed")
+    unknown = sheet.where(is_named).join(known, "regional_office", "left_anti")
+    _report_skipped(unknown, "are not listed", target, SKIPPED_TABLE)
     kept = sheet.join(known, "regional_office", "left_semi").select(
         *map(quoted, sheet.columns[:width]), _office_folder(target)
     )
@@ -65,8 +64,6 @@ def workbook_tables(plan: MonthPlan) -> dict[str, DataFrame]:
         profile = profile.limit(0)
     # An office has daily targets exactly if it has profile rows, since both come from the same slots.
     offices = broadcast_if_small(profile.select("regional_office").distinct())
-    wanted = plan.chain.facilities.where(in_office(plan.settings.office))
-    _warn_of_skipped(wanted.join(offices, "regional_office", "left_anti"), "have nothing to plan")
     return {
         "priority": facility_priority(profile),
         "constraints": plan.constraints.join(offices, "regional_office", "left_semi"),
@@ -81,11 +78,31 @@ def _file_label(month: str) -> Column:
     return F.concat_ws("_", "regional_office", titles[F.col("workbook")], F.lit(month))
 
 
+def _exported(target: Store, month: str) -> DataFrame:
+    """The office and the folders of every row in a month's workbooks."""
+    shared_columns = ", ".join(f"{name} string" for name in ("regional_office", *WORKBOOK_FOLDERS))
+    return target.read_partitions(WORKBOOKS_TABLE, shared_columns, "export_month", [month])
+
+
+def _withdraw_unplanned(plan: MonthPlan, planned: DataFrame, target: Store) -> None:
+    """Report the offices that were asked for but have nothing to plan, and empty their earlier workbooks."""
+    month = plan.settings.month.key
+
+    def unplanned(rows: DataFrame) -> DataFrame:
+        return rows.where(in_office(plan.settings.office)).join(planned, "regional_office", "left_anti")
+
+    _report_skipped(unplanned(plan.chain.facilities), "have nothing to plan", target, f"{SKIPPED_TABLE}_{month}")
+    outdated = unplanned(_exported(target, month).select("regional_office", "office").distinct())
+    folders = (row.office for row in outdated.toLocalIterator())
+    target.empty_partitions(WORKBOOKS_TABLE, WORKBOOK_FOLDERS, folders, month)
+
+
 def export_workbooks(plan: MonthPlan, target: Store) -> DataFrame:
     """Write each office's input and output workbook, and list their tables with the rows read back.
 
     A workbook is the folder ``export_month=…/office=…/workbook=…`` with one subfolder per table. An earlier
-    export of the same month and office is replaced, and all others stay.
+    export of the same month and office is replaced, and all others stay. An office with nothing to plan is left
+    without workbooks, and entered in the table ``skipped_offices_<month>``.
     """
     month = plan.settings.month.key
     tables = workbook_tables(plan)
@@ -103,12 +120,12 @@ def export_workbooks(plan: MonthPlan, target: Store) -> DataFrame:
         arranged = filed.hint("rebalance", "office", "workbook").sortWithinPartitions(*WORKBOOK_FOLDERS, *row_order)
         target.replace_partitions(WORKBOOKS_TABLE, arranged, WORKBOOK_FOLDERS)
 
+    planned = broadcast_if_small(tables["facilities"].select("regional_office").distinct())
+    _withdraw_unplanned(plan, planned, target)
     map_concurrently(target.spark, write, tables)
-    shared_columns = ", ".join(f"{name} string" for name in ("regional_office", *WORKBOOK_FOLDERS))
     return (
-        target.read(WORKBOOKS_TABLE, shared_columns)
-        .where(F.col("export_month") == month)
+        _exported(target, month)
         .groupBy("regional_office", "workbook", "table_name")
         .agg(_file_label(month).alias("file_label"), F.count("*").alias("row_count"))
-        .join(tables["facilities"].select("regional_office").distinct(), "regional_office", "left_semi")
+        .join(planned, "regional_office", "left_semi")
     )

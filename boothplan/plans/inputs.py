@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from boothplan.date_flags import flag_columns
 from boothplan.functions.numbers import divide_half_away, divide_half_even
+from boothplan.operators.joins import partitioned
 from boothplan.operators.reshape import pivot_labels
 from boothplan.plans.settings import PlanMonth, PlanSettings
 from boothplan.sources.schemas import FACILITY_COLUMNS
@@ -12,6 +13,7 @@ from boothplan.sources.schemas import FACILITY_COLUMNS
 LIMIT_COLUMNS = ("monthly_event_limit", "operating_days")
 PROFILE_COLUMNS = ("plan_month", *FACILITY_COLUMNS, "cpa", *LIMIT_COLUMNS)
 MEAN_TARGET_COLUMNS = flag_columns("avg_{}_target")
+PLAN_SLOT_COLUMNS = ("plan_month", *FACILITY_COLUMNS, "cpa", "calendar_date", "date_flag", "standard_target_seasonal")
 DATE_COLUMNS = ("calendar_date", "weekday_name_and_week_number_monthly", "date_flag")
 
 
@@ -20,12 +22,9 @@ def in_office(office: str | None) -> Column:
     return F.isnotnull("regional_office") if office is None else F.col("regional_office") == office
 
 
-def plannable_slots(slots: DataFrame, period_key: str | None, office: str | None = None) -> DataFrame:
-    """One period's slots of the facilities that have an office and a cost, the cost cut to whole yen."""
-    chosen = slots.where((F.col("benchmark_period_key") == period_key) & F.col("has_target_cpa") & in_office(office))
-    return chosen.selectExpr(
-        "plan_month", *FACILITY_COLUMNS, "bigint(cpa) AS cpa", "calendar_date", "date_flag", "standard_target_seasonal"
-    )
+def plannable(rows: DataFrame, office: str | None = None) -> DataFrame:
+    """The slots or month blocks of the facilities that have an office and a cost, the cost cut to whole yen."""
+    return rows.where(F.isnotnull("cpa") & in_office(office)).withColumn("cpa", F.col("cpa").cast("bigint"))
 
 
 def in_month(rows: DataFrame, month: PlanMonth) -> DataFrame:
@@ -45,20 +44,22 @@ def daily_targets(slots: DataFrame) -> DataFrame:
     )
 
 
-def facility_profile(slots: DataFrame, facility_limits: DataFrame) -> DataFrame:
-    """Per month and facility: cost, limits and mean target per flag. Conflicting limits give a row each."""
+def mean_targets(slots: DataFrame) -> DataFrame:
+    """The ``mean_target`` per month, facility and flag."""
     target = "standard_target_seasonal"
-    # As one struct the facility's attributes are hashed in one go, instead of text by text for every slot.
-    packed = slots.withColumn("facility", F.struct(*FACILITY_COLUMNS, "cpa"))
-    facility_month = ("plan_month", "facility_code", "facility")
-    means = packed.groupBy(*facility_month, "date_flag").agg(
+    return slots.groupBy("plan_month", *FACILITY_COLUMNS, "cpa", "date_flag").agg(
         divide_half_away(F.sum(target), F.nullif(F.count(target), F.lit(0))).alias("mean_target")
     )
+
+
+def facility_profile(means: DataFrame, facility_limits: DataFrame) -> DataFrame:
+    """Per month and facility: cost, limits and the ``mean_target`` per flag. Conflicting limits give a row each."""
+    facility_month = ("plan_month", *FACILITY_COLUMNS, "cpa")
     limits = facility_limits.select("facility_code", *LIMIT_COLUMNS).distinct()
     return (
         pivot_labels(means, facility_month, "date_flag", {"mean_target": MEAN_TARGET_COLUMNS})
-        .join(limits, "facility_code", "left")
-        .select("plan_month", "facility.*", *LIMIT_COLUMNS, *MEAN_TARGET_COLUMNS.values())
+        .join(partitioned(limits), "facility_code", "left")
+        .select(*PROFILE_COLUMNS, *MEAN_TARGET_COLUMNS.values())
     )
 
 
@@ -68,19 +69,18 @@ def limits_per_office(office_limits: DataFrame) -> DataFrame:
     return office_limits.groupBy("regional_office").agg(topmost).select("regional_office", "topmost.*")
 
 
-def office_constraints(
-    profile: DataFrame, targets: DataFrame, office_limits: DataFrame, settings: PlanSettings
-) -> DataFrame:
-    """Per office, for the month of ``profile`` and ``targets``: limits, contract goal, budget and costs."""
+def office_constraints(profile: DataFrame, targets: DataFrame, terms: DataFrame, settings: PlanSettings) -> DataFrame:
+    """Per office, for the month of ``profile`` and ``targets``: limits, contract goal, budget and costs.
+
+    ``terms`` gives an office its limits, and may give it a goal and a budget that replace those of the settings.
+    """
     costs = profile.groupBy("regional_office").agg(
         F.count("*").alias("facility_rows"), divide_half_even(F.sum("cpa"), F.count("*")).alias("mean_cpa")
     )
-    goal = F.coalesce(F.lit(settings.contract_goal), F.sum("target_value"))
-    goals = targets.groupBy("regional_office").agg(goal.alias("target_pi"))
-    budget = F.lit(settings.condition_cost).cast("bigint")
+    all_targets = targets.groupBy("regional_office").agg(F.sum("target_value").alias("all_targets"))
     return (
-        costs.join(goals, "regional_office", "left")
-        .join(limits_per_office(office_limits), "regional_office", "left")
+        costs.join(all_targets, "regional_office", "left")
+        .join(terms, "regional_office", "left")
         .select(
             "regional_office",
             F.lit(settings.month.span_label).alias("proposal_period"),
@@ -88,10 +88,10 @@ def office_constraints(
             "operating_days",
             "facility_rows",
             "mean_cpa",
-            "target_pi",
-            budget.alias("condition_cost"),
-            divide_half_even(budget, "target_pi").alias("target_cpa"),
+            F.coalesce("target_pi", F.lit(settings.contract_goal), "all_targets").alias("target_pi"),
+            F.coalesce("condition_cost", F.lit(settings.condition_cost)).alias("condition_cost"),
         )
+        .withColumn("target_cpa", divide_half_even("condition_cost", "target_pi"))
     )
 
 

@@ -10,9 +10,11 @@ from boothplan.functions.dates import year_month
 from boothplan.models.chain import ModelChain
 from boothplan.operators.small import collect_small
 from boothplan.plans import inputs, schedule
+from boothplan.plans.conditions import validated_conditions
 from boothplan.plans.settings import PlanSettings
 from boothplan.scratch import materialize
 from boothplan.sources.master_sheets import read_master
+from boothplan.sources.schemas import RAW_SCHEMAS
 from boothplan.sources.specs import FACILITY_LIMITS
 from boothplan.sources.store import Store
 
@@ -24,14 +26,20 @@ def facility_limits_of(source: Store) -> DataFrame:
     return read_master(source.read("master_sheets"), FACILITY_LIMITS)
 
 
-def slots_to_plan(chain: ModelChain, settings: PlanSettings) -> DataFrame:
-    """The plannable slots of the chosen period and offices. No other period is computed, but the annual one."""
+def of_period(chain: ModelChain, model: str, period_key: str | None) -> DataFrame:
+    """A model's rows for one period, by default the greatest. No other period is computed, but the annual one."""
     key = F.col("benchmark_period_key")
-    if settings.period_key and chain.periods.where(key == settings.period_key).isEmpty():
-        raise InvalidInputError(f"There is no benchmark period '{settings.period_key}'.")
-    period_key = settings.period_key or chain.periods.agg(F.max(key)).first()[0]
+    if period_key and chain.periods.where(key == period_key).isEmpty():
+        raise InvalidInputError(f"There is no benchmark period '{period_key}'.")
+    period_key = period_key or chain.periods.agg(F.max(key)).first()[0]
     needed = chain.periods.where(key.isin(period_key, chain.annual_holidays.period_key))
-    return inputs.plannable_slots(chain.with_periods(needed).slots, period_key, settings.office)
+    return getattr(chain.with_periods(needed), model).where(key == period_key)
+
+
+def conditions_of(source: Store) -> DataFrame:
+    """The validated conditions of every office and month. A source without that table has none."""
+    entries = source.read_or_empty("office_conditions", RAW_SCHEMAS["office_conditions"])
+    return validated_conditions(entries, source.read("office_limits"))
 
 
 class MonthPlan:
@@ -59,7 +67,8 @@ class MonthPlan:
     @cached_property
     def slots(self) -> DataFrame:
         """The month's part of the fact."""
-        return inputs.in_month(slots_to_plan(self.chain, self.settings), self.settings.month)
+        slots = inputs.plannable(of_period(self.chain, "slots", self.settings.period_key), self.settings.office)
+        return inputs.in_month(slots, self.settings.month).select(*inputs.PLAN_SLOT_COLUMNS)
 
     def materialized(self) -> "MonthPlan":
         """Compute the month's slots once. Call this first if several tables will be read."""
@@ -74,12 +83,24 @@ class MonthPlan:
     @cached_property
     def profile(self) -> DataFrame:
         """Each facility's cost, limits and mean targets."""
-        return inputs.facility_profile(self.slots, self.facility_limits)
+        return inputs.facility_profile(inputs.mean_targets(self.slots), self.facility_limits)
+
+    @cached_property
+    def office_terms(self) -> DataFrame:
+        """Each office's daily limit and weekdays, and its own goal and budget, as far as the settings admit entries."""
+        terms = inputs.limits_per_office(self.chain.office_limits)
+        if not (self.settings.entered_goals or self.settings.entered_limits):
+            return terms.selectExpr("*", "bigint(NULL) AS target_pi", "bigint(NULL) AS condition_cost")
+        entered = inputs.in_month(conditions_of(self.chain.source), self.settings.month)
+        if self.settings.entered_limits:
+            terms = terms.join(entered, "regional_office", "left_anti").unionByName(entered.select(terms.columns))
+        goals = entered.select("regional_office", "target_pi", "condition_cost")
+        return terms.join(goals if self.settings.entered_goals else goals.limit(0), "regional_office", "full")
 
     @cached_property
     def constraints(self) -> DataFrame:
         """Each office's limits, goal and budget."""
-        return inputs.office_constraints(self.profile, self.daily_targets, self.chain.office_limits, self.settings)
+        return inputs.office_constraints(self.profile, self.daily_targets, self.office_terms, self.settings)
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -89,9 +110,9 @@ class MonthPlan:
     @cached_property
     def candidates(self) -> DataFrame:
         """The events that could be scheduled."""
-        return schedule.candidates(self.daily_targets, self.facility_limits, self.chain.office_limits)
+        return schedule.candidates(self.daily_targets, self.facility_limits, self.office_terms)
 
     @cached_property
     def candidates_on_operating_days(self) -> DataFrame:
         """Those of the candidates that the weekday patterns allow."""
-        return schedule.on_operating_days(self.candidates, self.facility_limits, self.chain.office_limits, self._days)
+        return schedule.on_operating_days(self.candidates, self.facility_limits, self.office_terms, self._days)

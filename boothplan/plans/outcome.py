@@ -1,53 +1,116 @@
-"""What a schedule is expected to bring and to need."""
+"""What a chosen schedule is expected to bring and to need, and which rules it breaks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boothplan.functions.numbers import divide_half_away, divide_half_even, parse_quantity
+from boothplan.functions.dates import year_month
+from boothplan.functions.numbers import divide_half_even, quotient
 from boothplan.operators.joins import partitioned
+from boothplan.operators.reshape import union_all
+from boothplan.plans.conditions import OFFICE_MONTH
 
-# The crew for a facility whose past events never stated one.
-DEFAULT_STAFF = 3
-# A greater entry is a slip, such as a phone number in the wrong column.
-MAX_PLAUSIBLE_STAFF = 1_000
+EVENT_KEYS = ("facility_code", "calendar_date")
+# What each level of the summary is grouped by within an office and month, in the order of their grouping ids.
+SUMMARY_LEVELS = {"event": EVENT_KEYS, "facility": ("facility_code",), "date": ("calendar_date",), "office": ()}
 
 
-def usual_staff(actuals: DataFrame, spellings: DataFrame) -> DataFrame:
-    """Each facility's mean ``staff`` per past event day. An entry such as ``3～4`` counts as its first number."""
-    crews = (
-        actuals.groupBy("facility_name", "staff_count_raw")
-        .agg(F.count("*").alias("days"))
-        .withColumn("crew", F.ceil(parse_quantity("staff_count_raw")))
-        .where(F.col("crew").between(1, MAX_PLAUSIBLE_STAFF))
+def usual_staff(results: DataFrame) -> DataFrame:
+    """Per ``facility_name``, the median crew of its result rows, rounded up. ``3名`` and ``3～4`` count as 3.
+
+    A median shrugs off slips such as a phone number in that column. It is taken from counts per crew size, so a
+    name with very many rows is never gathered in one task.
+    """
+    digits = F.regexp_substr("staff_count_raw", F.lit("[0-9]+"))
+    crews = results.select("facility_name", F.when(F.length(digits) <= 9, digits).cast("bigint").alias("crew"))
+    of_name = Window.partitionBy("facility_name")
+    sizes = {"so_far": F.sum("count").over(of_name.orderBy("crew")), "total": F.sum("count").over(of_name)}
+    middles = F.expr("min(crew) FILTER (WHERE 2 * so_far >= total) + min(crew) FILTER (WHERE 2 * so_far > total)")
+    tallies = crews.dropna().groupBy("facility_name", "crew").count().withColumns(sizes)
+    return tallies.groupBy("facility_name").agg(quotient(middles + 1, F.lit(2)).alias("staff"))
+
+
+def chosen_events(schedule: DataFrame, facilities: DataFrame, slots: DataFrame, staff: DataFrame) -> DataFrame:
+    """Every distinct facility and date of a schedule, with its office, target, cost and staff as far as known.
+
+    ``slots`` are those of one benchmark period.
+    """
+    figures = slots.selectExpr(*EVENT_KEYS, "standard_target_seasonal AS target", "target * bigint(cpa) AS cost")
+    staffed = facilities.join(partitioned(staff), "facility_name", "left")
+    return (
+        schedule.select(*EVENT_KEYS)
+        .distinct()
+        .join(figures.hint("merge"), list(EVENT_KEYS), "left")
+        .join(partitioned(staffed.select("facility_code", "regional_office", "staff")), "facility_code", "left")
+        .withColumn("plan_month", year_month("calendar_date"))
     )
-    by_facility = crews.join(partitioned(spellings), "facility_name").groupBy("facility_code")
-    mean_crew = divide_half_away(F.expr("sum(crew * days)"), F.sum("days"))
-    return by_facility.agg(mean_crew.alias("staff"))
 
 
-def outcome_summary(schedule: DataFrame, staff: DataFrame) -> DataFrame:
-    """Events, contracts, cost, cost per contract and staff days of a schedule.
+def outcome_summary(events: DataFrame) -> DataFrame:
+    """Events, contracts, cost, cost per contract and staff days of :func:`chosen_events`, per office and month.
 
     ``summary_level`` tells the rows apart: each ``event``, and its totals per ``facility``, per ``date`` and
-    per ``office``, like the margins of the plan grid.
+    per ``office``, like the margins of the plan grid. What is unknown is counted, and never guessed.
     """
-    office, facility, day = map(F.col, ("regional_office", "facility_code", "calendar_date"))
-    # In the order of their grouping ids.
-    levels = {
-        "event": [office, facility, day],
-        "facility": [office, facility],
-        "date": [office, day],
-        "office": [office],
-    }
-    return (
-        schedule.join(staff, "facility_code", "left")
-        .groupingSets(list(levels.values()), office, facility, day)
-        .agg(
-            F.get(F.lit(list(levels)), F.grouping_id().cast("int")).alias("summary_level"),
-            F.count("*").alias("event_count"),
-            F.sum("target_value").alias("expected_results"),
-            F.expr("sum(target_value * cpa)").alias("expected_cost"),
-            F.sum(F.coalesce("staff", F.lit(DEFAULT_STAFF))).alias("staff_days"),
-        )
-        .withColumn("expected_cpa", divide_half_even("expected_cost", "expected_results"))
+    sets = [[*map(F.col, OFFICE_MONTH + keys)] for keys in SUMMARY_LEVELS.values()]
+    missing = [F.count_if(F.isnull(name)).alias(f"events_without_{name}") for name in ("target", "cost", "staff")]
+    costed_targets = F.sum(F.when(F.isnotnull("cost"), F.col("target")))
+    summary = events.groupingSets(sets, *sets[0]).agg(
+        F.get(F.lit(list(SUMMARY_LEVELS)), F.grouping_id().cast("int")).alias("summary_level"),
+        F.count("*").alias("events"),
+        *missing,
+        F.sum("target").alias("expected_results"),
+        F.sum("cost").alias("expected_cost"),
+        divide_half_even(F.sum("cost"), costed_targets).alias("expected_cpa"),
+        F.sum("staff").alias("staff_days"),
+    )
+    return summary.selectExpr("summary_level", "* EXCEPT (summary_level)")
+
+
+def _breach(rule: str, is_broken: str, found: str = "NULL", bound: str = "NULL") -> Column:
+    figures = f"struct('{rule}' AS rule_name, bigint({found}) AS found, bigint({bound}) AS bound)"
+    return F.when(F.expr(is_broken), F.expr(figures))
+
+
+def _beyond(rule: str, found: str, relation: str, bound: str) -> Column:
+    return _breach(rule, f"{found} {relation} {bound}", found, bound)
+
+
+def schedule_breaches(summary: DataFrame, open_days: DataFrame, conditions: DataFrame) -> DataFrame:
+    """One row per rule that a row of :func:`outcome_summary` breaks, with the figure ``found`` and its ``bound``.
+
+    A bound that is not known is never broken. ``summary`` is read four times.
+    """
+
+    def level(name: str) -> DataFrame:
+        return summary.where(F.col("summary_level") == name)
+
+    def breaches(rows: DataFrame, *rules: Column) -> DataFrame:
+        listed = rows.select(*OFFICE_MONTH, *EVENT_KEYS, F.inline(F.array_compact(F.array(*rules))))
+        return listed.selectExpr("rule_name", "* EXCEPT (rule_name)")
+
+    facility_month = ["plan_month", "facility_code"]
+    monthly_limits = open_days.select(*facility_month, "monthly_limit").distinct()
+    return union_all(
+        [
+            breaches(
+                level("event").join(open_days.drop(*OFFICE_MONTH).hint("merge"), list(EVENT_KEYS), "left"),
+                _breach("unplanned", "office_open IS NULL"),
+                _breach("office_closed", "NOT office_open"),
+                _breach("facility_closed", "NOT facility_open"),
+                _breach("no_cost", "expected_cost IS NULL"),
+            ),
+            breaches(
+                level("facility").join(partitioned(monthly_limits), facility_month),
+                _beyond("monthly_limit", "events", ">", "monthly_limit"),
+            ),
+            breaches(
+                level("date").join(conditions, list(OFFICE_MONTH)),
+                _beyond("daily_limit", "events", ">", "daily_event_limit"),
+            ),
+            breaches(
+                conditions.join(level("office"), list(OFFICE_MONTH), "left"),
+                _beyond("budget", "zeroifnull(expected_cost)", ">", "condition_cost"),
+                _beyond("goal", "zeroifnull(expected_results)", "<", "target_pi"),
+            ),
+        ]
     )

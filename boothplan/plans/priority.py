@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothplan.date_flags import flag_columns
+from boothplan.operators.joins import partitioned
 from boothplan.operators.ranking import with_rank
 from boothplan.operators.reshape import pivot_labels, unpivot_labels
 from boothplan.plans.inputs import MEAN_TARGET_COLUMNS, PROFILE_COLUMNS
 from boothplan.scratch import materialize
 
 _COST = "cost"
+_ENTRANT = ("regional_office", "plan_month", "facility_code")
 _CONTEST = ("regional_office", "plan_month", "measure")
 
 
@@ -17,12 +19,12 @@ def facility_priority(profile: DataFrame) -> DataFrame:
     """Rank profile rows per office and month: by cost, by each flag's target, and by the sum of both ranks.
 
     The nineteen rankings are stacked into two long ones, in which a facility takes part only for the flags
-    that the month has. ``profile`` is read twice.
+    that the month has. They carry nothing but its code, and ``profile`` is read three times.
     """
     is_cost = F.col("measure") == _COST
-    measures = unpivot_labels(profile, PROFILE_COLUMNS, {_COST: "cpa", **MEAN_TARGET_COLUMNS}, "measure", "value")
+    measures = unpivot_labels(profile, _ENTRANT, {_COST: "cpa", **MEAN_TARGET_COLUMNS}, "measure", "value")
     lower_is_better = measures.withColumn("value", F.when(is_cost, F.col("value")).otherwise(-F.col("value")))
-    cost_rank = F.max(F.when(is_cost, F.col("rank"))).over(Window.partitionBy(*PROFILE_COLUMNS))
+    cost_rank = F.max(F.when(is_cost, F.col("rank"))).over(Window.partitionBy(*_ENTRANT))
     rank_sums = with_rank(lower_is_better, _CONTEST, ["value"], "rank").withColumn(
         "rank_sum", F.when(~is_cost, F.col("rank") + cost_rank)
     )
@@ -32,4 +34,6 @@ def facility_priority(profile: DataFrame) -> DataFrame:
         "rank_sum": flag_columns("{}_rank_sum"),
         "priority": flag_columns("{}_priority"),
     }
-    return pivot_labels(priorities, PROFILE_COLUMNS, "measure", columns)
+    # A facility with conflicting limits has several profile rows. Each takes a place, and all get the same ranks.
+    ranks = pivot_labels(priorities.repartition(*_ENTRANT).distinct(), _ENTRANT, "measure", columns)
+    return profile.join(partitioned(ranks), list(_ENTRANT)).select(*PROFILE_COLUMNS, *ranks.columns[len(_ENTRANT) :])

@@ -2,17 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boothplan.models.actuals import canonical_actuals
 from boothplan.models.chain import ModelChain
+from boothplan.models.slots import with_mean_target
 from boothplan.plans import inputs
+from boothplan.plans.conditions import open_days
 from boothplan.plans.export import export_workbooks
-from boothplan.plans.month_plan import MonthPlan, facility_limits_of, slots_to_plan
-from boothplan.plans.outcome import outcome_summary, usual_staff
+from boothplan.plans.month_plan import MonthPlan, conditions_of, facility_limits_of, of_period
+from boothplan.plans.optimizer import optimal_schedule
+from boothplan.plans.outcome import chosen_events, outcome_summary, schedule_breaches, usual_staff
 from boothplan.plans.priority import facility_priority
-from boothplan.plans.schedule import greedy_schedule, optimal_schedule
+from boothplan.plans.schedule import greedy_schedule
 from boothplan.plans.settings import DEFAULT_SETTINGS, PlanSettings
 from boothplan.scratch import materialize
 from boothplan.sources.store import Store
 
+_TOWARD_ENTERED_GOALS = PlanSettings(entered_goals=True)
+
 
 def plan_daily_targets(spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The daily targets of the plan month, for the facilities whose cost per contract is known."""
@@ -22,7 +28,8 @@ def plan_daily_targets(spark: SparkSession, source: str, settings: PlanSettings
 def plan_facility_profile(spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Each facility's cost, schedule limits and mean target per date flag, for every month of the calendar."""
     chain = ModelChain(spark, source)
-    return inputs.facility_profile(slots_to_plan(chain, settings), facility_limits_of(chain.source))
+    blocks = inputs.plannable(of_period(chain, "month_blocks", settings.period_key), settings.office)
+    return inputs.facility_profile(with_mean_target(blocks), facility_limits_of(chain.source))
 
 
 def plan_facility_priority(spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -58,19 +65,38 @@ def plan_schedule_greedy(spark: SparkSession, source: str, settings: PlanSetting
     return greedy_schedule(MonthPlan(spark, source, settings).candidates)
 
 
-def plan_schedule_optimal(spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
+def plan_schedule_optimal(
+    spark: SparkSession, source: str, settings: PlanSettings = _TOWARD_ENTERED_GOALS
+) -> DataFrame:
     """Each office's schedule toward its contract goal, within its budget, all limits and weekday patterns."""
     plan = MonthPlan(spark, source, settings).materialized()
     return optimal_schedule(plan.candidates_on_operating_days, plan.constraints)
 
 
+def plan_conditions(spark: SparkSession, source: str) -> DataFrame:
+    """The goal, budget, daily limit and weekdays entered for each office and month, with what is wrong in them."""
+    return conditions_of(Store(spark, source))
+
+
+def plan_open_days(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each facility and its office can hold an event on each date of the months that have conditions."""
+    chain = ModelChain(spark, source)
+    return open_days(chain.facilities, facility_limits_of(chain.source), conditions_of(chain.source), chain.calendar)
+
+
 def plan_outcome_summary(
-    spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS, chosen: DataFrame | None = None
+    spark: SparkSession, source: str, schedule: DataFrame | None = None, period_key: str | None = None
+) -> DataFrame:
+    """Expected contracts, cost and staff of a schedule's facility codes and dates, by default ``chosen_schedule``."""
+    chain = ModelChain(spark, source)
+    schedule = chain.source.read("chosen_schedule") if schedule is None else schedule
+    staff = usual_staff(canonical_actuals(chain.actuals, chain.name_mappings))
+    return outcome_summary(chosen_events(schedule, chain.facilities, of_period(chain, "slots", period_key), staff))
+
+
+def plan_schedule_check(
+    spark: SparkSession, source: str, schedule: DataFrame | None = None, period_key: str | None = None
 ) -> DataFrame:
-    """Expected contracts, cost and staff of the ``chosen`` facility codes and dates, or of the greedy draft."""
-    plan = MonthPlan(spark, source, settings)
-    if chosen is None:
-        schedule = greedy_schedule(plan.candidates)
-    else:
-        schedule = plan.daily_targets.join(chosen, ["facility_code", "calendar_date"], "left_semi")
-    return outcome_summary(schedule, usual_staff(plan.chain.actuals, plan.chain.spellings))
+    """Every breach of a weekday pattern, limit, budget or goal in a schedule, by default ``chosen_schedule``."""
+    summary = materialize(plan_outcome_summary(spark, source, schedule, period_key), "outcome")
+    return schedule_breaches(summary, plan_open_days(spark, source), plan_conditions(spark, source))

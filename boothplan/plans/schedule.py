@@ -1,116 +1,38 @@
-"""Choosing the events of a month: which facility, on which date.
+"""The events that a month could have, and a first draft that takes the highest targets first."""
 
-An office can hold a third of all facilities, but it runs only a few events a day. Spark therefore cuts its
-candidates down to a shortlist that provably contains every event that can be chosen, and whose length
-depends on the daily limit alone. Only that shortlist reaches a single task.
-"""
-
-from collections.abc import Callable, Sequence
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.functions.text import full_match
 from boothplan.functions.weekdays import is_open_on, open_day_letters
 from boothplan.operators.joins import partitioned, repeat_for_each
-from boothplan.operators.ranking import best_per_group, with_rank
-from boothplan.operators.small import broadcast_if_small
-from boothplan.plans import picking
-from boothplan.plans.inputs import limits_per_office
+from boothplan.operators.ranking import nth_smallest, with_row_number
+from boothplan.operators.small import broadcast_if_small, frame_of, kept_lookup
+from boothplan.plans.conditions import facility_rules
 from boothplan.scratch import materialize
 
 MAX_DAYS = 31
 EVENT_COLUMNS = ("regional_office", "facility_code", "calendar_date", "target_value", "cpa")
 
-# Up to this daily limit a shortlist has less than half a million rows, and one task may walk through it.
-MAX_TASK_DAILY_LIMIT = 250
-# For the exact assignment, an office that runs more events a day is split into teams of this size.
-MAX_TEAM_DAILY_LIMIT = 40
-# What a contract is taken to be worth in each trial, as a multiple of the office's mean cost per contract.
-# The last trial cares for nothing but the number of contracts.
-WORTH_FACTORS = (0.25, 0.4, 0.55, 0.7, 0.85, 1.0, 1.25, 1.6, 2.5, 1e6)
-
-# Smaller is better: highest target, then lowest cost, earliest date, smallest code.
-_PRECEDENCE = "struct(-target_value AS shortfall, cpa, calendar_date, facility_code)"
-
 
 def candidates(targets: DataFrame, facility_limits: DataFrame, office_limits: DataFrame) -> DataFrame:
     """The events worth holding in one month, each with its ``facility_limit`` and its office's ``daily_limit``.
 
-    A facility's limit is the smallest that is stated in plain digits; without one it is unlimited. An office
-    without a limit runs no events.
+    ``office_limits`` has one row per office. A facility without a limit is unlimited, but an office without one
+    runs no events.
     """
-    stated = F.when(full_match("monthly_event_limit", "[0-9]{1,9}"), F.col("monthly_event_limit"))
-    per_facility = facility_limits.groupBy("facility_code").agg(F.min(stated.cast("int")).alias("stated_limit"))
-    per_office = limits_per_office(office_limits).selectExpr("regional_office", "daily_event_limit AS daily_limit")
+    per_office = office_limits.selectExpr("regional_office", "daily_event_limit AS daily_limit")
     return (
-        targets.join(per_facility, "facility_code", "left")
+        targets.join(partitioned(facility_rules(facility_limits)), "facility_code", "left")
         .join(broadcast_if_small(per_office), "regional_office")
-        .selectExpr(*EVENT_COLUMNS, f"least(stated_limit, {MAX_DAYS}) AS facility_limit", "daily_limit")
+        .selectExpr(*EVENT_COLUMNS, f"int(least(monthly_limit, {MAX_DAYS})) AS facility_limit", "daily_limit")
         .where("target_value > 0 AND facility_limit > 0 AND daily_limit > 0")
     )
 
 
-def _pick_from_shortlists(
-    events: DataFrame, groups: Sequence[str], order: Sequence[Column], pick: Callable[[pd.DataFrame], pd.DataFrame]
-) -> DataFrame:
-    """Apply ``pick`` to the shortlist of each group.
-
-    An event is chosen only if each better one on its date is chosen too, or has a facility whose limit is used
-    up. The first kind number less than ``daily_limit``, and the limits of the second add up to no more than
-    the events of the whole month. So an event is out once the limits ahead of it reach twice that number.
-    """
-    shortlist = best_per_group(
-        events,
-        [*groups, "calendar_date"],
-        order,
-        weight=F.col("facility_limit"),
-        allowance=F.col("daily_limit") * (2 * MAX_DAYS),
-        spread_by="facility_code",
-    )
-    return shortlist.groupBy(*groups).applyInPandas(pick, shortlist.schema)
-
-
-def _settle_by_proposals(events: DataFrame) -> DataFrame:
-    """The greedy schedule without a sequential walk, by deferred acceptance (Gale and Shapley, 1962).
-
-    Every facility proposes its best remaining events, and every date refuses those beyond its limit, until
-    none is refused. Both sides rank events alike, so the one stable outcome is the greedy one.
-    """
-    own_place = F.row_number().over(Window.partitionBy("facility_code").orderBy("precedence"))
-    remaining = events.selectExpr("*", "-target_value AS shortfall", f"{_PRECEDENCE} AS precedence")
-    order, office_day = ["shortfall", "precedence"], ["regional_office", "calendar_date"]
-    while True:
-        remaining = materialize(remaining.withColumn("own_place", own_place), "candidates")
-        proposed = remaining.where("own_place <= facility_limit")
-        placed = with_rank(proposed, office_day, order, "place")
-        refused = placed.where("place > daily_limit").groupBy(*office_day)
-        cutoffs = materialize(refused.agg(F.min("precedence").alias("cutoff")), "cutoffs")
-        if cutoffs.isEmpty():
-            return with_rank(proposed, ["regional_office"], order, "pick_no").select(*EVENT_COLUMNS, "pick_no")
-        # A full date only ever trades up, so it would refuse every event behind its first refusal as well.
-        beside_cutoff = remaining.join(broadcast_if_small(cutoffs), office_day, "left")
-        remaining = beside_cutoff.where("cutoff IS NULL OR precedence < cutoff").drop("cutoff")
-
-
-def greedy_schedule(events: DataFrame, max_task_daily_limit: int = MAX_TASK_DAILY_LIMIT) -> DataFrame:
-    """Take each office's :func:`candidates` by highest target while the limits allow; ``pick_no`` counts them."""
-    fits_task = F.col("daily_limit") <= max_task_daily_limit
-    precedence = F.expr(_PRECEDENCE)
-    picked = _pick_from_shortlists(
-        events.where(fits_task), ["regional_office"], [precedence], picking.highest_targets_first
-    )
-    pick_no = F.row_number().over(Window.partitionBy("regional_office").orderBy(precedence))
-    schedule = picked.select(*EVENT_COLUMNS, pick_no.cast("bigint").alias("pick_no"))
-    oversized = events.where(~fits_task)
-    return schedule if oversized.isEmpty() else schedule.unionByName(_settle_by_proposals(oversized))
-
-
 def _closed_days(limits: DataFrame, key: str, days: DataFrame) -> DataFrame:
     """The dates that some ``operating_days`` pattern of a key rules out."""
     patterns = limits.select(key, open_day_letters("operating_days").alias("letters")).distinct()
-    closed = repeat_for_each(patterns, days).where(~is_open_on("letters", "calendar_date", "is_holiday"))
+    closed = repeat_for_each(patterns, days).where(~is_open_on("letters", *days.columns))
     return closed.select(key, "calendar_date")
 
 
@@ -118,73 +40,54 @@ def on_operating_days(
     events: DataFrame, facility_limits: DataFrame, office_limits: DataFrame, month_days: DataFrame
 ) -> DataFrame:
     """The events on days on which both the office and the facility operate."""
-    days = month_days.select("calendar_date", "is_holiday")
-    closed_offices = broadcast_if_small(_closed_days(limits_per_office(office_limits), "regional_office", days))
+    days = month_days.select("calendar_date", "is_holiday", "is_offday")
+    closed_offices = broadcast_if_small(_closed_days(office_limits, "regional_office", days))
     closed_facilities = partitioned(_closed_days(facility_limits, "facility_code", days))
     at_open_offices = events.join(closed_offices, ["regional_office", "calendar_date"], "left_anti")
     return at_open_offices.join(closed_facilities, ["facility_code", "calendar_date"], "left_anti")
 
 
-def _trials(events: DataFrame, constraints: DataFrame, max_team_daily_limit: int) -> DataFrame:
-    """Each event once per worth of a contract, with its ``gain`` and its team's share of the office's means."""
-    offices = constraints.selectExpr(
-        "regional_office", "mean_cpa", "facility_rows", "target_pi AS contract_goal", "condition_cost AS budget"
-    )
-    return (
-        events.join(broadcast_if_small(offices), "regional_office")
-        .withColumn("daily_limit", F.least("daily_limit", "facility_rows"))
-        .withColumn("teams", F.ceil(F.col("daily_limit") / max_team_daily_limit))
-        .withColumn("team", F.pmod(F.xxhash64("facility_code"), "teams"))
-        .withColumn("worth", F.explode(F.lit(list(WORTH_FACTORS))))
-        .selectExpr(
-            *EVENT_COLUMNS,
-            "facility_limit",
-            "contract_goal",
-            "budget",
-            "team",
-            "worth",
-            "(daily_limit + team) div teams AS daily_limit",
-            "(budget + team) div teams AS team_budget",
-            "(contract_goal + team) div teams AS team_goal",
-            "target_value * (rint(worth * greatest(mean_cpa, 1)) - cpa) AS gain",
-        )
+def _proposals(facilities: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """Each facility's best events, as many as it may hold, among those ahead of their date's cutoff."""
+    hopeful = "filter(events, event -> coalesce(event.place < cutoffs[event.calendar_date], true))"
+    return facilities.join(cutoffs, "regional_office", "left").selectExpr(
+        "* EXCEPT (events, cutoffs)", f"inline(slice({hopeful}, 1, facility_limit))"
     )
 
 
-def optimal_schedule(
-    events: DataFrame, constraints: DataFrame, max_team_daily_limit: int = MAX_TEAM_DAILY_LIMIT
-) -> DataFrame:
-    """Reach each office's contract goal at low cost, or else win as many contracts as its budget allows.
+def greedy_schedule(events: DataFrame) -> DataFrame:
+    """Take each office's :func:`candidates` by highest target while the limits allow; ``pick_no`` counts them.
 
-    The budget is priced in (Lagrangian relaxation): if a contract is worth so much, an event gains its target
-    times that worth less its cost, and the most gainful events within the limits can be found exactly. A range
-    of worths is tried side by side, each result is fitted to budget and goal, and the best one is kept.
-
-    The schedule is optimal if neither budget nor goal binds and the office is one team. Otherwise the problem
-    is NP-hard, and the schedule is a close one that keeps every limit.
+    Ties go to the lower cost, the earlier date and the smaller code. Instead of walking through that order, every
+    facility proposes its best events and every date refuses those beyond its limit, until none is refused (Gale and
+    Shapley, 1962). Both sides rank events alike, so the one stable outcome is the greedy one. A full date only ever
+    trades up, so all that a pass has to remember is the place of each date's first refusal.
     """
-    trial = ["regional_office", "worth"]
-    picked = _pick_from_shortlists(
-        _trials(events, constraints, max_team_daily_limit),
-        [*trial, "team"],
-        [F.desc("gain"), F.asc("facility_code")],
-        picking.best_within_budget,
-    )
-    scored = materialize(picked.withColumn("expected_cost", F.expr("target_value * cpa")), "trial-schedules")
-    merit = F.expr("struct(least(office_contracts, contract_goal), -office_cost, worth)")
-    winners = (
-        scored.groupBy(*trial, "contract_goal")
-        .agg(F.sum("target_value").alias("office_contracts"), F.sum("expected_cost").alias("office_cost"))
-        .groupBy("regional_office")
-        .agg(F.max_by(F.struct("worth", "office_contracts", "office_cost"), merit).alias("best"))
-        .select("regional_office", "best.*")
-    )
-    return scored.join(winners, trial).selectExpr(
-        *EVENT_COLUMNS,
-        "expected_cost",
-        "office_contracts",
-        "contract_goal",
-        "office_cost",
-        "budget",
-        "office_contracts >= contract_goal AS goal_reached",
-    )
+    precedence = [F.desc("target_value"), "cpa", "calendar_date", "facility_code"]
+    placed = with_row_number(materialize(events, "candidates"), ["regional_office"], precedence, "place")
+    best_first = F.sort_array(F.collect_list(F.struct("place", "calendar_date", "target_value", "cpa")))
+    by_facility = placed.groupBy("regional_office", "facility_code", "facility_limit", "daily_limit")
+    facilities = materialize(by_facility.agg(best_first.alias("events")), "facility-events")
+
+    office_day = ["regional_office", "calendar_date"]
+    cutoffs = frame_of(events.sparkSession, [], "regional_office string, cutoffs map<date, bigint>, moved boolean")
+    while True:
+        proposed = _proposals(facilities, cutoffs.drop("moved"))
+        refusals = nth_smallest(proposed, office_day, "place", F.col("daily_limit") + 1)
+        earlier = cutoffs.selectExpr("regional_office", "explode(cutoffs) AS (calendar_date, place)", "false AS moved")
+        cutoffs = kept_lookup(
+            refusals.withColumn("moved", F.lit(True))
+            .unionByName(earlier)
+            .repartition("regional_office")
+            .groupBy(*office_day)
+            .agg(F.min("place").alias("place"), F.max("moved").alias("moved"))
+            .groupBy("regional_office")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("calendar_date", "place"))).alias("cutoffs"),
+                F.max("moved").alias("moved"),
+            ),
+            "cutoffs",
+        )
+        if cutoffs.where("moved").isEmpty():
+            picks = with_row_number(proposed, ["regional_office"], ["place"], "pick_no")
+            return picks.select(*EVENT_COLUMNS, "pick_no")

@@ -48,6 +48,8 @@ class PlanSettings:
         office: The one office to plan; by default all of them.
         condition_cost: Each office's budget in yen.
         contract_goal: The contracts each office aims at; by default the sum of its daily targets.
+        entered_goals: Whether a goal or budget in ``office_conditions`` takes the place of those two.
+        entered_limits: Whether the daily limits and weekdays there take the place of the office limits.
     """
 
     month: PlanMonth = PlanMonth(2026, 5)
@@ -55,6 +57,8 @@ class PlanSettings:
     office: str | None = None
     condition_cost: int = 90_000_000
     contract_goal: int | None = None
+    entered_goals: bool = False
+    entered_limits: bool = False
 
 
 DEFAULT_SETTINGS = PlanSettings()

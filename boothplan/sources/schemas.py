@@ -55,4 +55,7 @@ RAW_SCHEMAS = {
         period_start_date date, period_end_date date, period_month_count int""",
     "office_limits": f"""sheet_row bigint, regional_office string, daily_event_limit bigint,
         operating_days string, {LOAD_TIME} timestamp_ntz""",
+    "office_conditions": f"""entry_id bigint, plan_month string, regional_office string, daily_limit_text string,
+        operating_days_text string, target_pi_text string, condition_cost_text string, {LOAD_TIME} timestamp_ntz""",
+    "chosen_schedule": f"facility_code bigint, calendar_date date, {LOAD_TIME} timestamp_ntz",
 }

@@ -98,7 +98,9 @@ class AwkwardTables:
         self.pick = self.random.choice
 
     def all(self) -> dict[str, list[dict]]:
-        return {name: getattr(self, name)() for name in (*RAW_SCHEMAS, "traffic_daily")}
+        plans = ("office_conditions", "chosen_schedule")
+        names = (*(name for name in RAW_SCHEMAS if name not in plans), "traffic_daily", *plans)
+        return {name: getattr(self, name)() for name in names}
 
     def _any_name(self) -> str:
         return self.pick([*NAMES, *NAMES, "MALL･c", "Ｍａｌｌ･ d", "Mall･", "Mall･aa", "old", "older", "oldest"])
@@ -210,6 +212,25 @@ class AwkwardTables:
             for position, (office, limit) in enumerate(limits)
         ]
 
+    def office_conditions(self) -> list[dict]:
+        patterns = ["平日のみ", "\u3000土～火祝", "月～月", "月～水～金", "土・日", "平日", "～日", "祝", "", None, None]
+        return [
+            {
+                "entry_id": entry_id,
+                "plan_month": self.pick(["2026-04", "2026-05", "2026-05", "2025-07", "2026-5", None]),
+                "regional_office": self.pick(OFFICES),
+                "daily_limit_text": self.pick([*NUMBER_TEXTS, *[None] * 8]),
+                "operating_days_text": self.pick(patterns),
+                "target_pi_text": self.pick([*NUMBER_TEXTS, "0", "-0", "-4", "2", "9,999"]),
+                "condition_cost_text": self.pick([*NUMBER_TEXTS, "-1", "5", "９,０００", ","]),
+            }
+            for entry_id in self.random.sample(range(100), 70)
+        ]
+
+    def chosen_schedule(self) -> list[dict]:
+        days = [date(2026, 4, 20) + timedelta(offset) for offset in range(25)] + [date(2025, 7, 1), date(2027, 1, 1)]
+        return [{"facility_code": self.random.randrange(-1, 35), "calendar_date": self.pick(days)} for _ in range(600)]
+
     def result_sheets(self) -> list[dict]:
         """Uploads whose rows disagree on their headers, and a month whose latest upload yields nothing."""
         rows = []

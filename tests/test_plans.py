@@ -85,7 +85,24 @@ def test_an_export_replaces_only_the_same_office_and_month(plan_for, target):
 
 def test_offices_without_anything_to_plan_are_reported(plan_for, target, caplog):
     assert export_workbooks(plan_for(month=PlanMonth(2030, 1), office="東"), target).isEmpty()
-    assert "Skipped 1 offices that have nothing to plan: ['東']" in caplog.text
+    assert "Skipped 1 offices that have nothing to plan" in caplog.text
+    assert_rows(target.read("skipped_offices_203001"), [("東",)])
+
+
+def test_an_office_that_has_lost_its_costs_loses_its_workbooks(plan_for, target):
+    offices = set(rows_of(export_workbooks(plan_for(), target), "regional_office"))
+    for office in ("東", None):
+        plan = plan_for(office=office)
+        plan.slots = plan.slots.where("regional_office != '東'")
+        export_workbooks(plan, target)
+        assert set(rows_of(target.read("plan_workbooks"), "regional_office")) == offices - {("東",)} != offices
+
+
+def test_every_skipped_office_is_listed(spark, target):
+    names = [(f"支社{number}",) for number in range(25)]
+    sheet = frame_of(spark, [*names, ("東",)], "regional_office string")
+    split_by_office(sheet, sheet.where("regional_office = '東'"), target)
+    assert_rows(target.read("skipped_offices"), names)
 
 
 def test_split_skips_blank_and_unknown_offices(spark, target, caplog):
@@ -95,29 +112,34 @@ def test_split_skips_blank_and_unknown_offices(spark, target, caplog):
     for _ in range(2):
         assert_rows(split_by_office(sheet, offices, target, width=2), [(1, "東"), (2, "東"), (3, "a/b")])
     assert len({path.parent for path in data_files(target.root)}) == 2
-    assert "not listed: [' 東']" in caplog.text
+    assert "Skipped 1 offices that are not listed" in caplog.text
+    assert_rows(target.read("skipped_offices"), [(" 東",)])
 
 
-def test_outcome_sums_events_per_facility_date_and_office(spark):
+def test_staff_is_the_median_crew_rounded_up(spark):
+    crews = {"a": ["4名", "5～6", "約7", "未定", "0312345678", "999999"], "b": [None], "c": ["2", "2", "9"], "d": ["0", "1"]}
+    rows = [(name, crew) for name in crews for crew in crews[name]]
+    results = frame_of(spark, rows, "facility_name string, staff_count_raw string")
+    assert_rows(usual_staff(results), [("a", 6), ("c", 2), ("d", 1)])
+
+
+def test_outcome_counts_every_event_and_invents_nothing(spark):
     first, second = date(2026, 5, 1), date(2026, 5, 2)
-    schedule = frame_of(
+    events = frame_of(
         spark,
-        [("東", 1, first, 10, 100), ("東", 1, second, 5, 100), ("東", 2, first, 10, 201)],
-        "regional_office string, facility_code long, calendar_date date, target_value long, cpa long",
-    )
-    crews = [("a", "4名"), ("a", "5～6"), ("old a", "7"), ("a", "未定"), ("a", "0312345678"), ("b", None)]
-    staff = usual_staff(
-        frame_of(spark, crews, "facility_name string, staff_count_raw string"),
-        frame_of(spark, [("a", 1), ("old a", 1), ("b", 2)], "facility_name string, facility_code long"),
-    )
+        [(1, first, 10, 1000, 5), (1, second, 5, None, 5), (2, first, 10, 2010, None), (3, second, None, None, None)],
+        "facility_code long, calendar_date date, target long, cost long, staff long",
+    ).selectExpr("*", "'2026-05' AS plan_month", "string(NULL) AS regional_office")
     expected = [
-        ("東", 1, first, "event", 1, 10, 1000, 5, 100),
-        ("東", 1, second, "event", 1, 5, 500, 5, 100),
-        ("東", 2, first, "event", 1, 10, 2010, 3, 201),
-        ("東", 1, None, "facility", 2, 15, 1500, 10, 100),
-        ("東", 2, None, "facility", 1, 10, 2010, 3, 201),
-        ("東", None, first, "date", 2, 20, 3010, 8, 150),
-        ("東", None, second, "date", 1, 5, 500, 5, 100),
-        ("東", None, None, "office", 3, 25, 3510, 13, 140),
+        ("event", 1, first, 1, 0, 0, 0, 10, 1000, 100, 5),
+        ("event", 1, second, 1, 0, 1, 0, 5, None, None, 5),
+        ("event", 2, first, 1, 0, 0, 1, 10, 2010, 201, None),
+        ("event", 3, second, 1, 1, 1, 1, None, None, None, None),
+        ("facility", 1, None, 2, 0, 1, 0, 15, 1000, 100, 10),
+        ("facility", 2, None, 1, 0, 0, 1, 10, 2010, 201, None),
+        ("facility", 3, None, 1, 1, 1, 1, None, None, None, None),
+        ("date", None, first, 2, 0, 0, 1, 20, 3010, 150, 5),
+        ("date", None, second, 2, 1, 2, 1, 5, None, None, 5),
+        ("office", None, None, 4, 1, 2, 2, 25, 3010, 150, 10),
     ]
-    assert_rows(outcome_summary(schedule, staff), expected)
+    assert_rows(outcome_summary(events).drop("plan_month", "regional_office"), expected)

@@ -8,15 +8,18 @@ from datetime import date
 import pytest
 
 from boothplan.operators.small import frame_of
-from boothplan.plans import queries
-from boothplan.plans.schedule import greedy_schedule, optimal_schedule
+from boothplan.plans import optimizer, queries
+from boothplan.plans.optimizer import optimal_schedule
+from boothplan.plans.schedule import greedy_schedule
 from tests.comparison import assert_rows, sql_rows
 
 Event = namedtuple("Event", "office facility day target cpa facility_limit daily_limit")
+Solution = namedtuple("Solution", "chosen contracts cost report")
 EVENT_SCHEMA = """regional_office string, facility_code long, calendar_date date, target_value long, cpa long,
     facility_limit int, daily_limit long"""
-CONSTRAINT_SCHEMA = "regional_office string, mean_cpa long, facility_rows long, target_pi long, condition_cost long"
+CONSTRAINT_SCHEMA = "regional_office string, target_pi long, condition_cost long"
 UNLIMITED = 10**12
+RISING_LIMITS = (1, 4, 11, 12, 40, 41, 250)
 
 
 def random_events(office: str, facilities: int, days: int, daily_limit: int, limits=(1, 1, 2, 31)) -> list[Event]:
@@ -75,18 +78,26 @@ def candidates_by_hand(folder: str) -> list[Event]:
     ]
 
 
-def optimize(spark, offices: dict[str, list[Event]], goal: int, budget: int, **options) -> dict[str, list[Event]]:
-    events = {(event.facility, event.day): event for office in offices.values() for event in office}
-    constraints = frame_of(spark, [(office, 60, 1000, goal, budget) for office in offices], CONSTRAINT_SCHEMA)
-    rows = optimal_schedule(frame_of(spark, events.values(), EVENT_SCHEMA), constraints, **options).collect()
-    chosen = {office: [] for office in offices}
-    for row in rows:
-        chosen[row.regional_office].append(events[row.facility_code, row.calendar_date])
-    for row in rows:
-        assert (row.office_contracts, row.office_cost) == outcome(chosen[row.regional_office])
-        assert row.office_cost <= budget and row.goal_reached == (row.office_contracts >= goal)
-    assert all(map(keeps_limits, chosen.values()))
-    return chosen
+def optimize(spark, problems: dict[str, tuple[list[Event], int, int]]) -> dict[str, Solution]:
+    """Solve each problem of events, goal and budget as an office of its own, and check what must always hold."""
+    events = {(name, *event[1:3]): event for name, (of_office, _, _) in problems.items() for event in of_office}
+    offered = frame_of(spark, [(key[0], *event[1:]) for key, event in events.items()], EVENT_SCHEMA)
+    constraints = frame_of(spark, [(name, *terms) for name, (_, *terms) in problems.items()], CONSTRAINT_SCHEMA)
+    rows = optimal_schedule(offered, constraints, tolerance=0).collect()
+    solutions = {}
+    for name, (_, goal, budget) in problems.items():
+        own = [row for row in rows if row.regional_office == name]
+        chosen = [events[row[:3]] for row in own]
+        assert keeps_limits(chosen)
+        for row in own:
+            assert (row.office_contracts, row.office_cost) == outcome(chosen)
+            assert row.office_cost <= budget and row.goal_reached == (row.office_contracts >= goal)
+        solutions[name] = Solution(chosen, *outcome(chosen), own[0] if own else None)
+    return solutions
+
+
+def one_day(daily_limit: int, *offers: tuple[int, int]) -> list[Event]:
+    return [Event("", code, date(2026, 5, 1), *offer, 31, daily_limit) for code, offer in enumerate(offers)]
 
 
 @pytest.fixture(scope="module")
@@ -100,44 +111,83 @@ def test_greedy_draft_equals_walking_through_all_candidates(request, spark, tabl
     assert_rows(queries.plan_schedule_greedy(spark, folder), walk(candidates_by_hand(folder)))
 
 
-def test_shortlists_lose_nothing_when_the_same_facilities_lead_on_every_date(spark):
+def test_greedy_draft_when_the_same_facilities_lead_on_every_date(spark):
     events = random_events("once", 300, 31, 1, limits=[1]) + random_events("mixed", 300, 31, 2)
+    events += random_events("large", 900, 3, 300) + random_events("small", 14, 5, 2)
     assert_rows(greedy_schedule(frame_of(spark, events, EVENT_SCHEMA)), walk(events))
 
 
-def test_an_office_too_large_for_one_task_gets_the_same_draft(spark):
-    events = random_events("large", 14, 5, 3) + random_events("small", 14, 5, 2)
-    assert_rows(greedy_schedule(frame_of(spark, events, EVENT_SCHEMA), max_task_daily_limit=2), walk(events))
+@pytest.fixture(scope="module")
+def solved(spark, tiny_offices) -> dict[str, Solution]:
+    freak = random_events("freak", 30, 10, 3)
+    problems = {
+        "wide": (random_events("wide", 60, 20, 4), 150, UNLIMITED),
+        "freak": ([freak[0]._replace(target=10**9 + 7), *freak[1:]], UNLIMITED, UNLIMITED),
+        "bargain": (one_day(1, (100, 10), (100, 10), (5, 10), (100, 210)), 5, 500),
+    }
+    for name, events in tiny_offices.items():
+        problems[f"free {name}"] = (events, UNLIMITED, UNLIMITED)
+        problems[f"tight {name}"] = (events, UNLIMITED, 1200)
+        problems[f"modest {name}"] = (events, 15, UNLIMITED)
+    for limit in (40, 41):
+        problems[f"star {limit}"] = (one_day(limit, (100, 1), *[(1, 1)] * 40), 130, UNLIMITED)
+        problems[f"dear {limit}"] = (one_day(limit, *[(6, 100)] * 41), UNLIMITED, 1000)
+    for limit in RISING_LIMITS:
+        problems[f"large {limit}"] = (random_events("large", 200, 8, limit), UNLIMITED, 40_000)
+    return optimize(spark, problems)
+
+
+def test_schedule_is_optimal_when_only_the_limits_bind(solved, tiny_offices):
+    for name, events in tiny_offices.items():
+        assert solved[f"free {name}"].contracts == max(all_outcomes(events))[0]
+        assert solved[f"free {name}"].report.optimality_gap == 0
+
+
+def test_schedule_is_close_to_optimal_on_a_tight_budget(solved, tiny_offices):
+    outcomes = {name: all_outcomes(events) for name, events in tiny_offices.items()}
+    possible = {name: max(n for n, cost in outcomes[name] if cost <= 1200) for name in outcomes}
+    assert sum(solved[f"tight {name}"].contracts for name in possible) >= 0.95 * sum(possible.values())
+    assert all(solved[f"tight {name}"].report.contract_bound >= most for name, most in possible.items())
+
+
+def test_no_schedule_reaches_a_goal_below_the_cost_bound(solved, tiny_offices):
+    for name, events in tiny_offices.items():
+        costs, report = [cost for n, cost in all_outcomes(events) if n >= 15], solved[f"modest {name}"].report
+        assert report.goal_reached == bool(costs)
+        assert not costs or (report.cost_bound or 0) <= min(costs)
+
+
+def test_a_reachable_goal_is_reached_cheaply(solved):
+    events, (_, contracts, cost, _) = random_events("wide", 60, 20, 4), solved["wide"]
+    assert 150 <= contracts < 150 + max(event.target for event in events)
+    assert cost == contracts * min(event.cpa for event in events)
 
 
-def test_schedule_is_optimal_when_only_the_limits_bind(spark, tiny_offices):
-    for office, chosen in optimize(spark, tiny_offices, UNLIMITED, UNLIMITED).items():
-        assert outcome(chosen)[0] == max(all_outcomes(tiny_offices[office]))[0]
+def test_a_freak_target_does_not_upset_the_assignment(solved):
+    assert max(event.target for event in solved["freak"].chosen) == 10**9 + 7
+    assert solved["freak"].report.optimality_gap == 0
 
 
-def test_schedule_is_close_to_optimal_on_a_tight_budget(spark, tiny_offices):
-    won = sum(outcome(chosen)[0] for chosen in optimize(spark, tiny_offices, UNLIMITED, 1200).values())
-    possible = sum(max(n for n, cost in all_outcomes(events) if cost <= 1200) for events in tiny_offices.values())
-    assert won >= 0.95 * possible
+@pytest.mark.parametrize("limit", [40, 41])
+def test_goal_and_budget_belong_to_the_whole_office(solved, limit):
+    assert solved[f"star {limit}"].contracts == 130
+    assert solved[f"dear {limit}"].cost == 600
 
 
-def test_a_reachable_goal_is_reached_cheaply(spark):
-    events = random_events("wide", 60, 20, 4)
-    contracts, cost = outcome(optimize(spark, {"wide": events}, 150, UNLIMITED)["wide"])
-    assert 150 <= contracts < 150 + max(event.target for event in events)
-    assert cost == contracts * min(event.cpa for event in events)
+def test_a_small_event_is_found_behind_those_that_cost_too_much(solved):
+    assert solved["bargain"][1:3] == (5, 50)
 
 
-def test_a_freak_target_does_not_upset_the_assignment(spark):
-    events = random_events("freak", 30, 10, 3)
-    events[0] = events[0]._replace(target=10**9 + 7)
-    assert events[0] in optimize(spark, {"freak": events}, UNLIMITED, UNLIMITED)["freak"]
+def test_a_higher_daily_limit_never_wins_fewer_contracts(solved):
+    won = [solved[f"large {limit}"].contracts for limit in RISING_LIMITS]
+    assert won == sorted(won)
+    assert all(solved[f"large {limit}"].report.optimality_gap < 0.01 for limit in RISING_LIMITS)
 
 
-def test_teams_keep_the_limits_of_their_office_and_lose_little(spark):
-    office = {"large": random_events("large", 200, 8, 11)}
-    whole, in_teams = (optimize(spark, office, UNLIMITED, 40_000, max_team_daily_limit=size) for size in (11, 4))
-    assert outcome(in_teams["large"])[0] >= 0.95 * outcome(whole["large"])[0]
+def test_the_size_of_the_working_set_does_not_change_the_optimum(spark, monkeypatch):
+    monkeypatch.setattr(optimizer, "ENTRANTS_PER_DAY", 2)
+    (solution,) = optimize(spark, {"narrow": (random_events("narrow", 150, 4, 9), UNLIMITED, UNLIMITED)}).values()
+    assert solution.contracts == solution.report.contract_bound
 
 
 def test_optimal_schedule_keeps_limits_and_weekdays(spark, sample):
@@ -146,7 +196,9 @@ def test_optimal_schedule_keeps_limits_and_weekdays(spark, sample):
     rules = [(row["regional_office"], row["operating_days"]) for row in sql_rows(sample, "topmost_office_limits")]
     rules += [(row["facility_code"], row["operating_days"]) for row in sql_rows(sample, "upload_facility_limits")]
     events = {event[:5]: event for event in candidates_by_hand(sample)}
-    chosen = [events[row[:5]] for row in queries.plan_schedule_optimal(spark, sample).collect()]
+    rows = queries.plan_schedule_optimal(spark, sample).collect()
+    assert {row.goal_reached for row in rows} == {True, False}
+    chosen = [events[row[:5]] for row in rows]
     assert len(set(chosen)) == len(chosen) > 100
     for office in {event.office for event in chosen}:
         of_office = [event for event in chosen if event.office == office]
@@ -158,7 +210,8 @@ def test_optimal_schedule_keeps_limits_and_weekdays(spark, sample):
 
 def test_outcome_of_the_draft_adds_up_at_every_level(spark, sample):
     picks = walk(candidates_by_hand(sample))
-    summary = queries.plan_outcome_summary(spark, sample)
+    draft = frame_of(spark, [pick[1:3] for pick in picks], "facility_code long, calendar_date date")
+    summary = queries.plan_outcome_summary(spark, sample, draft)
     expected = (len(picks), sum(pick[3] for pick in picks), sum(pick[3] * pick[4] for pick in picks))
-    totals = summary.groupBy("summary_level").sum("event_count", "expected_results", "expected_cost")
+    totals = summary.groupBy("summary_level").sum("events", "expected_results", "expected_cost")
     assert_rows(totals, [(level, *expected) for level in ("event", "facility", "date", "office")])
