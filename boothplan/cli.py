@@ -5,16 +5,16 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from boothplan.catalog import all_queries
 from boothplan.errors import BoothplanError, InvalidInputError
-from boothplan.jobs.build import MODELS, build_models, control_totals, read_model
+from boothplan.jobs.build import MODELS, TRAFFIC_MODELS, build_models, control_totals
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
 from boothplan.jobs.periods import EDIT_SCHEMA, REQUEST_SCHEMA, PeriodTable, default_periods, numbered
+from boothplan.jobs.stored_build import StoredBuild
 from boothplan.jobs.stored_fact import StoredFact
 from boothplan.models.chain import ModelChain
 from boothplan.models.staging import PERIODS
@@ -22,8 +22,10 @@ from boothplan.operators.small import frame_of
 from boothplan.plans.export import OFFICE_SHEET_WIDTH, export_workbooks, split_by_office
 from boothplan.plans.month_plan import MonthPlan
 from boothplan.plans.settings import DEFAULT_SETTINGS, PlanMonth, PlanSettings
+from boothplan.quality.builds import BUILD_PAIRS, compare_builds, run_model_tests
+from boothplan.quality.declared_tests import MODEL_TESTS
 from boothplan.quality.queries import reconcile_masters, source_tests
-from boothplan.quality.reconcile import TablePair, choose_pairs, reconcile_tables
+from boothplan.quality.reconcile import choose
 from boothplan.session import build_session
 from boothplan.sources.month_tables import combine_month_tables, load_month_file, load_month_tables
 from boothplan.sources.queries import merge_month_uploads
@@ -63,7 +65,8 @@ def _day(text: str) -> date:
 
 
 def _plan_settings(args: Arguments) -> PlanSettings:
-    return PlanSettings(args.month, args.period, args.office, args.budget, args.goal)
+    entered = {"entered_goals": args.entered_conditions, "entered_limits": args.entered_conditions}
+    return PlanSettings(args.month, args.period, args.office, args.budget, args.goal, **entered)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -72,6 +75,11 @@ def refresh(spark: SparkSession, args: Arguments) -> None:
     refresh_sources(Store(spark, args.source), Store(spark, args.target), args.update_masters, masters)
 
 
+def refresh_build(spark: SparkSession, args: Arguments) -> None:
+    """Load the uploaded results, and on request the masters, into a build, and rebuild it up to the fact."""
+    StoredBuild(Store(spark, args.target)).refresh(Store(spark, args.source), args.update_masters)
+
+
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace a raw table by a sheet that was saved as CSV. For sensor counts, show which days arrived."""
     spec = DATASETS[args.dataset]
@@ -97,7 +105,9 @@ def load_results(spark: SparkSession, args: Arguments) -> None:
 
 def build(spark: SparkSession, args: Arguments) -> None:
     """Build and store all models, up to the fact table."""
-    _show(control_totals(build_models(Store(spark, args.source), Store(spark, args.target), resume=args.resume)))
+    models = TRAFFIC_MODELS if args.traffic_only else MODELS
+    stored = build_models(Store(spark, args.source), Store(spark, args.target), models, args.resume)
+    _show(control_totals(stored, models))
 
 
 def cycle(spark: SparkSession, args: Arguments) -> None:
@@ -136,18 +146,22 @@ def split(spark: SparkSession, args: Arguments) -> None:
 
 
 def test(spark: SparkSession, args: Arguments) -> bool:
-    """Run the declared tests on the source tables."""
-    failed = source_tests(spark, args.source).where("NOT passed")
+    """Run the declared tests on the source tables, or on the later layers of a build of them."""
+    if args.build:
+        stored = StoredBuild(Store(spark, args.build), Store(spark, args.source))
+        report = run_model_tests(stored, choose(MODEL_TESTS, args.only))
+    else:
+        report = source_tests(spark, args.source)
+    failed = report.where("NOT passed")
     _show(failed)
     return not failed.isEmpty()
 
 
 def reconcile(spark: SparkSession, args: Arguments) -> bool:
-    """Reconcile the source's masters with their uploaded editions, or the models of two builds."""
+    """Reconcile the source's masters with their uploaded editions, or all layers of two builds."""
     if args.other_build:
-        pairs = choose_pairs([TablePair(model.name, model.layer) for model in MODELS], args.only)
-        left, right = (partial(read_model, Store(spark, root)) for root in (args.source, args.other_build))
-        report = reconcile_tables(spark, pairs, left, right, args.preview)
+        left, right = (StoredBuild(Store(spark, root)) for root in (args.source, args.other_build))
+        report = compare_builds(left, right, choose(BUILD_PAIRS, args.only), args.preview).drop("compared_columns")
     else:
         report = reconcile_masters(spark, args.source, args.only, args.preview)
     _show(report)
@@ -165,8 +179,8 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run any query by its name. Show its first rows, or store all of them in a target."""
     function = all_queries()[args.name]
-    takes_settings = "settings" in inspect.signature(function).parameters
-    result = function(spark, args.source, **({"settings": _plan_settings(args)} if takes_settings else {}))
+    options, accepted = {"settings": _plan_settings(args), "period_key": args.period}, inspect.signature(function)
+    result = function(spark, args.source, **{name: options[name] for name in options.keys() & accepted.parameters})
     if args.target:
         Store(spark, args.target).replace(args.name, result)
     else:
@@ -179,6 +193,7 @@ def _add_plan_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--office", help="plan this office only")
     parser.add_argument("--budget", type=int, default=DEFAULT_SETTINGS.condition_cost, help="yen per office")
     parser.add_argument("--goal", type=int, help="contracts per office")
+    parser.add_argument("--entered-conditions", action="store_true", help="apply the table office_conditions")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -196,6 +211,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--update-masters", action="store_true")
     options.add_argument("--optional-masters", action="store_true", help="include the facility statistics")
 
+    command(refresh_build, "source", "target").add_argument("--update-masters", action="store_true")
+
     options = command(load_csv, "target")
     options.add_argument("dataset", choices=DATASETS)
     options.add_argument("path")
@@ -212,6 +229,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(build, "source", "target")
     options.add_argument("--resume", action="store_true", help="keep the tables that are up to date")
+    options.add_argument("--traffic-only", action="store_true", help="replace just the seasonal index and the deciles")
 
     command(cycle, "source", "target")
 
@@ -230,7 +248,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("table", help="a table of the source with a column regional_office")
     options.add_argument("--columns", type=int, default=OFFICE_SHEET_WIDTH, help="how many to keep, from the left")
 
-    command(test, "source")
+    options = command(test, "source")
+    options.add_argument("--build", metavar="FOLDER", help="test the staging and intermediate layers of this build")
+    options.add_argument("--only", metavar="MODEL_OR_LAYER")
 
     options = command(reconcile, "source")
     options.add_argument("--other-build", metavar="FOLDER", help="compare the build in --source with this one")

@@ -36,13 +36,13 @@ class Model:
     partition_by: tuple[str, ...] = ()
 
 
-def _seasonal_index(traffic_daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    sensors = traffic.SensorCounts.of(traffic_daily, calendar)
+def _seasonal_index(traffic_daily: DataFrame, date_flags: DataFrame) -> DataFrame:
+    sensors = traffic.SensorCounts.of(traffic_daily, date_flags)
     return seasonal.daily_index(sensors, traffic.flag_statistics(sensors))
 
 
-def _decile_table(traffic_daily: DataFrame, totals: DataFrame, calendar: DataFrame) -> DataFrame:
-    statistics = traffic.flag_statistics(traffic.SensorCounts.of(traffic_daily, calendar))
+def _decile_table(traffic_daily: DataFrame, totals: DataFrame, date_flags: DataFrame) -> DataFrame:
+    statistics = traffic.flag_statistics(traffic.SensorCounts.of(traffic_daily, date_flags))
     averages = materialize(traffic.flag_averages(statistics, totals), "traffic-averages")
     return traffic.decile_table(traffic.rank_by_flag(averages), traffic_daily)
 
@@ -75,12 +75,12 @@ def _fact(
 
 
 MODELS = (
-    Model("seasonal_index", "raw", _seasonal_index, ("traffic_daily", "date_master"), "rint(z_score * 10)"),
+    Model("seasonal_index", "raw", _seasonal_index, ("traffic_daily", "date_flags"), "rint(z_score * 10)"),
     Model(
         "traffic_decile_table",
         "raw",
         _decile_table,
-        ("traffic_daily", "traffic_totals", "date_master"),
+        ("traffic_daily", "traffic_totals", "date_flags"),
         "weekday_decile_rank",
     ),
     Model(
@@ -144,6 +144,7 @@ MODELS = (
         slots.PARTITION_COLUMNS,
     ),
 )
+TRAFFIC_MODELS = tuple(model for model in MODELS if model.layer == "raw")
 
 
 class _InputFailed(Exception):
@@ -157,20 +158,24 @@ def build_models(
 
     A model starts as soon as its inputs are stored. If one fails, those that depend on it are skipped, all
     others are still built, and a :class:`BuildError` reports it. Running again replaces every table. With
-    ``resume``, tables that are complete and newer than all their inputs are kept instead.
+    ``resume``, tables that are complete and newer than all their inputs are kept instead. A raw table that the
+    source lacks is looked for in ``<target>/raw``.
     """
     layers = {model.name: target.folder(model.layer) for model in models}
     builds: dict[str, Future] = {}
 
+    def holder(name: str) -> Store:
+        return target.folder("raw") if not source.exists(name) and target.folder("raw").exists(name) else source
+
     def read_input(name: str) -> DataFrame:
         if name not in layers:
-            return read_staged(source, name)
+            return read_staged(holder(name), name)
         if builds[name].exception():
             raise _InputFailed(f"skipped, because {name} was not built")
         return builds[name].result()
 
     def modified_ms(name: str) -> int:
-        return layers[name].modified_ms(name) if name in layers else raw_modified_ms(source, name)
+        return layers[name].modified_ms(name) if name in layers else raw_modified_ms(holder(name), name)
 
     def build(model: Model) -> DataFrame:
         inputs, layer = [read_input(name) for name in model.inputs], layers[model.name]
@@ -191,12 +196,6 @@ def build_models(
     return {name: outcome.result() for name, outcome in builds.items()}
 
 
-def read_model(target: Store, name: str) -> DataFrame:
-    """A model as an earlier build has stored it."""
-    (model,) = (model for model in MODELS if model.name == name)
-    return target.folder(model.layer).read_as_stored(name)
-
-
 def control_totals(stored: dict[str, DataFrame], models: Sequence[Model] = MODELS) -> DataFrame:
     """Each stored model's row count and the sum of its control expression."""
     return union_all(

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boothplan.jobs.build import build_models, control_totals
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
+from boothplan.jobs.stored_build import StoredBuild
+from boothplan.jobs.stored_fact import target_totals
 from boothplan.sources.store import Store
 
 
@@ -15,3 +17,13 @@ def build_all_layers(spark: SparkSession, source: str, target: str | None = None
 def upload_to_targets(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Run the monthly cycle from uploaded sheets to new targets, and list the targets that changed."""
     return run_monthly_cycle(Store(spark, source), Store.for_output(spark, target, "monthly-cycle"))
+
+
+def refresh_to_fact(
+    spark: SparkSession, source: str, target: str | None = None, update_masters: bool = True
+) -> DataFrame:
+    """Load the uploaded results and masters, rebuild every model, and total the stored fact per facility and flag."""
+    build = StoredBuild(Store.for_output(spark, target, "build"))
+    build.refresh(Store(spark, source), update_masters)
+    totals = target_totals(build.fact.read(), "facility_name", "regional_office", "cpa", "decile_rank")
+    return totals.drop("target_rows")

@@ -42,14 +42,15 @@ def tally_tables(left: DataFrame, right: DataFrame) -> DataFrame:
     return tally_sides(normalize(both, left.columns), left.columns, F.col("_is_left"), ~F.col("_is_left"))
 
 
-def match_summary(tallies: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """Sum tallies into matched and unmatched rows. Repeats count: [1, 1, 2] and [1, 3] share one row."""
+def match_summary(tallies: DataFrame, groups: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
+    """Sum tallies into matched and unmatched rows, and ``more`` aggregates. [1, 1, 2] and [1, 3] share one row."""
     return (
         tallies.groupBy(*groups)
         .agg(
             F.expr("coalesce(sum(left_count), 0) AS left_rows"),
             F.expr("coalesce(sum(right_count), 0) AS right_rows"),
             F.expr("coalesce(sum(least(left_count, right_count)), 0) AS matched"),
+            *more,
         )
         .selectExpr(
             "*",
@@ -78,18 +79,21 @@ def preview_surplus(surplus: DataFrame, rows_per_side: int = 5) -> DataFrame:
     return left.unionByName(right)
 
 
-def fingerprints(frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` and a 128-bit ``fingerprint`` of each group's rows as a multiset.
+def multiset_fingerprint(columns: Sequence[str], copies: Column) -> Column:
+    """An aggregate: 128 bits that stand for all rows, each counted ``copies`` times.
 
     Rows are hashed twice and the hashes added without overflow, so order and partitioning do not matter and
     copies do not cancel out. Spark's hash skips nulls, hence each value is hashed with whether it is null.
     """
-    row = normalize(frame, columns)
-    parts = ", ".join(f"{name} IS NULL, {name}" for name in map(quoted, columns))
-    sums = [F.sum(F.expr(f"xxhash64({seed}, {parts})").cast(WIDE_INTEGER)) for seed in (1, 2)]
-    return row.groupBy(*groups).agg(
-        F.count("*").alias("row_count"), F.md5(F.concat_ws("/", F.count("*"), *sums)).alias("fingerprint")
-    )
+    parts = "".join(f", {name} IS NULL, {name}" for name in map(quoted, columns))
+    terms = [copies, *(F.expr(f"xxhash64({seed}{parts})").cast(WIDE_INTEGER) * copies for seed in (1, 2))]
+    return F.md5(F.concat_ws("/", *(F.zeroifnull(F.sum(term)) for term in terms)))
+
+
+def fingerprints(frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """``row_count`` and the :func:`multiset_fingerprint` of each group's normalized rows."""
+    fingerprint = multiset_fingerprint(columns, F.lit(1)).alias("fingerprint")
+    return normalize(frame, columns).groupBy(*groups).agg(F.count("*").alias("row_count"), fingerprint)
 
 
 def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

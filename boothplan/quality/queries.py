@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boothplan.concurrency import run_concurrently
+from boothplan.jobs.build import build_models
+from boothplan.jobs.stored_build import StoredBuild
 from boothplan.models import seasonal, traffic
 from boothplan.models.chain import ModelChain
 from boothplan.models.staging import NAME_RULES
 from boothplan.operators.compare import fingerprints, preview_surplus, surplus_rows
 from boothplan.operators.reshape import union_all
 from boothplan.quality import audits, divergence, names, reconcile, sheet_audit
-from boothplan.quality.declared_tests import run_tests
+from boothplan.quality.builds import BUILD_PAIRS, compare_builds, run_model_tests
+from boothplan.quality.declared_tests import MODEL_TESTS, run_tests
 from boothplan.scratch import materialize
 from boothplan.sources.master_sheets import read_master
 from boothplan.sources.schemas import LOAD_TIME, RAW_SCHEMAS
@@ -29,11 +33,34 @@ def source_tests(spark: SparkSession, source: str) -> DataFrame:
     return run_tests(spark, read)
 
 
+def model_tests(spark: SparkSession, source: str, target: str | None = None, only: str | None = None) -> DataFrame:
+    """Refresh a build and run the declared tests of its later layers; ``only`` chooses one model or layer."""
+    declared = reconcile.choose(MODEL_TESTS, only)
+    build = StoredBuild(Store.for_output(spark, target, "build"))
+    build.refresh(Store(spark, source), update_masters=True)
+    return run_model_tests(build, declared)
+
+
+def reconcile_builds(
+    spark: SparkSession, source: str, target: str | None = None, only: str | None = None, preview: bool = False
+) -> DataFrame:
+    """What the uploads would change in every layer: a build of the stored tables against a refreshed one.
+
+    The full report, with the columns compared and each side's fingerprint, is stored as ``build_reconciliation``.
+    """
+    pairs = reconcile.choose(BUILD_PAIRS, only)
+    tables, store = Store(spark, source), Store.for_output(spark, target, "builds")
+    stored, refreshed = StoredBuild(store.folder("stored"), tables), StoredBuild(store.folder("refreshed"))
+    run_concurrently(spark, lambda: build_models(tables, stored.store), lambda: refreshed.refresh(tables, True))
+    report = store.replace("build_reconciliation", compare_builds(stored, refreshed, pairs, preview))
+    return report.drop("compared_columns", *reconcile.FINGERPRINTS.values())
+
+
 def reconcile_masters(spark: SparkSession, source: str, only: str | None = None, preview: bool = False) -> DataFrame:
     """Reconcile the stored masters with their uploaded editions; ``only`` chooses one table or layer."""
     tables = Store(spark, source)
     sheets = tables.read("master_sheets")
-    pairs = reconcile.choose_pairs(reconcile.MASTER_PAIRS, only)
+    pairs = reconcile.choose(reconcile.MASTER_PAIRS, only)
     return reconcile.reconcile_tables(
         spark, pairs, tables.read_as_stored, lambda table: read_master(sheets, DATASETS[table]), preview
     )
@@ -59,7 +86,7 @@ def raw_table_fingerprints(spark: SparkSession, source: str) -> DataFrame:
         rows = tables.read(name).drop(LOAD_TIME)
         return fingerprints(rows, rows.columns).select(F.lit(name).alias("table_name"), "*")
 
-    return union_all(map(fingerprint, (*RAW_SCHEMAS, "traffic_daily")))
+    return union_all(map(fingerprint, filter(tables.exists, (*RAW_SCHEMAS, "traffic_daily"))))
 
 
 def keyed_master_compare(spark: SparkSession, source: str) -> DataFrame:

@@ -57,9 +57,14 @@ def first_row_per_code(master: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def has_sheet(sheets: DataFrame, spec: DatasetSpec) -> bool:
+    """Whether any sheet of a master was uploaded."""
+    return not sheets.where(F.col("sheet_name") == spec.sheet_name).isEmpty()
+
+
 def load_master(sheets: DataFrame, spec: DatasetSpec, target: Store) -> LoadedTable:
     """Replace a master's raw table. Without any sheet for it an older table stays, and a required load fails."""
-    if sheets.where(F.col("sheet_name") == spec.sheet_name).isEmpty():
+    if not has_sheet(sheets, spec):
         message = f"No sheet named '{spec.sheet_name}' was uploaded."
         if spec.required:
             raise MissingInputError(message)
