@@ -1,6 +1,7 @@
-"""Working on Arrow batches of texts inside a task, a few megabytes at a time and without a loop over bytes."""
+"""Working on Arrow batches of texts inside a task, a chunk at a time and without a loop over bytes."""
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from boothplan.functions import ColumnOrName
 from boothplan.session import expose_package
 
-CHUNK_BYTES = 1 << 20
+# Small enough for the arrays derived from a chunk to stay in a core's own cache.
+CHUNK_BYTES = 256 << 10
 
 _LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -57,13 +59,15 @@ def over_texts(
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive runs of the given sizes start, followed by their total."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    sizes.cumsum(out=bounds[1:])
+    return bounds
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the ranges with the given starts and sizes, one range after the other."""
     bounds = bounds_of(sizes)
-    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+    return (starts - bounds[:-1]).repeat(sizes) + np.arange(bounds[-1])
 
 
 def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -93,6 +97,13 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers with their bits scrambled."""
+    values = (values ^ values >> 30) * _FIRST_MIX
+    values = (values ^ values >> 27) * _SECOND_MIX
+    return values ^ values >> 31
+
+
 class TextBytes:
     """The UTF-8 bytes of some texts in one array, each followed by ``terminator`` so that no run spans two."""
 
@@ -112,22 +123,26 @@ class TextBytes:
     def alphanumeric(self) -> np.ndarray:
         """Which bytes belong to letters and digits: all beyond ASCII do, but for the main blocks of punctuation."""
         mask = look_up(_IS_ALPHANUMERIC, self.data)
-        latin_signs = np.flatnonzero(self.data == 0xC2)
-        wide = np.flatnonzero(self.data >> 1 == 0xE2 >> 1)
-        general_and_cjk_signs = wide[self.data[wide + 1] == 0x80]
+        leads = np.flatnonzero((self.data == 0xC2) | (self.data == 0xE2) | (self.data == 0xE3))
+        latin_signs = leads[self.data[leads] == 0xC2]
+        general_and_cjk_signs = leads[(self.data[leads] != 0xC2) & (self.data[leads + 1] == 0x80)]
         mask[latin_signs[:, None] + np.arange(2)] = False
         mask[general_and_cjk_signs[:, None] + np.arange(3)] = False
         return mask
 
+    @cached_property
+    def _lane_at(self) -> np.ndarray:
+        return np.ndarray(len(self.data) + 1, "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+
+    def lanes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The first eight bytes of each span as one number, filled up with zeros."""
+        return self._lane_at[starts] & _LANE_MASKS.take(ends - starts, mode="clip")
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each non-empty span: the sum of its eight-byte lanes, each mixed with its place."""
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        lane_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        lanes = (ends - starts + 7) >> 3
-        places = ranges(np.zeros_like(lanes), lanes)
-        positions = np.repeat(starts, lanes) + 8 * places
-        mixed = lane_at[positions] & _LANE_MASKS[np.minimum(np.repeat(ends, lanes) - positions, 8)]
-        mixed += places.view(np.uint64) * _GOLDEN
-        mixed = (mixed ^ mixed >> 30) * _FIRST_MIX
-        mixed = (mixed ^ mixed >> 27) * _SECOND_MIX
-        return np.add.reduceat(mixed ^ mixed >> 31, bounds_of(lanes)[:-1])
+        """A 64-bit hash of each whole span: the sum of its eight-byte lanes, each mixed with its place."""
+        hashes, long = mixed(self.lanes(starts, ends)), np.flatnonzero(ends - starts > 8)
+        more = (ends[long] - starts[long] - 1) >> 3
+        places, spans = ranges(np.ones_like(more), more), np.repeat(long, more)
+        later_lanes = self.lanes(starts[spans] + 8 * places, ends[spans])
+        np.add.at(hashes, spans, mixed(later_lanes + places.view(np.uint64) * _GOLDEN))
+        return hashes

@@ -5,19 +5,29 @@ bucket of hashes, so that their table has a fixed size whatever the vocabulary.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boothplan.llm.batches import TextBytes, bounds_of, ranges, runs
+from boothplan.llm.batches import TextBytes, bounds_of, chunks, ranges, runs
 
 BUCKETS = 1 << 18
 K1 = 1.2
 B = 0.75
-_COMMON_SHARE = 1 / 16
+_COMMON_SHARE = 1 / 8
+_BLOCK = 8
 _TERM_BITS = 40
 _TERM_MASK = (1 << _TERM_BITS) - 1
+_ROW_BITS = 63 - _TERM_BITS
+
+
+def _group_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by the number of values."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
 
 
 class Terms:
@@ -30,15 +40,20 @@ class Terms:
         self._rows = text.text_of(starts)
         self._hashes = text.hashes(starts, ends).view(np.int64) & _TERM_MASK
 
-    def frequencies(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, term and number of occurrences for each distinct term of each text, ordered by row."""
-        pairs, counts = np.unique(self._rows << _TERM_BITS | self._hashes, return_counts=True)
-        return pairs >> _TERM_BITS, pairs & _TERM_MASK, counts
+    def occurrences(self) -> np.ndarray:
+        """Every use of a term, as the term's bits above the row's."""
+        return self._hashes << _ROW_BITS | self._rows
+
+    def buckets_by_text(self) -> np.ndarray:
+        """The buckets of each text's terms, once per text."""
+        pairs = self._rows * BUCKETS | self._hashes & BUCKETS - 1
+        pairs = np.sort(pairs.astype(np.min_scalar_type(len(self.lengths) * BUCKETS)))
+        return pairs[_group_bounds(pairs)[:-1]].astype(np.int64) & BUCKETS - 1
 
     def min_hash_buckets(self) -> np.ndarray:
         """The bucket of each text's smallest hash. The more terms two texts share, the likelier it is the same."""
-        smallest = np.full(len(self.lengths), _TERM_MASK)
-        np.minimum.at(smallest, self._rows, self._hashes)
+        smallest, has_terms = np.zeros(len(self.lengths), np.int64), self.lengths > 0
+        smallest[has_terms] = np.minimum.reduceat(self._hashes, bounds_of(self.lengths[has_terms])[:-1])
         return smallest % BUCKETS
 
 
@@ -56,34 +71,84 @@ class CorpusStatistics:
         return cls(np.log(np.maximum(odds, 1)), max(terms, 1) / max(documents, 1))
 
 
-class ShardIndex:
-    """An inverted index of one shard, queried with whole documents of that shard.
+def _by_row(rows: np.ndarray, lists: np.ndarray, row_count: int) -> list[np.ndarray]:
+    """The lists in which each row has a posting."""
+    pairs = np.sort(rows << 32 | lists)
+    lists, bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(row_count + 1) << 32)
+    return [lists[start:end] for start, end in pairwise(bounds.tolist())]
+
+
+class _DenseLists:
+    """The postings of common terms, as one weight per term and row."""
+
+    def __init__(self, sizes: np.ndarray, rows: np.ndarray, weights: np.ndarray, row_count: int):
+        lists = np.arange(len(sizes)).repeat(sizes)
+        self._lists_of, self._weights = _by_row(rows, lists, row_count), np.zeros((len(sizes), row_count), np.float32)
+        self._weights[lists, rows] = weights
+
+    def scores(self, seed: int) -> np.ndarray:
+        return self._weights.take(self._lists_of[seed], axis=0).sum(axis=0)
+
+    def keep(self, stays: np.ndarray) -> None:
+        self._weights = self._weights.compress(stays, axis=1)
 
-    A common term's postings are kept as one weight per row, which is faster to add up than a long list.
-    """
+
+class _BlockedLists:
+    """The postings of rarer terms, in blocks of one size that are fetched whole. Padding weighs nothing."""
+
+    def __init__(self, sizes: np.ndarray, rows: np.ndarray, weights: np.ndarray, row_count: int):
+        self._lists_of = _by_row(rows, np.arange(len(sizes)).repeat(sizes), row_count)
+        self._lay_out(sizes, rows, weights, row_count)
+
+    def _lay_out(self, sizes: np.ndarray, rows: np.ndarray, weights: np.ndarray, row_count: int) -> None:
+        self._unpadded, self._row_count, self._blocks = (sizes, rows, weights), row_count, -(-sizes // _BLOCK)
+        self._first_blocks = bounds_of(self._blocks)
+        self._rows = np.zeros((self._first_blocks[-1], _BLOCK), np.int32)
+        self._weights = np.zeros(self._rows.shape, np.float32)
+        places = ranges(self._first_blocks[:-1] * _BLOCK, sizes)
+        self._rows.ravel()[places], self._weights.ravel()[places] = rows, weights
+
+    def scores(self, seed: int) -> np.ndarray:
+        blocks = ranges(self._first_blocks[self._lists_of[seed]], self._blocks[self._lists_of[seed]])
+        rows, weights = self._rows.take(blocks, axis=0), self._weights.take(blocks, axis=0)
+        return np.bincount(rows.ravel(), weights.ravel(), self._row_count)
+
+    def keep(self, stays: np.ndarray) -> None:
+        sizes, rows, weights = self._unpadded
+        kept = np.flatnonzero(stays[rows])
+        sizes = np.diff(np.searchsorted(kept, bounds_of(sizes)))
+        self._lay_out(sizes, bounds_of(stays)[rows[kept]], weights[kept], stays.sum())
+
+
+class ShardIndex:
+    """An inverted index of one shard, queried with whole documents of that shard."""
 
     def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        terms = Terms(texts)
-        rows, hashes, counts = terms.frequencies()
-        damping = K1 * (1 - B + B * terms.lengths / statistics.mean_length)
-        weights = statistics.inverse_frequency[hashes % BUCKETS] * counts * (K1 + 1) / (counts + damping[rows])
-        codes = pa.array(hashes).dictionary_encode().indices.to_numpy().astype(np.int64)
-        is_common = np.bincount(codes) > len(texts) * _COMMON_SHARE
-        common, rare = np.flatnonzero(is_common[codes]), np.flatnonzero(~is_common[codes])
-
-        common_codes = (np.cumsum(is_common) - 1)[codes[common]]
-        self._common_postings = np.zeros((is_common.sum(), len(texts)), np.float32)
-        self._common_postings[common_codes, rows[common]] = weights[common]
-        by_term = np.sort(codes[rare] << 32 | rare) & (1 << 32) - 1
-        self._posted_rows, self._posted_weights = rows[by_term], weights[by_term]
-        self._list_bounds = bounds_of(np.bincount(codes[rare]))
-        later_rows = np.arange(1, len(texts))
-        self._common_terms = np.split(common_codes, np.searchsorted(rows[common], later_rows))
-        self._rare_terms = np.split(codes[rare], np.searchsorted(rows[rare], later_rows))
+        parts = [(rows.start, Terms(texts[rows])) for rows in chunks(texts)]
+        occurrences = np.sort(np.concatenate([first_row + terms.occurrences() for first_row, terms in parts]))
+        posting_bounds = _group_bounds(occurrences)
+        postings, counts = occurrences[posting_bounds[:-1]], np.diff(posting_bounds)
+        list_bounds = _group_bounds(postings >> _ROW_BITS)
+        rarities = statistics.inverse_frequency[postings[list_bounds[:-1]] >> _ROW_BITS & BUCKETS - 1]
+        damping = K1 * (1 - B + B * np.concatenate([terms.lengths for _, terms in parts]) / statistics.mean_length)
+        sizes, self.rows = np.diff(list_bounds) * (rarities > 0), np.arange(len(texts))
+
+        def lists(chosen: np.ndarray) -> tuple:
+            places = ranges(list_bounds[:-1][chosen], sizes[chosen])
+            rows, uses = postings[places] & (1 << _ROW_BITS) - 1, counts[places]
+            weights = (rarities[chosen] * (K1 + 1)).repeat(sizes[chosen]) * uses / (uses + damping[rows])
+            return sizes[chosen], rows, weights, len(texts)
+
+        is_common = sizes > len(texts) * _COMMON_SHARE
+        self._common, self._rare = _DenseLists(*lists(is_common)), _BlockedLists(*lists(~is_common & (sizes > 1)))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The score of every row for the query made of all distinct terms of row ``seed``."""
-        by_common = self._common_postings[self._common_terms[seed]].sum(axis=0)
-        starts = self._list_bounds[self._rare_terms[seed]]
-        postings = ranges(starts, self._list_bounds[self._rare_terms[seed] + 1] - starts)
-        return by_common + np.bincount(self._posted_rows[postings], self._posted_weights[postings], len(by_common))
+        """The score of each other of the ``rows`` for the query made of all distinct terms of row ``seed``."""
+        return self._common.scores(seed) + self._rare.scores(seed)
+
+    def purge(self, used: np.ndarray) -> None:
+        """Take the used rows out of ``rows`` and of all postings. They can still be seeds."""
+        stays = ~used[self.rows]
+        self.rows = self.rows[stays]
+        self._common.keep(stays)
+        self._rare.keep(stays)

@@ -1,11 +1,12 @@
 """Token ids as the ``tokenizers`` library gives them, several times faster for byte-level BPE.
 
-Words recur, so each distinct one is merged only once per batch, by ``tiktoken`` over the same vocabulary.
+Words recur, so their ids are cached, and only new words are merged, by ``tiktoken`` over the same vocabulary.
 Whatever that shortcut does not cover goes through ``tokenizers`` itself, and the ids are the same either way.
 """
 
 import json
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,12 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from boothplan.llm.batches import TextBytes, bounds_of, ranges, slices_of
+from boothplan.llm.batches import TextBytes, bounds_of, chunks, mixed, ranges, slices_of
 
 # How byte-level BPE splits a text before merging.
 _PRE_TOKEN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _SEPARATOR = "\0"
+_CACHE_SLOTS = 1 << 21
 # Very long runs of white space overflow the stack of tiktoken's pattern matcher.
 _UNUSUAL = r"\x00|[\s\v\x{85}\p{Z}]{1000}"
 
@@ -30,13 +32,13 @@ def _byte_of_symbol() -> dict[int, int]:
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
-    """Whether texts are split by the usual pattern alone, and the ids follow the order of the merges."""
+    """Whether texts are split by the usual pattern alone, and the ids have 16 bits and follow the merges."""
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     usual_splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
     if model["type"] != "BPE" or definition["normalizer"] or not usual_splitter:
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
-    return merged == sorted(merged)
+    return merged == sorted(merged) and max(model["vocab"].values()) < 1 << 16
 
 
 def _word_bounds(text: TextBytes) -> np.ndarray:
@@ -49,18 +51,45 @@ def _word_bounds(text: TextBytes) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _encode_by_words(texts: pa.Array, engine: tiktoken.Encoding) -> list[np.ndarray]:
-    """Encode the distinct words in one call, with a separator after each, and gather their ids for the texts."""
-    text = TextBytes(texts, terminator=b"")
-    word_bounds = _word_bounds(text)
-    words = slices_of(text.data, word_bounds, pa.string()).dictionary_encode()
-    separated = TextBytes(words.dictionary, _SEPARATOR.encode()).data.tobytes().decode()
-    listed = engine.encode_to_numpy(separated, allowed_special="all")
-    starts = np.append(0, np.flatnonzero(listed == engine.max_token_value) + 1)
-    used = words.indices.to_numpy()
-    sizes = np.diff(starts)[used] - 1
-    ids, cuts = listed[ranges(starts[used], sizes)], bounds_of(sizes)[np.searchsorted(word_bounds, text.bounds)]
-    return [ids[start:end] for start, end in zip(cuts[:-1], cuts[1:])]
+class _WordEncoder:
+    """Encodes word by word. Short words are cached by all their bytes, in the slot that their hash names.
+
+    A slot holds a word in two lanes, then its ids as 16-bit numbers in two more, the last of which is their count.
+    """
+
+    def __init__(self, ranks: dict[bytes, int]):
+        separator = {_SEPARATOR: max(ranks.values()) + 1}
+        self._engine = tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=separator)
+        self._cache = np.zeros((_CACHE_SLOTS, 4), np.uint64)
+
+    def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words and how many each has, from one call with a separator after every word."""
+        separated = TextBytes(words, _SEPARATOR.encode()).data.tobytes().decode()
+        ids = self._engine.encode_to_numpy(separated, allowed_special="all")
+        is_separator = ids == self._engine.max_token_value
+        return ids[~is_separator], np.diff(np.flatnonzero(is_separator), prepend=-1) - 1
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        text = TextBytes(texts, terminator=b"")
+        bounds = _word_bounds(text)
+        starts, ends = bounds[:-1], bounds[1:]
+        first, second = text.lanes(starts, ends), text.lanes(np.minimum(starts + 8, ends), ends)
+        slots, is_short = (mixed(first + 31 * second) & _CACHE_SLOTS - 1).view(np.int64), ends - starts <= 16
+        entries = self._cache.take(slots, axis=0)
+        fields = entries.view(np.uint16)
+        missed = np.flatnonzero((entries[:, 0] != first) | (entries[:, 1] != second) | ~is_short)
+        new_ids, new_sizes = self._merge(slices_of(text.data, bounds, pa.string()).take(missed))
+
+        sources, sizes = np.arange(8, fields.size, 16), fields[:, -1].astype(np.int64)
+        sources[missed], sizes[missed] = fields.size + bounds_of(new_sizes)[:-1], new_sizes
+        listed = np.concatenate([fields.ravel(), new_ids.astype(np.uint16), np.zeros(7, np.uint16)])
+        learnt = missed[is_short[missed] & (new_sizes <= 7)]
+        entries[learnt, 0], entries[learnt, 1], fields[learnt, -1] = first[learnt], second[learnt], sizes[learnt]
+        fields[learnt, 8:-1] = listed[sources[learnt, None] + np.arange(7)]
+        self._cache[slots[learnt]] = entries[learnt]
+
+        ids, cuts = listed[ranges(sources, sizes)], bounds_of(sizes)[np.searchsorted(bounds, text.bounds)]
+        return [ids[start:end] for start, end in pairwise(cuts)]
 
 
 class BatchEncoder:
@@ -84,19 +113,19 @@ class BatchEncoder:
         return tokenizer
 
     @cached_property
-    def _shortcut(self) -> tiktoken.Encoding:
-        separator = {_SEPARATOR: max(self._ranks.values()) + 1}
-        return tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=self._ranks, special_tokens=separator)
+    def _shortcut(self) -> _WordEncoder:
+        return _WordEncoder(self._ranks)
 
     def _encode_one(self, text: pa.Scalar) -> np.ndarray:
         return np.array(self._general.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text as unsigned 32-bit numbers, without any added at its start or end."""
+        """The ids of each text, without any added at its start or end."""
         if not self._ranks:
             return list(map(self._encode_one, texts))
         unusual = pc.match_substring_regex(texts, self._unusual)
-        ids = _encode_by_words(pc.if_else(unusual, "", texts), self._shortcut)
+        usual = pc.if_else(unusual, "", texts)
+        ids = [document for rows in chunks(usual) for document in self._shortcut.encode(usual[rows])]
         for row in pc.indices_nonzero(unusual).to_pylist():
             ids[row] = self._encode_one(texts[row])
         return ids

@@ -18,44 +18,51 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.llm.batches import bounds_of, chunks, over_texts, slices_of
+from boothplan.llm.batches import as_matrix, bounds_of, chunks, matrix_rows, over_texts, slices_of
 from boothplan.llm.bm25 import BUCKETS, CorpusStatistics, ShardIndex, Terms
 from boothplan.llm.byte_bpe import BatchEncoder
 from boothplan.llm.texts import text_or_empty
 from boothplan.session import expose_package, shuffle_partitions
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
-_TALLIES = ("with_term", "documents", "terms", "bytes")
+_TALLIES = 4
+_BLOCKS = 256
 # What a document weighs besides its text, which bounds the rows of a shard of very short ones.
 _ROW_BYTES = 256
 _SEQUENCE_BITS = 32
+# The index is purged of used rows whenever the unused ones fall below this share.
+_PURGE_BELOW = 0.7
 
 
 def _tally_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tallies = {name: np.zeros(BUCKETS, np.int64) for name in _TALLIES}
-    for batch in batches:
-        for rows in chunks(batch["text"]):
-            texts = batch["text"][rows]
-            terms = Terms(texts)
-            homes = terms.min_hash_buckets()
-            np.add.at(tallies["with_term"], terms.frequencies()[1] % BUCKETS, 1)
-            np.add.at(tallies["documents"], homes, 1)
-            np.add.at(tallies["terms"], homes, terms.lengths)
-            np.add.at(tallies["bytes"], homes, pc.binary_length(texts).to_numpy() + _ROW_BYTES)
-    seen = np.flatnonzero(tallies["with_term"] + tallies["documents"])
-    yield pa.record_batch({"bucket": seen} | {name: tally[seen] for name, tally in tallies.items()})
+    """A task's four counts per bucket, in blocks of buckets."""
+    tallies = np.zeros((_TALLIES, BUCKETS), np.int64)
+    with_term, documents, lengths, sizes = tallies
+    for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
+        terms = Terms(texts)
+        homes = terms.min_hash_buckets()
+        np.add.at(with_term, terms.buckets_by_text(), 1)
+        np.add.at(documents, homes, 1)
+        np.add.at(lengths, homes, terms.lengths)
+        np.add.at(sizes, homes, pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
+    yield pa.record_batch({"block": np.arange(_BLOCKS), "tallies": matrix_rows(tallies.reshape(_BLOCKS, -1))})
+
+
+def _add_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = sum(batch["tallies"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0) for batch in batches)
+    yield pa.record_batch({"block": [key[0].as_py()], "tallies": [total]})
 
 
 def corpus_statistics(docs: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
     """BM25's statistics, and the bytes of the documents at home in each of the fixed number of buckets."""
     expose_package(docs.sparkSession)
-    schema = ", ".join(f"{name} long" for name in ("bucket", *_TALLIES))
+    schema = "block long, tallies array<long>"
     partial = docs.select(text_or_empty().alias("text")).mapInArrow(_tally_buckets, schema)
-    totals = partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _TALLIES)).toArrow()
-    dense = np.zeros((len(_TALLIES), BUCKETS), np.int64)
-    dense[:, totals["bucket"].to_numpy()] = [totals[name].to_numpy() for name in _TALLIES]
-    with_term, documents, terms, bucket_bytes = dense
-    return CorpusStatistics.of(documents.sum(), terms.sum(), with_term), bucket_bytes
+    blocks = partial.groupBy("block").applyInArrow(_add_blocks, schema).toArrow()
+    tallies = np.zeros((_BLOCKS, _TALLIES * BUCKETS // _BLOCKS), np.int64)
+    tallies[blocks["block"].to_numpy()] = as_matrix(blocks["tallies"], tallies.shape[1])
+    with_term, documents, lengths, sizes = tallies.reshape(_TALLIES, BUCKETS)
+    return CorpusStatistics.of(documents.sum(), lengths.sum(), with_term), sizes
 
 
 def _place(docs: DataFrame, bucket_bytes: np.ndarray) -> Column:
@@ -79,12 +86,14 @@ def fill_windows(index: ShardIndex, lengths: np.ndarray, window: int) -> list[in
             used[order[-1]] = True
             room -= lengths[order[-1]]
         else:
-            scores = np.where(used, -1, index.scores(order[-1]))
+            if len(lengths) - len(order) < _PURGE_BELOW * len(index.rows):
+                index.purge(used)
+            scores = np.where(used[index.rows], -1, index.scores(order[-1]))
             while room > 0 and len(order) < len(lengths):
-                best = int(scores.argmax())
-                order.append(best)
-                used[best], scores[best] = True, -1
-                room -= lengths[best]
+                best = scores.argmax()
+                order.append(int(index.rows[best]))
+                used[order[-1]], scores[best] = True, -1
+                room -= lengths[order[-1]]
         room %= window
     return order
 
