@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boothplan.llm.pii_patterns import KINDS, Span, digits_of, is_card, passes_luhn
 from boothplan.llm.pii_segments import CUES, KEY_PREFIXES, TRIGGER
 from boothplan.llm.semi_crf import Example
-from boothplan.llm.texts import text_or_empty
+from boothplan.llm.texts import smallest_draws, text_or_empty
 
 # In a format, # is a digit, {name} is drawn by the rule of that name, and «» enclose the personal data.
 _FORMATS = {
@@ -89,6 +89,6 @@ def planted_examples(docs: DataFrame, lines: int = 3_000, seed: int = 0) -> list
     draw = F.xxhash64(text, F.lit(seed))
     start = F.pmod(draw, F.greatest(F.length(text) - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
     drawn = docs.select(draw.alias("draw"), F.substring(text, start, _PASSAGE_CHARS).alias("passage"))
-    passages = [row["passage"] for row in drawn.orderBy("draw").limit(lines).collect()] or [""]
+    passages = [row["passage"] for row in smallest_draws(drawn, lines).collect()] or [""]
     rng = random.Random(seed)
     return [plant(rng.choice(passages), rng) for _ in range(lines)]

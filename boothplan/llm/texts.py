@@ -35,18 +35,26 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(keys, row_key(docs) == keys["row_key"], "left_anti")
 
 
+def smallest_draws(rows: DataFrame, wanted: int) -> DataFrame:
+    """At most ``wanted`` distinct rows with the smallest ``draw``, which must be a 64-bit hash.
+
+    Draws that are far too large to be among them are dropped where they are read. Otherwise every task would send
+    its own ``wanted`` rows, and what is gathered would grow with the table.
+    """
+    share = (2 * wanted + 100) / max(rows.count(), 1)
+    return rows.where(F.col("draw") / 2.0**64 + 0.5 <= share).distinct().orderBy("draw").limit(wanted)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_documents: int) -> DataFrame:
     """At most ``max_documents`` labelled ids, drawn by a hash: ``draw``, ``label`` (0 or 1) and ``text``.
 
     Null labels are no labels, and an id with both labels counts as 1. The drawn labels are broadcast, so no
     text is shuffled.
     """
-    drawn = (
+    by_id = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
         .groupBy("doc_id")
         .agg((F.max(label).cast("int") > 0).cast("int").alias("label"))
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw", "doc_id")
-        .limit(max_documents)
     )
+    drawn = smallest_draws(by_id.withColumn("draw", F.xxhash64("doc_id")), max_documents)
     return docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id").drop("doc_id")
