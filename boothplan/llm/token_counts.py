@@ -8,8 +8,9 @@ pieces, or else a run of such characters counts once. Scores are summed in doubl
 """
 
 import re
+import sys
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -19,13 +20,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from boothplan.llm.batches import TextBytes, bounds_of, chunks, over_texts, runs, slices_of
+from boothplan.llm.batches import TextBytes, bounds_of, chunks, over_texts, ranges, runs, slices_of
 
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 # Texts go through in large chunks, in which most words recur. Their distinct words go through in small ones.
 _TEXT_CHUNK_BYTES = 8 << 20
-_WORD_CHUNK_BYTES = 128 << 10
+_WORD_CHUNK_BYTES = 64 << 10
+# The first code points with two, three and four bytes.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
+
+
+def _by_depth(depths: np.ndarray) -> np.ndarray:
+    """A stable order by depth. In their narrowest type, short words' depths are sorted in linear time."""
+    return np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
 
 
 class UnigramCounter:
@@ -48,13 +56,25 @@ class UnigramCounter:
 
     @cached_property
     def _matcher(self) -> tuple[ahocorasick.Automaton, np.ndarray, np.ndarray]:
-        """The automaton, and each piece's length and score. One more entry stands for an unknown character."""
+        """The automaton of the pieces with several characters, and their lengths and scores."""
+        longer = {piece: score for piece, score in self._pieces.items() if len(piece) > 1}
         automaton = ahocorasick.Automaton()
-        for number, piece in enumerate(self._pieces):
+        for number, piece in enumerate(longer):
             automaton.add_word(piece, number)
         automaton.make_automaton()
-        scores = list(self._pieces.values())
-        return automaton, np.array([*map(len, self._pieces), 1]), np.array([*scores, min(scores) - UNKNOWN_PENALTY])
+        return automaton, np.fromiter(map(len, longer), np.int64), np.fromiter(longer.values(), np.float64)
+
+    @cached_property
+    def _unknown_score(self) -> float:
+        return min(self._pieces.values()) - UNKNOWN_PENALTY
+
+    @cached_property
+    def _character_scores(self) -> np.ndarray:
+        """The score of every code point as a piece of its own. These match everywhere, and need no search."""
+        scores = np.full(sys.maxunicode + 1, self._unknown_score)
+        singles = {ord(piece): score for piece, score in self._pieces.items() if len(piece) == 1}
+        scores[list(singles)] = list(singles.values())
+        return scores
 
     @cached_property
     def _has_byte_pieces(self) -> bool:
@@ -77,49 +97,43 @@ class UnigramCounter:
         counts = np.concatenate([self._viterbi(distinct[rows]) for rows in chunks(distinct, _WORD_CHUNK_BYTES)])
         return pa.array(np.diff(bounds_of(counts[words.indices.to_numpy()])[np.searchsorted(cuts, text.bounds)]))
 
-    def _lattice(self, letters: str, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Last position and piece of all matches within words: by depth in the word, position, and longest first."""
-        automaton, lengths, _ = self._matcher
-        lasts, pieces = np.fromiter(chain.from_iterable(automaton.iter(letters)), np.int64).reshape(-1, 2).T
-        inside = lengths[pieces] <= depths[lasts] + 1
-        lasts, pieces = lasts[inside], pieces[inside]
-        unknown = np.ones(len(letters), bool)
-        unknown[lasts[lengths[pieces] == 1]] = False
-        lasts = np.append(lasts, np.flatnonzero(unknown))
-        pieces = np.append(pieces, np.full(unknown.sum(), len(lengths) - 1))
-        by_position = np.argsort(lasts * (lengths.max() + 1) - lengths[pieces], kind="stable")
-        narrow_depths = depths.astype(np.min_scalar_type(depths.max(initial=0)))
-        order = by_position[np.argsort(narrow_depths[lasts[by_position]], kind="stable")]
-        return lasts[order], pieces[order]
+    def _matches(self, letters: str, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Last position, length and score of the longer pieces that lie within a word, by their depth in it."""
+        automaton, lengths, scores = self._matcher
+        found = chain.from_iterable(automaton.iter(letters) if len(automaton) else ())
+        lasts, pieces = np.fromiter(found, np.int64).reshape(-1, 2).T
+        inside = np.flatnonzero(lengths[pieces] <= depths[lasts] + 1)
+        inside = inside[_by_depth(depths[lasts[inside]])]
+        return lasts[inside], lengths[pieces[inside]], scores[pieces[inside]]
 
     def _viterbi(self, words: pa.Array) -> np.ndarray:
         """Piece counts of non-empty words. Each step advances all of them by one character."""
-        _, lengths, scores = self._matcher
         letters = TextBytes(words, terminator=b"").data.tobytes().decode()
-        sizes = pc.utf8_length(words).to_numpy()
-        bounds = bounds_of(sizes)
-        depths = np.arange(len(letters)) - np.repeat(bounds[:-1], sizes)
-        lasts, pieces = self._lattice(letters, depths)
-        # A match at the start of a word continues from one extra state, which holds no score and no pieces.
-        before = np.where(lengths[pieces] > depths[lasts], len(letters), lasts - lengths[pieces])
-        unknown, gains, adds = pieces == len(lengths) - 1, scores[pieces], np.ones(len(pieces), np.int64)
-        if self._has_byte_pieces:
-            adds[unknown] = [len(letters[last].encode()) for last in lasts[unknown]]
+        points, sizes = np.frombuffer(letters.encode("utf-32-le"), "<u4"), pc.utf8_length(words).to_numpy()
+        depths, own_scores = ranges(np.zeros_like(sizes), sizes), self._character_scores[points]
+        lasts, lengths, scores = self._matches(letters, depths)
+        unknown = own_scores == self._unknown_score
+        more_bytes = np.searchsorted(_UTF8_STEPS, points, side="right") * (unknown & self._has_byte_pieces)
         fuses = unknown & (not self._has_byte_pieces)
 
-        best, counts, in_run = (np.zeros(len(letters) + 1, kind) for kind in (np.float64, np.int64, bool))
-        best[:-1] = -np.inf
-        steps = bounds_of(np.bincount(depths[lasts])).tolist()
-        for start, end in zip(steps, steps[1:]):
-            totals = best[before[start:end]] + gains[start:end]
-            np.maximum.at(best, lasts[start:end], totals)
-            tied = start + np.flatnonzero(totals == best[lasts[start:end]])
-            is_first = np.ones(len(tied), bool)
-            is_first[1:] = lasts[tied[1:]] != lasts[tied[:-1]]
-            won = tied[is_first]
-            counts[lasts[won]] = counts[before[won]] + adds[won] - (fuses[won] & in_run[before[won]])
-            in_run[lasts[won]] = fuses[won]
-        return counts[bounds[1:] - 1]
+        # There is a state after every character, and an empty one before every word.
+        states = np.arange(len(letters)) + np.repeat(np.arange(len(words)), sizes) + 1
+        best = np.zeros(len(letters) + len(words))
+        counts, last_length, in_run = (np.zeros(len(best), kind) for kind in (int, int, bool))
+        places, ends = _by_depth(depths), states[lasts]
+        place_steps = bounds_of(np.bincount(depths)).tolist()
+        match_steps = np.searchsorted(depths[lasts], np.arange(len(place_steps))).tolist()
+        for place_range, match_range in zip(pairwise(place_steps), pairwise(match_steps)):
+            at, found = places[slice(*place_range)], slice(*match_range)
+            here, totals = states[at], best[ends[found] - lengths[found]] + scores[found]
+            best[here], last_length[here] = best[here - 1] + own_scores[at], 1
+            np.maximum.at(best, ends[found], totals)
+            np.maximum.at(last_length, ends[found], lengths[found] * (totals == best[ends[found]]))
+            alone = last_length[here] == 1
+            in_run[here] = alone & fuses[at]
+            added = 1 + alone * more_bytes[at] - (in_run[here] & in_run[here - 1])
+            counts[here] = counts[here - last_length[here]] + added
+        return counts[states[np.cumsum(sizes) - 1]]
 
 
 def count_pieces(docs: DataFrame, model_path: str | Path) -> DataFrame:
