@@ -18,7 +18,7 @@ from boothplan.functions import ColumnOrName, constant_array
 from boothplan.llm.batches import over_texts
 from boothplan.llm.texts import row_key
 from boothplan.operators.graphs import connected_components
-from boothplan.operators.joins import join_balanced, join_groups, partitioned, stored_lookup
+from boothplan.operators.joins import join_balanced, partitioned, stored_lookup
 from boothplan.scratch import materialize
 from boothplan.session import expose_package
 
@@ -118,10 +118,10 @@ def _with_first_of_class(docs: DataFrame, shingle_words: int, max_distance: int)
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min(nulls_last).alias("first")), "distinct-fingerprints")
 
     links = materialize(hamming_links(distinct.select("fingerprint"), max_distance), "fingerprint-links")
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    components = materialize(connected_components(links).withColumnRenamed("node", "fingerprint"), "components")
     linked = distinct.join(partitioned(components), "fingerprint")
     class_firsts = linked.groupBy("component").agg(F.min("first").alias("class_first"))
-    merged = join_groups(components, partitioned(class_firsts), ["component"]).drop("component")
+    merged = join_balanced(components, class_firsts, "component", "inner", ["fingerprint"]).drop("component")
     firsts = distinct.join(partitioned(merged), "fingerprint", "left").select(
         "fingerprint", F.coalesce("class_first", "first")["row_key"].alias("first_key")
     )
