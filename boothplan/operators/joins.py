@@ -75,7 +75,8 @@ def join_balanced(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread
 def _join_with_salts(
     rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Sequence[str], salts: Column
 ) -> DataFrame:
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    # The partition sets exact copies apart. Unlike a random number, it is the same when a task is run again.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(partitioned(repeated), [key, "_salt"], how).drop("_salt")
 
