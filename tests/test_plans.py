@@ -74,7 +74,7 @@ def test_grid_header_has_three_rows_over_the_days_of_the_month(spark):
 
 def test_an_export_replaces_only_the_same_office_and_month(plan_for, target):
     export_workbooks(plan_for(office="東"), target)
-    eastern_files = data_files(target.root)
+    eastern_files = data_files(target.path("plan_workbooks"))
     listed = rows_of(export_workbooks(plan_for(office="西"), target))
     assert rows_of(export_workbooks(plan_for(office="西"), target)) == listed
     assert len(listed) == 9 and eastern_files < data_files(target.root)
@@ -111,7 +111,7 @@ def test_split_skips_blank_and_unknown_offices(spark, target, caplog):
     offices = frame_of(spark, zip(["東", "東", "a/b", "北", "", None]), "regional_office string")
     for _ in range(2):
         assert_rows(split_by_office(sheet, offices, target, width=2), [(1, "東"), (2, "東"), (3, "a/b")])
-    assert len({path.parent for path in data_files(target.root)}) == 2
+    assert len({path.parent for path in data_files(target.path("office_sheets"))}) == 2
     assert "Skipped 1 offices that are not listed" in caplog.text
     assert_rows(target.read("skipped_offices"), [(" 東",)])
 
