@@ -1,7 +1,6 @@
 """Working on Arrow batches of texts inside a task, a chunk at a time and without a loop over bytes."""
 
 from collections.abc import Callable, Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from boothplan.session import expose_package
 # Small enough for the arrays derived from a chunk to stay in a core's own cache.
 CHUNK_BYTES = 256 << 10
 
-_LANE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
+_HEAD_MASKS = (np.tri(17, 16, -1, np.uint8) * 0xFF).view("<u8")
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -97,20 +96,25 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Unsigned 64-bit numbers with their bits scrambled."""
-    values = (values ^ values >> 30) * _FIRST_MIX
-    values = (values ^ values >> 27) * _SECOND_MIX
-    return values ^ values >> 31
+def mixed(pairs: np.ndarray) -> np.ndarray:
+    """A hash of each pair of unsigned 64-bit numbers."""
+    hashes = pairs[:, 0] * _FIRST_MIX
+    hashes ^= hashes >> 32
+    hashes += pairs[:, 1]
+    hashes *= _SECOND_MIX
+    return hashes ^ hashes >> 32
 
 
 class TextBytes:
     """The UTF-8 bytes of some texts in one array, each followed by ``terminator`` so that no run spans two."""
 
     def __init__(self, texts: pa.Array, terminator: bytes = b"\n"):
-        ended = pc.binary_join_element_wise(texts.cast(pa.binary()), b"", terminator)
-        self.bounds = bounds_of(pc.binary_length(ended).to_numpy())
-        self.data = np.frombuffer(ended.buffers()[2] or b"", np.uint8, self.bounds[-1])
+        texts = texts.cast(pa.binary())
+        if terminator:
+            texts = pc.binary_join_element_wise(texts, pa.scalar(b"", pa.binary()), pa.scalar(terminator, pa.binary()))
+        _, offsets, data = texts.buffers()
+        bounds = np.frombuffer(offsets or bytes(4), np.int32, len(texts) + 1, 4 * texts.offset).astype(np.int64)
+        self.data, self.bounds = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
     def per_text(self, positions: np.ndarray) -> np.ndarray:
         """How many of the ascending byte positions lie in each text."""
@@ -130,19 +134,17 @@ class TextBytes:
         mask[general_and_cjk_signs[:, None] + np.arange(3)] = False
         return mask
 
-    @cached_property
-    def _lane_at(self) -> np.ndarray:
-        return np.ndarray(len(self.data) + 1, "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
-
-    def lanes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The first eight bytes of each span as one number, filled up with zeros."""
-        return self._lane_at[starts] & _LANE_MASKS.take(ends - starts, mode="clip")
+    def heads(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The first 16 bytes of each span as two numbers, filled up with zeros."""
+        from_each_byte = np.ndarray(len(self.data), "V16", np.append(self.data, np.zeros(16, np.uint8)), strides=(1,))
+        return from_each_byte[starts].view("<u8").reshape(-1, 2) & _HEAD_MASKS.take(sizes, axis=0, mode="clip")
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of each whole span: the sum of its eight-byte lanes, each mixed with its place."""
-        hashes, long = mixed(self.lanes(starts, ends)), np.flatnonzero(ends - starts > 8)
-        more = (ends[long] - starts[long] - 1) >> 3
-        places, spans = ranges(np.ones_like(more), more), np.repeat(long, more)
-        later_lanes = self.lanes(starts[spans] + 8 * places, ends[spans])
-        np.add.at(hashes, spans, mixed(later_lanes + places.view(np.uint64) * _GOLDEN))
+        """A 64-bit hash of each whole span: the sum over its parts of 16 bytes, each mixed with its place."""
+        sizes = ends - starts
+        hashes, long = mixed(self.heads(starts, sizes)), np.flatnonzero(sizes > 16)
+        more = (sizes[long] - 1) >> 4
+        offsets, spans = 16 * ranges(np.ones_like(more), more), long.repeat(more)
+        later_parts = self.heads(starts[spans] + offsets, sizes[spans] - offsets)
+        np.add.at(hashes, spans, mixed(later_parts + offsets.view(np.uint64)[:, None] * _GOLDEN))
         return hashes

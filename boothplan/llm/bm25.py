@@ -5,7 +5,6 @@ bucket of hashes, so that their table has a fixed size whatever the vocabulary.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,6 @@ B = 0.75
 _COMMON_SHARE = 1 / 8
 _BLOCK = 8
 _TERM_BITS = 40
-_TERM_MASK = (1 << _TERM_BITS) - 1
 _ROW_BITS = 63 - _TERM_BITS
 
 
@@ -38,7 +36,7 @@ class Terms:
         starts, ends = runs(text.alphanumeric())
         self.lengths = text.per_text(starts)
         self._rows = text.text_of(starts)
-        self._hashes = text.hashes(starts, ends).view(np.int64) & _TERM_MASK
+        self._hashes = (text.hashes(starts, ends) >> 64 - _TERM_BITS).view(np.int64)
 
     def occurrences(self) -> np.ndarray:
         """Every use of a term, as the term's bits above the row's."""
@@ -71,53 +69,43 @@ class CorpusStatistics:
         return cls(np.log(np.maximum(odds, 1)), max(terms, 1) / max(documents, 1))
 
 
-def _by_row(rows: np.ndarray, lists: np.ndarray, row_count: int) -> list[np.ndarray]:
-    """The lists in which each row has a posting."""
-    pairs = np.sort(rows << 32 | lists)
-    lists, bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(row_count + 1) << 32)
-    return [lists[start:end] for start, end in pairwise(bounds.tolist())]
+def _by_row(rows: np.ndarray, sizes: np.ndarray, row_count: int) -> tuple[np.ndarray, list[int]]:
+    """The numbers of the lists in which each row has a posting, row after row, and where each row's start."""
+    order = np.argsort(rows.astype(np.min_scalar_type(row_count)), kind="stable")
+    return np.arange(len(sizes)).repeat(sizes)[order], bounds_of(np.bincount(rows, minlength=row_count)).tolist()
 
 
 class _DenseLists:
     """The postings of common terms, as one weight per term and row."""
 
     def __init__(self, sizes: np.ndarray, rows: np.ndarray, weights: np.ndarray, row_count: int):
-        lists = np.arange(len(sizes)).repeat(sizes)
-        self._lists_of, self._weights = _by_row(rows, lists, row_count), np.zeros((len(sizes), row_count), np.float32)
-        self._weights[lists, rows] = weights
+        self._lists, self._row_bounds = _by_row(rows, sizes, row_count)
+        self._weights = np.zeros((len(sizes), row_count), np.float32)
+        self._weights[np.arange(len(sizes)).repeat(sizes), rows] = weights
 
     def scores(self, seed: int) -> np.ndarray:
-        return self._weights.take(self._lists_of[seed], axis=0).sum(axis=0)
-
-    def keep(self, stays: np.ndarray) -> None:
-        self._weights = self._weights.compress(stays, axis=1)
+        return self._weights.take(self._lists[self._row_bounds[seed] : self._row_bounds[seed + 1]], axis=0).sum(axis=0)
 
 
 class _BlockedLists:
     """The postings of rarer terms, in blocks of one size that are fetched whole. Padding weighs nothing."""
 
     def __init__(self, sizes: np.ndarray, rows: np.ndarray, weights: np.ndarray, row_count: int):
-        self._lists_of = _by_row(rows, np.arange(len(sizes)).repeat(sizes), row_count)
-        self._lay_out(sizes, rows, weights, row_count)
-
-    def _lay_out(self, sizes: np.ndarray, rows: np.ndarray, weights: np.ndarray, row_count: int) -> None:
-        self._unpadded, self._row_count, self._blocks = (sizes, rows, weights), row_count, -(-sizes // _BLOCK)
-        self._first_blocks = bounds_of(self._blocks)
-        self._rows = np.zeros((self._first_blocks[-1], _BLOCK), np.int32)
-        self._weights = np.zeros(self._rows.shape, np.float32)
-        places = ranges(self._first_blocks[:-1] * _BLOCK, sizes)
-        self._rows.ravel()[places], self._weights.ravel()[places] = rows, weights
+        block_bounds = bounds_of(-(-sizes // _BLOCK))
+        self._blocks = np.zeros((block_bounds[-1], _BLOCK), [("row", np.int32), ("weight", np.float32)])
+        places, postings = ranges(block_bounds[:-1] * _BLOCK, sizes), self._blocks.ravel()
+        postings["row"][places], postings["weight"][places] = rows, weights
+        # Each row's blocks as ranges, prepared so far that a query only has to spell them out.
+        lists, self._row_bounds = _by_row(rows, sizes, row_count)
+        self._counts = np.diff(block_bounds)[lists]
+        self._running = bounds_of(self._counts)
+        self._shifts = block_bounds[lists] - self._running[:-1]
 
     def scores(self, seed: int) -> np.ndarray:
-        blocks = ranges(self._first_blocks[self._lists_of[seed]], self._blocks[self._lists_of[seed]])
-        rows, weights = self._rows.take(blocks, axis=0), self._weights.take(blocks, axis=0)
-        return np.bincount(rows.ravel(), weights.ravel(), self._row_count)
-
-    def keep(self, stays: np.ndarray) -> None:
-        sizes, rows, weights = self._unpadded
-        kept = np.flatnonzero(stays[rows])
-        sizes = np.diff(np.searchsorted(kept, bounds_of(sizes)))
-        self._lay_out(sizes, bounds_of(stays)[rows[kept]], weights[kept], stays.sum())
+        start, end = self._row_bounds[seed : seed + 2]
+        blocks = self._shifts[start:end].repeat(self._counts[start:end])
+        found = self._blocks.take(blocks + np.arange(self._running[start], self._running[end]), axis=0).ravel()
+        return np.bincount(found["row"], found["weight"], len(self._row_bounds) - 1)
 
 
 class ShardIndex:
@@ -131,7 +119,7 @@ class ShardIndex:
         list_bounds = _group_bounds(postings >> _ROW_BITS)
         rarities = statistics.inverse_frequency[postings[list_bounds[:-1]] >> _ROW_BITS & BUCKETS - 1]
         damping = K1 * (1 - B + B * np.concatenate([terms.lengths for _, terms in parts]) / statistics.mean_length)
-        sizes, self.rows = np.diff(list_bounds) * (rarities > 0), np.arange(len(texts))
+        sizes = np.diff(list_bounds) * (rarities > 0)
 
         def lists(chosen: np.ndarray) -> tuple:
             places = ranges(list_bounds[:-1][chosen], sizes[chosen])
@@ -143,12 +131,5 @@ class ShardIndex:
         self._common, self._rare = _DenseLists(*lists(is_common)), _BlockedLists(*lists(~is_common & (sizes > 1)))
 
     def scores(self, seed: int) -> np.ndarray:
-        """The score of each other of the ``rows`` for the query made of all distinct terms of row ``seed``."""
+        """The score of every other row for the query made of all distinct terms of row ``seed``."""
         return self._common.scores(seed) + self._rare.scores(seed)
-
-    def purge(self, used: np.ndarray) -> None:
-        """Take the used rows out of ``rows`` and of all postings. They can still be seeds."""
-        stays = ~used[self.rows]
-        self.rows = self.rows[stays]
-        self._common.keep(stays)
-        self._rare.keep(stays)

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
 from boothplan.llm.batches import TextBytes, bounds_of, chunks, mixed, ranges, slices_of
@@ -19,9 +20,9 @@ from boothplan.llm.batches import TextBytes, bounds_of, chunks, mixed, ranges, s
 # How byte-level BPE splits a text before merging.
 _PRE_TOKEN = r"(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _SEPARATOR = "\0"
-_CACHE_SLOTS = 1 << 21
+_CACHE_BITS = 21
 # Very long runs of white space overflow the stack of tiktoken's pattern matcher.
-_UNUSUAL = r"\x00|[\s\v\x{85}\p{Z}]{1000}"
+_UNUSUAL = r"\x00|[\s\v\x{85}\p{Z}]{100}"
 
 
 def _byte_of_symbol() -> dict[int, int]:
@@ -42,11 +43,13 @@ def _is_plain_byte_level(definition: dict) -> bool:
 
 
 def _word_bounds(text: TextBytes) -> np.ndarray:
-    """Cuts that no token spans: at each text, and before a space that follows an ASCII or two-byte letter or sign."""
-    spaces = np.flatnonzero(text.data[2:] == ord(" ")) + 2
-    last, second_last = text.data[spaces - 1], text.data[spaces - 2]
-    is_cut = np.zeros(len(text.data) + 1, bool)
-    is_cut[spaces] = (last > 0x20) & (last < 0x7F) | (second_last >= 0xC3) & (second_last <= 0xDF)
+    """Cuts that no token spans: at each text, before a space or line break after a sign, and after a lone break."""
+    data, is_cut = text.data, np.zeros(len(text.data) + 1, bool)
+    is_sign = (data > 0x20) & (data < 0x7F)
+    opens_pair = (data >= 0xC3) & (data <= 0xDF)
+    after_sign, is_break = is_sign[1:-1] | opens_pair[:-2], data[2:] == ord("\n")
+    is_cut[2:-1] = after_sign & (is_break | (data[2:] == ord(" ")))
+    is_cut[3:-1] |= (after_sign & is_break)[:-1] & (is_sign | opens_pair)[3:]
     is_cut[text.bounds] = True
     return np.flatnonzero(is_cut)
 
@@ -60,7 +63,7 @@ class _WordEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         separator = {_SEPARATOR: max(ranks.values()) + 1}
         self._engine = tiktoken.Encoding("words", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=separator)
-        self._cache = np.zeros((_CACHE_SLOTS, 4), np.uint64)
+        self._cache = np.zeros((1 << _CACHE_BITS, 4), np.uint64)
 
     def _merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words and how many each has, from one call with a separator after every word."""
@@ -72,21 +75,21 @@ class _WordEncoder:
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         text = TextBytes(texts, terminator=b"")
         bounds = _word_bounds(text)
-        starts, ends = bounds[:-1], bounds[1:]
-        first, second = text.lanes(starts, ends), text.lanes(np.minimum(starts + 8, ends), ends)
-        slots, is_short = (mixed(first + 31 * second) & _CACHE_SLOTS - 1).view(np.int64), ends - starts <= 16
+        word_sizes = np.diff(bounds)
+        heads = text.heads(bounds[:-1], word_sizes)
+        slots = (mixed(heads) >> 64 - _CACHE_BITS).view(np.int64)
         entries = self._cache.take(slots, axis=0)
         fields = entries.view(np.uint16)
-        missed = np.flatnonzero((entries[:, 0] != first) | (entries[:, 1] != second) | ~is_short)
+        missed = np.flatnonzero((entries[:, 0] != heads[:, 0]) | (entries[:, 1] != heads[:, 1]) | (word_sizes > 16))
         new_ids, new_sizes = self._merge(slices_of(text.data, bounds, pa.string()).take(missed))
 
         sources, sizes = np.arange(8, fields.size, 16), fields[:, -1].astype(np.int64)
         sources[missed], sizes[missed] = fields.size + bounds_of(new_sizes)[:-1], new_sizes
-        listed = np.concatenate([fields.ravel(), new_ids.astype(np.uint16), np.zeros(7, np.uint16)])
-        learnt = missed[is_short[missed] & (new_sizes <= 7)]
-        entries[learnt, 0], entries[learnt, 1], fields[learnt, -1] = first[learnt], second[learnt], sizes[learnt]
-        fields[learnt, 8:-1] = listed[sources[learnt, None] + np.arange(7)]
-        self._cache[slots[learnt]] = entries[learnt]
+        listed = np.concatenate([fields.ravel(), new_ids.astype(np.uint16), np.zeros(8, np.uint16)])
+        learnt = missed[(word_sizes[missed] <= 16) & (new_sizes < 8)]
+        counted_ids = sliding_window_view(listed, 8)[sources[learnt]]
+        counted_ids[:, -1] = sizes[learnt]
+        self._cache[slots[learnt]] = np.hstack([heads.take(learnt, axis=0), counted_ids.view(np.uint64)])
 
         ids, cuts = listed[ranges(sources, sizes)], bounds_of(sizes)[np.searchsorted(bounds, text.bounds)]
         return [ids[start:end] for start, end in pairwise(cuts)]

@@ -26,12 +26,10 @@ from boothplan.session import expose_package, shuffle_partitions
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 _TALLIES = 4
-_BLOCKS = 256
+_BLOCKS = 64
 # What a document weighs besides its text, which bounds the rows of a shard of very short ones.
 _ROW_BYTES = 256
 _SEQUENCE_BITS = 32
-# The index is purged of used rows whenever the unused ones fall below this share.
-_PURGE_BELOW = 0.7
 
 
 def _tally_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +43,7 @@ def _tally_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         np.add.at(documents, homes, 1)
         np.add.at(lengths, homes, terms.lengths)
         np.add.at(sizes, homes, pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
-    yield pa.record_batch({"block": np.arange(_BLOCKS), "tallies": matrix_rows(tallies.reshape(_BLOCKS, -1))})
+    yield pa.record_batch({"block": np.arange(_BLOCKS), "tallies": matrix_rows(tallies.T.reshape(_BLOCKS, -1))})
 
 
 def _add_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +59,7 @@ def corpus_statistics(docs: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
     blocks = partial.groupBy("block").applyInArrow(_add_blocks, schema).toArrow()
     tallies = np.zeros((_BLOCKS, _TALLIES * BUCKETS // _BLOCKS), np.int64)
     tallies[blocks["block"].to_numpy()] = as_matrix(blocks["tallies"], tallies.shape[1])
-    with_term, documents, lengths, sizes = tallies.reshape(_TALLIES, BUCKETS)
+    with_term, documents, lengths, sizes = tallies.reshape(BUCKETS, _TALLIES).T
     return CorpusStatistics.of(documents.sum(), lengths.sum(), with_term), sizes
 
 
@@ -77,7 +75,7 @@ def _place(docs: DataFrame, bucket_bytes: np.ndarray) -> Column:
     return home["start"] + F.pmod(F.xxhash64("doc_id", "text"), home["end"] - home["start"])
 
 
-def fill_windows(index: ShardIndex, lengths: np.ndarray, window: int) -> list[int]:
+def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> list[int]:
     """The rows of a shard in the order in which they fill windows. Equal scores go to the earlier row."""
     order, used, room = [], np.zeros(len(lengths), bool), 0
     while len(order) < len(lengths):
@@ -86,14 +84,12 @@ def fill_windows(index: ShardIndex, lengths: np.ndarray, window: int) -> list[in
             used[order[-1]] = True
             room -= lengths[order[-1]]
         else:
-            if len(lengths) - len(order) < _PURGE_BELOW * len(index.rows):
-                index.purge(used)
-            scores = np.where(used[index.rows], -1, index.scores(order[-1]))
+            scores = np.where(used, -1, index.scores(order[-1]))
             while room > 0 and len(order) < len(lengths):
-                best = scores.argmax()
-                order.append(int(index.rows[best]))
-                used[order[-1]], scores[best] = True, -1
-                room -= lengths[order[-1]]
+                best = int(scores.argmax())
+                order.append(best)
+                used[best], scores[best] = True, -1
+                room -= lengths[best]
         room %= window
     return order
 
@@ -154,7 +150,7 @@ def pack_by_retrieval(
         for load in _loads(batches, 4 * shard_bytes):
             load = load.sort_by([("doc_id", "ascending"), ("text", "ascending")])
             ids = [np.append(document, np.uint32(end_id)) for document in encoder.encode(load["text"])]
-            order = fill_windows(ShardIndex(load["text"], statistics), np.array(list(map(len, ids))), window)
+            order = fill_windows(ShardIndex(load["text"], statistics), list(map(len, ids)), window)
             pieces = _cut_into_pieces(load["doc_id"].take(order), [ids[row] for row in order], window, next_sequence)
             next_sequence = pieces["sequence_id"][-1].as_py() + 1
             yield pieces

@@ -96,25 +96,17 @@ def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(documents):
         return rarity * terms.count(term) * 2.2 / (terms.count(term) + 1.2 * (0.25 + 0.75 * len(terms) / mean_length))
 
     index = ShardIndex(pa.array(texts[:80]), statistics)
-    for used in (np.zeros(80, bool), np.arange(80) % 3 == 0):
-        index.purge(used)
-        for seed in range(80):
-            others = [row for row in np.flatnonzero(~used) if row != seed]
-            expected = [sum(weight(term, corpus[row]) for term in set(corpus[seed])) for row in others]
-            assert index.scores(seed)[index.rows != seed] == pytest.approx(expected, rel=1e-5)
+    for seed in range(80):
+        expected = [sum(weight(term, corpus[row]) for term in set(corpus[seed])) for row in range(80) if row != seed]
+        assert np.delete(index.scores(seed), seed) == pytest.approx(expected, rel=1e-5)
 
 
 def test_the_seed_fills_its_window_and_the_overflowing_document_seeds_the_next():
     class Rankings:
-        rows = np.arange(6)
-
         def scores(self, seed: int) -> np.ndarray:
-            return np.array({0: [9, 1, 2, 5, 4, 0], 4: [9, 0, 3, 9, 9, 3], 1: [0] * 6}[seed])[self.rows]
-
-        def purge(self, used: np.ndarray) -> None:
-            self.rows = np.flatnonzero(~used)
+            return np.array({0: [9, 1, 2, 5, 4, 0], 4: [9, 0, 3, 9, 9, 3], 1: [0] * 6}[seed])
 
-    assert fill_windows(Rankings(), np.array([24, 1, 7, 2, 7, 30]), window=10) == [0, 3, 4, 2, 1, 5]
+    assert fill_windows(Rankings(), [24, 1, 7, 2, 7, 30], window=10) == [0, 3, 4, 2, 1, 5]
 
 
 def test_documents_on_one_topic_share_their_sequences(documents, path):
