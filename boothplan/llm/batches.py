@@ -136,7 +136,8 @@ class TextBytes:
 
     def heads(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The first 16 bytes of each span as two numbers, filled up with zeros."""
-        from_each_byte = np.ndarray(len(self.data), "V16", np.append(self.data, np.zeros(16, np.uint8)), strides=(1,))
+        padded = np.append(self.data, np.zeros(16, np.uint8))
+        from_each_byte = np.ndarray(len(self.data) + 1, "V16", padded, strides=(1,))
         return from_each_byte[starts].view("<u8").reshape(-1, 2) & _HEAD_MASKS.take(sizes, axis=0, mode="clip")
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -148,3 +149,11 @@ class TextBytes:
         later_parts = self.heads(starts[spans] + offsets, sizes[spans] - offsets)
         np.add.at(hashes, spans, mixed(later_parts + offsets.view(np.uint64)[:, None] * _GOLDEN))
         return hashes
+
+
+def token_hashes(tokens: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole number or string. Its upper bits are the well mixed ones."""
+    if pa.types.is_int64(tokens.type):
+        return tokens.to_numpy().view(np.uint64) * _GOLDEN
+    text = TextBytes(tokens, terminator=b"")
+    return text.hashes(text.bounds[:-1], text.bounds[1:])

@@ -7,6 +7,7 @@ rest of the table, and being rare they make no hot key. The sums are the same wh
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.llm.batches import chunks, lists_of, over_texts
+from boothplan.llm.batches import bounds_of, chunks, lists_of, over_texts, token_hashes
 from boothplan.llm.texts import text_or_empty
 from boothplan.operators.joins import partitioned
 from boothplan.operators.small import MAX_BROADCAST_BYTES
@@ -22,13 +23,13 @@ from boothplan.scratch import materialize
 from boothplan.session import expose_package
 
 _MAX_HELD_COUNTS = 1_000_000
-_LOOKUP_CHUNK_BYTES = 2 << 20
+_COUNTED_CHUNK_BYTES = 1 << 20
 _BANDS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
 class Tokenizer:
-    """Turns a batch of texts into one list of tokens each, of the Spark type ``long`` or ``string``."""
+    """Turns a batch of texts into one non-empty list of tokens each, of the Spark type ``long`` or ``string``."""
 
     split: Callable[[pa.Array], pa.ListArray]
     token_type: str
@@ -58,7 +59,7 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, learn_from: Column) -> D
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _COUNTED_CHUNK_BYTES)):
             lists = tokenizer.split(chunk["text"])
             tokens = lists.flatten().dictionary_encode()
             codes = tokens.indices.to_numpy()
@@ -91,23 +92,50 @@ def _most_uses_left_out(table: TokenTable, max_bytes: int) -> int:
     return 0
 
 
-def _sum_frequent(table: TokenTable, frequent: DataFrame) -> Column:
-    """Per text, the sums over its frequent tokens and the list of its ``rare`` ones."""
-    split, names = table.tokenizer.split, table.values
-    shared = frequent.sparkSession.sparkContext.broadcast(frequent.select("token", *names).toArrow().combine_chunks())
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        lists = split(texts)
-        tokens, rows = lists.flatten(), np.repeat(np.arange(len(texts)), lists.value_lengths())
-        places = pc.index_in(tokens, shared.value["token"]).fill_null(-1).to_numpy()
-        values = (np.append(shared.value[name].to_numpy(), 0.0) for name in names)
-        sums = [np.bincount(rows, value[places], len(texts)).astype(np.float64) for value in values]
+class _FrequentTokens:
+    """The broadcast rows of a table, in a hash table with linear probing that a whole array is looked up in at once."""
+
+    def __init__(self, rows: pa.Table, names: Sequence[str]):
+        rows = rows.sort_by([("uses", "descending")])
+        self._tokens, self._slot_bits = rows["token"].combine_chunks(), len(rows).bit_length() + 2
+        # Each value column ends in a 0, for the tokens that are not found.
+        self._values = {name: np.append(rows[name].to_numpy(), 0.0) for name in names}
+
+    def _home_slots(self, tokens: pa.Array) -> np.ndarray:
+        return (token_hashes(tokens) >> 64 - self._slot_bits).view(np.int64)
+
+    @cached_property
+    def _row_in_slot(self) -> np.ndarray:
+        homes, steps = self._home_slots(self._tokens), np.arange(len(self._tokens))
+        by_home, table = np.argsort(homes, kind="stable"), np.full((1 << self._slot_bits) + len(homes), -1, np.int32)
+        table[np.maximum.accumulate(homes[by_home] - steps) + steps] = by_home
+        return table
+
+    def _rows_of(self, tokens: pa.Array) -> np.ndarray:
+        """The row of each token, or -1."""
+        slots, rows, pending = self._home_slots(tokens), np.empty(len(tokens), np.int64), np.arange(len(tokens))
+        while len(pending):
+            rows[pending] = found = self._row_in_slot.take(slots)
+            differs = pc.not_equal(self._tokens.take(pa.array(found, mask=found < 0)), tokens)
+            again = pc.indices_nonzero(differs).to_numpy().view(np.int64)
+            tokens, slots, pending = tokens.take(again), slots[again] + 1, pending[again]
+        return rows
+
+    def sums(self, lists: pa.ListArray) -> pa.StructArray:
+        tokens, bounds = lists.flatten(), bounds_of(lists.value_lengths().to_numpy())
+        places = self._rows_of(tokens)
+        sums = [np.add.reduceat(values[places], bounds[:-1]) for values in self._values.values()]
         missed = np.flatnonzero(places < 0)
-        rare = lists_of(tokens.take(missed), np.bincount(rows[missed], minlength=len(texts)))
-        return pa.StructArray.from_arrays([*sums, rare], [*names, "rare"])
+        rare = lists_of(tokens.take(missed), np.diff(np.searchsorted(missed, bounds)))
+        return pa.StructArray.from_arrays([*sums, rare], [*self._values, "rare"])
+
 
-    fields = [*(f"{name} double" for name in names), f"rare array<{table.tokenizer.token_type}>"]
-    return over_texts(look_up, ", ".join(fields), "text", _LOOKUP_CHUNK_BYTES)
+def _sum_frequent(table: TokenTable, frequent: DataFrame) -> Column:
+    """Per text, the sums over its frequent tokens and the list of its ``rare`` ones."""
+    shared = frequent.sparkSession.sparkContext.broadcast(_FrequentTokens(frequent.toArrow(), table.values))
+    split = table.tokenizer.split
+    fields = [*(f"{name} double" for name in table.values), f"rare array<{table.tokenizer.token_type}>"]
+    return over_texts(lambda texts: shared.value.sums(split(texts)), ", ".join(fields), "text")
 
 
 def sum_over_tokens(
