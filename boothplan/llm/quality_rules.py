@@ -3,7 +3,7 @@
 The rules follow Rae et al., "Scaling Language Models" (2021), appendix A, without those that hold for English only.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,22 +44,37 @@ def _lines_with_words(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
+def _with_twin(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another one has too. Sorting the values must bring equal keys side by side."""
+
+    def beside_equal(in_order: Column) -> Column:
+        def matching(keys: Column) -> Column:
+            return F.filter(in_order, lambda _, at: keys[at].isin(F.get(keys, at - 1), F.get(keys, at + 1)))
+
+        return bind(F.transform(in_order, key), matching)
+
+    return bind(F.sort_array(values), beside_equal)
+
+
 def _words_in_repeated_windows(all_words: Column) -> Column:
-    """Sorting the windows, each tagged with its place, brings equal ones side by side in n log n steps."""
+    """Windows are tagged with their place and sorted: all by a hash, then the few with equal hashes by their words."""
 
-    def tagged(place: Column) -> Column:
-        return F.concat_ws(" ", *(all_words[place + step] for step in range(_WINDOW)), place.cast("string"))
+    def window(place: Column) -> list[Column]:
+        return [all_words[place + step] for step in range(_WINDOW)]
 
-    def repeated(in_order: Column) -> Column:
-        def with_twin(plain: Column) -> Column:
-            return F.filter(in_order, lambda _, at: plain[at].isin(F.get(plain, at - 1), F.get(plain, at + 1)))
+    def spelled_out(hashed: Column) -> Column:
+        place = hashed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.concat_ws(" ", *window(place), place.cast("string"))
 
-        twins = bind(F.transform(in_order, lambda window: F.substring_index(window, " ", _WINDOW)), with_twin)
-        return F.transform(twins, lambda window: F.substring_index(window, " ", -1).cast("int"))
+    def places(spelled: Column) -> Column:
+        return bind(F.substring_index(spelled, " ", -1).cast("int"), lambda at: F.sequence(at, at + _WINDOW - 1))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(all_words) - _WINDOW), tagged)
-    covered = F.transform(bind(F.sort_array(windows), repeated), lambda at: F.sequence(at, at + _WINDOW - 1))
-    return F.when(F.size(all_words) > _WINDOW, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+    starts = F.sequence(F.lit(0), F.size(all_words) - _WINDOW)
+    hashes = F.transform(starts, lambda place: F.shiftleft(F.xxhash64(*window(place)), 32) + place)
+    suspects = F.transform(_with_twin(hashes, lambda hashed: F.shiftright(hashed, 32)), spelled_out)
+    repeated = _with_twin(suspects, lambda spelled: F.substring_index(spelled, " ", _WINDOW))
+    covered = F.array_distinct(F.flatten(F.transform(repeated, places)))
+    return F.when(F.size(all_words) > _WINDOW, F.size(covered)).otherwise(0)
 
 
 def text_measures(text: Column, all_words: Column) -> dict[str, Column]:
