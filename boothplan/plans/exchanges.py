@@ -13,6 +13,7 @@ import numpy as np
 # Gains that differ by less than this share of the largest are equal but for rounding.
 _NOISE = 1e-13
 _NUDGE = 1e-6
+_CORE_EVENTS = 16
 
 
 def _gainful_cycle(moves: np.ndarray, noise: float) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -102,6 +103,20 @@ class WorkingSet:
             booked.flat[options[preference[0]]] = True
         return booked
 
+    def _polished(self, booked: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """Try every choice among the events that the prices leave most in doubt, the core of the knapsack."""
+        events = np.flatnonzero(self.targets > 0)
+        core = events[np.argsort(np.abs(margins.flat[events]), kind="stable")[:_CORE_EVENTS]]
+        choices = np.arange(1 << len(core))[:, None] >> np.arange(len(core)) & 1
+        changes, (contracts, cost) = choices - booked.flat[core], self._totals(booked)
+        contracts, cost = contracts + changes @ self.targets.flat[core], cost + changes @ self.costs.flat[core]
+        fits, rooms = cost <= self.budget, (self.facility_limits - booked.sum(1), self.daily_room - booked.sum(0))
+        for holders, room in zip(np.unravel_index(core, booked.shape), rooms):
+            fits &= (changes @ (holders[:, None] == holders) <= room[holders]).all(axis=1)
+        polished = booked.copy()
+        polished.flat[core] = choices[np.lexsort((cost, -np.minimum(contracts, self.goal), ~fits))[0]]
+        return polished
+
     def rebook(self, booked: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
         """Bookings that are no worse than the given ones, the price of a yen in contracts, and the days' prices.
 
@@ -125,4 +140,5 @@ class WorkingSet:
                 break
             short = trial
         fitted = (self._fitted(start, thrifty) for start in (past, short, booked) for thrifty in (True, False))
-        return max([booked, *fitted], key=self._merit), yen_price, day_prices
+        margins = self.targets - yen_price * self.costs - day_prices
+        return self._polished(max([booked, *fitted], key=self._merit), margins), yen_price, day_prices

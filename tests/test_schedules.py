@@ -143,18 +143,17 @@ def test_schedule_is_optimal_when_only_the_limits_bind(solved, tiny_offices):
         assert solved[f"free {name}"].report.optimality_gap == 0
 
 
-def test_schedule_is_close_to_optimal_on_a_tight_budget(solved, tiny_offices):
-    outcomes = {name: all_outcomes(events) for name, events in tiny_offices.items()}
-    possible = {name: max(n for n, cost in outcomes[name] if cost <= 1200) for name in outcomes}
-    assert sum(solved[f"tight {name}"].contracts for name in possible) >= 0.95 * sum(possible.values())
-    assert all(solved[f"tight {name}"].report.contract_bound >= most for name, most in possible.items())
+def test_small_offices_win_all_that_a_tight_budget_allows(solved, tiny_offices):
+    for name, events in tiny_offices.items():
+        most = max(contracts for contracts, cost in all_outcomes(events) if cost <= 1200)
+        assert solved[f"tight {name}"].contracts == most <= solved[f"tight {name}"].report.contract_bound
 
 
-def test_no_schedule_reaches_a_goal_below_the_cost_bound(solved, tiny_offices):
+def test_small_offices_reach_their_goal_at_the_least_cost(solved, tiny_offices):
     for name, events in tiny_offices.items():
         costs, report = [cost for n, cost in all_outcomes(events) if n >= 15], solved[f"modest {name}"].report
         assert report.goal_reached == bool(costs)
-        assert not costs or (report.cost_bound or 0) <= min(costs)
+        assert not costs or (report.cost_bound or 0) <= min(costs) == report.office_cost
 
 
 def test_a_reachable_goal_is_reached_cheaply(solved):
