@@ -1,81 +1,22 @@
-"""Results worked out by hand for a tiny made-up chain of three facilities. No SQL and no library code states them.
-
-The calendar has three weekdays in April 2025, which are also the one benchmark period, and two in April 2026.
-"""
+"""Results worked out by hand for the tiny chain of facilities. No SQL and no library code states them."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from boothplan.catalog import all_queries
 from boothplan.concurrency import submit
+from boothplan.models.queries import rolling_period_benchmarks
 from boothplan.plans.settings import PlanMonth, PlanSettings
+from boothplan.quality.queries import target_column_diff
 from tests.comparison import assert_rows
-from tests.tables import period, sheet_row, write_tables
+from tests.tables import period
+from tests.tiny_chain import FIRST, MONDAY, SIXTH, TABLES, TUESDAY, WEDNESDAY, write_tiny_chain
 
-TUESDAY, WEDNESDAY, MONDAY = date(2025, 4, 1), date(2025, 4, 2), date(2025, 4, 7)
-FIRST, SIXTH = date(2026, 4, 1), date(2026, 4, 6)
 APRIL = {"settings": PlanSettings(PlanMonth(2026, 4))}
 ENTERED = {"settings": PlanSettings(PlanMonth(2026, 4), entered_goals=True, entered_limits=True)}
 
-
-def named(columns: str, *rows: tuple, **constants) -> list[dict]:
-    return [dict(zip(columns.split(), row, strict=True)) | constants for row in rows]
-
-
-def master_sheets(**sheets: list[list[str]]) -> list[dict]:
-    return [
-        dict(sheet_id=sheet_id, sheet_name=name, uploaded_at=datetime(2026, 7, 1), row_no=row_no, cells=cells)
-        for sheet_id, (name, rows) in enumerate(sheets.items())
-        for row_no, cells in enumerate(rows, 1)
-    ]
-
-
-TABLES = {
-    "date_master": named(
-        "calendar_date year_no week_number_monthly",
-        *((day, day.year, 1 + (day.day > 5)) for day in (TUESDAY, WEDNESDAY, MONDAY, FIRST, SIXTH)),
-        **{"month_no": 4, "date_flag": "平日", "is_offday": False, "is_holiday": False},
-    ),
-    "benchmark_periods": [period(date(2025, 4, 1), date(2026, 3, 31))],
-    "facility_master": named("facility_code facility_name", (1, "A"), (2, " B･館"), (3, "C"), regional_office="東"),
-    "name_mappings": named("original_name mapped_name", ("old A", "A")),
-    "facility_actuals": named(
-        "facility_name event_date actual_value floor_label",
-        *[("A", TUESDAY, 18, "1F"), ("A ", TUESDAY, 18, "1F"), ("A", TUESDAY, 18, "2F"), ("old A", MONDAY, 19, "1F")],
-        *[("B･館", TUESDAY, 8, "1F"), ("B･館", TUESDAY, 10, "2F"), ("nobody", TUESDAY, 99, "1F")],
-        source_sheet_name="202504",
-    ),
-    "traffic_totals": named("facility_code foot_traffic_total", (1, 600), (2, 500), (2, 700)),
-    "target_cpa": named("facility_name cpa", ("A", 100), ("A", 103), ("B・館", 101), ("C", 100_001)),
-    "excluded_facilities": named("facility_name", ("A\u3000",)),
-    "office_limits": named("sheet_row regional_office daily_event_limit", (2, "東", 9), (1, "東", 1)),
-    "office_conditions": named(
-        "entry_id daily_limit_text operating_days_text target_pi_text condition_cost_text",
-        *[(1, "5", None, "9", "9"), (2, None, "土～火", " ５０", "3,025")],
-        **{"plan_month": "2026-04", "regional_office": "東"},
-    ),
-    "chosen_schedule": named("facility_code calendar_date", (1, FIRST), (1, FIRST), (1, SIXTH), (3, SIXTH), (9, SIXTH)),
-    "result_sheets": [
-        sheet_row(1, "2025.05", 1, {"2025/4/2": "1", "2025/4/7": "中止"}, facility_name="A", number_days=[]),
-        sheet_row(2, "2025.05 再", 2, {"2025/4/2": "49.5", "2025/4/7": "中止"}, facility_name="A", number_days=[1]),
-    ],
-    "master_sheets": master_sheets(
-        facility_master=[
-            *[["一覧"], ["facility_name", " facility_code ", "regional_office", "business_floor_area"]],
-            *[["A", "1", "西", "1,200㎡"], ["A2", "1", "東"], ["B･館", "2.0", "東"], ["D", "未定"], ["blank", " "]],
-        ],
-        name_mappings=[["一覧"], ["mapped_name", "original_name"], ["A", "old A"], [None, "B･館"]],
-        traffic_totals=[["No", "施設名", "全日|TTL"], ["1", "A", "1,200"], ["2", "B", "1199.5"]],
-        target_cpa=[["CPA", "施設名"], ["1，000", "A"], ["未定", "A"], ["#N/A", "B･館"]],
-        facility_limits=[["施設コード", "施設名", "月当たりの開催上限", "稼働曜日"], ["1", "A", "1", "水"]],
-    ),
-}
-SENSOR_COUNTS = named("facility_code d_2025_04_01 d_2025_04_02 d_2025_04_07", (1, 10, 20, 30), (2, 5, 5, 5))
-
 # A and B tie at 200 visitors a day, so both rank 1 of 2, which is decile 5. Their mean results are 18.5, rounded to 19,
 # and 9. That makes the median 14 and the 60th percentile 15, B's two targets, while A gets the maximum. A's counts lie
 # one deviation below, on and above their mean: indices 0.8, 1.0 and 1.2, or 0.9 in week 1 and 1.2 in week 2.
@@ -218,7 +159,6 @@ EXAMPLES = [
         "facility_code, presence, right_rows, name_differs, regional_office_differs",
         [(1, "both", 2, False, True), (2, "both", 1, True, False), (3, "left_only", 0, None, None)],
     ),
-    ("target_column_diff", {}, "compared_rows, differing_rows, one_sided_nulls, max_abs_diff", [(15, 0, 0, 0)] * 6),
     ("float_step_histogram", {}, "*", [(2 * 2**52, 1)]),
     (
         "mean_divergence_checks",
@@ -244,10 +184,7 @@ EXAMPLES = [
 
 @pytest.fixture(scope="module")
 def tiny(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("tiny")
-    counts = [{"facility_name": "sensor", "annual_avg": 20.0} | row for row in SENSOR_COUNTS]
-    pq.write_table(pa.Table.from_pylist(counts), folder / "traffic_daily.parquet")
-    return write_tables(folder, **TABLES)
+    return write_tiny_chain(tmp_path_factory.mktemp("tiny"))
 
 
 @pytest.fixture(scope="module")
@@ -268,3 +205,15 @@ def outcomes(request, spark, tiny):
 @pytest.mark.parametrize("number", range(len(EXAMPLES)), ids=[example[0] for example in EXAMPLES])
 def test_query_gives_the_rows_worked_out_by_hand(outcomes, number):
     outcomes[number].result()
+
+
+def test_three_months_in_a_row_make_one_rolling_period(spark, tmp_path):
+    more_days = [TABLES["date_master"][0] | {"calendar_date": date(2025, month, 1)} for month in (5, 6)]
+    source = write_tiny_chain(tmp_path, date_master=TABLES["date_master"] + more_days)
+    assert_rows(rolling_period_benchmarks(spark, source), [("2025_04_2025_06", 3, "平日", 5, 2, 14, 17, 18, 19)])
+
+
+def test_a_period_with_only_the_result_of_19_lifts_one_facility_from_14(spark, tmp_path):
+    periods = [*TABLES["benchmark_periods"], period(MONDAY, MONDAY)]
+    differences = target_column_diff(spark, write_tiny_chain(tmp_path, benchmark_periods=periods))
+    assert_rows(differences.where("column_name = 'standard_target'"), [("standard_target", 15, 5, 0, 1 / 3, 5, 5)])
