@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,12 @@ def test_the_fast_encoder_gives_the_ids_of_the_tokenizer(encoder, ids_of, texts)
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == list(map(ids_of, texts))
 
 
+def test_both_engines_class_every_character_of_the_first_two_planes_alike(encoder, ids_of):
+    characters = [chr(point) for point in (*range(1, 0xD800), *range(0xE000, 0x20000))]
+    texts = ["".join(f"{character}'s " for character in group) for group in batched(characters, 500)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
+
+
 def test_unusual_texts_and_tokenizers_take_the_general_way(encoder, ids_of, tokenizer_dir):
     texts = [" " * 5000 + "a", "a\0b", "Plain words"]
     assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
