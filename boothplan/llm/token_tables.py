@@ -48,6 +48,17 @@ class TokenTable:
         return [name for name in self.rows.columns if name not in ("token", "uses")]
 
 
+def _chunk_counts(batch: pa.RecordBatch, tokenizer: Tokenizer) -> Iterator[pa.Table]:
+    """Counts for each chunk of the texts that are learnt from, and of the others."""
+    for is_learnt in (True, False):
+        texts = batch["text"].filter(pc.equal(batch["learn"], is_learnt))
+        for rows in chunks(texts, _COUNTED_CHUNK_BYTES):
+            tokens = pa.table({"token": tokenizer.split(texts[rows]).flatten()})
+            counted = tokens.group_by("token", use_threads=False).aggregate([([], "count_all")])
+            uses = counted["count_all"].to_numpy()
+            yield pa.table({"token": counted["token"], "uses": uses, "count": uses * is_learnt})
+
+
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, learn_from: Column) -> DataFrame:
     """Every distinct ``token``, its ``uses`` in all texts, and its ``count`` in those where ``learn_from`` is true."""
     expose_package(docs.sparkSession)
@@ -59,14 +70,8 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, learn_from: Column) -> D
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"], _COUNTED_CHUNK_BYTES)):
-            lists = tokenizer.split(chunk["text"])
-            tokens = lists.flatten().dictionary_encode()
-            codes = tokens.indices.to_numpy()
-            learnt = np.repeat(chunk["learn"].to_numpy(zero_copy_only=False), lists.value_lengths())
-            uses = np.bincount(codes)
-            count = uses - np.bincount(codes[~learnt], minlength=len(uses))
-            held.append(pa.table({"token": tokens.dictionary, "uses": uses, "count": count}))
+        for counts in (counts for batch in batches for counts in _chunk_counts(batch, tokenizer)):
+            held.append(counts)
             if sum(map(len, held)) >= _MAX_HELD_COUNTS:
                 yield from merged(held)
                 held = []
