@@ -26,6 +26,7 @@ _CLASS_OF = np.select([batches.byte_set(members) for members in _BYTE_CLASSES],
 _SPACE, _CAPITAL = 0, 1
 _OWN_FEATURES = 13
 _HASH_BITS = 36
+_LINES_PER_RUN = 2
 
 
 def _seen_before(groups: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -89,8 +90,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 5_00
     """Learn from the column ``quality`` of ``labels``, on a sample of at most so many documents and lines.
 
     Lines inherit the label of their document. Chains of one label alone would teach that labels never change,
-    so about half of the documents are spliced onto the one drawn before them. Without any labelled line, the
-    model gives every line one half.
+    so documents are cut into short runs of lines, and about half of the runs are spliced onto the one drawn
+    before them. Without any labelled line, the model gives every line one half.
     """
 
     def line_features(texts: pa.Array) -> pa.Array:
@@ -104,11 +105,12 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 5_00
             "label",
             F.posexplode(over_texts(line_features, "array<array<double>>", "text")).alias("line", "features"),
         )
+        .withColumn("draw", F.xxhash64("draw", F.floor(F.col("line") / _LINES_PER_RUN)))
         .orderBy("draw", "line")
         .limit(max_lines)
         .toArrow()
     )
-    opens = (sample["line"].to_numpy() == 0) & (sample["draw"].to_numpy() % 2 == 0)
+    opens = (sample["line"].to_numpy() % _LINES_PER_RUN == 0) & (sample["draw"].to_numpy() % 2 == 0)
     opens[:1] = True
     features = with_neighbours(as_matrix(sample["features"], _OWN_FEATURES), opens)
     return ChainCrf.fit(features, opens, sample["label"].to_numpy())
