@@ -57,21 +57,25 @@ def _ancestor(depth: int) -> Column:
     return F.col("node").bitwiseAND((1 << 8 * (depth + 1)) - 1)
 
 
-def _decisions(grams: DataFrame) -> DataFrame:
-    """The eight rows of each n-gram: the deepest ``node`` that decides a ``bit`` of its last byte."""
-    return grams.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(7)))).selectExpr(
-        "token",
-        "uses",
-        "count",
-        "(token & -256) + shiftright(256 + (token & 255), 8 - step) AS node",
-        "shiftright(token, 7 - step) & 1 AS bit",
+def _decision(step: int | str) -> tuple[str, str]:
+    """For one of the eight bits of a token's last byte: the name of its decision, and the bit."""
+    return f"shiftright(256 + (token & 255), 8 - {step})", f"(shiftright(token, 7 - {step}) & 1)"
+
+
+def _leaves(grams: DataFrame, depth: int) -> DataFrame:
+    """The deepest nodes with their counts. Sibling contexts meet before an n-gram becomes its eight decisions."""
+    name, bit = _decision("step")
+    return (
+        grams.withColumn("siblings", F.shiftright("token", 8).bitwiseAND((1 << 8 * depth) - 1 >> 8))
+        .repartition("siblings")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(7))))
+        .groupBy("siblings", F.expr(f"(token & -256) + {name} AS node"))
+        .agg(F.expr(f"sum(count * (1 - {bit})) AS zeros"), F.expr(f"sum(count * {bit}) AS ones"))
     )
 
 
-def _weigh_levels(decisions: DataFrame, depth: int) -> list[DataFrame]:
+def _weigh_levels(leaves: DataFrame, depth: int) -> list[DataFrame]:
     """The nodes of each depth from the root on. ``own`` is the share of its weight that a node's estimate has."""
-    counts = F.expr("sum(count * (1 - bit)) AS zeros"), F.expr("sum(count * bit) AS ones")
-    leaves = decisions.groupBy("node").agg(*counts)
     levels = [leaves.withColumns({"weighted": _log_estimate(), "own": F.lit(1.0)})]
     for level in reversed(range(depth)):
         nodes = levels[0].groupBy(_ancestor(level).alias("node")).agg(
@@ -115,10 +119,15 @@ def fit_context_tree(docs: DataFrame, learn_from: Column, depth: int = 4) -> Tok
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be from 0 to {MAX_DEPTH} bytes.")
     tokenizer = Tokenizer(partial(_byte_grams, depth=depth), "long")
-    decisions = _decisions(count_tokens(docs, tokenizer, learn_from))
-    scores = (
-        decisions.join(partitioned(_predict(_weigh_levels(decisions, depth))), "node")
-        .groupBy("token", "uses")
-        .agg(F.expr("sum(log10(if(bit = 1, one, zero))) AS score"))
+    grams = count_tokens(docs, tokenizer, learn_from)
+    contexts = (
+        _predict(_weigh_levels(_leaves(grams, depth), depth))
+        .selectExpr("shiftright(node, 8) AS context", "node & 255 AS decision", "zero", "one")
+        .repartition("context")
+        .groupBy("context")
+        .agg(F.expr("map_from_entries(collect_list(struct(decision, array(zero, one)))) AS chances"))
     )
+    score = " + ".join(f"log10(chances[{name}][int({bit})])" for name, bit in map(_decision, range(8)))
+    in_context = grams.withColumn("context", F.shiftright("token", 8)).join(partitioned(contexts), "context")
+    scores = in_context.selectExpr("token", "uses", f"{score} AS score")
     return TokenTable(tokenizer, materialize(scores, "context-tree"))
