@@ -2,11 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boothplan.operators.joins import join_groups
+from boothplan.operators.joins import partitioned
 from boothplan.scratch import materialize
+from boothplan.session import shuffle_partitions
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: Column) -> DataFrame:
@@ -28,7 +29,7 @@ def chain_ends(successors: DataFrame) -> DataFrame:
 
     def jump(walks: DataFrame) -> DataFrame:
         onward = walks.selectExpr("node AS reached", "struct(reached, hops, arrived) AS onward")
-        return walks.join(onward, "reached", "left").selectExpr(
+        return walks.join(partitioned(onward), "reached", "left").selectExpr(
             "node",
             "coalesce(onward.reached, reached) AS reached",
             "hops + coalesce(onward.hops, 0) AS hops",
@@ -43,22 +44,28 @@ def chain_ends(successors: DataFrame) -> DataFrame:
     )
 
 
-def _link_to_smallest(links: DataFrame) -> DataFrame:
-    """Beside each ``node -> neighbour`` link, the smallest of the node and all its neighbours."""
-    smallest = links.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("smallest"))
-    return join_groups(links, smallest, ["node"])
+def with_smallest_neighbour(links: DataFrame) -> DataFrame:
+    """Beside each ``node -> neighbour`` link, the ``smallest`` of the node and all its neighbours.
+
+    A node's links are salted by neighbour, so those of a hub are spread over all tasks. Only the smallest
+    neighbour of each salt meets the others.
+    """
+    salted = links.withColumn("salt", F.pmod(F.xxhash64("neighbour"), F.lit(shuffle_partitions(links.sparkSession))))
+    of_node = F.min(F.min("neighbour")).over(Window.partitionBy("node"))
+    smallest = salted.groupBy("node", "salt").agg(F.least("node", of_node).alias("smallest"))
+    return salted.join(partitioned(smallest), ["node", "salt"]).drop("salt")
 
 
 def _contract_stars(links: DataFrame) -> DataFrame:
     both_ways = links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
     large_stars = (
-        _link_to_smallest(both_ways)
+        with_smallest_neighbour(both_ways)
         .where("neighbour > node")
         .selectExpr("neighbour AS node", "smallest AS neighbour", "smallest != node AS moved")
         .groupBy("node", "neighbour")
         .agg(F.bool_or("moved").alias("moved"))
     )
-    return _link_to_smallest(large_stars).selectExpr(
+    return with_smallest_neighbour(large_stars).selectExpr(
         "if(neighbour = smallest, node, neighbour) AS node",
         "smallest AS neighbour",
         "moved OR neighbour != smallest AS moved",
@@ -74,4 +81,4 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     stars = _iterate(links.where("node != neighbour"), _contract_stars, F.bool_or("moved"))
     nodes = links.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
-    return nodes.join(stars, "node", "left").selectExpr("node", "coalesce(neighbour, node) AS component")
+    return nodes.join(partitioned(stars), "node", "left").selectExpr("node", "coalesce(neighbour, node) AS component")

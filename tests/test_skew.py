@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boothplan.models.traffic import SensorCounts
+from boothplan.operators.graphs import with_smallest_neighbour
 from boothplan.operators.joins import join_groups
 from boothplan.operators.ranking import with_rank
 from boothplan.operators.small import frame_of
@@ -48,6 +49,15 @@ def test_a_hot_value_is_ranked_in_many_tasks(hot_rows):
     assert busiest_task_share(ranked.where("id + coalesce(place, 0) >= 0")) < 0.1
 
 
+def test_the_links_of_a_hub_are_spread_even_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    links = with_smallest_neighbour(session.range(ROWS).selectExpr("if(id % 3 = 0, 7, id) AS node", "id AS neighbour"))
+    assert busiest_task_share(links.where("smallest >= 0")) < 0.1
+    assert links.where("smallest = if(node = 7, 0, node)").count() == ROWS
+
+
 def test_the_cells_of_a_hot_code_are_unpivoted_in_many_tasks(cluster, hot_rows):
     wide = hot_rows.selectExpr("key AS facility_code", "'北モール' AS facility_name", "id AS d_2025_04_01")
     sensors = SensorCounts.of(wide, frame_of(cluster, [], "calendar_date date, date_flag string"))
