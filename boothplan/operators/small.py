@@ -4,10 +4,11 @@ from collections.abc import Iterable, Sequence
 from weakref import WeakKeyDictionary
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from boothplan.errors import InvalidInputError
 from boothplan.scratch import materialize
@@ -35,12 +36,38 @@ def collect_small(frame: DataFrame, what: str, max_rows: int = MAX_SMALL_ROWS) -
     return rows
 
 
+def _bytes_sql(column: str, kind: DataType) -> str:
+    """How many bytes a value takes: exactly for texts, and roughly for nested and fixed-width values."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"zeroifnull(octet_length({column}))"
+    if isinstance(kind, ArrayType | MapType | StructType):
+        return f"zeroifnull(octet_length(string({column})))"
+    return "8"
+
+
+def _fetch_if_small(frame: DataFrame) -> pa.Table | None:
+    """All rows, or None if they exceed the limits. What is fetched to find that out stays within them too.
+
+    A row above its even share of the bytes first sends only its size. If there is such a row and all of them
+    fit, they are fetched again in full.
+    """
+    names = [f"c{number}" for number in range(len(frame.schema))]
+    size = F.expr(" + ".join(["0L", *(_bytes_sql(name, field.dataType) for name, field in zip(names, frame.schema))]))
+    if_narrow = F.when(size <= MAX_BROADCAST_BYTES // MAX_SMALL_ROWS, F.struct("*").cast(frame.schema.toNullable()))
+    measured = frame.toDF(*names).select(if_narrow.alias("row"), size.alias("bytes"))
+    head = measured.limit(MAX_SMALL_ROWS + 1).toArrow()
+    if head.num_rows > MAX_SMALL_ROWS or pc.sum(head["bytes"], min_count=0).as_py() > MAX_BROADCAST_BYTES:
+        return None
+    if head["row"].null_count:
+        return frame.toArrow()
+    return pa.table(head["row"].flatten(), frame.columns)
+
+
 def small_copy(frame: DataFrame) -> DataFrame | None:
     """The rows of ``frame`` held in memory, or None if they exceed the limits. A frame is measured only once."""
     if frame not in _measured:
-        head = frame.limit(MAX_SMALL_ROWS + 1).toArrow()
-        fits = head.num_rows <= MAX_SMALL_ROWS and head.nbytes <= MAX_BROADCAST_BYTES
-        _measured[frame] = frame.sparkSession.createDataFrame(head, frame.schema) if fits else None
+        rows = _fetch_if_small(frame)
+        _measured[frame] = None if rows is None else frame.sparkSession.createDataFrame(rows, frame.schema)
     return _measured[frame]
 
 

@@ -41,6 +41,23 @@ def test_only_small_frames_are_broadcast(spark):
     assert small.small_copy(spark.range(20).select(F.repeat(F.lit("x"), 10**6))) is None
 
 
+@pytest.mark.parametrize("wide", ["text", "binary(text)", "array(text)", "map(1, struct(text))"])
+def test_wide_rows_are_found_too_large_without_being_fetched(spark, monkeypatch, wide):
+    frame = spark.range(40).selectExpr("repeat(string(id % 10), 1000000) AS text").selectExpr(wide)
+    fetched, fetch = [], type(frame).toArrow
+    monkeypatch.setattr(type(frame), "toArrow", lambda rows: fetched.append(fetch(rows)) or fetched[-1])
+    assert small.small_copy(frame) is None
+    assert 0 < sum(table.nbytes for table in fetched) < 10_000
+
+
+@pytest.mark.parametrize(("length", "count"), [(1, 3), (5000, 3), (1, 0)])
+def test_a_small_copy_keeps_all_values_names_and_types(spark, length, count):
+    rows = [(1, "長" * length, date(2026, 1, 1), [1, None]), (2, None, None, None), (2, None, None, None)][:count]
+    frame = frame_of(spark, rows, "bytes int not null, `a.b` string, row date, c0 array<int>")
+    copy = small.small_copy(frame)
+    assert (copy.schema, list(map(tuple, copy.collect()))) == (frame.schema, rows)
+
+
 def test_collecting_too_many_rows_fails(spark):
     with pytest.raises(InvalidInputError, match="more than 5 months"):
         small.collect_small(spark.range(6), "months", max_rows=5)
