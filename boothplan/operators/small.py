@@ -74,7 +74,7 @@ def small_copy(frame: DataFrame) -> DataFrame | None:
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Prepare a join side: broadcast if its measured size allows it, else left to a shuffle join.
 
-    The rows that were measured are the ones broadcast, so a small side is computed only once.
+    The rows that were measured are the ones broadcast, so a small side of narrow rows is computed only once.
     """
     copy = small_copy(frame)
     return frame if copy is None else F.broadcast(copy)
