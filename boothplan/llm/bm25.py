@@ -5,6 +5,7 @@ bucket of hashes, so that their table has a fixed size whatever the vocabulary.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ BUCKETS = 1 << 18
 K1 = 1.2
 B = 0.75
 _COMMON_SHARE = 1 / 8
+# A term that this share of all pairs of a query and a row have in common is cheaper in a matrix product.
+_DENSE_PAIR_SHARE = 1 / 256
 _BLOCK = 8
 _TERM_BITS = 40
 _ROW_BITS = 63 - _TERM_BITS
@@ -108,24 +111,90 @@ class _BlockedLists:
         return np.bincount(found["row"], found["weight"], len(self._row_bounds) - 1)
 
 
-class ShardIndex:
-    """An inverted index of one shard, queried with whole documents of that shard."""
+@dataclass(frozen=True)
+class Queries:
+    """``count`` queries, inverted: the ascending ``terms``, how many queries have each, and which ones."""
 
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
+    terms: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
+    count: int
+
+    @classmethod
+    def of(cls, distinct_terms: list[np.ndarray]) -> "Queries":
+        uses = np.sort(np.concatenate([terms << _ROW_BITS | row for row, terms in enumerate(distinct_terms)]))
+        bounds = _group_bounds(uses >> _ROW_BITS)
+        return cls(uses[bounds[:-1]] >> _ROW_BITS, np.diff(bounds), uses & (1 << _ROW_BITS) - 1, len(distinct_terms))
+
+
+class Postings(NamedTuple):
+    """The ascending ``terms`` of some texts, how many have each, which ones, and the term's weight in each of them."""
+
+    terms: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, statistics: CorpusStatistics) -> "Postings":
+        """Terms that weigh nothing are left out."""
         parts = [(rows.start, Terms(texts[rows])) for rows in chunks(texts)]
         occurrences = np.sort(np.concatenate([first_row + terms.occurrences() for first_row, terms in parts]))
         posting_bounds = _group_bounds(occurrences)
         postings, counts = occurrences[posting_bounds[:-1]], np.diff(posting_bounds)
         list_bounds = _group_bounds(postings >> _ROW_BITS)
-        rarities = statistics.inverse_frequency[postings[list_bounds[:-1]] >> _ROW_BITS & BUCKETS - 1]
-        damping = K1 * (1 - B + B * np.concatenate([terms.lengths for _, terms in parts]) / statistics.mean_length)
-        sizes = np.diff(list_bounds) * (rarities > 0)
+        terms = postings[list_bounds[:-1]] >> _ROW_BITS
+        rarities = statistics.inverse_frequency[terms & BUCKETS - 1]
+        damping = K1 * (1 - B + B * np.concatenate([part.lengths for _, part in parts]) / statistics.mean_length)
+        weighs = rarities > 0
+        sizes = np.diff(list_bounds)[weighs]
+        places = ranges(list_bounds[:-1][weighs], sizes)
+        rows, uses = postings[places] & (1 << _ROW_BITS) - 1, counts[places]
+        weights = (rarities[weighs] * (K1 + 1)).repeat(sizes) * uses / (uses + damping[rows])
+        return cls(terms[weighs], sizes, rows, weights)
+
+    def among(self, is_kept: np.ndarray) -> "Postings":
+        """The postings of the marked rows, which are numbered anew."""
+        stays = is_kept[self.rows]
+        sizes = np.diff(bounds_of(stays)[bounds_of(self.sizes)])
+        rows = bounds_of(is_kept)[self.rows[stays]]
+        return Postings(self.terms[sizes > 0], sizes[sizes > 0], rows, self.weights[stays])
+
+    def terms_by_row(self, row_count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of one row after the other, and how many each row has."""
+        return self.terms.repeat(self.sizes)[np.argsort(self.rows)], np.bincount(self.rows, minlength=row_count)
+
+    def scores(self, queries: Queries, row_count: int) -> np.ndarray:
+        """The score of every row for every query, summed in double and returned in single precision."""
+        held = np.searchsorted(self.terms, queries.terms)
+        asked = np.flatnonzero(np.append(self.terms, -1)[held] == queries.terms)
+        query_starts, askers = bounds_of(queries.sizes)[asked], queries.sizes[asked]
+        starts, sizes = bounds_of(self.sizes)[held[asked]], self.sizes[held[asked]]
+        dense = askers * sizes > queries.count * row_count * _DENSE_PAIR_SHARE
+
+        lists, places = np.arange(dense.sum()), ranges(starts[dense], sizes[dense])
+        asks, weights = np.zeros((queries.count, len(lists))), np.zeros((len(lists), row_count))
+        asks[queries.rows[ranges(query_starts[dense], askers[dense])], lists.repeat(askers[dense])] = 1
+        weights[lists.repeat(sizes[dense]), self.rows[places]] = self.weights[places]
+        scores = asks @ weights
+
+        askers = askers[~dense]
+        sizes = sizes[~dense].repeat(askers)
+        places = ranges(starts[~dense].repeat(askers), sizes)
+        cells = (queries.rows[ranges(query_starts[~dense], askers)] * row_count).repeat(sizes) + self.rows[places]
+        scores += np.bincount(cells, self.weights[places], scores.size).reshape(scores.shape)
+        return scores.astype(np.float32)
+
+
+class ShardIndex:
+    """An inverted index of one shard, queried with whole documents of that shard."""
+
+    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
+        _, sizes, rows, weights = Postings.of(texts, statistics)
 
         def lists(chosen: np.ndarray) -> tuple:
-            places = ranges(list_bounds[:-1][chosen], sizes[chosen])
-            rows, uses = postings[places] & (1 << _ROW_BITS) - 1, counts[places]
-            weights = (rarities[chosen] * (K1 + 1)).repeat(sizes[chosen]) * uses / (uses + damping[rows])
-            return sizes[chosen], rows, weights, len(texts)
+            places = ranges(bounds_of(sizes)[:-1][chosen], sizes[chosen])
+            return sizes[chosen], rows[places], weights[places], len(texts)
 
         is_common = sizes > len(texts) * _COMMON_SHARE
         self._common, self._rare = _DenseLists(*lists(is_common)), _BlockedLists(*lists(~is_common & (sizes > 1)))

@@ -6,9 +6,15 @@ After Staniszewski et al., "Structured Packing in LLM Training Improves Long Con
 2. One shuffle deals the documents into index shards of even size. Documents of one bucket, which share
    vocabulary, lie side by side, and a bucket larger than a shard is spread over several.
 3. Each shard builds its inverted index. The document that opens a window is its seed, and its best unused
-   neighbours fill the rest. The one that overflows is cut, and seeds the next window with what remains.
+   neighbours in the whole corpus fill the rest. The one that overflows is cut, and seeds the next window with
+   what remains.
+4. So that one pass over the shards serves many seeds, many such chains of windows grow side by side, in turns.
+   A corpus of one shard needs no passes, and is one chain.
+
+Every seed is scored against every unused document, so the work grows with the square of the corpus.
 """
 
+from collections import deque
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,18 +24,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.llm.batches import as_matrix, bounds_of, chunks, matrix_rows, over_texts, slices_of
-from boothplan.llm.bm25 import BUCKETS, CorpusStatistics, ShardIndex, Terms
+from boothplan.llm.batches import as_matrix, bounds_of, chunks, lists_of, matrix_rows, over_texts, ranges, slices_of
+from boothplan.llm.bm25 import BUCKETS, CorpusStatistics, Postings, ShardIndex, Terms
 from boothplan.llm.byte_bpe import BatchEncoder
+from boothplan.llm.retrieval import POSTINGS, CorpusIndex, stored_postings
 from boothplan.llm.texts import text_or_empty
+from boothplan.scratch import materialize
 from boothplan.session import expose_package, shuffle_partitions
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
+_LOADS = f"load long, doc_ids array<long>, lengths array<long>, token_ids binary, {POSTINGS}"
 _TALLIES = 4
 _BLOCKS = 64
 # What a document weighs besides its text, which bounds the rows of a shard of very short ones.
 _ROW_BYTES = 256
 _SEQUENCE_BITS = 32
+# Each chain ends in a window that is half empty on average. At this length, that wastes about 1 % of the room.
+_CHAIN_WINDOWS = 64
+# These bound what one pass returns, not what a seed can reach: one whose hits run out searches again.
+_PASS_SEEDS = 4096
+_PASS_HITS = 1 << 21
+_FIRST_DEPTH = 64
 
 
 def _tally_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,21 +109,64 @@ def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> list[int
     return order
 
 
-def _cut_into_pieces(doc_ids: pa.Array, ids: list[np.ndarray], window: int, first_sequence: int) -> pa.RecordBatch:
-    """Lay the documents end to end, and cut wherever one of them or a window ends."""
-    bounds = bounds_of(np.array([len(document) for document in ids]))
-    cuts = np.union1d(bounds, np.arange(0, bounds[-1], window))
-    starts = cuts[:-1]
-    rows = np.searchsorted(bounds, starts, side="right") - 1
+def grow_chains(index: CorpusIndex, count: int, window: int) -> list[list[int]]:
+    """All documents in ``count`` chains. Each fills a window in its turn, with the best that are unused by then."""
+    chains, seeds, rooms = [[] for _ in range(count)], [0] * count, [0] * count
+    unused, turns, depth = np.ones(len(index.lengths), bool), deque(range(count)), _FIRST_DEPTH
+    openers = (number for number in range(len(unused)) if unused[number])
+
+    def fills(chain: int, number: int) -> bool:
+        chains[chain].append(number)
+        unused[number] = False
+        room = rooms[chain] - int(index.lengths[number])
+        rooms[chain] = room % window
+        return room <= 0
+
+    while True:
+        due = [turns.popleft() for _ in range(min(count, _PASS_SEEDS))]
+        turns.extend(due)
+        for chain in due:
+            while rooms[chain] == 0 and (opener := next(openers, None)) is not None:
+                fills(chain, opener)
+                seeds[chain] = opener
+        if not unused.any():
+            return chains
+        unfilled = len(due)
+        for chain, ranked in zip(due, index.search([seeds[chain] for chain in due], unused, depth)):
+            if any(fills(chain, number) for number in ranked[unused[ranked]].tolist()):
+                seeds[chain] = chains[chain][-1]
+                unfilled -= 1
+        if 8 * unfilled > len(due):
+            depth = min(4 * depth, _PASS_HITS // len(due))
+
+
+def _lay_out(chains: list[list[int]], lengths: np.ndarray, window: int) -> np.ndarray:
+    """For each document, the sequence in which it starts and its offset there. A chain's documents lie end to end."""
+    layout = np.zeros((len(lengths), 2), np.int64)
+    for number, chain in enumerate(chains):
+        starts = bounds_of(lengths[chain])[:-1]
+        layout[chain] = np.column_stack([(number << _SEQUENCE_BITS) + starts // window, starts % window])
+    return layout
+
+
+def _cut_into_pieces(
+    doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, layout: np.ndarray, window: int
+) -> pa.RecordBatch:
+    """Put the documents, whose ``ids`` lie end to end, where ``layout`` says, and cut wherever a window ends."""
+    sequences, offsets = layout.T
+    counts = (offsets + lengths - 1) // window + 1
+    rows, steps = np.arange(len(lengths)).repeat(counts), ranges(np.zeros_like(counts), counts)
+    starts = np.maximum(steps * window - offsets[rows], 0)
+    cuts = np.append(bounds_of(lengths)[rows] + starts, len(ids))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(rows),
-            "start": starts - bounds[rows],
+            "start": starts,
             "length": np.diff(cuts),
-            "doc_tokens": np.diff(bounds)[rows],
-            "sequence_id": first_sequence + starts // window,
-            "offset": starts % window,
-            "token_ids": slices_of(np.concatenate(ids, dtype="<u4"), 4 * cuts, pa.binary()),
+            "doc_tokens": lengths[rows],
+            "sequence_id": sequences[rows] + steps,
+            "offset": (offsets[rows] + starts) % window,
+            "token_ids": slices_of(ids, 4 * cuts, pa.binary()),
         }
     )
 
@@ -132,7 +190,8 @@ def pack_by_retrieval(
 
     Returns one row per piece of a document: ``doc_id``, ``start`` and ``length`` within its ``doc_tokens`` ids,
     ``sequence_id``, ``offset`` within the sequence, and ``token_ids`` as little-endian 32-bit numbers. Only the
-    last sequence of each shard is not full. Larger shards offer closer neighbours at more work per seed.
+    last sequence of each chain is not full. Seeds search all shards, so ``shard_bytes`` bounds a task's memory and
+    not their reach. The order is settled in the calling process, which holds a few numbers per document.
 
     A null or empty text is the end id alone, and a long one fills many sequences. Ties go to the smaller id,
     which is also what a seed without any neighbour gets. A repeated row is packed again, and since copies are
@@ -144,21 +203,43 @@ def pack_by_retrieval(
     statistics, bucket_bytes = corpus_statistics(docs)
     shared = spark.sparkContext.broadcast((statistics, BatchEncoder(Path(tokenizer_path).read_text("utf-8"))))
 
-    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        statistics, encoder = shared.value
-        next_sequence = key[0].as_py() << _SEQUENCE_BITS
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         for load in _loads(batches, 4 * shard_bytes):
             load = load.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            ids = [np.append(document, np.uint32(end_id)) for document in encoder.encode(load["text"])]
-            order = fill_windows(ShardIndex(load["text"], statistics), list(map(len, ids)), window)
-            pieces = _cut_into_pieces(load["doc_id"].take(order), [ids[row] for row in order], window, next_sequence)
-            next_sequence = pieces["sequence_id"][-1].as_py() + 1
-            yield pieces
+            ids = [np.append(document, np.uint32(end_id)) for document in shared.value[1].encode(load["text"])]
+            yield load, np.array(list(map(len, ids))), np.concatenate(ids, dtype="<u4")
+
+    def pack_only_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ((load, lengths, ids),) = encoded(batches)
+        chain = fill_windows(ShardIndex(load["text"], shared.value[0]), lengths.tolist(), window)
+        yield _cut_into_pieces(load["doc_id"], lengths, ids, _lay_out([chain], lengths, window), window)
+
+    def index_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (load, lengths, ids) in enumerate(encoded(batches), key[0].as_py() << _SEQUENCE_BITS):
+            doc_ids = lists_of(load["doc_id"], np.array([len(load)]))
+            columns = {"load": [number], "doc_ids": doc_ids, "lengths": [lengths], "token_ids": [ids.tobytes()]}
+            yield pa.record_batch(columns | stored_postings(Postings.of(load["text"], shared.value[0])))
 
     total = int(bucket_bytes.sum())
-    even_size = total // (total // shard_bytes + 1) + 1
-    dealt = docs.withColumn("shard", F.floor(_place(docs, bucket_bytes) / even_size).cast("int"))
-    return dealt.repartitionById(shuffle_partitions(spark), "shard").groupBy("shard").applyInArrow(pack_shard, PIECES)
+    shards, tasks = total // shard_bytes + 1, shuffle_partitions(spark)
+    dealt = docs.withColumn("shard", F.floor(_place(docs, bucket_bytes) / (total // shards + 1)).cast("int"))
+    by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
+    if shards == 1:
+        return by_shard.applyInArrow(pack_only_shard, PIECES)
+
+    loads = materialize(by_shard.applyInArrow(index_shard, _LOADS), "packing-index")
+    index = CorpusIndex(loads)
+    chains = grow_chains(index, max(shards, int(index.lengths.sum()) // (window * _CHAIN_WINDOWS)), window)
+    numbers, layout = index.numbers, spark.sparkContext.broadcast(_lay_out(chains, index.lengths, window))
+
+    def cut_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for load, doc_ids, lengths, ids in (row for batch in batches for row in zip(*batch.columns)):
+            ids, places = np.frombuffer(ids.as_py(), "<u4"), layout.value[numbers.value[load.as_py()]]
+            yield _cut_into_pieces(doc_ids.values, lengths.values.to_numpy(), ids, places, window)
+
+    pieces = loads.select("load", "doc_ids", "lengths", "token_ids").mapInArrow(cut_loads, PIECES)
+    chain = F.shiftright("sequence_id", _SEQUENCE_BITS).cast("int")
+    return pieces.repartitionById(tasks, chain).sortWithinPartitions("sequence_id", "offset")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

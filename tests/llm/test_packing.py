@@ -18,6 +18,7 @@ from boothplan.llm import queries
 from boothplan.llm.bm25 import ShardIndex
 from boothplan.llm.byte_bpe import BatchEncoder
 from boothplan.llm.packing import assemble_sequences, corpus_statistics, fill_windows, pack_by_retrieval
+from boothplan.llm.retrieval import CorpusIndex
 from tests.comparison import plan_of, rows_of
 from tests.llm.corpora import ODD_ROWS, prose
 
@@ -122,6 +123,42 @@ def test_documents_on_one_topic_share_their_sequences(documents, path):
     assert np.mean([len({doc_id % 20 for doc_id in sequence.doc_ids}) for sequence in sequences]) < 1.3
 
 
+def test_documents_on_one_topic_find_each_other_across_many_shards(documents, path):
+    rows = [(n, f"{prose(n, 6)} " + " ".join(f"topic{n % 20}term{k}" for k in range(5))) for n in range(400)]
+    sequences = assemble_sequences(pack_by_retrieval(documents(rows), path, window=128, shard_bytes=7_600)).collect()
+    assert len({sequence.sequence_id >> 32 for sequence in sequences}) > 15
+    same_topic = [doc_id % 20 == ids[0] % 20 for _, _, ids, _ in sequences for doc_id in ids[1:]]
+    assert np.mean(same_topic) > 0.9
+
+
+def test_every_search_of_many_shards_ranks_like_brute_force(documents, path, sample_texts, ids_of, monkeypatch):
+    texts = [text[:300] for _, text in sorted(sample_texts.items())[:600]]
+    docs, search, searched = documents(enumerate(texts)), CorpusIndex.search, []
+    whole = ShardIndex(pa.array(texts), corpus_statistics(docs)[0])
+
+    def compared(index, seeds, unused, depth):
+        rankings = search(index, seeds, unused, depth)
+        for seed, ranked in zip(seeds, rankings, strict=True):
+            scores = whole.scores(seed)
+            assert unused[ranked].all() and len(set(ranked)) == len(ranked)
+            assert scores[ranked] == pytest.approx(np.sort(scores[unused])[::-1][:depth], rel=1e-5)
+        searched.extend(seeds)
+        return rankings
+
+    monkeypatch.setattr(CorpusIndex, "search", compared)
+    pieces = pack_by_retrieval(docs, path, window=32, shard_bytes=40_000).collect()
+    assert len(searched) > 300
+    unpacked = defaultdict(list)
+    for piece in sorted(pieces):
+        assert piece.start == len(unpacked[piece.doc_id])
+        unpacked[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
+    assert unpacked == {n: [*ids_of(text), 0] for n, text in enumerate(texts)}
+    chains = {piece.sequence_id >> 32 for piece in pieces}
+    assert len(chains) > 6
+    for chain in chains:
+        assert set(sequence_lengths(piece for piece in pieces if piece.sequence_id >> 32 == chain)[:-1]) == {32}
+
+
 def test_copies_are_spread_over_even_shards_by_one_shuffle_whatever_the_partitioning(documents, path):
     docs = documents((n, prose(n if n % 3 else "copy", 30)) for n in range(1500))
     pieces = pack_by_retrieval(docs, path, shard_bytes=60_000)
