@@ -128,7 +128,7 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
     """Each document's place in 40 shards of near-equal bytes. They are cut anew for another count of shards."""
-    digest = [F.col("doc_id"), document_size().alias("size"), F.crc32(text_or_empty()).alias("text_crc32")]
-    return shard_documents(_documents(spark, source), SHARDS, digest).selectExpr(
+    sharded = shard_documents(_documents(spark, source).select("doc_id", "text"), SHARDS)
+    return sharded.withColumns({"size": document_size(), "text_crc32": F.crc32(text_or_empty())}).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )

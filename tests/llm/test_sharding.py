@@ -40,6 +40,11 @@ def test_the_sample_fills_forty_shards_as_evenly_as_whole_documents_allow(spark,
     assert len(sizes) == 40 and all(abs(size - sum(sizes) / 40) <= max(row.size for row in rows) for size in sizes)
 
 
+def test_checksums_are_taken_of_the_texts_that_arrive_in_the_shards(spark, sample):
+    before, after = re.split(r"\(\d+\) Exchange", plan_of(queries.balanced_shards(spark, sample)))
+    assert "crc32(" not in before and "crc32(" in after and "octet_length(" in after
+
+
 @pytest.mark.parametrize("task_bytes", [1 << 30, 9_000])
 def test_skewed_keys_are_sorted_into_shards_within_the_tolerance(spark, task_bytes):
     rng = random.Random(0)
