@@ -43,6 +43,7 @@ _FORMATS = {
         "@{word}", "{word} @ {word}", "{word}#", "{Word} {Word} ####", "{phone} {word}", "{word}.com",
     ),
 }
+_KEY_ALPHABETS = (string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.ascii_letters)
 _PASSAGE_CHARS = 160
 _MAX_CONTEXT_WORDS = 4
 
@@ -55,8 +56,10 @@ def _draw(rule: str, rng: random.Random) -> str:
     if rule in ("word", "Word"):
         word = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(4, 9)))
         return word.title() if rule == "Word" else word
-    letters = rng.choices(string.ascii_letters + string.digits, k=rng.randint(6 if rule == "code" else 18, 38))
-    return (rng.choice(KEY_PREFIXES) if rule == "key" else "x") + "".join(letters) + rng.choice(string.digits)
+    if rule == "key":
+        return rng.choice(KEY_PREFIXES) + "".join(rng.choices(rng.choice(_KEY_ALPHABETS), k=rng.randint(16, 39)))
+    letters = rng.choices(string.ascii_letters + string.digits, k=rng.randint(6, 38))
+    return "x" + "".join(letters) + rng.choice(string.digits)
 
 
 def _invent(kind: str, rng: random.Random) -> list[str]:

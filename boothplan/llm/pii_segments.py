@@ -1,7 +1,7 @@
 """The candidate segments of some lines, each described as a whole by hashed features.
 
-An entity is at most ``MAX_TOKENS`` tokens of one line, and holds or closely follows a trigger: a digit, an at sign
-or a cue word. Everything else in a line can only be plain text.
+An entity is at most ``MAX_TOKENS`` tokens of one line, and holds or closely follows a trigger: a digit, an at sign,
+a cue word or the prefix of an access key. Everything else in a line can only be plain text.
 """
 
 import re
@@ -28,7 +28,10 @@ CUES = {
 }
 # How the access keys of widely used services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk-", "xoxb-", "AIza")
-TRIGGER = rf"(?i)[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(CUES['secret'] + CUES['name'])})\b"
+TRIGGER = (
+    rf"(?i)[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(CUES['secret'] + CUES['name'])})\b"
+    rf"|\b(?-i:{'|'.join(KEY_PREFIXES)})"
+)
 
 _TOKEN = re.compile(r"[\[(](?i:at|dot)[\])]|\+?\w++(?:[-.@%+/]\w++)*+|\S")
 _CUE_OF = {word: number for number, words in enumerate(CUES.values(), 1) for word in words}
@@ -50,6 +53,8 @@ class _Token(NamedTuple):
 
 
 def _kind_of(token: str) -> str:
+    if token.startswith(KEY_PREFIXES) and len(token) >= 20:
+        return "key"
     if token.isalpha():
         return "upper" if token.isupper() else "title" if token[0].isupper() else "lower"
     if len(token) == 1 and not token.isdigit() or token[0] in "[(":
@@ -58,8 +63,6 @@ def _kind_of(token: str) -> str:
         return "address" if "." in token.rpartition("@")[2] else "handle"
     if not any(map(str.isalpha, token)):
         return "ip" if is_ip(token) else "dial" if token[0] == "+" else "number" if token.isdigit() else "numbers"
-    if token.startswith(KEY_PREFIXES) and len(token) >= 20:
-        return "key"
     return "dotted" if "." in token else "code" if digits_of(token) and len(token) >= 6 else "compound"
 
 
