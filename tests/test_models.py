@@ -142,7 +142,7 @@ def test_unknown_models_cannot_be_given(spark, awkward):
 
 
 def test_fact_is_the_same_when_nothing_can_be_broadcast(spark, awkward, monkeypatch):
-    monkeypatch.setattr(small, "MAX_SMALL_ROWS", 0)
+    monkeypatch.setattr(small, "MAX_SMALL_ROWS", 1)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "13")
