@@ -36,11 +36,15 @@ NON_ASCII = bytes(range(128, 256))
 _IS_ALPHANUMERIC = byte_set(DIGITS + CAPITALS + CAPITALS.lower() + NON_ASCII)
 
 
+def portions(sizes: np.ndarray, portion_size: int) -> Iterator[slice]:
+    """Cut items into consecutive slices whose sizes add up to about ``portion_size``. No items give one slice."""
+    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // portion_size)) + 1
+    return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(sizes)])
+
+
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows into consecutive slices of about ``chunk_bytes``. A text is never cut; no rows give one slice."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy() + 1
-    cuts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // chunk_bytes)) + 1
-    return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
+    return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 1, chunk_bytes)
 
 
 def over_texts(
@@ -63,6 +67,19 @@ def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return bounds
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by the number of values."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """How many equal values come right before each one."""
+    sizes = np.diff(run_bounds(values))
+    return ranges(np.zeros_like(sizes), sizes)
+
+
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """All positions of the ranges with the given starts and sizes, one range after the other."""
     bounds = bounds_of(sizes)
@@ -124,9 +141,13 @@ class TextBytes:
         """The row of the text in which each of the ascending byte positions lies."""
         return np.repeat(np.arange(len(self.bounds) - 1), self.per_text(positions))
 
+    def not_ascii_signs(self) -> np.ndarray:
+        """Which bytes belong to ASCII letters and digits, or to any character beyond ASCII."""
+        return look_up(_IS_ALPHANUMERIC, self.data)
+
     def alphanumeric(self) -> np.ndarray:
         """Which bytes belong to letters and digits: all beyond ASCII do, but for the main blocks of punctuation."""
-        mask = look_up(_IS_ALPHANUMERIC, self.data)
+        mask = self.not_ascii_signs()
         leads = np.flatnonzero((self.data == 0xC2) | (self.data == 0xE2) | (self.data == 0xE3))
         latin_signs = leads[self.data[leads] == 0xC2]
         general_and_cjk_signs = leads[(self.data[leads] != 0xC2) & (self.data[leads + 1] == 0x80)]

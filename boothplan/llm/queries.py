@@ -1,6 +1,7 @@
-"""The corpus operators with production settings, each over the whole table ``documents`` of a folder."""
+"""The corpus operators with production settings, each over a whole table of a folder."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,17 +16,25 @@ from boothplan.llm.packing import pack_by_retrieval
 from boothplan.llm.pii import fit_pii_model, personal_data
 from boothplan.llm.pii_patterns import PATTERN_KINDS
 from boothplan.llm.quality_rules import quality_report
+from boothplan.llm.ranked_search import SearchIndex
 from boothplan.llm.sharding import document_size, shard_documents
 from boothplan.llm.simhash import near_duplicate_classes
 from boothplan.llm.texts import in_fold, text_or_empty
 from boothplan.llm.token_counts import count_pieces
 from boothplan.llm.toxicity import fit_toxicity_model, toxicity_score
+from boothplan.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from boothplan.sources.store import Store
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 SHARDS = 40
 MIN_TOXIC_SCORE = 0.5
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def _documents(spark: SparkSession, source: str) -> DataFrame:
@@ -132,3 +141,14 @@ def balanced_shards(spark: SparkSession, source: str) -> DataFrame:
     return sharded.withColumns({"size": document_size(), "text_crc32": F.crc32(text_or_empty())}).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def ranked_search(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents with the highest BM25 score for each item of the table ``benchmark``."""
+    return SearchIndex.build(_documents(spark, source)).search(Store(spark, source).read("benchmark"))
+
+
+def url_verdicts(spark: SparkSession, source: str, rules: Sequence[UrlRule] = URL_RULES) -> DataFrame:
+    """Whether to allow or block each row of the table ``pages``, with the rule or the words that decided it."""
+    pages = Store(spark, source).read("pages").select("page_id", "url")
+    return judge_urls(pages, rules).selectExpr("page.page_id", "* EXCEPT (page)")

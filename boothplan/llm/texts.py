@@ -1,5 +1,7 @@
 """Column expressions on documents that several operators share."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def text_or_empty(text: ColumnOrName = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def lower_ascii(text: ColumnOrName) -> Column:
+    """The text with A to Z lower-cased, and all other letters as they are."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def words(text: ColumnOrName) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text_or_empty(text), F.lit(WORD), 0)
