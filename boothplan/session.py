@@ -52,15 +52,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session like the given one but for some settings, which no query of the given one gets to see."""
-    session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in (inherited | dict(settings)).items():
-        session.conf.set(key, value)
-    return session
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -1,5 +1,6 @@
 """The few questions that jobs ask of the file system, put to whichever one Spark uses for the path."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,10 +33,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_same(spark: SparkSession, path: str, other: str) -> bool:
     """Whether two paths name the same place, however each is spelled."""
-    one, another = (system.makeQualified(place) for system, place in (_locate(spark, path), _locate(spark, other)))
-    return one.equals(another)
+    return qualified(spark, path) == qualified(spark, other)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[Entry]:
@@ -45,6 +51,23 @@ def matching(spark: SparkSession, pattern: str) -> list[Entry]:
     return [Entry(status.getPath().getName(), status.getModificationTime()) for status in statuses]
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def first_bytes(spark: SparkSession, path: str, count: int) -> bytes:
+    """The start of a file, unpacked if its name says that it is compressed."""
+    file_system, location = _locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        stream = stream if codec is None else codec.createInputStream(stream)
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 def allows_only_ascii(spark: SparkSession, path: str) -> bool:
     """Whether names below ``path`` must be ASCII, as on local disks when the JVM runs without a UTF-8 locale."""
     file_system, _ = _locate(spark, path)

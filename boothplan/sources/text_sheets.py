@@ -1,16 +1,16 @@
 """Sheets that were saved as CSV text: one file, or a folder of files that share their header."""
 
-import csv
-
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boothplan.errors import InvalidInputError, MissingInputError
 from boothplan.functions import quoted
 from boothplan.functions.dates import parse_date
 from boothplan.functions.text import UNICODE_WHITE_SPACE
-from boothplan.operators.reshape import DayColumns, day_column_names
-from boothplan.operators.small import broadcast_if_small, frame_of
+from boothplan.operators.reshape import DayColumns, day_column_names, union_all
+from boothplan.operators.small import frame_of
+from boothplan.sources.file_heads import Head, files_by_head, row_in_file
+from boothplan.sources.files import literal_pattern
 from boothplan.sources.loading import LoadedTable, apply_spec, load_raw_table
 from boothplan.sources.specs import PARSERS, DatasetSpec
 from boothplan.sources.store import Store
@@ -24,48 +24,27 @@ CSV_DIALECT = {
 }
 
 
-def _in_file_order(rows: DataFrame) -> tuple[DataFrame, WindowSpec]:
-    """Rows as they come from their files, with ``file`` and ``position``, and the window that walks each file."""
-    placed = rows.selectExpr("*", "_metadata.file_path AS file", "monotonically_increasing_id() AS position")
-    return placed, Window.partitionBy("file").orderBy("position")
-
-
-def _file_heads(spark: SparkSession, path: str, header_row: int) -> DataFrame:
-    """Per ``file``: the text of its ``header`` record, and the number of ``head_rows`` that are not empty up to there.
-
-    A line starts a record if the quotes before it are balanced.
-    """
-    lines, in_order = _in_file_order(spark.read.text(path).where("_metadata.file_block_start = 0"))
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    in_header = F.when(F.col("record") == header_row, F.struct("position", "value"))
-    return (
-        lines.withColumn("opens", (F.sum(quotes).over(in_order) - quotes) % 2 == 0)
-        .withColumn("record", F.count_if("opens").over(in_order))
-        .where(F.col("record") <= header_row)
-        .groupBy("file")
-        .agg(
-            F.array_join(F.sort_array(F.collect_list(in_header))["value"], "\n").alias("header"),
-            F.expr("count_if(opens AND value != '') AS head_rows"),
-        )
-    )
+def _rows_below(spark: SparkSession, paths: list[str], head: Head) -> DataFrame:
+    """The ``cells`` of the rows that follow the same head in some files. Spark's reader skips empty lines itself."""
+    names = [f"cell_{position}" for position in range(len(head.header))]
+    reader = spark.read.options(**CSV_DIALECT).schema(", ".join(f"{name} string" for name in names))
+    rows = reader.csv(list(map(literal_pattern, paths)), header=head.rows == 1, lineSep=head.line_end)
+    rows = rows.selectExpr(f"array({', '.join(names)}) AS cells", "_metadata.file_path AS file")
+    if head.rows > 1:
+        rows = rows.withColumn("row_no", row_in_file(F.col("file"))).where(F.col("row_no") > head.rows)
+    return rows.select("cells")
 
 
 def _text_rows(spark: SparkSession, path: str, header_row: int) -> tuple[list[str], DataFrame]:
     """The stripped headers, and the rows below them with their cells in one array ``cells``."""
-    heads = broadcast_if_small(_file_heads(spark, path, header_row))
-    spellings = heads.where("header != ''").select("header").distinct().toLocalIterator()
-    headers = (next(csv.reader([spelling.header])) for spelling in spellings)
-    if (header := next(headers, None)) is None:
+    groups = files_by_head(spark, path, header_row)
+    headers = {head.header for head in groups}
+    if not any(headers):
         raise MissingInputError(f"{path} has no header in line {header_row}.")
-    if any(other != header for other in headers):
+    if len(headers) > 1:
         raise InvalidInputError(f"The files in {path} have different headers in line {header_row}.")
-    names = [f"cell_{position}" for position in range(len(header))]
-    reader = spark.read.options(**CSV_DIALECT).schema(", ".join(f"{name} string" for name in names))
-    rows = reader.csv(path, header=header_row == 1)
-    if header_row > 1:
-        rows, in_order = _in_file_order(rows)
-        rows = rows.withColumn("row_no", F.row_number().over(in_order)).join(heads, "file").where("row_no > head_rows")
-    return [title.strip(UNICODE_WHITE_SPACE) for title in header], rows.select(F.array(*names).alias("cells"))
+    rows = union_all(_rows_below(spark, paths, head) for head, paths in groups.items())
+    return [title.strip(UNICODE_WHITE_SPACE) for title in headers.pop()], rows
 
 
 def _day_positions(spark: SparkSession, headers: list[str]) -> dict[str, int]:
@@ -81,7 +60,8 @@ def read_text_sheet(spark: SparkSession, path: str, spec: DatasetSpec) -> DataFr
     """The spec's typed fields and, for a wide sheet, one column per date header, named by its ISO date.
 
     Everything is read as text; types come from the spec and are never inferred. Of equal headers the first
-    counts, and a field without a header is null. Each file is read by one task, so split large sheets.
+    counts, and a field without a header is null. Titles above the header may hold quotes and line breaks. Each file
+    is read by one task and no row is shuffled, so split large sheets.
     """
     headers, rows = _text_rows(spark, path, spec.header_row)
     positions = {field.name: headers.index(field.header) for field in spec.fields if field.header in headers}
