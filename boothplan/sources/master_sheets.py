@@ -62,14 +62,20 @@ def has_sheet(sheets: DataFrame, spec: DatasetSpec) -> bool:
     return not sheets.where(F.col("sheet_name") == spec.sheet_name).isEmpty()
 
 
+def expect_sheet(sheets: DataFrame, spec: DatasetSpec) -> bool:
+    """Like :func:`has_sheet`, but a missing sheet is reported by name: as an error if it is required."""
+    if has_sheet(sheets, spec):
+        return True
+    message = f"No sheet named '{spec.sheet_name}' was uploaded."
+    if spec.required:
+        raise MissingInputError(message)
+    log.warning(message)
+    return False
+
+
 def load_master(sheets: DataFrame, spec: DatasetSpec, target: Store) -> LoadedTable:
     """Replace a master's raw table. Without any sheet for it an older table stays, and a required load fails."""
-    if not has_sheet(sheets, spec):
-        message = f"No sheet named '{spec.sheet_name}' was uploaded."
-        if spec.required:
-            raise MissingInputError(message)
-        log.warning(message)
-        if target.is_complete(spec.table):
-            kept = target.read_as_stored(spec.table)
-            return LoadedTable(spec.table, kept, kept.count())
+    if not expect_sheet(sheets, spec) and target.is_complete(spec.table):
+        kept = target.read_as_stored(spec.table)
+        return LoadedTable(spec.table, kept, kept.count())
     return load_raw_table(target, spec.table, read_master(sheets, spec))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from boothplan.operators.reshape import DayColumns, union_all
 from boothplan.operators.small import frame_of
 from boothplan.sources import specs
-from boothplan.sources.loading import LoadedTable
-from boothplan.sources.master_sheets import load_master
+from boothplan.sources.loading import LoadedTable, load_raw_table
+from boothplan.sources.master_sheets import expect_sheet, read_master
 from boothplan.sources.month_tables import combine_month_tables, load_month_tables, month_of
 from boothplan.sources.refresh import refresh_sources
 from boothplan.sources.result_sheets import typed_results
@@ -65,8 +65,12 @@ def normalize_typed_sheets(spark: SparkSession, source: str, target: str | None
 
 
 def _upload_master(spark: SparkSession, source: str, target: str | None, spec: specs.DatasetSpec) -> DataFrame:
+    """The rows that were loaded. Without a sheet there are none, and the target stays as it is."""
     sheets = Store(spark, source).read("master_sheets")
-    return load_master(sheets, spec, Store.for_output(spark, target, "masters")).rows.drop(LOAD_TIME)
+    rows = read_master(sheets, spec)
+    if not expect_sheet(sheets, spec):
+        return rows
+    return load_raw_table(Store.for_output(spark, target, "masters"), spec.table, rows).rows.drop(LOAD_TIME)
 
 
 def upload_facility_master(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

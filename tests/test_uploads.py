@@ -1,17 +1,21 @@
 """What loads write, keep and refuse. Their rows are compared with SQL elsewhere."""
 
+import gzip
+import random
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from boothplan.errors import InvalidInputError, MissingInputError
 from boothplan.sources import queries, specs
+from boothplan.sources.file_heads import Head, files_by_head
 from boothplan.sources.month_tables import combine_month_tables, load_month_file
 from boothplan.sources.refresh import refresh_sources
 from boothplan.sources.store import Store
 from boothplan.sources.text_sheets import load_text_sheet, read_text_sheet, summarize_day_cells
-from tests.comparison import assert_rows, data_files, rows_of
+from tests.comparison import assert_rows, data_files, plan_of, rows_of
 from tests.tables import deliver, sheet_row, write_tables
 
 
@@ -39,9 +43,11 @@ def test_loads_without_their_sheets_fail_clearly(spark, tmp_path, target):
         queries.upload_facility_master(spark, source)
 
 
-def test_a_master_without_new_sheets_keeps_its_table(spark, awkward, tmp_path, target):
+def test_a_master_without_new_sheets_keeps_its_table(spark, awkward, tmp_path, target, caplog):
     loaded = rows_of(queries.upload_target_cpa(spark, awkward, target.root))
-    assert rows_of(queries.upload_target_cpa(spark, write_tables(tmp_path, master_sheets=[]), target.root)) == loaded
+    assert queries.upload_target_cpa(spark, write_tables(tmp_path, master_sheets=[]), target.root).isEmpty()
+    assert "No sheet named 'target_cpa'" in caplog.text
+    assert rows_of(target.read_as_stored("target_cpa").drop("latest_updated_at")) == loaded
     assert target.read_as_stored("target_cpa").where("latest_updated_at IS NULL").isEmpty()
 
 
@@ -145,7 +151,10 @@ def test_a_header_cell_may_span_lines(spark, tmp_path):
     assert_rows(loaded.select("facility_name", "2025-04-01", "2025-04-02"), [("北\n館", 5, 6)])
 
 
-@pytest.mark.parametrize("title", ["a,b", '"two\nlines",', ""])
+TITLES = ["a,b", '"two\nlines",', '12" booths,', '"a ""b""",x', '"a" b,"a\r\n\r\nb"', '\ufeff"a\nb"', " ", '""']
+
+
+@pytest.mark.parametrize("title", [*TITLES[:3], ""])
 def test_title_rows_are_skipped_by_position_and_not_by_content(spark, tmp_path, title):
     header = "original_name,mapped_name"
     (tmp_path / "names.csv").write_text(f"{title}\n{header}\na,b\n{header}\n", encoding="utf-8")
@@ -153,6 +162,40 @@ def test_title_rows_are_skipped_by_position_and_not_by_content(spark, tmp_path,
     assert_rows(loaded, [("a", "b"), ("original_name", "mapped_name")])
 
 
+def test_files_with_any_titles_and_line_ends_load_without_a_shuffle(spark, tmp_path):
+    def write(number: int, title: str, line_end: str) -> list[tuple]:
+        rows = [(f"{number}-{line}", "x") for line in range(number % 11)]
+        lines = [title, "original_name,mapped_name", *map(",".join, rows)]
+        (tmp_path / f"sheet [{number}] 100%.csv").write_bytes(line_end.join(lines).encode())
+        return rows
+
+    # Several files share a task, and batches end in the middle of them.
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "2")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    kinds = product([*TITLES, "", "long," * 5000], ["\r\n", "\n", "\r"])
+    expected = [row for number, kind in enumerate(kinds) for row in write(number, *kind)]
+    (tmp_path / "empty.csv").touch()
+    loaded = read_text_sheet(session, str(tmp_path), specs.NAME_MAPPINGS)
+    assert "Exchange" not in plan_of(loaded)
+    assert_rows(loaded, expected)
+
+
+def test_only_the_head_of_a_file_is_read_for_its_header(spark, tmp_path):
+    packed = gzip.compress(b"title\na,b\n" + random.Random(0).randbytes(1 << 20).hex("\n", 40).encode())
+    # Deliberately cut short, so that reading the file to its end would fail.
+    (tmp_path / "long.csv.gz").write_bytes(packed[:-1000])
+    assert list(files_by_head(spark, str(tmp_path), 2)) == [Head(("a", "b"), 2, "\n")]
+
+
+@pytest.mark.parametrize("rows", [1, 50_000])
+def test_a_title_whose_quote_is_never_closed_fails_instead_of_hiding_its_file(spark, tmp_path, rows):
+    (tmp_path / "sound.csv").write_text("title\noriginal_name,mapped_name\n")
+    (tmp_path / "open.csv").write_text('"title\noriginal_name,mapped_name\n' + "a,b\n" * rows)
+    with pytest.raises(InvalidInputError, match="open.csv has no header"):
+        read_text_sheet(spark, str(tmp_path), specs.NAME_MAPPINGS)
+
+
 def test_text_files_must_share_a_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("施設名,CPA\n", encoding="utf-8")
     with pytest.raises(MissingInputError, match="line 2"):
