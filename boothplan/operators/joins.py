@@ -15,6 +15,8 @@ from boothplan.session import shuffle_partitions
 MAX_INLINED_MEMBERS = 1_000
 MIN_SALTS = 8
 _SLOTS_PER_TASK = 16
+# Each width of date bins is two to this power times the one before, and no range covers many more bins than that.
+_BIN_STEP_BITS = 5
 
 
 def partitioned(lookup: DataFrame) -> DataFrame:
@@ -107,7 +109,23 @@ def repeat_for_each(rows: DataFrame, axis: DataFrame, max_inlined: int = MAX_INL
 def join_date_ranges(rows: DataFrame, day: str, ranges: DataFrame, start: str, end: str) -> DataFrame:
     """Match each row to every range that encloses its ``day``, both ends included. Ranges may overlap.
 
-    The ranges are spelled out day by day, which turns a nested loop into a hash lookup.
+    Time is cut into bins of 1, 32, 1,024 days and so on. A range is filed under the narrowest bins of which it covers
+    at most 33, and a row looks up its own bin of each width in use. That turns a nested loop into a hash lookup, and
+    a range that ends in the year 9999 costs no more than one of a month.
     """
-    days = ranges.where(F.col(start) <= F.col(end)).withColumn(day, F.explode(F.sequence(start, end)))
-    return rows.join(broadcast_if_small(days), day)
+
+    def bin_of(date: str) -> Column:
+        return F.call_function("shiftright", F.unix_date(date), F.col("_width_bits"))
+
+    steps = F.floor(F.log2(F.greatest(F.datediff(end, start), F.lit(1))) / _BIN_STEP_BITS)
+    bins = (
+        ranges.where(F.col(start) <= F.col(end))
+        .withColumn("_width_bits", (steps * _BIN_STEP_BITS).cast("int"))
+        .withColumn("_bin", F.explode(F.sequence(bin_of(start), bin_of(end))))
+    )
+    copy = small_copy(bins)
+    in_use = bins.select("_width_bits").distinct() if copy is None else copy.select("_width_bits")
+    widths = constant_array(sorted({row[0] for row in in_use.collect()}), "int")
+    probes = rows.withColumn("_width_bits", F.explode(widths)).withColumn("_bin", bin_of(day))
+    candidates = probes.join(broadcast_if_small(bins), ["_width_bits", "_bin"])
+    return candidates.where(F.col(day).between(F.col(start), F.col(end))).drop("_width_bits", "_bin")

@@ -4,7 +4,7 @@ import itertools
 import random
 import statistics
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from fractions import Fraction
 
 import pytest
@@ -86,6 +86,21 @@ def test_date_ranges_overlap_and_include_both_ends(spark):
     assert_rows(matched.select("name", F.dayofmonth("day")), expected)
 
 
+@pytest.mark.parametrize("max_small_rows", [50_000, 1])
+def test_ranges_of_any_length_match_like_a_nested_loop_from_a_few_bins_each(spark, monkeypatch, max_small_rows):
+    monkeypatch.setattr(small, "MAX_SMALL_ROWS", max_small_rows)
+    rng, epoch, measured = random.Random(5), date(1970, 1, 1), []
+    monkeypatch.setattr(joins, "small_copy", lambda bins: measured.append(bins) or small.small_copy(bins))
+    starts = [epoch + timedelta(rng.randrange(-1500, 1500)) for _ in range(33)]
+    lengths = [-1, 0, 1, 31, 32, 33, 365, 1023, 1024, 1025, 40_000] * 3
+    ranges = [*((start, start + timedelta(days)) for start, days in zip(starts, lengths)), (epoch, date.max)]
+    days = [end + timedelta(step) for span in ranges[:-1] for end in span for step in (-1, 0, 1)] + [date.max]
+    spans = frame_of(spark, [*ranges, (None, epoch), (epoch, None)], "first date, last date")
+    matched = joins.join_date_ranges(frame_of(spark, zip([*days, None]), "day date"), "day", spans, "first", "last")
+    assert_rows(matched, [(day, first, last) for day in days for first, last in ranges if first <= day <= last])
+    assert max(rows_of(measured[0], "first", "last").values()) <= 33 and "NestedLoop" not in plan_of(matched)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("max_small_rows", [100, 1])
 def test_lookup_join_equals_a_plain_join_whether_broadcast_or_salted(spark, skewed, monkeypatch, how, max_small_rows):
