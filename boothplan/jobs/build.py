@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boothplan.concurrency import submit
 from boothplan.errors import BuildError
@@ -14,6 +15,7 @@ from boothplan.models import actuals, benchmarks, costs, seasonal, slots, target
 from boothplan.models.staging import raw_modified_ms, read_staged
 from boothplan.operators.reshape import union_all
 from boothplan.scratch import materialize
+from boothplan.sources import stored_results
 from boothplan.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -26,6 +28,8 @@ class Model:
     Attributes:
         build: Takes the ``inputs`` in their order, each a raw table or an earlier model.
         control: A whole-number expression whose sum shows at a glance whether two builds agree.
+        partition_by: The folders in which it is stored. An upload rewrites only those that it changes.
+        schema: The columns of a partitioned model, which has no file to tell them while it is empty.
     """
 
     name: str
@@ -34,6 +38,12 @@ class Model:
     inputs: tuple[str, ...]
     control: str
     partition_by: tuple[str, ...] = ()
+    schema: str | None = None
+
+    def read(self, layer: Store) -> DataFrame:
+        """The model as it is stored in its layer's folder."""
+        rows = layer.read(self.name, self.schema)
+        return rows.select(*StructType.fromDDL(self.schema).names) if self.schema else rows
 
 
 def _seasonal_index(traffic_daily: DataFrame, date_flags: DataFrame) -> DataFrame:
@@ -47,9 +57,13 @@ def _decile_table(traffic_daily: DataFrame, totals: DataFrame, date_flags: DataF
     return traffic.decile_table(traffic.rank_by_flag(averages), traffic_daily)
 
 
+def _canonical_actuals(reported: DataFrame, mappings: DataFrame) -> DataFrame:
+    return stored_results.with_partition(actuals.canonical_actuals(reported, mappings))
+
+
 def _daily_actuals(reported: DataFrame, facilities: DataFrame, mappings: DataFrame, calendar: DataFrame) -> DataFrame:
     results = actuals.daily_results(reported, actuals.spellings(facilities, mappings), calendar)
-    return actuals.describe_results(results, facilities, calendar)
+    return actuals.describe_results(results, facilities, calendar).select("*", actuals.event_month())
 
 
 def _period_averages(results: DataFrame, deciles: DataFrame, periods: DataFrame, facilities: DataFrame) -> DataFrame:
@@ -74,6 +88,7 @@ def _fact(
     return slots.slots_for_storage(blocks, calendar, slots.SLOT_COLUMNS)
 
 
+_BY_PERIOD = ("benchmark_period_key",)
 MODELS = (
     Model("seasonal_index", "raw", _seasonal_index, ("traffic_daily", "date_flags"), "rint(z_score * 10)"),
     Model(
@@ -86,9 +101,11 @@ MODELS = (
     Model(
         "canonical_actuals",
         "intermediate",
-        actuals.canonical_actuals,
+        _canonical_actuals,
         ("facility_actuals", "name_mappings"),
         "actual_value",
+        (stored_results.PARTITION,),
+        stored_results.SCHEMA,
     ),
     Model(
         "daily_actuals",
@@ -96,6 +113,8 @@ MODELS = (
         _daily_actuals,
         ("facility_actuals", "facility_master", "name_mappings", "date_master"),
         "actual",
+        ("event_month",),
+        f"{actuals.DAILY_SCHEMA}, event_month string",
     ),
     Model("cpa_by_facility", "intermediate", costs.cpa_by_facility, ("target_cpa",), "cpa"),
     Model("decile_mapping", "intermediate", traffic.decile_mapping, ("traffic_decile_table",), "decile_rank"),
@@ -105,8 +124,18 @@ MODELS = (
         _period_averages,
         ("daily_actuals", "decile_mapping", "benchmark_periods", "facility_master"),
         "avg_actual",
+        _BY_PERIOD,
+        benchmarks.AVERAGE_SCHEMA,
+    ),
+    Model(
+        "decile_benchmark",
+        "intermediate",
+        _benchmarks,
+        ("facility_period_average", "benchmark_periods"),
+        "p50",
+        _BY_PERIOD,
+        benchmarks.BENCHMARK_SCHEMA,
     ),
-    Model("decile_benchmark", "intermediate", _benchmarks, ("facility_period_average", "benchmark_periods"), "p50"),
     Model(
         "week_seasonal_index",
         "intermediate",
@@ -134,6 +163,8 @@ MODELS = (
             "facility_period_average",
         ),
         "standard_target",
+        _BY_PERIOD,
+        targets.SNAPSHOT_SCHEMA,
     ),
     Model(
         "performance_slots",
@@ -142,8 +173,10 @@ MODELS = (
         ("planning_snapshot", "week_seasonal_index", "cpa_by_facility", "facility_master", "date_master"),
         "standard_target_seasonal",
         slots.PARTITION_COLUMNS,
+        slots.STORED_SLOT_SCHEMA,
     ),
 )
+MODELS_BY_NAME = {model.name: model for model in MODELS}
 TRAFFIC_MODELS = tuple(model for model in MODELS if model.layer == "raw")
 
 
@@ -181,7 +214,7 @@ def build_models(
         inputs, layer = [read_input(name) for name in model.inputs], layers[model.name]
         if resume and layer.is_complete(model.name) and modified_ms(model.name) > max(map(modified_ms, model.inputs)):
             log.info("Kept %s, which is up to date", model.name)
-            return layer.read_as_stored(model.name)
+            return model.read(layer)
         stored = layer.replace(model.name, model.build(*inputs), model.partition_by)
         log.info("Built %s", layer.path(model.name))
         return stored

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boothplan.jobs.build import build_models, control_totals
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
+from boothplan.jobs.propagation import Propagation
 from boothplan.jobs.stored_build import StoredBuild
 from boothplan.jobs.stored_fact import target_totals
 from boothplan.sources.store import Store
@@ -27,3 +28,10 @@ def refresh_to_fact(
     build.refresh(Store(spark, source), update_masters)
     totals = target_totals(build.fact.read(), "facility_name", "regional_office", "cpa", "decile_rank")
     return totals.drop("target_rows")
+
+
+def propagate_uploads(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Carry each month upload in turn through a stored build to the fact, and list what it changed in each model."""
+    tables, build = Store(spark, source), StoredBuild(Store.for_output(spark, target, "build"))
+    build.create_if_missing(tables)
+    return Propagation(build).apply(tables.read("result_sheets"))

@@ -1,11 +1,12 @@
 """Results: from rows as they were typed to one row per facility, day and value."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boothplan.functions.dates import year_month
 from boothplan.operators.joins import join_lookup, partitioned
 from boothplan.operators.small import broadcast_if_small
-from boothplan.sources.schemas import FACILITY_COLUMNS, RESULT_COLUMNS
+from boothplan.sources.schemas import FACILITY_COLUMNS, FACILITY_SCHEMA, RESULT_COLUMNS
 
 RESULT_KEYS = ("facility_code", "calendar_date", "actual")
 CALENDAR_COLUMNS = (
@@ -18,6 +19,15 @@ CALENDAR_COLUMNS = (
     "date_type",
     "date_flag",
 )
+DAILY_SCHEMA = f"""{FACILITY_SCHEMA}, calendar_date date, year_month string,
+    week_number_monthly bigint, week_number_yearly bigint, weekday_name string, weekday_holiday_with_holiday string,
+    date_type string, date_flag string, actual bigint"""
+UNDATED = "undated"
+
+
+def event_month() -> Column:
+    """The month under which a daily result is filed."""
+    return F.coalesce(year_month("calendar_date"), F.lit(UNDATED)).alias("event_month")
 
 
 def _renames(mappings: DataFrame) -> DataFrame:

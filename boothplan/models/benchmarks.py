@@ -10,7 +10,7 @@ from boothplan.functions.numbers import divide_half_away
 from boothplan.operators.joins import join_date_ranges, join_groups, partitioned
 from boothplan.operators.percentiles import whole_number_percentiles
 from boothplan.operators.small import broadcast_if_small
-from boothplan.sources.schemas import FACILITY_COLUMNS, PERIOD_COLUMNS
+from boothplan.sources.schemas import FACILITY_COLUMNS, FACILITY_SCHEMA, PERIOD_COLUMNS, PERIOD_SCHEMA
 
 PERCENTS = (10, 20, 25, 30, 40, 50, 60, 70, 75, 90)
 BENCHMARK_COLUMNS = (*(f"p{percent}" for percent in PERCENTS), "max_performance")
@@ -21,6 +21,11 @@ AVERAGE_KEYS = ("benchmark_period_key", "facility_code", "date_flag")
 PEER_KEYS = ("benchmark_period_key", "date_flag", "decile_rank")
 TALLY_COLUMNS = ("actual_days", "valued_days", "total_actual")
 
+BENCHMARK_FIELDS = ", ".join(f"{name} bigint" for name in BENCHMARK_COLUMNS)
+BENCHMARK_SCHEMA = f"{PERIOD_SCHEMA}, date_flag string, decile_rank int, {BENCHMARK_FIELDS}"
+AVERAGE_SCHEMA = f"""{PERIOD_SCHEMA}, {FACILITY_SCHEMA}, date_flag string, decile_rank int,
+    actual_days bigint, total_actual bigint, avg_actual bigint"""
+
 
 def _as_tallies(results: DataFrame) -> DataFrame:
     """Each daily result as figures that can be added up. A day without a value still counts as a day."""

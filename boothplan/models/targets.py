@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.models.benchmarks import BENCHMARK_COLUMNS, PEER_KEYS
+from boothplan.models.benchmarks import BENCHMARK_COLUMNS, BENCHMARK_FIELDS, PEER_KEYS
 from boothplan.operators.joins import partitioned, repeat_for_each
 from boothplan.operators.small import broadcast_if_small
 from boothplan.session import shuffle_partitions
-from boothplan.sources.schemas import FACILITY_COLUMNS, PERIOD_COLUMNS
+from boothplan.sources.schemas import FACILITY_COLUMNS, FACILITY_SCHEMA, PERIOD_COLUMNS, PERIOD_SCHEMA
 
 STANDARD_RUNGS = ("p50", "p60", "p70", "p75", "p90")
 CHALLENGE_RUNGS = ("p60", "p70", "p75", "p90")
 MIN_STANDARD_TARGET = 1
 TARGET_COLUMNS = ("standard_target", "challenge_target")
+SNAPSHOT_SCHEMA = f"""{PERIOD_SCHEMA}, {FACILITY_SCHEMA}, date_flag string, decile_rank int, avg_actual bigint,
+    {BENCHMARK_FIELDS}, standard_target bigint, challenge_target bigint"""
 
 
 def _next_rung(level: str, rungs: Sequence[str]) -> Column:

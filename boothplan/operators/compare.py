@@ -7,23 +7,18 @@ from pyspark.sql import functions as F
 
 from boothplan.functions import quoted
 from boothplan.functions.numbers import WIDE_INTEGER
-from boothplan.functions.text import without_error_text
+from boothplan.operators.logical_types import in_common_form, without_noise
 
-# Engines disagree in the last bits of a double; nine decimals are far finer than any figure compared.
-COMPARED_DECIMALS = 9
 
-
-def _rounded(value: Column) -> Column:
-    return F.round(F.nanvl(value.cast("double"), F.lit(None)), COMPARED_DECIMALS)
-
-
-_NORMALIZERS = {"string": without_error_text, "float": _rounded, "double": _rounded}
+def normalize(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rid columns of the differences that do not count: error texts and NaN become null, fractions are rounded."""
+    types = {name: frame.schema[name].dataType for name in columns}
+    return frame.withColumns({name: without_noise(F.col(quoted(name)), kind) for name, kind in types.items()})
 
 
-def normalize(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rid columns of the differences that do not count: error texts and NaN become null, floats are rounded."""
-    types = {name: kind for name, kind in frame.dtypes if name in columns and kind in _NORMALIZERS}
-    return frame.withColumns({name: _NORMALIZERS[kind](F.col(quoted(name))) for name, kind in types.items()})
+def stack_sides(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of two tables with the same columns, and in ``_is_left`` where each came from."""
+    return left.withColumn("_is_left", F.lit(True)).unionByName(right.withColumn("_is_left", F.lit(False)))
 
 
 def tally_sides(rows: DataFrame, columns: Sequence[str], is_left: Column, is_right: Column) -> DataFrame:
@@ -37,20 +32,25 @@ def tally_sides(rows: DataFrame, columns: Sequence[str], is_left: Column, is_rig
 
 
 def tally_tables(left: DataFrame, right: DataFrame) -> DataFrame:
-    """:func:`tally_sides` for two tables with the same column names."""
-    both = left.withColumn("_is_left", F.lit(True)).unionByName(right.withColumn("_is_left", F.lit(False)))
-    return tally_sides(normalize(both, left.columns), left.columns, F.col("_is_left"), ~F.col("_is_left"))
+    """:func:`tally_sides` for the columns that two tables share, by the left's logical types. All rows are shuffled."""
+    left, right = in_common_form(left, right)
+    return tally_sides(stack_sides(left, right), left.columns, F.col("_is_left"), ~F.col("_is_left"))
+
 
+def changes_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that a table has gained or lost, verbatim, with how many ``copies``: negative if lost."""
+    gained = F.sum(F.when(F.col("_is_left"), -1).otherwise(1)).alias("copies")
+    return stack_sides(old, new).groupBy(*map(quoted, old.columns)).agg(gained).where("copies != 0")
 
-def match_summary(tallies: DataFrame, groups: Sequence[str] = (), more: Sequence[Column] = ()) -> DataFrame:
-    """Sum tallies into matched and unmatched rows, and ``more`` aggregates. [1, 1, 2] and [1, 3] share one row."""
+
+def match_summary(tallies: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Sum tallies into matched and unmatched rows. [1, 1, 2] and [1, 3] share one row."""
     return (
         tallies.groupBy(*groups)
         .agg(
             F.expr("coalesce(sum(left_count), 0) AS left_rows"),
             F.expr("coalesce(sum(right_count), 0) AS right_rows"),
             F.expr("coalesce(sum(least(left_count, right_count)), 0) AS matched"),
-            *more,
         )
         .selectExpr(
             "*",
@@ -79,20 +79,24 @@ def preview_surplus(surplus: DataFrame, rows_per_side: int = 5) -> DataFrame:
     return left.unionByName(right)
 
 
-def multiset_fingerprint(columns: Sequence[str], copies: Column) -> Column:
-    """An aggregate: 128 bits that stand for all rows, each counted ``copies`` times.
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two independent 64-bit hashes of a row. Spark's hash skips nulls, so each value comes with whether it is one."""
+    parts = "".join(f", {name} IS NULL, {name}" for name in map(quoted, columns))
+    return [F.expr(f"xxhash64({seed}{parts})") for seed in (1, 2)]
+
 
-    Rows are hashed twice and the hashes added without overflow, so order and partitioning do not matter and
-    copies do not cancel out. Spark's hash skips nulls, hence each value is hashed with whether it is null.
+def fingerprint_of_sums(*sums: Column) -> Column:
+    """128 bits that stand for some rows, from their number and the sums of their :func:`row_hashes`.
+
+    The hashes are added without overflow, so order and partitioning do not matter and copies do not cancel out.
     """
-    parts = "".join(f", {name} IS NULL, {name}" for name in map(quoted, columns))
-    terms = [copies, *(F.expr(f"xxhash64({seed}{parts})").cast(WIDE_INTEGER) * copies for seed in (1, 2))]
-    return F.md5(F.concat_ws("/", *(F.zeroifnull(F.sum(term)) for term in terms)))
+    return F.md5(F.concat_ws("/", *map(F.zeroifnull, sums)))
 
 
 def fingerprints(frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
-    """``row_count`` and the :func:`multiset_fingerprint` of each group's normalized rows."""
-    fingerprint = multiset_fingerprint(columns, F.lit(1)).alias("fingerprint")
+    """``row_count`` and the ``fingerprint`` of each group's normalized rows."""
+    sums = (F.sum(value.cast(WIDE_INTEGER)) for value in row_hashes(columns))
+    fingerprint = fingerprint_of_sums(F.count("*"), *sums).alias("fingerprint")
     return normalize(frame, columns).groupBy(*groups).agg(F.count("*").alias("row_count"), fingerprint)
 
 

@@ -30,17 +30,21 @@ def _texts(names: tuple[str, ...]) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+FACILITY_SCHEMA = f"facility_code bigint, {_texts(FACILITY_COLUMNS[1:])}"
+PERIOD_SCHEMA = f"{_texts(PERIOD_COLUMNS[:2])}, period_start_date date, period_end_date date"
+_RESULT_SCHEMA = f"""source_sheet_name string, {_texts(BOOTH_COLUMNS)},
+    start_date date, end_date date, event_date date, actual_value bigint"""
+
 RAW_SCHEMAS = {
-    "facility_actuals": f"""source_sheet_name string, {_texts(BOOTH_COLUMNS)},
-        start_date date, end_date date, event_date date, actual_value bigint""",
+    "facility_actuals": _RESULT_SCHEMA,
+    "result_changes": f"{_RESULT_SCHEMA}, copies bigint",
     "result_sheets": f"""row_id bigint, sheet_name string, uploaded_at timestamp_ntz,
         entry_no string, event_kind string, {_texts(BOOTH_COLUMNS)},
         start_text string, end_text string, event_days_raw string,
         day_headers array<string>, {_texts(DAY_CELL_COLUMNS)}, number_days array<int>""",
     "master_sheets": """sheet_id bigint, row_no bigint, sheet_name string, uploaded_at timestamp_ntz,
         cells array<string>""",
-    "facility_master": f"""facility_code bigint, facility_name string, po_level string,
-        regional_office string, branch_office string, {LOAD_TIME} timestamp_ntz""",
+    "facility_master": f"{FACILITY_SCHEMA}, {LOAD_TIME} timestamp_ntz",
     "name_mappings": f"original_name string, mapped_name string, {LOAD_TIME} timestamp_ntz",
     "target_cpa": f"facility_name string, cpa bigint, {LOAD_TIME} timestamp_ntz",
     "excluded_facilities": "facility_name string",
@@ -51,8 +55,7 @@ RAW_SCHEMAS = {
         weekday_name_and_week_number_monthly string, weekday_holiday_weekend string, is_offday boolean,
         holiday_name string, is_holiday boolean, weekday_holiday_with_holiday string, date_type string,
         date_flag string, {LOAD_TIME} timestamp_ntz""",
-    "benchmark_periods": """benchmark_period_key string, benchmark_period_name string,
-        period_start_date date, period_end_date date, period_month_count int""",
+    "benchmark_periods": f"{PERIOD_SCHEMA}, period_month_count int",
     "office_limits": f"""sheet_row bigint, regional_office string, daily_event_limit bigint,
         operating_days string, {LOAD_TIME} timestamp_ntz""",
     "office_conditions": f"""entry_id bigint, plan_month string, regional_office string, daily_limit_text string,

@@ -53,6 +53,11 @@ class Store:
         """Whether the table exists, and no full write of ours was left unfinished. Other tools' tables count."""
         return self.exists(name) and not files.exists(self.spark, self.marker(name, "replacing"))
 
+    def is_partitioned(self, name: str) -> bool:
+        """Whether all of a table's rows lie in subfolders, as they must for single partitions to be replaced."""
+        path = self.path(name)
+        return not (files.is_file(self.spark, path) or files.matching(self.spark, f"{path}/*{_SUFFIX}"))
+
     def modified_ms(self, name: str) -> int:
         """When the table last changed, or 0 if it does not exist."""
         entries = files.matching(self.spark, self.path(name)) + files.matching(self.spark, f"{self.path(name)}/*")

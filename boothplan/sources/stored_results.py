@@ -10,16 +10,17 @@ from boothplan.errors import InvalidInputError
 from boothplan.functions.text import full_match
 from boothplan.sources import files
 from boothplan.sources.result_sheets import current_month_rows, long_results, month_sheet_rows
-from boothplan.sources.schemas import RESULT_COLUMNS
+from boothplan.sources.schemas import RAW_SCHEMAS, RESULT_COLUMNS
 from boothplan.sources.store import Store
 
 log = logging.getLogger(__name__)
 
 TABLE = "facility_actuals"
 PARTITION = "month_key"
+SCHEMA = f"{RAW_SCHEMAS[TABLE]}, {PARTITION} string"
 
 
-def _with_partition(results: DataFrame) -> DataFrame:
+def with_partition(results: DataFrame) -> DataFrame:
     """Older rows may carry any sheet name. No upload can replace them, so they share one partition."""
     is_month = full_match("source_sheet_name", "[0-9]{6}")
     return results.withColumn(PARTITION, F.when(is_month, F.col("source_sheet_name")).otherwise("other"))
@@ -33,7 +34,7 @@ class StoredResults:
 
     def replace(self, results: DataFrame) -> DataFrame:
         """Replace the table in full and return it as read back."""
-        return self.store.replace(TABLE, _with_partition(results), [PARTITION]).drop(PARTITION)
+        return self.store.replace(TABLE, with_partition(results), [PARTITION]).drop(PARTITION)
 
     def create_if_missing(self, source: Store) -> None:
         """Start the table as a copy of the source's. Of existing tables, only a copy that was cut short is replaced."""
@@ -53,7 +54,7 @@ class StoredResults:
         Merging the same sheets again changes nothing, which is also how a stopped run is completed.
         """
         spark, path = self.store.spark, self.store.path(TABLE)
-        if files.is_file(spark, path) or files.matching(spark, f"{path}/*.parquet"):
+        if not self.store.is_partitioned(TABLE):
             raise InvalidInputError(f"{path} is not partitioned by month. Merge into another target folder.")
         # A month key has six digits, which bounds this list however many sheets there are.
         uploaded = month_sheet_rows(sheets.select("sheet_name").distinct()).select("month_key").distinct()
@@ -65,7 +66,7 @@ class StoredResults:
         marks = {month: f"{path}/{PARTITION}={month}/_superseded" for month in stored}
         for mark in marks.values():
             files.touch(spark, mark)
-        self.store.replace_partitions(TABLE, _with_partition(long_results(current_month_rows(sheets))), [PARTITION])
+        self.store.replace_partitions(TABLE, with_partition(long_results(current_month_rows(sheets))), [PARTITION])
         self.store.empty_partitions(TABLE, [PARTITION], (month for month in marks if files.exists(spark, marks[month])))
         log.info("Replaced the months %s in %s", ", ".join(months), path)
         return months

@@ -99,7 +99,7 @@ class AwkwardTables:
 
     def all(self) -> dict[str, list[dict]]:
         plans = ("office_conditions", "chosen_schedule")
-        names = (*(name for name in RAW_SCHEMAS if name not in plans), "traffic_daily", *plans)
+        names = (*(name for name in RAW_SCHEMAS if name not in (*plans, "result_changes")), "traffic_daily", *plans)
         return {name: getattr(self, name)() for name in names}
 
     def _any_name(self) -> str:
