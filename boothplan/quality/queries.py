@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boothplan.concurrency import run_concurrently
+from boothplan.concurrency import map_concurrently, run_concurrently
 from boothplan.jobs.build import build_models
 from boothplan.jobs.stored_build import StoredBuild
 from boothplan.models import seasonal, traffic
@@ -14,11 +14,13 @@ from boothplan.operators.reshape import union_all
 from boothplan.quality import audits, divergence, names, reconcile, sheet_audit
 from boothplan.quality.builds import BUILD_PAIRS, compare_builds, run_model_tests
 from boothplan.quality.declared_tests import MODEL_TESTS, run_tests
+from boothplan.quality.fact_editions import FactEditions
 from boothplan.scratch import materialize
 from boothplan.sources.master_sheets import read_master
 from boothplan.sources.schemas import LOAD_TIME, RAW_SCHEMAS
 from boothplan.sources.specs import DATASETS, FACILITY_MASTER
 from boothplan.sources.store import Store
+from boothplan.sources.stored_results import StoredResults
 
 
 def source_tests(spark: SparkSession, source: str) -> DataFrame:
@@ -53,7 +55,7 @@ def reconcile_builds(
     stored, refreshed = StoredBuild(store.folder("stored"), tables), StoredBuild(store.folder("refreshed"))
     run_concurrently(spark, lambda: build_models(tables, stored.store), lambda: refreshed.refresh(tables, True))
     report = store.replace("build_reconciliation", compare_builds(stored, refreshed, pairs, preview))
-    return report.drop("compared_columns", *reconcile.FINGERPRINTS.values())
+    return report.drop("compared_columns", *reconcile.FINGERPRINTS)
 
 
 def reconcile_masters(spark: SparkSession, source: str, only: str | None = None, preview: bool = False) -> DataFrame:
@@ -66,6 +68,31 @@ def reconcile_masters(spark: SparkSession, source: str, only: str | None = None,
     )
 
 
+def master_difference_rows(spark: SparkSession, source: str, only: str | None = None) -> DataFrame:
+    """Every row by which a stored master and its uploaded edition differ, found from a small sketch of each."""
+    tables = Store(spark, source)
+
+    def differences(pair: reconcile.TablePair) -> DataFrame:
+        uploaded = materialize(read_master(tables.read("master_sheets"), DATASETS[pair.table]), "uploaded-master")
+        return reconcile.difference_rows(pair, tables.read_as_stored(pair.table), uploaded)
+
+    return union_all(map_concurrently(spark, differences, reconcile.choose(reconcile.MASTER_PAIRS, only)))
+
+
+def fact_edition_diff(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Keep the fact as it is and as the uploaded months would make it, and measure how far each figure moves."""
+    chain, store = ModelChain(spark, source).keep("deciles", "index_books"), Store.for_output(spark, target, "editions")
+    editions, results = FactEditions(store), StoredResults(Store.for_output(spark, None, "results"))
+
+    def merge() -> None:
+        results.create_if_missing(chain.source)
+        results.merge(chain.source.read("result_sheets"))
+
+    run_concurrently(spark, merge, lambda: editions.keep("stored", chain.slots))
+    editions.keep("merged", chain.with_results(results.read()).slots)
+    return editions.figure_differences("stored", "merged")
+
+
 def reconcile_month_uploads(spark: SparkSession, source: str) -> DataFrame:
     """How many result rows the first and the latest upload of each month have in common."""
     return reconcile.reconcile_uploads(Store(spark, source).read("result_sheets"))

@@ -1,23 +1,5 @@
 -- Multiset matches between each stored master and its uploaded edition.
--- uses: upload_facility_master, upload_name_mappings, upload_traffic_totals, upload_target_cpa
-WITH editions(table_name, is_left, cells) AS (
-    SELECT 'facility_master', sheet_id IS NULL, [facility_code::TEXT, facility_name, po_level, regional_office]
-    FROM (FROM facility_master UNION ALL BY NAME FROM upload_facility_master)
-    UNION ALL
-    SELECT 'name_mappings', sheet_id IS NULL, [original_name, mapped_name]
-    FROM (FROM name_mappings UNION ALL BY NAME FROM upload_name_mappings)
-    UNION ALL
-    SELECT 'traffic_totals', sheet_id IS NULL, [facility_code::TEXT, facility_name, foot_traffic_total::TEXT]
-    FROM (FROM traffic_totals UNION ALL BY NAME FROM upload_traffic_totals)
-    UNION ALL
-    SELECT 'target_cpa', sheet_id IS NULL, [facility_name, cpa::TEXT]
-    FROM (FROM target_cpa UNION ALL BY NAME FROM upload_target_cpa)
-), tallies AS (
-    SELECT table_name, count(*) FILTER (is_left) AS on_left, count(*) FILTER (NOT is_left) AS on_right
-    FROM editions
-    GROUP BY table_name, list_transform(cells, lambda cell:
-        if(cell IN ('#N/A', '#NAME?', '#REF!', '#VALUE!', '#DIV/0!', '#NUM!', '#NULL!'), NULL, cell))
-)
+-- uses: master_row_counts
 SELECT table_name, compared_columns,
     coalesce(sum(on_left), 0)::BIGINT AS left_rows, coalesce(sum(on_right), 0)::BIGINT AS right_rows,
     coalesce(sum(least(on_left, on_right)), 0)::BIGINT AS matched,
@@ -28,5 +10,5 @@ FROM (VALUES
     ('traffic_totals', 'facility_code,facility_name,foot_traffic_total'),
     ('target_cpa', 'facility_name,cpa')
 ) compared(table_name, compared_columns)
-LEFT JOIN tallies USING (table_name)
+LEFT JOIN master_row_counts USING (table_name)
 GROUP BY table_name, compared_columns
