@@ -2,16 +2,15 @@
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from boothplan.models.staging import stage
-from boothplan.sources import files
 from boothplan.sources.schemas import RAW_SCHEMAS
 from boothplan.sources.store import Store
-from boothplan.streaming.runner import CATCH_UP, StreamSettings, progress_path, run_stream
+from boothplan.streaming.runner import CATCH_UP, StreamSettings, last_refresh, run_stream
 
 log = logging.getLogger(__name__)
 
@@ -44,13 +43,8 @@ class IncrementalChain:
         return [base, mart]
 
     def last_refreshes(self) -> dict[str, datetime | None]:
-        """When each table last took in new rows, from its stream's commit log; None if it never did."""
-
-        def last_commit(table: str) -> datetime | None:
-            commits = files.matching(self.target.spark, f"{progress_path(self.target, table)}/commits/[0-9]*")
-            return max((datetime.fromtimestamp(entry.modified_ms / 1000, UTC) for entry in commits), default=None)
-
-        return {table: last_commit(table) for table in (BASE_TABLE, MART_TABLE)}
+        """When each table last took in new rows; None if it never did."""
+        return {table: last_refresh(self.target, table) for table in (BASE_TABLE, MART_TABLE)}
 
     def read(self) -> DataFrame:
         """The mart table."""

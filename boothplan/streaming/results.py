@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boothplan.concurrency import run_concurrently
-from boothplan.functions.dates import year_month
-from boothplan.models.actuals import RESULT_KEYS
-from boothplan.models.benchmarks import AVERAGE_KEYS, add_tallies, period_tallies
+from boothplan.models.actuals import RESULT_KEYS, event_month
+from boothplan.models.benchmarks import AVERAGE_KEYS, PEER_KEYS, mean_actual, peer_benchmarks, period_tallies
 from boothplan.models.chain import ModelChain
-from boothplan.models.targets import TARGET_COLUMNS
+from boothplan.models.targets import TARGET_COLUMNS, planning_snapshot
 from boothplan.operators.joins import join_groups, partitioned
-from boothplan.operators.small import collect_small
+from boothplan.operators.small import broadcast_if_small, collect_small, frame_of
 from boothplan.scratch import materialize
 from boothplan.sources.store import Store
-from boothplan.sources.versions import VersionedTable
+from boothplan.sources.upserts import UpsertTable
 from boothplan.streaming.runner import CATCH_UP, StreamSettings, run_stream
 
 RESULTS_TABLE = "daily_results"
 RESULTS_SCHEMA = "facility_code bigint, facility_name string, calendar_date date, date_flag string, actual bigint"
 RESULT_PARTITIONS = ("event_month", "batch_id")
-TALLIES_TABLE = "period_tallies"
+DECILES_TABLE = "planning_deciles"
 TARGETS_TABLE = "planning_targets"
+TARGETS_SCHEMA = """benchmark_period_key string, facility_code bigint, date_flag string, decile_rank int,
+    avg_actual bigint, p50 bigint, standard_target bigint, challenge_target bigint"""
+_TARGET_ROW = (*AVERAGE_KEYS, "decile_rank", "avg_actual", "p50", *TARGET_COLUMNS)
 
 
 def _arriving_results(source: Store, settings: StreamSettings) -> DataFrame:
@@ -58,8 +59,7 @@ class DailyResultStream:
 
     def apply(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's new results in partitions of their own, which a repeat replaces, and return them."""
-        month = F.coalesce(year_month("calendar_date"), F.lit("undated"))
-        results = materialize(self._chain.with_results(rows).daily_results.withColumn("event_month", month), "batch")
+        results = materialize(self._chain.with_results(rows).daily_results.select("*", event_month()), "batch")
         months = [row[0] for row in collect_small(results.select("event_month").distinct(), "calendar months")]
         earlier = self._stored(months).where(F.col("batch_id") < batch_id).select(*RESULT_KEYS)
         names = partitioned(self._chain.facilities.select("facility_code", "facility_name"))
@@ -73,40 +73,54 @@ class DailyResultStream:
 
 
 class TargetStream:
-    """Adds each batch's new results to running tallies, and derives the targets from those tallies alone.
+    """Keeps each facility's targets current, at a cost that follows the peer groups that a batch touches.
 
-    The tallies hold for the masters and periods as they are. After a change to those, start on a new target.
+    Spark's state store remembers which daily results it has seen and the running tallies, and hands on the averages
+    that a batch has added to. Percentiles are taken anew for their peer groups, and only rows that change are written.
+    The state holds for the masters and periods as they are. After a change to those, start on a new target.
     """
 
     def __init__(self, source: Store, target: Store):
         self.source, self.target = source, target
-        self._results = DailyResultStream(source, target.folder(f"{TARGETS_TABLE}.state"))
         self._chain = ModelChain(source.spark, source.root)
-        self._tallies = VersionedTable(self._results.target, TALLIES_TABLE)
-        self._targets = VersionedTable(target, TARGETS_TABLE)
+        self._targets = UpsertTable(target, TARGETS_TABLE, TARGETS_SCHEMA, AVERAGE_KEYS)
+
+    def _start(self) -> None:
+        """Store the deciles, and rows without targets for every facility, unless that has been done."""
+        if not self._targets.exists():
+            deciles = self.target.replace(DECILES_TABLE, self._chain.deciles)
+            no_tallies = period_tallies(frame_of(self.source.spark, [], RESULTS_SCHEMA), self._chain.periods)
+            chain = ModelChain(self.source.spark, self.source.root, period_tallies=no_tallies, deciles=deciles)
+            self._targets.start(chain.snapshot.select(*_TARGET_ROW))
 
     def run(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""
-        rows = _arriving_results(self.source, settings)
-        return run_stream(rows.writeStream.foreachBatch(self.apply), self.target, TARGETS_TABLE, settings)
-
-    def _targets_from(self, tallies: DataFrame) -> DataFrame:
-        deciles = self._chain.keep("deciles").deciles
-        chain = ModelChain(self.source.spark, self.source.root, period_tallies=tallies, deciles=deciles)
-        return chain.snapshot.select(*AVERAGE_KEYS, "decile_rank", "avg_actual", "p50", *TARGET_COLUMNS)
-
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Derive this batch's tallies from those of the batch before, so a repeat does the same again."""
-        new_results, _ = run_concurrently(
-            self.source.spark, lambda: self._results.apply(rows, batch_id), lambda: self._chain.keep("deciles")
+        self._start()
+        tallies = self._chain.with_results(_arriving_results(self.source, settings)).period_tallies
+        averages = tallies.select(*AVERAGE_KEYS, F.struct(mean_actual().alias("avg_actual")).alias("latest"))
+        writer = averages.writeStream.outputMode("update").foreachBatch(self.apply)
+        return run_stream(writer, self.target, TARGETS_TABLE, settings)
+
+    def apply(self, averages: DataFrame, batch_id: int) -> None:
+        """Give the peers of some ``latest`` averages their new targets. A repeat finds nothing left to change."""
+        deciles = partitioned(self.target.read(DECILES_TABLE))
+        averages = materialize(averages, "averages").join(deciles, ["facility_code", "date_flag"])
+        groups = broadcast_if_small(averages.select(*PEER_KEYS).distinct())
+        if not (listed := collect_small(groups, "peer groups")):
+            return
+        period, flag, decile = (F.col(key).isin({group[key] for group in listed}) for key in PEER_KEYS)
+        peers = self._targets.read(period & flag & decile).join(groups, list(PEER_KEYS), "left_semi")
+        standings = peers.join(partitioned(averages.drop("decile_rank")), list(AVERAGE_KEYS), "left").select(
+            *AVERAGE_KEYS,
+            "decile_rank",
+            F.expr("if(latest IS NULL, avg_actual, latest.avg_actual) AS avg_actual"),
+            F.struct(*_TARGET_ROW).alias("stored"),
         )
-        tallies = period_tallies(new_results, self._chain.periods)
-        if batch_id > 0:
-            tallies = add_tallies(tallies.unionByName(self._tallies.read(batch_id - 1)))
-        self._targets.write(self._targets_from(self._tallies.write(tallies, batch_id)), batch_id)
+        standings = materialize(standings, "standings")
+        revised = planning_snapshot(standings, peer_benchmarks(standings))
+        self._targets.upsert(revised.where(F.struct(*_TARGET_ROW) != F.col("stored")).select(*_TARGET_ROW), batch_id)
 
     def read(self) -> DataFrame:
         """The targets for all results so far. Before the first batch, every facility has rows without targets."""
-        if self._targets.version() is None:
-            return self._targets_from(period_tallies(self._results.read(), self._chain.periods))
+        self._start()
         return self._targets.read()

@@ -1,9 +1,11 @@
 """Starting a stream: how often it runs, and where it remembers its progress."""
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from boothplan.sources import files
 from boothplan.sources.store import Store
 
 PROGRESS_FOLDER = "stream_progress"
@@ -32,6 +34,12 @@ def progress_path(target: Store, name: str) -> str:
     return f"{target.root}/{PROGRESS_FOLDER}/{name}"
 
 
+def last_refresh(target: Store, name: str) -> datetime | None:
+    """When a stream last ended a batch, from its commit log; None if it never did."""
+    commits = files.matching(target.spark, f"{progress_path(target, name)}/commits/[0-9]*")
+    return max((datetime.fromtimestamp(entry.modified_ms / 1000, UTC) for entry in commits), default=None)
+
+
 def run_stream(writer: DataStreamWriter, target: Store, name: str, settings: StreamSettings) -> StreamingQuery:
     """Start or resume a stream. Unless it is to keep running, return once it has caught up."""
     writer = writer.option("checkpointLocation", progress_path(target, name))

@@ -4,6 +4,7 @@ import random
 import time
 from datetime import UTC, date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +15,7 @@ from boothplan.streaming.master_upserts import MasterUpsertStream
 from boothplan.streaming.month_uploads import MonthUploadStream
 from boothplan.streaming.results import DailyResultStream, TargetStream
 from boothplan.streaming.runner import StreamSettings
-from tests.comparison import assert_matches_sql, assert_rows, data_files
+from tests.comparison import assert_matches_sql, assert_rows, data_files, rows_of
 from tests.tables import deliver, sheet_row, write_tables
 
 LOOKUPS = ("facility_master", "name_mappings", "date_master")
@@ -74,6 +75,22 @@ def test_a_late_result_touches_only_its_own_month(spark, awkward_rows, tmp_path,
     assert_rows(stream.read().selectExpr("month(calendar_date)"), [(4,), (5,), (6,), (9,)])
 
 
+def test_a_single_result_writes_only_the_targets_that_it_moves(spark, awkward_rows, tmp_path, target):
+    standing_tables = {name: rows for name, rows in awkward_rows.items() if name != "facility_actuals"}
+    stream = TargetStream(Store(spark, write_tables(tmp_path, **standing_tables)), target)
+    deliver(tmp_path, "facility_actuals", awkward_rows["facility_actuals"])
+    stream.run()
+    files, before = data_files(target.root), rows_of(stream.read())
+    result = {"facility_name": "Mall･w", "event_date": date(2025, 4, 3), "actual_value": 5000}
+    deliver(tmp_path, "facility_actuals", [result])
+    stream.run()
+    new_rows = pq.read_table(list(data_files(target.root) - files)).drop_columns("version").to_pylist()
+    written = [tuple(row.values()) for row in new_rows]
+    assert files <= data_files(target.root) and set(written) == set(rows_of(stream.read()) - before)
+    assert 0 < len(written) < before.total() / 50
+    assert_matches_sql(stream.read(), str(tmp_path), SqlStatements().standalone("stream_planning_targets"))
+
+
 def test_the_master_is_rewritten_only_when_the_changes_are_as_large(spark, tmp_path, target):
     master = [{"facility_code": code, "facility_name": "stored"} for code in range(3)]
     stream = MasterUpsertStream(Store(spark, write_tables(tmp_path, facility_master=master)), target)
