@@ -7,13 +7,15 @@ the last day stands for no day at all: a move from it adds an event, and a move
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
 # Gains that differ by less than this share of the largest are equal but for rounding.
 _NOISE = 1e-13
 _NUDGE = 1e-6
-_CORE_EVENTS = 16
+_CORE_EVENTS = 60
+_KEPT_CHOICES = 1 << 12
 
 
 def _gainful_cycle(moves: np.ndarray, noise: float) -> tuple[list[tuple[int, int]], np.ndarray]:
@@ -48,9 +50,9 @@ class WorkingSet:
     def _totals(self, booked: np.ndarray) -> tuple[int, int]:
         return int(self.targets[booked].sum()), int(self.costs[booked].sum())
 
-    def _merit(self, booked: np.ndarray) -> tuple[bool, int, int]:
+    def _merit(self, booked: np.ndarray) -> tuple[bool, int, int, int]:
         contracts, cost = self._totals(booked)
-        return cost <= self.budget, min(contracts, self.goal), -cost
+        return cost <= self.budget, min(contracts, self.goal), -cost, -contracts
 
     def _overshoots(self, booked: np.ndarray) -> bool:
         contracts, cost = self._totals(booked)
@@ -103,19 +105,44 @@ class WorkingSet:
             booked.flat[options[preference[0]]] = True
         return booked
 
-    def _polished(self, booked: np.ndarray, margins: np.ndarray) -> np.ndarray:
-        """Try every choice among the events that the prices leave most in doubt, the core of the knapsack."""
+    def _trimmed(self, booked: np.ndarray) -> np.ndarray:
+        """Drop the events that the goal can do without, the dearest first."""
+        booked = booked.copy()
+        while (spare := booked & (self.targets <= self._totals(booked)[0] - self.goal)).any():
+            booked.flat[np.where(spare, self.costs, -1).argmax()] = False
+        return booked
+
+    def _core(self, booked: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """The events that the prices leave most in doubt, by themselves or for their size, booked or not alike."""
         events = np.flatnonzero(self.targets > 0)
-        core = events[np.argsort(np.abs(margins.flat[events]), kind="stable")[:_CORE_EVENTS]]
-        choices = np.arange(1 << len(core))[:, None] >> np.arange(len(core)) & 1
-        changes, (contracts, cost) = choices - booked.flat[core], self._totals(booked)
-        contracts, cost = contracts + changes @ self.targets.flat[core], cost + changes @ self.costs.flat[core]
-        fits, rooms = cost <= self.budget, (self.facility_limits - booked.sum(1), self.daily_room - booked.sum(0))
-        for holders, room in zip(np.unravel_index(core, booked.shape), rooms):
-            fits &= (changes @ (holders[:, None] == holders) <= room[holders]).all(axis=1)
-        polished = booked.copy()
-        polished.flat[core] = choices[np.lexsort((cost, -np.minimum(contracts, self.goal), ~fits))[0]]
-        return polished
+        sizes, turns = self.targets.flat[events], np.full(len(events), len(events))
+        for power, side in product(range(3), (booked.flat[events], ~booked.flat[events])):
+            doubts = np.abs(margins.flat[events[side]]) / sizes[side].astype(float) ** power
+            turns[side] = np.minimum(turns[side], np.argsort(np.argsort(doubts, kind="stable")))
+        core = np.argsort(turns, kind="stable")[:_CORE_EVENTS]
+        return events[core[np.argsort(-sizes[core], kind="stable")]]
+
+    def _polished(self, booked: np.ndarray, margins: np.ndarray) -> np.ndarray:
+        """Choose anew among the core of the knapsack. Of too many choices, the cheapest for each yield go on."""
+        core, polished = self._core(booked, margins), booked.copy()
+        polished.flat[core] = False
+        rooms = self.facility_limits - polished.sum(axis=1), self.daily_room - polished.sum(axis=0)
+        bits, holders = 1 << np.arange(len(core)), np.unravel_index(core, booked.shape)
+        choices = np.array([[0, *self._totals(polished)]])
+        for place, event in enumerate(core):
+            fits = (choices[:, 1] < self.goal) & (choices[:, 2] <= self.budget - self.costs.flat[event])
+            for holder, room in zip(holders, rooms):
+                fits &= np.bitwise_count(choices[:, 0] & bits[holder == holder[place]].sum()) < room[holder[place]]
+            added = bits[place], self.targets.flat[event], self.costs.flat[event]
+            choices = np.vstack([choices, choices[fits] + added])
+            if len(choices) > _KEPT_CHOICES:
+                useful = np.minimum(choices[:, 1], self.goal)
+                levels = -((useful - useful.max()) // (np.ptp(useful) // (_KEPT_CHOICES // 2) + 1))
+                order = np.lexsort((choices[:, 2], levels))
+                choices = choices[order[np.diff(levels[order], prepend=-1) > 0]]
+        best = np.lexsort((choices[:, 1], choices[:, 2], -np.minimum(choices[:, 1], self.goal)))[0]
+        polished.flat[core] = choices[best, 0] & bits > 0
+        return max(booked, polished, key=self._merit)
 
     def rebook(self, booked: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
         """Bookings that are no worse than the given ones, the price of a yen in contracts, and the days' prices.
@@ -141,4 +168,7 @@ class WorkingSet:
             short = trial
         fitted = (self._fitted(start, thrifty) for start in (past, short, booked) for thrifty in (True, False))
         margins = self.targets - yen_price * self.costs - day_prices
-        return self._polished(max([booked, *fitted], key=self._merit), margins), yen_price, day_prices
+        best = max([booked, *fitted], key=self._merit)
+        while self._merit(better := self._trimmed(self._polished(best, margins))) > self._merit(best):
+            best = better
+        return best, yen_price, day_prices

@@ -1,6 +1,7 @@
 """Handing plans to the offices, as one folder each. Spark writes all offices at once, however large."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +35,14 @@ def _office_folder(target: Store) -> Column:
     return folder_label("regional_office", allows_only_ascii(target.spark, target.root)).alias("office")
 
 
+def report(rows: DataFrame, finding: str, target: Store, table: str) -> None:
+    """Store the rows that need attention as a table, and warn if there are any."""
+    if count := target.replace(table, rows).count():
+        log.warning("%d %s. They are listed in %s", count, finding, target.path(table))
+
+
 def _report_skipped(offices: DataFrame, reason: str, target: Store, table: str) -> None:
-    """Store all skipped offices as a table, and warn if there are any."""
-    skipped = target.replace(table, offices.select("regional_office").distinct())
-    if count := skipped.count():
-        log.warning("Skipped %d offices that %s. They are listed in %s", count, reason, target.path(table))
+    report(offices.select("regional_office").distinct(), f"offices are skipped that {reason}", target, table)
 
 
 def split_by_office(sheet: DataFrame, offices: DataFrame, target: Store, width: int = OFFICE_SHEET_WIDTH) -> DataFrame:
@@ -78,12 +82,35 @@ def _file_label(month: str) -> Column:
     return F.concat_ws("_", "regional_office", titles[F.col("workbook")], F.lit(month))
 
 
-def _exported(target: Store, month: str) -> DataFrame:
-    """The office and the folders of every row in a month's workbooks."""
+def exported_rows(target: Store, month: str | None = None) -> DataFrame:
+    """The office and the folders of every row in the workbooks, of all months or of one."""
     shared_columns = ", ".join(f"{name} string" for name in ("regional_office", *WORKBOOK_FOLDERS))
+    if month is None:
+        return target.read_or_empty(WORKBOOKS_TABLE, shared_columns)
     return target.read_partitions(WORKBOOKS_TABLE, shared_columns, "export_month", [month])
 
 
+def empty_workbooks(folders: DataFrame, target: Store) -> None:
+    """Withdraw both workbooks of each listed ``export_month`` and ``office``."""
+    for folder in folders.toLocalIterator():
+        target.empty_partitions(WORKBOOKS_TABLE, WORKBOOK_FOLDERS, [folder.office], folder.export_month)
+
+
+def write_workbooks(tables: Mapping[str, DataFrame], target: Store) -> None:
+    """File the named tables by their ``export_month`` and ``regional_office``, replacing just those folders."""
+
+    def write(name: str) -> None:
+        workbooks = ["output"] if name in OUTPUT_ONLY_TABLES else list(WORKBOOK_TITLES)
+        filed = tables[name].select(
+            "*", _office_folder(target), F.explode(F.lit(workbooks)).alias("workbook"), F.lit(name).alias("table_name")
+        )
+        row_order = [column for column in ("facility_code", "calendar_date") if column in filed.columns]
+        arranged = filed.hint("rebalance", *WORKBOOK_FOLDERS[:-1]).sortWithinPartitions(*WORKBOOK_FOLDERS, *row_order)
+        target.replace_partitions(WORKBOOKS_TABLE, arranged, WORKBOOK_FOLDERS)
+
+    map_concurrently(target.spark, write, tables)
+
+
 def _withdraw_unplanned(plan: MonthPlan, planned: DataFrame, target: Store) -> None:
     """Report the offices that were asked for but have nothing to plan, and empty their earlier workbooks."""
     month = plan.settings.month.key
@@ -92,9 +119,8 @@ def _withdraw_unplanned(plan: MonthPlan, planned: DataFrame, target: Store) -> N
         return rows.where(in_office(plan.settings.office)).join(planned, "regional_office", "left_anti")
 
     _report_skipped(unplanned(plan.chain.facilities), "have nothing to plan", target, f"{SKIPPED_TABLE}_{month}")
-    outdated = unplanned(_exported(target, month).select("regional_office", "office").distinct())
-    folders = (row.office for row in outdated.toLocalIterator())
-    target.empty_partitions(WORKBOOKS_TABLE, WORKBOOK_FOLDERS, folders, month)
+    earlier = exported_rows(target, month).select("export_month", "regional_office", "office").distinct()
+    empty_workbooks(unplanned(earlier), target)
 
 
 def export_workbooks(plan: MonthPlan, target: Store) -> DataFrame:
@@ -106,25 +132,11 @@ def export_workbooks(plan: MonthPlan, target: Store) -> DataFrame:
     """
     month = plan.settings.month.key
     tables = workbook_tables(plan)
-
-    def write(name: str) -> None:
-        workbooks = ["output"] if name in OUTPUT_ONLY_TABLES else list(WORKBOOK_TITLES)
-        filed = tables[name].select(
-            "*",
-            F.lit(month).alias("export_month"),
-            _office_folder(target),
-            F.explode(F.lit(workbooks)).alias("workbook"),
-            F.lit(name).alias("table_name"),
-        )
-        row_order = [column for column in ("facility_code", "calendar_date") if column in filed.columns]
-        arranged = filed.hint("rebalance", "office", "workbook").sortWithinPartitions(*WORKBOOK_FOLDERS, *row_order)
-        target.replace_partitions(WORKBOOKS_TABLE, arranged, WORKBOOK_FOLDERS)
-
     planned = broadcast_if_small(tables["facilities"].select("regional_office").distinct())
     _withdraw_unplanned(plan, planned, target)
-    map_concurrently(target.spark, write, tables)
+    write_workbooks({name: rows.withColumn("export_month", F.lit(month)) for name, rows in tables.items()}, target)
     return (
-        _exported(target, month)
+        exported_rows(target, month)
         .groupBy("regional_office", "workbook", "table_name")
         .agg(_file_label(month).alias("file_label"), F.count("*").alias("row_count"))
         .join(planned, "regional_office", "left_semi")

@@ -32,8 +32,8 @@ def in_month(rows: DataFrame, month: PlanMonth) -> DataFrame:
     return rows.where(F.col("plan_month") == str(month))
 
 
-def daily_targets(slots: DataFrame) -> DataFrame:
-    """Each facility's ``target_value`` per date, with the key by which plan sheets look it up."""
+def daily_targets(slots: DataFrame, *kept: str) -> DataFrame:
+    """Each facility's ``target_value`` per date, with the key by which plan sheets look it up, and any ``kept``."""
     return slots.selectExpr(
         *FACILITY_COLUMNS,
         "calendar_date",
@@ -41,6 +41,7 @@ def daily_targets(slots: DataFrame) -> DataFrame:
         "cpa",
         "standard_target_seasonal AS target_value",
         "concat(facility_name, calendar_date) AS search_key",
+        *kept,
     )
 
 

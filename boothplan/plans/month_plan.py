@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boothplan.errors import InvalidInputError
+from boothplan.errors import InvalidInputError, MissingInputError
 from boothplan.functions.dates import year_month
 from boothplan.models.chain import ModelChain
 from boothplan.operators.small import collect_small
@@ -14,7 +14,6 @@ from boothplan.plans.conditions import validated_conditions
 from boothplan.plans.settings import PlanSettings
 from boothplan.scratch import materialize
 from boothplan.sources.master_sheets import read_master
-from boothplan.sources.schemas import RAW_SCHEMAS
 from boothplan.sources.specs import FACILITY_LIMITS
 from boothplan.sources.store import Store
 
@@ -26,20 +25,26 @@ def facility_limits_of(source: Store) -> DataFrame:
     return read_master(source.read("master_sheets"), FACILITY_LIMITS)
 
 
-def of_period(chain: ModelChain, model: str, period_key: str | None) -> DataFrame:
-    """A model's rows for one period, by default the greatest. No other period is computed, but the annual one."""
+def chosen_period(periods: DataFrame, period_key: str | None) -> str | None:
+    """The given key, which must be that of a period, or by default the greatest."""
     key = F.col("benchmark_period_key")
-    if period_key and chain.periods.where(key == period_key).isEmpty():
+    if period_key and periods.where(key == period_key).isEmpty():
         raise InvalidInputError(f"There is no benchmark period '{period_key}'.")
-    period_key = period_key or chain.periods.agg(F.max(key)).first()[0]
+    return period_key or periods.agg(F.max(key)).first()[0]
+
+
+def of_period(chain: ModelChain, model: str, period_key: str | None) -> DataFrame:
+    """A model's rows for one period, by default the greatest. No other period is computed, but the annual one."""
+    key, period_key = F.col("benchmark_period_key"), chosen_period(chain.periods, period_key)
     needed = chain.periods.where(key.isin(period_key, chain.annual_holidays.period_key))
     return getattr(chain.with_periods(needed), model).where(key == period_key)
 
 
 def conditions_of(source: Store) -> DataFrame:
-    """The validated conditions of every office and month. A source without that table has none."""
-    entries = source.read_or_empty("office_conditions", RAW_SCHEMAS["office_conditions"])
-    return validated_conditions(entries, source.read("office_limits"))
+    """The validated conditions of every office and month."""
+    if not source.exists("office_conditions"):
+        raise MissingInputError(f"{source.root} has no table office_conditions.")
+    return validated_conditions(source.read("office_conditions"), source.read("office_limits"))
 
 
 class MonthPlan:
@@ -111,8 +116,3 @@ class MonthPlan:
     def candidates(self) -> DataFrame:
         """The events that could be scheduled."""
         return schedule.candidates(self.daily_targets, self.facility_limits, self.office_terms)
-
-    @cached_property
-    def candidates_on_operating_days(self) -> DataFrame:
-        """Those of the candidates that the weekday patterns allow."""
-        return schedule.on_operating_days(self.candidates, self.facility_limits, self.office_terms, self._days)

@@ -1,60 +1,82 @@
-"""Schedules that reach each office's goal at low cost, or else win as many contracts as its budget allows.
+"""Schedules that reach each plan's goal at low cost, or else win as many contracts as its budget allows.
 
-Every office is optimised as a whole, in passes. It has a price for a yen and one for each day, both in contracts.
-In a pass, Spark values every possible move of every facility at these prices: to add an event, to drop one, or to
-shift one to another day. The facilities that offer the best moves of each kind form a working set, which is rebooked
-exactly while all other bookings stay, and which yields the next prices. If any chain of moves could still gain, so
-could one of the best moves, so no candidate is ever ruled out.
+A *plan* is one office's month, and all plans are worked on at once.
 
-The prices also give bounds (Lagrangian duality): let every facility book what pays at them, and no schedule within
-the limits does better. Whole events under a budget are a knapsack problem, so a gap may remain, and is reported.
+1. Spark books every event by prices (``pricing``).
+2. The prices also give bounds (Lagrangian duality): let every facility book what pays at them, and no schedule within
+   the limits does better. A plan that is provably close to the best is done.
+3. Prices cannot settle whole events, which matters most in small plans. For the others, Spark values every move of
+   every facility: to add an event, to drop one, or to shift one to another day. The facilities with the best moves of
+   each kind form a working set of bounded size, which is repaired while all other bookings stay, and which yields new
+   prices. If any chain of moves could still gain, so could one of the best moves, so no candidate is ever ruled out.
+
+Whole events under a budget are a knapsack problem, so a gap may remain. It is reported.
 """
 
+import logging
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boothplan.operators.joins import partitioned
-from boothplan.operators.small import kept_lookup
+from boothplan.operators.joins import partitioned, stored_lookup
+from boothplan.operators.reshape import union_all
+from boothplan.operators.small import broadcast_if_small
+from boothplan.plans.conditions import OFFICE_MONTH
 from boothplan.plans.exchanges import WorkingSet
+from boothplan.plans.pricing import TERMS, book_by_prices
 from boothplan.plans.schedule import EVENT_COLUMNS, MAX_DAYS
 from boothplan.scratch import materialize
-from boothplan.session import expose_package
+from boothplan.session import expose_package, shuffle_partitions
 
-# How many facilities a pass takes for adding or dropping each day, and for each shift. They bound the size of a task.
+log = logging.getLogger(__name__)
+
+# How many facilities a repair takes for adding or dropping each day, and for each shift. They bound a task's size.
 ENTRANTS_PER_DAY = 128
 ENTRANTS_PER_SHIFT = 2
-# A pass without gain still corrects the prices, so an office is settled only after this many in a row.
+# A repair without gain still corrects the prices, so a plan is given up only after this many in a row.
 _IDLE_PASSES = 2
+_UNBOUNDED = 1 << 62
+# Without a budget, dearer events count as costing this much, so that no sum of costs overflows.
+_PROHIBITIVE = 10**14
 
-_OFFICE = "regional_office"
-_TERMS = ("daily_limit", "contract_goal", "budget")
-_REBOOKED = f"{_OFFICE} string, facility_code long, booked long, yen_price double, day_prices array<double>"
-# In a move, the first stands for no day. The others mark additions that are ranked by cost instead of by gain.
-_NO_DAY, _BY_RATE, _BY_COST = -1, -2, -3
+_ENTERED_TERMS = ("daily_event_limit", "target_pi", "condition_cost")
+_FACILITY = ["plan", "facility_code"]
+_REBOOKED = "plan long, facility_code long, booked long, yen_price double, day_prices array<double>"
+# In a move, the first stands for no day. The others mark moves that are ranked by something else than their gain.
+_NO_DAY, _BY_RATE, _BY_COST, _BY_SIZE = -1, -2, -3, -4
 _IS_BOOKED = "bit_get(booked, event.day) = 1"
-_GAIN = "(event.target_value - yen_price * event.expected_cost)"
+_GAIN = "(event.worth - yen_price * event.cost)"
 
 
-def _facility_rows(events: DataFrame) -> DataFrame:
-    """One row per facility with its ``events``. Bit d of ``booked`` says whether it holds the one of day d."""
-    derived = {"day": F.day("calendar_date") - 1, "expected_cost": F.expr("target_value * cpa")}
-    event = F.struct("calendar_date", "target_value", "cpa", *derived)
-    by_facility = events.withColumns(derived).groupBy(_OFFICE, "facility_code", "facility_limit", *_TERMS)
-    return by_facility.agg(F.collect_list(event).alias("events"), F.lit(0).cast("bigint").alias("booked"))
+class Schedules(NamedTuple):
+    """The outcome of :func:`optimal_schedules`.
 
+    Attributes:
+        candidates: Every event with ``is_chosen``.
+        outcomes: Per plan its ``events``, ``contracts`` and ``cost``, whether its goal is reached, and by what share it
+            may at most be off the best possible. That ``optimality_gap`` is measured by ``cost_bound``, below which a
+            reached goal cannot be had, or else by ``contract_bound``, which no schedule exceeds unless it is the goal.
+    """
 
-def _standings(facilities: DataFrame, offices: DataFrame) -> DataFrame:
-    """Each office's totals and ``loads`` per day, and its bounds tightened by its present prices."""
+    candidates: DataFrame
+    outcomes: DataFrame
+
+
+def _standings(facilities: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each plan's totals and ``loads`` per day, and its bounds tightened by its present prices."""
     surpluses = f"transform(events, event -> greatest({_GAIN} - day_prices[event.day], 0))"
     totals = (
-        facilities.join(offices.select(_OFFICE, "yen_price", "day_prices"), _OFFICE)
+        facilities.join(plans.select("plan", "yen_price", "day_prices"), "plan")
         .withColumn("held", F.expr(f"filter(events, event -> {_IS_BOOKED})"))
-        .groupBy(_OFFICE, *_TERMS)
+        .groupBy("plan")
         .agg(
-            _sum_of("held.target_value", "0L").alias("contracts"),
-            _sum_of("held.expected_cost", "0L").alias("cost"),
+            F.count("*").alias("facility_count"),
+            _sum_of("held.worth", "0L").alias("held_worth"),
+            _sum_of("held.cost", "0L").alias("held_cost"),
+            F.min(F.array_min("held.worth")).alias("least_worth"),
             _sum_of(f"slice(sort_array({surpluses}, false), 1, facility_limit)", "0D").alias("surplus"),
             F.array(*(F.expr(f"sum(bit_get(booked, {day}))") for day in range(MAX_DAYS))).alias("day_loads"),
         )
@@ -62,16 +84,18 @@ def _standings(facilities: DataFrame, offices: DataFrame) -> DataFrame:
     # No schedule within the limits has more contracts, less the price of its cost, than this. Rounding is allowed for.
     ceiling = "(surplus + daily_limit * aggregate(day_prices, 0D, (a, b) -> a + b)) * (1 + 1e-12) + 1e-6"
     return (
-        totals.join(offices.drop(*_TERMS), _OFFICE)
+        totals.join(plans, "plan")
         .withColumn("ceiling", F.expr(ceiling))
         .selectExpr(
-            _OFFICE,
-            *_TERMS,
+            "plan",
+            *TERMS,
             "yen_price",
             "day_prices",
-            "if(contracts = office_contracts AND cost = office_cost, idle_passes + 1, 0) AS idle_passes",
-            "contracts AS office_contracts",
-            "cost AS office_cost",
+            "entrants = facility_count AS was_whole",
+            "if(held_worth = contracts AND held_cost = cost, idle_passes + 1, 0) AS idle_passes",
+            "held_worth AS contracts",
+            "held_cost AS cost",
+            "coalesce(held_worth - least_worth >= contract_goal, false) AS has_spare_event",
             "day_loads AS loads",
             "least(contract_bound, contract_goal, floor(ceiling + yen_price * budget)) AS contract_bound",
             "greatest(cost_bound, ceil(try_divide(contract_goal - ceiling, yen_price))) AS cost_bound",
@@ -85,113 +109,151 @@ def _sum_of(array: str, zero: str) -> Column:
 
 def _gap() -> Column:
     """By what share the cost of a reached goal, or else the contracts, may at most be off the best possible."""
-    of_cost = F.expr("if(office_cost = 0, 0, (office_cost - coalesce(cost_bound, 0)) / abs(office_cost))")
-    of_contracts = F.expr("1 - office_contracts / greatest(contract_bound, 1)")
-    return F.when(F.expr("office_contracts >= contract_goal"), of_cost).otherwise(of_contracts)
+    of_cost = F.expr("(cost - cost_bound) / greatest(cost, 1)")
+    of_contracts = F.expr("(contract_bound - contracts) / greatest(contract_bound, 1)")
+    return F.when(F.expr("contracts >= contract_goal"), of_cost).otherwise(of_contracts)
+
+
+def _needs_repair(tolerance: float) -> Column:
+    may_reach_goal = F.expr("contracts < contract_goal AND contract_bound >= contract_goal")
+    is_wanting = (_gap() > tolerance) | may_reach_goal | F.col("has_spare_event")
+    return is_wanting & ~F.col("was_whole") & (F.col("idle_passes") < _IDLE_PASSES)
 
 
 def _working_sets(priced: DataFrame) -> DataFrame:
-    """The rows of the facilities that offer the best moves of each kind in their office."""
+    """The rows of the facilities that offer the best moves of each kind in their plan."""
 
     def days_where(condition: str) -> str:
         return f"transform(filter(events, event -> {condition}), event -> struct(event.day, {_GAIN} AS gain))"
 
+    def each_event(condition: str) -> DataFrame:
+        return priced.selectExpr(*_FACILITY, f"inline(filter(events, event -> {condition}))")
+
     no_day = f"array(struct({_NO_DAY} AS day, 0D AS gain))"
     moves = (
         priced.selectExpr("*", f"inline({days_where(_IS_BOOKED)} || {no_day}) AS (freed, lost)")
         .selectExpr("*", f"inline({days_where(f'NOT {_IS_BOOKED}')} || {no_day}) AS (taken, won)")
         .where(f"freed != {_NO_DAY} OR taken != {_NO_DAY} AND bit_count(booked) < facility_limit")
-        .selectExpr(_OFFICE, "facility_code", "freed", "taken", "won - lost AS merit")
+        .selectExpr(*_FACILITY, "freed", "taken", "won - lost AS merit")
     )
-    bargains = (
-        priced.where("bit_count(booked) < facility_limit")
-        .selectExpr(_OFFICE, "facility_code", f"inline(filter(events, event -> NOT {_IS_BOOKED}))")
-        .selectExpr(
-            _OFFICE,
-            "facility_code",
-            f"stack(2, {_BY_RATE}, day, -cpa, {_BY_COST}, day, -expected_cost) AS (freed, taken, merit)",
-        )
+    bargains = each_event(f"NOT {_IS_BOOKED} AND bit_count(booked) < facility_limit").selectExpr(
+        *_FACILITY, f"stack(2, {_BY_RATE}, day, -cost / worth, {_BY_COST}, day, -double(cost)) AS (freed, taken, merit)"
     )
-    best_first = Window.partitionBy(_OFFICE, "freed", "taken").orderBy(F.desc("merit"), "facility_code")
+    trifles = each_event(_IS_BOOKED).selectExpr(*_FACILITY, "day AS freed", f"{_BY_SIZE} AS taken", "-worth AS merit")
+    best_first = Window.partitionBy("plan", "freed", "taken").orderBy(F.desc("merit"), "facility_code")
     entrants = (
-        moves.unionByName(bargains)
+        union_all([moves, bargains, trifles])
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= ENTRANTS_PER_DAY)
         .where(f"place <= {ENTRANTS_PER_SHIFT} OR least(freed, taken) < 0")
     )
-    return priced.join(partitioned(entrants), [_OFFICE, "facility_code"], "left_semi")
+    return priced.join(partitioned(entrants.select(_FACILITY).distinct()), _FACILITY, "left_semi")
 
 
 def _rebook(rows: pd.DataFrame) -> pd.DataFrame:
-    """New bookings and prices for one office's working set."""
+    """New bookings and prices for one plan's working set."""
     rows = rows.sort_values("facility_code")
-    office, days = rows.iloc[0], np.arange(MAX_DAYS)
-    cells = np.repeat(np.arange(len(rows)), rows["day"].map(len)), np.concatenate(rows["day"].tolist())
+    plan, days = rows.iloc[0], np.arange(MAX_DAYS)
+    cells = np.repeat(np.arange(len(rows)), rows["days"].map(len)), np.concatenate(rows["days"].tolist())
     targets, costs = np.zeros((2, len(rows), MAX_DAYS), np.int64)
-    targets[cells], costs[cells] = (np.concatenate(rows[name].tolist()) for name in ("target_value", "expected_cost"))
+    targets[cells], costs[cells] = (np.concatenate(rows[name].tolist()) for name in ("worths", "costs"))
     booked = rows["booked"].to_numpy()[:, None] >> days & 1 == 1
     booked, yen_price, day_prices = WorkingSet(
         targets,
         costs,
         rows["facility_limit"].to_numpy(),
-        daily_room=office["daily_limit"] - office["loads"] + booked.sum(axis=0),
-        goal=office["contract_goal"] - office["office_contracts"] + targets[booked].sum(),
-        budget=office["budget"] - office["office_cost"] + costs[booked].sum(),
+        daily_room=plan["daily_limit"] - plan["loads"] + booked.sum(axis=0),
+        goal=plan["contract_goal"] - plan["contracts"] + targets[booked].sum(),
+        budget=plan["budget"] - plan["cost"] + costs[booked].sum(),
     ).rebook(booked)
     prices = {"yen_price": yen_price, "day_prices": [day_prices] * len(rows)}
-    return rows[[_OFFICE, "facility_code"]].assign(booked=booked @ (1 << days), **prices)
+    return rows[_FACILITY].assign(booked=booked @ (1 << days), **prices)
+
+
+def _with_repairs(facilities: DataFrame, repairs: list[DataFrame]) -> DataFrame:
+    """The facilities with the bookings of the last repair in which each took part. Their own table is not rewritten."""
+    numbered = union_all(rebooked.withColumn("repair", F.lit(number)) for number, rebooked in enumerate(repairs))
+    latest = stored_lookup(numbered.groupBy(_FACILITY).agg(F.max_by("booked", "repair").alias("rebooked")), "repairs")
+    joined = facilities.join(latest, _FACILITY, "left")
+    return joined.withColumn("booked", F.coalesce("rebooked", "booked")).drop("rebooked")
 
 
-def _updated(rows: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the other columns of ``changes`` replaced wherever the keys match."""
-    names = {name: f"new_{name}" for name in changes.columns if name not in keys}
-    joined = rows.join(partitioned(changes.withColumnsRenamed(names)), keys, "left")
-    return joined.withColumns({name: F.coalesce(new, name) for name, new in names.items()}).drop(*names.values())
+def _repair(booked: DataFrame, prices: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """The final bookings, and each plan's last standing."""
+    expose_package(booked.sparkSession)
+    unknown = dict.fromkeys(("contracts", "cost", "contract_bound"), F.lit(None))
+    plans = prices.withColumns(unknown | dict.fromkeys(("idle_passes", "entrants", "cost_bound"), F.lit(0)))
+    facilities, repairs, settled = booked, [], []
+    while True:
+        plans = stored_lookup(_standings(facilities, plans), "standings")
+        settled.append(plans.where(~_needs_repair(tolerance)).withColumn("repairs", F.lit(len(repairs))))
+        plans = plans.where(_needs_repair(tolerance))
+        if not (count := plans.count()):
+            return facilities, union_all(settled)
+        log.info("Repairing the bookings of %d plans", count)
+        working_sets = _working_sets(facilities.join(plans, "plan")).selectExpr(
+            "* EXCEPT (events)", "events.day AS days", "events.worth AS worths", "events.cost AS costs"
+        )
+        by_plan = working_sets.repartition(shuffle_partitions(booked.sparkSession), "plan").groupBy("plan")
+        repairs.append(materialize(by_plan.applyInPandas(_rebook, _REBOOKED), "rebooked"))
+        facilities = _with_repairs(booked, repairs)
+        new_prices = repairs[-1].groupBy("plan", "yen_price", "day_prices").agg(F.count("*").alias("entrants"))
+        plans = stored_lookup(new_prices.join(plans.drop("yen_price", "day_prices"), "plan"), "prices")
+
+
+def _facility_rows(events: DataFrame, plans: DataFrame) -> DataFrame:
+    """One row per plan and facility with the ``events`` that it could afford. None is worth more than the goal."""
+    cost = f"least(CAST(target_value AS DECIMAL(19)) * cpa, if(budget = {_UNBOUNDED}, {_PROHIBITIVE}, budget + 1))"
+    fields = f"day(calendar_date) - 1 AS day, least(target_value, contract_goal) AS worth, bigint({cost}) AS cost"
+    return (
+        events.join(plans, "plan")
+        .withColumn("event", F.expr(f"struct({fields})"))
+        .where("event.cost <= budget AND event.worth > 0 AND daily_limit > 0 AND facility_limit > 0")
+        .groupBy(*_FACILITY, "facility_limit")
+        .agg(F.collect_list("event").alias("events"))
+    )
+
 
+def _bound(name: str) -> Column:
+    return F.when(F.isnull(name), _UNBOUNDED).otherwise(F.greatest(name, F.lit(0))).cast("bigint")
 
-def optimal_schedule(events: DataFrame, constraints: DataFrame, tolerance: float = 1e-4) -> DataFrame:
-    """Choose among ``events`` for each office's ``target_pi`` and ``condition_cost``, within all limits.
 
-    Each chosen event carries its office's totals, and ``optimality_gap`` with the bound that it is measured by:
-    ``cost_bound``, below which the goal cannot be reached, or ``contract_bound``, which no schedule exceeds. An
-    office is settled once that gap is within ``tolerance`` or nothing gains any more. Where neither budget nor goal
-    binds, the latter means that the schedule is the best possible.
+def optimal_schedules(events: DataFrame, conditions: DataFrame, tolerance: float = 0.01) -> Schedules:
+    """Choose among the ``events`` of each month and office that has ``conditions``, in a repeatable way.
+
+    An event has its ``plan_month``, the ``EVENT_COLUMNS`` and its facility's ``monthly_limit``. The conditions are a
+    ``daily_event_limit``, the goal ``target_pi`` and the budget ``condition_cost``. A null bound does not bind, and a
+    negative one is 0. A schedule that reaches its goal has no event to spare. A plan is done once it is within
+    ``tolerance`` of its bound and has reached any goal that the bound leaves open, or once repairs gain nothing more.
     """
-    expose_package(events.sparkSession)
-    terms = constraints.selectExpr(_OFFICE, "target_pi AS contract_goal", "condition_cost AS budget")
-    terms = kept_lookup(terms.where("contract_goal > 0 AND budget >= 0"), "office-terms")
-    affordable = events.join(terms, _OFFICE).where("target_value * cpa <= budget")
-    facilities = materialize(_facility_rows(affordable), "bookings")
-    offices = terms.selectExpr(
-        _OFFICE,
-        "0D AS yen_price",
-        f"array_repeat(0D, {MAX_DAYS}) AS day_prices",
-        "0 AS idle_passes",
-        *(f"bigint(NULL) AS {name}" for name in ("office_contracts", "office_cost", "contract_bound", "cost_bound")),
+    plan = F.xxhash64(*OFFICE_MONTH).alias("plan")
+    conditions = broadcast_if_small(conditions.select(*OFFICE_MONTH, *_ENTERED_TERMS))
+    plans = conditions.select(plan, *(_bound(name).alias(term) for name, term in zip(_ENTERED_TERMS, TERMS)))
+    facility_limit = F.least(_bound("monthly_limit"), F.lit(MAX_DAYS)).cast("int").alias("facility_limit")
+    events = events.join(conditions, list(OFFICE_MONTH), "left_semi")
+    events = materialize(events.select("plan_month", *EVENT_COLUMNS, plan, facility_limit), "candidates")
+
+    rows = _facility_rows(events, plans).repartition(shuffle_partitions(events.sparkSession), *_FACILITY)
+    booked, prices = book_by_prices(materialize(rows, "facility-events"), plans)
+    facilities, standings = _repair(materialize(booked, "bookings"), prices, tolerance)
+
+    candidates = events.join(partitioned(facilities.select(*_FACILITY, "booked")), _FACILITY, "left").selectExpr(
+        "plan_month", *EVENT_COLUMNS, "bit_get(zeroifnull(booked), day(calendar_date) - 1) = 1 AS is_chosen"
     )
-    while True:
-        offices = kept_lookup(_standings(facilities, offices), "office-standings")
-        unsettled = offices.where((F.col("idle_passes") < _IDLE_PASSES) & (_gap() > tolerance))
-        if unsettled.isEmpty():
-            break
-        working_sets = _working_sets(facilities.drop(*_TERMS).join(unsettled, _OFFICE)).selectExpr(
-            "* EXCEPT (events)", "events.day", "events.target_value", "events.expected_cost"
-        )
-        rebooked = materialize(working_sets.groupBy(_OFFICE).applyInPandas(_rebook, _REBOOKED), "rebooked")
-        keys = [_OFFICE, "facility_code"]
-        facilities = materialize(_updated(facilities, rebooked.select(*keys, "booked"), keys), "bookings")
-        offices = _updated(offices, rebooked.select(_OFFICE, "yen_price", "day_prices").distinct(), [_OFFICE])
-
-    chosen = facilities.selectExpr(_OFFICE, "facility_code", f"inline(filter(events, event -> {_IS_BOOKED}))")
-    return chosen.join(offices.withColumn("optimality_gap", _gap()), _OFFICE).selectExpr(
-        *EVENT_COLUMNS,
-        "expected_cost",
-        "office_contracts",
-        "contract_goal",
-        "office_cost",
-        "budget",
-        "office_contracts >= contract_goal AS goal_reached",
+    totals = candidates.where("is_chosen").groupBy(plan).agg(
+        F.count("*").alias("events"),
+        F.sum("target_value").alias("contracts"),
+        F.expr("sum(target_value * cpa) AS cost"),
+    )
+    bounds = standings.select("plan", "contract_bound", "cost_bound", _gap().alias("optimality_gap"), "repairs")
+    outcomes = conditions.select("*", plan).join(totals, "plan", "left").join(bounds, "plan", "left")
+    outcomes = outcomes.fillna(0, totals.columns + bounds.columns[1:]).selectExpr(
+        *conditions.columns,
+        *totals.columns[1:],
+        "contracts >= target_pi AS goal_reached",
         "if(goal_reached, NULL, contract_bound) AS contract_bound",
         "if(goal_reached, cost_bound, NULL) AS cost_bound",
         "optimality_gap",
+        "repairs",
     )
+    return Schedules(candidates, outcomes)

@@ -2,23 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boothplan.concurrency import run_concurrently
+from boothplan.jobs.stored_build import StoredBuild
 from boothplan.models.actuals import canonical_actuals
 from boothplan.models.chain import ModelChain
 from boothplan.models.slots import with_mean_target
 from boothplan.plans import inputs
 from boothplan.plans.conditions import open_days
-from boothplan.plans.export import export_workbooks
+from boothplan.plans.entered_plans import EnteredPlans
+from boothplan.plans.export import export_workbooks, report
 from boothplan.plans.month_plan import MonthPlan, conditions_of, facility_limits_of, of_period
-from boothplan.plans.optimizer import optimal_schedule
+from boothplan.plans.optimizer import optimal_schedules
 from boothplan.plans.outcome import chosen_events, outcome_summary, schedule_breaches, usual_staff
 from boothplan.plans.priority import facility_priority
-from boothplan.plans.schedule import greedy_schedule
-from boothplan.plans.settings import DEFAULT_SETTINGS, PlanSettings
+from boothplan.plans.schedule import greedy_schedule, open_candidates
+from boothplan.plans.settings import DEFAULT_SETTINGS, PlanMonth, PlanSettings
 from boothplan.scratch import materialize
+from boothplan.sources.loading import load_raw_table
 from boothplan.sources.store import Store
 
-_TOWARD_ENTERED_GOALS = PlanSettings(entered_goals=True)
-
 
 def plan_daily_targets(spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """The daily targets of the plan month, for the facilities whose cost per contract is known."""
@@ -60,17 +62,55 @@ def plan_export(
     return export_workbooks(plan, Store.for_output(spark, target, "plan-export"))
 
 
+def refresh_to_plan(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    period_key: str | None = None,
+    update_masters: bool = True,
+) -> DataFrame:
+    """Refresh a build from the uploaded sheets, and write the workbooks of every entered office and month from it.
+
+    The workbooks go to the build's folder ``plans``. The entered conditions are taken over even if the masters are not.
+    """
+    tables, build = Store(spark, source), StoredBuild(Store.for_output(spark, target, "build"))
+    build.refresh(tables, update_masters)
+    build.take_over(tables, "office_conditions", replace=not update_masters)
+    return EnteredPlans(build, period_key).export(build.store.folder("plans"))
+
+
 def plan_schedule_greedy(spark: SparkSession, source: str, settings: PlanSettings = DEFAULT_SETTINGS) -> DataFrame:
     """A first draft of each office's schedule: highest targets first, within facility and office limits."""
     return greedy_schedule(MonthPlan(spark, source, settings).candidates)
 
 
 def plan_schedule_optimal(
-    spark: SparkSession, source: str, settings: PlanSettings = _TOWARD_ENTERED_GOALS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    period_key: str | None = None,
+    month: PlanMonth | None = None,
+    office: str | None = None,
 ) -> DataFrame:
-    """Each office's schedule toward its contract goal, within its budget, all limits and weekday patterns."""
-    plan = MonthPlan(spark, source, settings).materialized()
-    return optimal_schedule(plan.candidates_on_operating_days, plan.constraints)
+    """Mark the events that take each office toward its entered goal, within its budget, weekdays and all limits.
+
+    Every entry without errors is planned, or just those of one ``month`` or ``office``. The target gets the chosen
+    events as ``chosen_schedule``, each plan's totals as ``schedule_outcomes``, and the ``unplanned_entries``.
+    """
+    chain, store = ModelChain(spark, source), Store.for_output(spark, target, "schedules")
+    entries = conditions_of(chain.source).where(inputs.in_office(office))
+    entries = inputs.in_month(entries, month) if month else entries
+    sound = entries.where("errors = ''")
+    days = open_days(chain.facilities, facility_limits_of(chain.source), sound, chain.calendar)
+    schedules = optimal_schedules(open_candidates(days, of_period(chain, "slots", period_key)), sound)
+    chosen = schedules.candidates.where("is_chosen").select("facility_code", "calendar_date")
+    run_concurrently(
+        spark,
+        lambda: load_raw_table(store, "chosen_schedule", chosen),
+        lambda: store.replace("schedule_outcomes", schedules.outcomes),
+        lambda: report(entries.where("errors != ''"), "entries are unplanned for errors", store, "unplanned_entries"),
+    )
+    return schedules.candidates
 
 
 def plan_conditions(spark: SparkSession, source: str) -> DataFrame:

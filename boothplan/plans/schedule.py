@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.functions.weekdays import is_open_on, open_day_letters
-from boothplan.operators.joins import partitioned, repeat_for_each
+from boothplan.operators.joins import partitioned
 from boothplan.operators.ranking import nth_smallest, with_row_number
 from boothplan.operators.small import broadcast_if_small, frame_of, kept_lookup
 from boothplan.plans.conditions import facility_rules
@@ -29,22 +28,13 @@ def candidates(targets: DataFrame, facility_limits: DataFrame, office_limits: Da
     )
 
 
-def _closed_days(limits: DataFrame, key: str, days: DataFrame) -> DataFrame:
-    """The dates that some ``operating_days`` pattern of a key rules out."""
-    patterns = limits.select(key, open_day_letters("operating_days").alias("letters")).distinct()
-    closed = repeat_for_each(patterns, days).where(~is_open_on("letters", *days.columns))
-    return closed.select(key, "calendar_date")
-
-
-def on_operating_days(
-    events: DataFrame, facility_limits: DataFrame, office_limits: DataFrame, month_days: DataFrame
-) -> DataFrame:
-    """The events on days on which both the office and the facility operate."""
-    days = month_days.select("calendar_date", "is_holiday", "is_offday")
-    closed_offices = broadcast_if_small(_closed_days(office_limits, "regional_office", days))
-    closed_facilities = partitioned(_closed_days(facility_limits, "facility_code", days))
-    at_open_offices = events.join(closed_offices, ["regional_office", "calendar_date"], "left_anti")
-    return at_open_offices.join(closed_facilities, ["facility_code", "calendar_date"], "left_anti")
+def open_candidates(open_days: DataFrame, slots: DataFrame) -> DataFrame:
+    """The events worth holding on the days on which both office and facility are open, from one period's ``slots``."""
+    keys = ["facility_code", "calendar_date"]
+    figures = slots.selectExpr(*keys, "standard_target_seasonal AS target_value", "bigint(cpa) AS cpa")
+    worthwhile = figures.where("target_value > 0 AND cpa >= 0").hint("merge")
+    days = open_days.where("office_open AND facility_open")
+    return days.join(worthwhile, keys).select("plan_month", *EVENT_COLUMNS, "monthly_limit")
 
 
 def _proposals(facilities: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -6,18 +6,21 @@ from collections import Counter, namedtuple
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from boothplan.operators.small import frame_of
 from boothplan.plans import optimizer, queries
-from boothplan.plans.optimizer import optimal_schedule
+from boothplan.plans.optimizer import optimal_schedules
 from boothplan.plans.schedule import greedy_schedule
-from tests.comparison import assert_rows, sql_rows
+from boothplan.plans.settings import PlanMonth
+from boothplan.sql_statements import SqlStatements
+from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 
 Event = namedtuple("Event", "office facility day target cpa facility_limit daily_limit")
 Solution = namedtuple("Solution", "chosen contracts cost report")
 EVENT_SCHEMA = """regional_office string, facility_code long, calendar_date date, target_value long, cpa long,
     facility_limit int, daily_limit long"""
-CONSTRAINT_SCHEMA = "regional_office string, target_pi long, condition_cost long"
+CONDITION_SCHEMA = "regional_office string, daily_event_limit long, target_pi long, condition_cost long"
 UNLIMITED = 10**12
 RISING_LIMITS = (1, 4, 11, 12, 40, 41, 250)
 
@@ -78,21 +81,26 @@ def candidates_by_hand(folder: str) -> list[Event]:
     ]
 
 
-def optimize(spark, problems: dict[str, tuple[list[Event], int, int]]) -> dict[str, Solution]:
+def optimize(spark, problems: dict[str, tuple], tolerance: float = 0) -> dict[str, Solution]:
     """Solve each problem of events, goal and budget as an office of its own, and check what must always hold."""
     events = {(name, *event[1:3]): event for name, (of_office, _, _) in problems.items() for event in of_office}
     offered = frame_of(spark, [(key[0], *event[1:]) for key, event in events.items()], EVENT_SCHEMA)
-    constraints = frame_of(spark, [(name, *terms) for name, (_, *terms) in problems.items()], CONSTRAINT_SCHEMA)
-    rows = optimal_schedule(offered, constraints, tolerance=0).collect()
-    solutions = {}
-    for name, (_, goal, budget) in problems.items():
-        own = [row for row in rows if row.regional_office == name]
-        chosen = [events[row[:3]] for row in own]
-        assert keeps_limits(chosen)
-        for row in own:
-            assert (row.office_contracts, row.office_cost) == outcome(chosen)
-            assert row.office_cost <= budget and row.goal_reached == (row.office_contracts >= goal)
-        solutions[name] = Solution(chosen, *outcome(chosen), own[0] if own else None)
+    terms = [(name, of_office[0].daily_limit, *bounds) for name, (of_office, *bounds) in problems.items()]
+    schedules = optimal_schedules(
+        offered.selectExpr("*", "'2026-05' AS plan_month", "facility_limit AS monthly_limit"),
+        frame_of(spark, terms, CONDITION_SCHEMA).selectExpr("*", "'2026-05' AS plan_month"),
+        tolerance,
+    )
+    rows, solutions = schedules.candidates.collect(), {}
+    assert len(rows) == len(events)
+    for report in schedules.outcomes.collect():
+        _, goal, budget = problems[name := report.regional_office]
+        chosen = [events[row[1:4]] for row in rows if row.is_chosen and row.regional_office == name]
+        assert keeps_limits(chosen) and (report.contracts, report.cost) == outcome(chosen)
+        assert budget is None or report.cost <= max(budget, 0)
+        assert report.goal_reached == (None if goal is None else report.contracts >= goal)
+        assert goal is None or all(report.contracts - event.target < goal for event in chosen)
+        solutions[name] = Solution(chosen, *outcome(chosen), report)
     return solutions
 
 
@@ -124,6 +132,13 @@ def solved(spark, tiny_offices) -> dict[str, Solution]:
         "wide": (random_events("wide", 60, 20, 4), 150, UNLIMITED),
         "freak": ([freak[0]._replace(target=10**9 + 7), *freak[1:]], UNLIMITED, UNLIMITED),
         "bargain": (one_day(1, (100, 10), (100, 10), (5, 10), (100, 210)), 5, 500),
+        "giant": (one_day(99, (10**6, 1), *[(10, 50)] * 98), 500, None),
+        "boulders": (one_day(99, *[(51, 10)] * 40, *[(50, 11)] * 40), 100, None),
+        "gifts": (one_day(99, *[(size, 0) for size in range(1, 60)]), 100, 0),
+        "unbounded": (one_day(2, (5, 10**12), (7, 10**12), (6, 1)), None, None),
+        "negative goal": (one_day(2, (5, 0)), -3, None),
+        "negative budget": (one_day(2, (5, 0), (9, 1)), None, -1),
+        "negative limit": (one_day(-1, (5, 0)), 1, None),
     }
     for name, events in tiny_offices.items():
         problems[f"free {name}"] = (events, UNLIMITED, UNLIMITED)
@@ -153,7 +168,7 @@ def test_small_offices_reach_their_goal_at_the_least_cost(solved, tiny_offices):
     for name, events in tiny_offices.items():
         costs, report = [cost for n, cost in all_outcomes(events) if n >= 15], solved[f"modest {name}"].report
         assert report.goal_reached == bool(costs)
-        assert not costs or (report.cost_bound or 0) <= min(costs) == report.office_cost
+        assert not costs or report.cost_bound <= min(costs) == report.cost
 
 
 def test_a_reachable_goal_is_reached_cheaply(solved):
@@ -177,6 +192,24 @@ def test_a_small_event_is_found_behind_those_that_cost_too_much(solved):
     assert solved["bargain"][1:3] == (5, 50)
 
 
+def test_cheap_contracts_are_passed_over_if_they_come_in_too_large_events(solved):
+    assert solved["giant"][1:3] == (500, 25_000)
+    assert solved["boulders"][1:3] == (102, 1020)
+
+
+def test_null_bounds_do_not_bind_and_negative_ones_are_zero(solved):
+    expected = {"unbounded": 13, "negative goal": 0, "negative budget": 5, "negative limit": 0}
+    assert {name: solved[name].contracts for name in expected} == expected
+    assert solved["gifts"].report.goal_reached and solved["negative goal"].report.goal_reached
+
+
+def test_prices_book_large_offices_so_well_that_repairs_stay_few(spark):
+    events = random_events("vast", 6000, 6, daily_limit=900)
+    problems = {"days": (events, None, None), "budget": (events, None, 1_500_000), "goal": (events, 30_000, None)}
+    for solution in optimize(spark, problems, tolerance=0.01).values():
+        assert len(solution.chosen) > 3000 and solution.report.repairs <= 1 and solution.report.optimality_gap <= 0.01
+
+
 def test_a_higher_daily_limit_never_wins_fewer_contracts(solved):
     won = [solved[f"large {limit}"].contracts for limit in RISING_LIMITS]
     assert won == sorted(won)
@@ -189,22 +222,29 @@ def test_the_size_of_the_working_set_does_not_change_the_optimum(spark, monkeypa
     assert solution.contracts == solution.report.contract_bound
 
 
-def test_optimal_schedule_keeps_limits_and_weekdays(spark, sample):
-    weekdays = {"土日": {5, 6}, "土日祝": {5, 6}, "水～土": {2, 3, 4, 5}, "木～日": {3, 4, 5, 6}, "平日のみ": set(range(5))}
-    holidays = {day["calendar_date"] for day in sql_rows(sample, "date_master") if day["is_holiday"]}
-    rules = [(row["regional_office"], row["operating_days"]) for row in sql_rows(sample, "topmost_office_limits")]
-    rules += [(row["facility_code"], row["operating_days"]) for row in sql_rows(sample, "upload_facility_limits")]
-    events = {event[:5]: event for event in candidates_by_hand(sample)}
-    rows = queries.plan_schedule_optimal(spark, sample).collect()
-    assert {row.goal_reached for row in rows} == {True, False}
-    chosen = [events[row[:5]] for row in rows]
-    assert len(set(chosen)) == len(chosen) > 100
-    for office in {event.office for event in chosen}:
-        of_office = [event for event in chosen if event.office == office]
-        assert keeps_limits(of_office) and outcome(of_office)[1] <= 90_000_000
-    for event, (subject, pattern) in itertools.product(chosen, rules):
-        if subject in (event.office, event.facility) and pattern in weekdays:
-            assert event.day.weekday() in weekdays[pattern] or ("祝" in pattern and event.day in holidays)
+def test_schedules_for_all_entries_pass_the_check_and_are_close_to_their_bounds(spark, sample, target):
+    candidates = queries.plan_schedule_optimal(spark, sample, target.root)
+    assert_matches_sql(candidates.drop("is_chosen"), sample, SqlStatements().standalone("entered_candidates"))
+    outcomes, keys = target.read("schedule_outcomes"), ["plan_month", "regional_office"]
+    breaches = queries.plan_schedule_check(spark, sample, target.read("chosen_schedule"))
+    breaches = breaches.join(target.read("unplanned_entries"), keys, "left_anti")
+    missed = [("goal", *row) for row in outcomes.where("NOT goal_reached").select(*keys, "contracts").collect()]
+    assert_rows(breaches.select("rule_name", *keys, "found"), missed)
+    assert {True, False} <= {reached for (reached,) in rows_of(outcomes, "goal_reached")}
+
+    means = candidates.groupBy(keys).agg(F.avg("target_value").alias("one"), F.expr("avg(target_value * cpa) AS price"))
+    for plan in outcomes.join(means, keys).collect():
+        if plan.goal_reached:
+            assert plan.cost <= 1.02 * plan.cost_bound + plan.price, plan
+        else:
+            assert plan.contracts >= 0.98 * plan.contract_bound - plan.one, plan
+
+
+def test_one_month_and_office_can_be_scheduled_alone(spark, awkward):
+    entered = sql_rows(awkward, "entered_candidates")
+    month, office = key = entered[0]["plan_month"], entered[0]["regional_office"]
+    candidates = queries.plan_schedule_optimal(spark, awkward, month=PlanMonth.parse(month), office=office)
+    assert_rows(candidates.drop("is_chosen"), [row for each in entered if (row := tuple(each.values()))[:2] == key])
 
 
 def test_outcome_of_the_draft_adds_up_at_every_level(spark, sample):

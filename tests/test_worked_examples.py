@@ -124,7 +124,7 @@ EXAMPLES = [
         ],
     ),
     ("plan_schedule_greedy", APRIL, "pick_no, facility_code, calendar_date", [(1, 1, SIXTH), (2, 2, FIRST)]),
-    ("plan_schedule_optimal", APRIL, "facility_code, calendar_date, optimality_gap", [(1, FIRST, 0), (2, SIXTH, 0)]),
+    ("plan_schedule_optimal", {}, "facility_code, calendar_date, target_value, is_chosen", [(2, SIXTH, 14, True)]),
     (
         "plan_outcome_summary",
         {"where": "summary_level = 'office'"},
