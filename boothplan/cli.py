@@ -14,16 +14,21 @@ from boothplan.errors import BoothplanError, InvalidInputError
 from boothplan.jobs.build import MODELS, TRAFFIC_MODELS, build_models, control_totals
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
 from boothplan.jobs.periods import EDIT_SCHEMA, REQUEST_SCHEMA, PeriodTable, default_periods, numbered
+from boothplan.jobs.queries import propagate_uploads
 from boothplan.jobs.stored_build import StoredBuild
 from boothplan.jobs.stored_fact import StoredFact
 from boothplan.models.chain import ModelChain
 from boothplan.models.staging import PERIODS
 from boothplan.operators.small import frame_of
+from boothplan.plans.entered_plans import EnteredPlans
 from boothplan.plans.export import OFFICE_SHEET_WIDTH, export_workbooks, split_by_office
 from boothplan.plans.month_plan import MonthPlan
+from boothplan.plans.queries import plan_schedule_optimal, refresh_to_plan
 from boothplan.plans.settings import DEFAULT_SETTINGS, PlanMonth, PlanSettings
 from boothplan.quality.builds import BUILD_PAIRS, compare_builds, run_model_tests
 from boothplan.quality.declared_tests import MODEL_TESTS
+from boothplan.quality.fact_editions import FactEditions
+from boothplan.quality.migration import verify_copy
 from boothplan.quality.queries import reconcile_masters, source_tests
 from boothplan.quality.reconcile import choose
 from boothplan.session import build_session
@@ -34,6 +39,7 @@ from boothplan.sources.specs import DATASETS, TRAFFIC_DAILY
 from boothplan.sources.store import Store
 from boothplan.sources.text_sheets import load_text_sheet, summarize_day_cells
 from boothplan.streaming.chain import IncrementalChain
+from boothplan.streaming.change_feed import ChangeFeedChain, append_changes
 from boothplan.streaming.master_upserts import MasterUpsertStream
 from boothplan.streaming.month_uploads import MonthUploadStream
 from boothplan.streaming.results import DailyResultStream, TargetStream
@@ -43,6 +49,7 @@ log = logging.getLogger(__name__)
 
 STREAMS = {
     "chain": IncrementalChain,
+    "change-feed": ChangeFeedChain,
     "month-uploads": MonthUploadStream,
     "master-upserts": MasterUpsertStream,
     "daily-results": DailyResultStream,
@@ -65,8 +72,9 @@ def _day(text: str) -> date:
 
 
 def _plan_settings(args: Arguments) -> PlanSettings:
+    month = args.month or DEFAULT_SETTINGS.month
     entered = {"entered_goals": args.entered_conditions, "entered_limits": args.entered_conditions}
-    return PlanSettings(args.month, args.period, args.office, args.budget, args.goal, **entered)
+    return PlanSettings(month, args.period, args.office, args.budget, args.goal, **entered)
 
 
 def refresh(spark: SparkSession, args: Arguments) -> None:
@@ -80,6 +88,16 @@ def refresh_build(spark: SparkSession, args: Arguments) -> None:
     StoredBuild(Store(spark, args.target)).refresh(Store(spark, args.source), args.update_masters)
 
 
+def refresh_plans(spark: SparkSession, args: Arguments) -> None:
+    """Refresh a build, and write the workbooks of every entered office and month to its folder plans."""
+    _show(refresh_to_plan(spark, args.source, args.target, args.period, args.update_masters))
+
+
+def propagate(spark: SparkSession, args: Arguments) -> None:
+    """Apply the month uploads that a build has not seen, rewriting only what they change. Also ends a stopped run."""
+    _show(propagate_uploads(spark, args.source, args.target).orderBy("upload_no", ascending=False))
+
+
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace a raw table by a sheet that was saved as CSV. For sensor counts, show which days arrived."""
     spec = DATASETS[args.dataset]
@@ -139,6 +157,17 @@ def export(spark: SparkSession, args: Arguments) -> None:
     _show(export_workbooks(plan, Store(spark, args.target)))
 
 
+def export_entered(spark: SparkSession, args: Arguments) -> None:
+    """Write the workbooks of every office and month for which a stored build holds entered conditions."""
+    _show(EnteredPlans(StoredBuild(Store(spark, args.build)), args.period).export(Store(spark, args.target)))
+
+
+def schedule(spark: SparkSession, args: Arguments) -> None:
+    """Choose the events for the entered goals and budgets, and store them as chosen_schedule with their outcomes."""
+    plan_schedule_optimal(spark, args.source, args.target, args.period, args.month, args.office)
+    _show(Store(spark, args.target).read("schedule_outcomes"))
+
+
 def split(spark: SparkSession, args: Arguments) -> None:
     """Split a planning sheet into one folder per office that the office limits list."""
     source = Store(spark, args.source)
@@ -168,6 +197,31 @@ def reconcile(spark: SparkSession, args: Arguments) -> bool:
     return not report.where("NOT is_equal").isEmpty()
 
 
+def verify(spark: SparkSession, args: Arguments) -> bool:
+    """Verify a migrated copy of the source's tables by logical type, and show the columns that differ."""
+    report = verify_copy(Store(spark, args.source), Store(spark, args.copy), args.table, args.exclude)
+    different = report.where("NOT is_equal")
+    _show(different)
+    return not different.isEmpty()
+
+
+def edition(spark: SparkSession, args: Arguments) -> None:
+    """Keep the stored fact as an edition, or show how far its figures have moved since an earlier one, or both."""
+    editions = FactEditions(Store(spark, args.target))
+    if args.fact:
+        editions.keep(args.label, StoredFact(Store(spark, args.fact)).read())
+    if args.since:
+        _show(editions.figure_differences(args.since, args.label))
+        _show(editions.changed_slots(args.since, args.label))
+
+
+def publish_changes(spark: SparkSession, args: Arguments) -> None:
+    """Add to the target's change feed what the source's results have gained and lost since an earlier version."""
+    new = Store(spark, args.source).read("facility_actuals")
+    old = Store(spark, args.since).read("facility_actuals") if args.since else new.limit(0)
+    append_changes(old, new, Store(spark, args.target))
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Start or resume a stream."""
     settings = StreamSettings(args.keep_running, args.lag_seconds, args.files_per_batch)
@@ -179,18 +233,27 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run any query by its name. Show its first rows, or store all of them in a target."""
     function = all_queries()[args.name]
-    options, accepted = {"settings": _plan_settings(args), "period_key": args.period}, inspect.signature(function)
-    result = function(spark, args.source, **{name: options[name] for name in options.keys() & accepted.parameters})
+    options = {"settings": _plan_settings(args), "period_key": args.period, "month": args.month, "office": args.office}
+    accepted = options.keys() & inspect.signature(function).parameters
+    result = function(spark, args.source, **{name: options[name] for name in accepted})
     if args.target:
         Store(spark, args.target).replace(args.name, result)
     else:
         _show(result)
 
 
-def _add_plan_options(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--month", type=PlanMonth.parse, default=DEFAULT_SETTINGS.month, metavar="YYYY-MM")
+def _add_period_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--period", help="benchmark period key; by default the greatest")
+
+
+def _add_scope_options(parser: argparse.ArgumentParser) -> None:
+    _add_period_option(parser)
+    parser.add_argument("--month", type=PlanMonth.parse, metavar="YYYY-MM")
     parser.add_argument("--office", help="plan this office only")
+
+
+def _add_plan_options(parser: argparse.ArgumentParser) -> None:
+    _add_scope_options(parser)
     parser.add_argument("--budget", type=int, default=DEFAULT_SETTINGS.condition_cost, help="yen per office")
     parser.add_argument("--goal", type=int, help="contracts per office")
     parser.add_argument("--entered-conditions", action="store_true", help="apply the table office_conditions")
@@ -213,6 +276,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(refresh_build, "source", "target").add_argument("--update-masters", action="store_true")
 
+    options = command(refresh_plans, "source", "target")
+    options.add_argument("--update-masters", action="store_true")
+    _add_period_option(options)
+
+    command(propagate, "source", "target")
+
     options = command(load_csv, "target")
     options.add_argument("dataset", choices=DATASETS)
     options.add_argument("path")
@@ -244,6 +313,10 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--fact", metavar="FOLDER", help="read the fact table in this folder")
     _add_plan_options(options)
 
+    _add_period_option(command(export_entered, "build", "target"))
+
+    _add_scope_options(command(schedule, "source", "target"))
+
     options = command(split, "source", "target")
     options.add_argument("table", help="a table of the source with a column regional_office")
     options.add_argument("--columns", type=int, default=OFFICE_SHEET_WIDTH, help="how many to keep, from the left")
@@ -257,6 +330,18 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--only", metavar="TABLE_OR_LAYER")
     options.add_argument("--preview", action="store_true", help="log five differing rows per table and side")
 
+    options = command(verify, "source", "copy")
+    options.add_argument("--table", help="by default all tables of the source", **repeatable)
+    options.add_argument("--exclude", metavar="COLUMN", **repeatable)
+
+    options = command(edition, "target")
+    options.add_argument("label", help="the edition's name, such as 2026_05")
+    options.add_argument("--fact", metavar="FOLDER", help="keep the fact table in this folder under that name")
+    options.add_argument("--since", metavar="LABEL", help="compare it with this edition")
+
+    options = command(publish_changes, "source", "target")
+    options.add_argument("--since", metavar="FOLDER", help="holds the version that the feed has reached")
+
     options = command(stream, "source", "target")
     options.add_argument("name", choices=STREAMS)
     options.add_argument("--keep-running", action="store_true")
