@@ -1,134 +1,79 @@
-"""Okapi BM25 over one shard of a corpus, with the statistics of the whole corpus.
+"""Okapi BM25 of whole documents against one shard of a corpus, with the statistics of the whole corpus.
 
-Terms are lower-cased runs of letters and digits, known by a 40-bit hash. Document frequencies are kept per
-bucket of hashes, so that their table has a fixed size whatever the vocabulary.
+Terms are lower-cased runs of letters and digits, known by a 64-bit hash. Their weights are whole multiples of
+1 / ``WEIGHT_UNITS``, so a score does not depend on the order in which a matrix product adds them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boothplan.llm.batches import TextBytes, bounds_of, chunks, ranges, runs
+from boothplan.llm.batches import TextBytes, bounds_of, chunks, portions, ranges, runs
+from boothplan.llm.inverted_index import Postings
 
-BUCKETS = 1 << 18
 K1 = 1.2
 B = 0.75
-_COMMON_SHARE = 1 / 8
-# A term that this share of all pairs of a query and a row have in common is cheaper in a matrix product.
-_DENSE_PAIR_SHARE = 1 / 256
+WEIGHT_UNITS = 1024
+_SCORES_AT_ONCE = 1 << 19
+# The terms that most queries of a block have are cheaper in a matrix product than posting by posting.
+_DENSE_TERMS = 512
+# The postings of all other terms are fetched in blocks of this size, whose padding weighs nothing.
 _BLOCK = 8
-_TERM_BITS = 40
-_ROW_BITS = 63 - _TERM_BITS
+_BLOCKS_AT_ONCE = 1 << 11
 
 
-def _group_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts, followed by the number of values."""
-    is_bound = np.ones(len(values) + 1, bool)
-    is_bound[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(is_bound)
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and where each given value stands among them."""
+    encoded = pa.array(hashes).dictionary_encode()
+    order = np.argsort(encoded.dictionary.to_numpy())
+    return encoded.dictionary.to_numpy()[order], np.argsort(order).astype(np.int32)[encoded.indices.to_numpy()]
 
 
-class Terms:
-    """The terms of a batch of texts."""
+def count_terms(texts: pa.Array) -> tuple[np.ndarray, Postings]:
+    """The ascending terms of some texts, and their postings."""
 
-    def __init__(self, texts: pa.Array):
-        text = TextBytes(pc.ascii_lower(texts))
+    def uses(rows: slice) -> tuple[np.ndarray, np.ndarray]:
+        text = TextBytes(pc.ascii_lower(texts[rows]))
         starts, ends = runs(text.alphanumeric())
-        self.lengths = text.per_text(starts)
-        self._rows = text.text_of(starts)
-        self._hashes = (text.hashes(starts, ends) >> 64 - _TERM_BITS).view(np.int64)
+        return text.hashes(starts, ends).view(np.int64), rows.start + text.text_of(starts)
 
-    def occurrences(self) -> np.ndarray:
-        """Every use of a term, as the term's bits above the row's."""
-        return self._hashes << _ROW_BITS | self._rows
-
-    def buckets_by_text(self) -> np.ndarray:
-        """The buckets of each text's terms, once per text."""
-        pairs = self._rows * BUCKETS | self._hashes & BUCKETS - 1
-        pairs = np.sort(pairs.astype(np.min_scalar_type(len(self.lengths) * BUCKETS)))
-        return pairs[_group_bounds(pairs)[:-1]].astype(np.int64) & BUCKETS - 1
-
-    def min_hash_buckets(self) -> np.ndarray:
-        """The bucket of each text's smallest hash. The more terms two texts share, the likelier it is the same."""
-        smallest, has_terms = np.zeros(len(self.lengths), np.int64), self.lengths > 0
-        smallest[has_terms] = np.minimum.reduceat(self._hashes, bounds_of(self.lengths[has_terms])[:-1])
-        return smallest % BUCKETS
-
-
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """What BM25 needs to know of all documents."""
-
-    inverse_frequency: np.ndarray
-    mean_length: float
-
-    @classmethod
-    def of(cls, documents: int, terms: int, documents_with_term: np.ndarray) -> "CorpusStatistics":
-        """Robertson and Spärck Jones's weights. A term that half of the documents have weighs nothing."""
-        odds = (documents - documents_with_term + 0.5) / (documents_with_term + 0.5)
-        return cls(np.log(np.maximum(odds, 1)), max(terms, 1) / max(documents, 1))
-
-
-def _by_row(rows: np.ndarray, sizes: np.ndarray, row_count: int) -> tuple[np.ndarray, list[int]]:
-    """The numbers of the lists in which each row has a posting, row after row, and where each row's start."""
-    order = np.argsort(rows.astype(np.min_scalar_type(row_count)), kind="stable")
-    return np.arange(len(sizes)).repeat(sizes)[order], bounds_of(np.bincount(rows, minlength=row_count)).tolist()
-
-
-class _DenseLists:
-    """The postings of common terms, as one weight per term and row."""
-
-    def __init__(self, sizes: np.ndarray, rows: np.ndarray, weights: np.ndarray, row_count: int):
-        self._lists, self._row_bounds = _by_row(rows, sizes, row_count)
-        self._weights = np.zeros((len(sizes), row_count), np.float32)
-        self._weights[np.arange(len(sizes)).repeat(sizes), rows] = weights
-
-    def scores(self, seed: int) -> np.ndarray:
-        return self._weights.take(self._lists[self._row_bounds[seed] : self._row_bounds[seed + 1]], axis=0).sum(axis=0)
-
-
-class _BlockedLists:
-    """The postings of rarer terms, in blocks of one size that are fetched whole. Padding weighs nothing."""
-
-    def __init__(self, sizes: np.ndarray, rows: np.ndarray, weights: np.ndarray, row_count: int):
-        block_bounds = bounds_of(-(-sizes // _BLOCK))
-        self._blocks = np.zeros((block_bounds[-1], _BLOCK), [("row", np.int32), ("weight", np.float32)])
-        places, postings = ranges(block_bounds[:-1] * _BLOCK, sizes), self._blocks.ravel()
-        postings["row"][places], postings["weight"][places] = rows, weights
-        # Each row's blocks as ranges, prepared so far that a query only has to spell them out.
-        lists, self._row_bounds = _by_row(rows, sizes, row_count)
-        self._counts = np.diff(block_bounds)[lists]
-        self._running = bounds_of(self._counts)
-        self._shifts = block_bounds[lists] - self._running[:-1]
-
-    def scores(self, seed: int) -> np.ndarray:
-        start, end = self._row_bounds[seed : seed + 2]
-        blocks = self._shifts[start:end].repeat(self._counts[start:end])
-        found = self._blocks.take(blocks + np.arange(self._running[start], self._running[end]), axis=0).ravel()
-        return np.bincount(found["row"], found["weight"], len(self._row_bounds) - 1)
+    hashes, rows = np.hstack(list(map(uses, chunks(texts))))
+    terms, numbers = _numbered(hashes)
+    return terms, Postings.of(numbers, rows)
 
 
 @dataclass(frozen=True)
 class Queries:
-    """``count`` queries, inverted: the ascending ``terms``, how many queries have each, and which ones."""
+    """Queries over the ascending ``terms``: how many each has, and query after query where in ``terms`` they stand."""
 
     terms: np.ndarray
     sizes: np.ndarray
-    rows: np.ndarray
-    count: int
+    asked: np.ndarray
 
     @classmethod
-    def of(cls, distinct_terms: list[np.ndarray]) -> "Queries":
-        uses = np.sort(np.concatenate([terms << _ROW_BITS | row for row, terms in enumerate(distinct_terms)]))
-        bounds = _group_bounds(uses >> _ROW_BITS)
-        return cls(uses[bounds[:-1]] >> _ROW_BITS, np.diff(bounds), uses & (1 << _ROW_BITS) - 1, len(distinct_terms))
+    def of(cls, distinct_terms: pa.ChunkedArray | pa.Array) -> "Queries":
+        """From one list of ascending terms per query."""
+        terms, asked = _numbered(pc.list_flatten(distinct_terms).to_numpy())
+        return cls(terms, pc.list_value_length(distinct_terms).to_numpy(), asked)
+
+    @cached_property
+    def dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where the most asked terms stand, and a matrix that says which of them each query has."""
+        chosen = np.argsort(-np.bincount(self.asked), kind="stable")[:_DENSE_TERMS]
+        columns = np.full(len(self.terms), len(chosen))
+        columns[chosen] = np.arange(len(chosen))
+        asks = np.zeros((len(self.sizes), len(chosen) + 1), np.float32)
+        asks[np.arange(len(self.sizes)).repeat(self.sizes), columns[self.asked]] = 1
+        return chosen, asks[:, :-1].copy()
 
 
-class Postings(NamedTuple):
-    """The ascending ``terms`` of some texts, how many have each, which ones, and the term's weight in each of them."""
+class WeightedLists(NamedTuple):
+    """The ascending ``terms`` of a shard, how many rows have each, which ones, and the term's weight in each."""
 
     terms: np.ndarray
     sizes: np.ndarray
@@ -136,69 +81,69 @@ class Postings(NamedTuple):
     weights: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, statistics: CorpusStatistics) -> "Postings":
-        """Terms that weigh nothing are left out."""
-        parts = [(rows.start, Terms(texts[rows])) for rows in chunks(texts)]
-        occurrences = np.sort(np.concatenate([first_row + terms.occurrences() for first_row, terms in parts]))
-        posting_bounds = _group_bounds(occurrences)
-        postings, counts = occurrences[posting_bounds[:-1]], np.diff(posting_bounds)
-        list_bounds = _group_bounds(postings >> _ROW_BITS)
-        terms = postings[list_bounds[:-1]] >> _ROW_BITS
-        rarities = statistics.inverse_frequency[terms & BUCKETS - 1]
-        damping = K1 * (1 - B + B * np.concatenate([part.lengths for _, part in parts]) / statistics.mean_length)
-        weighs = rarities > 0
-        sizes = np.diff(list_bounds)[weighs]
-        places = ranges(list_bounds[:-1][weighs], sizes)
-        rows, uses = postings[places] & (1 << _ROW_BITS) - 1, counts[places]
-        weights = (rarities[weighs] * (K1 + 1)).repeat(sizes) * uses / (uses + damping[rows])
-        return cls(terms[weighs], sizes, rows, weights)
-
-    def among(self, is_kept: np.ndarray) -> "Postings":
-        """The postings of the marked rows, which are numbered anew."""
-        stays = is_kept[self.rows]
-        sizes = np.diff(bounds_of(stays)[bounds_of(self.sizes)])
-        rows = bounds_of(is_kept)[self.rows[stays]]
-        return Postings(self.terms[sizes > 0], sizes[sizes > 0], rows, self.weights[stays])
-
-    def terms_by_row(self, row_count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The terms of one row after the other, and how many each row has."""
-        return self.terms.repeat(self.sizes)[np.argsort(self.rows)], np.bincount(self.rows, minlength=row_count)
-
-    def scores(self, queries: Queries, row_count: int) -> np.ndarray:
-        """The score of every row for every query, summed in double and returned in single precision."""
-        held = np.searchsorted(self.terms, queries.terms)
-        asked = np.flatnonzero(np.append(self.terms, -1)[held] == queries.terms)
-        query_starts, askers = bounds_of(queries.sizes)[asked], queries.sizes[asked]
-        starts, sizes = bounds_of(self.sizes)[held[asked]], self.sizes[held[asked]]
-        dense = askers * sizes > queries.count * row_count * _DENSE_PAIR_SHARE
-
-        lists, places = np.arange(dense.sum()), ranges(starts[dense], sizes[dense])
-        asks, weights = np.zeros((queries.count, len(lists))), np.zeros((len(lists), row_count))
-        asks[queries.rows[ranges(query_starts[dense], askers[dense])], lists.repeat(askers[dense])] = 1
-        weights[lists.repeat(sizes[dense]), self.rows[places]] = self.weights[places]
-        scores = asks @ weights
-
-        askers = askers[~dense]
-        sizes = sizes[~dense].repeat(askers)
-        places = ranges(starts[~dense].repeat(askers), sizes)
-        cells = (queries.rows[ranges(query_starts[~dense], askers)] * row_count).repeat(sizes) + self.rows[places]
-        scores += np.bincount(cells, self.weights[places], scores.size).reshape(scores.shape)
-        return scores.astype(np.float32)
-
-
-class ShardIndex:
-    """An inverted index of one shard, queried with whole documents of that shard."""
-
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics):
-        _, sizes, rows, weights = Postings.of(texts, statistics)
-
-        def lists(chosen: np.ndarray) -> tuple:
-            places = ranges(bounds_of(sizes)[:-1][chosen], sizes[chosen])
-            return sizes[chosen], rows[places], weights[places], len(texts)
-
-        is_common = sizes > len(texts) * _COMMON_SHARE
-        self._common, self._rare = _DenseLists(*lists(is_common)), _BlockedLists(*lists(~is_common & (sizes > 1)))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of every other row for the query made of all distinct terms of row ``seed``."""
-        return self._common.scores(seed) + self._rare.scores(seed)
+    def of(
+        cls, terms: np.ndarray, postings: Postings, holders: np.ndarray, documents: int, mean_length: float
+    ) -> "WeightedLists":
+        """Robertson and Spärck Jones's weights, for terms of which each has so many ``holders`` in the corpus.
+
+        A term that half of the documents have weighs nothing, and one that a single document has leads to no other.
+        Neither gets a list.
+        """
+        links = (holders > 1) & (2 * holders < documents)
+        rarities = np.log((documents - holders[links] + 0.5) / (holders[links] + 0.5))
+        dampings = K1 * (1 - B + B * np.bincount(postings.rows, postings.counts) / mean_length)
+        sizes, kept = postings.sizes[links], links.repeat(postings.sizes)
+        rows, counts = postings.rows[kept], postings.counts[kept]
+        weights = (WEIGHT_UNITS * (K1 + 1) * rarities).repeat(sizes) * counts / (counts + dampings[rows])
+        return cls(terms[links], sizes, rows, np.rint(weights).astype(np.int32))
+
+    def _postings_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the postings of some rows lie, and for each the place of its row among the given ones."""
+        places = np.full(max(rows.max(), self.rows.max(initial=0)) + np.int64(1), -1, np.int32)
+        places[rows] = np.arange(len(rows))
+        of_postings = places.take(self.rows)
+        found = np.flatnonzero(of_postings >= 0)
+        return found, of_postings[found]
+
+    def among(self, rows: np.ndarray) -> "WeightedLists":
+        """The lists of some rows alone, which are numbered anew in the given order."""
+        found, new_rows = self._postings_of(rows)
+        sizes = np.diff(np.searchsorted(found, bounds_of(self.sizes)))
+        return WeightedLists(self.terms[sizes > 0], sizes[sizes > 0], new_rows, self.weights[found])
+
+    def terms_of(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending terms of one given row after the other, and how many each has."""
+        found, owners = self._postings_of(rows)
+        terms = self.terms[np.searchsorted(bounds_of(self.sizes), found, "right") - 1]
+        return terms[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(rows))
+
+    def scores(self, queries: Queries, row_count: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """The score of every row for every query, as one matrix for each of some slices of the queries."""
+        places = np.searchsorted(queries.terms, self.terms)
+        held = np.flatnonzero(np.append(queries.terms, 0)[places] == self.terms)
+        starts, sizes = np.zeros((2, len(queries.terms) + 1), np.int64)
+        starts[places[held]], sizes[places[held]] = bounds_of(self.sizes)[held], self.sizes[held]
+
+        dense, asks = queries.dense
+        dense_weights, postings = np.zeros((len(dense), row_count), np.float32), ranges(starts[dense], sizes[dense])
+        dense_weights[np.arange(len(dense)).repeat(sizes[dense]), self.rows[postings]] = self.weights[postings]
+        sizes[dense] = 0
+
+        block_bounds = bounds_of(-(-sizes // _BLOCK))
+        rows, weights = (np.zeros((block_bounds[-1], _BLOCK), kind) for kind in (np.int32, np.float32))
+        slots, postings = ranges(block_bounds[:-1] * _BLOCK, sizes), ranges(starts, sizes)
+        rows.ravel()[slots], weights.ravel()[slots] = self.rows[postings], self.weights[postings]
+        block_ranges = np.column_stack([block_bounds[:-1], np.diff(block_bounds)]).astype(np.int32)
+
+        query_bounds = bounds_of(queries.sizes)
+        for some in portions(np.full(len(queries.sizes), row_count), _SCORES_AT_ONCE):
+            scores = asks[some] @ dense_weights
+            asked = queries.asked[query_bounds[some.start] : query_bounds[some.stop]]
+            first_blocks, counts = block_ranges.take(asked, axis=0).T
+            first_cells = np.arange(0, scores.size, row_count).repeat(queries.sizes[some])
+            for part in portions(counts, _BLOCKS_AT_ONCE):
+                blocks = ranges(first_blocks[part], counts[part])
+                cells = first_cells[part].repeat(_BLOCK * counts[part])
+                cells += rows.take(blocks, axis=0).ravel()
+                np.add.at(scores.ravel(), cells, weights.take(blocks, axis=0).ravel())
+            yield some, scores

@@ -42,7 +42,7 @@ def shards_of(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[p
 def store_shards(shards: DataFrame, purpose: str) -> DataFrame:
     """Write a table with one row per shard to the shared folder, such that readers hold only a few at a time."""
     path = new_folder(shards.sparkSession, purpose)
-    shards.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    shards.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
     return shards.sparkSession.read.schema(shards.schema).parquet(path)
 
 
@@ -63,7 +63,7 @@ def from_narrow_bytes(stored: pa.BinaryScalar, count: int) -> np.ndarray:
 
 
 class Postings(NamedTuple):
-    """One list per term, end to end: their ``sizes``, the ascending ``rows`` of each, and the term's ``counts`` there."""
+    """One list per term, end to end: their ``sizes``, each one's ascending ``rows``, and the term's ``counts``."""
 
     sizes: np.ndarray
     rows: np.ndarray
@@ -81,9 +81,11 @@ class Postings(NamedTuple):
     def read(cls, shard: dict[str, pa.Scalar]) -> "Postings":
         """The postings of a stored shard."""
         sizes = shard["sizes"].values.to_numpy().astype(np.int64)
-        return cls(sizes, *(from_narrow_bytes(shard[name], sizes.sum()) for name in ("rows", "counts")))
+        gaps, counts = (from_narrow_bytes(shard[name], sizes.sum()) for name in ("rows", "counts"))
+        return cls(sizes, gaps.cumsum(dtype=np.uint16), counts)
 
     def columns(self) -> dict[str, list]:
-        """The columns ``POSTINGS`` of a stored shard."""
+        """The columns ``POSTINGS`` of a stored shard. Rows are kept as gaps, which wrap around and compress well."""
+        gaps = np.diff(self.rows.astype(np.uint16), prepend=np.uint16(0))
         sizes = self.sizes.astype(np.int32)
-        return {"sizes": [sizes], "rows": [narrow_bytes(self.rows)], "counts": [narrow_bytes(self.counts)]}
+        return {"sizes": [sizes], "rows": [narrow_bytes(gaps)], "counts": [narrow_bytes(self.counts)]}

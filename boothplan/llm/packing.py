@@ -2,244 +2,215 @@
 
 After Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization" (2023).
 
-1. One pass counts BM25's statistics over all documents, and the bytes per MinHash bucket.
-2. One shuffle deals the documents into index shards of even size. Documents of one bucket, which share
-   vocabulary, lie side by side, and a bucket larger than a shard is spread over several.
-3. Each shard builds its inverted index. The document that opens a window is its seed, and its best unused
-   neighbours in the whole corpus fill the rest. The one that overflows is cut, and seeds the next window with
-   what remains.
-4. So that one pass over the shards serves many seeds, many such chains of windows grow side by side, in turns.
-   A corpus of one shard needs no passes, and is one chain.
+1. One pass tokenises the documents and indexes them in shards, where they are read. Spark adds up the shards' term
+   counts, so that BM25 weighs every term by its exact frequency in the whole corpus.
+2. The unused documents are a table. Each in its turn is the seed that opens a window, and its best unused neighbours
+   in the whole corpus fill the rest. The one that overflows is cut: as much of it as makes whole windows follows at
+   once, and its tail stays unused.
+3. One search of the shards serves a bounded block of seeds, whose windows one task then fills. A seed whose hits
+   have all been taken by earlier ones waits for the next block, so no limit ever costs it a better neighbour.
+4. The stored ids are cut into pieces where they lie.
 
 Every seed is scored against every unused document, so the work grows with the square of the corpus.
 """
 
-from collections import deque
+import logging
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boothplan.llm.batches import as_matrix, bounds_of, chunks, lists_of, matrix_rows, over_texts, ranges, slices_of
-from boothplan.llm.bm25 import BUCKETS, CorpusStatistics, Postings, ShardIndex, Terms
+from boothplan.llm.batches import bounds_of, ranges, slices_of
+from boothplan.llm.bm25 import count_terms
 from boothplan.llm.byte_bpe import BatchEncoder
-from boothplan.llm.retrieval import POSTINGS, CorpusIndex, stored_postings
+from boothplan.llm.inverted_index import (
+    POSTINGS,
+    SHARD_BYTES,
+    each_shard,
+    from_narrow_bytes,
+    narrow_bytes,
+    shards_of,
+    store_shards,
+)
+from boothplan.llm.retrieval import CorpusIndex, Rankings, SeedBlock, beside_shards, listed_columns
 from boothplan.llm.texts import text_or_empty
-from boothplan.scratch import materialize
-from boothplan.session import expose_package, shuffle_partitions
+from boothplan.operators.ranking import with_row_number
+from boothplan.operators.small import frame_of
+from boothplan.scratch import materialize, new_folder
+from boothplan.session import expose_package, shuffles_released
+
+log = logging.getLogger(__name__)
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
-_LOADS = f"load long, doc_ids array<long>, lengths array<long>, token_ids binary, {POSTINGS}"
-_TALLIES = 4
-_BLOCKS = 64
-# What a document weighs besides its text, which bounds the rows of a shard of very short ones.
-_ROW_BYTES = 256
-_SEQUENCE_BITS = 32
-# Each chain ends in a window that is half empty on average. At this length, that wastes about 1 % of the room.
-_CHAIN_WINDOWS = 64
-# These bound what one pass returns, not what a seed can reach: one whose hits run out searches again.
-_PASS_SEEDS = 4096
-_PASS_HITS = 1 << 21
-_FIRST_DEPTH = 64
-
-
-def _tally_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's four counts per bucket, in blocks of buckets."""
-    tallies = np.zeros((_TALLIES, BUCKETS), np.int64)
-    with_term, documents, lengths, sizes = tallies
-    for texts in (batch["text"][rows] for batch in batches for rows in chunks(batch["text"])):
-        terms = Terms(texts)
-        homes = terms.min_hash_buckets()
-        np.add.at(with_term, terms.buckets_by_text(), 1)
-        np.add.at(documents, homes, 1)
-        np.add.at(lengths, homes, terms.lengths)
-        np.add.at(sizes, homes, pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
-    yield pa.record_batch({"block": np.arange(_BLOCKS), "tallies": matrix_rows(tallies.T.reshape(_BLOCKS, -1))})
-
-
-def _add_blocks(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(batch["tallies"].flatten().to_numpy().reshape(len(batch), -1).sum(axis=0) for batch in batches)
-    yield pa.record_batch({"block": [key[0].as_py()], "tallies": [total]})
-
-
-def corpus_statistics(docs: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
-    """BM25's statistics, and the bytes of the documents at home in each of the fixed number of buckets."""
-    expose_package(docs.sparkSession)
-    schema = "block long, tallies array<long>"
-    partial = docs.select(text_or_empty().alias("text")).mapInArrow(_tally_buckets, schema)
-    blocks = partial.groupBy("block").applyInArrow(_add_blocks, schema).toArrow()
-    tallies = np.zeros((_BLOCKS, _TALLIES * BUCKETS // _BLOCKS), np.int64)
-    tallies[blocks["block"].to_numpy()] = as_matrix(blocks["tallies"], tallies.shape[1])
-    with_term, documents, lengths, sizes = tallies.reshape(BUCKETS, _TALLIES).T
-    return CorpusStatistics.of(documents.sum(), lengths.sum(), with_term), sizes
-
-
-def _place(docs: DataFrame, bucket_bytes: np.ndarray) -> Column:
-    """Where a document falls if all buckets are laid end to end, and its own is filled in hash order."""
-    bounds = docs.sparkSession.sparkContext.broadcast(bounds_of(bucket_bytes))
-
-    def home_range(texts: pa.Array) -> pa.Array:
-        homes = Terms(texts).min_hash_buckets()
-        return pa.StructArray.from_arrays([bounds.value[homes], bounds.value[homes + 1]], ["start", "end"])
-
-    home = over_texts(home_range, "start long, end long", "text")
-    return home["start"] + F.pmod(F.xxhash64("doc_id", "text"), home["end"] - home["start"])
-
-
-def fill_windows(index: ShardIndex, lengths: list[int], window: int) -> list[int]:
-    """The rows of a shard in the order in which they fill windows. Equal scores go to the earlier row."""
-    order, used, room = [], np.zeros(len(lengths), bool), 0
-    while len(order) < len(lengths):
-        if room == 0:
-            order.append(int(used.argmin()))
-            used[order[-1]] = True
-            room -= lengths[order[-1]]
-        else:
-            scores = np.where(used, -1, index.scores(order[-1]))
-            while room > 0 and len(order) < len(lengths):
-                best = int(scores.argmax())
-                order.append(best)
-                used[best], scores[best] = True, -1
-                room -= lengths[best]
-        room %= window
-    return order
-
-
-def grow_chains(index: CorpusIndex, count: int, window: int) -> list[list[int]]:
-    """All documents in ``count`` chains. Each fills a window in its turn, with the best that are unused by then."""
-    chains, seeds, rooms = [[] for _ in range(count)], [0] * count, [0] * count
-    unused, turns, depth = np.ones(len(index.lengths), bool), deque(range(count)), _FIRST_DEPTH
-    openers = (number for number in range(len(unused)) if unused[number])
-
-    def fills(chain: int, number: int) -> bool:
-        chains[chain].append(number)
-        unused[number] = False
-        room = rooms[chain] - int(index.lengths[number])
-        rooms[chain] = room % window
-        return room <= 0
-
-    while True:
-        due = [turns.popleft() for _ in range(min(count, _PASS_SEEDS))]
-        turns.extend(due)
-        for chain in due:
-            while rooms[chain] == 0 and (opener := next(openers, None)) is not None:
-                fills(chain, opener)
-                seeds[chain] = opener
-        if not unused.any():
-            return chains
-        unfilled = len(due)
-        for chain, ranked in zip(due, index.search([seeds[chain] for chain in due], unused, depth)):
-            if any(fills(chain, number) for number in ranked[unused[ranked]].tolist()):
-                seeds[chain] = chains[chain][-1]
-                unfilled -= 1
-        if 8 * unfilled > len(due):
-            depth = min(4 * depth, _PASS_HITS // len(due))
-
-
-def _lay_out(chains: list[list[int]], lengths: np.ndarray, window: int) -> np.ndarray:
-    """For each document, the sequence in which it starts and its offset there. A chain's documents lie end to end."""
-    layout = np.zeros((len(lengths), 2), np.int64)
-    for number, chain in enumerate(chains):
-        starts = bounds_of(lengths[chain])[:-1]
-        layout[chain] = np.column_stack([(number << _SEQUENCE_BITS) + starts // window, starts % window])
-    return layout
-
-
-def _cut_into_pieces(
-    doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray, layout: np.ndarray, window: int
-) -> pa.RecordBatch:
-    """Put the documents, whose ``ids`` lie end to end, where ``layout`` says, and cut wherever a window ends."""
-    sequences, offsets = layout.T
-    counts = (offsets + lengths - 1) // window + 1
-    rows, steps = np.arange(len(lengths)).repeat(counts), ranges(np.zeros_like(counts), counts)
-    starts = np.maximum(steps * window - offsets[rows], 0)
-    cuts = np.append(bounds_of(lengths)[rows] + starts, len(ids))
+BLOCK_SEEDS = 1 << 13
+BLOCK_HITS = 1 << 21
+
+_SHARD = f"""doc_ids array<long>, text_hashes array<long>, token_counts array<long>, term_counts array<long>,
+    term_uses long, token_ids binary, terms array<long>, {POSTINGS}"""
+# A run of a document's ids that starts where ``rest`` of them are left. All sequences end to end give its position.
+_RUNS = "number long, rest long, length long, is_seed boolean, position long"
+
+
+def _count_shards(docs: DataFrame, tokenizer_path: str | Path, end_id: int, shard_bytes: int) -> DataFrame:
+    """The documents' ids and term counts, shard by shard."""
+    encoder = docs.sparkSession.sparkContext.broadcast(BatchEncoder(Path(tokenizer_path).read_text("utf-8")))
+
+    def count(shard: pa.RecordBatch) -> pa.RecordBatch:
+        ids, (terms, postings) = encoder.value.encode(shard["text"]), count_terms(shard["text"])
+        end = np.array([end_id], np.min_scalar_type(end_id))
+        columns = {
+            "doc_ids": pa.ListArray.from_arrays([0, len(shard)], shard["doc_id"]),
+            "text_hashes": [shard["text_hash"].to_numpy()],
+            "token_counts": [np.array(list(map(len, ids))) + 1],
+            "term_counts": [np.bincount(postings.rows, minlength=len(shard))],
+            "term_uses": [postings.counts.sum()],
+            "token_ids": [narrow_bytes(np.concatenate([part for document in ids for part in (document, end)]))],
+            "terms": [terms],
+        }
+        return pa.record_batch(columns | postings.columns())
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    hashed = texts.withColumn("text_hash", F.xxhash64("text"))
+    shards = hashed.mapInArrow(lambda batches: map(count, shards_of(batches, shard_bytes)), _SHARD)
+    stored = store_shards(shards.withColumn("shard", F.monotonically_increasing_id()), "packing-shards")
+    encoder.destroy()
+    return stored
+
+
+def _numbered_documents(shards: DataFrame) -> DataFrame:
+    """The pool of all documents, numbered from 0 by id with null last."""
+    zipped = F.arrays_zip("doc_ids", "text_hashes", "token_counts", "term_counts")
+    rows = shards.select("shard", F.posexplode(zipped).alias("row", "document")).select("shard", "row", "document.*")
+    numbered = with_row_number(rows, [], [F.asc_nulls_last("doc_ids"), "text_hashes", "shard", "row"], "place")
+    columns = ("shard", "row", "place - 1 AS number", "token_counts AS rest", "term_counts AS term_count")
+    return materialize(numbered.selectExpr(*columns), "documents")
+
+
+def fill_windows(
+    seeds: np.ndarray, rankings: np.ndarray, rests: np.ndarray, window: int, is_exhaustive: bool
+) -> Iterator[tuple[int, int, int, bool]]:
+    """The runs that fill the seeds' windows in turn: document, its rest before the run, length, and whether it seeds.
+
+    Documents are places in ``rests``, which is used up. A seed whose ranking cannot fill its window is passed over,
+    unless the rankings are exhaustive and there is thus nothing left to fill it with.
+    """
+    for seed, ranked in zip(seeds.tolist(), rankings):
+        if not (own := int(rests[seed])):
+            continue
+        room, unused = -own % window, ranked[(rests[ranked] > 0) & (ranked != seed)]
+        needed = int(np.searchsorted(rests[unused].cumsum(), room)) + 1 if room else 0
+        if needed > len(unused) and not is_exhaustive:
+            continue
+        rests[seed] = 0
+        yield seed, own, own, True
+        for neighbour in unused[:needed].tolist():
+            rest = int(rests[neighbour])
+            rests[neighbour] = tail = max(rest - room, 0) % window
+            room -= rest
+            yield neighbour, rest, rest - tail, False
+
+
+def _runs_of_block(block: SeedBlock, found: Rankings, window: int, is_exhaustive: bool, start: int) -> pa.RecordBatch:
+    numbers, firsts = np.unique(np.concatenate([block.numbers, found.numbers]), return_index=True)
+    rests = np.concatenate([block.rests, found.rests])[firsts]
+    best_first = Rankings.numbers_in(np.sort(found.hits)[:, ::-1], block.numbers)
+    places = (np.searchsorted(numbers, some) for some in (block.numbers, best_first))
+    runs = np.fromiter(fill_windows(*places, rests, window, is_exhaustive), np.dtype((np.int64, 4)))
+    documents, rests, lengths, is_seed = runs.T
+    columns = [numbers[documents], rests, lengths, is_seed > 0, start + bounds_of(lengths)[:-1]]
+    return pa.record_batch(columns, ["number", "rest", "length", "is_seed", "position"])
+
+
+def _lay_out(
+    index: CorpusIndex, pool: DataFrame, pool_size: int, window: int, block_seeds: int, block_hits: int
+) -> DataFrame:
+    """The runs of all documents. Where seeds had to wait, the next block has fewer of them and longer rankings."""
+    spark = pool.sparkSession
+    folder, position, seed_count, block_no = new_folder(spark, "packing-runs"), 0, block_seeds, 0
+    while pool_size:
+        block = spark.sparkContext.broadcast(index.first_seeds(pool, seed_count))
+        asked = len(block.value.numbers)
+        depth = min(max(block_hits, window, asked) // asked, pool_size)
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = Rankings.merged(batches, block.value.numbers)
+            yield _runs_of_block(block.value, found, window, depth == pool_size, position)
+
+        block_no += 1
+        index.search(block, pool, pool_size, depth).mapInArrow(fill, _RUNS).write.parquet(f"{folder}/block={block_no}")
+        block.destroy()
+        runs = spark.read.schema(_RUNS).parquet(f"{folder}/block={block_no}")
+        opened, used_up, tokens = runs.selectExpr("count_if(is_seed)", "count_if(rest = length)", "sum(length)").first()
+        pool_size, position = pool_size - used_up, position + (tokens or 0)
+        seed_count = min(max(opened * 3 // 2, opened + 1, asked // 4), block_seeds)
+        log.info("%d of %d seeds opened a window; %d documents are unused", opened, asked, pool_size)
+        if pool_size:
+            taken = F.broadcast(runs.groupBy("number").agg(F.sum("length").alias("taken")))
+            left = pool.join(taken, "number", "left").withColumn("rest", F.col("rest") - F.zeroifnull("taken"))
+            pool = materialize(left.where("rest > 0").drop("taken"), "unused")
+    return spark.read.schema(_RUNS).parquet(folder)
+
+
+def _cut_into_pieces(shard: dict[str, pa.Scalar], window: int) -> pa.RecordBatch:
+    """Cut a shard's runs wherever a window ends. By row and position, they cover its ids without a gap."""
+    listed = np.array(listed_columns(shard))
+    lengths, positions, rows = listed[:, np.lexsort(listed)]
+    counts = (positions + lengths - 1) // window - positions // window + 1
+    runs, sequences = np.arange(len(rows)).repeat(counts), ranges(positions // window, counts)
+    firsts = np.maximum(sequences * window, positions[runs])
+    sizes = np.minimum((sequences + 1) * window, (positions + lengths)[runs]) - firsts
+    tokens, owners = shard["token_counts"].values.to_numpy(), rows[runs]
+    ids = from_narrow_bytes(shard["token_ids"], lengths.sum()).astype("<u4")
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(rows),
-            "start": starts,
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[rows],
-            "sequence_id": sequences[rows] + steps,
-            "offset": (offsets[rows] + starts) % window,
-            "token_ids": slices_of(ids, 4 * cuts, pa.binary()),
+            "doc_id": shard["doc_ids"].values.take(owners),
+            "start": bounds_of(sizes)[:-1] - bounds_of(tokens)[owners],
+            "length": sizes,
+            "doc_tokens": tokens[owners],
+            "sequence_id": sequences,
+            "offset": firsts % window,
+            "token_ids": slices_of(ids, 4 * bounds_of(sizes), pa.binary()),
         }
     )
 
 
-def _loads(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """A shard in one batch. Only masses of rows equal in id and text, which no hash can spread, make several."""
-    held, size = [], 0
-    for batch in batches:
-        if size >= max_bytes:
-            yield pa.concat_batches(held)
-            held, size = [], 0
-        held.append(batch)
-        size += batch.nbytes + _ROW_BYTES * batch.num_rows
-    yield pa.concat_batches(held)
-
-
 def pack_by_retrieval(
-    docs: DataFrame, tokenizer_path: str | Path, window: int = 1024, end_id: int = 0, shard_bytes: int = 4 << 20
+    docs: DataFrame,
+    tokenizer_path: str | Path,
+    window: int = 1024,
+    end_id: int = 0,
+    shard_bytes: int = SHARD_BYTES,
+    block_seeds: int = BLOCK_SEEDS,
+    block_hits: int = BLOCK_HITS,
 ) -> DataFrame:
     """Pack every document's ids, followed by ``end_id``, into sequences of ``window`` ids.
 
     Returns one row per piece of a document: ``doc_id``, ``start`` and ``length`` within its ``doc_tokens`` ids,
-    ``sequence_id``, ``offset`` within the sequence, and ``token_ids`` as little-endian 32-bit numbers. Only the
-    last sequence of each chain is not full. Seeds search all shards, so ``shard_bytes`` bounds a task's memory and
-    not their reach. The order is settled in the calling process, which holds a few numbers per document.
-
-    A null or empty text is the end id alone, and a long one fills many sequences. Ties go to the smaller id,
-    which is also what a seed without any neighbour gets. A repeated row is packed again, and since copies are
-    each other's best neighbours they should be removed first. Null ids stay null; no documents give no pieces;
-    other columns are ignored. The result does not depend on how the input is partitioned.
+    ``sequence_id`` from 0, ``offset`` within the sequence, and ``token_ids`` as little-endian 32-bit numbers. Only the
+    last sequence is not full. ``shard_bytes`` bounds a task's memory and changes no result. A search takes at most
+    ``block_seeds`` seeds and returns at most ``block_hits`` hits, which can delay a seed but not limit its reach.
+
+    A null or empty text is the end id alone, and a long one fills many sequences. Seeds go by id, null last. Ties go
+    to a document near the seed in that order, which is also what a seed without any neighbour gets. A repeated row
+    is packed again, and since copies are each other's best neighbours they should be removed first. No documents
+    give no pieces, and other columns are ignored. The result does not depend on how the input is partitioned.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    statistics, bucket_bytes = corpus_statistics(docs)
-    shared = spark.sparkContext.broadcast((statistics, BatchEncoder(Path(tokenizer_path).read_text("utf-8"))))
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-        for load in _loads(batches, 4 * shard_bytes):
-            load = load.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            ids = [np.append(document, np.uint32(end_id)) for document in shared.value[1].encode(load["text"])]
-            yield load, np.array(list(map(len, ids))), np.concatenate(ids, dtype="<u4")
-
-    def pack_only_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ((load, lengths, ids),) = encoded(batches)
-        chain = fill_windows(ShardIndex(load["text"], shared.value[0]), lengths.tolist(), window)
-        yield _cut_into_pieces(load["doc_id"], lengths, ids, _lay_out([chain], lengths, window), window)
-
-    def index_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, (load, lengths, ids) in enumerate(encoded(batches), key[0].as_py() << _SEQUENCE_BITS):
-            doc_ids = lists_of(load["doc_id"], np.array([len(load)]))
-            columns = {"load": [number], "doc_ids": doc_ids, "lengths": [lengths], "token_ids": [ids.tobytes()]}
-            yield pa.record_batch(columns | stored_postings(Postings.of(load["text"], shared.value[0])))
-
-    total = int(bucket_bytes.sum())
-    shards, tasks = total // shard_bytes + 1, shuffle_partitions(spark)
-    dealt = docs.withColumn("shard", F.floor(_place(docs, bucket_bytes) / (total // shards + 1)).cast("int"))
-    by_shard = dealt.repartitionById(tasks, "shard").groupBy("shard")
-    if shards == 1:
-        return by_shard.applyInArrow(pack_only_shard, PIECES)
-
-    loads = materialize(by_shard.applyInArrow(index_shard, _LOADS), "packing-index")
-    index = CorpusIndex(loads)
-    chains = grow_chains(index, max(shards, int(index.lengths.sum()) // (window * _CHAIN_WINDOWS)), window)
-    numbers, layout = index.numbers, spark.sparkContext.broadcast(_lay_out(chains, index.lengths, window))
-
-    def cut_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for load, doc_ids, lengths, ids in (row for batch in batches for row in zip(*batch.columns)):
-            ids, places = np.frombuffer(ids.as_py(), "<u4"), layout.value[numbers.value[load.as_py()]]
-            yield _cut_into_pieces(doc_ids.values, lengths.values.to_numpy(), ids, places, window)
-
-    pieces = loads.select("load", "doc_ids", "lengths", "token_ids").mapInArrow(cut_loads, PIECES)
-    chain = F.shiftright("sequence_id", _SEQUENCE_BITS).cast("int")
-    return pieces.repartitionById(tasks, chain).sortWithinPartitions("sequence_id", "offset")
+    expose_package(spark)
+    with shuffles_released(spark):
+        shards = _count_shards(docs, tokenizer_path, end_id, shard_bytes)
+        count, term_uses = shards.selectExpr("sum(size(doc_ids))", "sum(term_uses)").first()
+        if not count:
+            return frame_of(spark, [], PIECES)
+        documents, index = _numbered_documents(shards), CorpusIndex(shards, count, max(term_uses, 1) / count)
+        runs = _lay_out(index, documents, count, window, block_seeds, block_hits)
+    homes = documents.select("number", "shard", "row").hint("merge")
+    placed = runs.join(homes, "number").select("shard", "length", "position", "row")
+    cuts = beside_shards(shards.select("shard", "doc_ids", "token_counts", "token_ids"), placed, runs.count())
+    return cuts.mapInArrow(lambda batches: (_cut_into_pieces(shard, window) for shard in each_shard(batches)), PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

@@ -1,96 +1,185 @@
-"""Exact BM25 search over all shards of a stored index, a block of seeds at a time.
+"""Exact BM25 search for whole documents over all shards of a stored index, a bounded block of seeds at a time.
 
-Documents are known by numbers from 0. A hit is one integer, the bits of the score above the inverted number, so that
-the largest hit is the best document and equal scores go to the smaller number.
+Documents are known by numbers from 0. A hit is one integer: the score above the bits in which the document's number
+agrees with the seed's. The largest hit is thus the best document, and equal scores go to the number that is nearest
+to the seed's own by exclusive or. Were it the smallest number, all copies of a text would ask for the same few.
 """
 
+import math
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from boothplan.llm.batches import lists_of
+from boothplan.llm.bm25 import Queries, WeightedLists
+from boothplan.llm.inverted_index import POSTINGS, Postings, each_shard, from_narrow_bytes, narrow_bytes, store_shards
+from boothplan.operators.joins import partitioned
+from boothplan.operators.small import MAX_BROADCAST_BYTES
+
+_NUMBER_BITS = 36
+_NUMBER_MASK = (1 << _NUMBER_BITS) - 1
+# Only texts that share ten thousand rare terms score higher. They count as equally good.
+_MAX_SCORE = np.float32((1 << 63 - _NUMBER_BITS) - 8)
+_NO_HIT = -1
+_BLOCK_TERMS = 1 << 22
+_DOCUMENTS_PER_TASK = 1 << 22
+_RANKINGS_PER_MERGE = 16
+_RANKINGS = "hits binary, numbers binary, rests binary"
 
-from boothplan.llm.batches import as_matrix, bounds_of, lists_of, matrix_rows
-from boothplan.llm.bm25 import Postings, Queries
 
-POSTINGS = "terms binary, sizes binary, rows binary, weights binary"
-_POSTING_TYPES = ("<i8", "<i4", "<i4", "<f4")
-_HITS = "block long, hits array<long>"
-_NO_HIT = -1
-_LAST_NUMBER = (1 << 32) - 1
-_BLOCK_SEEDS = 256
+def beside_shards(shards: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
+    """Give each shard its part of at most ``row_count`` rows of numbers, as the list ``listed``. Others drop out."""
+    lists = rows.groupBy("shard").agg(F.collect_list(F.struct(*rows.drop("shard").columns)).alias("listed"))
+    is_small = 8 * (len(rows.columns) - 1) * row_count <= MAX_BROADCAST_BYTES
+    return shards.join(F.broadcast(lists) if is_small else partitioned(lists), "shard")
+
+
+def listed_columns(shard: dict[str, pa.Scalar]) -> list[np.ndarray]:
+    """The columns of the rows that :func:`beside_shards` gave a shard."""
+    return [column.to_numpy() for column in shard["listed"].values.flatten()]
+
+
+class SeedBlock(NamedTuple):
+    """The ascending ``numbers`` of some seeds, the tokens that each has left, and their terms."""
+
+    numbers: np.ndarray
+    rests: np.ndarray
+    queries: Queries
+
+
+class Rankings(NamedTuple):
+    """A row of ``hits`` per seed, and for the documents among them their ascending ``numbers`` and their ``rests``."""
+
+    hits: np.ndarray
+    numbers: np.ndarray
+    rests: np.ndarray
+
+    @classmethod
+    def of(cls, seeds: np.ndarray, hits: np.ndarray, numbers: np.ndarray, rests: np.ndarray) -> "Rankings":
+        """Forget the documents that are not among the hits."""
+        found = np.sort(cls.numbers_in(hits, seeds), axis=None)
+        kept = np.flatnonzero(found.take(np.searchsorted(found, numbers), mode="clip") == numbers)
+        kept = kept[np.argsort(numbers[kept])]
+        return cls(hits, numbers[kept], rests[kept])
 
+    @staticmethod
+    def numbers_in(hits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """The document of each hit."""
+        return ~(hits ^ seeds[:, None]) & _NUMBER_MASK
 
-def stored_postings(postings: Postings) -> dict[str, list[bytes]]:
-    """The columns ``POSTINGS`` of one row."""
-    return {name: [part.astype(kind).tobytes()] for name, part, kind in zip(Postings._fields, postings, _POSTING_TYPES)}
+    @classmethod
+    def merged(cls, batches: Iterator[pa.RecordBatch], seeds: np.ndarray) -> "Rankings":
+        """The best of the stored rankings of different shards. No more than two are held at a time."""
 
+        def merge(one: Rankings, other: Rankings) -> Rankings:
+            known = (np.concatenate(pair) for pair in zip(one[1:], other[1:]))
+            return cls.of(seeds, _largest(one.hits, other.hits), *known)
 
-def _read_postings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Postings]]:
-    for load, *parts in (row for batch in batches for row in zip(*batch.columns)):
-        yield load.as_py(), Postings(*(np.frombuffer(part.as_py(), kind) for part, kind in zip(parts, _POSTING_TYPES)))
+        stored = ([np.frombuffer(row[name].as_buffer(), "<i8") for name in cls._fields] for row in each_shard(batches))
+        return reduce(merge, (cls(hits.reshape(len(seeds), -1), *known) for hits, *known in stored))
 
+    def as_row(self) -> pa.RecordBatch:
+        return pa.record_batch({name: [part.astype("<i8").tobytes()] for name, part in self._asdict().items()})
 
-def _merged(best: np.ndarray, hits: np.ndarray) -> np.ndarray:
+
+def _largest(best: np.ndarray, hits: np.ndarray) -> np.ndarray:
     """The largest of both per row, as many as ``best`` has, in any order."""
-    return np.partition(np.hstack([best, hits]), hits.shape[1], axis=1)[:, hits.shape[1] :].copy()
+    both = np.hstack([best, hits])
+    both.partition(hits.shape[1], axis=1)
+    return both[:, hits.shape[1] :]
+
+
+def _lists_of_shard(shard: dict[str, pa.Scalar]) -> WeightedLists:
+    return WeightedLists(np.frombuffer(shard["terms"].as_buffer(), "<i8"), *Postings.read(shard))
+
+
+def _search_shards(batches: Iterator[pa.RecordBatch], block: SeedBlock, depth: int) -> Rankings:
+    best, searched = np.full((len(block.numbers), depth), _NO_HIT), [np.zeros((2, 0), np.int64)]
+    for shard in each_shard(batches):
+        rows, numbers, rests = listed_columns(shard)
+        searched.append((numbers, rests))
+        for some, scores in _lists_of_shard(shard).among(rows).scores(block.queries, len(rows)):
+            hits = np.minimum(scores, _MAX_SCORE, out=scores).astype(np.int64)
+            hits <<= _NUMBER_BITS
+            hits |= numbers ^ _NUMBER_MASK
+            hits ^= block.numbers[some, None]
+            best[some] = _largest(best[some], hits)
+    return Rankings.of(block.numbers, best, *np.hstack(searched))
+
+
+def _holders(counted: DataFrame) -> DataFrame:
+    """For each shard that has terms, how many documents of the whole corpus hold each of them."""
+    lists = counted.select("shard", F.inline(F.arrays_zip("terms", "sizes")).alias("term", "size"))
+    # A term comes here once per shard, however many documents have it.
+    totals = lists.select("shard", "term", F.sum("size").over(Window.partitionBy("term")).alias("holders"))
+
+    def in_order_of_terms(key: tuple[pa.Scalar, ...], terms: pa.Table) -> pa.Table:
+        holders = terms["holders"].to_numpy()[np.argsort(terms["term"].to_numpy())]
+        return pa.table({"shard": [key[0].as_py()], "holders": [narrow_bytes(holders)]})
+
+    by_shard = totals.groupBy("shard").applyInArrow(in_order_of_terms, "shard long, holders binary")
+    return store_shards(by_shard, "holders")
 
 
 class CorpusIndex:
-    """A stored table with a row per ``load`` of documents: their ``doc_ids``, ``lengths`` and ``POSTINGS``.
+    """The stored ``shards`` of a corpus with the weights of their postings.
 
-    Documents are numbered by id, null last. ``numbers`` is a broadcast of each load's, and ``lengths`` goes by them.
+    Its searches take a *pool*: a table of the documents that are unused, with their ``shard``, ``row``, ``number``,
+    the ``rest`` of their tokens, and their ``term_count``.
     """
 
-    def __init__(self, loads: DataFrame):
-        self._context = loads.sparkSession.sparkContext
-        # Each task hands on one list of hits per seed, however many loads it searched.
-        self._postings = loads.select("load", *Postings._fields).coalesce(self._context.defaultParallelism)
-        listed = loads.select("load", "doc_ids", "lengths").toArrow().sort_by("load")
-        by_id = pc.sort_indices(pc.list_flatten(listed["doc_ids"])).to_numpy()
-        bounds = bounds_of(pc.list_value_length(listed["doc_ids"]).to_numpy())
-        numbers = np.split(np.argsort(by_id), bounds[1:-1])
-        self.numbers = self._context.broadcast(dict(zip(listed["load"].to_pylist(), numbers)))
-        self.lengths = pc.list_flatten(listed["lengths"]).to_numpy()[by_id]
+    def __init__(self, counted: DataFrame, documents: int, mean_length: float):
+        """Weigh shards that have ascending ``terms`` and their ``POSTINGS``, by exact counts over all of them."""
+
+        def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in each_shard(batches):
+                terms = shard["terms"].values.to_numpy()
+                holders = from_narrow_bytes(shard["holders"], len(terms)).astype(np.int64) if len(terms) else terms
+                terms, *lists = WeightedLists.of(terms, Postings.read(shard), holders, documents, mean_length)
+                named = {"shard": [shard["shard"].as_py()], "terms": [terms.astype("<i8").tobytes()]}
+                yield pa.record_batch(named | Postings(*lists).columns())
+
+        postings = counted.select("shard", "terms", *Postings._fields)
+        informed = postings.join(partitioned(_holders(counted)), "shard", "left")
+        self.shards = store_shards(informed.mapInArrow(weigh, f"shard long, terms binary, {POSTINGS}"), "weights")
 
-    def _queries(self, seeds: list[int]) -> list[Queries]:
-        numbers = self.numbers
+    def first_seeds(self, pool: DataFrame, count: int) -> SeedBlock:
+        """The ``count`` documents of the pool with the smallest numbers, or fewer if they have very many terms."""
+        terms_before = F.sum("term_count").over(Window.orderBy("number")) - F.col("term_count")
+        first = pool.orderBy("number").limit(count).withColumn("terms_before", terms_before)
+        seeds = first.where(F.col("terms_before") < _BLOCK_TERMS).select("shard", "row", "number", "rest")
 
         def terms_of_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for load, postings in _read_postings(batches):
-                is_seed = np.isin(numbers.value[load], seeds)
-                terms = lists_of(*postings.among(is_seed).terms_by_row(is_seed.sum()))
-                yield pa.record_batch({"seed": numbers.value[load][is_seed], "terms": terms})
-
-        found = self._postings.mapInArrow(terms_of_seeds, "seed long, terms array<long>").toArrow()
-        terms = {seed.as_py(): some.values.to_numpy() for seed, some in zip(*found.columns)}
-        blocks = (seeds[first : first + _BLOCK_SEEDS] for first in range(0, len(seeds), _BLOCK_SEEDS))
-        return [Queries.of([terms[seed] for seed in block]) for block in blocks]
-
-    def search(self, seeds: list[int], unused: np.ndarray, depth: int) -> list[np.ndarray]:
-        """For each seed, the ``depth`` best of all documents that are marked as ``unused``, best first."""
-        numbers, shared = self.numbers, self._context.broadcast((self._queries(seeds), unused))
-
-        def search_loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks, unused = shared.value
-            best = [np.full((queries.count, depth), _NO_HIT) for queries in blocks]
-            for load, postings in _read_postings(batches):
-                is_open = unused[numbers.value[load]]
-                postings, inverted = postings.among(is_open), _LAST_NUMBER - numbers.value[load][is_open]
-                for block, queries in enumerate(blocks):
-                    scores = postings.scores(queries, len(inverted))
-                    best[block] = _merged(best[block], scores.view(np.int32).astype(np.int64) << 32 | inverted)
-            for block, hits in enumerate(best):
-                yield pa.record_batch({"block": [block], "hits": matrix_rows(hits.reshape(1, -1))})
-
-        def merge_block(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = (hits.values.to_numpy().reshape(-1, depth) for batch in batches for hits in batch["hits"])
-            best = reduce(_merged, found)
-            yield pa.record_batch({"block": [key[0].as_py()], "hits": matrix_rows(best.reshape(1, -1))})
-
-        merged = self._postings.mapInArrow(search_loads, _HITS).groupBy("block").applyInArrow(merge_block, _HITS)
-        ranked = np.sort(as_matrix(merged.toArrow().sort_by("block")["hits"], depth))[:, ::-1]
-        shared.destroy()
-        return [_LAST_NUMBER - (hits[hits != _NO_HIT] & _LAST_NUMBER) for hits in ranked]
+            for shard in each_shard(batches):
+                rows, numbers, rests = listed_columns(shard)
+                terms = lists_of(*_lists_of_shard(shard).terms_of(rows))
+                yield pa.record_batch({"number": numbers, "rest": rests, "terms": terms})
+
+        holding = beside_shards(self.shards, seeds, count)
+        found = holding.mapInArrow(terms_of_seeds, "number long, rest long, terms array<long>").toArrow()
+        numbers, rests, terms = found.sort_by("number").columns
+        return SeedBlock(numbers.to_numpy(), rests.to_numpy(), Queries.of(terms))
+
+    def search(self, block: Broadcast, pool: DataFrame, pool_size: int, depth: int) -> DataFrame:
+        """The ``depth`` best of the whole pool for each seed, in one partition for :meth:`Rankings.merged`."""
+        seeds = block.value.numbers
+        tasks = max(pool.sparkSession.sparkContext.defaultParallelism, pool_size // _DOCUMENTS_PER_TASK)
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _search_shards(batches, block.value, depth).as_row()
+
+        def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield Rankings.merged(batches, seeds).as_row()
+
+        open_shards = beside_shards(self.shards, pool.select("shard", "row", "number", "rest"), pool_size)
+        found = open_shards.coalesce(tasks).mapInArrow(search, _RANKINGS)
+        while (tasks := math.ceil(tasks / _RANKINGS_PER_MERGE)) > 1:
+            grouped = found.withColumn("group", F.spark_partition_id() % tasks).repartitionById(tasks, "group")
+            found = grouped.groupBy("group").applyInArrow(merge, _RANKINGS)
+        return found.repartition(1)

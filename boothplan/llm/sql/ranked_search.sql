@@ -27,7 +27,8 @@ WITH texts AS (
         item.id AS item_id, doc_id,
         sum(
             item.tf * floor(1000 * ln((2 * all_documents + 2) / (2 * holders + 1)))::BIGINT
-            * (1000000000 * postings.tf // (1000 * postings.tf + 8 * (25 + 75 * doc_terms * all_documents // all_terms)))
+            * (1000000000 * postings.tf
+                // (1000 * postings.tf + 8 * (25 + 75 * doc_terms * all_documents // all_terms)))
         )::BIGINT AS score
     FROM uses AS item JOIN postings USING (term)
     WHERE item.is_item

@@ -14,12 +14,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from boothplan.llm import queries
-from boothplan.llm.bm25 import ShardIndex
+from boothplan.llm import bm25, queries, retrieval
+from boothplan.llm.batches import lists_of
+from boothplan.llm.bm25 import Queries, WeightedLists, count_terms
 from boothplan.llm.byte_bpe import BatchEncoder
-from boothplan.llm.packing import assemble_sequences, corpus_statistics, fill_windows, pack_by_retrieval
-from boothplan.llm.retrieval import CorpusIndex
-from tests.comparison import plan_of, rows_of
+from boothplan.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
+from tests.comparison import rows_of
 from tests.llm.corpora import ODD_ROWS, prose
 
 
@@ -82,93 +82,115 @@ def test_every_id_of_the_sample_lies_in_exactly_one_piece(spark, sample, sample_
     assert set(sequence_lengths(pieces)[:-1]) == {1024}
 
 
-def test_odd_rows_come_back_from_their_sequences(odd, path, ids_of):
-    pieces = pack_by_retrieval(odd, path, window=64, end_id=60_000, shard_bytes=100_000)
-    sequences = sorted(assemble_sequences(pieces).collect())
-    stream = np.frombuffer(b"".join(sequence.token_ids for sequence in sequences), "<u4")
-    unpacked = [tuple(ids[:-1].tolist()) for ids in np.split(stream, np.flatnonzero(stream == 60_000) + 1)[:-1]]
-    assert Counter(unpacked) == Counter(tuple(ids_of(text)) for _, text in ODD_ROWS)
-    assert max(len(sequence.token_ids) for sequence in sequences) == 4 * 64
-    assert pack_by_retrieval(odd.limit(0), path).isEmpty()
+def plain_scores(texts: list[str]) -> np.ndarray:
+    """BM25 in 1024ths of every text, by column, for the distinct terms of every other text, by row."""
+    corpus = [Counter(re.findall("[a-z0-9]+", text.lower())) for text in texts]
+    holders, mean_length = Counter(term for own in corpus for term in own), np.mean([own.total() for own in corpus])
+
+    def weight(term: str, own: Counter) -> int:
+        rarity = max(0.0, math.log((len(corpus) - holders[term] + 0.5) / (holders[term] + 0.5)))
+        return round(1024 * rarity * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean_length)))
+
+    weights = [{term: weight(term, own) for term in own} for own in corpus]
+    scores = np.array([[sum(map(row.get, row.keys() & seed.keys())) for row in weights] for seed in corpus])
+    return scores - np.diag(scores.diagonal())
+
+
+def plain_runs(scores: np.ndarray, rests: list[int], window: int, seeds: list[int]) -> list[tuple[int, int]]:
+    """The document and length of each run of ids, if each of the seeds in turn takes the best of all unused ones."""
+    runs = []
+    for seed in filter(rests.__getitem__, seeds):
+        room = -rests[seed] % window
+        runs.append((seed, rests[seed]))
+        rests[seed] = 0
+        while room > 0 and any(rests):
+            best = min(filter(rests.__getitem__, range(len(rests))), key=lambda row: (-scores[seed, row], row ^ seed))
+            length = min(rests[best], room) + max(rests[best] - room, 0) // window * window
+            runs.append((best, length))
+            rests[best], room = rests[best] - length, room - length
+    return runs
 
 
-def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(documents):
+def owners_of_ids(pieces) -> list[int]:
+    in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    return [piece.doc_id for piece in in_order for _ in range(piece.length)]
+
+
+@pytest.fixture(scope="module")
+def word_soup() -> list[str]:
+    """Texts of very different lengths over a skewed vocabulary, with copies and empty ones."""
     rng = random.Random(0)
-    corpus = [[f"w{int(rng.paretovariate(0.4)) % 150}" for _ in range(rng.randrange(40))] for _ in range(200)]
-    texts = [", ".join(terms).title() for terms in corpus]
-    statistics, _ = corpus_statistics(documents(enumerate(texts)))
-    holders, mean_length = Counter(term for terms in corpus for term in set(terms)), np.mean(list(map(len, corpus)))
+    lengths = [int(rng.lognormvariate(2, 1.2)) for _ in range(240)]
+    texts = [", ".join(f"W{int(rng.paretovariate(0.3)) % 900}" for _ in range(length)) for length in lengths]
+    return [texts[7] if n % 9 == 0 else text for n, text in enumerate(texts)]
+
+
+def test_odd_rows_come_back_from_their_pieces(odd, path, ids_of):
+    pieces = pack_by_retrieval(odd, path, window=64, end_id=70_000, shard_bytes=100_000)
+    placed = Counter(
+        (piece.doc_id, piece.doc_tokens, *id_at)
+        for piece in pieces.collect()
+        for id_at in enumerate(np.frombuffer(piece.token_ids, "<u4").tolist(), piece.start)
+    )
+    given = [(doc_id, [*ids_of(text), 70_000]) for doc_id, text in ODD_ROWS]
+    assert placed == Counter((doc_id, len(ids), *id_at) for doc_id, ids in given for id_at in enumerate(ids))
+    *full, last = (len(sequence.token_ids) for sequence in sorted(assemble_sequences(pieces).collect()))
+    assert set(full) == {4 * 64} and sum(full) + last == 4 * placed.total()
+    assert pack_by_retrieval(odd.limit(0), path).isEmpty()
 
-    def weight(term: str, terms: list[str]) -> float:
-        rarity = max(0.0, math.log((len(corpus) - holders[term] + 0.5) / (holders[term] + 0.5)))
-        return rarity * terms.count(term) * 2.2 / (terms.count(term) + 1.2 * (0.25 + 0.75 * len(terms) / mean_length))
 
-    index = ShardIndex(pa.array(texts[:80]), statistics)
-    for seed in range(80):
-        expected = [sum(weight(term, corpus[row]) for term in set(corpus[seed])) for row in range(80) if row != seed]
-        assert np.delete(index.scores(seed), seed) == pytest.approx(expected, rel=1e-5)
+@pytest.mark.parametrize("dense_terms", [0, 20, 1000])
+def test_scores_are_bm25_with_the_statistics_of_the_whole_corpus(word_soup, monkeypatch, dense_terms):
+    monkeypatch.setattr(bm25, "_DENSE_TERMS", dense_terms)
+    monkeypatch.setattr(bm25, "_SCORES_AT_ONCE", 1000)
+    terms, postings = count_terms(pa.array(word_soup))
+    lists = WeightedLists.of(terms, postings, postings.sizes, len(word_soup), postings.counts.sum() / len(word_soup))
+    seeds, rows = np.arange(100), np.arange(239, 100, -2)
+    found = lists.among(rows).scores(Queries.of(lists_of(*lists.terms_of(seeds))), len(rows))
+    assert np.vstack([scores for _, scores in found]).tolist() == plain_scores(word_soup)[seeds][:, rows].tolist()
 
 
-def test_the_seed_fills_its_window_and_the_overflowing_document_seeds_the_next():
-    class Rankings:
-        def scores(self, seed: int) -> np.ndarray:
-            return np.array({0: [9, 1, 2, 5, 4, 0], 4: [9, 0, 3, 9, 9, 3], 1: [0] * 6}[seed])
+def test_the_seed_fills_its_window_and_the_tail_of_the_overflowing_document_stays_unused():
+    def runs(is_exhaustive: bool) -> list[tuple]:
+        rankings, rests = np.array([[0, 3, 4, 1], [4, 3, 2, 1], [0, 1, 3, 4]]), np.array([24, 1, 7, 2, 17])
+        return list(fill_windows(np.array([0, 2, 1]), rankings, rests, 10, is_exhaustive))
 
-    assert fill_windows(Rankings(), [24, 1, 7, 2, 7, 30], window=10) == [0, 3, 4, 2, 1, 5]
+    assert runs(False) == [(0, 24, 24, True), (3, 2, 2, False), (4, 17, 14, False), (2, 7, 7, True), (4, 3, 3, False)]
+    assert runs(True) == [*runs(False), (1, 1, 1, True)]
 
 
-def test_documents_on_one_topic_share_their_sequences(documents, path):
-    rows = [(n, f"{prose(n, 6)} " + " ".join(f"topic{n % 20}term{k}" for k in range(5))) for n in range(400)]
-    sequences = assemble_sequences(pack_by_retrieval(documents(rows), path, window=128)).collect()
-    assert np.mean([len({doc_id % 20 for doc_id in sequence.doc_ids}) for sequence in sequences]) < 1.3
+def test_many_shards_give_the_order_of_a_plain_greedy_packing(documents, path, word_soup, ids_of, monkeypatch):
+    monkeypatch.setattr(retrieval, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(retrieval, "_RANKINGS_PER_MERGE", 2)
+    pieces = pack_by_retrieval(documents(enumerate(word_soup)).repartition(7), path, window=48, shard_bytes=900)
+    runs = plain_runs(plain_scores(word_soup), [len(ids_of(text)) + 1 for text in word_soup], 48, list(range(240)))
+    assert owners_of_ids(pieces.collect()) == [doc_id for doc_id, length in runs for _ in range(length)]
+
+
+def test_small_blocks_delay_seeds_but_each_still_gets_the_best_of_all_unused(documents, path, word_soup, ids_of):
+    docs, lengths = documents(enumerate(word_soup)), [len(ids_of(text)) + 1 for text in word_soup]
+    pieces = pack_by_retrieval(docs, path, window=48, shard_bytes=3000, block_seeds=150, block_hits=1500).collect()
+    owners, scores, seeds = owners_of_ids(pieces), plain_scores(word_soup), []
+    while len(laid := [n for n, size in plain_runs(scores, [*lengths], 48, seeds) for _ in range(size)]) < len(owners):
+        assert laid == owners[: len(laid)]
+        seeds.append(owners[len(laid)])
+    assert laid == owners and seeds != sorted(seeds)
+    assert set(sequence_lengths(pieces)[:-1]) == {48}
 
 
 def test_documents_on_one_topic_find_each_other_across_many_shards(documents, path):
     rows = [(n, f"{prose(n, 6)} " + " ".join(f"topic{n % 20}term{k}" for k in range(5))) for n in range(400)]
-    sequences = assemble_sequences(pack_by_retrieval(documents(rows), path, window=128, shard_bytes=7_600)).collect()
-    assert len({sequence.sequence_id >> 32 for sequence in sequences}) > 15
-    same_topic = [doc_id % 20 == ids[0] % 20 for _, _, ids, _ in sequences for doc_id in ids[1:]]
-    assert np.mean(same_topic) > 0.9
-
-
-def test_every_search_of_many_shards_ranks_like_brute_force(documents, path, sample_texts, ids_of, monkeypatch):
-    texts = [text[:300] for _, text in sorted(sample_texts.items())[:600]]
-    docs, search, searched = documents(enumerate(texts)), CorpusIndex.search, []
-    whole = ShardIndex(pa.array(texts), corpus_statistics(docs)[0])
-
-    def compared(index, seeds, unused, depth):
-        rankings = search(index, seeds, unused, depth)
-        for seed, ranked in zip(seeds, rankings, strict=True):
-            scores = whole.scores(seed)
-            assert unused[ranked].all() and len(set(ranked)) == len(ranked)
-            assert scores[ranked] == pytest.approx(np.sort(scores[unused])[::-1][:depth], rel=1e-5)
-        searched.extend(seeds)
-        return rankings
-
-    monkeypatch.setattr(CorpusIndex, "search", compared)
-    pieces = pack_by_retrieval(docs, path, window=32, shard_bytes=40_000).collect()
-    assert len(searched) > 300
-    unpacked = defaultdict(list)
-    for piece in sorted(pieces):
-        assert piece.start == len(unpacked[piece.doc_id])
-        unpacked[piece.doc_id] += np.frombuffer(piece.token_ids, "<u4").tolist()
-    assert unpacked == {n: [*ids_of(text), 0] for n, text in enumerate(texts)}
-    chains = {piece.sequence_id >> 32 for piece in pieces}
-    assert len(chains) > 6
-    for chain in chains:
-        assert set(sequence_lengths(piece for piece in pieces if piece.sequence_id >> 32 == chain)[:-1]) == {32}
-
-
-def test_copies_are_spread_over_even_shards_by_one_shuffle_whatever_the_partitioning(documents, path):
-    docs = documents((n, prose(n if n % 3 else "copy", 30)) for n in range(1500))
-    pieces = pack_by_retrieval(docs, path, shard_bytes=60_000)
-    rows = rows_of(pieces)
-    per_shard = Counter(sequence_id >> 32 for _, start, _, _, sequence_id, *_ in rows if start == 0)
-    assert len(per_shard) > 9 and max(per_shard.values()) < 1.4 * 1500 / len(per_shard)
-    assert len(re.findall(r"\(\d+\) Exchange", plan_of(pack_by_retrieval(docs, path)))) == 1
-    assert rows_of(pack_by_retrieval(docs.repartition(5), path, shard_bytes=60_000)) == rows
-
-
-def test_a_mass_of_repeated_rows_is_packed_in_bounded_loads(documents, path):
-    pieces = pack_by_retrieval(documents([(1, "again")] * 10_500), path, shard_bytes=50_000).collect()
-    assert sum(sequence_lengths(pieces)) == 2 * 10_500
+    sequences = assemble_sequences(pack_by_retrieval(documents(rows), path, window=128, shard_bytes=2_000)).collect()
+    assert np.mean([doc_id % 20 == ids[0] % 20 for _, _, ids, _ in sequences for doc_id in ids[1:]]) > 0.9
+    assert np.mean([len({doc_id % 20 for doc_id in sequence.doc_ids}) for sequence in sequences]) < 1.3
+
+
+def test_copies_are_packed_alike_whatever_the_partitioning(documents, path):
+    docs = documents((n, prose(n if n % 3 else "copy", 30)) for n in range(2500))
+    in_few_shards = rows_of(pack_by_retrieval(docs, path))
+    assert rows_of(pack_by_retrieval(docs.repartition(5), path, shard_bytes=30_000)) == in_few_shards
+
+
+def test_a_mass_of_repeated_rows_is_packed_in_bounded_blocks(documents, path):
+    pieces = pack_by_retrieval(documents([(1, "again")] * 10_500), path, shard_bytes=20_000).collect()
+    assert sequence_lengths(pieces) == [1024] * 20 + [520]
