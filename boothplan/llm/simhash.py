@@ -16,7 +16,7 @@ from xxhash import xxh64_intdigest
 
 from boothplan.functions import ColumnOrName, constant_array
 from boothplan.llm.batches import over_texts
-from boothplan.llm.texts import row_key
+from boothplan.llm.texts import row_key, without_rows
 from boothplan.operators.graphs import connected_components
 from boothplan.operators.joins import join_balanced, partitioned, stored_lookup
 from boothplan.scratch import materialize
@@ -149,7 +149,10 @@ def drop_near_duplicates(
     Equal ids are told apart by a hash of the text, and of rows equal in id and text any one stays. So one of
     all null and empty texts stays. An empty table stays empty.
     """
-    later = _with_first_of_class(docs, shingle_words, max_distance).where("row_key != first_key")
-    keyed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    unwanted = stored_lookup(later.select("row_key").distinct(), "near-duplicates")
-    return keyed.join(unwanted, "row_key", "left_anti").select("row.*")
+    by_key = _with_first_of_class(docs, shingle_words, max_distance).groupBy("row_key", "first_key").count()
+    surplus = materialize(by_key.where("row_key != first_key OR count > 1"), "near-duplicates")
+    # No key can tell equal rows apart, so those that lead their class are set aside and come back as one.
+    repeated = stored_lookup(surplus.where("row_key = first_key").select("row_key"), "repeated-rows")
+    keyed = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("row"))
+    one_of_each = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return without_rows(docs, surplus).union(one_of_each.select("row.*"))
