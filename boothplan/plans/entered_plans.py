@@ -107,8 +107,8 @@ class EnteredPlans:
             target.spark,
             lambda: facility_priority(profile),
             withdraw,
-            lambda: report(overview.where("errors != ''"), "entries have errors", target, ERRORS_TABLE),
-            lambda: report(skipped, "entries are skipped for lack of data", target, SKIPPED_TABLE),
+            lambda: report(overview.where("errors != ''"), "%d entries have errors", target, ERRORS_TABLE),
+            lambda: report(skipped, "Skipped %d entries for lack of data", target, SKIPPED_TABLE),
         )
         tables = {
             "priority": priority.select("*", folder_month),

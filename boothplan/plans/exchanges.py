@@ -100,8 +100,8 @@ class WorkingSet:
             options = np.flatnonzero(has_room & ~booked & (self.targets > 0) & (self.costs <= self.budget - totals[1]))
             if not options.size:
                 break
-            useful = np.minimum(self.targets.flat[options], self.goal - totals[0])
-            preference = np.lexsort((self.costs.flat[options], -useful, rates.flat[options] * thrifty))
+            useful, costs = np.minimum(self.targets.flat[options], self.goal - totals[0]), self.costs.flat[options]
+            preference = np.lexsort((costs, -useful, costs / useful * thrifty))
             booked.flat[options[preference[0]]] = True
         return booked
 

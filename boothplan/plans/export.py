@@ -36,13 +36,13 @@ def _office_folder(target: Store) -> Column:
 
 
 def report(rows: DataFrame, finding: str, target: Store, table: str) -> None:
-    """Store the rows that need attention as a table, and warn if there are any."""
+    """Store the rows that need attention as a table. If there are any, warn with their number in ``finding``."""
     if count := target.replace(table, rows).count():
-        log.warning("%d %s. They are listed in %s", count, finding, target.path(table))
+        log.warning("%s. They are listed in %s", finding % count, target.path(table))
 
 
 def _report_skipped(offices: DataFrame, reason: str, target: Store, table: str) -> None:
-    report(offices.select("regional_office").distinct(), f"offices are skipped that {reason}", target, table)
+    report(offices.select("regional_office").distinct(), f"Skipped %d offices that {reason}", target, table)
 
 
 def split_by_office(sheet: DataFrame, offices: DataFrame, target: Store, width: int = OFFICE_SHEET_WIDTH) -> DataFrame:

@@ -108,7 +108,7 @@ def plan_schedule_optimal(
         spark,
         lambda: load_raw_table(store, "chosen_schedule", chosen),
         lambda: store.replace("schedule_outcomes", schedules.outcomes),
-        lambda: report(entries.where("errors != ''"), "entries are unplanned for errors", store, "unplanned_entries"),
+        lambda: report(entries.where("errors != ''"), "%d entries have errors", store, "unplanned_entries"),
     )
     return schedules.candidates
 

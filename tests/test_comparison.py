@@ -39,6 +39,7 @@ EQUAL = [
     ("1e300D", "'1E+300'"),
     ("DATE '2025-04-01'", "'2025-04-01 09:00:00'"),
     ("DATE '2025-04-01'", "'2025/4/1'"),
+    ("DATE '+20250-04-01'", "'+20250-04-01 09:00:00'"),
     ("DATE '2025-04-01'", "TIMESTAMP_NTZ '2025-04-01 23:59:59.5'"),
     ("TIMESTAMP_NTZ '2025-04-01 09:00:00'", "'2025-04-01T09:00'"),
     ("true", "1"),
