@@ -35,11 +35,12 @@ from boothplan.llm.inverted_index import (
     shards_of,
     store_shards,
 )
-from boothplan.llm.retrieval import CorpusIndex, Rankings, SeedBlock, beside_shards, listed_columns
+from boothplan.llm.pool import Pool, beside_shards, listed_columns
+from boothplan.llm.retrieval import CorpusIndex, Rankings, SeedBlock, numbers_in
 from boothplan.llm.texts import text_or_empty
 from boothplan.operators.ranking import with_row_number
 from boothplan.operators.small import frame_of
-from boothplan.scratch import materialize, new_folder
+from boothplan.scratch import new_folder
 from boothplan.session import expose_package, shuffles_released
 
 log = logging.getLogger(__name__)
@@ -50,8 +51,8 @@ BLOCK_HITS = 1 << 21
 
 _SHARD = f"""doc_ids array<long>, text_hashes array<long>, token_counts array<long>, term_counts array<long>,
     term_uses long, token_ids binary, terms array<long>, {POSTINGS}"""
-# A run of a document's ids that starts where ``rest`` of them are left. All sequences end to end give its position.
-_RUNS = "number long, rest long, length long, is_seed boolean, position long"
+# A run of a document's ids, and its position among those of all sequences end to end.
+_RUNS = "shard long, row int, length long, position long, is_seed boolean, is_last boolean"
 
 
 def _count_shards(docs: DataFrame, tokenizer_path: str | Path, end_id: int, shard_bytes: int) -> DataFrame:
@@ -81,12 +82,11 @@ def _count_shards(docs: DataFrame, tokenizer_path: str | Path, end_id: int, shar
 
 
 def _numbered_documents(shards: DataFrame) -> DataFrame:
-    """The pool of all documents, numbered from 0 by id with null last."""
+    """All documents, numbered from 0 by id with null last."""
     zipped = F.arrays_zip("doc_ids", "text_hashes", "token_counts", "term_counts")
     rows = shards.select("shard", F.posexplode(zipped).alias("row", "document")).select("shard", "row", "document.*")
     numbered = with_row_number(rows, [], [F.asc_nulls_last("doc_ids"), "text_hashes", "shard", "row"], "place")
-    columns = ("shard", "row", "place - 1 AS number", "token_counts AS rest", "term_counts AS term_count")
-    return materialize(numbered.selectExpr(*columns), "documents")
+    return numbered.selectExpr("place - 1 AS number", "shard", "row", "token_counts rest", "term_counts term_count")
 
 
 def fill_windows(
@@ -114,43 +114,40 @@ def fill_windows(
 
 
 def _runs_of_block(block: SeedBlock, found: Rankings, window: int, is_exhaustive: bool, start: int) -> pa.RecordBatch:
-    numbers, firsts = np.unique(np.concatenate([block.numbers, found.numbers]), return_index=True)
-    rests = np.concatenate([block.rests, found.rests])[firsts]
-    best_first = Rankings.numbers_in(np.sort(found.hits)[:, ::-1], block.numbers)
-    places = (np.searchsorted(numbers, some) for some in (block.numbers, best_first))
-    runs = np.fromiter(fill_windows(*places, rests, window, is_exhaustive), np.dtype((np.int64, 4)))
-    documents, rests, lengths, is_seed = runs.T
-    columns = [numbers[documents], rests, lengths, is_seed > 0, start + bounds_of(lengths)[:-1]]
-    return pa.record_batch(columns, ["number", "rest", "length", "is_seed", "position"])
-
-
-def _lay_out(
-    index: CorpusIndex, pool: DataFrame, pool_size: int, window: int, block_seeds: int, block_hits: int
-) -> DataFrame:
+    known = np.concatenate([block.seeds, found.documents])
+    numbers, firsts = np.unique(known["number"], return_index=True)
+    known, best_first = known[firsts], numbers_in(np.sort(found.hits)[:, ::-1], block.seeds)
+    seeds, rankings = (np.searchsorted(numbers, some) for some in (block.seeds["number"], best_first))
+    runs = fill_windows(seeds, rankings, known["rest"].astype(np.int64), window, is_exhaustive)
+    places, rests, lengths, is_seed = np.fromiter(runs, np.dtype((np.int64, 4))).T
+    homes = {name: known[name][places] for name in ("shard", "row")}
+    marks = {"is_seed": is_seed > 0, "is_last": lengths == rests}
+    return pa.record_batch(homes | {"length": lengths, "position": start + bounds_of(lengths)[:-1]} | marks)
+
+
+def _lay_out(index: CorpusIndex, pool: Pool, window: int, block_seeds: int, block_hits: int) -> DataFrame:
     """The runs of all documents. Where seeds had to wait, the next block has fewer of them and longer rankings."""
-    spark = pool.sparkSession
+    spark = pool.table.sparkSession
     folder, position, seed_count, block_no = new_folder(spark, "packing-runs"), 0, block_seeds, 0
-    while pool_size:
+    while pool.size:
         block = spark.sparkContext.broadcast(index.first_seeds(pool, seed_count))
-        asked = len(block.value.numbers)
-        depth = min(max(block_hits, window, asked) // asked, pool_size)
+        asked = len(block.value.seeds)
+        depth = min(max(block_hits, window, asked) // asked, pool.size)
+        is_exhaustive = depth == pool.size
 
         def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = Rankings.merged(batches, block.value.numbers)
-            yield _runs_of_block(block.value, found, window, depth == pool_size, position)
+            found = Rankings.merged(batches, block.value.seeds)
+            yield _runs_of_block(block.value, found, window, is_exhaustive, position)
 
         block_no += 1
-        index.search(block, pool, pool_size, depth).mapInArrow(fill, _RUNS).write.parquet(f"{folder}/block={block_no}")
+        index.search(block, pool, depth).mapInArrow(fill, _RUNS).write.parquet(f"{folder}/block={block_no}")
         block.destroy()
         runs = spark.read.schema(_RUNS).parquet(f"{folder}/block={block_no}")
-        opened, used_up, tokens = runs.selectExpr("count_if(is_seed)", "count_if(rest = length)", "sum(length)").first()
-        pool_size, position = pool_size - used_up, position + (tokens or 0)
+        totals = runs.selectExpr("count(*)", "count_if(is_seed)", "count_if(is_last)", "zeroifnull(sum(length))")
+        run_count, opened, used_up, tokens = totals.first()
+        pool, position = pool.without(runs, run_count, used_up), position + tokens
         seed_count = min(max(opened * 3 // 2, opened + 1, asked // 4), block_seeds)
-        log.info("%d of %d seeds opened a window; %d documents are unused", opened, asked, pool_size)
-        if pool_size:
-            taken = F.broadcast(runs.groupBy("number").agg(F.sum("length").alias("taken")))
-            left = pool.join(taken, "number", "left").withColumn("rest", F.col("rest") - F.zeroifnull("taken"))
-            pool = materialize(left.where("rest > 0").drop("taken"), "unused")
+        log.info("%d of %d seeds opened a window; %d documents are unused", opened, asked, pool.size)
     return spark.read.schema(_RUNS).parquet(folder)
 
 
@@ -205,11 +202,10 @@ def pack_by_retrieval(
         count, term_uses = shards.selectExpr("sum(size(doc_ids))", "sum(term_uses)").first()
         if not count:
             return frame_of(spark, [], PIECES)
-        documents, index = _numbered_documents(shards), CorpusIndex(shards, count, max(term_uses, 1) / count)
-        runs = _lay_out(index, documents, count, window, block_seeds, block_hits)
-    homes = documents.select("number", "shard", "row").hint("merge")
-    placed = runs.join(homes, "number").select("shard", "length", "position", "row")
-    cuts = beside_shards(shards.select("shard", "doc_ids", "token_counts", "token_ids"), placed, runs.count())
+        index = CorpusIndex(shards, count, max(term_uses, 1) / count)
+        runs = _lay_out(index, Pool.of(_numbered_documents(shards), count), window, block_seeds, block_hits)
+    ids = shards.select("shard", "doc_ids", "token_counts", "token_ids")
+    cuts = beside_shards(ids, runs, ["length", "position", "row"], runs.count())
     return cuts.mapInArrow(lambda batches: (_cut_into_pieces(shard, window) for shard in each_shard(batches)), PIECES)
 
 

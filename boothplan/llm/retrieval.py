@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from boothplan.llm.batches import lists_of
 from boothplan.llm.bm25 import Queries, WeightedLists
 from boothplan.llm.inverted_index import POSTINGS, Postings, each_shard, from_narrow_bytes, narrow_bytes, store_shards
+from boothplan.llm.pool import DOCUMENT, DOCUMENT_SCHEMA, Pool, as_batch, as_documents, beside_shards, unused_in
 from boothplan.operators.joins import partitioned
-from boothplan.operators.small import MAX_BROADCAST_BYTES
 
 _NUMBER_BITS = 36
 _NUMBER_MASK = (1 << _NUMBER_BITS) - 1
@@ -28,71 +28,58 @@ _NUMBER_MASK = (1 << _NUMBER_BITS) - 1
 _MAX_SCORE = np.float32((1 << 63 - _NUMBER_BITS) - 8)
 _NO_HIT = -1
 _BLOCK_TERMS = 1 << 22
-_DOCUMENTS_PER_TASK = 1 << 22
+_DOCUMENTS_PER_TASK = 1 << 21
 _RANKINGS_PER_MERGE = 16
-_RANKINGS = "hits binary, numbers binary, rests binary"
+_RANKINGS = "hits binary, documents binary"
 
 
-def beside_shards(shards: DataFrame, rows: DataFrame, row_count: int) -> DataFrame:
-    """Give each shard its part of at most ``row_count`` rows of numbers, as the list ``listed``. Others drop out."""
-    lists = rows.groupBy("shard").agg(F.collect_list(F.struct(*rows.drop("shard").columns)).alias("listed"))
-    is_small = 8 * (len(rows.columns) - 1) * row_count <= MAX_BROADCAST_BYTES
-    return shards.join(F.broadcast(lists) if is_small else partitioned(lists), "shard")
+class SeedBlock(NamedTuple):
+    """Some ``seeds`` in the order of their numbers, and their terms."""
 
+    seeds: np.ndarray
+    queries: Queries
 
-def listed_columns(shard: dict[str, pa.Scalar]) -> list[np.ndarray]:
-    """The columns of the rows that :func:`beside_shards` gave a shard."""
-    return [column.to_numpy() for column in shard["listed"].values.flatten()]
 
+def numbers_in(hits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """The document of each hit, given a row of hits per seed."""
+    return ~(hits ^ seeds["number"][:, None]) & _NUMBER_MASK
 
-class SeedBlock(NamedTuple):
-    """The ascending ``numbers`` of some seeds, the tokens that each has left, and their terms."""
 
-    numbers: np.ndarray
-    rests: np.ndarray
-    queries: Queries
+def _largest(best: np.ndarray, hits: np.ndarray) -> np.ndarray:
+    """The largest of both per row, as many as ``best`` has, in any order."""
+    both = np.hstack([best, hits])
+    both.partition(hits.shape[1], axis=1)
+    return both[:, hits.shape[1] :]
 
 
 class Rankings(NamedTuple):
-    """A row of ``hits`` per seed, and for the documents among them their ascending ``numbers`` and their ``rests``."""
+    """A row of ``hits`` per seed, and the ``documents`` that are among them."""
 
     hits: np.ndarray
-    numbers: np.ndarray
-    rests: np.ndarray
+    documents: np.ndarray
 
     @classmethod
-    def of(cls, seeds: np.ndarray, hits: np.ndarray, numbers: np.ndarray, rests: np.ndarray) -> "Rankings":
-        """Forget the documents that are not among the hits."""
-        found = np.sort(cls.numbers_in(hits, seeds), axis=None)
-        kept = np.flatnonzero(found.take(np.searchsorted(found, numbers), mode="clip") == numbers)
-        kept = kept[np.argsort(numbers[kept])]
-        return cls(hits, numbers[kept], rests[kept])
-
-    @staticmethod
-    def numbers_in(hits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-        """The document of each hit."""
-        return ~(hits ^ seeds[:, None]) & _NUMBER_MASK
+    def of(cls, seeds: np.ndarray, hits: np.ndarray, *searched: np.ndarray) -> "Rankings":
+        """Forget the searched documents that are not among the hits."""
+        found, documents = np.sort(numbers_in(hits, seeds), axis=None), np.concatenate([seeds[:0], *searched])
+        numbers = documents["number"]
+        return cls(hits, documents[found.take(np.searchsorted(found, numbers), mode="clip") == numbers])
 
     @classmethod
     def merged(cls, batches: Iterator[pa.RecordBatch], seeds: np.ndarray) -> "Rankings":
         """The best of the stored rankings of different shards. No more than two are held at a time."""
 
+        def read(row: dict[str, pa.Scalar]) -> Rankings:
+            hits = np.frombuffer(row["hits"].as_buffer(), "<i8").reshape(len(seeds), -1)
+            return cls(hits, np.frombuffer(row["documents"].as_buffer(), DOCUMENT))
+
         def merge(one: Rankings, other: Rankings) -> Rankings:
-            known = (np.concatenate(pair) for pair in zip(one[1:], other[1:]))
-            return cls.of(seeds, _largest(one.hits, other.hits), *known)
+            return cls.of(seeds, _largest(one.hits, other.hits), one.documents, other.documents)
 
-        stored = ([np.frombuffer(row[name].as_buffer(), "<i8") for name in cls._fields] for row in each_shard(batches))
-        return reduce(merge, (cls(hits.reshape(len(seeds), -1), *known) for hits, *known in stored))
+        return reduce(merge, map(read, each_shard(batches)))
 
     def as_row(self) -> pa.RecordBatch:
-        return pa.record_batch({name: [part.astype("<i8").tobytes()] for name, part in self._asdict().items()})
-
-
-def _largest(best: np.ndarray, hits: np.ndarray) -> np.ndarray:
-    """The largest of both per row, as many as ``best`` has, in any order."""
-    both = np.hstack([best, hits])
-    both.partition(hits.shape[1], axis=1)
-    return both[:, hits.shape[1] :]
+        return pa.record_batch({"hits": [self.hits.astype("<i8").tobytes()], "documents": [self.documents.tobytes()]})
 
 
 def _lists_of_shard(shard: dict[str, pa.Scalar]) -> WeightedLists:
@@ -100,17 +87,30 @@ def _lists_of_shard(shard: dict[str, pa.Scalar]) -> WeightedLists:
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], block: SeedBlock, depth: int) -> Rankings:
-    best, searched = np.full((len(block.numbers), depth), _NO_HIT), [np.zeros((2, 0), np.int64)]
+    best, searched = np.full((len(block.seeds), depth), _NO_HIT), []
     for shard in each_shard(batches):
-        rows, numbers, rests = listed_columns(shard)
-        searched.append((numbers, rests))
-        for some, scores in _lists_of_shard(shard).among(rows).scores(block.queries, len(rows)):
+        searched.append(unused := unused_in(shard).copy())
+        inverted = unused["number"] ^ _NUMBER_MASK
+        for some, scores in _lists_of_shard(shard).among(unused["row"]).scores(block.queries, len(unused)):
             hits = np.minimum(scores, _MAX_SCORE, out=scores).astype(np.int64)
             hits <<= _NUMBER_BITS
-            hits |= numbers ^ _NUMBER_MASK
-            hits ^= block.numbers[some, None]
+            hits |= inverted
+            hits ^= block.seeds["number"][some, None]
             best[some] = _largest(best[some], hits)
-    return Rankings.of(block.numbers, best, *np.hstack(searched))
+    return Rankings.of(block.seeds, best, *searched)
+
+
+def _terms_of_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in each_shard(batches):
+        seeds = as_documents(pa.RecordBatch.from_struct_array(shard["listed"].values))
+        yield as_batch(seeds).append_column("terms", lists_of(*_lists_of_shard(shard).terms_of(seeds["row"])))
+
+
+def _as_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seeds = pa.Table.from_batches(batches).sort_by("number")
+    queries = Queries.of(seeds["terms"])
+    parts = (as_documents(seeds), queries.terms.astype("<i8"), queries.sizes.astype("<i4"), queries.asked.astype("<i4"))
+    yield pa.record_batch({"parts": [[part.tobytes() for part in parts]]})
 
 
 def _holders(counted: DataFrame) -> DataFrame:
@@ -128,11 +128,7 @@ def _holders(counted: DataFrame) -> DataFrame:
 
 
 class CorpusIndex:
-    """The stored ``shards`` of a corpus with the weights of their postings.
-
-    Its searches take a *pool*: a table of the documents that are unused, with their ``shard``, ``row``, ``number``,
-    the ``rest`` of their tokens, and their ``term_count``.
-    """
+    """The stored ``shards`` of a corpus with the weights of their postings."""
 
     def __init__(self, counted: DataFrame, documents: int, mean_length: float):
         """Weigh shards that have ascending ``terms`` and their ``POSTINGS``, by exact counts over all of them."""
@@ -149,27 +145,20 @@ class CorpusIndex:
         informed = postings.join(partitioned(_holders(counted)), "shard", "left")
         self.shards = store_shards(informed.mapInArrow(weigh, f"shard long, terms binary, {POSTINGS}"), "weights")
 
-    def first_seeds(self, pool: DataFrame, count: int) -> SeedBlock:
-        """The ``count`` documents of the pool with the smallest numbers, or fewer if they have very many terms."""
+    def first_seeds(self, pool: Pool, count: int) -> SeedBlock:
+        """The ``count`` unused documents with the smallest numbers, or fewer if they have very many terms."""
         terms_before = F.sum("term_count").over(Window.orderBy("number")) - F.col("term_count")
-        first = pool.orderBy("number").limit(count).withColumn("terms_before", terms_before)
-        seeds = first.where(F.col("terms_before") < _BLOCK_TERMS).select("shard", "row", "number", "rest")
-
-        def terms_of_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in each_shard(batches):
-                rows, numbers, rests = listed_columns(shard)
-                terms = lists_of(*_lists_of_shard(shard).terms_of(rows))
-                yield pa.record_batch({"number": numbers, "rest": rests, "terms": terms})
-
-        holding = beside_shards(self.shards, seeds, count)
-        found = holding.mapInArrow(terms_of_seeds, "number long, rest long, terms array<long>").toArrow()
-        numbers, rests, terms = found.sort_by("number").columns
-        return SeedBlock(numbers.to_numpy(), rests.to_numpy(), Queries.of(terms))
-
-    def search(self, block: Broadcast, pool: DataFrame, pool_size: int, depth: int) -> DataFrame:
+        first = pool.first(count).withColumn("fits", terms_before < _BLOCK_TERMS).where("fits").drop("fits")
+        holding = beside_shards(self.shards, first, DOCUMENT.names, count)
+        seeds = holding.mapInArrow(_terms_of_seeds, f"{DOCUMENT_SCHEMA}, terms array<long>")
+        ((parts,),) = seeds.repartition(1).mapInArrow(_as_block, "parts array<binary>").collect()
+        documents, *queries = map(np.frombuffer, parts, (DOCUMENT, "<i8", "<i4", "<i4"))
+        return SeedBlock(documents, Queries(*queries))
+
+    def search(self, block: Broadcast, pool: Pool, depth: int) -> DataFrame:
         """The ``depth`` best of the whole pool for each seed, in one partition for :meth:`Rankings.merged`."""
-        seeds = block.value.numbers
-        tasks = max(pool.sparkSession.sparkContext.defaultParallelism, pool_size // _DOCUMENTS_PER_TASK)
+        seeds = block.value.seeds
+        tasks = max(self.shards.sparkSession.sparkContext.defaultParallelism, pool.size // _DOCUMENTS_PER_TASK)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _search_shards(batches, block.value, depth).as_row()
@@ -177,8 +166,7 @@ class CorpusIndex:
         def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield Rankings.merged(batches, seeds).as_row()
 
-        open_shards = beside_shards(self.shards, pool.select("shard", "row", "number", "rest"), pool_size)
-        found = open_shards.coalesce(tasks).mapInArrow(search, _RANKINGS)
+        found = pool.beside(self.shards).coalesce(tasks).mapInArrow(search, _RANKINGS)
         while (tasks := math.ceil(tasks / _RANKINGS_PER_MERGE)) > 1:
             grouped = found.withColumn("group", F.spark_partition_id() % tasks).repartitionById(tasks, "group")
             found = grouped.groupBy("group").applyInArrow(merge, _RANKINGS)

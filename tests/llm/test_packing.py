@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from boothplan.llm import bm25, queries, retrieval
+from boothplan.llm import bm25, pool, queries, retrieval
 from boothplan.llm.batches import lists_of
 from boothplan.llm.bm25 import Queries, WeightedLists, count_terms
 from boothplan.llm.byte_bpe import BatchEncoder
@@ -160,7 +160,7 @@ def test_the_seed_fills_its_window_and_the_tail_of_the_overflowing_document_stay
 
 
 def test_many_shards_give_the_order_of_a_plain_greedy_packing(documents, path, word_soup, ids_of, monkeypatch):
-    monkeypatch.setattr(retrieval, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(pool, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(retrieval, "_RANKINGS_PER_MERGE", 2)
     pieces = pack_by_retrieval(documents(enumerate(word_soup)).repartition(7), path, window=48, shard_bytes=900)
     runs = plain_runs(plain_scores(word_soup), [len(ids_of(text)) + 1 for text in word_soup], 48, list(range(240)))
