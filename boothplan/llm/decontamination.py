@@ -5,6 +5,8 @@ picks some positions of a short stretch of words, and their hash is a seed. Docu
 share a seed are then compared word by word around it. Everything here is a Spark SQL expression.
 """
 
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -15,66 +17,84 @@ from pyspark.sql import functions as F
 from boothplan.functions import bind
 from boothplan.llm.texts import row_key, text_or_empty, without_rows
 from boothplan.operators.joins import join_balanced, partitioned
+from boothplan.operators.small import frame_of
 from boothplan.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The Bloom filter has at most this many rows of 64 bits, whatever the size of the benchmark.
 _FILTER_BLOCKS = 1 << 20
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and the blocks of Han.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_WORD = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{M}}\p{{N}}]"
+
+
+def _steps(mask: str) -> list[int]:
+    """The positions that a mask reads."""
+    return [step for step, flag in enumerate(mask) if flag == "1"]
+
+
+def _is_lossless(masks: Sequence[str], window: int, substitutions: int) -> bool:
+    """Whether, wherever the substitutions fall, some mask fits into the window with its ones on words that agree."""
+    placements = [{start + step for step in _steps(mask)} for mask in masks for start in range(window - len(mask) + 1)]
+    changes = combinations(range(window), substitutions)
+    return all(any(placement.isdisjoint(changed) for placement in placements) for changed in changes)
 
 
 @dataclass(frozen=True)
 class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
-    The masks must be lossless: wherever the substitutions fall, one of them fits into the window with all its
-    ones on words that agree. So the seeds only save work, and no overlap is missed.
+    A shorter item must be there whole, with at most the same share of its words replaced. One of fewer than
+    ``min_words`` is no evidence of a leak. The masks must be lossless, so seeds only save work and miss no overlap.
     """
 
     masks: tuple[str, ...] = ("1110111", "111010011")
     window: int = 13
     substitutions: int = 2
+    min_words: int = 5
 
     def __post_init__(self):
-        placements = [
-            {start + step for step in self.steps(mask)}
-            for mask in self.masks
-            for start in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"The masks miss an overlap whose words {changed} are replaced.")
-
-    @staticmethod
-    def steps(mask: str) -> list[int]:
-        """The positions that a mask reads."""
-        return [step for step, flag in enumerate(mask) if flag == "1"]
-
-    @property
-    def reach(self) -> int:
-        """How many words before a seed a window around it can start."""
-        return self.window - min(map(len, self.masks))
-
-
-def _seeded(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """One row per mask and ``place`` in each text, with its ``seed`` and the hashes of all the text's ``words``."""
-    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+        if not _is_lossless(self.masks, self.window, self.substitutions):
+            raise ValueError(f"The masks miss an overlap in which {self.substitutions} words are replaced.")
+
+    def tolerated(self, words: int) -> int:
+        """How many of so many aligned words may differ."""
+        return words * self.substitutions // self.window
+
+    def masks_for(self, words: int) -> tuple[str, ...]:
+        """Lossless masks for so many aligned words: the usual ones if they are, else a shorter one."""
+        flank = "1" * ((words - 1) // 3)
+        gapped = (f"{flank}0{flank}",) if flank and self.tolerated(words) else ()
+        solid = ("1" * (words // (self.tolerated(words) + 1)),)
+        return next(masks for masks in (self.masks, gapped, solid) if _is_lossless(masks, words, self.tolerated(words)))
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
+
+
+def _seeded(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
+    """One row per ``mask`` and ``place`` in each text, with its ``seed`` and the hashes of all the text's ``words``."""
     place, hashes = F.col("place"), F.col("words")
 
-    def seed(number: int, mask: str) -> Column:
-        read = (F.get(hashes, place + step) for step in seeds.steps(mask))
-        return F.when(place + len(mask) <= F.size(hashes), F.xxhash64(F.lit(number), *read))
+    def seed(number: int, mask: str) -> tuple[Column, Column]:
+        read = (F.get(hashes, place + step) for step in _steps(mask))
+        return F.lit(number), F.when(place + len(mask) <= F.size(hashes), F.xxhash64(F.lit(number), *read))
 
+    seeds = (field for mask in enumerate(masks) for field in seed(*mask))
     return (
-        texts.withColumn("words", F.transform(words, lambda word: F.xxhash64(word)))
+        texts.withColumn("words", F.transform(_words(), lambda word: F.xxhash64(word)))
         .drop("text")
         .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .select("*", F.stack(F.lit(len(seeds.masks)), *(seed(*mask) for mask in enumerate(seeds.masks))).alias("seed"))
+        .select("*", F.stack(F.lit(len(masks)), *seeds).alias("mask", "seed"))
         .where("seed IS NOT NULL")
     )
 
 
-def _surroundings(seeds: SpacedSeeds) -> Column:
-    """The words of all windows around a seed, with nulls where the text has ended."""
-    places = F.sequence(F.col("place") - seeds.reach, F.col("place") + seeds.window - 1)
+def _surroundings(window: int, reach: int) -> Column:
+    """The words of all windows that start at most ``reach`` before a seed, with nulls where the text has ended."""
+    places = F.sequence(F.col("place") - reach, F.col("place") + window - 1)
     return F.transform(places, lambda place: F.get("words", place))
 
 
@@ -86,31 +106,49 @@ def _passing_filter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select("*", block).join(F.broadcast(bloom), "block").where(F.col("set_bits").bitwiseAND(bits) == bits)
 
 
-def _best_agreement(seeds: SpacedSeeds) -> Column:
+def _best_agreement(window: int, reach: int) -> Column:
     """The most words on which ``found`` and ``expected`` agree within one window."""
 
     def best(agrees: Column) -> Column:
-        windows = (F.slice(agrees, start + 1, seeds.window) for start in range(seeds.reach + 1))
-        return F.array_max(F.array(*(F.size(F.filter(window, lambda same: same)) for window in windows)))
+        windows = (F.slice(agrees, start + 1, window) for start in range(reach + 1))
+        return F.array_max(F.array(*(F.size(F.filter(words, lambda same: same)) for words in windows)))
 
     return bind(F.zip_with("found", "expected", lambda one, other: one == other), best)
 
 
+def unscreened_items(benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """The rows of the benchmark that have too few words to be searched for, null and empty texts among them."""
+    return benchmark.where(F.size(_words()) < max(seeds.min_words, 1))
+
+
+def _item_spans(items: DataFrame, seeds: SpacedSeeds) -> list[int]:
+    """The numbers of words that an overlap with some item spans. Items that are too short are reported."""
+    counts = dict(items.groupBy("span").count().collect())
+    spans = [span for span in counts if span >= max(seeds.min_words, 1)]
+    if skipped := sum(counts.values()) - sum(map(counts.get, spans)):
+        log.warning("%d benchmark items have fewer than %d words and are not searched for", skipped, seeds.min_words)
+    return spans or [seeds.window]
+
+
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """``row_key``, ``item_id`` and ``matched_words`` of the documents with a verified overlap."""
-    needed = F.least(F.size("words"), F.lit(seeds.window - seeds.substitutions))
+    items = benchmark.select("item_id", "text", F.least(F.size(_words()), F.lit(seeds.window)).alias("span"))
+    masks_by_span = {span: seeds.masks_for(span) for span in _item_spans(items, seeds)}
+    masks = sorted(set().union(*masks_by_span.values()))
+    extent = seeds.window, seeds.window - min(map(len, masks))
+    uses = [(span, masks.index(m), span - seeds.tolerated(span)) for span, own in masks_by_span.items() for m in own]
     items = (
-        _seeded(benchmark.select("item_id", "text"), seeds)
-        .select("item_id", "seed", _surroundings(seeds).alias("expected"), needed.alias("needed"))
-        .groupBy("seed", "expected", "needed")
+        _seeded(items, masks)
+        .join(F.broadcast(frame_of(docs.sparkSession, uses, "span int, mask int, needed int")), ["span", "mask"])
+        .groupBy("seed", _surroundings(*extent).alias("expected"), "needed")
         .agg(F.min("item_id").alias("item_id"))
     )
     items = materialize(items, "benchmark-seeds")
-    candidates = _passing_filter(_seeded(docs.select(row_key(docs).alias("row_key"), "text"), seeds), items)
-    hits = materialize(candidates.select("row_key", "seed", _surroundings(seeds).alias("found")), "seed-hits")
+    candidates = _passing_filter(_seeded(docs.select(row_key(docs).alias("row_key"), "text"), masks), items)
+    hits = materialize(candidates.select("row_key", "seed", _surroundings(*extent).alias("found")), "seed-hits")
     return (
         join_balanced(hits, items, "seed", "inner", ["row_key"])
-        .withColumn("matched_words", _best_agreement(seeds))
+        .withColumn("matched_words", _best_agreement(*extent))
         .where("matched_words >= needed")
         .groupBy("row_key")
         .agg(F.min("item_id").alias("item_id"), F.max("matched_words").alias("matched_words"))
@@ -120,9 +158,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Data
 def find_contamination(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
     """Per document: ``contaminated``, the smallest ``item_id`` that it overlaps, and the most ``matched_words``.
 
-    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared without case, and
-    a position beyond the end of either text counts as replaced. An item with fewer words than must agree counts
-    if it is there whole, unless it is shorter than every mask: so few words are no evidence of a leak.
+    ``benchmark`` has ``item_id`` and ``text``. Words are runs of letters and digits, compared without case; in
+    scripts without spaces each character is a word. A position beyond the end of either text counts as replaced.
+    Items below the least length of ``seeds`` are counted in a warning, and :func:`unscreened_items` lists them.
 
     Null and empty texts overlap nothing, on either side, and clean documents have 0 matched words. Rows with a
     null or repeated id are judged each by its own text. An empty benchmark leaves all documents clean, no

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from boothplan.llm import decontamination, queries
-from boothplan.llm.decontamination import SpacedSeeds, drop_contaminated, find_contamination
+from boothplan.llm.decontamination import SpacedSeeds, drop_contaminated, find_contamination, unscreened_items
 from boothplan.operators.small import frame_of
 from tests.comparison import assert_rows
 from tests.llm import plain
@@ -51,10 +51,41 @@ def test_texts_of_two_words_overlap_exactly_where_some_alignment_does(documents,
     assert_rows(report.select("doc_id", "matched_words"), [(n, words * (words >= 11)) for n, words in enumerate(best)])
 
 
-def test_a_short_item_counts_only_whole_and_a_very_short_one_never(documents, benchmark):
-    docs = documents(enumerate(["so a b c d e f g h it is", "a b c d e f g x", "yes or no"]))
-    report = find_contamination(docs, benchmark("a b c d e f g h", "yes or no"))
-    assert_rows(report.select("doc_id", "contaminated"), [(0, True), (1, False), (2, False)])
+def test_short_and_unspaced_items_are_found_and_those_below_the_least_length_reported(documents, benchmark, caplog):
+    items = benchmark(
+        "What is the capital of Zembla?",
+        "猫は窓の外を見ていた。雨はまだ降っている。",
+        "a b c d e f g h i j k",
+        "yes or no",
+    )
+    leaks = {
+        "She asked: what is the capital of ZEMBLA, then?": 0,
+        "その日、猫は窓の外を見ていた。雨はまだ降っている。それから": 1,
+        "so a b c d e x g h i j k it is": 2,
+        **dict.fromkeys(["What is the capital of France?", "a b c d x x g h i j k", "猫は窓", "yes or no"]),
+    }
+    report = find_contamination(documents(enumerate(leaks)), items)
+    assert_rows(report.select("doc_id", "item_id"), list(enumerate(leaks.values())))
+    assert "1 benchmark items have fewer than 5 words" in caplog.text
+    assert_rows(unscreened_items(items), [(3, "yes or no")])
+
+
+def test_items_of_every_length_overlap_exactly_where_some_alignment_does(documents, benchmark):
+    items = [[f"w{length}n{number}" for number in range(length)] for length in range(1, 14)]
+    texts = [
+        " ".join(["before"] * (count % 2) + ["other" if at in changed else word for at, word in enumerate(item)])
+        for item in items
+        for count in range(4)
+        for changed in combinations(range(len(item)), count)
+    ]
+
+    def overlap(text: str) -> tuple[int | None, int]:
+        best = [plain.best_overlap(text, " ".join(item)) for item in items]
+        found = [(n, words) for n, words in enumerate(best) if words >= n + 1 - (n + 1 >= 7) - (n + 1 >= 13)]
+        return found[0] if found else (None, 0)
+
+    report = find_contamination(documents(enumerate(texts)), benchmark(*map(" ".join, items)), SpacedSeeds(min_words=1))
+    assert_rows(report.drop("contaminated"), [(n, *overlap(text)) for n, text in enumerate(texts)])
 
 
 def test_odd_rows_are_judged_each_by_its_own_text(odd, benchmark):
