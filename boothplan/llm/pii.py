@@ -1,7 +1,7 @@
 """Finding and masking personal data: what fixed patterns match, and what a semi-Markov model adds to that.
 
 The model finds what the patterns cannot: national phone formats, spelled-out addresses, numbers that run into each
-other, social security numbers, credentials, and names after a title.
+other, social security numbers, credentials, and names after a title or an introduction.
 """
 
 from collections import defaultdict
@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from boothplan.functions import ColumnOrName
 from boothplan.llm.batches import bounds_of, chunks, over_texts
@@ -32,17 +33,17 @@ def fit_pii_model(docs: DataFrame, lines: int = 3_000) -> SemiCrf:
     return SemiCrf.fit(planted_examples(docs, lines))
 
 
-def _find(texts: pa.Array, model: SemiCrf) -> dict[int, list[Finding]]:
-    """The ordered findings of the rows that have any. Nothing spans two lines or lies in one without a trigger."""
+def _find(texts: pa.Array, model: SemiCrf, gated: bool) -> dict[int, list[Finding]]:
+    """The ordered findings of the rows that have any. Nothing spans two lines."""
     split = pc.split_pattern(texts, "\n")
     lines, rows = split.flatten(), split.value_parent_indices().to_numpy()
     positions = bounds_of(pc.utf8_length(lines).to_numpy() + 1)
     offsets = positions[:-1] - positions[split.offsets.to_numpy()[rows]]
-    triggered = pc.indices_nonzero(pc.match_substring_regex(lines, TRIGGER)).to_numpy()
+    triggered = pc.indices_nonzero(pc.match_substring_regex(lines, TRIGGER if gated else "")).to_numpy()
     suspects, found = lines.take(triggered), defaultdict(list)
     for part in chunks(suspects, _DECODED_BYTES):
         batch = suspects[part].to_pylist()
-        for place, line, decoded in zip(triggered[part], batch, model.decode(batch)):
+        for place, line, decoded in zip(triggered[part], batch, model.decode(batch, gated)):
             matched, covered = pattern_spans(line), np.zeros(len(line), bool)
             for _, start, end in matched:
                 covered[start:end] = True
@@ -53,16 +54,19 @@ def _find(texts: pa.Array, model: SemiCrf) -> dict[int, list[Finding]]:
     return {row: sorted(some, key=lambda one: (one[1], KINDS.index(one[0]), one[2])) for row, some in found.items()}
 
 
-def personal_data(model: SemiCrf, text: ColumnOrName = "text") -> Column:
+def personal_data(model: SemiCrf, text: ColumnOrName = "text", gated: bool = True) -> Column:
     """The findings of a text by start and then kind: ``kind``, ``start``, ``end`` in code points, and ``by_pattern``.
 
     Every pattern match is there, and those of different kinds may overlap. The model's spans are added unless
     matches cover them already. Null and empty texts have no findings, and the cost is linear in a text's length.
-    Nothing but the text counts, so repeated rows get equal findings.
+    Nothing but the text counts, so repeated rows get equal findings, and no rows give none.
+
+    If ``gated``, the model scores only segments at a digit, an at sign or a cue. Turn that off for a model whose
+    annotations hold entities without any, such as bare names; it takes many times longer.
     """
 
     def findings(texts: pa.Array) -> pa.Array:
-        found = _find(texts, model)
+        found = _find(texts, model, gated)
         return pa.array([found.get(row, []) for row in range(len(texts))], pa.list_(_FINDING))
 
     return over_texts(findings, FINDINGS, text)
@@ -77,17 +81,19 @@ def _masked(text: str, findings: Sequence[Finding]) -> str:
     return "".join([*parts, text[position:]])
 
 
-def redact(docs: DataFrame, model: SemiCrf) -> DataFrame:
+def redact(docs: DataFrame, model: SemiCrf, gated: bool = True) -> DataFrame:
     """Replace each finding by its kind, as in ``[EMAIL]``. Findings that overlap become one, named by the first.
 
     All rows and columns stay, and texts without findings, null ones included, stay as they are. If there is a
-    column ``n_chars``, it follows the texts that change.
+    column ``n_chars`` of whole numbers, it follows the texts that change. An empty table stays empty.
     """
 
     def changed_texts(texts: pa.Array) -> pa.Array:
-        masked = {row: _masked(texts[row].as_py(), findings) for row, findings in _find(texts, model).items()}
+        masked = {row: _masked(texts[row].as_py(), found) for row, found in _find(texts, model, gated).items()}
         return pa.array(map(masked.get, range(len(texts))), pa.string())
 
     changed = over_texts(changed_texts, "string", "text")
-    updates = {"text": changed, "n_chars": F.length(changed)}
-    return docs.withColumns({name: F.coalesce(new, name) for name, new in updates.items() if name in docs.columns})
+    updates = {"text": changed}
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, IntegralType):
+        updates["n_chars"] = F.length(changed)
+    return docs.withColumns({name: F.coalesce(new, name) for name, new in updates.items()})

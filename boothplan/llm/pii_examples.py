@@ -33,14 +33,22 @@ _FORMATS = {
         "{phone} «###-###-####»", "{phone} «(###) ###-####»",
     ),
     "ssn": ("«###-##-####»", "{ssn}: «###-##-####»", "{ssn} «#########»"),
-    "secret": ("{secret}=«{code}»", '{secret} = "«{code}»"', "{secret}: «{code}»", "«{key}»", "{secret} «{key}»"),
-    "name": ("{name}. «{Word}»", "{name}. «{Word} {Word}»", "{name} «{Word} {Word}»"),
+    "secret": (
+        "{secret}=«{code}»", '{secret} = "«{code}»"', "{secret}: «{code}»", "«{key}»", "{secret} «{key}»",
+        "{word}_{secret}=«{letters}»", '{secret}_{word} = "«{letters}»"', "{secret} is «{code}»", "{secret} «{code}»",
+        "{secret}='«{code}»'",
+    ),
+    "name": (
+        "{name}. «{Word}»", "{name}. «{Word} {Word}»", "{name} «{Word} {Word}»", "{introduction} is «{Word} {Word}»",
+        "{introduction}: «{Word} {Word}»", "{introduction} «{Word} {Word}»", "{introduction}, «{Word} {Word}»",
+    ),
     "harmless": (
         "#", "##", "####", "#.#", "#.#.#", "{harmless} #.#", "{harmless} #", "{harmless} ##########",
         "{harmless} {code}", "{code}", "####-##-##", "##/##/####", "##.##.####", "##:##", "$##.##", "#,###,###",
         "## %", "####-####", "(####)", "+##", "################", "#### #### #### ####", "##########", "#########",
         "3##.###.4##.###", "## ## ##", "### ### ####", "{secret} {word}", "{secret}. {Word}", "{name} {word}",
         "@{word}", "{word} @ {word}", "{word}#", "{Word} {Word} ####", "{phone} {word}", "{word}.com",
+        "{secret} is {word}", "{word}={word}", "{introduction} is {word}", "{introduction}. {Word}", "{Word} {Word}",
     ),
 }
 _KEY_ALPHABETS = (string.ascii_letters + string.digits, string.ascii_uppercase + "234567", string.ascii_letters)
@@ -56,6 +64,8 @@ def _draw(rule: str, rng: random.Random) -> str:
     if rule in ("word", "Word"):
         word = "".join(rng.choices(string.ascii_lowercase, k=rng.randint(4, 9)))
         return word.title() if rule == "Word" else word
+    if rule == "letters":
+        return rng.choice((str.lower, str.title, str.upper))(_draw("word", rng) + _draw("word", rng))
     if rule == "key":
         return rng.choice(KEY_PREFIXES) + "".join(rng.choices(rng.choice(_KEY_ALPHABETS), k=rng.randint(16, 39)))
     letters = rng.choices(string.ascii_letters + string.digits, k=rng.randint(6, 38))

@@ -1,7 +1,8 @@
 """The candidate segments of some lines, each described as a whole by hashed features.
 
-An entity is at most ``MAX_TOKENS`` tokens of one line, and holds or closely follows a trigger: a digit, an at sign,
-a cue word or the prefix of an access key. Everything else in a line can only be plain text.
+An entity is at most ``MAX_TOKENS`` tokens of one line. All that the model has learnt holds or closely follows a
+trigger: a digit, an at sign, a cue word or the prefix of an access key. A gate can therefore leave out the segments
+that are far from any, which are nearly all of a corpus.
 """
 
 import re
@@ -20,22 +21,27 @@ FEATURE_BITS = 16
 
 # Words that announce each kind of personal data, or a harmless number.
 CUES = {
-    "secret": ("password", "passwd", "pwd", "secret", "token", "api_key", "apikey", "bearer"),
+    "secret": ("password", "passwd", "passphrase", "pwd", "secret", "token", "api_key", "access_key", "bearer"),
     "name": ("mr", "mrs", "ms", "dr", "prof", "herr", "frau", "mme", "sra"),
+    "introduction": ("name", "surname", "named", "dear", "signed", "regards", "author"),
     "phone": ("phone", "tel", "call", "mobile", "fax"),
     "ssn": ("ssn",),
     "harmless": ("version", "order", "invoice", "page", "isbn", "commit", "build"),
 }
 # How the access keys of widely used services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "ghp_", "sk-", "xoxb-", "AIza")
+# Credentials are mostly announced by a part of an identifier, as in DB_PASSWORD or clientSecret.
+_SECRET_CUE = "|".join(CUES["secret"]).replace("_", "[-_]?")
 TRIGGER = (
-    rf"(?i)[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(CUES['secret'] + CUES['name'])})\b"
+    rf"(?i)[0-9@]|[\[(]at[\])]|{_SECRET_CUE}|\b(?:{'|'.join(CUES['name'] + CUES['introduction'])})\b"
     rf"|\b(?-i:{'|'.join(KEY_PREFIXES)})"
 )
 
 _TOKEN = re.compile(r"[\[(](?i:at|dot)[\])]|\+?\w++(?:[-.@%+/]\w++)*+|\S")
 _CUE_OF = {word: number for number, words in enumerate(CUES.values(), 1) for word in words}
 _CUE_REACH = 3
+# Words that a cue reaches across, as it does across signs.
+_LINKS = ("is", "was")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,6 +53,7 @@ class _Token(NamedTuple):
     digits: int
     letters: int
     cue: int
+    hides_cue: bool
     is_trigger: bool
     can_start: bool
     can_end: bool
@@ -56,6 +63,8 @@ def _kind_of(token: str) -> str:
     if token.startswith(KEY_PREFIXES) and len(token) >= 20:
         return "key"
     if token.isalpha():
+        if len(token) >= 12 and token.isascii() and len(re.findall("[a-z][A-Z]", token)) > 2:
+            return "code"
         return "upper" if token.isupper() else "title" if token[0].isupper() else "lower"
     if len(token) == 1 and not token.isdigit() or token[0] in "[(":
         return token.lower().strip("[()]") or token
@@ -76,7 +85,8 @@ def _describe(token: str) -> _Token:
         zlib.crc32(shape.encode()),
         len(digits_of(token)),
         letters,
-        _CUE_OF.get(token.lower(), 0),
+        _CUE_OF.get("secret" if re.search(_SECRET_CUE, token.lower()) else token.lower(), 0),
+        is_word and token not in _LINKS,
         bool(re.search(TRIGGER, token)),
         is_word or token == "(",
         is_word,
@@ -92,9 +102,10 @@ class Segments:
     """Candidates of ``sizes`` tokens from the tokens ``firsts``, ordered by their ends, with their ``features``.
 
     Tokens are numbered through all lines. ``starts`` and ``ends`` are a candidate's code points within its line.
+    Unless ``gated``, segments far from any trigger are candidates too.
     """
 
-    def __init__(self, lines: Sequence[str]):
+    def __init__(self, lines: Sequence[str], gated: bool = True):
         matches = [list(_TOKEN.finditer(line)) for line in lines]
         self.line_bounds = bounds_of(np.array(list(map(len, matches)), np.int64))
         rows = ((*match.span(), *_describe(match[0])) for line in matches for match in line)
@@ -102,16 +113,16 @@ class Segments:
         tokens = _Token(*fields)
         line_of = np.repeat(np.arange(len(lines)), np.diff(self.line_bounds))
 
-        lasts, extents = np.nonzero(self._candidates(tokens, self.line_bounds[line_of]))
+        lasts, extents = np.nonzero(self._candidates(tokens, self.line_bounds[line_of], gated))
         self.firsts, self.sizes, self.lines = lasts - extents, extents + 1, line_of[lasts]
         self.starts, self.ends = starts[self.firsts], ends[lasts]
         touches_next = np.roll(starts, -1) == ends
         self.features = self._features(lines, tokens, touches_next)
 
     @staticmethod
-    def _candidates(tokens: _Token, line_starts: np.ndarray) -> np.ndarray:
+    def _candidates(tokens: _Token, line_starts: np.ndarray, gated: bool) -> np.ndarray:
         """Whether a segment may end at each token and reach back by each number of tokens."""
-        triggers = bounds_of(tokens.is_trigger)
+        triggers = bounds_of(tokens.is_trigger | (not gated))
         allowed = np.zeros((len(line_starts), MAX_TOKENS), bool)
         for extent in range(MAX_TOKENS):
             firsts = np.arange(len(line_starts)) - extent
@@ -136,7 +147,7 @@ class Segments:
 
         cue = np.zeros(len(firsts), np.int64)
         for back in range(_CUE_REACH, 0, -1):
-            cue = np.where(at(tokens.can_end, firsts - back), at(tokens.cue, firsts - back), cue)
+            cue = np.where(at(tokens.hides_cue, firsts - back), at(tokens.cue, firsts - back), cue)
         digits, words = np.minimum(total(tokens.digits), 20), total(tokens.letters > 0)
         checks_out = np.zeros(len(firsts), bool)
         for place in np.flatnonzero((digits >= 14) & (words == 0)):

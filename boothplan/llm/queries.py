@@ -120,6 +120,7 @@ def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
         *map(count, PATTERN_KINDS),
         F.sha2(listed(matches), 256).alias("base_sha256"),
         listed(F.col("findings")).alias("spans"),
+        F.size("findings").cast("long").alias("n_spans"),
     )
 
 

@@ -97,7 +97,7 @@ class SemiCrf:
         model = cls(np.zeros((1 << FEATURE_BITS, _LABELS)), np.zeros((_LABELS, _LABELS)))
         weight_squares, transition_squares = np.full_like(model.weights, 0.1), np.ones_like(model.transitions)
         batches = [examples[start : start + _LINES_PER_STEP] for start in range(0, len(examples), _LINES_PER_STEP)]
-        candidates = [Segments([line for line, _ in batch]) for batch in batches]
+        candidates = [Segments([line for line, _ in batch], gated=False) for batch in batches]
         steps = [(segments, *_gold_counts(segments, batch)) for segments, batch in zip(candidates, batches)]
         for segments, labels, pairs in steps * epochs:
             expected_labels, expected_pairs = model.expectations(segments)
@@ -110,13 +110,13 @@ class SemiCrf:
             model.transitions[1:, 1:] += (rate * (pairs - expected_pairs) / np.sqrt(transition_squares))[1:, 1:]
         return model
 
-    def decode(self, lines: Sequence[str]) -> list[list[Span]]:
+    def decode(self, lines: Sequence[str], gated: bool = True) -> list[list[Span]]:
         """The entities of each line's best segmentation. Among equal scores, the one found first stays.
 
         An entity that scores so badly that the best transitions on both sides cannot make up for it is in no best
         segmentation, so the recursion visits only the few others.
         """
-        segments = Segments(lines)
+        segments = Segments(lines, gated)
         scores = self.scores(segments)
         hopeful = scores[:, 1:] + self.transitions.max(axis=0)[1:] + self.transitions.max(axis=1)[1:] > 0
         by_line = [[] for _ in lines]

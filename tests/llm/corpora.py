@@ -42,4 +42,5 @@ ODD_ROWS = [
 CLASHING_COLUMNS = (
     *("row", "row_key", "key", "size", "part", "order", "shard", "slot", "words", "seed", "place", "item_id", "token"),
     *("count", "score", "label", "quality", "toxic", "kept", "held_out", "fingerprint", "n_words", "odd.name"),
+    *("n_chars", "word", "number", "rest", "text_hash", "terms", "query", "first_key", "mask"),
 )
