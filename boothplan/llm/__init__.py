@@ -1,4 +1,4 @@
-"""Preparing a text corpus for training language models: filters, scores, deduplication, packing and sharding.
+"""Preparing a text corpus for training language models: filters, scores, search, deduplication, packing, sharding.
 
 Operators take a DataFrame of documents with the columns ``doc_id`` and ``text``. These rules hold for all of
 them, and each docstring adds what is particular to it:

@@ -135,7 +135,7 @@ def quality_score(model: ChainCrf, text: ColumnOrName = "text") -> Column:
     """The mean of :func:`line_scores` weighted by length, from 0 to 1.
 
     It depends on the text alone, so copies tie and other columns play no part. Null, empty and blank texts score
-    0. A text of n lines costs n log n.
+    0. A text of n lines costs n log n, and no rows give no scores.
     """
 
     def scores(texts: pa.Array) -> pa.Array:

@@ -142,7 +142,8 @@ def count_pieces(docs: DataFrame, model_path: str | Path) -> DataFrame:
     The file's pieces and scores are read as a unigram model. For a file of another type, that is the count of the
     best-scoring segmentation over its vocabulary, which need not be the count of its own encoder.
 
-    Null and empty texts count 0, and no start or end piece is added. Time and memory are linear in a text's length.
+    Null and empty texts count 0, and no start or end piece is added. Time and memory are linear in a text's length,
+    but words advance side by side, so a long run without spaces takes some twenty times as long per byte as prose.
     Rows with a null or repeated id are each counted, an empty table gives no rows, and other columns are ignored.
     """
     counter = docs.sparkSession.sparkContext.broadcast(UnigramCounter(Path(model_path).read_bytes()))

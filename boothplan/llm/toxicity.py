@@ -107,6 +107,6 @@ def toxicity_score(model: ToxicityModel, text: ColumnOrName = "text") -> Column:
     """The probability from 0 to 1 that a text is toxic. Nothing is shuffled.
 
     It depends on the whole text and on nothing else, so copies and repeated rows tie. A null text scores like an
-    empty one, whose features are all 0.
+    empty one, whose features are all 0. No rows give no scores.
     """
     return over_texts(model.probabilities, "double", text)

@@ -4,16 +4,17 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from boothplan.llm import queries
 from boothplan.llm.chain_crf import ChainCrf
-from boothplan.llm.line_quality import drop_low_quality, fit_line_model, line_scores, quality_score
+from boothplan.llm.line_quality import Lines, drop_low_quality, fit_line_model, line_scores, quality_score
 from boothplan.operators.small import frame_of
 from tests.comparison import assert_rows, rows_of
 from tests.llm import plain
-from tests.llm.corpora import ODD_ROWS
+from tests.llm.corpora import ODD_ROWS, ODD_TEXTS
 
 FEATURES = np.random.default_rng(0).normal(size=(11, 3))
 OPENS = np.isin(np.arange(11), [0, 1, 7, 9])
@@ -46,6 +47,34 @@ def test_the_gradient_is_the_slope_of_the_loss():
     assert loss(PARAMETERS)[1] == pytest.approx(slopes, abs=1e-6)
 
 
+def plain_line_features(text: str) -> list[list[float]]:
+    classes = (rb"[A-Z]", rb"[0-9]", rb"[.,;:]", rb"[!?]", rb"[|/\\_=~]", rb"[][#*$%&<>{}@^+]")
+    lines, features = [line.strip() for line in text.encode().split(b"\n") if line.split()], []
+    for number, line in enumerate(lines):
+        words = line.split()
+        size = sum(map(len, words))
+        features.append(
+            [
+                *((len(re.findall(members, line)) / size) ** 0.5 for members in classes),
+                (sum(map(bytes.__eq__, words, words[1:])) / len(words)) ** 0.5,
+                1 - len(set(words)) / len(words),
+                np.log(len(words) / 30) / 4,
+                np.log(size / len(words) / 5),
+                line[:1].isupper(),
+                line.endswith(b"."),
+                line in lines[:number],
+            ]
+        )
+    return features
+
+
+def test_line_features_equal_measuring_each_line_by_itself(sample_texts):
+    texts = [text or "" for text in (*ODD_TEXTS, "Go go go | 12%!\n Go go go | 12%! ", *[*sample_texts.values()][:150])]
+    lines, expected = Lines.of(pa.array(texts)), list(map(plain_line_features, texts))
+    assert np.bincount(lines.rows, minlength=len(texts)).tolist() == list(map(len, expected))
+    np.testing.assert_allclose(lines.features, sum(expected, []), atol=1e-12)
+
+
 def test_held_out_documents_are_classified_as_labelled(spark, sample):
     scores = queries.line_quality_scores(spark, sample)
     held_out = scores.where("held_out").join(spark.read.parquet(f"{sample}/labels.parquet"), "doc_id")

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from boothplan.llm import queries
 from boothplan.llm.boosting import BoostedTrees, IsotonicCurve
@@ -46,6 +47,32 @@ def test_trees_learn_an_interaction_that_no_single_feature_shows():
     assert np.mean((margins > 0) == labels[3000:]) > 0.95
 
 
+def plain_tree(features: np.ndarray, slopes: np.ndarray, curves: np.ndarray, depth: int) -> np.ndarray:
+    """Each row's leaf value in the tree that tries every cut of every feature at every node."""
+
+    def fit(rows: np.ndarray) -> float:
+        return slopes[rows].sum() ** 2 / (curves[rows].sum() + 1)
+
+    cuts = [column <= value for column in features.T for value in np.unique(column)]
+    left = max(cuts, key=lambda rows: fit(rows) + fit(~rows))
+    values = np.full(len(slopes), -0.25 * slopes.sum() / (curves.sum() + 1))
+    if depth and fit(left) + fit(~left) - fit(left | ~left) > 0.5:
+        for side in (left, ~left):
+            values[side] = plain_tree(features[side], slopes[side], curves[side], depth - 1)
+    return values
+
+
+def test_splits_and_margins_equal_those_of_an_exhaustive_search():
+    rng = np.random.default_rng(1)
+    features = rng.integers(0, 25, (600, 4)) ** 2 / 7
+    labels = (features[:, 0] - features[:, 1] * (features[:, 2] > 20) + rng.normal(0, 15, 600) > 10).astype(int)
+    margins = np.full(600, np.log((labels.sum() + 0.5) / (600 - labels.sum() + 0.5)))
+    for _ in range(6):
+        chances = 1 / (1 + np.exp(-margins))
+        margins += plain_tree(features, chances - labels, chances * (1 - chances), depth=3)
+    assert BoostedTrees.fit(features, labels, trees=6).margins(features) == pytest.approx(margins)
+
+
 def test_calibration_is_the_isotonic_regression_by_its_formula():
     margins = np.arange(40.0)
     labels = (np.random.default_rng(0).uniform(-10, 50, 40) < margins).astype(int)
@@ -60,6 +87,16 @@ def test_held_out_documents_of_the_sample_are_found_without_false_alarms(spark,
     assert outcomes[1, 1] > outcomes[1, 0] and outcomes[0, 0] >= 30 * max(outcomes[0, 1], 1)
 
 
+def test_only_labels_that_are_not_held_out_reach_the_scores(spark, sample, target):
+    def scores_with_flipped_fold(fold: int | None):
+        flipped = F.when(F.expr("crc32(string(doc_id)) % 5") == fold, 1 - F.col("toxic")).otherwise(F.col("toxic"))
+        target.replace("labels", spark.read.parquet(f"{sample}/labels.parquet").withColumn("toxic", flipped))
+        return rows_of(queries.toxicity_scores(spark, target.root))
+
+    target.replace("documents", spark.read.parquet(f"{sample}/documents.parquet"))
+    assert scores_with_flipped_fold(0) == scores_with_flipped_fold(None) != scores_with_flipped_fold(1)
+
+
 def test_unknown_insults_are_learnt_from_the_labels(spark, documents):
     rng, slurs = random.Random(0), [f"zork{letter}" for letter in "abcdefgh"]
     docs = documents((n, " ".join([prose(n, 40), *rng.choices(slurs, k=3 * (n % 8 == 0))])) for n in range(800))
