@@ -8,11 +8,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from boothplan.cli import main
 from boothplan.operators.small import frame_of
 from boothplan.plans import optimizer, queries
 from boothplan.plans.optimizer import optimal_schedules
 from boothplan.plans.schedule import greedy_schedule
-from boothplan.plans.settings import PlanMonth
 from boothplan.sql_statements import SqlStatements
 from tests.comparison import assert_matches_sql, assert_rows, rows_of, sql_rows
 
@@ -240,11 +240,14 @@ def test_schedules_for_all_entries_pass_the_check_and_are_close_to_their_bounds(
             assert plan.contracts >= 0.98 * plan.contract_bound - plan.one, plan
 
 
-def test_one_month_and_office_can_be_scheduled_alone(spark, awkward):
-    entered = sql_rows(awkward, "entered_candidates")
-    month, office = key = entered[0]["plan_month"], entered[0]["regional_office"]
-    candidates = queries.plan_schedule_optimal(spark, awkward, month=PlanMonth.parse(month), office=office)
-    assert_rows(candidates.drop("is_chosen"), [row for each in entered if (row := tuple(each.values()))[:2] == key])
+def test_one_month_and_office_can_be_scheduled_alone(awkward, target):
+    entered = [tuple(row.values()) for row in sql_rows(awkward, "entered_candidates")]
+    month, office = key = Counter(row[:2] for row in sorted(entered)).most_common(1)[0][0]
+    assert main(["schedule", "--source", awkward, "--target", target.root, "--month", month, "--office", office]) == 0
+    (report,) = target.read("schedule_outcomes").collect()
+    chosen = rows_of(target.read("chosen_schedule"), "facility_code", "calendar_date")
+    assert report[:2] == key and chosen.total() == report.events
+    assert set(chosen) <= {row[2:4] for row in entered if row[:2] == key}
 
 
 def test_outcome_of_the_draft_adds_up_at_every_level(spark, sample):
