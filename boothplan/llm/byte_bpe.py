@@ -99,14 +99,12 @@ class BatchEncoder:
     """Encodes batches of texts by a ``tokenizers`` JSON definition. Engines are built where they are first used."""
 
     def __init__(self, definition: str):
-        parsed, byte_of = json.loads(definition), _byte_of_symbol()
-        added = [token["content"] for token in parsed["added_tokens"]]
-        vocabulary = parsed["model"]["vocab"] if _is_plain_byte_level(parsed) else {}
         self._definition = definition
-        self._unusual = "|".join([_UNUSUAL, *(rf"\Q{token}\E" for token in added)])
-        self._ranks = {
-            token.translate(byte_of).encode("latin-1"): rank for token, rank in vocabulary.items() if token not in added
-        }
+
+    @cached_property
+    def _unusual(self) -> str:
+        added = (token["content"] for token in json.loads(self._definition)["added_tokens"])
+        return "|".join([_UNUSUAL, *(rf"\Q{token}\E" for token in added)])
 
     @cached_property
     def _general(self) -> Tokenizer:
@@ -116,15 +114,20 @@ class BatchEncoder:
         return tokenizer
 
     @cached_property
-    def _shortcut(self) -> _WordEncoder:
-        return _WordEncoder(self._ranks)
+    def _shortcut(self) -> _WordEncoder | None:
+        parsed, byte_of = json.loads(self._definition), _byte_of_symbol()
+        if not _is_plain_byte_level(parsed):
+            return None
+        added = {token["content"] for token in parsed["added_tokens"]}
+        ranks = ((token, rank) for token, rank in parsed["model"]["vocab"].items() if token not in added)
+        return _WordEncoder({token.translate(byte_of).encode("latin-1"): rank for token, rank in ranks})
 
     def _encode_one(self, text: pa.Scalar) -> np.ndarray:
         return np.array(self._general.encode(text.as_py(), add_special_tokens=False).ids, np.uint32)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without any added at its start or end."""
-        if not self._ranks:
+        if self._shortcut is None:
             return list(map(self._encode_one, texts))
         unusual = pc.match_substring_regex(texts, self._unusual)
         usual = pc.if_else(unusual, "", texts)

@@ -130,8 +130,8 @@ def _lay_out(index: CorpusIndex, pool: Pool, window: int, block_seeds: int, bloc
     spark = pool.table.sparkSession
     folder, position, seed_count, block_no = new_folder(spark, "packing-runs"), 0, block_seeds, 0
     while pool.size:
-        block = spark.sparkContext.broadcast(index.first_seeds(pool, seed_count))
-        asked = len(block.value.seeds)
+        seeds = index.first_seeds(pool, seed_count)
+        block, asked = spark.sparkContext.broadcast(seeds), seeds.size
         depth = min(max(block_hits, window, asked) // asked, pool.size)
         is_exhaustive = depth == pool.size
 

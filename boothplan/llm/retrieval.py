@@ -5,9 +5,11 @@ agrees with the seed's. The largest hit is thus the best document, and equal sco
 to the seed's own by exclusive or. Were it the smallest number, all copies of a text would ask for the same few.
 """
 
+import io
 import math
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -33,11 +35,26 @@ _RANKINGS_PER_MERGE = 16
 _RANKINGS = "hits binary, documents binary"
 
 
-class SeedBlock(NamedTuple):
-    """Some ``seeds`` in the order of their numbers, and their terms."""
+@dataclass(frozen=True)
+class SeedBlock:
+    """So many seeds with their terms, compressed by the task that gathered them and unpacked by those that search."""
 
-    seeds: np.ndarray
-    queries: Queries
+    size: int
+    packed: bytes
+
+    @cached_property
+    def _arrays(self) -> dict[str, np.ndarray]:
+        return dict(np.load(io.BytesIO(pa.input_stream(pa.py_buffer(self.packed), "zstd").read())))
+
+    @property
+    def seeds(self) -> np.ndarray:
+        """The seeds in the order of their numbers."""
+        return self._arrays["seeds"]
+
+    @cached_property
+    def queries(self) -> Queries:
+        """Their terms."""
+        return Queries(*(self._arrays[name] for name in ("terms", "sizes", "asked")))
 
 
 def numbers_in(hits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -107,10 +124,9 @@ def _terms_of_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _as_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seeds = pa.Table.from_batches(batches).sort_by("number")
-    queries = Queries.of(seeds["terms"])
-    parts = (as_documents(seeds), queries.terms.astype("<i8"), queries.sizes.astype("<i4"), queries.asked.astype("<i4"))
-    yield pa.record_batch({"parts": [[part.tobytes() for part in parts]]})
+    seeds, arrays = pa.Table.from_batches(batches).sort_by("number"), io.BytesIO()
+    np.savez(arrays, seeds=as_documents(seeds), **vars(Queries.of(seeds["terms"])))
+    yield pa.record_batch({"size": [len(seeds)], "packed": [pa.compress(arrays.getvalue(), "zstd", asbytes=True)]})
 
 
 def _holders(counted: DataFrame) -> DataFrame:
@@ -151,20 +167,18 @@ class CorpusIndex:
         first = pool.first(count).withColumn("fits", terms_before < _BLOCK_TERMS).where("fits").drop("fits")
         holding = beside_shards(self.shards, first, DOCUMENT.names, count)
         seeds = holding.mapInArrow(_terms_of_seeds, f"{DOCUMENT_SCHEMA}, terms array<long>")
-        ((parts,),) = seeds.repartition(1).mapInArrow(_as_block, "parts array<binary>").collect()
-        documents, *queries = map(np.frombuffer, parts, (DOCUMENT, "<i8", "<i4", "<i4"))
-        return SeedBlock(documents, Queries(*queries))
+        (block,) = seeds.repartition(1).mapInArrow(_as_block, "size long, packed binary").collect()
+        return SeedBlock(*block)
 
     def search(self, block: Broadcast, pool: Pool, depth: int) -> DataFrame:
         """The ``depth`` best of the whole pool for each seed, in one partition for :meth:`Rankings.merged`."""
-        seeds = block.value.seeds
         tasks = max(self.shards.sparkSession.sparkContext.defaultParallelism, pool.size // _DOCUMENTS_PER_TASK)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _search_shards(batches, block.value, depth).as_row()
 
         def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield Rankings.merged(batches, seeds).as_row()
+            yield Rankings.merged(batches, block.value.seeds).as_row()
 
         found = pool.beside(self.shards).coalesce(tasks).mapInArrow(search, _RANKINGS)
         while (tasks := math.ceil(tasks / _RANKINGS_PER_MERGE)) > 1:
