@@ -14,7 +14,7 @@ from boothplan.errors import BoothplanError, InvalidInputError
 from boothplan.jobs.build import MODELS, TRAFFIC_MODELS, build_models, control_totals
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
 from boothplan.jobs.periods import EDIT_SCHEMA, REQUEST_SCHEMA, PeriodTable, default_periods, numbered
-from boothplan.jobs.queries import propagate_uploads
+from boothplan.jobs.queries import propagate_name_mappings, propagate_uploads
 from boothplan.jobs.stored_build import StoredBuild
 from boothplan.jobs.stored_fact import StoredFact
 from boothplan.models.chain import ModelChain
@@ -98,6 +98,11 @@ def propagate(spark: SparkSession, args: Arguments) -> None:
     _show(propagate_uploads(spark, args.source, args.target).orderBy("upload_no", ascending=False))
 
 
+def propagate_mappings(spark: SparkSession, args: Arguments) -> None:
+    """Apply the uploaded name mappings to a build, reworking only the names that they change."""
+    _show(propagate_name_mappings(spark, args.source, args.target))
+
+
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace a raw table by a sheet that was saved as CSV. For sensor counts, show which days arrived."""
     spec = DATASETS[args.dataset]
@@ -281,6 +286,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_period_option(options)
 
     command(propagate, "source", "target")
+    command(propagate_mappings, "source", "target")
 
     options = command(load_csv, "target")
     options.add_argument("dataset", choices=DATASETS)

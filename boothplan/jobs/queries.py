@@ -35,3 +35,10 @@ def propagate_uploads(spark: SparkSession, source: str, target: str | None = Non
     tables, build = Store(spark, source), StoredBuild(Store.for_output(spark, target, "build"))
     build.create_if_missing(tables)
     return Propagation(build).apply(tables.read("result_sheets"))
+
+
+def propagate_name_mappings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Carry the uploaded name mappings through a stored build to the fact, and list what they changed in each model."""
+    tables, build = Store(spark, source), StoredBuild(Store.for_output(spark, target, "build"))
+    build.create_if_missing(tables)
+    return Propagation(build).apply_mappings(tables.read("master_sheets"))
