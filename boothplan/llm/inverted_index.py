@@ -39,9 +39,9 @@ def shards_of(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[p
         yield pa.concat_batches(held)
 
 
-def store_shards(shards: DataFrame, purpose: str) -> DataFrame:
-    """Write a table with one row per shard to the shared folder, such that readers hold only a few at a time."""
-    path = new_folder(shards.sparkSession, purpose)
+def store_shards(shards: DataFrame, purpose: str, path: str | None = None) -> DataFrame:
+    """Write one row per shard such that readers hold only a few at a time: to a new path, or the shared folder."""
+    path = path or new_folder(shards.sparkSession, purpose)
     shards.write.options(**_SMALL_ROW_GROUPS).parquet(path, compression="zstd")
     return shards.sparkSession.read.schema(shards.schema).parquet(path)
 

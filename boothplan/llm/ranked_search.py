@@ -34,8 +34,8 @@ TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 K1_TENTHS = 8
 B_PERCENT = 75
 BLOCK_BYTES = 4 << 20
+SHARD_SCHEMA = f"doc_ids array<long>, lengths array<long>, terms array<string>, {POSTINGS}"
 
-_SHARD = f"doc_ids array<long>, lengths array<long>, terms array<string>, {POSTINGS}"
 _HITS = "query long, doc_id long, score long"
 # So many pairs of a query and a row are searched side by side, which bounds the intervals that are open at once.
 _PAIRS_AT_ONCE = 1 << 21
@@ -85,11 +85,16 @@ def _blocks(queries: DataFrame, block_bytes: int) -> Iterator[_Block]:
         yield _Block.of(held)
 
 
+def length_norms(lengths: np.ndarray, documents: int, terms: int) -> np.ndarray:
+    """The m of each length. On the way, a long text among billions of documents can exceed 64 bits."""
+    return (100 - B_PERCENT + B_PERCENT * documents * lengths.astype(object) // terms).astype(np.int64)
+
+
 def _search_shard(
     shard: dict[str, pa.Scalar], block: _Block, floors: np.ndarray, wanted: int, documents: int, terms: int
 ) -> Hits:
     postings, lengths = Postings.read(shard), shard["lengths"].values.to_numpy()
-    dampings = K1_TENTHS * (100 - B_PERCENT + B_PERCENT * lengths * documents // terms)
+    dampings = K1_TENTHS * length_norms(lengths, documents, terms)
     lists = pc.index_in(block.terms.dictionary, shard["terms"].values).fill_null(-1).take(block.terms.indices)
     lists = lists.to_numpy()
     list_starts, owners = bounds_of(postings.sizes), np.arange(len(block.sizes)).repeat(block.sizes)
@@ -118,12 +123,15 @@ class SearchIndex:
     terms: int
 
     @classmethod
-    def build(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> "SearchIndex":
-        """Index every term of every document. ``shard_bytes`` bounds a task's memory, and changes no result."""
+    def build(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES, path: str | None = None) -> "SearchIndex":
+        """Index every term of every document, at an unused ``path`` or else in the shared checkpoint folder.
+
+        ``shard_bytes`` bounds a task's memory, and changes no result.
+        """
         expose_package(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-        built = texts.mapInArrow(lambda batches: map(_index_shard, shards_of(batches, shard_bytes)), _SHARD)
-        shards = store_shards(built, "search-index")
+        built = texts.mapInArrow(lambda batches: map(_index_shard, shards_of(batches, shard_bytes)), SHARD_SCHEMA)
+        shards = store_shards(built, "search-index", path)
         lengths = shards.select(F.explode("lengths").alias("n"))
         return cls(shards, *lengths.selectExpr("count_if(n > 0)", "zeroifnull(sum(n))").first())
 

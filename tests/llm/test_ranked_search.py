@@ -10,12 +10,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from boothplan.errors import MissingInputError
 from boothplan.llm import queries
 from boothplan.llm.interval_search import ImpactLists, RangeMaxima, WeightedQueries
-from boothplan.llm.ranked_search import SearchIndex
+from boothplan.llm.ranked_search import SearchIndex, length_norms
+from boothplan.llm.search_segments import SegmentedIndex
 from boothplan.operators.small import frame_of
+from boothplan.sources.versions import VersionedTable
 from boothplan.sql_statements import SqlStatements
-from tests.comparison import assert_matches_sql, assert_rows
+from tests.comparison import assert_matches_sql, assert_rows, data_files
 from tests.llm.corpora import ODD_ROWS, ODD_TEXTS
 
 
@@ -108,6 +111,41 @@ def test_a_shard_of_very_many_short_texts_is_cut_before_its_row_numbers_overflow
     assert_rows(SearchIndex.build(docs).search(items(asked)), expected)
 
 
+def test_a_very_long_text_among_billions_of_documents_does_not_overflow():
+    assert length_norms(np.array([0, 400, 10**7]), 5 * 10**10, 2 * 10**13).tolist() == [25, 100, 1_875_025]
+
+
+def test_segments_rank_like_one_index_as_they_are_added_replaced_and_dropped(documents, items, target):
+    early, late, corrected = [(1, "a b"), (5, "a"), (6, None)], [(2, "a"), (3, "b b c")], [(2, "c"), (4, "a c d")]
+    index, asked = SegmentedIndex(target), [(0, "a"), (1, "b c")]
+    assert index.open().search(items(asked)).isEmpty()
+    index.put("early", documents(early))
+    early_files = data_files(target.path(index.segments()["early"].subfolder))
+    index.put("late", documents(late))
+    opened_before = index.open()
+    index.put("late", documents(corrected))
+    index.put("empty", documents([]))
+    assert_rows(index.open().search(items(asked)), plain_ranking(early + corrected, asked))
+    assert data_files(target.path(index.segments()["early"].subfolder)) == early_files
+    index.drop("early")
+    assert_rows(index.open().search(items(asked)), plain_ranking(corrected, asked))
+    assert_rows(opened_before.search(items(asked)), plain_ranking(early + late, asked))
+    with pytest.raises(MissingInputError, match="no segment 'early'"):
+        index.drop("early")
+
+
+def test_a_stop_before_the_manifest_is_switched_leaves_the_index_as_it_was(documents, items, target, monkeypatch):
+    def stop(*_) -> None:
+        raise InterruptedError
+
+    index = SegmentedIndex(target)
+    index.put("crawl", documents([(1, "a")]))
+    monkeypatch.setattr(VersionedTable, "write", stop)
+    with pytest.raises(InterruptedError):
+        index.put("crawl", documents([(2, "a")]))
+    assert_rows(index.open().search(items([(0, "a")])), plain_ranking([(1, "a")], [(0, "a")]))
+
+
 def test_odd_rows_on_both_sides_and_empty_tables(odd, items):
     asked = [*enumerate(ODD_TEXTS), (4, "two two ONE unknown"), (None, "É a"), (None, "é"), (20, "unknown")]
     index = SearchIndex.build(odd)
