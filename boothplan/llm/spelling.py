@@ -38,8 +38,9 @@ def document_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     Null and empty texts have no words, long ones are read whole, a repeated row gives its words again, and other
     columns are ignored.
     """
-    found = F.regexp_extract_all(text_or_empty(), F.lit(f"{LETTER}{{{min_length},}}"), 0)
-    return docs.select("doc_id", F.explode(found).alias("word")).withColumn("word", lower_ascii("word"))
+    # Lower-casing the words instead would be repeated in every filter on them that the optimizer pushes down.
+    found = F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(f"{LETTER}{{{min_length},}}"), 0)
+    return docs.select("doc_id", F.explode(found).alias("word"))
 
 
 def vocabulary_of(words: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
@@ -90,8 +91,14 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from held
 
 
+def _in_company(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The entries that share their block. The others have nothing to be compared with, however long they are."""
+    sizes = np.diff(_bounds_by(batch, _BLOCK_KEYS))
+    return batch.filter((sizes > 1).repeat(sizes))
+
+
 def _search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _whole_blocks(batches):
+    for batch in filter(len, map(_in_company, _whole_blocks(batches))):
         words, stretch = batch["word"], (batch["edit_from"].to_numpy(), batch["edit_to"].to_numpy())
         counts, firsts = near_in_blocks(words, batch["length"][0].as_py(), _bounds_by(batch, _BLOCK_KEYS), *stretch)
         found = np.flatnonzero(counts)

@@ -95,6 +95,11 @@ def test_very_long_words_are_compared_to_their_end(vocabulary):
     assert_rows(group_variants(vocabulary(counts)), plain_groups(counts))
 
 
+def test_a_huge_word_without_any_partner_is_its_own_root(vocabulary):
+    grouped = group_variants(vocabulary({"acgt" * 250_000: 5, "banana": 50, "bananas": 5}))
+    assert_rows(grouped.selectExpr("length(word)", "length(root)", "n_near"), [(10**6, 10**6, 0), (6, 6, 1), (7, 6, 1)])
+
+
 def test_the_words_of_odd_rows_and_of_no_rows(odd):
     texts = [(text or "").encode().lower().decode() for _, text in ODD_ROWS]
     counts = Counter(word for text in texts for word in re.findall("[a-zÀ-ÿ]+", text) if len(word) >= 6)
