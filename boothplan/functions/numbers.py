@@ -19,6 +19,9 @@ FALSE_PATTERN = r"(?i)false|0|0\.0"
 
 WIDE_INTEGER = "decimal(38,0)"
 
+# A remainder below this can be shifted by six digits within a bigint.
+_NARROW_DIVISOR = 9 * 10**12
+
 
 def _number_text(text: ColumnOrName) -> Column:
     return trim_unicode(F.replace(F.replace(text, F.lit(",")), F.lit("，")))
@@ -78,9 +81,27 @@ def quotient_digits(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The whole part of a fraction and four groups of 18 decimals, as an array, by long division.
 
     Two different fractions with divisors below 10^36 lie more than 10^-72 apart, so these arrays order fractions
-    exactly and are equal only for equal fractions, which doubles cannot promise. A group is one step of the
-    division, or 18 steps of one digit where that would overflow.
+    exactly and are equal only for equal fractions, which doubles cannot promise.
     """
+    narrow_dividend, narrow_divisor = (as_column(number).try_cast("bigint") for number in (dividend, divisor))
+    is_narrow = narrow_dividend.isNotNull() & narrow_divisor.between(-_NARROW_DIVISOR, _NARROW_DIVISOR)
+    return F.when(is_narrow, _narrow_digits(narrow_dividend, narrow_divisor)).otherwise(_wide_digits(dividend, divisor))
+
+
+def _narrow_digits(dividend: Column, divisor: Column) -> Column:
+    """The division in bigints, six digits at a time. Dividing decimals takes many times as long."""
+    million, groups, shifted = F.lit(10**6), [quotient(dividend, divisor)], dividend
+    for _ in range(4):
+        group = F.lit(0)
+        for _ in range(3):
+            shifted = shifted % divisor * million
+            group = group * million + quotient(shifted, divisor)
+        groups.append(group)
+    return F.array(*groups)
+
+
+def _wide_digits(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """The division in decimals. A group is one step, or 18 steps of one digit where that would overflow."""
     strides = F.when(F.abs(divisor) < 1e19, F.array(F.lit(10**18))).otherwise(F.array_repeat(F.lit(10), 18))
 
     def state(digits: Column, shifted: Column) -> Column:

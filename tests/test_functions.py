@@ -113,6 +113,17 @@ def test_quotient_digits_stay_exact_for_divisors_of_any_size(evaluate):
         assert digits[a, b] == [int(a) * 10 ** (18 * group) // int(b) % 10**18 for group in range(5)]
 
 
+def test_quotient_digits_do_not_depend_on_how_large_a_fraction_is_written(evaluate):
+    fractions = [(-22, 7), (5, -11), (9 * 10**12 - 1, 9 * 10**12), (9 * 10**12, 9 * 10**12 + 1), (2**63 - 1, 3)]
+    written = {(Decimal(a * by), Decimal(b * by)): (a, b) for a, b in fractions for by in (1, 7, 10**13)}
+    digits = evaluate(numbers.quotient_digits("a", "b"), written, "a decimal(38,0), b decimal(38,0)")
+    for spelled, (a, b) in written.items():
+        assert digits[spelled] == [
+            (1 if a * b > 0 else -1) * (abs(a) * 10 ** (18 * group) // abs(b) % 10 ** (18 if group else 19))
+            for group in range(5)
+        ]
+
+
 def test_scaling_by_an_index_has_no_binary_error(evaluate):
     expected = {(45, 0.7): 32, (5, 1.1): 6, (-15, 0.9): -14, (None, 1.0): None, (3, None): None}
     expected[10**18 + 5, 1.5] = 15 * 10**17 + 8
