@@ -1,7 +1,6 @@
 """The corpus operators with production settings, each over a whole table of a folder."""
 
 import os
-from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +21,8 @@ from boothplan.llm.simhash import near_duplicate_classes
 from boothplan.llm.texts import in_fold, text_or_empty
 from boothplan.llm.token_counts import count_pieces
 from boothplan.llm.toxicity import fit_toxicity_model, toxicity_score
-from boothplan.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
+from boothplan.llm.url_filter import judge_urls
+from boothplan.llm.url_rules import ALLOW, BLOCK, Rules, UrlRule
 from boothplan.sources.store import Store
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -149,7 +149,7 @@ def ranked_search(spark: SparkSession, source: str) -> DataFrame:
     return SearchIndex.build(_documents(spark, source)).search(Store(spark, source).read("benchmark"))
 
 
-def url_verdicts(spark: SparkSession, source: str, rules: Sequence[UrlRule] = URL_RULES) -> DataFrame:
+def url_verdicts(spark: SparkSession, source: str, rules: Rules = URL_RULES) -> DataFrame:
     """Whether to allow or block each row of the table ``pages``, with the rule or the words that decided it."""
     pages = Store(spark, source).read("pages").select("page_id", "url")
     return judge_urls(pages, rules).selectExpr("page.page_id", "* EXCEPT (page)")

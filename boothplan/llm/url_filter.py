@@ -2,13 +2,11 @@
 
 The vocabulary follows Penedo et al., "The RefinedWeb Dataset for Falcon LLM" (2023): one strict term rejects an
 address, while soft terms, which also have harmless uses, do so only together. One Aho-Corasick automaton finds all
-terms in a whole batch of addresses, so the cost does not grow with the vocabulary. Nothing is shuffled.
+terms in a whole batch of addresses, so the cost does not grow with the vocabulary, and it needs no shuffle.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
 from urllib.parse import unquote
 
 import ahocorasick
@@ -21,8 +19,7 @@ from pyspark.sql import functions as F
 from boothplan.functions import ColumnOrName
 from boothplan.llm.batches import CAPITALS, NON_ASCII, TextBytes, byte_set, lists_of, over_texts
 from boothplan.llm.texts import lower_ascii, text_or_empty
-
-ALLOW, BLOCK = "allow", "block"
+from boothplan.llm.url_rules import ALLOW, BLOCK, Rules, with_longest_rule
 
 # Words that mark adult, gambling, pill and piracy sites. A star allows more letters on that side of the term.
 STRICT_TERMS = (
@@ -45,14 +42,6 @@ _IS_LETTER = byte_set(CAPITALS.lower() + NON_ASCII)
 _TERM_HITS = "strict_hits int, soft_hits int, soft_weight int, terms array<string>"
 
 
-class UrlRule(NamedTuple):
-    """A ``verdict`` on a host and all its subdomains, for the paths that start with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = ""
-
-
 @dataclass(frozen=True)
 class UrlVocabulary:
     """An address is rejected for one strict term, or for so many distinct soft terms of so much weight together.
@@ -118,30 +107,13 @@ def term_hits(url: ColumnOrName, vocabulary: UrlVocabulary) -> Column:
     return over_texts(_TermCounter(vocabulary), _TERM_HITS, url)
 
 
-def _longest_rule(rules: Sequence[UrlRule]) -> Column:
-    """The rule that fits ``host`` and ``path``. Of equally long ones the longer host wins, and then a block."""
-    if unknown := {rule.verdict for rule in rules} - {ALLOW, BLOCK}:
-        raise ValueError(f"A rule must {ALLOW} or {BLOCK}, not {', '.join(unknown)}.")
-    ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK))
-    as_json = json.dumps([rule._replace(host=rule.host.lower())._asdict() for rule in ranked])
-    listed = F.from_json(F.lit(as_json), "array<struct<verdict: string, host: string, path: string>>")
-
-    def fits(rule: Column) -> Column:
-        on_host = (F.col("host") == rule.host) | F.endswith("host", F.concat(F.lit("."), rule.host))
-        return on_host & F.startswith("path", rule.path)
-
-    return F.get(F.filter(listed, fits), 0)
-
-
-def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Rules = (), vocabulary: UrlVocabulary = UrlVocabulary()) -> DataFrame:
     """Judge the ``url`` of every page: by the longest rule that fits, and without one by the vocabulary.
 
     Returns the whole input row as the struct ``page``, ``host``, ``path``, the ``rule`` as its host and path or
     null, the ``verdict``, and the fields of :func:`term_hits`. The host runs from the first ``://`` to a ``/``,
-    ``?`` or ``#``, with A to Z lower-cased, and the path from there to a ``?`` or ``#``. The rules become part of
-    the plan and are tried in turn, which suits lists that are kept by hand.
+    ``?`` or ``#``, with A to Z lower-cased, and the path from there to a ``?`` or ``#``. The rules are a list of
+    ``UrlRule`` or a table of any size, as ``with_longest_rule`` describes.
 
     A null or empty address is allowed; like one without ``://``, it has an empty host and path. An address of any
     length is read whole. Nothing but the address counts, so repeated rows get equal verdicts, whatever their other
@@ -157,7 +129,7 @@ def judge_urls(
     hits = F.col("hits")
     too_soft = (hits.soft_hits >= vocabulary.min_soft_terms) & (hits.soft_weight >= vocabulary.min_soft_weight)
     by_words = F.when((hits.strict_hits > 0) | too_soft, BLOCK).otherwise(ALLOW)
-    return parts.withColumn("rule", _longest_rule(rules)).select(
+    return with_longest_rule(parts, rules).select(
         "page",
         "host",
         "path",
@@ -167,8 +139,6 @@ def judge_urls(
     )
 
 
-def drop_blocked(
-    pages: DataFrame, rules: Sequence[UrlRule] = (), vocabulary: UrlVocabulary = UrlVocabulary()
-) -> DataFrame:
+def drop_blocked(pages: DataFrame, rules: Rules = (), vocabulary: UrlVocabulary = UrlVocabulary()) -> DataFrame:
     """The pages that :func:`judge_urls` allows, unchanged and with all their columns."""
     return judge_urls(pages, rules, vocabulary).where(F.col("verdict") == ALLOW).select("page.*")

@@ -8,16 +8,28 @@ import pyarrow.parquet as pq
 import pytest
 
 from boothplan.llm import queries
-from boothplan.llm.url_filter import ALLOW, BLOCK, UrlRule, UrlVocabulary, drop_blocked, judge_urls
+from boothplan.llm.url_filter import UrlVocabulary, drop_blocked, judge_urls
+from boothplan.llm.url_rules import ALLOW, BLOCK, UrlRule
+from boothplan.operators import small
 from boothplan.operators.small import frame_of
 from tests.comparison import assert_rows, plan_of
 
+RULE_SCHEMA = "verdict string, host string, path string"
+
 
 @pytest.fixture
 def pages(spark):
     return lambda urls: frame_of(spark, enumerate(urls), "page_id long, url string")
 
 
+@pytest.fixture(params=["list", "small table", "large table"])
+def given(request, spark, monkeypatch):
+    """Hands over rules in each of the ways that they can take."""
+    if request.param == "large table":
+        monkeypatch.setattr(small, "MAX_SMALL_ROWS", 1)
+    return list if request.param == "list" else lambda rules: frame_of(spark, rules, RULE_SCHEMA)
+
+
 def occurrences(term: str, url: str) -> int:
     letter = "[a-z\x80-\U0010ffff]"
     before, after = "" if term[0] == "*" else f"(?<!{letter})", "" if term[-1] == "*" else f"(?!{letter})"
@@ -46,14 +58,15 @@ def test_every_page_of_the_sample_is_judged_without_a_shuffle_or_reading_its_htm
     assert "Exchange" not in plan_of(verdicts) and "html" not in plan_of(verdicts)
 
 
-def test_random_addresses_with_overlapping_terms(pages):
+def test_random_addresses_with_overlapping_terms(pages, given):
     rng = random.Random(0)
     words = UrlVocabulary(("*abab*", "bb*", "*éa"), {"a": 1, "ab": 2, "b": 3, "a-b": 1, "é": 2}, 2, 4)
     rules = (UrlRule(BLOCK, "a", "/"), UrlRule(ALLOW, "b.a", "/"), UrlRule(ALLOW, "a", "/a/b"), UrlRule(BLOCK, "ab"))
     parts = [*"aaabbA..//-?#7éÉ\n", "://", "%61", "%C3%A9", "%", "%ff"]
     starts = rng.choices(["", "h://", "h://b.", "h://a/a"], k=6000)
     urls = [start + "".join(rng.choices(parts, k=rng.randrange(14))) for start in starts]
-    judged = judge_urls(pages(urls), rules, words).collect()
+    judged = judge_urls(pages(urls), given(rules), words).collect()
+    assert sorted(row.page.page_id for row in judged) == list(range(len(urls)))
     assert {row.page.url: row[1:] for row in judged} == {url: plain_judgement(url, rules, words) for url in urls}
     assert len({(row.rule, row.verdict) for row in judged}) == 6
 
@@ -84,27 +97,37 @@ def test_the_longest_rule_wins_over_shorter_ones_and_over_the_words(pages):
     assert_rows(judged, [(url, *judgement) for url, judgement in expected.items()])
 
 
-def test_of_equally_long_rules_the_longer_host_wins_and_then_a_block(pages):
+def test_of_equally_long_rules_the_longer_host_wins_and_then_a_block(pages, given):
     rules = [UrlRule(BLOCK, "b", "/x/"), UrlRule(ALLOW, "A.b", "/"), UrlRule(ALLOW, "c"), UrlRule(BLOCK, "c")]
-    judged = judge_urls(pages(["h://a.b/x/", "h://c"]), rules)
+    judged = judge_urls(pages(["h://a.b/x/", "h://c"]), given(rules))
     assert_rows(judged.select("rule", "verdict"), [("a.b/", ALLOW), ("c", BLOCK)])
 
 
-def test_odd_rows_and_clashing_columns(pages):
+def test_odd_rows_and_clashing_columns(pages, given):
     long = "http://example.com/" + "a/" * 500_000
     rows = pages([None, "", "://", long, long + "xxx", "xxx", "xxx"]).union(pages([None]))
-    clashing = ("page", "host", "path", "rule", "verdict", "hits", "odd.name")
+    clashing = ("page", "host", "path", "rule", "verdict", "hits", "address", "odd.name")
     rows = rows.selectExpr("nullif(page_id, 1) AS page_id", "url", *(f"'mine' AS `{name}`" for name in clashing))
-    kept = drop_blocked(rows, queries.URL_RULES)
+    kept = drop_blocked(rows, given(queries.URL_RULES))
     assert kept.columns == rows.columns
     assert_rows(kept.select("page_id", "verdict"), [(page_id, "mine") for page_id in (0, 0, None, 2, 3)])
-    assert judge_urls(rows.limit(0)).isEmpty()
+    assert judge_urls(rows.limit(0), given([])).isEmpty()
     assert drop_blocked(rows, vocabulary=UrlVocabulary((), {})).count() == rows.count()
 
 
-def test_malformed_rules_and_terms_are_refused(pages):
+def test_a_blocklist_with_a_third_of_its_rules_and_of_the_pages_on_one_host(spark):
+    place = "if(id % 3 = 0, 'blogs.example', 'site' || id || '.example') AS host", "'/u' || id || '/' AS path"
+    rules = spark.range(0, 240_000, 2).selectExpr(f"'{BLOCK}' AS verdict", *place)
+    odd_rules = [(BLOCK, None, "/"), (BLOCK, "site1.example", None), *[(ALLOW, "www.blogs.example", "/u6/")] * 2]
+    crawl = spark.range(120_000).selectExpr("id", *place).selectExpr("id", "'h://www.' || host || path || 'x' AS url")
+    kept = drop_blocked(crawl, rules.union(frame_of(spark, odd_rules, RULE_SCHEMA)))
+    assert sorted(kept.toArrow()["id"].to_pylist()) == sorted([6, *range(3, 120_000, 2)])
+    assert "Broadcast" not in plan_of(kept)
+
+
+def test_malformed_rules_and_terms_are_refused(pages, given):
     with pytest.raises(ValueError, match="not deny"):
-        judge_urls(pages([]), [UrlRule("deny", "net")])
+        judge_urls(pages([]), given([UrlRule("deny", "net")]))
     for strict in (["Upper"], ["two words"], ["*"], ["free*"]):
         with pytest.raises(ValueError, match="distinct, in lower case"):
             judge_urls(pages([]), vocabulary=UrlVocabulary(strict))
