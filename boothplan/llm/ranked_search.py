@@ -131,7 +131,12 @@ class SearchIndex:
         expose_package(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
         built = texts.mapInArrow(lambda batches: map(_index_shard, shards_of(batches, shard_bytes)), SHARD_SCHEMA)
-        shards = store_shards(built, "search-index", path)
+        return cls.store(built, path)
+
+    @classmethod
+    def store(cls, shards: DataFrame, path: str | None = None) -> "SearchIndex":
+        """Write rows of ``SHARD_SCHEMA``, and count what they hold."""
+        shards = store_shards(shards, "search-index", path)
         lengths = shards.select(F.explode("lengths").alias("n"))
         return cls(shards, *lengths.selectExpr("count_if(n > 0)", "zeroifnull(sum(n))").first())
 

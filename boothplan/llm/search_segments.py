@@ -6,15 +6,24 @@ has been written to a new subfolder, so a stop leaves the index as it was, and s
 """
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from boothplan.concurrency import map_concurrently
 from boothplan.errors import MissingInputError
-from boothplan.llm.inverted_index import SHARD_BYTES
+from boothplan.llm.inverted_index import SHARD_BYTES, Postings, each_shard
 from boothplan.llm.ranked_search import SHARD_SCHEMA, SearchIndex
-from boothplan.operators.small import collect_small, frame_of
+from boothplan.operators.joins import partitioned, stored_lookup
+from boothplan.operators.small import collect_small, frame_of, small_copy
+from boothplan.scratch import materialize
+from boothplan.session import expose_package
 from boothplan.sources.store import Store
 from boothplan.sources.versions import VersionedTable
 
@@ -29,6 +38,39 @@ class Segment(NamedTuple):
     terms: int
 
 
+def _without_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each shard without the documents in its list ``gone``, and without the terms that only they had."""
+    for shard in each_shard(batches):
+        stays = pc.invert(pc.is_in(shard["doc_ids"].values, shard["gone"].values)).to_numpy(zero_copy_only=False)
+        if not stays.any():
+            continue
+        sizes, rows, counts = Postings.read(shard)
+        kept = stays[rows]
+        sizes = np.bincount(np.arange(len(sizes)).repeat(sizes)[kept], minlength=len(sizes))
+        postings = Postings(sizes[sizes > 0], (stays.cumsum() - 1)[rows[kept]], counts[kept])
+        lists = {
+            name: pa.ListArray.from_arrays([0, mask.sum()], shard[name].values.filter(mask))
+            for name, mask in {"doc_ids": stays, "lengths": stays, "terms": sizes > 0}.items()
+        }
+        yield pa.record_batch(lists | postings.columns())
+
+
+def _shards_without(shards: DataFrame, doc_ids: DataFrame) -> DataFrame | None:
+    """The shards less some documents, or None if they hold none of them. To find that out, only their ids are read."""
+    # Shards that share a key also share their lists, which does no harm: every listed id is to go.
+    keyed = shards.withColumn("key", F.xxhash64("doc_ids"))
+    held = keyed.select("key", F.explode(F.array_distinct("doc_ids")).alias("doc_id")).join(doc_ids, "doc_id")
+    lists = materialize(held.groupBy("key").agg(F.collect_set("doc_id").alias("gone")), "removed-documents")
+    if lists.isEmpty():
+        return None
+    marked = keyed.join(partitioned(lists) if small_copy(lists) is None else F.broadcast(lists), "key", "left")
+    return marked.withColumn("gone", F.expr("ifnull(gone, array())")).mapInArrow(_without_listed, SHARD_SCHEMA)
+
+
+def _new_subfolder() -> str:
+    return f"segment-{uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class SegmentedIndex:
     """The index in a store. There must be one writer at a time. The files of a segment are never deleted."""
@@ -50,7 +92,7 @@ class SegmentedIndex:
 
     def put(self, name: str, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> None:
         """Index documents as a segment. It replaces any of that name, so a job that runs twice adds them once."""
-        subfolder = f"segment-{uuid.uuid4().hex}"
+        subfolder = _new_subfolder()
         built = SearchIndex.build(docs, shard_bytes, self.store.path(subfolder))
         self._switch_to(self.segments() | {name: Segment(subfolder, built.documents, built.terms)})
 
@@ -61,12 +103,34 @@ class SegmentedIndex:
             raise MissingInputError(f"The index in {self.store.root} has no segment '{name}'.")
         self._switch_to(segments)
 
+    def remove(self, docs: DataFrame) -> None:
+        """Take out every row whose id is in the column ``doc_id``, such as the documents that a filter has rejected.
+
+        Later searches rank as if they had never been indexed. No text is read, and only the segments that hold any of
+        them are written anew. Null, repeated and unknown ids change nothing, and other columns are ignored.
+        """
+        spark, segments = self.store.spark, self.segments()
+        expose_package(spark)
+        doc_ids = stored_lookup(docs.select(F.col("doc_id").cast("long")).distinct(), "removed-ids")
+
+        def rewritten(segment: Segment) -> Segment:
+            if (shards := _shards_without(self._shards(segment), doc_ids)) is None:
+                return segment
+            subfolder = _new_subfolder()
+            rest = SearchIndex.store(shards, self.store.path(subfolder))
+            return Segment(subfolder, rest.documents, rest.terms)
+
+        self._switch_to(dict(zip(segments, map_concurrently(spark, rewritten, segments.values()))))
+
+    def _shards(self, *segments: Segment) -> DataFrame:
+        paths = (self.store.path(segment.subfolder) for segment in segments)
+        return self.store.spark.read.schema(SHARD_SCHEMA).parquet(*paths)
+
     def open(self) -> SearchIndex:
         """The present segments as one index, which ranks as if built in one go. Without any, it finds nothing."""
         segments = self.segments().values()
-        paths = (self.store.path(segment.subfolder) for segment in segments)
         return SearchIndex(
-            self.store.spark.read.schema(SHARD_SCHEMA).parquet(*paths),
+            self._shards(*segments),
             sum(segment.documents for segment in segments),
             sum(segment.terms for segment in segments),
         )

@@ -134,6 +134,23 @@ def test_segments_rank_like_one_index_as_they_are_added_replaced_and_dropped(doc
         index.drop("early")
 
 
+def test_removed_documents_leave_no_trace_in_any_score(spark, documents, items, target):
+    rng, index = random.Random(3), SegmentedIndex(target)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 200}" for _ in range(rng.randrange(20))) for _ in range(330)]
+    segments = {
+        "thinned": [*enumerate(texts[:300]), (3, texts[7]), (None, texts[8]), (6, None)],
+        "spared": [(1000, texts[9])],
+        "emptied": [(2000, texts[10])],
+    }
+    for name, docs in segments.items():
+        index.put(name, documents(docs), shard_bytes=900)
+    before, gone, asked = index.segments(), {*range(0, 300, 3), *range(100, 200), 2000}, list(enumerate(texts[300:]))
+    index.remove(frame_of(spark, zip([*gone, 3, None, 5000]), "doc_id int").selectExpr("*", "'mine' AS key"))
+    rest = [doc for docs in segments.values() for doc in docs if doc[0] not in gone]
+    assert_rows(index.open().search(items(asked)), plain_ranking(rest, asked))
+    assert [name for name in segments if index.segments()[name] == before[name]] == ["spared"]
+
+
 def test_a_stop_before_the_manifest_is_switched_leaves_the_index_as_it_was(documents, items, target, monkeypatch):
     def stop(*_) -> None:
         raise InterruptedError
