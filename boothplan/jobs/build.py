@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from boothplan.concurrency import submit
 from boothplan.errors import BuildError
+from boothplan.jobs.journals import Journals
 from boothplan.models import actuals, benchmarks, costs, seasonal, slots, targets, traffic
 from boothplan.models.staging import raw_modified_ms, read_staged
 from boothplan.operators.reshape import union_all
@@ -219,6 +220,8 @@ def build_models(
         log.info("Built %s", layer.path(model.name))
         return stored
 
+    if not resume and any(model.layer == "mart" for model in models):
+        Journals(target).void_unfinished()
     with ThreadPoolExecutor(len(models)) as pool:
         for model in models:
             builds[model.name] = submit(pool, source.spark, build, model)

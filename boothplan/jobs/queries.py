@@ -1,10 +1,12 @@
 """The batch entry points over a folder of raw tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from boothplan.jobs.build import build_models, control_totals
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
-from boothplan.jobs.propagation import Propagation
+from boothplan.jobs.propagation import MASTERS, Propagation
 from boothplan.jobs.stored_build import StoredBuild
 from boothplan.jobs.stored_fact import target_totals
 from boothplan.sources.store import Store
@@ -33,12 +35,18 @@ def refresh_to_fact(
 def propagate_uploads(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Carry each month upload in turn through a stored build to the fact, and list what it changed in each model."""
     tables, build = Store(spark, source), StoredBuild(Store.for_output(spark, target, "build"))
-    build.create_if_missing(tables)
-    return Propagation(build).apply(tables.read("result_sheets"))
+    return Propagation(build, tables).apply(tables.read("result_sheets"))
 
 
 def propagate_name_mappings(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Carry the uploaded name mappings through a stored build to the fact, and list what they changed in each model."""
     tables, build = Store(spark, source), StoredBuild(Store.for_output(spark, target, "build"))
-    build.create_if_missing(tables)
-    return Propagation(build).apply_mappings(tables.read("master_sheets"))
+    return Propagation(build, tables).apply_mappings(tables.read("master_sheets"))
+
+
+def propagate_masters(
+    spark: SparkSession, source: str, target: str | None = None, masters: Iterable[str] = MASTERS
+) -> DataFrame:
+    """Carry all uploaded masters at once through a stored build to the fact, and list what changed in each model."""
+    tables, build = Store(spark, source), StoredBuild(Store.for_output(spark, target, "build"))
+    return Propagation(build, tables).apply_masters(tables.read("master_sheets"), masters)
