@@ -12,9 +12,10 @@ from boothplan.models.staging import NAME_RULES
 from boothplan.operators.compare import fingerprints, preview_surplus, surplus_rows
 from boothplan.operators.reshape import union_all
 from boothplan.quality import audits, divergence, names, reconcile, sheet_audit
-from boothplan.quality.builds import BUILD_PAIRS, compare_builds, run_model_tests
+from boothplan.quality.builds import BUILD_PAIRS, RESULTS_LAYOUT, compare_builds, run_model_tests
 from boothplan.quality.declared_tests import MODEL_TESTS, run_tests
 from boothplan.quality.fact_editions import FactEditions
+from boothplan.quality.ledger import DigestLedger
 from boothplan.scratch import materialize
 from boothplan.sources.master_sheets import read_master
 from boothplan.sources.schemas import LOAD_TIME, RAW_SCHEMAS
@@ -93,6 +94,18 @@ def fact_edition_diff(spark: SparkSession, source: str, target: str | None = Non
     return editions.figure_differences("stored", "merged")
 
 
+def reconcile_result_folders(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Reconcile the stored results with the merged ones month by month, from digests that are kept file by file.
+
+    A later run with the same ``target`` does not read the months that no upload has touched.
+    """
+    tables, store = Store(spark, source), Store.for_output(spark, target, "result-editions")
+    stored, merged = (StoredResults(store.folder(edition)) for edition in ("stored", "merged"))
+    map_concurrently(spark, lambda results: results.create_if_missing(tables), (stored, merged))
+    merged.merge(tables.read("result_sheets"))
+    return DigestLedger(store.folder("ledger")).reconcile(RESULTS_LAYOUT, stored.store, merged.store)
+
+
 def reconcile_month_uploads(spark: SparkSession, source: str) -> DataFrame:
     """How many result rows the first and the latest upload of each month have in common."""
     return reconcile.reconcile_uploads(Store(spark, source).read("result_sheets"))
