@@ -14,7 +14,8 @@ from boothplan.errors import BoothplanError, InvalidInputError
 from boothplan.jobs.build import MODELS, TRAFFIC_MODELS, build_models, control_totals
 from boothplan.jobs.monthly_cycle import run_monthly_cycle
 from boothplan.jobs.periods import EDIT_SCHEMA, REQUEST_SCHEMA, PeriodTable, default_periods, numbered
-from boothplan.jobs.queries import propagate_name_mappings, propagate_uploads
+from boothplan.jobs.propagation import MASTERS
+from boothplan.jobs.queries import propagate_masters, propagate_name_mappings, propagate_uploads
 from boothplan.jobs.stored_build import StoredBuild
 from boothplan.jobs.stored_fact import StoredFact
 from boothplan.models.chain import ModelChain
@@ -25,9 +26,10 @@ from boothplan.plans.export import OFFICE_SHEET_WIDTH, export_workbooks, split_b
 from boothplan.plans.month_plan import MonthPlan
 from boothplan.plans.queries import plan_schedule_optimal, refresh_to_plan
 from boothplan.plans.settings import DEFAULT_SETTINGS, PlanMonth, PlanSettings
-from boothplan.quality.builds import BUILD_PAIRS, compare_builds, run_model_tests
+from boothplan.quality.builds import BUILD_PAIRS, compare_builds, compare_folders, run_model_tests
 from boothplan.quality.declared_tests import MODEL_TESTS
 from boothplan.quality.fact_editions import FactEditions
+from boothplan.quality.ledger import DigestLedger
 from boothplan.quality.migration import verify_copy
 from boothplan.quality.queries import reconcile_masters, source_tests
 from boothplan.quality.reconcile import choose
@@ -103,6 +105,11 @@ def propagate_mappings(spark: SparkSession, args: Arguments) -> None:
     _show(propagate_name_mappings(spark, args.source, args.target))
 
 
+def update_masters(spark: SparkSession, args: Arguments) -> None:
+    """Apply the uploaded masters to a build, reworking only the facilities, deciles and costs that they change."""
+    _show(propagate_masters(spark, args.source, args.target, args.master or MASTERS))
+
+
 def load_csv(spark: SparkSession, args: Arguments) -> None:
     """Replace a raw table by a sheet that was saved as CSV. For sensor counts, show which days arrived."""
     spec = DATASETS[args.dataset]
@@ -202,6 +209,14 @@ def reconcile(spark: SparkSession, args: Arguments) -> bool:
     return not report.where("NOT is_equal").isEmpty()
 
 
+def reconcile_folders(spark: SparkSession, args: Arguments) -> bool:
+    """Show the partitions in which a copy differs from a build. A ledger of digests spares later runs most reading."""
+    left, right = (StoredBuild(Store(spark, root)) for root in (args.build, args.copy))
+    different = compare_folders(left, right, DigestLedger(Store(spark, args.ledger))).where("NOT is_equal")
+    _show(different.orderBy("table_name", "folder"))
+    return not different.isEmpty()
+
+
 def verify(spark: SparkSession, args: Arguments) -> bool:
     """Verify a migrated copy of the source's tables by logical type, and show the columns that differ."""
     report = verify_copy(Store(spark, args.source), Store(spark, args.copy), args.table, args.exclude)
@@ -288,6 +303,9 @@ def _parser() -> argparse.ArgumentParser:
     command(propagate, "source", "target")
     command(propagate_mappings, "source", "target")
 
+    options = command(update_masters, "source", "target")
+    options.add_argument("--master", action="append", choices=MASTERS, help="by default all that have sheets")
+
     options = command(load_csv, "target")
     options.add_argument("dataset", choices=DATASETS)
     options.add_argument("path")
@@ -336,6 +354,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--only", metavar="TABLE_OR_LAYER")
     options.add_argument("--preview", action="store_true", help="log five differing rows per table and side")
 
+    command(reconcile_folders, "build", "copy", "ledger")
+
     options = command(verify, "source", "copy")
     options.add_argument("--table", help="by default all tables of the source", **repeatable)
     options.add_argument("--exclude", metavar="COLUMN", **repeatable)
