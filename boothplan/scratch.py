@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boothplan.session import parquet_codec
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,5 +35,5 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """
     spark = frame.sparkSession
     path = new_folder(spark, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=parquet_codec(spark))
     return spark.read.schema(frame.schema).parquet(path)

@@ -57,6 +57,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """The codec that the session names, else Zstandard: names and keys repeat, and take twice the room in Snappy."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Within the block, Spark frees a query's shuffle files as it ends and not at some later garbage collection.

@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,3 +65,14 @@ def test_a_failed_write_leaves_the_earlier_version(spark, target):
     assert_rows(table.read(3), [(3,)])
     with pytest.raises(MissingInputError):
         table.read(1)
+
+
+@pytest.mark.parametrize("chosen", [None, "snappy"])
+def test_tables_are_stored_in_zstandard_unless_the_session_names_a_codec(spark, tmp_path, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    rows = session.range(10, numPartitions=1)
+    for stored in (Store(session, str(tmp_path)).replace("t", rows), materialize(rows, "numbers")):
+        (path,) = stored.inputFiles()
+        assert pq.read_metadata(path).row_group(0).column(0).compression == (chosen or "zstd").upper()
