@@ -1,5 +1,6 @@
 """Tables, their versions and the shared scratch folder."""
 
+import time
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from boothplan.concurrency import map_concurrently
 from boothplan.errors import MissingInputError
 from boothplan.operators.small import frame_of
 from boothplan.scratch import materialize, shared_folder
+from boothplan.session import shuffles_released
 from boothplan.sources.store import Store
 from boothplan.sources.versions import VersionedTable
 from tests.comparison import assert_rows, data_files
@@ -76,3 +78,26 @@ def test_tables_are_stored_in_zstandard_unless_the_session_names_a_codec(spark,
     for stored in (Store(session, str(tmp_path)).replace("t", rows), materialize(rows, "numbers")):
         (path,) = stored.inputFiles()
         assert pq.read_metadata(path).row_group(0).column(0).compression == (chosen or "zstd").upper()
+
+
+def test_a_stored_table_leaves_no_shuffle_files_behind(spark, target):
+    def shuffle_files() -> set[str]:
+        listed = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return {path for path in listed.splitlines() if "shuffle_" in path}
+
+    before, rows = shuffle_files(), spark.range(1000).repartition(3)
+    assert target.replace("t", rows).inputFiles() and materialize(rows, "numbers").inputFiles()
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
+def test_overlapping_writes_restore_the_session_only_when_the_last_has_ended(spark):
+    session, setting = spark.newSession(), "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first = shuffles_released(session)
+    first.__enter__()
+    with shuffles_released(session):
+        first.__exit__(None, None, None)
+        assert session.conf.get(setting) == "true"
+    assert session.conf.get(setting) == "false"
