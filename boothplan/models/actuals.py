@@ -30,6 +30,16 @@ def event_month() -> Column:
     return F.coalesce(year_month("calendar_date"), F.lit(UNDATED)).alias("event_month")
 
 
+def event_hash() -> Column:
+    """A number that the days of one event mostly share, and that equal result rows always do.
+
+    Rows that are shuffled by it stay beside their nearly equal neighbours, and so compress far better than if each
+    went its own way. The month and the size of the value keep the distinct rows under one number to a few thousand.
+    """
+    of_event = (name for name in RESULT_COLUMNS if name not in ("event_date", "actual_value"))
+    return F.hash(*of_event, F.trunc("event_date", "month"), F.shiftright(F.zeroifnull("actual_value"), 8))
+
+
 def _renames(mappings: DataFrame) -> DataFrame:
     """A mapping without a mapped name maps its spelling to itself."""
     return mappings.selectExpr("original_name AS facility_name", "coalesce(mapped_name, original_name) AS mapped_name")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boothplan.operators.small import frame_of
+from boothplan.session import parquet_codec
 from boothplan.sources import files
 from boothplan.sources.store import Store
 from boothplan.sources.versions import VersionedTable
@@ -22,13 +23,15 @@ class UpsertTable:
 
     Each batch appends its rows to a log, so writing them twice or out of order does no harm. The log is folded into a
     plain copy once it has as many rows, which keeps all rewriting together in proportion to the rows that arrived, or
-    once it has very many batches. It stays in place, and another stream may follow it.
+    once it has very many batches. It stays in place, and another stream may follow it. A reader that groups by some of
+    the keys saves a shuffle if the table is ``spread_by`` those.
     """
 
     store: Store
     name: str
     schema: str
     keys: Sequence[str]
+    spread_by: Sequence[str] = ()
 
     @property
     def _log(self) -> str:
@@ -56,6 +59,7 @@ class UpsertTable:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
+        rows = rows.repartition(*self.spread_by) if self.spread_by else rows
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
     def _is_due(self, pending: list[int]) -> bool:
@@ -78,7 +82,8 @@ class UpsertTable:
         """Add a batch of rows, one per key and version. Unless they bring their own ``version``, it is the batch."""
         if "version" not in rows.columns:
             rows = rows.withColumn("version", F.lit(batch_id).cast("bigint"))
-        rows.write.parquet(f"{self._log}/{_BATCH}{batch_id}", mode="append")
+        writer = rows.write.option("compression", parquet_codec(self.store.spark))
+        writer.parquet(f"{self._log}/{_BATCH}{batch_id}", mode="append")
         if self._is_due(pending := self._pending()):
             VersionedTable(self.store, self.name).write(self._latest(self._folded().unionByName(self._logged(pending))))
             files.touch(self.store.spark, f"{self._log}/{_FOLDED}{pending[-1]}")

@@ -1,9 +1,10 @@
 """A chain of two tables that follows inserted, changed and deleted result rows.
 
 A change is a result row with ``copies``: how many were inserted, or deleted if negative. A changed row is one of each.
-Sums do not depend on order, so the base stage just adds up each row's copies in Spark's state store. A delete that
-overtakes its insert leaves a debt there, which the insert settles. Each batch writes the new totals of the rows that it
-touched, under an id that stands for the whole row, and the mart follows those writes alone.
+Each batch of the base stage writes the net copies of the rows that it touched, under the batch's number and an id that
+stands for the whole row, and the mart follows those writes alone. A batch that is written twice counts once. A row's
+copies are the sum over its batches, and sums do not depend on order: a delete that overtakes its insert is a debt that
+the insert settles. Neither stage holds any state, so a refresh costs what its changes do, however large the tables are.
 """
 
 import logging
@@ -14,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boothplan.models.actuals import event_hash
 from boothplan.models.staging import stage
 from boothplan.operators.compare import changes_between, row_hashes
+from boothplan.session import shuffle_partitions
 from boothplan.sources.schemas import RAW_SCHEMAS, RESULT_COLUMNS
 from boothplan.sources.store import Store
 from boothplan.sources.upserts import UpsertTable
@@ -29,7 +32,8 @@ BASE_TABLE = "current_results"
 MART_TABLE = "current_results_mart"
 
 _ROW_ID = ("id_high", "id_low")
-_ID_SCHEMA = "id_high bigint, id_low bigint"
+_KEYS = (*_ROW_ID, "batch")
+_KEY_SCHEMA = "id_high bigint, id_low bigint, batch bigint"
 _MART_SCHEMA = "source_sheet_name string, facility_name string, event_date date, actual_value bigint, copies bigint"
 _COPIES_AT_ONCE = 1 << 16
 
@@ -40,8 +44,16 @@ def append_changes(old: DataFrame, new: DataFrame, feed: Store) -> None:
     changes.write.parquet(feed.path(FEED_TABLE), mode="append")
 
 
-def _each_copy(totals: DataFrame) -> DataFrame:
-    """Each row as often as it has copies, unfolded in two steps so that no list of them grows large."""
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Add up the ``copies`` of the result rows that are equal in all other columns. Those that cancel out go."""
+    events = changes.withColumn("_event", event_hash()).repartition(shuffle_partitions(changes.sparkSession), "_event")
+    totals = events.groupBy(events.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+    return totals.where("copies != 0").drop("_event")
+
+
+def _each_copy(batches: DataFrame) -> DataFrame:
+    """Each row as often as it has copies in all batches, unfolded in two steps so that no list of them grows large."""
+    totals = batches.groupBy(batches.drop("batch", "copies").columns).agg(F.sum("copies").alias("copies"))
     portions = totals.where("copies > 0").selectExpr("*", f"explode(sequence(copies, 1, -{_COPIES_AT_ONCE})) AS due")
     rows = portions.selectExpr("*", f"explode(array_repeat(0, int(least(due, {_COPIES_AT_ONCE})))) AS copy")
     return rows.drop(*_ROW_ID, "copies", "due", "copy")
@@ -56,23 +68,26 @@ class ChangeFeedChain:
 
     @property
     def _base(self) -> UpsertTable:
-        return UpsertTable(self.target, BASE_TABLE, f"{_ID_SCHEMA}, {RAW_SCHEMAS[FEED_TABLE]}", _ROW_ID)
+        return UpsertTable(self.target, BASE_TABLE, f"{_KEY_SCHEMA}, {RAW_SCHEMAS[FEED_TABLE]}", _KEYS, _ROW_ID)
 
     @property
     def _mart(self) -> UpsertTable:
-        return UpsertTable(self.target, MART_TABLE, f"{_ID_SCHEMA}, {_MART_SCHEMA}", _ROW_ID)
+        return UpsertTable(self.target, MART_TABLE, f"{_KEY_SCHEMA}, {_MART_SCHEMA}", _KEYS, _ROW_ID)
 
     def run_base(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the first stage alone."""
-        changes = stage("facility_actuals", self.source.stream(FEED_TABLE, settings.files_per_batch))
-        totals = changes.groupBy(*RESULT_COLUMNS).agg(F.sum("copies").alias("copies"))
-        identified = totals.select(*(half.alias(name) for half, name in zip(row_hashes(RESULT_COLUMNS), _ROW_ID)), "*")
-        writer = identified.writeStream.outputMode("update").foreachBatch(self._base.upsert)
-        return run_stream(writer, self.target, BASE_TABLE, settings)
+
+        def write(changes: DataFrame, batch_id: int) -> None:
+            row_id = (half.alias(name) for half, name in zip(row_hashes(RESULT_COLUMNS), _ROW_ID))
+            batch = F.lit(batch_id).cast("bigint").alias("batch")
+            self._base.upsert(net_changes(changes).select(*row_id, batch, "*"), batch_id)
+
+        feed = stage("facility_actuals", self.source.stream(FEED_TABLE, settings.files_per_batch))
+        return run_stream(feed.writeStream.foreachBatch(write), self.target, BASE_TABLE, settings)
 
     def run_mart(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the second stage alone. Rows keep their id, so a debt never cancels a lookalike."""
-        rows = self._base.changes(settings.files_per_batch).select(*_ROW_ID, *MART_COLUMNS, "copies", "version")
+        rows = self._base.changes(settings.files_per_batch).select(*_KEYS, *MART_COLUMNS, "copies", "version")
         return run_stream(rows.writeStream.foreachBatch(self._mart.upsert), self.target, MART_TABLE, settings)
 
     def run(self, settings: StreamSettings = CATCH_UP) -> list[StreamingQuery]:

@@ -108,3 +108,10 @@ def test_a_log_is_folded_once_it_is_as_large_and_older_versions_never_win(spark,
         folds.append(data_files(f"{target.root}/marks.versions") != before)
     assert folds == [False, False, True, False, False]
     assert_rows(table.read(), [(0, "new"), (1, None), (2, "first"), (7, "added")])
+
+
+def test_neither_stage_keeps_rows_in_a_state_store_and_equal_batches_both_count(chain, tmp_path):
+    for _ in range(2):
+        deliver(tmp_path, FEED_TABLE, [result("A", copies=2), result("B", copies=1), result(" B", copies=-1)])
+    assert [stage.lastProgress.stateOperators for stage in chain.run(StreamSettings(files_per_batch=1))] == [[], []]
+    assert_rows(chain.read(), [("202604", "A", None, 1)] * 4)
