@@ -127,7 +127,7 @@ def planning_snapshot(spark: SparkSession, source: str) -> DataFrame:
 def performance_slots(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the fact table of seasonally adjusted daily targets."""
     chain = ModelChain(spark, source)
-    fact = slots.slots_for_storage(chain.month_blocks, chain.calendar, slots.SLOT_COLUMNS)
+    fact = slots.slots_for_storage(chain.month_blocks, chain.calendar, slots.SLOT_COLUMNS, chain.facilities)
     store = Store.for_output(spark, target, "fact")
     return store.replace("performance_slots", fact, slots.PARTITION_COLUMNS).drop("plan_month")
 
@@ -135,6 +135,6 @@ def performance_slots(spark: SparkSession, source: str, target: str | None = Non
 def performance_slots_with_exclusions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the older layout of the fact table. Excluded facilities are flagged and keep their targets."""
     chain = ModelChain(spark, source, facility_costs=facility_exclusions(spark, source))
-    fact = slots.slots_for_storage(chain.month_blocks, chain.calendar, slots.EXCLUSION_SLOT_COLUMNS)
+    fact = slots.slots_for_storage(chain.month_blocks, chain.calendar, slots.EXCLUSION_SLOT_COLUMNS, chain.facilities)
     store = Store.for_output(spark, target, "fact")
     return store.replace("performance_slots_with_exclusions", fact, slots.PARTITION_COLUMNS).drop("plan_month")

@@ -162,3 +162,12 @@ def test_slots_are_neither_shuffled_nor_sorted(spark, awkward):
 def test_results_are_read_by_three_columns(spark, sample):
     plan = plan_of(ModelChain(spark, sample).daily_results)
     assert "struct<facility_name:string,event_date:date,actual_value:bigint>" in plan
+
+
+def test_the_tasks_that_write_the_fact_grow_with_the_facilities(spark, awkward):
+    chain = ModelChain(spark, awkward)
+    few, many = (
+        slots.slots_for_storage(chain.month_blocks, chain.calendar, slots.SLOT_COLUMNS, spark.range(facilities))
+        for facilities in (10, 200_000)
+    )
+    assert few.rdd.getNumPartitions() == 2 and many.rdd.getNumPartitions() >= 80
