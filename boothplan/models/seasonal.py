@@ -10,6 +10,7 @@ from boothplan.functions.numbers import WIDE_INTEGER, mean_of_tenths, to_tenths
 from boothplan.models.traffic import SensorCounts
 from boothplan.operators.joins import partitioned, repeat_for_each
 from boothplan.operators.small import broadcast_if_small
+from boothplan.scratch import materialize
 from boothplan.session import shuffle_partitions
 
 # The kinds of day that recur through the year. The others are a season of their own, and stay neutral.
@@ -82,14 +83,18 @@ def week_totals(daily: DataFrame) -> DataFrame:
 
 
 def pool_unknown_codes(totals: DataFrame, facilities: DataFrame) -> DataFrame:
-    """Name the facilities of :func:`week_totals`. Codes outside the master are pooled under a null code."""
-    known = facilities.selectExpr("facility_code AS sensor_code", "facility_code", "facility_name")
-    return (
-        totals.withColumnRenamed("facility_code", "sensor_code")
-        .join(partitioned(known), "sensor_code", "left")
-        .groupBy("facility_code", "facility_name", *WEEK_KEYS[1:])
-        .agg(F.sum("tenths").alias("tenths"), F.sum("day_count").alias("day_count"))
+    """Name the facilities of :func:`week_totals`. Codes outside the master are pooled under a null code.
+
+    Only the pooled totals are shuffled again. The others count once for each copy of their row in the master.
+    """
+    known = facilities.groupBy("facility_code", "facility_name").agg(F.count("*").alias("copies"))
+    named = materialize(totals.join(partitioned(known), "facility_code", "left"), "week-totals")
+    sums = "tenths", "day_count"
+    own = named.where("copies IS NOT NULL").selectExpr(
+        "facility_code", "facility_name", *WEEK_KEYS[1:], *(f"{name} * copies AS {name}" for name in sums)
     )
+    pooled = named.where("copies IS NULL").groupBy(*WEEK_KEYS[1:]).agg(*(F.sum(name).alias(name) for name in sums))
+    return own.unionByName(pooled, allowMissingColumns=True)
 
 
 def week_means(totals: DataFrame) -> DataFrame:
