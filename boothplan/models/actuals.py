@@ -68,7 +68,8 @@ def daily_results(actuals: DataFrame, known_spellings: DataFrame, calendar: Data
     """The distinct ``facility_code``, ``calendar_date`` and ``actual``, with the date's ``date_flag``.
 
     Floors that repeat a day's result collapse, and different results on one day stay apart. Results that
-    reach no facility are dropped; a date outside the calendar becomes null.
+    reach no facility are dropped; a date outside the calendar becomes null. The rows come partitioned by facility,
+    as the join with the master and the tallies per period need them.
     """
     days = broadcast_if_small(calendar)
     # However many rows a name has, this leaves it no more than its dates and values for the join.
@@ -77,6 +78,7 @@ def daily_results(actuals: DataFrame, known_spellings: DataFrame, calendar: Data
         reported.join(partitioned(known_spellings), "facility_name")
         .join(days.selectExpr("calendar_date AS event_date", "calendar_date"), "event_date", "left")
         .select(*RESULT_KEYS)
+        .repartition("facility_code")
         .distinct()
         .join(days.select("calendar_date", "date_flag"), "calendar_date", "left")
     )

@@ -2,7 +2,8 @@
 
 import re
 
-from boothplan.models import seasonal
+from boothplan.models import actuals, seasonal
+from boothplan.models.chain import ModelChain
 from boothplan.operators.small import frame_of
 from tests.comparison import assert_rows, plan_of
 
@@ -19,3 +20,10 @@ def test_only_the_weeks_of_unknown_codes_are_grouped_again(spark):
     pooled = seasonal.pool_unknown_codes(frame_of(spark, weeks, f"{keys}, tenths long, day_count long"), master)
     assert shuffle_keys(pooled) == [list(seasonal.WEEK_KEYS[1:])]
     assert_rows(pooled.drop(*seasonal.WEEK_KEYS[1:]), [(1, "A", 12, 1), (2, None, 24, 2), (None, None, 36, 3)])
+
+
+def test_daily_results_meet_the_master_where_they_were_made_distinct(spark, awkward):
+    chain = ModelChain(spark, awkward)
+    described = actuals.describe_results(chain.daily_results, chain.facilities, chain.calendar)
+    of_master = 1
+    assert len(shuffle_keys(described)) == len(shuffle_keys(chain.daily_results)) + of_master
