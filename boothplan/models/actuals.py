@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boothplan.functions.dates import year_month
-from boothplan.operators.joins import join_lookup, partitioned
+from boothplan.operators.joins import join_distinct, partitioned
 from boothplan.operators.small import broadcast_if_small
 from boothplan.sources.schemas import FACILITY_COLUMNS, FACILITY_SCHEMA, RESULT_COLUMNS
 
@@ -47,8 +47,7 @@ def _renames(mappings: DataFrame) -> DataFrame:
 
 def canonical_actuals(actuals: DataFrame, mappings: DataFrame) -> DataFrame:
     """Drop repeated rows, then map each name once. A row appears once per mapping row that matches it."""
-    distinct = actuals.select(*RESULT_COLUMNS).distinct()
-    mapped = join_lookup(distinct, _renames(mappings), "facility_name", "left", spread_by=RESULT_COLUMNS)
+    mapped = join_distinct(actuals.select(*RESULT_COLUMNS), _renames(mappings), "facility_name", "left", event_hash())
     return mapped.withColumn("facility_name", F.coalesce("mapped_name", "facility_name")).select(*RESULT_COLUMNS)
 
 

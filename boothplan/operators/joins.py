@@ -79,6 +79,10 @@ def _join_with_salts(
 ) -> DataFrame:
     # The partition sets exact copies apart. Unlike a random number, it is the same when a task is run again.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by, F.spark_partition_id()), salts))
+    return _join_repeated(salted, lookup, key, how, salts)
+
+
+def _join_repeated(salted: DataFrame, lookup: DataFrame, key: str, how: str, salts: Column) -> DataFrame:
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(partitioned(repeated), [key, "_salt"], how).drop("_salt")
 
@@ -90,6 +94,19 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_b
     return rows.join(broadcast_if_small(lookup), key, how)
 
 
+def join_distinct(rows: DataFrame, lookup: DataFrame, key: str, how: str, spread_by: Column) -> DataFrame:
+    """:func:`join_lookup` for the distinct ``rows``. One shuffle serves both steps, however large the lookup is.
+
+    ``spread_by`` is a hash that equal rows share.
+    """
+    if small_copy(lookup) is not None:
+        distinct = rows.withColumn("_salt", spread_by).repartition("_salt").distinct().drop("_salt")
+        return join_lookup(distinct, lookup, key, how, spread_by=())
+    salts = F.lit(salt_count(rows.sparkSession))
+    salted = rows.withColumn("_salt", F.pmod(spread_by, salts)).repartition(key, "_salt")
+    return _join_repeated(salted.distinct(), lookup, key, how, salts)
+
+
 def repeat_for_each(rows: DataFrame, axis: DataFrame, max_inlined: int = MAX_INLINED_MEMBERS) -> DataFrame:
     """Lay out a grid: repeat every row for each member of a short list, such as the periods or date flags.
 

@@ -2,10 +2,14 @@
 
 import re
 
+import pytest
+
 from boothplan.models import actuals, seasonal
 from boothplan.models.chain import ModelChain
+from boothplan.operators import small
 from boothplan.operators.small import frame_of
-from tests.comparison import assert_rows, plan_of
+from boothplan.sql_statements import SqlStatements
+from tests.comparison import assert_matches_sql, assert_rows, plan_of
 
 
 def shuffle_keys(frame) -> list[list[str]]:
@@ -27,3 +31,12 @@ def test_daily_results_meet_the_master_where_they_were_made_distinct(spark, awkw
     described = actuals.describe_results(chain.daily_results, chain.facilities, chain.calendar)
     of_master = 1
     assert len(shuffle_keys(described)) == len(shuffle_keys(chain.daily_results)) + of_master
+
+
+@pytest.mark.parametrize(("max_small_rows", "of_mappings"), [(small.MAX_SMALL_ROWS, 0), (1, 1)])
+def test_results_are_made_distinct_and_mapped_in_one_shuffle(spark, awkward, monkeypatch, max_small_rows, of_mappings):
+    monkeypatch.setattr(small, "MAX_SMALL_ROWS", max_small_rows)
+    chain = ModelChain(spark, awkward)
+    canonical = actuals.canonical_actuals(chain.actuals, chain.name_mappings)
+    assert len(shuffle_keys(canonical)) == 1 + of_mappings
+    assert_matches_sql(canonical, awkward, SqlStatements().standalone("canonical_actuals"))
