@@ -29,6 +29,16 @@ def usual_staff(results: DataFrame) -> DataFrame:
     return tallies.groupBy("facility_name").agg(quotient(middles + 1, F.lit(2)).alias("staff"))
 
 
+def _on_booked_days(days: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows of a grid of facilities and dates on which some event falls.
+
+    Each facility's dates come to it as one list, so a grid that is laid out by facility is thinned before it moves.
+    """
+    booked = events.groupBy("facility_code").agg(F.collect_set("calendar_date").alias("_dates"))
+    listed = days.join(partitioned(booked), "facility_code")
+    return listed.where(F.array_contains("_dates", F.col("calendar_date"))).drop("_dates")
+
+
 def chosen_events(schedule: DataFrame, facilities: DataFrame, slots: DataFrame, staff: DataFrame) -> DataFrame:
     """Every distinct facility and date of a schedule, with its office, target, cost and staff as far as known.
 
@@ -78,7 +88,7 @@ def _beyond(rule: str, found: str, relation: str, bound: str) -> Column:
 def schedule_breaches(summary: DataFrame, open_days: DataFrame, conditions: DataFrame) -> DataFrame:
     """One row per rule that a row of :func:`outcome_summary` breaks, with the figure ``found`` and its ``bound``.
 
-    A bound that is not known is never broken. ``summary`` is read four times.
+    A bound that is not known is never broken. ``summary`` is read five times.
     """
 
     def level(name: str) -> DataFrame:
@@ -90,10 +100,11 @@ def schedule_breaches(summary: DataFrame, open_days: DataFrame, conditions: Data
 
     facility_month = ["plan_month", "facility_code"]
     monthly_limits = open_days.select(*facility_month, "monthly_limit").distinct()
+    booked_days = _on_booked_days(open_days.drop(*OFFICE_MONTH), level("event"))
     return union_all(
         [
             breaches(
-                level("event").join(open_days.drop(*OFFICE_MONTH).hint("merge"), list(EVENT_KEYS), "left"),
+                level("event").join(booked_days.hint("merge"), list(EVENT_KEYS), "left"),
                 _breach("unplanned", "office_open IS NULL"),
                 _breach("office_closed", "NOT office_open"),
                 _breach("facility_closed", "NOT facility_open"),

@@ -8,6 +8,7 @@ from boothplan.models import actuals, seasonal
 from boothplan.models.chain import ModelChain
 from boothplan.operators import small
 from boothplan.operators.small import frame_of
+from boothplan.plans import outcome
 from boothplan.sql_statements import SqlStatements
 from tests.comparison import assert_matches_sql, assert_rows, plan_of
 
@@ -40,3 +41,25 @@ def test_results_are_made_distinct_and_mapped_in_one_shuffle(spark, awkward, mon
     canonical = actuals.canonical_actuals(chain.actuals, chain.name_mappings)
     assert len(shuffle_keys(canonical)) == 1 + of_mappings
     assert_matches_sql(canonical, awkward, SqlStatements().standalone("canonical_actuals"))
+
+
+def most_rows_shuffled(frame) -> float:
+    """The rows of the largest shuffle of a frame that has been collected."""
+    return max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan_of(frame))))
+
+
+def grid(spark, days: int, *columns: str):
+    """Ten facilities on so many days, laid out by facility."""
+    facilities = spark.range(10).toDF("facility_code").repartition(8, "facility_code")
+    dates = f"explode(sequence(DATE '2026-04-01', DATE '2026-04-01' + {days - 1})) AS calendar_date"
+    return facilities.selectExpr("*", dates, *columns)
+
+
+def test_only_booked_days_are_shuffled_to_check_a_schedule(spark):
+    office = "'2026-04' AS plan_month", "'東' AS regional_office"
+    summary = grid(spark, 2, *office, "'event' summary_level", "1 events", "1 expected_cost", "1 expected_results")
+    days = grid(spark, 300, *office, "true office_open", "day(calendar_date) > 1 facility_open", "5 monthly_limit")
+    conditions = spark.range(1).selectExpr(*office, "9 daily_event_limit", "9 condition_cost", "0 target_pi")
+    breaches = outcome.schedule_breaches(summary, days, conditions).select("rule_name", "facility_code")
+    assert_rows(breaches, [("facility_closed", code) for code in range(10)])
+    assert most_rows_shuffled(breaches) <= 20
