@@ -44,7 +44,8 @@ def chosen_events(schedule: DataFrame, facilities: DataFrame, slots: DataFrame,
 
     ``slots`` are those of one benchmark period.
     """
-    figures = slots.selectExpr(*EVENT_KEYS, "standard_target_seasonal AS target", "target * bigint(cpa) AS cost")
+    booked = _on_booked_days(slots, schedule)
+    figures = booked.selectExpr(*EVENT_KEYS, "standard_target_seasonal AS target", "target * bigint(cpa) AS cost")
     staffed = facilities.join(partitioned(staff), "facility_name", "left")
     return (
         schedule.select(*EVENT_KEYS)

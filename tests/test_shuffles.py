@@ -63,3 +63,12 @@ def test_only_booked_days_are_shuffled_to_check_a_schedule(spark):
     breaches = outcome.schedule_breaches(summary, days, conditions).select("rule_name", "facility_code")
     assert_rows(breaches, [("facility_closed", code) for code in range(10)])
     assert most_rows_shuffled(breaches) <= 20
+
+
+def test_only_booked_slots_are_shuffled_to_sum_a_schedule(spark):
+    facilities = spark.range(10).selectExpr("id AS facility_code", "string(id) facility_name", "'東' regional_office")
+    staff = facilities.selectExpr("facility_name", "2 AS staff")
+    slots = grid(spark, 300, "day(calendar_date) AS standard_target_seasonal", "10.5D AS cpa")
+    events = outcome.chosen_events(grid(spark, 2), facilities, slots, staff).select("target", "cost")
+    assert_rows(events, [(1, 10), (2, 20)] * 10)
+    assert most_rows_shuffled(events) <= 20
