@@ -1,12 +1,13 @@
 """The Spark session that the jobs are tuned for."""
 
 import os
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -89,6 +90,19 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
+def with_settings(frame: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has other ``settings``. Jobs that run beside it see no change."""
+    spark, view = frame.sparkSession, f"boothplan_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    frame.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def expose_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where it lies here, if it was not installed or shipped."""
     environment = spark.sparkContext.environment

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from boothplan.errors import InvalidInputError
 from boothplan.functions.text import full_match
+from boothplan.session import with_settings
 from boothplan.sources import files
 from boothplan.sources.result_sheets import current_month_rows, long_results, month_sheet_rows
 from boothplan.sources.schemas import RAW_SCHEMAS, RESULT_COLUMNS
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 TABLE = "facility_actuals"
 PARTITION = "month_key"
 SCHEMA = f"{RAW_SCHEMAS[TABLE]}, {PARTITION} string"
+_OPEN_MONTHS = 36
 
 
 def with_partition(results: DataFrame) -> DataFrame:
@@ -26,6 +28,11 @@ def with_partition(results: DataFrame) -> DataFrame:
     return results.withColumn(PARTITION, F.when(is_month, F.col("source_sheet_name")).otherwise("other"))
 
 
+def _for_writing(results: DataFrame) -> DataFrame:
+    """Let each task keep a file open per month. It would otherwise hold all of its rows, to sort them by month."""
+    return with_settings(with_partition(results), {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_MONTHS)})
+
+
 @dataclass(frozen=True)
 class StoredResults:
     """The table ``facility_actuals`` of a store, as the target of monthly uploads."""
@@ -34,7 +41,7 @@ class StoredResults:
 
     def replace(self, results: DataFrame) -> DataFrame:
         """Replace the table in full and return it as read back."""
-        return self.store.replace(TABLE, with_partition(results), [PARTITION]).drop(PARTITION)
+        return self.store.replace(TABLE, _for_writing(results), [PARTITION]).drop(PARTITION)
 
     def create_if_missing(self, source: Store) -> None:
         """Start the table as a copy of the source's. Of existing tables, only a copy that was cut short is replaced."""
@@ -66,7 +73,7 @@ class StoredResults:
         marks = {month: f"{path}/{PARTITION}={month}/_superseded" for month in stored}
         for mark in marks.values():
             files.touch(spark, mark)
-        self.store.replace_partitions(TABLE, with_partition(long_results(current_month_rows(sheets))), [PARTITION])
+        self.store.replace_partitions(TABLE, _for_writing(long_results(current_month_rows(sheets))), [PARTITION])
         self.store.empty_partitions(TABLE, [PARTITION], (month for month in marks if files.exists(spark, marks[month])))
         log.info("Replaced the months %s in %s", ", ".join(months), path)
         return months

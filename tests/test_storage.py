@@ -13,8 +13,9 @@ from boothplan.operators.small import frame_of
 from boothplan.scratch import materialize, shared_folder
 from boothplan.session import shuffles_released
 from boothplan.sources.store import Store
+from boothplan.sources.stored_results import StoredResults
 from boothplan.sources.versions import VersionedTable
-from tests.comparison import assert_rows, data_files
+from tests.comparison import assert_rows, data_files, rows_of
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
@@ -101,3 +102,17 @@ def test_overlapping_writes_restore_the_session_only_when_the_last_has_ended(spa
         first.__exit__(None, None, None)
         assert session.conf.get(setting) == "true"
     assert session.conf.get(setting) == "false"
+
+
+def test_results_are_filed_by_month_without_a_sort_and_the_session_stays_as_it_is(spark, awkward, target):
+    source, results, settings = Store(spark, awkward), StoredResults(target), spark.conf.getAll
+    given = source.read("facility_actuals")
+    assert rows_of(results.replace(given)) == rows_of(given)
+    results.merge(source.read("result_sheets"))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
+    plans = (executions.apply(number).physicalPlanDescription() for number in range(executions.size()))
+    writes = [plan for plan in plans if "WriteFiles" in plan and target.root in plan and "Scan parquet" in plan]
+    assert len(writes) == 2 and not any(") Sort" in plan for plan in writes)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    assert spark.conf.getAll.get(setting) == settings.get(setting)
