@@ -3,11 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
+from boothplan.jobs.propagation import month_uploads, uploaded_results
 from boothplan.models.traffic import SensorCounts
 from boothplan.operators.graphs import with_smallest_neighbour
 from boothplan.operators.joins import join_groups
 from boothplan.operators.ranking import with_rank
 from boothplan.operators.small import frame_of
+from boothplan.sources.store import Store
+from tests.comparison import assert_rows
+from tests.tables import sheet_row, write_tables
 
 ROWS = 60_000
 
@@ -63,3 +67,11 @@ def test_the_cells_of_a_hot_code_are_unpivoted_in_many_tasks(cluster, hot_rows):
     sensors = SensorCounts.of(wide, frame_of(cluster, [], "calendar_date date, date_flag string"))
     cells = sensors.cells(wide.groupBy("facility_code").count(), "inner")
     assert busiest_task_share(cells) < 0.1
+
+
+def test_an_upload_in_one_file_is_unpivoted_in_many_tasks(cluster, tmp_path):
+    rows = [sheet_row(n, "2025.05", 1, {"2025/5/7": str(n)}, facility_name="A") for n in range(1_000)]
+    sheets = Store(cluster, write_tables(tmp_path, result_sheets=rows)).read("result_sheets")
+    results = uploaded_results(sheets, *month_uploads(sheets))
+    assert busiest_task_share(results) < 0.1
+    assert_rows(results.select("month_key", "actual_value"), [("202505", n) for n in range(1_000)])
