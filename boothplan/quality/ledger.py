@@ -113,7 +113,8 @@ class DigestLedger:
         )
         if differing:
             is_open = layout.folder().isin(*(row.folder for row in differing))
-            tallies = compare_by_digests(*(layout.read(table).where(is_open) for table in (left, right))).tallies
+            sides = (layout.read(table).where(is_open) for table in (left, right))
+            tallies = compare_by_digests(*sides, counts_only=True, counted_by=layout.partition_by).tallies
             shortfall = F.expr("least(right_count - left_count, 0) AS matched")
             counts = counts.unionByName(tallies.select(layout.folder().alias("folder"), shortfall), True)
         return (

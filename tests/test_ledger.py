@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import shutil
 from collections import Counter
 from pathlib import Path
@@ -14,9 +15,11 @@ from boothplan.cli import main
 from boothplan.operators.small import frame_of
 from boothplan.quality import ledger
 from boothplan.quality.ledger import DigestLedger, TableLayout
+from boothplan.sources import stored_results
 from boothplan.sources.store import Store
 from boothplan.sources.stored_results import StoredResults
-from tests.comparison import assert_rows, data_files
+from tests.comparison import assert_rows, data_files, plan_of
+from tests.tables import sheet_row
 from tests.tiny_chain import write_tiny_chain
 
 LAYOUT = TableLayout("table", "file string, rows bigint, part string, year int", ("part", "year"))
@@ -106,3 +109,22 @@ def test_the_command_tells_when_the_copy_of_a_build_has_fallen_behind(spark, sid
     assert main(command) == 0
     results.merge(source.read("result_sheets"))
     assert main(command) == 1
+
+
+def test_the_rows_of_a_differing_folder_are_counted_by_their_hashes(sides, digests):
+    left, right = [("a", 1, "edited", 0), ("b", 2, "edited", 0)], [("b", 2, "edited", 0)] * 3
+    write(sides[0], left)
+    write(sides[1], right)
+    counts = digests.reconcile(LAYOUT, *sides)
+    assert not re.search(r"hashpartitioning\(.*\b(file|rows)#", plan_of(counts))
+    assert_rows(counts, plain_counts(left, right))
+
+
+def test_a_large_uploaded_month_is_stored_so_that_many_tasks_can_read_it(spark, target, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_results, "_ROWS_PER_FILE", 10)
+    sheets = [sheet_row(n, "2025.05", 1, {"2025/5/7": str(n)}, facility_name="A") for n in range(35)]
+    source, results = Store(spark, write_tiny_chain(tmp_path / "source", result_sheets=sheets)), StoredResults(target)
+    results.create_if_missing(source)
+    results.merge(source.read("result_sheets"))
+    files = data_files(f"{target.path(stored_results.TABLE)}/month_key=202505")
+    assert sorted(pq.read_metadata(path).num_rows for path in files) == [5, 10, 10, 10]
