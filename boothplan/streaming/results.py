@@ -43,7 +43,8 @@ class DailyResultStream:
 
     def __init__(self, source: Store, target: Store):
         self.source, self.target = source, target
-        self._chain = ModelChain(source.spark, source.root)
+        # Counting a batch would read it twice, and double the rows in the stream's progress.
+        self._chain = ModelChain(source.spark, source.root, result_count=None)
 
     def run(self, settings: StreamSettings = CATCH_UP) -> StreamingQuery:
         """Start or resume the stream."""

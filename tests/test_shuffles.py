@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from boothplan import session
 from boothplan.models import actuals, seasonal
 from boothplan.models.chain import ModelChain
 from boothplan.operators import small
 from boothplan.operators.small import frame_of
 from boothplan.plans import outcome
 from boothplan.sql_statements import SqlStatements
-from tests.comparison import assert_matches_sql, assert_rows, plan_of
+from tests.comparison import assert_matches_sql, assert_rows, plan_of, rows_of
 
 
 def shuffle_keys(frame) -> list[list[str]]:
@@ -72,3 +74,15 @@ def test_only_booked_slots_are_shuffled_to_sum_a_schedule(spark):
     events = outcome.chosen_events(grid(spark, 2), facilities, slots, staff).select("target", "cost")
     assert_rows(events, [(1, 10), (2, 20)] * 10)
     assert most_rows_shuffled(events) <= 20
+
+
+@pytest.mark.parametrize("facilities", [100, 600])
+def test_a_task_holds_no_more_daily_results_when_there_are_more_of_them(spark, awkward, monkeypatch, facilities):
+    monkeypatch.setattr(session, "_MAX_TASK_ROWS", 500)
+    codes = spark.range(facilities).selectExpr("string(id) AS facility_name", "id AS facility_code")
+    days = "explode(sequence(DATE '2026-03-01', DATE '2026-03-10')) AS event_date"
+    reported = codes.selectExpr("facility_name", days).withColumn("actual_value", F.dayofmonth("event_date"))
+    chain = ModelChain(spark, awkward, actuals=reported, spellings=codes)
+    held = rows_of(chain.daily_results.select(F.spark_partition_id()))
+    assert held.total() == 10 * facilities and max(held.values()) < 1_000
+    assert rows_of(chain.daily_results) == rows_of(actuals.daily_results(reported, codes, chain.calendar))
