@@ -9,6 +9,8 @@ from boothplan.functions import quoted
 from boothplan.functions.numbers import WIDE_INTEGER
 from boothplan.operators.logical_types import in_common_form, without_noise
 
+HASH_COLUMNS = ("_hash_1", "_hash_2")
+
 
 def normalize(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rid columns of the differences that do not count: error texts and NaN become null, fractions are rounded."""
@@ -93,11 +95,22 @@ def fingerprint_of_sums(*sums: Column) -> Column:
     return F.md5(F.concat_ws("/", *map(F.zeroifnull, sums)))
 
 
+def hashed_rows(frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
+    """Each normalized row as its group and its :data:`HASH_COLUMNS`, which is all that a fingerprint needs of it."""
+    hashes = (value.alias(name) for name, value in zip(HASH_COLUMNS, row_hashes(columns)))
+    return normalize(frame, columns).select(*groups, *hashes)
+
+
+def fingerprints_of_hashes(hashed: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """``row_count`` and the ``fingerprint`` of each group of :func:`hashed_rows`."""
+    sums = (F.sum(F.col(name).cast(WIDE_INTEGER)) for name in HASH_COLUMNS)
+    fingerprint = fingerprint_of_sums(F.count("*"), *sums).alias("fingerprint")
+    return hashed.groupBy(*groups).agg(F.count("*").alias("row_count"), fingerprint)
+
+
 def fingerprints(frame: DataFrame, columns: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
     """``row_count`` and the ``fingerprint`` of each group's normalized rows."""
-    sums = (F.sum(value.cast(WIDE_INTEGER)) for value in row_hashes(columns))
-    fingerprint = fingerprint_of_sums(F.count("*"), *sums).alias("fingerprint")
-    return normalize(frame, columns).groupBy(*groups).agg(F.count("*").alias("row_count"), fingerprint)
+    return fingerprints_of_hashes(hashed_rows(frame, columns, groups), groups)
 
 
 def pair_by_key(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
