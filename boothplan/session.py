@@ -71,7 +71,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, row_count: int) -> int:
     """Enough tasks for each to hold its share of so many narrow rows, and for all cores unless shares get tiny."""
     busy_cores = min(spark.sparkContext.defaultParallelism, row_count // _MIN_TASK_ROWS)
-    return max(1, busy_cores, math.ceil(row_count / _MAX_TASK_ROWS))
+    # Of a single partition Spark forgets the key, and would shuffle it again for a join.
+    return max(2, busy_cores, math.ceil(row_count / _MAX_TASK_ROWS))
 
 
 def parquet_codec(spark: SparkSession) -> str:
