@@ -126,8 +126,7 @@ def planning_snapshot(spark: SparkSession, source: str) -> DataFrame:
 
 def performance_slots(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the fact table of seasonally adjusted daily targets."""
-    chain = ModelChain(spark, source)
-    fact = slots.slots_for_storage(chain.month_blocks, chain.calendar, slots.SLOT_COLUMNS, chain.facilities)
+    fact = ModelChain(spark, source).fact_for_storage()
     store = Store.for_output(spark, target, "fact")
     return store.replace("performance_slots", fact, slots.PARTITION_COLUMNS).drop("plan_month")
 
