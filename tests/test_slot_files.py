@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from boothplan.date_flags import GOLDEN_WEEK, REGULAR_WEEKEND, WEEKDAY
+from boothplan.jobs.stored_fact import StoredFact
 from boothplan.models import queries, seasonal, slots
+from boothplan.models.chain import PERIOD_FREE_MODELS, ModelChain
 from boothplan.models.slot_files import _scaled, fact_for_storage
 from boothplan.models.targets import SNAPSHOT_SCHEMA
 from boothplan.operators.small import frame_of
@@ -90,3 +92,16 @@ def test_a_target_too_large_to_scale_fails():
 def test_the_fact_is_encoded_by_columns(spark, awkward, target):
     queries.performance_slots(spark, awkward, target.root)
     assert writers_of(target.root) == {"parquet-cpp-arrow"}
+
+
+def test_an_added_period_is_encoded_by_columns_from_the_kept_daily_results(spark, awkward, target):
+    chain, fact = ModelChain(spark, awkward).keep(*PERIOD_FREE_MODELS), StoredFact(target)
+    is_annual = chain.periods.benchmark_period_key == chain.annual_holidays.period_key
+    annual_only = chain.with_periods(chain.periods.where(is_annual))
+    assert annual_only.daily_results is chain.daily_results
+    assert annual_only.with_results(chain.source.read("facility_actuals").limit(0)).daily_results.isEmpty()
+
+    fact.rebuild(annual_only)
+    annual_files = data_files(target.root)
+    fact.follow_periods(chain)
+    assert annual_files < data_files(target.root) and writers_of(target.root) == {"parquet-cpp-arrow"}
