@@ -134,6 +134,6 @@ def performance_slots(spark: SparkSession, source: str, target: str | None = Non
 def performance_slots_with_exclusions(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Store the older layout of the fact table. Excluded facilities are flagged and keep their targets."""
     chain = ModelChain(spark, source, facility_costs=facility_exclusions(spark, source))
-    fact = slots.slots_for_storage(chain.month_blocks, chain.calendar, slots.EXCLUSION_SLOT_COLUMNS, chain.facilities)
+    fact = chain.fact_for_storage(slots.EXCLUSION_SLOT_COLUMNS)
     store = Store.for_output(spark, target, "fact")
     return store.replace("performance_slots_with_exclusions", fact, slots.PARTITION_COLUMNS).drop("plan_month")

@@ -105,3 +105,8 @@ def test_an_added_period_is_encoded_by_columns_from_the_kept_daily_results(spark
     annual_files = data_files(target.root)
     fact.follow_periods(chain)
     assert annual_files < data_files(target.root) and writers_of(target.root) == {"parquet-cpp-arrow"}
+
+
+def test_the_older_layout_is_encoded_by_columns(spark, awkward, target):
+    queries.performance_slots_with_exclusions(spark, awkward, target.root)
+    assert writers_of(target.root) == {"parquet-cpp-arrow"}
